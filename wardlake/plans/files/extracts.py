@@ -1,0 +1,39 @@
+"""Untidy comma and pipe extracts of patient cards, with NUL bytes, leading blanks and ragged rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlake.operators.rows import union_all
+from wardlake.run import Run
+from wardlake.session import materialize
+from wardlake.sources.delimited import Dialect, cell, csv_rows
+from wardlake.sources.files import landed_files
+
+SEPARATORS = {".csv": ",", ".psv": "|"}
+COLUMNS = ("codigo", "nome", "nota")
+
+
+def lenient_rows(files: DataFrame) -> DataFrame:
+    """One row per data row. A row with too many cells cannot be trusted: it has null values and its ``bad_cells``."""
+    rows = union_all(
+        csv_rows(files.where(F.col("file_path").endswith(suffix)), Dialect(separator, skip_leading_spaces=True, drop_nul=True))
+        for suffix, separator in SEPARATORS.items()
+    )
+    bad = F.size("cells") > F.size("header")
+    return rows.select(
+        "file_path",
+        "row_no",
+        *(F.when(~bad, cell(name)).alias(name) for name in COLUMNS),
+        bad.alias("bad_line"),
+        F.when(bad, F.col("cells")).alias("bad_cells"),
+    )
+
+
+def lenient_csv_scan(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Read the extracts, marking bad lines and setting them aside in a log without failing their file."""
+    run = run or Run.trial(spark)
+    rows = materialize(lenient_rows(landed_files(spark, data_dir, "extracts/").select("file_path", "payload")))
+    run.log("extract_bad_lines", rows.where("bad_line").select("file_path", "row_no", "bad_cells"))
+    return rows.drop("bad_cells")

@@ -1,0 +1,46 @@
+"""The current state of every scheduled run, kept from its stream of state changes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlake.plans.monitoring.runs import FAILED_STATES, state_order
+from wardlake.run import Run
+from wardlake.sinks.keyed import KeyedTable
+from wardlake.streaming.deliveries import drain, open_stream
+
+# Run ids are issued in order, so a batch mostly touches the few shards that hold the newest ranges.
+IDS_PER_RANGE = 1_000_000
+
+
+def as_summaries(changes: DataFrame) -> DataFrame:
+    """Each state change as the summary of a run that had no other."""
+    return changes.select(
+        "run_id",
+        "state_name",
+        F.col("occurrence").alias("first_seen"),
+        F.col("occurrence").alias("last_seen"),
+        F.col("state_name").isin(*FAILED_STATES).alias("ever_failed"),
+    )
+
+
+def combined(summaries: DataFrame) -> DataFrame:
+    """One summary per run. Order and repeats do not matter, so neither do late rows and replays."""
+    return summaries.groupBy("run_id").agg(
+        F.max(F.struct(*state_order("last_seen")))["state_name"].alias("state_name"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.bool_or("ever_failed").alias("ever_failed"),
+    )
+
+
+def stream_run_states(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
+) -> DataFrame:
+    """Keep ``current/runs``, with one row per run, up to date, and return it."""
+    run = run or Run.trial(spark)
+    summaries = as_summaries(open_stream(run, "run_states", data_dir, "run_states", deliveries))
+    runs = KeyedTable(spark, run.path("current", "runs"), summaries.schema, F.expr(f"run_id div {IDS_PER_RANGE}"))
+    drain(run, "run_states", summaries, lambda batch, _: runs.merge(batch, combined))
+    return runs.read()

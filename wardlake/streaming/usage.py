@@ -1,0 +1,65 @@
+"""Continuous counts of the app's events and users. Late events count in their own windows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardlake.plans.monitoring.usage import GROUP, with_page
+from wardlake.run import Run
+from wardlake.session import materialize
+from wardlake.sinks.keyed import KeyedTable
+from wardlake.streaming.deliveries import drain, open_stream
+
+
+def _window_start(length: str) -> Column:
+    return F.window("created_at", length, "30 minutes")["start"].alias("window_start")
+
+
+def _windows_table(run: Run, stream: str, name: str, columns: str) -> KeyedTable:
+    """A table of windows, sharded by week. It lies with its stream's progress, whose batch numbers it relies on."""
+    schema = StructType.fromDDL(f"window_start timestamp_ntz, {columns}")
+    week = F.floor(F.unix_date(F.col("window_start").cast("date")) / 7)
+    return KeyedTable(run.spark, run.path("streams", stream, name), schema, week)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*(name for name in rows.columns if name != "events")).agg(F.sum("events").alias("events"))
+
+
+def stream_usage_counts(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
+) -> DataFrame:
+    """Keep a table of event counts per half hour, type, status and page up to date, and return it."""
+    run = run or Run.trial(spark)
+    counts = _windows_table(run, "usage_counts", "windows", "tipo_evento string, resultado string, page string, events bigint")
+
+    def add_batch(batch: DataFrame, batch_no: int) -> None:
+        events = with_page(batch).select(_window_start("30 minutes"), *GROUP, F.lit(1).alias("events"))
+        counts.merge(materialize(_summed(events)), _summed, batch_no)
+
+    drain(run, "usage_counts", open_stream(run, "usage_counts", data_dir, "usage_events", deliveries), add_batch)
+    return counts.read()
+
+
+def stream_active_users(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
+) -> DataFrame:
+    """Keep a table of events and exact distinct users per sliding hour up to date, and return it.
+
+    Who was active in each window is stored too, one row per window and user, and the touched weeks are recounted
+    from that.
+    """
+    run = run or Run.trial(spark)
+    presence = _windows_table(run, "active_users", "presence", "autor_cpf string, events bigint")
+    windows = _windows_table(run, "active_users", "windows", "events bigint, users bigint")
+
+    def add_batch(batch: DataFrame, batch_no: int) -> None:
+        events = batch.select(_window_start("1 hour"), "autor_cpf", F.lit(1).cast("long").alias("events"))
+        touched = presence.merge(events, _summed, batch_no)
+        recounted = presence.read(touched).groupBy("window_start").agg(F.sum("events").alias("events"), F.count("autor_cpf").alias("users"))
+        windows.replace(touched, recounted, batch_no)
+
+    drain(run, "active_users", open_stream(run, "active_users", data_dir, "usage_events", deliveries), add_batch)
+    return windows.read()

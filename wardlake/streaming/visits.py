@@ -1,0 +1,37 @@
+"""Land overlapping deliveries of visit versions, each version exactly once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlake.run import Run
+from wardlake.sinks.tables import DAY, Mode, Table, with_day_folders
+from wardlake.streaming.deliveries import drain, open_stream
+
+
+def append_unseen(table: Table, batch: DataFrame) -> None:
+    """Append the versions that the table lacks, which also makes a replayed batch harmless.
+
+    Copies of a version were written on the same day, so only the ids stored in the batch's own days are read.
+    """
+    unseen = batch.dropDuplicates(["row_id"])
+    if table.exists():
+        days = [row[DAY] for row in batch.select(DAY).distinct().collect()]
+        landed = table.read(batch.select("row_id", DAY).schema).where(F.col(DAY).isin(days))
+        unseen = unseen.join(landed, "row_id", "left_anti")
+    table.write(unseen, Mode.APPEND)
+
+
+def stream_visits_landing(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
+) -> DataFrame:
+    """Stream visit versions into ``landing/visits`` by day, dropping repeats however late they come; return the table."""
+    run = run or Run.trial(spark)
+    stream = open_stream(run, "visits", data_dir, "visit_records", deliveries)
+    versions = with_day_folders(stream.withColumnRenamed("id", "gid"), F.col("created_at"))
+    table = run.table("landing", "visits")
+    drain(run, "visits", versions, lambda batch, _: append_unseen(table, batch))
+    return table.read(versions.schema).select(
+        "row_id", "gid", "id_cnes", "situacao", "created_at", "received_at", F.col(DAY).cast("date")
+    )
