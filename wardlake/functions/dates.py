@@ -129,11 +129,11 @@ def in_working_hours(local: Column) -> Column:
 
 
 def weekday_name(local: Column, language: str = "en") -> Column:
-    return F.lit(list(WEEKDAY_NAMES[language]))[F.weekday(local)]
+    return F.get(F.lit(list(WEEKDAY_NAMES[language])), F.weekday(local))
 
 
 def short_label(local: Column, months: Sequence[str] = MONTH_LABELS) -> Column:
     """``05/jan 14:30``, or ``05/jan`` at midnight."""
-    day = F.format_string("%02d/%s", F.day(local), F.lit(list(months))[F.month(local) - 1])
+    day = F.format_string("%02d/%s", F.day(local), F.get(F.lit(list(months)), F.month(local) - 1))
     clock = F.format_string(" %02d:%02d", F.hour(local), F.minute(local))
     return F.when(second_of_day(local) >= 1, F.concat(day, clock)).when(local.isNotNull(), day)

@@ -25,6 +25,8 @@ ARTICLE_URL = "https://diario.example/materia/"
 # An act is relevant if it mentions one of these subjects, or if it is one of these kinds of binding act.
 SUBJECTS = ("saúde", "hospital", "medicamento", "medicamentos", "vacina", "vacinação", "vigilância sanitária", "SUS")
 BINDING_ACTS = ("decreto", "resolução", "portaria")
+# In running text a date has the shape of a case number, and must not be taken for one.
+WRITTEN_DATE = r"\b(?:[0-2]?\d|3[01])/(?:0?\d|1[0-2])/\d{4}"
 
 
 def _any_word(words: Sequence[str]) -> str:
@@ -68,7 +70,7 @@ def is_relevant(subjects: Sequence[str]) -> Column:
 
 def relevant_entries(paragraphs: DataFrame, acts: DataFrame, subjects: Sequence[str] = SUBJECTS) -> DataFrame:
     """Digest entries, in the shape of ``digest_entries``. Editions count days from the start of the lake's history."""
-    candidates = city_candidates(paragraphs).withColumn("voto", case_number(F.regexp_replace("content_email", r"\b\d\d?/\d\d?/\d{4}", "")))
+    candidates = city_candidates(paragraphs).withColumn("voto", case_number(F.regexp_replace("content_email", WRITTEN_DATE, "")))
     relevant = candidates.unionByName(federal_candidates(acts), allowMissingColumns=True).where(is_relevant(subjects))
     numbered = with_position(relevant.drop("issuer"), [], ["data_publicacao", "fonte", "link", "content_email"])
     edition = F.datediff("data_publicacao", F.lit(HISTORY_START)) + 1

@@ -69,7 +69,7 @@ def edition_indexes(pages: DataFrame, watched: Sequence[str] = WATCHED_FOLDERS)
     )
     articles = F.transform(markup.tagged(F.col("tree"), "a"), lambda link: _article(link, F.col("folders"), watched))
     return with_computed(parsed, folders=folders).select(
-        F.col("page_key").alias("do_id"), F.array_distinct(F.array_compact(articles)).alias("articles")
+        F.col("page_key").alias("do_id"), F.coalesce(F.array_distinct(F.array_compact(articles)), F.array()).alias("articles")
     )
 
 

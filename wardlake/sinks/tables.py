@@ -27,6 +27,7 @@ LOSSLESS_CSV = {
     "header": True,
     "quoteAll": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

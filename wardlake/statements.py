@@ -1,7 +1,8 @@
 """Plain SQL statements of what jobs return.
 
-A file ``<job>.sql`` beside a job's module states its result in DuckDB's dialect, as simply as possible and with no
-regard for scale. The tests run both over the same tables and compare them.
+A file ``<job>.sql`` beside a job's module states the result of its trial run in DuckDB's dialect, as simply as possible
+and with no regard for scale. The tests run both over the same tables and compare them. In a statement, ``{{name}}``
+stands for the file of that name; files that start with an underscore are only such shared parts.
 """
 
 from __future__ import annotations
@@ -9,17 +10,12 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-# In a statement, ``{{name}}`` stands for another statement, or for one of these fragments.
-FRAGMENTS = {
-    "spaces": "(" + " || ".join(f"chr({code})" for code in (9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)) + ")",
-}
-
 
 def plain_statements() -> dict[str, str]:
     """Each statement, complete and ready to run, by the name of its job."""
     written = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
 
     def complete(text: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda name: FRAGMENTS.get(name[1]) or f"({complete(written[name[1]])})", text)
+        return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({complete(written[part[1]]).strip()})", text)
 
     return {name: complete(text) for name, text in written.items() if not name.startswith("_")}

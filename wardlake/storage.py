@@ -67,9 +67,14 @@ class Folder:
         parent = posixpath.dirname(path)
         filesystem.create_dir(parent)
         unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
-        with filesystem.open_output_stream(unfinished, compression=None) as sink:
-            yield sink
-        filesystem.move(unfinished, path)
+        sink = filesystem.open_output_stream(unfinished, compression=None)
+        try:
+            with sink:
+                yield sink
+            filesystem.move(unfinished, path)
+        except Exception:
+            filesystem.delete_file(unfinished)
+            raise
 
     def write(self, relative: str, content: bytes) -> None:
         with self.create(relative) as sink:
