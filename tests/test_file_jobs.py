@@ -2,12 +2,18 @@ from __future__ import annotations
 
 import csv
 import hashlib
+import os
 from datetime import date
+from pathlib import Path
 
-from tests.awkward.files import DBASE, POSITION
+import pytest
+
+from tests import brute_force
+from tests.awkward.files import DBASE, LANDED_FILES, POSITION
 from tests.brute_force.formats import dbase_records
 from tests.builders import at, dbase_file, landed
-from tests.support import rows_of, write_tables, written
+from tests.support import assert_same_rows, rows_of, write_tables, written
+from wardlake.catalog import JOBS
 from wardlake.plans.files import stock
 from wardlake.plans.files.card_extracts import lenient_csv_scan
 from wardlake.plans.files.database_backups import restore_plan
@@ -21,6 +27,26 @@ from wardlake.plans.files.rosters import roster_export_load
 from wardlake.plans.files.sheets import sheets_load
 
 
+@pytest.fixture(scope="module")
+def folder_of_files(tmp_path_factory) -> Path:
+    """The hand-built files that have a content, once as real files and once as a table."""
+    root, files = tmp_path_factory.mktemp("files"), [file for file in LANDED_FILES if file["payload"]]
+    for file in files:
+        path = root / "real/landed_files" / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["payload"])
+        os.utime(path, (file["modified_at"].timestamp(),) * 2)
+    write_tables(root / "table", landed_files=files)
+    return root
+
+
+@pytest.mark.parametrize(
+    "job", ["fixed_width_scan", "sql_dump_scan", "latest_backups_load", "drive_files_migrate", "stock_position_load"]
+)
+def test_real_files_give_what_a_table_of_files_gives(spark, folder_of_files, job):
+    assert_same_rows(JOBS[job](spark, f"{folder_of_files}/real"), brute_force.JOBS[job](f"{folder_of_files}/table"))
+
+
 def snapshot(depot: str, day: str, volume: str = "1") -> dict:
     return landed(f"stock/{depot}/posicao_{day}.csv", f"{POSITION}sku;x;{volume};1;1;1;1;{day};;\n")
 

@@ -21,13 +21,13 @@ def random_texts(alphabet: str, count: int = 500, longest: int = 12) -> list[str
 
 
 def test_clean_text_agrees_with_cleaning_one_character_at_a_time(spark):
-    alphabet = "ab \t\n\r\x00\x1c\x85\xa0\xad  ​‌‍–  　"
+    alphabet = "ab \t\n\r\x00\x1c\x85\xa0\xad\u1680\u2003\u200b\u200c\u200d–\u2028\u202f\u3000"
     texts = random_texts(alphabet) + [f"a{chr(code)}b" for code in range(0x3100)]
     assert evaluate(spark, text.clean_text(x()), texts) == [cleaned(one) for one in texts]
 
 
 def test_clean_text_can_keep_punctuation(spark):
-    assert evaluate(spark, text.clean_text(x(), keep_punctuation=True), ["a‎ – “b”", None]) == ["a – “b”", None]
+    assert evaluate(spark, text.clean_text(x(), keep_punctuation=True), ["a\u200e – “b”", None]) == ["a – “b”", None]
 
 
 def test_invalid_utf8_is_dropped_as_python_drops_it(spark):
@@ -37,7 +37,7 @@ def test_invalid_utf8_is_dropped_as_python_drops_it(spark):
 
 
 def test_safe_names_are_stable_and_follow_the_rule():
-    for raw in random_texts("aZ9 _-$çº²ﬁ 한", 3000):
+    for raw in random_texts("aZ9 _-$çº²ﬁ\u00a0한", 3000):
         name = names.safe_name(raw)
         assert name == clean_name(raw)
         assert name is None or names.safe_name(name) == name
@@ -76,8 +76,8 @@ def test_json_keeps_numbers_as_written_and_survives_a_round_trip(spark):
         return "{" + ", ".join(f'"k{key}.5": {value(depth)}' for key in range(generator.randrange(5))) + "}"
 
     documents = [document() for _ in range(300)]
-    assert evaluate(spark, json.scalars(json.parse(x())), documents) == [scalars(parse_json(one)) for one in documents]
-    written = evaluate(spark, json.dumps(json.parse(x())), documents)
+    assert evaluate(spark, json.scalars(json.parse(x(), keep_digits=True)), documents) == [scalars(parse_json(one)) for one in documents]
+    written = evaluate(spark, json.dumps(json.parse(x(), keep_digits=True)), documents)
     assert list(map(parse_json, written)) == list(map(parse_json, documents))
 
 
@@ -86,12 +86,12 @@ def test_json_refuses_anything_but_one_complete_value(spark):
     for document in broken:
         with pytest.raises(ValueError):
             standard_json.loads(document)
-    assert evaluate(spark, json.parse(x()).isNull(), [*broken, None]) == [True] * (len(broken) + 1)
+    assert evaluate(spark, json.parse(x(), keep_digits=True).isNull(), [*broken, None]) == [True] * (len(broken) + 1)
 
 
 def test_json_of_any_length_is_read(spark):
     document = standard_json.dumps({"texts": ['a"1.0'] * 50_000, "long": "\\" * 200_000, "last": 0.5})
-    assert evaluate(spark, json.text(json.parse(x()), "$.last"), [document]) == ["0.5"]
+    assert evaluate(spark, json.text(json.parse(x(), keep_digits=True), "$.last"), [document]) == ["0.5"]
 
 
 @pytest.mark.parametrize("given", ["D-0", "D-15", "M-0", "M-2", "Y-1", "2020-02-29"])
@@ -101,7 +101,7 @@ def test_relative_dates_mean_the_same_as_parameters_and_as_data(spark, given):
 
 
 def test_parameters_resolve_to_calendar_dates():
-    assert clock.resolve_days(["M-2", "Y-1", "2023-01-01"], date(2024, 1, 15)) == [date(2023, 1, 1), date(2023, 11, 1)]
+    assert clock.resolve_days(["M-2", "Y-1", "01/01/2023"], date(2024, 1, 15)) == [date(2023, 1, 1), date(2023, 11, 1)]
     assert clock.add_months(date(2024, 2, 29), -12) == date(2023, 2, 28)
     assert clock.complete_date(" 2024/03") == date(2024, 3, 1)
     assert [clock.reporting_month(date(2024, 3, 7), grace) for grace in (6, 7)] == [date(2024, 3, 1), date(2024, 2, 1)]

@@ -21,7 +21,7 @@ def on(spark, *days):
 
 def test_any_text_survives_a_csv_staging_table(spark, run):
     generator = random.Random(6)
-    texts = ["".join(generator.choices('a;,"\\\r\n \t#\0﻿é', k=generator.randrange(6))) for _ in range(3000)]
+    texts = ["".join(generator.choices('a;,"\\\r\n \t#\0\ufeffé', k=generator.randrange(6))) for _ in range(3000)]
     rows = [{"first": first, "second": second} for first, second in zip(texts, reversed(texts))]
     table = run.table("test", "texts", csv_separator=";")
     table.stage(spark.createDataFrame(rows), F.lit(date(2026, 5, 1)), Mode.APPEND)

@@ -23,7 +23,7 @@ from wardlake.sources.sql_dump import read_sql_dumps
 
 def stored(spark, folder, content):
     (folder / "file").write_bytes(content)
-    return spark.createDataFrame([("file", len(content))], "stored_as string, size_bytes long")
+    return spark.createDataFrame([(str(folder / "file"), len(content))], "location string, size_bytes long")
 
 
 @pytest.mark.parametrize(
@@ -40,10 +40,16 @@ def test_csv_is_read_back_as_written_across_blocks(spark, dialect, options):
     table.append(['"\\' * 100_000, "", ""])
     written = io.StringIO()
     csv.writer(written, **options).writerows(table)
-    files = spark.createDataFrame([("f", written.getvalue().encode())], "file_path string, payload binary")
+    content = written.getvalue().encode()
+    files = spark.createDataFrame([("f", content)], "file_path string, payload binary")
     expected = [{"file_path": "f", "header": table[0], "row_no": n, "cells": row} for n, row in enumerate(table[1:], 1)]
     assert_same_rows(csv_rows(files, dialect, block_records=7), expected)
 
+    pieces = [("f", *piece) for piece in dialect.pieces(io.BytesIO(content), piece_bytes=999)]
+    assert len(pieces) > 3
+    cut = spark.createDataFrame(pieces, "file_path string, rows_before long, payload binary")
+    assert_same_rows(csv_rows(cut, dialect), expected)
+
 
 def test_written_lines_are_valid_csv(spark):
     records = [["a;b", 'c"d', "e\nf", " g "], [""], [None, ""]]
@@ -62,12 +68,12 @@ def test_fixed_width_files_split_anywhere(spark, tmp_path, block_bytes):
     content = random.Random(5).randbytes(28 * 200) + RECORDS
     listing = stored(spark, tmp_path, content).withColumn("layout_file", F.lit(LAYOUT))
     expected = [{"record_no": n, "fields": row} for n, row in enumerate(formats.fixed_width_records(content, LAYOUT), 1)]
-    assert_same_rows(read_fixed_width(listing, str(tmp_path), block_bytes), expected)
+    assert_same_rows(read_fixed_width(listing, block_bytes), expected)
 
 
 @pytest.mark.parametrize("block_bytes", [1, 2, 17, 100, 10**6])
 def test_dumps_split_anywhere(spark, tmp_path, block_bytes):
-    read = read_sql_dumps(stored(spark, tmp_path, DUMP), str(tmp_path), ["evolucao", "receita", "cirurgia"], block_bytes)
+    read = read_sql_dumps(stored(spark, tmp_path, DUMP), ["evolucao", "receita", "cirurgia"], block_bytes)
     statements = rows_of(read.select("source_table", "fields"))
     expected = [{"source_table": table, "fields": fields} for table, fields in formats.dump_rows(DUMP)]
     assert_same_rows(statements, expected + [{"source_table": "receita", "fields": None}] * 4)
@@ -75,7 +81,7 @@ def test_dumps_split_anywhere(spark, tmp_path, block_bytes):
 
 def test_a_statement_may_be_longer_than_many_blocks(spark, tmp_path):
     dump = b"INSERT INTO t (a, b) VALUES ('" + b"it''s, (\\n\n" * 50_000 + b"', 1);\nINSERT INTO t (a) VALUES (2);"
-    read = read_sql_dumps(stored(spark, tmp_path, dump), str(tmp_path), ["t"], 10_000)
+    read = read_sql_dumps(stored(spark, tmp_path, dump), ["t"], 10_000)
     assert_same_rows(read.select("fields"), [{"fields": fields} for _, fields in formats.dump_rows(dump, ["t"])])
 
 
@@ -103,7 +109,7 @@ def test_folders_are_listed_with_relative_paths(spark, tmp_path):
     (tmp_path / "a ç").mkdir()
     (tmp_path / "a ç" / "100%.csv").write_text("x")
     (tmp_path / "other.txt").write_text("y")
-    files = read_folder(spark, str(tmp_path), "*.csv").select("file_path", "size_bytes", "payload")
+    files = read_folder(spark, str(tmp_path), "a ç").select("file_path", "size_bytes", "payload")
     assert files.collect() == [("a ç/100%.csv", 1, b"x")]
 
 

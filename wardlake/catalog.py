@@ -57,6 +57,7 @@ JOBS = {
         units.unit_api_load,
         units.unit_extraction_rates,
         units.unit_request_failures,
+        units.units_per_area,
         units.unit_feed_gaps,
         units.envelope_field_drift,
         search.search_hits_load,
@@ -89,6 +90,7 @@ JOBS = {
         database_backups.restore_plan,
         database_backups.backup_retention_plan,
         # Gazettes
+        index.gazette_editions,
         index.gazette_index_articles,
         articles.gazette_paragraphs,
         articles.gazette_sections,

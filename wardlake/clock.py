@@ -28,7 +28,10 @@ def add_months(day: date, months: int) -> date:
 
 
 def resolve_date(value: str | date, today: date) -> date:
-    """Read an ISO date, ``D-n`` (n days back), or ``M-n`` and ``Y-n`` (the first day of the month or year n back)."""
+    """Read a date parameter: ISO, day first, or relative.
+
+    ``D-n`` is n days back, and ``M-n`` and ``Y-n`` are the first day of the month or year n back.
+    """
     if isinstance(value, date):
         return value
     match re.findall(r"\A([DMY])-([0-9]+)\Z", value):
@@ -38,7 +41,7 @@ def resolve_date(value: str | date, today: date) -> date:
             return add_months(today.replace(day=1), -int(back))
         case [("Y", back)]:
             return date(today.year - int(back), 1, 1)
-    return date.fromisoformat(value)
+    return date.fromisoformat(re.sub(r"\A(\d\d)[/-](\d\d)[/-](\d{4})\Z", r"\3-\2-\1", value))
 
 
 def complete_date(text: str) -> date:

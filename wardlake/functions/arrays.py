@@ -32,6 +32,11 @@ def offsets(length: Column, step: Column | int) -> Column:
     return F.when(length > 0, F.sequence(F.lit(0), length - 1, F.lit(step)))
 
 
+def byte_chunks(content: Column, size: Column) -> Column:
+    """Bytes cut into pieces of a size; the last may be shorter. Each read of a binary column copies it, hence ``let``."""
+    return let(content, lambda whole: F.transform(offsets(F.length(whole), size), lambda at: whole.substr(at + 1, size)))
+
+
 def prefixed(fields: Column, prefix: str) -> Column:
     """A map with a prefix before each key."""
     return F.transform_keys(fields, lambda name, _: F.concat(F.lit(prefix), name))

@@ -63,7 +63,10 @@ def iso_date(text: Column) -> Column:
 
 def typed_date(text: Column | str) -> Column:
     """Read a hand-typed date: ``yyyy-MM-dd``, ``dd/MM/yyyy`` or ``dd-MM-yyyy``."""
-    return iso_date(F.regexp_replace(trim(text), r"^(\d\d)([/-])(\d\d)\2(\d{4})\z", "$4-$3-$1"))
+    typed = trim(text)
+    reordered = F.concat_ws("-", F.substring(typed, 7, 4), F.substring(typed, 4, 2), F.substring(typed, 1, 2))
+    day_first = typed.rlike(r"^\d\d([/-])\d\d\1(?!0000)\d{4}\z")
+    return F.coalesce(iso_date(typed), F.when(day_first, reordered.try_cast("date")))
 
 
 def day_first_date(text: Column) -> Column:
@@ -134,6 +137,6 @@ def weekday_name(local: Column, language: str = "en") -> Column:
 
 def short_label(local: Column, months: Sequence[str] = MONTH_LABELS) -> Column:
     """``05/jan 14:30``, or ``05/jan`` at midnight."""
-    day = F.format_string("%02d/%s", F.day(local), F.get(F.lit(list(months)), F.month(local) - 1))
-    clock = F.format_string(" %02d:%02d", F.hour(local), F.minute(local))
-    return F.when(second_of_day(local) >= 1, F.concat(day, clock)).when(local.isNotNull(), day)
+    iso = local.cast("string")
+    day = F.concat(F.substring(iso, 9, 2), F.lit("/"), F.get(F.lit(list(months)), F.month(local) - 1))
+    return F.concat(day, F.when(F.substring(iso, 12, 8) == "00:00:00", "").otherwise(F.substring(iso, 11, 6)))

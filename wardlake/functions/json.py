@@ -1,7 +1,7 @@
 """JSON of open shape, read in the JVM as ``variant``.
 
 Services send members that change type, objects in place of lists, and cut bodies, so nothing here raises: what is
-absent or of another kind is null. Numbers keep the digits that they were written with.
+absent or of another kind is null.
 """
 
 from __future__ import annotations
@@ -14,18 +14,26 @@ from wardlake.functions.arrays import let
 # A variant would store 12.50 as 12.5. Such numbers are parsed as strings that start with this Unicode noncharacter.
 NUMBER_MARK = "\ufdd0"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
 _PLAIN_INTEGER = r"(?!-0)-?\d{1,38}+(?![\d.eE])"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*:)'
+_UP_TO_FRAGILE_NUMBER = rf'((?:{_STRING}|[^"\d-]+|{_PLAIN_INTEGER})*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 
 
-def parse(document: Column | str) -> Column:
-    """A text as a variant; null unless it is exactly one complete JSON value."""
-    marked = F.regexp_replace(document, _NEXT_FRAGILE_NUMBER, f'$1"{NUMBER_MARK}$2"')
+def parse(document: Column, keep_digits: bool = False) -> Column:
+    """A text as a variant; null unless it is exactly one complete JSON value.
+
+    ``keep_digits`` makes every number keep its spelling. It costs another scan, so ask for it only to store numbers.
+    """
+    if keep_digits:
+        marked = F.regexp_replace(document, rf"\G{_UP_TO_FRAGILE_NUMBER}{_NUMBER}", f'$1"{NUMBER_MARK}$2"')
+        document = F.when(document.rlike(rf"^{_UP_TO_FRAGILE_NUMBER}\z"), document).otherwise(marked)
+
+    def sole_value(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == NUMBER_MARK, at(pair, "$[0]"))
+
     # Spark stops reading after the first value. Inside a list, trailing text breaks the parse or displaces the end.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{NUMBER_MARK}"]')))
-    return let(enclosed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == NUMBER_MARK, at(pair, "$[0]")))
+    return let(F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{NUMBER_MARK}"]'))), sole_value)
 
 
 def at(value: Column | str, path: str) -> Column:
@@ -67,7 +75,7 @@ def has_members(value: Column | str, path: str = "$") -> Column:
 
 
 def is_true(value: Column | str, path: str) -> Column:
-    return F.to_json(at(value, path)).eqNullSafe("true")
+    return F.try_variant_get(value, path, "string").eqNullSafe("true")
 
 
 def objects(value: Column | str, path: str) -> Column:
@@ -84,7 +92,8 @@ def text(value: Column | str, path: str = "$") -> Column:
 
 def text_or_json(value: Column | str, path: str = "$") -> Column:
     """A scalar's text, or a list or object as JSON; null only for a null or absent member."""
-    return F.coalesce(text(value, path), F.nullif(dumps(at(value, path)), F.lit("null")))
+    written = F.try_variant_get(value, path, "string")
+    return F.when(is_scalar(value, path), F.ltrim(written, F.lit(NUMBER_MARK))).otherwise(_unmarked(written))
 
 
 def texts(value: Column | str, path: str) -> Column:
@@ -99,19 +108,22 @@ def scalars(value: Column | str, path: str = "$") -> Column:
     return F.coalesce(written, F.expr("cast(map() as map<string,string>)"))
 
 
+def _unmarked(document: Column) -> Column:
+    return F.regexp_replace(document, f'"{NUMBER_MARK}([^"]*)"', "$1")
+
+
 def dumps(value: Column) -> Column:
-    """A variant as JSON text again."""
-    return F.regexp_replace(F.to_json(value), f'"{NUMBER_MARK}([^"]*)"', "$1")
+    """A variant as JSON text again. For an object a cast gives the same text as ``to_json`` in half the time."""
+    return _unmarked(F.when(is_object(value), value.cast("string")).otherwise(F.to_json(value)))
 
 
-def number(value: Column | str, path: str = "$", data_type: str = "double") -> Column:
+def number(value: Column | str, path: str = "$") -> Column:
     """A JSON number. Strings of digits are not numbers."""
-    return dumps(at(value, path)).try_cast(data_type)
+    return dumps(at(value, path)).try_cast("double")
 
 
 def kind(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    first = F.substring(dumps(value), 1, 1)
-    kinds = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
-    kinds |= dict.fromkeys("-0123456789", "number")
-    return F.try_element_at(F.expr(f"map{tuple(part for pair in kinds.items() for part in pair)}"), first)
+    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``, for a value parsed the plain way."""
+    scalar_kinds = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    scalar = F.coalesce(F.try_element_at(scalar_kinds, F.schema_of_variant(value)), F.lit("number"))
+    return F.when(is_object(value), "object").when(is_array(value), "array").otherwise(scalar)

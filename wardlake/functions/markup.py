@@ -4,8 +4,8 @@ Python's standard parsers read one document at a time inside a task and keep the
 Everything that gives the elements a meaning (choosing, numbering, joining) is done in Spark on those arrays.
 
 An element has its ``tag``, ``attributes`` and ``text``; its ``index`` in the array and that of its ``last`` kept
-descendant; its ``number`` and ``depth`` in the document; and the number, tag and range of kept descendants of its
-``parent``, whether or not that is kept.
+descendant; its ``number`` in the document and those of its ``ancestors``, outermost first; and the number, tag and
+range of kept descendants of its ``parent``, whether or not that is kept.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_CONTENT = [("tag", pa.string()), ("attributes", pa.map_(pa.string(), pa.string())), ("text", pa.string())]
-_PLACE = [(name, pa.int32()) for name in "index last number depth parent parent_first parent_last".split()]
+_CONTENT = {"tag": pa.string(), "attributes": pa.map_(pa.string(), pa.string()), "text": pa.string()}
+_PLACE = {"index": pa.int32(), "last": pa.int32(), "number": pa.int32(), "ancestors": pa.list_(pa.int32())}
+_PARENT = {"parent": pa.int32(), "parent_tag": pa.string(), "parent_first": pa.int32(), "parent_last": pa.int32()}
 XML_ELEMENTS = pa.list_(pa.struct(_CONTENT))
-HTML_ELEMENTS = pa.list_(pa.struct([*_CONTENT, *_PLACE, ("parent_tag", pa.string())]))
+HTML_ELEMENTS = pa.list_(pa.struct(_CONTENT | _PLACE | _PARENT))
 
 # HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,7 +46,8 @@ class _Node:
 
     def __init__(self, number: int, tag: str, attributes: dict[str, str], parent: _Node | None):
         self.number, self.tag, self.attributes, self.parent = number, tag, attributes, parent
-        self.depth, self.sealed = (parent.depth + 1, parent.sealed) if parent else (0, False)
+        self.sealed = parent is not None and parent.sealed
+        self.ancestors: list[int] | None = None
         self.first = self.last = 0
         self.text_from: int | None = None
         self.text: str | None = None
@@ -57,10 +59,16 @@ class _Node:
         classes = [f".{name}" for name in self.attributes.get("class", "").split()]
         return [self.tag, f"#{self.attributes.get('id')}", *classes, *(self.tag + name for name in classes)]
 
+    def as_row(self, index: int) -> tuple:
+        content = self.tag, list(self.attributes.items()), self.text
+        parent = self.parent.number, self.parent.tag, self.parent.first, self.parent.last
+        return *content, index, self.last, self.number, self.ancestors, *parent
+
 
 class _ElementCollector(HTMLParser):
-    def __init__(self, text: Collection[str], outline: Collection[str], opaque: Collection[str]):
+    def __init__(self, text: Collection[str], outline: Collection[str], opaque: Collection[str], ancestors: bool):
         super().__init__()
+        self.with_ancestors = ancestors
         self.with_text, self.opaque, self.wanted = set(text), set(opaque), {*text, *outline, *opaque}
 
     def collect(self, document: str) -> list[tuple]:
@@ -70,10 +78,7 @@ class _ElementCollector(HTMLParser):
         self.feed(document)
         self.close()
         self._close_from(0)
-        return [
-            (n.tag, list(n.attributes.items()), n.text, index, n.last, n.number, n.depth, p.number, p.first, p.last, p.tag)
-            for index, (n, p) in enumerate((node, node.parent) for node in self.kept)
-        ]
+        return [node.as_row(index) for index, node in enumerate(self.kept)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in IMPLIED_ENDS:
@@ -83,6 +88,8 @@ class _ElementCollector(HTMLParser):
             self.kept.append(node)
             node.sealed = not matching.isdisjoint(self.opaque)
             node.text_from = None if matching.isdisjoint(self.with_text) else len(self.pieces)
+            if self.with_ancestors:
+                node.ancestors = [ancestor.number for ancestor in self.open]
         node.first = len(self.kept)
         self.open.append(node)
         if tag in VOID_TAGS:
@@ -112,16 +119,21 @@ class _ElementCollector(HTMLParser):
 
 
 def html_elements(
-    document: Column | str, text: Sequence[str] = (), outline: Sequence[str] = (), opaque: Sequence[str] = ()
+    document: Column | str,
+    text: Sequence[str] = (),
+    outline: Sequence[str] = (),
+    opaque: Sequence[str] = (),
+    ancestors: bool = False,
 ) -> Column:
     """The elements of an HTML page that match a selector, in document order.
 
     Those matching ``text`` come with their text: inner tags dropped, entities decoded, nothing trimmed. Those matching
-    ``outline`` come without. So do those matching ``opaque``, and nothing inside them is kept.
+    ``outline`` come without. So do those matching ``opaque``, and nothing inside them is kept. Ancestors are listed
+    only on request.
     """
 
     def read_html(documents: pa.Array) -> pa.Array:
-        collector = _ElementCollector(text, outline, opaque)
+        collector = _ElementCollector(text, outline, opaque, ancestors)
         return pa.array([collector.collect(page) if page else [] for page in documents.to_pylist()], HTML_ELEMENTS)
 
     # Marked so that the optimiser never copies the parse into a filter, which would read each page twice.
@@ -161,6 +173,12 @@ def descendants(elements: Column, element: Column) -> Column:
     return F.slice(elements, element["index"] + 2, element["last"] - element["index"])
 
 
+def children(elements: Column, element: Column, *tags: str) -> Column:
+    """The kept elements with one of some tags that lie directly inside one element."""
+    inside = descendants(elements, element)
+    return F.filter(inside, lambda child: (child["parent"] == element["number"]) & child["tag"].isin(*tags))
+
+
 def within_parent(elements: Column, element: Column) -> Column:
     """The kept elements inside one element's parent."""
     return F.slice(elements, element["parent_first"] + 1, element["parent_last"] - element["parent_first"] + 1)

@@ -6,8 +6,8 @@ As column expressions they run once per distinct header in a batch, never per ce
 
 from __future__ import annotations
 
-import functools
 import itertools
+import json
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Sequence
@@ -57,11 +57,11 @@ def renamed(header: Column | str, rule: Callable[[Sequence[str]], Names] = colum
     """Apply a naming rule to a column that holds arrays of raw names."""
 
     def apply_rule(headers: pa.Array) -> pa.Array:
-        once = functools.cache(rule)
-        names = [None if raw is None else once(tuple(raw)) for raw in headers.to_pylist()]
-        return pa.array(names, pa.list_(pa.string()))
+        encoded = headers.dictionary_encode()
+        names = [rule(json.loads(raw)) for raw in encoded.dictionary.to_pylist()]
+        return pa.array(names, pa.list_(pa.string())).take(encoded.indices)
 
-    return F.arrow_udf(apply_rule, ArrayType(StringType()))(header)
+    return F.arrow_udf(apply_rule, ArrayType(StringType()))(F.to_json(header))
 
 
 def named_values(names: Column, values: Column) -> Column:
@@ -69,7 +69,7 @@ def named_values(names: Column, values: Column) -> Column:
     pairs = F.transform(
         names, lambda name, at: F.struct(name.alias("name"), F.when(at < F.size(values), values[at]).otherwise(""))
     )
-    aligned = (F.size(F.array_compact(names)) == F.size(names)) & (F.size(names) == F.size(values))
+    aligned = ~F.exists(names, Column.isNull) & (F.size(names) == F.size(values))
     return F.when(aligned, F.map_from_arrays(names, values)).otherwise(
         F.map_from_entries(F.filter(pairs, lambda pair: pair["name"].isNotNull()))
     )

@@ -25,6 +25,8 @@ INVISIBLE = r"\x00-\x08\x0B-\x1F\x7F-\x9F\u00AD\u200C\u200E\u200F\u2028-\u202E"
 TYPOGRAPHIC = r"\u2010-\u2027"
 # What separates words once the invisible characters are gone, apart from the plain space.
 OTHER_SPACES = r"\t\n\u00A0\u1680\u2000-\u200B\u202F\u205F\u3000"
+# Printable ASCII and the letters of most scripts. Text of only these is recognised quickly and left alone.
+HARMLESS = r" -~\u00ae-\u167f"
 
 
 def trim(text: Column | str) -> Column:
@@ -54,10 +56,12 @@ def extract(text: Column | str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
-def clean_text(text: Column | str, keep_punctuation: bool = False) -> Column:
+def clean_text(text: Column, keep_punctuation: bool = False) -> Column:
     """One line of text without invisible characters, its words separated by single spaces."""
     visible = F.regexp_replace(text, f"[{INVISIBLE}{'' if keep_punctuation else TYPOGRAPHIC}]+", "")
-    return F.trim(F.regexp_replace(visible, f"[ {OTHER_SPACES}]{{2,}}|[{OTHER_SPACES}]", " "))
+    spaced = F.regexp_replace(visible, f"[ {OTHER_SPACES}]{{2,}}|[{OTHER_SPACES}]", " ")
+    already_clean = text.rlike(rf"^(?>[{HARMLESS}]*)\z") & ~text.contains("  ")
+    return F.trim(F.when(already_clean, text).otherwise(spaced))
 
 
 def clean_label(text: Column | str) -> Column:

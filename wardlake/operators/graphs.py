@@ -10,15 +10,40 @@ from wardlake.session import materialize
 
 # Finished levels are merged into one checkpoint this often, so that plans stay small in deep graphs.
 LEVELS_PER_MERGE = 16
+# Levels measured to be at most this large are broadcast, so that the edges stay where they are. Others are shuffled.
+BROADCAST_BYTES = 16 * 2**20
 
 
-def _add_level(levels: list[DataFrame], level: DataFrame) -> bool:
-    """Compute a level and append it to the others. Tell whether it has any rows."""
-    if len(levels) >= LEVELS_PER_MERGE:
-        levels[:] = [materialize(union_all(levels).hint("rebalance"))]
-    size = Observation()
-    levels.append(materialize(level.observe(size, F.count("*").alias("rows"))))
-    return size.get["rows"] > 0
+class _Levels:
+    """The checkpointed levels of a breadth-first walk, with their measured sizes."""
+
+    def __init__(self) -> None:
+        self._frames: list[DataFrame] = []
+        self._bytes: list[int] = []
+
+    def add(self, level: DataFrame) -> bool:
+        """Compute and keep the next level. Tell whether it has any rows."""
+        if len(self._frames) >= LEVELS_PER_MERGE:
+            self._frames = [materialize(self.rows().hint("rebalance"))]
+        size = Observation()
+        as_json = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*level.columns)))))
+        self._frames.append(materialize(level.observe(size, as_json.alias("bytes"))))
+        self._bytes.append(size.get["bytes"])
+        return self._bytes[-1] > 0
+
+    def rows(self) -> DataFrame:
+        return union_all(self._frames)
+
+    def step(self, edges: DataFrame) -> DataFrame:
+        """The last level, joined to the edges that leave it."""
+        return _broadcast_if_small(self._frames[-1], self._bytes[-1]).join(edges, F.col("node") == F.col("source"))
+
+    def without_visited(self, candidates: DataFrame) -> DataFrame:
+        return candidates.join(_broadcast_if_small(self.rows().select("node"), sum(self._bytes)), "node", "left_anti")
+
+
+def _broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
 
 
 def paths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,12 +51,11 @@ def paths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
 
     Roots have ``node`` and ``path``; each edge adds its ``label`` to the path, after a slash.
     """
-    levels: list[DataFrame] = []
+    levels = _Levels()
     level = roots.select("node", "path", F.array("node").alias("visited"))
-    while _add_level(levels, level):
+    while levels.add(level):
         level = (
-            levels[-1]
-            .join(edges, F.col("node") == F.col("source"))
+            levels.step(edges)
             .where(~F.array_contains("visited", F.col("target")))
             .select(
                 F.col("target").alias("node"),
@@ -39,19 +63,17 @@ def paths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
                 F.array_append("visited", F.col("target")).alias("visited"),
             )
         )
-    return union_all(levels).select("node", "path", (F.size("visited") - 1).alias("depth"))
+    return levels.rows().select("node", "path", (F.size("visited") - 1).alias("depth"))
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that some origin reaches, with its ``distance`` and the smallest ``origin`` at that distance."""
-    levels: list[DataFrame] = []
+    levels = _Levels()
     level = origins.select("node", F.lit(0).alias("distance"), F.col("node").alias("origin"))
-    while _add_level(levels, level):
-        level = (
-            levels[-1]
-            .join(edges, F.col("node") == F.col("source"))
+    while levels.add(level):
+        level = levels.without_visited(
+            levels.step(edges)
             .groupBy(F.col("target").alias("node"))
             .agg((F.min("distance") + 1).alias("distance"), F.min("origin").alias("origin"))
-            .join(union_all(levels).select("node"), "node", "left_anti")
         )
-    return union_all(levels)
+    return levels.rows()

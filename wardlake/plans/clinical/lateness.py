@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import plus_seconds, seconds_between
+from wardlake.functions.dates import seconds_between
 from wardlake.functions.text import or_else
 from wardlake.operators.rows import total_or
 from wardlake.sources.raw import read_raw
@@ -30,21 +30,21 @@ def late_rows_audit(
     Regular loads look back some days, and a load on the first of each month covers the previous month. So a row can be
     taken only by the few loads that follow its day, which are worked out from the row itself, without a join.
     """
-    visits = read_raw(spark, data_dir, "visit_records").select(
-        "row_id",
-        F.col("created_at").cast("date").alias("created_date"),
-        F.greatest("created_at", "received_at").alias("visible_at"),
-    )
-    created = F.col("created_date")
+    created = F.col("created_at").cast("date")
+    visible_after = F.greatest("created_at", "received_at") - created.cast("timestamp_ntz")
 
-    def takers(days: Iterable[Column], hours: Sequence[int]) -> Column:
-        loads = (plus_seconds(day.cast("timestamp_ntz"), hour * 3600) for day in days for hour in hours)
-        return sum((load >= F.col("visible_at")).cast("long") for load in loads)
+    def takers(hours_after_midnight: Iterable[Column | int]) -> Column:
+        return sum((visible_after <= F.expr("interval 1 hour") * hours).cast("int") for hours in hours_after_midnight)
 
-    regular = takers((F.date_add(created, days) for days in range(lookback_days + 1)), load_hours)
-    monthly = takers((F.trunc(created, "month"), F.date_add(F.last_day(created), 1)), [monthly_hour])
-    taken = visits.distinct().select(created, regular.alias("regular"), (regular + monthly).alias("loads"))
-    return taken.groupBy(created).agg(
+    regular = takers(24 * days + hour for days in range(lookback_days + 1) for hour in load_hours)
+    month_starts = (F.trunc(created, "month"), F.date_add(F.last_day(created), 1))
+    monthly = takers(24 * F.datediff(start, created) + monthly_hour for start in month_starts)
+    taken = (
+        read_raw(spark, data_dir, "visit_records")
+        .select("row_id", created.alias("created_date"), regular.alias("regular"), (regular + monthly).alias("loads"))
+        .distinct()
+    )
+    return taken.groupBy("created_date").agg(
         F.count("*").alias("records"),
         F.sum("loads").alias("copies"),
         F.count_if((F.col("regular") == 0) & (F.col("loads") > 0)).alias("monthly_only"),

@@ -49,7 +49,8 @@ class Backfill:
 
     def write_slice(self, start: date, end: date) -> None:
         window = TimeWindow(self.time_column, midnight(start), datetime.combine(end, time.max))
-        self.target.stage(self.source.read(self.table, window), F.col(self.time_column), Mode.REPLACE_PARTITIONS)
+        rows = self.source.read(self.table, window)
+        self.target.stage(rows, F.col(self.time_column), Mode.REPLACE_PARTITIONS, rebalance=False)
 
     def attempt(self, slices: Sequence[Slice]) -> None:
         """Write and record slices, one after the other. Attempts are numbered from 1."""

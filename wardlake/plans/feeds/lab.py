@@ -18,7 +18,7 @@ from wardlake.functions import json
 from wardlake.functions.arrays import overlaid, prefixed
 from wardlake.functions.ids import uuid5
 from wardlake.operators.calendar import time_windows
-from wardlake.operators.rows import with_computed
+from wardlake.operators.rows import spread, with_computed
 from wardlake.operators.widen import widen
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
@@ -76,7 +76,7 @@ def exam_fields(exam: Column) -> Column:
     return overlaid(json.scalars(exam), _details(exam, "solicitante"))
 
 
-def checked_batches(responses: DataFrame) -> DataFrame:
+def checked_batches(responses: DataFrame, keep_digits: bool = True) -> DataFrame:
     """Add each response's ``document`` and its ``refusal``, which is null for an accepted batch."""
     refusal = (
         F.when(~answered(), "request failed")
@@ -84,13 +84,14 @@ def checked_batches(responses: DataFrame) -> DataFrame:
         .when(~json.has_members("document", "$.lote"), "no batch")
         .when(~json.text_or_json("document", "$.lote.status").isin(*ACCEPTED_STATUSES), "batch reports an error")
     )
-    return with_computed(with_document(responses), refusal=refusal)
+    return with_computed(with_document(responses, keep_digits), refusal=refusal)
 
 
 def batch_requests(batches: DataFrame, keep_refused: bool = False) -> DataFrame:
     """One row per ``request`` of an accepted batch, with its ``position`` there, its ``id`` and ``batch_fields``.
 
-    With ``keep_refused``, a batch that gives no requests keeps one row, whose position is null.
+    Requests are shared between tasks before they are decoded, because one batch can hold a large part of them. With
+    ``keep_refused``, a batch that gives no requests keeps one row, whose position is null.
     """
     accepted = F.when(F.col("refusal").isNull(), F.col("document"))
     explode = F.posexplode_outer if keep_refused else F.posexplode
@@ -102,7 +103,7 @@ def batch_requests(batches: DataFrame, keep_refused: bool = False) -> DataFrame:
         "batch_fields",
         explode(json.objects(accepted, "$.lote.solicitacoes.solicitacao")).alias("position", "request"),
     )
-    return requests.withColumn("id", uuid5(request_key(F.col("request"))))
+    return spread(requests, "response_id", "position").withColumn("id", uuid5(request_key(F.col("request"))))
 
 
 def request_exams(requests: DataFrame) -> DataFrame:
@@ -206,8 +207,9 @@ def lab_window_coverage(
     start, end = (midnight(resolve_date(day, now.date())) for day in (first, until))
     areas = F.map_from_arrays(F.lit(list(AREA_PROVIDERS)), F.lit(list(AREA_PROVIDERS.values())))
     grid = time_windows(spark, start, end, hours_per_window).select("*", F.explode(areas).alias("area", "provider"))
+    responses = read_feed(spark, data_dir, "lab").where(TimeWindow("range_start", start, end).condition())
     fetched = (
-        checked_batches(read_feed(spark, data_dir, "lab").where(TimeWindow("range_start", start, end).condition()))
+        checked_batches(responses, keep_digits=False)
         .groupBy(F.col("range_start").alias("window_start"), "area")
         .agg(F.count("*").alias("fetches"), F.count_if(F.col("refusal").isNull()).alias("accepted"))
     )

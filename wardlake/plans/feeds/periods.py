@@ -32,7 +32,7 @@ def period_label(day: Column) -> Column:
 def result_pages(responses: DataFrame) -> DataFrame:
     """The newest status-200 response of each call and page, if it holds a ``result``."""
     tries = responses.where(answered()).select("call_id", "page_no", "endpoint", "range_start", *NEWEST, "status_code", "body")
-    pages = with_document(latest(tries, ["call_id", "page_no"], NEWEST))
+    pages = with_document(latest(tries, ["call_id", "page_no"], NEWEST), keep_digits=True)
     pages = with_computed(pages, result=json.at("document", "$.resultado"))
     return pages.where(F.col("result").isNotNull() & ~F.is_variant_null("result")).select(
         "call_id", "page_no", "endpoint", period_label(F.col("range_start")).alias("period"), "result"

@@ -18,6 +18,7 @@ from wardlake.session import concurrently, materialize
 from wardlake.sources.database import TimeWindow
 from wardlake.sources.responses import NEWEST, read_feed, with_document
 
+HITS = "$.hits.hits"
 TOLERANCE_PERCENT = 5
 
 
@@ -27,7 +28,7 @@ def _count(path: str) -> Column:
 
 def counted_pages(responses: DataFrame) -> DataFrame:
     """A summary of the response that counts for each page. ``usable`` is false where no try gave a usable one."""
-    hits = F.filter(json.elements("document", "$.hits.hits"), lambda hit: json.has_members(hit, "$._source"))
+    hits = F.filter(json.elements("document", HITS), lambda hit: json.has_members(hit, "$._source"))
     exact_total = (F.col("page_no") == 1) & (json.text("document", "$.hits.total.relation") == "eq")
     summaries = with_document(responses).select(
         "call_id",
@@ -61,28 +62,28 @@ def reconcile(pages: DataFrame, tolerance_percent: float = TOLERANCE_PERCENT) ->
 
 
 def page_hits(responses: DataFrame, default_month: date) -> DataFrame:
-    """One row per hit, with its scalar members in ``fields`` and all of them in ``members``, under clean names."""
-    hits = with_document(responses).select(
-        "response_id", "call_id", "endpoint", F.posexplode(json.elements("document", "$.hits.hits")).alias("position", "hit")
+    """One row per hit. ``fields`` has all its members under clean names, and ``nested`` names those that are JSON."""
+    hits = with_document(responses, keep_digits=True).select(
+        "response_id", "call_id", "endpoint", F.posexplode(json.elements("document", HITS)).alias("position", "hit")
     )
-    sources = with_computed(hits, source=json.members("hit", "$._source")).where(F.size("source") > 0)
-    requested = local_date(iso_instant(json.text("hit", "$._source.data_solicitacao")))
+    sources = with_computed(
+        hits, source=json.members("hit", "$._source"), requested=json.text("hit", "$._source.data_solicitacao")
+    )
+    month = F.trunc(local_date(iso_instant(F.col("requested"))), "month")
     decoded = with_computed(
-        sources,
-        data_particao=F.coalesce(F.trunc(requested, "month"), F.lit(default_month)),
-        raw_names=F.map_keys("source"),
+        sources.where(F.size("source") > 0),
+        names=renamed(F.map_keys("source")),
         texts=F.transform(F.map_values("source"), lambda value: json.text_or_json(value)),
-        scalar=F.transform(F.map_values("source"), lambda value: json.is_scalar(value)),
-    ).drop("hit", "source")
-    scalar_names = F.zip_with("names", "scalar", lambda name, scalar: F.when(scalar, name))
-    return with_computed(decoded, names=renamed("raw_names")).select(
+    )
+    nested = F.zip_with("names", F.map_values("source"), lambda name, value: F.when(~json.is_scalar(value), name))
+    return decoded.select(
         "response_id",
         "position",
         "call_id",
         "endpoint",
-        "data_particao",
-        named_values(scalar_names, F.col("texts")).alias("fields"),
-        named_values(F.col("names"), F.col("texts")).alias("members"),
+        F.coalesce(month, F.lit(default_month)).alias("data_particao"),
+        named_values(F.col("names"), F.col("texts")).alias("fields"),
+        F.array_compact(nested).alias("nested"),
     )
 
 
@@ -113,10 +114,10 @@ def search_hits_load(
     calls, complete = reconcile(pages), F.col("verdict").isin("ok", "empty")
     chosen = pages.where("usable").join(calls.where(complete), "call_id", "left_semi").select("response_id")
     hits = materialize(page_hits(responses.join(chosen, "response_id", "left_semi"), run.today.replace(day=1)))
-    staged = hits.drop("fields").withColumnRenamed("members", "fields")
     concurrently(
         spark,
-        lambda: stage_by_endpoint(run, "search", staged, F.col("data_particao")),
+        lambda: stage_by_endpoint(run, "search", hits.drop("nested"), F.col("data_particao")),
         lambda: run.log("search_refused_slices", calls.where(~complete)),
     )
-    return hits.drop("members").withColumnRenamed("endpoint", "target_table")
+    scalars = F.map_filter("fields", lambda name, _: ~F.array_contains("nested", name))
+    return hits.withColumn("fields", scalars).drop("nested").withColumnRenamed("endpoint", "target_table")

@@ -28,9 +28,13 @@ TIMEOUT_RESULT = "Timeout after 90 seconds"
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's responses, with ``target_date``, ``document`` and ``success``: status 200 and a complete array."""
-    responses = read_feed(spark, data_dir, "unit").withColumn("target_date", F.col("range_start").cast("date"))
-    return with_document(responses).withColumn("success", json.is_array("document"))
+    """The feed's responses, with the ``target_date`` that each was asked for."""
+    return read_feed(spark, data_dir, "unit").withColumn("target_date", F.col("range_start").cast("date"))
+
+
+def with_success(requests: DataFrame) -> DataFrame:
+    """A request succeeded if it was answered with status 200 and a complete array."""
+    return with_document(requests).withColumn("success", json.is_array("document"))
 
 
 def request_log(requests: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def request_log(requests: DataFrame) -> DataFrame:
         .when(unanswered, F.concat(F.lit("Unexpected error: "), or_else("error_text", "None")))
         .otherwise(F.concat(F.lit("Status Code "), "status_code", F.lit(": "), or_else("body", "None")))
     )
-    return requests.select(
+    return with_success(requests).select(
         "response_id", "endpoint", "target_date", "area", "id_cnes", "fetched_at", "success", result.alias("result")
     )
 
@@ -52,7 +56,7 @@ def envelopes(requests: DataFrame) -> DataFrame:
     """One row per element of each successful answer, as JSON text, with the table that it is routed to."""
     endpoint, area = F.col("endpoint"), or_else("area")
     prefix = first_case(((endpoint == name, table) for name, table in TABLE_PREFIXES.items()), endpoint)
-    return requests.select(
+    return with_document(requests, keep_digits=True).select(
         "response_id",
         F.concat(prefix, F.lit("_ap"), area).alias("target_table"),
         F.concat(F.lit("AP"), area).alias("source_ap"),
@@ -125,7 +129,7 @@ def unit_api_load(
 
     table = run.table("units", "envelopes", ROUTED_FOLDERS)
     stored, _ = concurrently(spark, lambda: run.append(table, envelopes(requests)), account_for_requests)
-    fields = json.scalars(json.parse("data")).alias("fields")
+    fields = json.scalars(json.parse(F.col("data"), keep_digits=True)).alias("fields")
     return stored.select("response_id", "position", "target_table", "source_ap", "source_cnes", "target_date", fields, "data")
 
 
@@ -148,6 +152,11 @@ def expected_units(units: DataFrame, record_system: str) -> DataFrame:
     )
 
 
+def units_per_area(spark: SparkSession, data_dir: str, *, record_system: str = "aurora") -> DataFrame:
+    """The units that each planning area's extraction has to ask for."""
+    return expected_units(read_raw(spark, data_dir, "health_units"), record_system)
+
+
 def unit_feed_gaps(
     spark: SparkSession,
     data_dir: str,
@@ -162,7 +171,7 @@ def unit_feed_gaps(
     first, last = (resolve_date(day, now.date()) for day in (first, last))
     areas = expected_units(read_raw(spark, data_dir, "health_units"), record_system)
     deliveries = (
-        read_requests(spark, data_dir)
+        with_success(read_requests(spark, data_dir))
         .where(answered() & F.col("target_date").between(first, last) & F.col("endpoint").isin(*endpoints))
         .where("success")
         .select("id_cnes", "endpoint", "target_date")
@@ -196,7 +205,7 @@ def envelope_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are first counted by shape, of which there are few, so members are expanded per shape and unit, not per row.
     """
-    elements = read_requests(spark, data_dir).select(
+    elements = with_document(read_requests(spark, data_dir)).select(
         "endpoint", "id_cnes", "target_date", F.explode(json.elements("document")).alias("element")
     )
     shapes = materialize(

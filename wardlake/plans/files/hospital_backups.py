@@ -20,7 +20,7 @@ from wardlake.run import Run
 from wardlake.session import concurrently, materialize, scratch_folder, scratch_path
 from wardlake.sinks.tables import ROUTED_FOLDERS
 from wardlake.sources.archives import tar_members
-from wardlake.sources.files import landed_files, put_on_storage
+from wardlake.sources.files import landed_files, on_storage
 from wardlake.sources.fixed_width import read_fixed_width
 from wardlake.sources.sql_dump import read_sql_dumps
 
@@ -52,29 +52,29 @@ def _append_envelopes(run: Run, rows: DataFrame, base_type: str, problems: DataF
 
 def load_record_backups(run: Run, files: DataFrame, tables: Sequence[str] = RECORD_TABLES) -> DataFrame:
     """Append the wanted tables of fixed-width backups, log unreadable archives and missing layouts, return the rows."""
-    with scratch_folder(run.spark, "unpacked") as root:
+    with scratch_folder(run.spark, "unpacked") as scratch:
         data_names, layout_names = ([table + suffix for table in tables] for suffix in (DATA_SUFFIX, LAYOUT_SUFFIX))
-        members = tar_members(_archives(files, "openbase"), root, data_names, layout_names)
+        members = tar_members(_archives(files, "openbase"), scratch, data_names, layout_names)
         pairs = materialize(
             members.groupBy("file_path", paths.without_extension("member_name").alias("target_table")).agg(
-                F.max("stored_as").alias("stored_as"),
-                F.max_by("size_bytes", "stored_as").alias("size_bytes"),
+                F.max("location").alias("location"),
+                F.max_by("size_bytes", "location").alias("size_bytes"),
                 F.max("payload").alias("layout_file"),
                 F.coalesce(F.max("error"), F.when(F.count("payload") == 0, "no layout")).alias("problem"),
             )
         )
         readable = pairs.drop("problem").dropna().withColumn("cnes", _unit("openbase"))
-        records = read_fixed_width(readable, root).select("file_path", "target_table", "record_no", "cnes", "fields")
+        records = read_fixed_width(readable).select("file_path", "target_table", "record_no", "cnes", "fields")
         problems = pairs.select("file_path", "target_table", "problem").dropna(subset="problem")
         return _append_envelopes(run, records, "openbase", problems)
 
 
 def load_dump_backups(run: Run, files: DataFrame, tables: Sequence[str] = DUMP_TABLES) -> DataFrame:
     """Append the wanted tables of SQL dump backups, log unreadable archives and rejected statements, return the rows."""
-    with scratch_folder(run.spark, "unpacked") as root:
-        members = materialize(tar_members(_archives(files, "sql"), root, [DUMP_MEMBER]))
-        dumps = members.select("file_path", "stored_as", "size_bytes", _unit("sql").alias("cnes")).dropna()
-        statements = materialize(read_sql_dumps(dumps, root, tables))
+    with scratch_folder(run.spark, "unpacked") as scratch:
+        members = materialize(tar_members(_archives(files, "sql"), scratch, [DUMP_MEMBER]))
+        dumps = members.select("file_path", "location", "size_bytes", _unit("sql").alias("cnes")).dropna()
+        statements = materialize(read_sql_dumps(dumps, tables))
     problems = members.select("file_path", F.col("error").alias("problem")).unionByName(
         statements.select("file_path", "problem", "statement"), allowMissingColumns=True
     )
@@ -148,12 +148,11 @@ def monthly_backups_load(
 
 def fixed_width_scan(spark: SparkSession, data_dir: str, *, folder: str = "unpacked/") -> DataFrame:
     """Read loose fixed-width files under their layouts, by byte range, so that they may be of any size."""
-    root = scratch_path(spark, "records")
-    data = put_on_storage(landed_files(spark, data_dir, folder, r"[^/]+/[^/]+\._S").select("file_path", "payload"), root)
+    data = on_storage(landed_files(spark, data_dir, folder, r"[^/]+/[^/]+\._S"), scratch_path(spark, "records"))
     layouts = landed_files(spark, data_dir, folder, r".*\._Sd").select(
         F.rtrim("file_path", F.lit("d")).alias("file_path"), F.col("payload").alias("layout_file")
     )
-    return read_fixed_width(data.join(layouts.dropna(), "file_path"), root)
+    return read_fixed_width(data.join(layouts.dropna(), "file_path"))
 
 
 def sql_dump_scan(
@@ -166,9 +165,9 @@ def sql_dump_scan(
 ) -> DataFrame:
     """Read the rows of chosen tables from loose SQL dumps, by byte range, and set rejected statements aside."""
     run = run or Run.trial(spark)
-    dumps = landed_files(spark, data_dir, folder, rf"[^/]+/\Q{DUMP_MEMBER}\E").select("file_path", "payload")
-    with scratch_folder(spark, "dumps") as root:
-        statements = materialize(read_sql_dumps(put_on_storage(dumps, root), root, tables))
+    dumps = landed_files(spark, data_dir, folder, rf"[^/]+/\Q{DUMP_MEMBER}\E")
+    with scratch_folder(spark, "dumps") as scratch:
+        statements = materialize(read_sql_dumps(on_storage(dumps, scratch), tables))
     rejected = F.col("problem").isNotNull()
     run.log("dump_rejected_statements", statements.where(rejected).drop("fields"))
     return statements.where(~rejected).select("file_path", "source_table", "fields")

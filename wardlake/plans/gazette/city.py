@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlake.clock import resolve_days
 from wardlake.operators.calendar import listed_days, on_days
 from wardlake.plans.gazette.articles import article_pages, is_html, paragraphs, sections
-from wardlake.plans.gazette.index import day_editions, edition_indexes
+from wardlake.plans.gazette.index import day_editions, edition_articles, with_index_status
 from wardlake.plans.gazette.ledger import CITY, record_outcomes
 from wardlake.run import Run
 from wardlake.session import materialize
@@ -29,17 +29,13 @@ def day_contents(pages: DataFrame, days: Sequence[date] = ()) -> DataFrame:
     Ids are null where a day has no edition or an edition no article. With days given, only their indexes are parsed.
     """
     editions = on_days(day_editions(pages), "do_data", days)
-    indexes = edition_indexes(_only_keys(pages, editions, "do_id") if days else pages)
+    articles = edition_articles(_only_keys(pages, editions, "do_id") if days else pages)
     if days:
         editions = editions.unionByName(listed_days(pages.sparkSession, days, "do_data"), allowMissingColumns=True)
-    fetched = current_pages(pages, "article", "content_type").where(answered())
-    states = fetched.select(F.col("page_key").alias("materia_id"), F.when(is_html(), "html").otherwise("skipped").alias("state"))
-    return (
-        editions.join(indexes, "do_id", "left")
-        .select("do_data", "do_id", F.col("articles").isNull().alias("index_failed"), F.inline_outer("articles"))
-        .join(states, "materia_id", "left")
-        .fillna("failed", "state")
-    )
+    state = F.when(answered(), F.when(is_html(), "html").otherwise("skipped")).alias("state")
+    states = current_pages(pages, "article", "content_type").select(F.col("page_key").alias("materia_id"), state)
+    checked = articles.join(states, "materia_id", "left").fillna("failed", "state")
+    return with_index_status(editions, pages).join(checked, "do_id", "left")
 
 
 def day_outcomes(contents: DataFrame) -> DataFrame:
@@ -50,7 +46,7 @@ def day_outcomes(contents: DataFrame) -> DataFrame:
 
     counts = contents.groupBy("do_data").agg(
         F.count_distinct("do_id").alias("editions"),
-        distinct("do_id", F.col("index_failed")).alias("failed_indexes"),
+        distinct("do_id", ~F.col("indexed")).alias("failed_indexes"),
         F.count_distinct("materia_id").alias("articles"),
         distinct("materia_id", F.col("state") == "failed").alias("failed_articles"),
         distinct("materia_id", F.col("state") == "skipped").alias("skipped_articles"),

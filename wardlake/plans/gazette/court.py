@@ -35,20 +35,21 @@ LABELS = {
 }
 # Columns, and the roles in the table of parties whose names they list.
 ROLES = {"partes": r"^parte\z", "procuradores": "^(?:advogado|procurador)"}
-CASE_COLUMNS = ("processo_id", *LABELS, "decisao_data", "decisao_texto", *ROLES, "voto_conselheiro")
+DECISION = ("decisao_data", "decisao_texto")
+CASE_COLUMNS = ("processo_id", *LABELS, *DECISION, *ROLES, "voto_conselheiro")
 
 
 def _case_elements(body: Column | str) -> Column:
-    return markup.html_elements(body, ("title", "label", "p", "h5", "td", "th"), ("a", "div.row", "table", "tr"))
+    return markup.html_elements(body, ("title", "label", "p", "h5", "td", "th"), ("a", "div.row", "table", "tbody", "tr"))
 
 
 def _first(elements: Column, tag: str) -> Column:
     return F.get(markup.tagged(elements, tag), 0)
 
 
-def _labelled(elements: Column, target: str) -> Column:
+def _labelled(elements: Column, target: Column) -> Column:
     label = first_where(elements, lambda one: (one["tag"] == "label") & (one["attributes"]["for"] == target))
-    return clean_text(let(label, lambda found: _first(markup.within_parent(elements, found), "p")["text"]))
+    return let(label, lambda found: _first(markup.within_parent(elements, found), "p")["text"])
 
 
 def _table_under(elements: Column, heading: str) -> Column:
@@ -63,16 +64,10 @@ def _table_under(elements: Column, heading: str) -> Column:
             elements, lambda one: (one["tag"] == "div") & (one["parent"] == row["parent"]) & (one["index"] > row["last"])
         )
 
-    def cells(row: Column) -> Column:
-        own = F.filter(markup.descendants(elements, row), lambda one: one["parent"] == row["number"])
-        return markup.tagged(own, "td", "th")["text"]
-
     def body_rows(table: Column) -> Column:
-        def in_body(one: Column) -> Column:
-            own = (one["parent"] == table["number"]) | ((one["parent_tag"] == "tbody") & (one["depth"] == table["depth"] + 2))
-            return (one["tag"] == "tr") & own
-
-        return F.transform(F.filter(markup.descendants(elements, table), in_body), cells)
+        bodies = F.array_prepend(markup.children(elements, table, "tbody"), table)
+        rows = F.flatten(F.transform(bodies, lambda body: markup.children(elements, body, "tr")))
+        return F.transform(rows, lambda row: markup.children(elements, row, "td", "th")["text"])
 
     title = first_where(markup.tagged(elements, "h5"), lambda one: F.lower(trim(one["text"])).startswith(heading))
     table = let(let(let(title, row_around), next_row), lambda row: _first(markup.descendants(elements, row), "table"))
@@ -147,11 +142,13 @@ def resolved_cases(pages: DataFrame, wanted: DataFrame | None = None) -> DataFra
 def extracted_cases(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One row per fetched case number with ``CASE_COLUMNS``, or with a ``problem`` if it is unresolved or undecided."""
     elements = F.col("elements")
-    cases = with_computed(resolved_cases(pages, wanted), decision=F.get(_table_under(elements, DECISIONS_HEADING), 0))
-    columns = {name: _labelled(elements, target) for name, target in LABELS.items()}
-    columns |= {"decisao_data": clean_text(F.get("decision", 0)), "decisao_texto": clean_text(F.get("decision", 1))}
-    columns["problem"] = F.coalesce("problem", F.when(F.get("decision", 1).isNull(), "no decision"))
-    return with_parties(cases).withColumns(columns).select(*CASE_COLUMNS, "problem")
+    labelled = F.transform(F.lit(list(LABELS.values())), lambda target: _labelled(elements, target))
+    decision = F.slice(F.get(_table_under(elements, DECISIONS_HEADING), 0), 1, 2)
+    texts = F.transform(F.concat(labelled, decision), lambda text: clean_text(text))
+    cases = with_computed(resolved_cases(pages, wanted), texts=texts)
+    cases = cases.withColumns({name: F.get("texts", at) for at, name in enumerate((*LABELS, *DECISION))})
+    problem = F.coalesce("problem", F.when(F.col("decisao_texto").isNull(), "no decision"))
+    return with_parties(cases).select(*CASE_COLUMNS, problem.alias("problem"))
 
 
 def _cases_table(run: Run) -> Table:

@@ -60,7 +60,7 @@ def excerpt(text: Column) -> Column:
     shown = let(trim(F.regexp_replace(F.replace(text, F.lit("\r")), "\n\n++", "\n")), shortened)
     for pattern, replacement in EMPHASIS:
         shown = F.regexp_replace(shown, f"(?U){pattern}", replacement)
-    return F.regexp_replace(shown, "(?:\n|<br/>)++", "<br/>")
+    return F.regexp_replace(F.replace(shown, F.lit("\n"), F.lit("<br/>")), "<br/>(?:<br/>)++", "<br/>")
 
 
 def kept_entries(entries: DataFrame, day_status: DataFrame) -> DataFrame:

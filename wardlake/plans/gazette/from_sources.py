@@ -18,7 +18,7 @@ from wardlake.plans.gazette.entries import SOURCES
 from wardlake.plans.gazette.federal import archive_day, federal_gazette_load
 from wardlake.plans.gazette.ledger import CITY, FEDERAL, recorded_outcomes
 from wardlake.run import Run
-from wardlake.session import materialize
+from wardlake.session import concurrently, materialize
 from wardlake.sources.raw import read_raw
 
 ARTICLE_URL = "https://diario.example/materia/"
@@ -88,7 +88,10 @@ def gazette_digest_from_sources(
     """Load both gazettes, choose their relevant acts, look up the cited cases and publish the digest, in one run."""
     run = run or Run.trial(spark)
     days = resolve_days(days, run.today)
-    paragraphs = city_gazette_load(spark, data_dir, run, days=days)
-    acts = federal_gazette_load(spark, data_dir, run, days=days)
+    paragraphs, acts = concurrently(
+        spark,
+        lambda: city_gazette_load(spark, data_dir, run, days=days),
+        lambda: federal_gazette_load(spark, data_dir, run, days=days),
+    )
     entries = materialize(relevant_entries(paragraphs, acts, subjects))
     return publish_digest(run, entries, recorded_outcomes(run), read_raw(spark, data_dir, "portal_pages"), days)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import json, markup
-from wardlake.functions.arrays import first_where
+from wardlake.functions.arrays import first_where, let
 from wardlake.functions.dates import iso_date
 from wardlake.functions.text import blank_to_null, trim
-from wardlake.operators.rows import with_computed
 from wardlake.sources.raw import read_raw
 from wardlake.sources.responses import answered, current_pages, with_document
 
@@ -35,45 +34,71 @@ def day_editions(pages: DataFrame) -> DataFrame:
     """The distinct ``do_data`` and ``do_id`` of all searches for editions. A fruitless search gives a null id."""
     searches = pages.where(F.col("page_kind") == "editions").withColumn("do_data", iso_date(F.col("page_key")))
     buckets = F.explode_outer(json.elements("document", "$.aggregations.Edicoes.buckets"))
-    found = with_document(searches.dropna(subset="do_data")).select("do_data", buckets.alias("bucket"))
+    found = with_document(searches.dropna(subset="do_data"), keep_digits=True).select("do_data", buckets.alias("bucket"))
     return found.select("do_data", json.text("bucket", "$.key").alias("do_id")).distinct()
 
 
-def _article(link: Column, folders: Column, watched: Sequence[str]) -> Column:
-    """A link as an article; null if it has no id or lies outside the watched folders."""
-    ids = [link["attributes"][name] for name in ID_ATTRIBUTES]
-    enclosing = F.filter(folders, lambda folder: link["index"].between(folder["parent_first"], folder["parent_last"]))
-    paths = F.lit([path.lower().split("/") for path in watched])
-    article = F.struct(
-        F.coalesce(*map(blank_to_null, ids)).alias("materia_id"),
-        F.array_join(enclosing["name"], "/").alias("secao"),
-        trim(link["text"]).alias("titulo"),
-    )
-    is_watched = F.exists(F.array(enclosing["key"]), lambda names: F.exists(paths, lambda path: F.slice(names, 1, F.size(path)) == path))
-    return F.when(F.concat_ws("", *ids).rlike(r"\d") & is_watched, article)
+def with_index_status(editions: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add ``indexed``: whether the last try at the edition's index page succeeded."""
+    indexes = current_pages(pages, "index").select(F.col("page_key").alias("do_id"), answered().alias("indexed"))
+    return editions.join(indexes, "do_id", "left").fillna(False, "indexed")
 
 
-def edition_indexes(pages: DataFrame, watched: Sequence[str] = WATCHED_FOLDERS) -> DataFrame:
-    """Each edition whose current index page was fetched: its ``do_id`` and its distinct watched ``articles``."""
-    indexes = current_pages(pages, "index", "body").where(answered())
+def _tree_elements(indexes: DataFrame) -> DataFrame:
+    """The links and folder labels in the tree of each index page, one ``element`` per row."""
     elements = F.col("elements")
-    parsed = indexes.select("page_key", markup.html_elements("body", ("a", "span.folder"), ("#tree",)).alias("elements"))
-    tree = markup.descendants(elements, first_where(elements, lambda element: element["attributes"]["id"] == "tree"))
-    parsed = with_computed(parsed, tree=tree)
-    parsed = with_computed(parsed, labels=F.filter("tree", lambda one: (one["tag"] == "span") & (one["parent_tag"] == "li")))
-
-    # A list item is a folder, named by the first of its labels.
-    names = F.filter("labels", lambda label, at: F.array_position("labels.parent", label["parent"]) == at + 1)
-    folders = F.transform(
-        names, lambda label: label.withField("name", trim(label["text"])).withField("key", F.lower(trim(label["text"])))
+    parse = markup.html_elements("body", text=("a", "span.folder"), outline=("#tree",), ancestors=True)
+    root = first_where(elements, lambda element: element["attributes"]["id"] == "tree")
+    tree = let(root, lambda found: markup.descendants(elements, found))
+    parsed = indexes.select(F.col("page_key").alias("do_id"), parse.alias("elements"))
+    return parsed.select("do_id", F.explode(tree).alias("element"))
+
+
+def edition_articles(pages: DataFrame, watched: Sequence[str] = WATCHED_FOLDERS) -> DataFrame:
+    """The distinct articles in or below the watched folders of each edition's current index.
+
+    A list item is a folder, named by its first label. A link is repeated once for each element around it, picks up the
+    names of those that are folders, and is put together again. All of that shares one shuffle by edition.
+    """
+    element = F.col("element")
+    ids = [element["attributes"][name] for name in ID_ATTRIBUTES]
+    is_link = (element["tag"] == "a") & F.concat_ws("", *ids).rlike(r"\d")
+    is_label = (element["tag"] == "span") & (element["parent_tag"] == "li")
+    nodes = (
+        _tree_elements(current_pages(pages, "index", "body").where(answered()))
+        .where(is_link | is_label)
+        .select(
+            "do_id",
+            "element.index",
+            F.when(is_link, F.coalesce(*map(blank_to_null, ids))).alias("materia_id"),
+            trim(element["text"]).alias("text"),
+            F.when(is_link, element["ancestors"]).otherwise(F.array(element["parent"])).alias("around"),
+        )
     )
-    articles = F.transform(markup.tagged(F.col("tree"), "a"), lambda link: _article(link, F.col("folders"), watched))
-    return with_computed(parsed, folders=folders).select(
-        F.col("page_key").alias("do_id"), F.coalesce(F.array_distinct(F.array_compact(articles)), F.array()).alias("articles")
+    label_order = F.when(F.col("materia_id").isNull(), F.col("index"))
+    links = (
+        nodes.repartition("do_id")
+        .withColumn("item", F.explode_outer("around"))
+        .withColumn("name", F.min_by("text", label_order).over(Window.partitionBy("do_id", "item")))
+        .dropna(subset=["materia_id", "name"])
+        .groupBy("do_id", "index", "materia_id", F.col("text").alias("titulo"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "name")))["name"].alias("folders"))
     )
+    names = F.transform("folders", lambda name: F.lower(name))
+    paths = F.lit([path.lower().split("/") for path in watched])
+    is_watched = let(names, lambda own: F.exists(paths, lambda path: F.slice(own, 1, F.size(path)) == path))
+    section = F.array_join("folders", "/").alias("secao")
+    return links.where(is_watched).select("do_id", "materia_id", section, "titulo").distinct()
+
+
+def gazette_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The editions of the city gazette that were found for each day, and whether each one's index has been fetched."""
+    pages = read_raw(spark, data_dir, "portal_pages")
+    return with_index_status(day_editions(pages).dropna(), pages).select("do_data", "do_id", "indexed")
 
 
-def gazette_index_articles(spark: SparkSession, data_dir: str, *, watched: Sequence[str] = WATCHED_FOLDERS) -> DataFrame:
+def gazette_index_articles(
+    spark: SparkSession, data_dir: str, *, watched: Sequence[str] = WATCHED_FOLDERS
+) -> DataFrame:
     """The articles in or below the watched folders of each edition, with their folder paths and titles."""
-    indexes = edition_indexes(read_raw(spark, data_dir, "portal_pages"), watched)
-    return indexes.select("do_id", F.inline_outer("articles")).dropna(subset="materia_id")
+    return edition_articles(read_raw(spark, data_dir, "portal_pages"), watched)

@@ -13,25 +13,20 @@ from wardlake.sinks.tables import Mode, Table
 from wardlake.sources.raw import SCHEMAS, read_raw
 
 FEDERAL, CITY = FAMILIES = ("dou", "dorj")
-
-
-def _ledger(run: Run) -> Table:
-    return run.table("gazette", "status_ledger", folders=())
+LEDGER = ("gazette", "status_ledger")
 
 
 def record_outcomes(run: Run, days: DataFrame, day: str, gazette_type: str, success: Column) -> None:
-    """Append one row per day. Call it after the data is written, so that a success never precedes its rows."""
-    rows = days.select(
-        F.col(day).alias("data_publicacao"),
-        F.lit(gazette_type).alias("tipo_diario"),
-        success.alias("extracao_sucesso"),
-        wall_clock(run.now).alias("updated_at"),
-    )
-    _ledger(run).write(rows, Mode.APPEND)
+    """Append one row per day. Call it after the data is written, so that a success never precedes its rows.
+
+    Each type writes only inside its own folder of the ledger, so both gazettes can be loaded at the same time.
+    """
+    rows = days.select(day, success, wall_clock(run.now)).toDF("data_publicacao", "extracao_sucesso", "updated_at")
+    Table(run.spark, run.path(*LEDGER, f"tipo_diario={gazette_type}"), folders=()).write(rows, Mode.APPEND)
 
 
 def recorded_outcomes(run: Run) -> DataFrame:
-    return _ledger(run).read(StructType.fromDDL(SCHEMAS["status_ledger"]))
+    return run.table(*LEDGER, folders=("tipo_diario",)).read(StructType.fromDDL(SCHEMAS["status_ledger"]))
 
 
 def latest_outcomes(ledger: DataFrame) -> DataFrame:

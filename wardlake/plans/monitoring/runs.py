@@ -110,7 +110,8 @@ def run_log_append(
 
 def resolved_parameters(runs: DataFrame) -> DataFrame:
     """What the JSON ``flow_parameters`` of each run meant on the local day of its ``start_time``."""
-    parsed = with_computed(runs, parameters=json.parse("flow_parameters"), today=dates.local_date("start_time"))
+    parameters = json.parse(F.col("flow_parameters"), keep_digits=True)
+    parsed = with_computed(runs, parameters=parameters, today=dates.local_date("start_time"))
     given = with_computed(
         parsed,
         relative=json.text("parameters", "$.relative_date"),
@@ -118,7 +119,8 @@ def resolved_parameters(runs: DataFrame) -> DataFrame:
         identifier=json.text_or_json("parameters", "$.identificador"),
     )
     # People paste per-area codes from word processors, which curl the quotes.
-    given = with_computed(given, by_area=json.members(json.parse(F.translate("identifier", "“”", '""'))))
+    straightened = F.when(F.col("identifier").contains("{"), F.translate("identifier", "“”", '""'))
+    given = with_computed(given, by_area=json.members(json.parse(straightened, keep_digits=True)))
     today, area, by_area = F.col("today"), F.col("area"), F.col("by_area")
     area_code = F.coalesce(F.nullif(json.text(by_area[F.concat(F.lit("AP"), area)]), F.lit("")), json.text(by_area[area]))
     return given.select(

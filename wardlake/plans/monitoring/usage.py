@@ -68,17 +68,20 @@ def _by_check(slots: DataFrame, checks: range) -> DataFrame:
     return near.where(_is_scheduled(check, checks) & ((check == slot + 1) | ~_is_busy(check)))
 
 
-def with_page(events: DataFrame) -> DataFrame:
-    """Add the ``page`` in an event's parameters. Those that cannot spell the word are not parsed."""
-    parameters = F.col("parametros_adicionais")
-    parsed = with_computed(events, parameters=json.parse(F.when(parameters.contains("page") | parameters.contains("\\u"), parameters)))
-    return parsed.withColumn("page", json.text("parameters", "$.params[0].page")).drop("parameters")
-
-
-def slot_counts(events: DataFrame, checks: range) -> DataFrame:
-    """Events per slot, type, status and page, from a week before the first check."""
-    recent = with_page(_events_for(events, checks, SLOTS_PER_WEEK))
-    return recent.groupBy("slot", *GROUP).agg(F.count("*").alias("events"))
+def count_by_page(events: DataFrame, period: str) -> DataFrame:
+    """``events`` per period, type, status and the ``page`` in their parameters.
+
+    Parsing is the costly part. Parameters that cannot spell the word are ignored, and equal ones are counted first.
+    """
+    given = F.col("parametros_adicionais")
+    worth_parsing = F.when(given.contains("page") | given.contains("\\u"), given).alias("parameters")
+    alike = events.groupBy(period, "tipo_evento", "resultado", worth_parsing).count()
+    return (
+        with_computed(alike, parsed=json.parse(F.col("parameters"), keep_digits=True))
+        .withColumn("page", json.text("parsed", "$.params[0].page"))
+        .groupBy(period, *GROUP)
+        .agg(F.sum("count").alias("events"))
+    )
 
 
 def check_users(events: DataFrame, checks: range) -> DataFrame:
@@ -158,7 +161,7 @@ def usage_report(
     """Deliver the counts and alerts of one check, or of all in a range (by default all so far); return the counts."""
     run = run or Run.trial(spark)
     events, checks = read_raw(spark, data_dir, "usage_events"), _chosen_checks(check_at, after, through or run.now)
-    counts = materialize(slot_counts(events, checks))
+    counts = materialize(count_by_page(_events_for(events, checks, SLOTS_PER_WEEK), "slot"))
     report, _ = concurrently(
         spark,
         lambda: run.append(run.table("reports", "usage_counts"), check_counts(counts, check_users(events, checks), checks)),

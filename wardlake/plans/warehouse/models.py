@@ -50,7 +50,7 @@ def visits(staged_visits: DataFrame) -> DataFrame:
         _typed("created_at", "timestamp_ntz"),
     )
     return latest(versions, ["visit_id"], ["created_at", "row_id"]).withColumns(
-        {"queixa": clean_text("queixa"), "age": age_years(F.col("birth_date"), F.col("data_entrada"))}
+        {"queixa": clean_text(F.col("queixa")), "age": age_years(F.col("birth_date"), F.col("data_entrada"))}
     )
 
 

@@ -13,7 +13,7 @@ from wardlake import storage
 from wardlake.clock import TRIAL_TIME
 from wardlake.functions.dates import wall_clock
 from wardlake.session import scratch_path
-from wardlake.sinks.tables import DAY_FOLDERS, Mode, Table, as_text, with_day_folders
+from wardlake.sinks.tables import DAY_FOLDERS, Mode, Table, with_day_folders
 
 
 class Run:
@@ -59,7 +59,7 @@ class Run:
 
     def land(self, table: Table, rows: DataFrame, mode: Mode = Mode.APPEND) -> None:
         """Stamp rows and write them, as text, to the load day's folder of a staging table."""
-        table.write(self.by_load_day(as_text(self.stamp(rows))), mode, rebalance=table.folders != DAY_FOLDERS)
+        table.write(self.by_load_day(self.stamp(rows)), mode, rebalance=False, text=True)
 
     def landed(self, table: Table, columns: Sequence[str]) -> DataFrame:
         """Read back some columns of what this run has landed in a table."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Documents compress well and are costly to parse, so even a small shuffle of them is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python call site of every column expression multiplies the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,12 +37,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave the setting out."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="wardlake-"))
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if shared and not current.startswith(storage.qualified(spark, shared)):
+        context.setCheckpointDir(shared)
+    elif not current and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
+    elif not current:
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return context.getCheckpointDir()
 
 

@@ -97,11 +97,11 @@ class Table:
     def exists(self) -> bool:
         return bool(Folder(self.path).names())
 
-    def write(self, rows: DataFrame, mode: Mode, rebalance: bool = True) -> None:
-        """Write rows that have the folder columns. No mode changes a table when there are no rows.
+    def write(self, rows: DataFrame, mode: Mode, rebalance: bool = True, text: bool = False) -> None:
+        """Write rows that have the folder columns, typed or as text. Without rows, no mode changes a table.
 
         Rebalancing gathers each folder's rows into files of a good size, and splits a folder that is too large for one
-        task. It can be left out when all rows go to the same folder.
+        task. It can be left out when all rows go to one folder or a few.
         """
         exists = mode is not Mode.APPEND and self.exists()
         if exists and mode is Mode.FAIL:
@@ -110,7 +110,7 @@ class Table:
             return
         if rebalance:
             rows = rows.hint("rebalance", *self.folders)
-        rows.write.save(
+        (as_text(rows) if text else rows).write.save(
             self.path,
             mode="overwrite" if exists else "append",
             partitionBy=list(self.folders),
@@ -118,9 +118,9 @@ class Table:
             **self._format,
         )
 
-    def stage(self, rows: DataFrame, day: Column, mode: Mode) -> None:
+    def stage(self, rows: DataFrame, day: Column, mode: Mode, rebalance: bool = True) -> None:
         """Write rows as text, each in the folder of its own day."""
-        self.write(as_text(with_day_folders(rows, day)), mode)
+        self.write(with_day_folders(rows, day), mode, rebalance, text=True)
 
     def read(self, schema: StructType | None = None, day: date | None = None) -> DataFrame:
         """Read the table, or one day of it without listing the others.

@@ -1,4 +1,8 @@
-"""ZIP and tar.gz archives as rows of members. An archive that cannot be read to its end gives one row with an error."""
+"""ZIP and tar.gz archives as rows of members.
+
+Rows have ``file_path``, ``member_name`` and ``size_bytes``. An archive that cannot be read to its end gives none of its
+members, and one row with an ``error`` instead.
+"""
 
 from __future__ import annotations
 
@@ -11,106 +15,126 @@ import shutil
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlake import storage
 from wardlake.operators.rows import spread
-from wardlake.storage import Folder
-
-MEMBERS = pa.schema(
-    {
-        "file_path": pa.string(),
-        "member_name": pa.string(),
-        "size_bytes": pa.int64(),
-        "payload": pa.binary(),
-        "stored_as": pa.string(),
-        "error": pa.string(),
-    }
-)
+
 BATCH_BYTES = 16 * 2**20
 BATCH_ROWS = 10_000
 
-# What the standard library raises for damaged, encrypted or unsupported archives.
+# What the standard library raises for damaged, encrypted or unsupported archives. Errors of the storage itself are not
+# among them: those fail the task, and Spark tries it again.
 DAMAGED_TAR = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError)
-DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+
 
+def _expand(
+    archives: DataFrame, members_of: Callable[[str, BinaryIO], Iterable[dict]], **more_columns: pa.DataType
+) -> DataFrame:
+    texts = dict.fromkeys(("file_path", "member_name", "error"), pa.string())
+    schema = pa.schema(texts | {"size_bytes": pa.int64(), "payload": pa.binary()} | more_columns)
+
+    def members(path: str, source: str | bytes | None) -> Iterator[dict]:
+        if source is None:
+            yield {"error": "no content"}
+            return
+        with io.BufferedReader(storage.open_file(source)) if isinstance(source, str) else io.BytesIO(source) as stream:
+            yield from members_of(path, stream)
 
-def _expand(archives: DataFrame, members_of: Callable[[str, bytes], Iterator[dict]]) -> DataFrame:
     def expand_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
         for batch in batches:
-            for path, payload in zip(batch["file_path"].to_pylist(), batch["payload"]):
-                members = members_of(path, payload.as_py()) if payload.is_valid else [{"error": "no content"}]
-                for member in members:
+            for path, source in zip(batch[0].to_pylist(), batch[1]):
+                for member in members(path, source.as_py()):
                     held.append({"file_path": path, **member})
                     held_bytes += len(member.get("payload", b""))
                     if held_bytes >= BATCH_BYTES or len(held) >= BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(held, MEMBERS)
+                        yield pa.RecordBatch.from_pylist(held, schema)
                         held, held_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(held, MEMBERS)
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+    sources = archives.select("file_path", "location" if "location" in archives.columns else "payload")
+    return spread(sources, "file_path").mapInArrow(expand_archives, from_arrow_schema(schema))
+
+
+def _read_to_end(stream: BinaryIO) -> None:
+    """Checksums are verified only when a stream has been read to its end."""
+    while stream.read(2**20):
+        pass
+
 
-    shared = spread(archives.select("file_path", "payload"), "file_path")
-    return shared.mapInArrow(expand_archives, from_arrow_schema(MEMBERS))
+def _in_one_piece(member: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    yield 0, member.read()
 
 
-def zip_members(archives: DataFrame, suffix: str = "", refuse_parent_paths: bool = False) -> DataFrame:
-    """The ``member_name``, ``size_bytes`` and ``payload`` of every file in each archive whose name has a suffix.
+def zip_members(
+    archives: DataFrame,
+    suffix: str = "",
+    refuse_parent_paths: bool = False,
+    pieces: Callable[[BinaryIO], Iterable[tuple[int, bytes]]] = _in_one_piece,
+) -> DataFrame:
+    """The ``payload`` of every file in each archive whose name has a suffix.
 
-    Members are held one at a time. ``refuse_parent_paths`` fails an archive that has ``..`` in a member's path.
+    ``pieces`` may cut a member into several rows while it is inflated, each with the number of ``rows_before`` it.
+    ``refuse_parent_paths`` fails an archive that has ``..`` in a member's path.
     """
 
-    def members_of(_: str, content: bytes) -> Iterator[dict]:
+    def verified(stream: BinaryIO) -> zipfile.ZipFile:
+        archive = zipfile.ZipFile(stream)
+        for entry in archive.infolist():
+            if refuse_parent_paths and ".." in re.split(r"[/\\]", entry.filename):
+                raise ValueError(f"member {entry.filename!r} leads out of its folder")
+            with archive.open(entry) as member:
+                _read_to_end(member)
+        return archive
+
+    def members_of(_: str, stream: BinaryIO) -> Iterator[dict]:
         try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-            for entry in archive.infolist():
-                if refuse_parent_paths and ".." in re.split(r"[/\\]", entry.filename):
-                    raise ValueError(f"member {entry.filename!r} leads out of its folder")
-                with archive.open(entry) as member:
-                    _read_to_end(member)
+            archive = verified(stream)
         except DAMAGED_ZIP as error:
             yield {"error": f"{type(error).__name__}: {error}"}
             return
         for entry in archive.infolist():
             if entry.filename.endswith(suffix) and not entry.filename.endswith(("/", "\\")):
-                yield {"member_name": entry.filename, "size_bytes": entry.file_size, "payload": archive.read(entry)}
+                described = {"member_name": entry.filename, "size_bytes": entry.file_size}
+                with archive.open(entry) as member:
+                    for rows_before, payload in pieces(member):
+                        yield described | {"rows_before": rows_before, "payload": payload}
 
-    return _expand(archives, members_of).drop("stored_as")
+    return _expand(archives, members_of, rows_before=pa.int64())
 
 
-def tar_members(archives: DataFrame, root: str, stored: Collection[str], inline: Collection[str] = ()) -> DataFrame:
+def tar_members(archives: DataFrame, scratch: str, stored: Collection[str], inline: Collection[str] = ()) -> DataFrame:
     """Unpack the named members of tar.gz archives, passing over all others.
 
-    Those in ``stored`` may be of any size: they are streamed to the file ``stored_as`` under the root. Those in
-    ``inline`` come as ``payload``. An archive with none of them gives an error row.
+    Those in ``stored`` may be of any size: they are streamed to a ``location`` in the scratch folder. Those in
+    ``inline`` come as ``payload``. An archive with none of them gives an error.
     """
-
-    def members_of(path: str, content: bytes) -> Iterator[dict]:
-        found = {}
+    folder = storage.Folder(scratch)
+
+    def unpacked(path: str, entry: tarfile.TarInfo, content: BinaryIO) -> dict:
+        described = {"member_name": entry.name, "size_bytes": entry.size}
+        if entry.name in inline:
+            return described | {"payload": content.read()}
+        name = hashlib.sha256(f"{path}/{entry.name}".encode()).hexdigest()
+        with folder.create(name) as sink:
+            shutil.copyfileobj(content, sink)
+        return described | {"location": folder.location(name)}
+
+    def members_of(path: str, stream: BinaryIO) -> Iterable[dict]:
         try:
-            with gzip.open(io.BytesIO(content)) as stream, tarfile.open(fileobj=stream, mode="r|") as archive:
-                for entry in archive:
-                    member = {"member_name": entry.name, "size_bytes": entry.size}
-                    if entry.isfile() and entry.name in inline:
-                        found[entry.name] = member | {"payload": archive.extractfile(entry).read()}
-                    elif entry.isfile() and entry.name in stored:
-                        name = hashlib.sha256(f"{path}/{entry.name}".encode()).hexdigest()
-                        with folder.create(name) as sink:
-                            shutil.copyfileobj(archive.extractfile(entry), sink)
-                        found[entry.name] = member | {"stored_as": name}
-                _read_to_end(stream)
+            with gzip.open(stream) as inflated, tarfile.open(fileobj=inflated, mode="r|") as archive:
+                wanted = (entry for entry in archive if entry.isfile() and entry.name in (*stored, *inline))
+                found = {entry.name: unpacked(path, entry, archive.extractfile(entry)) for entry in wanted}
+                _read_to_end(inflated)
         except DAMAGED_TAR as error:
-            yield {"error": f"{type(error).__name__}: {error}"}
-            return
-        yield from found.values() or [{"error": "none of the wanted members"}]
-
-    folder = Folder(root)
-    return _expand(archives, members_of)
-
+            return [{"error": f"{type(error).__name__}: {error}"}]
+        return found.values() or [{"error": "none of the wanted members"}]
 
-def _read_to_end(stream: io.BufferedIOBase) -> None:
-    """Checksums are verified only when a stream has been read to its end."""
-    while stream.read(2**20):
-        pass
+    return _expand(archives, members_of, location=pa.string())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.arrays import offsets
+from wardlake.functions.arrays import byte_chunks
 from wardlake.functions.dates import iso_date
 from wardlake.operators.rows import spread, with_computed
 from wardlake.sources.fixed_width import unsigned, with_starts
@@ -15,7 +15,7 @@ RECORDS_PER_BLOCK = 5000
 
 def little_endian(content: Column, offset: int, size: int) -> Column:
     """The unsigned integer at a byte offset; null beyond the end of the content."""
-    return sum(unsigned(F.substring(content, offset + at + 1, 1)).cast("long") * 256**at for at in range(size))
+    return sum(unsigned(F.substring(content, offset + at + 1, 1)) * 256**at for at in range(size))
 
 
 def with_dbase_header(files: DataFrame) -> DataFrame:
@@ -81,27 +81,21 @@ def dbase_records(described: DataFrame, block_records: int = RECORDS_PER_BLOCK)
     Deleted records keep their numbers. Blocks of records are shared between tasks before they are decoded.
     """
     size = F.col("record_bytes")
-
-    def block(first: Column) -> Column:
-        count = F.least(F.col("records") - first, F.lit(block_records))
-        content = F.substring("payload", (F.col("header_bytes") + first * size + 1).cast("int"), (count * size).cast("int"))
-        return F.struct(first.alias("first"), content.alias("block"))
-
+    body = F.substring("payload", F.col("header_bytes") + 1, (F.col("records") * size).cast("int"))
     blocks = described.select(
-        "file_path", "layout", size, F.inline(F.transform(offsets(F.col("records"), block_records), block))
-    )
-    records = F.transform(offsets(F.length("block"), size), lambda at: F.substring("block", at + 1, size))
-    cells = F.transform(
-        "layout",
-        lambda field: _cell(F.decode(F.substring("record", field["start"], field["width"]), "ISO-8859-1"), field["kind"]),
+        "file_path", "layout", size, F.posexplode(byte_chunks(body, size * block_records)).alias("block_no", "block")
     )
+
+    def cell(field: Column) -> Column:
+        return _cell(F.decode(F.substring("record", field["start"], field["width"]), "ISO-8859-1"), field["kind"])
+
     return (
-        spread(blocks, "file_path", "first")
-        .select("file_path", "layout", "first", F.posexplode(records).alias("index", "record"))
+        spread(blocks, "file_path", "block_no")
+        .select("*", F.posexplode(byte_chunks(F.col("block"), size)).alias("index", "record"))
         .where(F.substring("record", 1, 1) != F.lit(b"*"))
         .select(
             "file_path",
-            (F.col("first") + F.col("index") + 1).alias("record_no"),
-            F.map_from_arrays("layout.name", cells).alias("fields"),
+            (F.col("block_no").cast("long") * block_records + F.col("index") + 1).alias("record_no"),
+            F.map_from_arrays("layout.name", F.transform("layout", cell)).alias("fields"),
         )
     )

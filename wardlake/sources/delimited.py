@@ -7,9 +7,11 @@ shared between tasks, so that one large file does not hold the others up. Everyt
 
 from __future__ import annotations
 
+import codecs
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from wardlake.functions.arrays import let
 from wardlake.operators.rows import spread, with_computed
 
 RECORDS_PER_BLOCK = 2000
+PIECE_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -34,15 +37,16 @@ class Dialect:
         """A pattern for one cell as written. Possessive repeats keep long cells off the matcher's stack."""
         separator = re.escape(self.separator)
         if self.backslash_escapes:
-            inside, outside = r'[^"\\]++|\\.?', rf"[^{separator}\r\n\\]++|\\.?"
+            inside, outside = r'[^"\\]+|\\.?', rf"[^{separator}\r\n\\]+|\\.?"
         else:
-            inside, outside = r'[^"]++|""', rf"[^{separator}\r\n]++"
+            inside, outside = r'[^"]+|""', rf"[^{separator}\r\n]+"
         spaces = " *+" if self.skip_leading_spaces else ""
         return rf'{spaces}((?:"(?:{inside})*+"?+)?+(?:{outside}|\r(?!\n))*+)'
 
     @property
     def _record(self) -> str:
-        return rf"(?s)(?!\r?\n|\z){self._cell}(?:{re.escape(self.separator)}{self._cell})*+"
+        plain_line = r'(?>[^"\\\r\n]+)(?=\r?\n)'
+        return rf"(?s){plain_line}|(?!\r?\n|\z){self._cell}(?:{re.escape(self.separator)}{self._cell})*+"
 
     def _text(self, payload: Column) -> Column:
         text = F.ltrim(payload.cast("string"), F.lit("\ufeff"))
@@ -56,6 +60,19 @@ class Dialect:
         """A file's header cells, found without looking at its other records."""
         return self.cells(F.regexp_substr(self._text(payload), F.lit(self._record)))
 
+    def pieces(self, stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, bytes]]:
+        """Cut a stream of any length into files that each have its header, with the number of rows before each."""
+        header, rows_before = [], 0
+        held = stream.read(piece_bytes).removeprefix(codecs.BOM_UTF8)
+        while more := stream.read(piece_bytes):
+            # The last record may be cut short, so it waits for the next piece.
+            if complete := list(re.finditer(self._record.replace(r"\z", r"\Z").encode(), held))[:-1]:
+                records = header + [record[0] for record in complete]
+                yield rows_before, b"\r\n".join(records)
+                header, rows_before, held = records[:1], rows_before + len(records) - 1, held[complete[-1].end() :]
+            held += more
+        yield rows_before, b"\r\n".join([*header, held])
+
     def _unquoted(self, cell: Column) -> Column:
         if self.backslash_escapes:
             quoted, bare = F.regexp_replace(cell, r'(?s)\\(.)|"', "$1"), F.regexp_replace(cell, r"(?s)\\(.)", "$1")
@@ -96,8 +113,9 @@ def csv_rows(
     """One row per data row: the files' columns without ``payload``, and ``header``, ``row_no`` (from 1) and ``cells``.
 
     ``rename`` is applied to the header once per block. With ``keep_empty_files``, a file without data rows gives one
-    row whose number and cells are null.
+    row whose number and cells are null. Pieces of a larger file say in ``rows_before`` where their numbers go on.
     """
+    rows_before = F.col("rows_before") if "rows_before" in files.columns else F.lit(0).cast("long")
 
     def into_blocks(records: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(records) - 1, F.lit(1)), F.lit(block_records))
@@ -105,12 +123,12 @@ def csv_rows(
             starts,
             lambda start: F.struct(
                 F.get(records, 0).alias("header_record"),
-                start.cast("long").alias("first_row"),
+                (rows_before + start).alias("first_row"),
                 F.slice(records, start + 1, block_records).alias("records"),
             ),
         )
 
-    kept = [name for name in files.columns if name != "payload"]
+    kept = [name for name in files.columns if name not in ("payload", "rows_before")]
     blocks = files.select(*kept, F.inline(let(dialect.records(F.col("payload")), into_blocks)))
     header = dialect.cells(F.col("header_record"))
     blocks = with_computed(spread(blocks, "file_path", "first_row"), header=rename(header) if rename else header)

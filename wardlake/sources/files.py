@@ -1,4 +1,8 @@
-"""Files as rows of ``file_path``, ``size_bytes``, ``modified_at`` and ``payload``."""
+"""Files as rows of ``file_path``, ``size_bytes``, ``modified_at`` and ``payload``.
+
+Landed files are either real files below ``<data_dir>/landed_files/`` or rows of the table of that name. Real files also
+have a ``location``, through which archives, dumps and fixed-width files are read without ever being held whole.
+"""
 
 from __future__ import annotations
 
@@ -16,27 +20,36 @@ from wardlake.clock import midnight
 from wardlake.functions.arrays import offsets
 from wardlake.functions.dates import instant
 from wardlake.sinks.files import write_files
-from wardlake.sources.raw import read_raw
+from wardlake.sinks.tables import empty_frame
+from wardlake.sources.raw import SCHEMAS, read_raw
 
 BLOCK_BYTES = 2**20
-BLOCKS_PER_TASK = 64
+# How many bytes a task that reads by range should get, at least and at most.
+TASK_BYTES = (2**17, 2**26)
 
 
 def landed_files(spark: SparkSession, data_dir: str, folder: str = "", pattern: str | None = None) -> DataFrame:
     """The landed files whose path starts with a folder and, after that, wholly matches a regular expression."""
-    files = read_raw(spark, data_dir, "landed_files").where(F.col("file_path").startswith(folder))
+    zone = storage.qualified(spark, f"{data_dir}/landed_files")
+    if storage.Folder(zone).names():
+        files = read_folder(spark, zone, folder.rpartition("/")[0])
+    else:
+        files = read_raw(spark, data_dir, "landed_files")
+    files = files.where(F.col("file_path").startswith(folder))
     return files.where(F.col("file_path").rlike(rf"(?s)^\Q{folder}\E(?:{pattern})\z")) if pattern else files
 
 
-def read_folder(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """The files below a folder on storage, with paths relative to it. Contents are read only if they are selected."""
-    root = storage.qualified(spark, root)
-    listing = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=glob)
-    return listing.select(
-        F.substr("path", F.lit(len(root.replace(":///", ":/")) + 2)).alias("file_path"),
+def read_folder(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
+    """The files below a subfolder, with paths relative to the root. Contents are read only if they are selected."""
+    zone = storage.Folder(storage.qualified(spark, root))
+    if not zone.names(subfolder):
+        return empty_frame(spark, StructType.fromDDL(f"{SCHEMAS['landed_files']}, location string"))
+    return spark.read.load(zone.location(subfolder), format="binaryFile", recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len(zone.root) + 2)).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("payload"),
+        F.col("path").alias("location"),
     )
 
 
@@ -51,19 +64,21 @@ def matches_glob(path: Column, glob: str) -> Column:
     return path.like(re.sub(r"[%_\\]", r"\\\g<0>", glob).replace("*", "%").replace("?", "_"))
 
 
-def put_on_storage(files: DataFrame, root: str) -> DataFrame:
-    """Store payloads under a folder, so that they can be read by range. ``stored_as`` takes the payload's place."""
-    stored = files.where(F.col("payload").isNotNull()).withColumns(
-        {"stored_as": F.sha2("file_path", 256), "size_bytes": F.octet_length("payload").cast("long")}
-    )
-    return write_files(stored, root, path="stored_as").drop("write_error")
+def on_storage(files: DataFrame, scratch: str) -> DataFrame:
+    """``file_path``, ``size_bytes`` and ``location`` of files. Those that are only rows are written to a folder."""
+    if "location" in files.columns:
+        return files.select("file_path", "size_bytes", "location")
+    name, size = F.sha2("file_path", 256), F.octet_length("payload").cast("long")
+    named = files.dropna(subset="payload").withColumns({"target_path": name, "size_bytes": size})
+    location = F.concat(F.lit(f"{scratch}/"), "target_path")
+    return write_files(named, scratch).select("file_path", "size_bytes", location.alias("location"))
 
 
 def file_content(root: str, path: Column | str) -> Column:
     """The whole content of the file at a path under a root."""
+    folder = storage.Folder(root)
 
     def fetch_files(paths: pa.Array) -> pa.Array:
-        folder = storage.Folder(root)
         return pa.array([folder.read(relative) for relative in paths.to_pylist()], pa.binary())
 
     return F.arrow_udf(fetch_files, BinaryType()).asNondeterministic()(path)
@@ -74,32 +89,26 @@ def read_exactly(file: pa.NativeFile, offset: int, length: int) -> bytes:
 
 
 def read_blocks(
-    files: DataFrame,
-    root: str,
-    block_bytes: Column,
-    read: Callable[[pa.NativeFile, int, int], bytes] = read_exactly,
+    files: DataFrame, block_bytes: Column, read: Callable[[pa.NativeFile, int, int], bytes] = read_exactly
 ) -> DataFrame:
-    """Read files of any size as rows of ``offset`` and ``block``, keeping the other columns of their listing.
+    """Read files of any size as rows of ``offset`` and ``block``, in place of their ``location`` and ``size_bytes``.
 
-    The listing has ``size_bytes`` and ``stored_as``, a path relative to the root. Only the byte ranges are shuffled;
-    each task then fetches its own, so the blocks of one large file are read by the whole cluster.
+    Only the byte ranges are shuffled. Each task then fetches its own, so one large file is read by the whole cluster.
     """
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    blocks = total_bytes // BLOCK_BYTES + 1
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(4 * blocks, cores), blocks // BLOCKS_PER_TASK)
+    most, fewest = (total_bytes // share + 1 for share in TASK_BYTES)
+    tasks = max(fewest, min(most, files.sparkSession.sparkContext.defaultParallelism))
     ranges = (
         files.withColumn("offset", F.explode(offsets(F.col("size_bytes"), block_bytes)))
         .withColumn("length", F.least(block_bytes, F.col("size_bytes") - F.col("offset")))
-        .repartition(tasks, "stored_as", "offset")
+        .repartition(tasks, "location", "offset")
     )
 
     def fetch_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = storage.Folder(root)
         for batch in batches:
             held, held_bytes = [], 0
-            for done, wanted in enumerate(batch.select(["stored_as", "offset", "length"]).to_pylist(), start=1):
-                with folder.open(wanted["stored_as"]) as file:
+            for done, wanted in enumerate(batch.select(["location", "offset", "length"]).to_pylist(), start=1):
+                with storage.open_file(wanted["location"]) as file:
                     held.append(read(file, wanted["offset"], wanted["length"]))
                 held_bytes += len(held[-1])
                 if held_bytes >= BLOCK_BYTES or done == len(batch):
@@ -107,4 +116,4 @@ def read_blocks(
                     held, held_bytes = [], 0
 
     schema = StructType([*ranges.schema, StructField("block", BinaryType())])
-    return ranges.mapInArrow(fetch_blocks, schema).drop("stored_as", "size_bytes", "length")
+    return ranges.mapInArrow(fetch_blocks, schema).drop("location", "size_bytes", "length")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.arrays import let, offsets
+from wardlake.functions.arrays import byte_chunks, let, offsets
 from wardlake.functions.text import trim
 from wardlake.operators.rows import with_computed
 from wardlake.sources.files import BLOCK_BYTES, read_blocks
@@ -44,8 +44,8 @@ def _listed_fields(layout_file: Column) -> Column:
 
 
 def unsigned(raw: Column) -> Column:
-    """Up to three bytes as an unsigned big-endian integer."""
-    return F.conv(F.hex(raw), 16, 10).cast("int")
+    """Up to seven bytes as an unsigned big-endian integer."""
+    return F.conv(F.hex(raw), 16, 10).cast("long")
 
 
 def _integer_text(raw: Column) -> Column:
@@ -61,14 +61,16 @@ def _integer_text(raw: Column) -> Column:
 def _time_text(raw: Column) -> Column:
     """A two-byte year in either byte order, then month, day, hour, minute and second; null if that is no real time."""
 
-    def read(byte: Column) -> Column:
+    def read(packed: Column) -> Column:
+        high, low, month, day, hour, minute, second = (F.shiftright(packed, 8 * at) % 256 for at in range(6, -1, -1))
+        in_range = month.between(1, 12) & day.between(1, 31) & (hour < 24) & (minute < 60) & (second < 60)
+
         def in_year(year: Column) -> Column:
-            moment = F.try_make_timestamp_ntz(year, *(byte[at] for at in range(2, 7)))
-            return F.when(year.between(1, 9999) & (byte[6] < 60), moment)
+            return F.when(year.between(1, 9999), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
-        return F.coalesce(in_year(byte[0] * 256 + byte[1]), in_year(byte[1] * 256 + byte[0])).cast("string")
+        return F.when(in_range, F.coalesce(in_year(high * 256 + low), in_year(low * 256 + high)).cast("string"))
 
-    return F.when(F.length(raw) >= 7, let(F.array(*(unsigned(F.substring(raw, at, 1)) for at in range(1, 8))), read))
+    return F.when(F.length(raw) >= 7, let(unsigned(F.substring(raw, 1, 7)), read))
 
 
 def field_text(raw: Column, kind: Column) -> Column:
@@ -83,11 +85,11 @@ def field_text(raw: Column, kind: Column) -> Column:
     return F.coalesce(F.replace(decoded, F.lit("\0")), F.lower(F.hex(raw)))
 
 
-def read_fixed_width(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def read_fixed_width(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per record, with ``record_no`` (from 1) and the map ``fields``, and the listing's other columns.
 
-    The listing has ``stored_as`` and ``size_bytes`` of each data file under the root, and the content of its
-    ``layout_file``. Files are cut into blocks of whole records; a short last record uses the bytes that it has.
+    The listing has ``location`` and ``size_bytes`` of each data file, and the content of its ``layout_file``.
+    Files are cut into blocks of whole records; a short last record uses the bytes that it has.
     """
     listed = with_computed(files, listed=_listed_fields(F.col("layout_file")))
     described = listed.withColumns(
@@ -98,12 +100,12 @@ def read_fixed_width(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES
     ).drop("layout_file", "listed")
 
     size = F.col("record_bytes")
-    blocks = read_blocks(described, root, size * F.ceil(block_bytes / size))
-    records = F.transform(offsets(F.length("block"), size), lambda at: F.substring("block", at + 1, size))
+    blocks = read_blocks(described, size * F.ceil(block_bytes / size))
+    records = byte_chunks(F.col("block"), size)
     values = F.transform(
         "layout", lambda field: field_text(F.substring("record", field["start"], field["width"]), field["kind"])
     )
-    kept = [name for name in files.columns if name not in ("stored_as", "size_bytes", "layout_file")]
+    kept = [name for name in files.columns if name not in ("location", "size_bytes", "layout_file")]
     return blocks.select("*", F.posexplode(records).alias("index", "record")).select(
         *kept,
         F.expr("offset div record_bytes + index + 1").alias("record_no"),

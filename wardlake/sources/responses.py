@@ -22,9 +22,9 @@ def answered() -> Column:
     return F.col("status_code").eqNullSafe(200)
 
 
-def with_document(responses: DataFrame) -> DataFrame:
+def with_document(responses: DataFrame, keep_digits: bool = False) -> DataFrame:
     """Add ``document``: the parsed body of a status-200 answer, or null."""
-    return with_computed(responses, document=json.parse(F.when(answered(), F.col("body"))))
+    return with_computed(responses, document=json.parse(F.when(answered(), F.col("body")), keep_digits))
 
 
 def current_pages(pages: DataFrame, kind: str, *columns: str) -> DataFrame:

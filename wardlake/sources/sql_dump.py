@@ -14,19 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.arrays import let
-from wardlake.functions.text import WHITE_SPACE, trim
+from wardlake.functions.text import WHITE_SPACE, extract, trim
 from wardlake.operators.rows import with_computed
 from wardlake.sources.files import BLOCK_BYTES, read_blocks
 
 COMMENT_MARKS = ("--", "/*", "#")
 MAX_NESTING = 32
 
-# Patterns for Spark: Unicode classes, with the line feed as the only line end.
-_LINES = "(?Udm)"
 _INDENT = r"[^\S\n]*+"
 _INSERT = r"(?i:insert[^\S\n]+into)"
-_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|\\."""
+_QUOTED = r"""'(?:[^'\\]+|\\.)*+'|"(?:[^"\\]+|\\.)*+"|\\."""
+# A statement up to its table and, if it has a column list, on to the parenthesis that opens its values.
+_HEAD = rf"(?U)^{_INSERT}\s*([^\s(]+)(?:\s*\(([^()]+)\)\s*(?i:values)\s*\()?"
 
 
 def _read_statements(file: pa.NativeFile, offset: int, length: int) -> bytes:
@@ -51,24 +50,27 @@ def _read_statements(file: pa.NativeFile, offset: int, length: int) -> bytes:
 
 
 def _one_line(lines: Column) -> Column:
-    """The statement that some lines start with: comments out, cut at the first line-final ``;``, joined by spaces."""
+    """The statement that trimmed lines start with: comments out, cut at the first line-final ``;``, on one line."""
     comments = "|".join(map(re.escape, COMMENT_MARKS))
-    uncommented = F.regexp_replace(lines, rf"{_LINES}\n{_INDENT}(?:{comments}).*", "")
-    ended = F.split(uncommented, rf"{_LINES};{_INDENT}$", 2)[0]
-    return F.array_join(F.array_remove(F.transform(F.split(ended, "\n"), lambda line: trim(line)), ""), " ")
+    uncommented = F.regexp_replace(lines, rf"(?U)\n{_INDENT}(?:{comments})[^\n]*", "")
+    ended = F.split(uncommented, rf"(?U);{_INDENT}(?:\n|\z)", 2)[0]
+    joined = F.array_join(F.array_remove(F.transform(F.split(ended, "\n"), lambda line: trim(line)), ""), " ")
+    return F.when(lines.contains("\n"), joined).otherwise(trim(F.rtrim(lines, F.lit(";"))))
 
 
-def _bare_name(name: Column) -> Column:
-    return trim(F.replace(F.replace(name, F.lit("`")), F.lit("public.")))
+def _bare(names: Column) -> Column:
+    return trim(F.replace(F.replace(names, F.lit("`")), F.lit("public.")))
 
 
 def _split_values(listed: Column) -> Column:
-    """Split at commas outside quotes and parentheses. The last element is empty if, and only if, all was read."""
-    nested = rf"""\((?:[^()'"\\]++|{_QUOTED})*+\)"""
+    """Split what follows ``VALUES (`` at commas outside quotes and parentheses.
+
+    Each piece ends in its comma, and the last in the closing parenthesis unless something before it was unbalanced.
+    """
+    nested = rf"""\((?:[^()'"\\]+|{_QUOTED})*+\)"""
     for _ in range(MAX_NESTING - 1):
-        nested = rf"""\((?:[^()'"\\]++|{_QUOTED}|{nested})*+\)"""
-    value = rf"""(?:[^,()'"\\]++|{_QUOTED}|{nested})*+"""
-    return F.regexp_extract_all(F.concat(listed, F.lit(",")), F.lit(rf"(?s)\G({value})(?:,|\z)"))
+        nested = rf"""\((?:[^()'"\\]+|{_QUOTED}|{nested})*+\)"""
+    return F.regexp_extract_all(listed, F.lit(rf"""(?s)\G(?:[^,()'"\\]+|{_QUOTED}|{nested})*+(?:,|\)\z)"""), 0)
 
 
 def _value_text(value: Column) -> Column:
@@ -92,41 +94,36 @@ def _value_text(value: Column) -> Column:
     )
 
 
-def read_sql_dumps(files: DataFrame, root: str, tables: Collection[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per statement for the wanted tables, with the other columns of the listing of dumps under a root.
+def read_sql_dumps(files: DataFrame, tables: Collection[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per statement for the wanted tables, with the other columns of a listing of dumps on storage.
 
     An accepted statement has ``source_table`` and the map ``fields``. For a rejected one, ``fields`` is null, and
     ``problem`` and ``statement`` say what was wrong.
     """
-    kept = [name for name in files.columns if name not in ("stored_as", "size_bytes")]
-    blocks = read_blocks(files, root, F.lit(block_bytes), _read_statements)
-    pieces = F.split(F.ltrim(F.make_valid_utf8(F.col("block").cast("string")), F.lit("\ufeff")), rf"(?U)\n(?={_INDENT}{_INSERT})")
-    statements = with_computed(
-        blocks.select(*kept, F.explode(pieces).alias("lines")).where(F.col("lines").rlike(f"(?U)^{_INDENT}{_INSERT}")),
-        statement=_one_line(F.col("lines")),
-    )
-
-    opening = rf"(?Us)^{_INSERT}\s*+([^\s(]++)"
-    whole = opening + r"\s*+\(([^()]++)\)\s*+(?i:values)\s*+\((.*)\)\z"
-    wanted = statements.withColumn("source_table", _bare_name(F.regexp_extract("statement", opening, 1))).where(
-        F.col("source_table").isin(*tables)
-    )
+    kept = [name for name in files.columns if name not in ("location", "size_bytes")]
+    blocks = read_blocks(files, F.lit(block_bytes), _read_statements)
+    text = F.ltrim(F.make_valid_utf8(F.col("block").cast("string")), F.lit("\ufeff"))
+    pieces = blocks.select(*kept, F.explode(F.split(text, rf"(?U)\n(?={_INDENT}{_INSERT})")).alias("lines"))
+    statements = with_computed(with_computed(pieces, trimmed=trim("lines")), statement=_one_line(F.col("trimmed")))
+    statements = with_computed(statements, head=F.regexp_extract("statement", _HEAD, 0))
+    named = with_computed(statements, source_table=_bare(F.regexp_extract("head", _HEAD, 1)))
     parsed = with_computed(
-        wanted,
-        names=F.transform(F.regexp_extract_all(F.regexp_extract("statement", whole, 2), F.lit("[^,]+"), 0), _bare_name),
-        values=_split_values(F.regexp_extract("statement", whole, 3)),
+        named.where(F.col("source_table").isin(*tables)),
+        names=F.split(_bare(extract("head", r"\(([^()]+)\)")), r"(?U)\s*,\s*"),
+        values=_split_values(F.substr("statement", F.length("head") + 1)),
     )
-    count = F.size("names")
+    closed = F.coalesce(F.try_element_at("values", F.lit(-1)).endswith(")"), F.lit(False))
     problem = (
-        F.when(count == 0, "no column list or no values")
-        .when(F.size(F.array_distinct("names")) < count, "repeated column")
-        .when((F.size("values") != count + 1) | (F.try_element_at("values", F.lit(-1)) != ""), "values do not match columns")
+        F.when(F.col("names").isNull(), "no column list or no values")
+        .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated column")
+        .when(~closed | (F.size("values") != F.size("names")), "values do not match columns")
     )
-    texts = F.transform(F.slice("values", 1, count), lambda value: let(trim(value), _value_text))
-    return parsed.withColumn("problem", problem).select(
+    written = F.transform("values", lambda piece: trim(F.left(piece, F.length(piece) - 1)))
+    accepted = F.col("problem").isNull()
+    return with_computed(parsed, problem=problem).select(
         *kept,
         "source_table",
-        F.when(F.col("problem").isNull(), F.map_from_arrays("names", texts)).alias("fields"),
+        F.when(accepted, F.map_from_arrays("names", F.transform(written, _value_text))).alias("fields"),
         "problem",
-        F.when(F.col("problem").isNotNull(), F.col("statement")).alias("statement"),
+        F.when(~accepted, F.col("statement")).alias("statement"),
     )

@@ -1,12 +1,12 @@
-"""Single files on shared storage, for the jobs whose output must have an exact name or whose input is read by range."""
+"""Single files on shared storage, for output that must have an exact name and for input that is read by range."""
 
 from __future__ import annotations
 
-import functools
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,55 +15,54 @@ from pyspark.sql import SparkSession
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme that Spark would assume, so that Spark and Arrow mean the same place by it."""
-    if "://" in path or path.startswith("file:"):
-        return path.rstrip("/")
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds a path, and the path's name there. Names are taken literally, never URL-decoded."""
-    scheme, separator, rest = path.partition("://")
-    if path.startswith(("/", "file:")) or not separator:
-        return fs.LocalFileSystem(), path.removeprefix("file:").removeprefix("//")
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a location, and its name there. Names are taken literally, never URL-decoded."""
+    scheme, separator, rest = location.partition("://")
+    if location.startswith(("/", "file:")) or not separator:
+        return fs.LocalFileSystem(), location.removeprefix("file:").removeprefix("//")
     authority, _, name = rest.partition("/")
-    filesystem, root = fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    store = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if store not in _connections:
+        _connections[store] = fs.FileSystem.from_uri(store)
+    filesystem, root = _connections[store]
     return filesystem, posixpath.join(root, name)
 
 
+def open_file(location: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    filesystem, path = locate(location)
+    return filesystem.open_input_file(path)
+
+
+@dataclass(frozen=True)
 class Folder:
     """A folder on shared storage whose files are addressed by relative path. It can be sent to tasks."""
 
-    def __init__(self, root: str):
-        self.root = root
+    root: str
 
-    @functools.cached_property
-    def _location(self) -> tuple[fs.FileSystem, str]:
-        return locate(self.root)
-
-    def _resolve(self, relative: str) -> tuple[fs.FileSystem, str]:
+    def location(self, relative: str) -> str:
         segments = [segment for segment in relative.split("/") if segment]
         if ".." in segments:
             raise ValueError(f"{relative!r} leads out of its folder")
-        filesystem, root = self._location
-        return filesystem, posixpath.join(root, *segments)
-
-    def open(self, relative: str) -> pa.NativeFile:
-        """Open a file for reading at any offset."""
-        filesystem, path = self._resolve(relative)
-        return filesystem.open_input_file(path)
+        return posixpath.join(self.root, *segments)
 
     def read(self, relative: str) -> bytes:
-        with self.open(relative) as source:
+        with open_file(self.location(relative)) as source:
             return source.read()
 
     @contextmanager
     def create(self, relative: str) -> Iterator[pa.NativeFile]:
-        """Write a file under a hidden name and give it its own when complete, so a retried task leaves no half file."""
-        filesystem, path = self._resolve(relative)
+        """Write a file under a hidden name and rename it when complete, so that a lost task leaves no half file."""
+        filesystem, path = locate(self.location(relative))
         parent = posixpath.dirname(path)
         filesystem.create_dir(parent)
         unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
@@ -82,6 +81,6 @@ class Folder:
 
     def names(self, relative: str = "") -> list[str]:
         """The sorted names directly inside a subfolder, without hidden and marker files; none if it is absent."""
-        filesystem, path = self._resolve(relative)
+        filesystem, path = locate(self.location(relative))
         entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
         return sorted(entry.base_name for entry in entries if not entry.base_name.startswith((".", "_")))

@@ -30,7 +30,8 @@ def open_stream(run: Run, name: str, data_dir: str, table: str, deliveries: str
     folder = f"{home.root}/replay"
     if "replay_ready" not in home.names():
         rows = read_raw(run.spark, data_dir, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES)).parquet(folder, mode="overwrite")
+        files = REPLAY_BATCHES * run.spark.sparkContext.defaultParallelism
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder, mode="overwrite")
         home.write("replay_ready", b"")
     return read_deliveries(run.spark, folder, table, max(math.ceil(len(home.names("replay")) / REPLAY_BATCHES), 1))
 

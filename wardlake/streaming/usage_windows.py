@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.plans.monitoring.usage import GROUP, with_page
+from wardlake.plans.monitoring.usage import count_by_page
 from wardlake.run import Run
 from wardlake.session import materialize
 from wardlake.sinks.keyed import KeyedTable
@@ -36,8 +36,8 @@ def stream_usage_counts(
     counts = _windows_table(run, "usage_counts", "windows", "tipo_evento string, resultado string, page string, events bigint")
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
-        events = with_page(batch).select(_window_start("30 minutes"), *GROUP, F.lit(1).alias("events"))
-        counts.merge(materialize(_summed(events)), _summed, batch_no)
+        counted = count_by_page(batch.select("*", _window_start("30 minutes")), "window_start")
+        counts.merge(materialize(counted), _summed, batch_no)
 
     drain(run, "usage_counts", open_stream(run, "usage_counts", data_dir, "usage_events", deliveries), add_batch)
     return counts.read()
