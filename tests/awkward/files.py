@@ -57,7 +57,8 @@ ACT = (
 )
 ACT_TEXT = (
     '<Texto><![CDATA[<p class="x identifica">PORTARIA 1</p><p></p><table><tr><td><p> a &amp; <b>b</b></p></td></tr>'
-    '</table><p class="assina">Ana</p><span class="cargo">Chefe</span><p class="assina">Bia<p class="assinaPr">Não]]></Texto>'
+    '</table><p class="assina">Ana</p><span class="cargo">Chefe</span>'
+    '<p class="assina">Bia<p class="assinaPr">Não]]></Texto>'
 )
 ACTS = {
     "1.xml": ACT.format(1, ACT_TEXT),
@@ -88,7 +89,10 @@ STOCK = [
 ]
 
 TABULAR = [
-    landed("roster/c1/a.csv", 'CÓD. ESCALA;Situação;SITUACAO;a b;a - b;?\n01; x;y;;;1\n01; x;y;;;1\n01; x;y;;;2\n"2\n";;;;;\n'),
+    landed(
+        "roster/c1/a.csv",
+        'CÓD. ESCALA;Situação;SITUACAO;a b;a - b;?\n01; x;y;;;1\n01; x;y;;;1\n01; x;y;;;2\n"2\n";;;;;\n',
+    ),
     landed("roster/c1/b.csv", "Vagas - 1ª vez;cód. escala\r\n3;01\r\n4\r\n"),
     landed("roster/c2/vazio.csv", ""),
     landed("sheets/b 1/_Preços: 1.csv", '\ufeff"Preço\nMédio (R$)",2024\n007,NA\n"a;""b""\r\n", \n,\n007,NA\n'),
@@ -136,7 +140,9 @@ LEGACY = [
     landed("unpacked/u2/hospital.sql", DUMP.replace(b"\n", b" \r\n")),
     landed("unpacked/u3/hospital.sql", b""),
     landed("backups/2026-02/hospA-11-openbase-01-02-2026-06h00m.tar.gz", tarred(PAIR | {"censo._S": RECORDS})),
-    landed("backups/2026-02/hospB-11-openbase-01-02-2026-06h00m.tar.gz", tarred({"senhas._S": b"", "alta._Sd": LAYOUT})),
+    landed(
+        "backups/2026-02/hospB-11-openbase-01-02-2026-06h00m.tar.gz", tarred({"senhas._S": b"", "alta._Sd": LAYOUT})
+    ),
     landed("backups/2026-02/hospC-11-openbase-31-02-2026-06h00m.tar.gz", tarred(PAIR)),
     landed("backups/2026-02/hospA-11-sql-31-01-2026-06h00m.tar.gz", tarred({"hospital.sql": DUMP})),
     landed("backups/2026-02/hospA-11-sql-02-02-2026-06h00m.tar.gz", tarred({"hospital.sql": DUMP})[:-4]),

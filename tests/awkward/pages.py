@@ -8,7 +8,9 @@ from tests.builders import page
 
 
 def _editions(on, *ids, **more):
-    return page("editions", on, json.dumps({"aggregations": {"Edicoes": {"buckets": [{"key": i} for i in ids]}}}), **more)
+    return page(
+        "editions", on, json.dumps({"aggregations": {"Edicoes": {"buckets": [{"key": i} for i in ids]}}}), **more
+    )
 
 
 def _folder(path, *links):
@@ -42,7 +44,8 @@ ARTICLE = """<html><head><title>t</title><script>var a = "<p>no</p>";</script></
 <p align="center">SECRETÁRIA DE SAÚDE</p><p>Último</p><p align="center">ASSINATURA</p></body></html>"""
 
 SEARCH_RESULT = """<title> Portal - RESULTADO DE PESQUISA A PROCESSOS </title>
-<a href="/ajuda?ctid=1">?</a><a>-</a><a href="/processo/Ficha?Ctid={}">ver</a><a href="/processo/Ficha?Ctid=1">mais</a>"""
+<a href="/ajuda?ctid=1">?</a><a>-</a><a href="/processo/Ficha?Ctid={}">ver</a>
+<a href="/processo/Ficha?Ctid=1">mais</a>"""
 FIELDS = """<div><p>antes</p><label for="Processo_Objeto">o</label><p>depois</p></div>
 <div><label for="Processo_Autuacao">a</label></div>
 <div><label for="Processo_Entrada">e</label><span><p> 01/02/2024\u200e </p></span></div>"""
@@ -84,12 +87,18 @@ PORTAL_PAGES = [
     page("article", "102", None),
     page("article", "103", "<p>a</p><p>b</p>"),
     page("article", "103", "<p>gone</p>", status_code=404),
-    _case("040/1/2019", 51, FIELDS + _block("DECISÕES DO PROCESSO (pleno)", ["02/08/2025", "Arquivar"], "ab") + PARTIES),
+    _case(
+        "040/1/2019", 51, FIELDS + _block("DECISÕES DO PROCESSO (pleno)", ["02/08/2025", "Arquivar"], "ab") + PARTIES
+    ),
     page("case_files", "51", '<div class="alert alert-warning">Por <b>interesse</b> pessoal</div>'),
     page("case", "1234/2/2020", SEARCH_RESULT.format(52)),
     page("case_detail", "52", _block("Decisões do processo", [" ", "Sem data"])),
-    page("case_files", "52", '<div class="alert-warning">Lento</div><div class="alert-warning">interesse pessoal</div>'),
-    _case("005/5/2022", 53, _block("Decisões do processo", ["só a data"], "ab") + '<div class="row"><h5>Partes</h5></div>'),
+    page(
+        "case_files", "52", '<div class="alert-warning">Lento</div><div class="alert-warning">interesse pessoal</div>'
+    ),
+    _case(
+        "005/5/2022", 53, _block("Decisões do processo", ["só a data"], "ab") + '<div class="row"><h5>Partes</h5></div>'
+    ),
     page("case_files", "53", None),
     _case("006/6/2022", 54, _block("Decisões do processo", "ab")),
     page("case", "007/7/2022", SEARCH_RESULT.format(55)),

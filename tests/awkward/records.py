@@ -74,12 +74,20 @@ VISITS = [
     visit(2, 1, "2026-01-01 02:00", id_cnes="0000001", data_nascimento="2024-02-29", data_entrada=at("2025-02-28")),
     visit(3, 1, "2026-01-01 02:00", "2026-02-01 02:00", id_cnes="0000003", data_nascimento="\u00a001-02-2030\t"),
     visit(4, 2, "2026-01-10 10:00", "2026-02-01 02:00:00.000001", data_nascimento="31/02/2000", queixa=" \u2003\n"),
-    visit(5, 2, "2026-01-09 10:00", "2026-01-12 14:00", data_nascimento="01/02-2000", queixa="a\u00ad \u2013 b\x07\x85c"),
-    visit(6, 3, "2026-02-06 23:59:59.999", "2026-02-06 23:59:59.5", data_nascimento="0000-01-01", queixa="Ç º ﬁ e\u0301 한"),
-    visit(7, -4, "2026-02-07 00:00", cpf=" ", urgente=True, risco=1, data_nascimento="1/2/2000", queixa="\u3000a\u200bb"),
+    visit(
+        5, 2, "2026-01-09 10:00", "2026-01-12 14:00", data_nascimento="01/02-2000", queixa="a\u00ad \u2013 b\x07\x85c"
+    ),
+    visit(
+        6, 3, "2026-02-06 23:59:59.999", "2026-02-06 23:59:59.5", data_nascimento="0000-01-01", queixa="Ç º ﬁ e\u0301 한"
+    ),
+    visit(
+        7, -4, "2026-02-07 00:00", cpf=" ", urgente=True, risco=1, data_nascimento="1/2/2000", queixa="\u3000a\u200bb"
+    ),
     visit(8, 5, "2026-02-10 18:00", situacao=' "a", b;c ', queixa='x\r\ny\rz\n\\"\\', data_nascimento="  "),
     visit(9, 6, "2026-02-10 18:00:00.000001", situacao="", queixa="#\0null", urgente=False, id_cnes="9999999", cpf="1"),
-    visit(10, 7, "2026-02-10 00:00:00.12", situacao="situacao", queixa='""', urgente=True, data_nascimento="0999-12-31"),
+    visit(
+        10, 7, "2026-02-10 00:00:00.12", situacao="situacao", queixa='""', urgente=True, data_nascimento="0999-12-31"
+    ),
     visit(11, 9_000_000_000, "2026-02-11 00:00", queixa="palavra " * 20_000),
 ]
 
@@ -117,7 +125,9 @@ EVENTS = [
 CITY, FEDERAL = "Diário Oficial do Município", " Diário Oficial da União - Seção 1"
 ENTRIES = [
     _entry(1, "b & <c> [tabela]", fonte=CITY, pasta="CONTROLADORIA-GERAL/OUTROS", edicao=7, voto="Proc. 40/1/2019."),
-    _entry(2, "B & <c>", pasta="AVISOS EDITAIS E TERMOS DE CONTRATOS/CONTROLADORIA-GERAL", voto="1234/2/2020", edicao=0),
+    _entry(
+        2, "B & <c>", pasta="AVISOS EDITAIS E TERMOS DE CONTRATOS/CONTROLADORIA-GERAL", voto="1234/2/2020", edicao=0
+    ),
     _entry(3, "Anexo", edicao=9),
     _entry(4, " • item"),
     _entry(5, None, voto="null"),

@@ -55,7 +55,8 @@ LAB = [
         "lab",
         "lab_b",
         '{"lote": {"solicitacoes": {"solicitacao": {"codigoLis": 1.0, "dataPedido": "2026-01-05T01:40:00", "exames": '
-        '{"exame": [{"resultados": {"resultado": {"resultado": 12.50, "limite": 1E3, "texto": "3.10 \\"a\\" -0"}}}]}}}}}',
+        '{"exame": [{"resultados": {"resultado": {"resultado": 12.50, "limite": 1E3, '
+        '"texto": "3.10 \\"a\\" -0"}}}]}}}}}',
     ),
 ]
 
@@ -102,7 +103,10 @@ SEARCH = [
 
 PERIODS = [
     *(_paged(21, page_no, following) for page_no, following in ((1, 2), (2, 3), (3, 2))),
-    *(_paged(22, page_no, following, 7) for page_no, following in ((1, 5), (5, 6), (6, 3), (3, 4), (4, 5), (2, 3), (7, 1))),
+    *(
+        _paged(22, page_no, following, 7)
+        for page_no, following in ((1, 5), (5, 6), (6, 3), (3, 4), (4, 5), (2, 3), (7, 1))
+    ),
     *(_paged(23, page_no, page_no + 1) for page_no in (1, 3)),
     *(_paged(24, page_no, page_no + 1) for page_no in (1, 2, 3)),
     _period(24, 2, None),
@@ -118,7 +122,10 @@ WEATHER = [
     response(
         "weather",
         "Alto",
-        {"hourly_units": {"temperature_2m": "°C"}, "hourly": {"time": ["2026-02-10T01:00"] * 30, "temperature_2m": [1.5] * 25}},
+        {
+            "hourly_units": {"temperature_2m": "°C"},
+            "hourly": {"time": ["2026-02-10T01:00"] * 30, "temperature_2m": [1.5] * 25},
+        },
     ),
     response("weather", "Baixo, o", {"hourly": {"time": ["2026-02-10T00:00"]}}),
     response("weather", "Baixo, o", "{"),
@@ -147,7 +154,9 @@ CATALOG = [
 ]
 
 DRIVE = [
-    _folder("root", _child("a", "A", "folder", "2020-01-01T00:00:00Z"), _child("b", "B/2", "folder"), _child("1", "um")),
+    _folder(
+        "root", _child("a", "A", "folder", "2020-01-01T00:00:00Z"), _child("b", "B/2", "folder"), _child("1", "um")
+    ),
     _folder("root", _child("1", "um"), _child("t", "Lixo", "folder", trashed=True), _child("n", None, "folder")),
     _folder("a", _child("b", "B", "folder"), _child("2", "dois", None, "2026-02-10T21:00:00-03:00")),
     _folder("b", _child("a", "A", "folder"), _child("root", "topo", "folder"), _child("3", "três", None)),

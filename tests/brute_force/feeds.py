@@ -132,7 +132,9 @@ def search_hits_load(data_dir):
             if dig(hit, "_source") and isinstance(hit["_source"], dict)
         ]
         total = dig(pages[1][1], "hits", "total") if 1 in pages else None
-        broken = any(int(dig(page, "_shards", what) or 0) for _, page in pages.values() for what in ("failed", "skipped"))
+        broken = any(
+            int(dig(page, "_shards", what) or 0) for _, page in pages.values() for what in ("failed", "skipped")
+        )
         if broken or dig(total, "relation") != "eq" or 20 * abs(len(hits) - int(total["value"])) > int(total["value"]):
             continue
         for response, position, source in hits:

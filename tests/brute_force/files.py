@@ -111,7 +111,9 @@ def column_names_clean(data_dir):
     for path, payload, folder in matching(data_dir, r"(roster|sheets)/.*\.csv"):
         header, _ = csv_table(payload, ";" if folder == "roster" else ",")
         for at, (raw, name) in enumerate(zip(header, distinct(map(lower_name, header)))):
-            yield {"file_path": path, "position": at, "raw_name": raw, "clean_name": clean_name(raw), "column_name": name}
+            yield {
+                "file_path": path, "position": at, "raw_name": raw, "clean_name": clean_name(raw), "column_name": name
+            }
 
 
 def recipients_routing(data_dir):
@@ -162,7 +164,9 @@ def registry_export_load(data_dir):
 
 def dbf_to_csv(data_dir):
     for path, payload in matching(data_dir, r"dbf/.*\.[dD][bB][fF]"):
-        yield from ({"file_path": path, "record_no": number, "fields": cells} for number, cells in dbase_records(payload))
+        yield from (
+            {"file_path": path, "record_no": number, "fields": cells} for number, cells in dbase_records(payload)
+        )
 
 
 def fixed_width_scan(data_dir):
@@ -175,7 +179,9 @@ def fixed_width_scan(data_dir):
 
 def sql_dump_scan(data_dir):
     for path, payload in matching(data_dir, r"unpacked/[^/]+/hospital\.sql"):
-        yield from ({"file_path": path, "source_table": table, "fields": row} for table, row in dump_rows(payload or b""))
+        yield from (
+            {"file_path": path, "source_table": table, "fields": row} for table, row in dump_rows(payload or b"")
+        )
 
 
 def legacy_records_load(data_dir):
@@ -183,7 +189,9 @@ def legacy_records_load(data_dir):
         members, source = untar(payload), {"file_path": path, "cnes": unit, "base_type": "openbase"}
         for table in ("triagem", "alta", "censo"):
             if {f"{table}._S", f"{table}._Sd"} <= set(members):
-                for number, fields in enumerate(fixed_width_records(members[f"{table}._S"], members[f"{table}._Sd"]), 1):
+                for number, fields in enumerate(
+                    fixed_width_records(members[f"{table}._S"], members[f"{table}._Sd"]), 1
+                ):
                     yield source | {"target_table": table, "record_no": number, "fields": fields}
 
 

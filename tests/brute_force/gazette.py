@@ -87,7 +87,9 @@ def fetched(data_dir, kind):
     """The current pages of a kind that have status 200, by key."""
     tries = sorted(read_rows(data_dir, "portal_pages"), key=lambda page: (page["fetched_at"], page["fetch_id"]))
     current = {page["page_key"]: page for page in tries if page["page_kind"] == kind}
-    return {k: page | {"tree": TreeBuilder(page["body"]).root} for k, page in current.items() if page["status_code"] == 200}
+    return {
+        k: page | {"tree": TreeBuilder(page["body"]).root} for k, page in current.items() if page["status_code"] == 200
+    }
 
 
 def _is_html(page):
@@ -271,7 +273,9 @@ def _failed_families(data_dir):
 
 
 def digest_entries_filter(data_dir):
-    failed, sources = _failed_families(data_dir), {"dou": "Diário Oficial da União", "dorj": "Diário Oficial do Município"}
+    failed, sources = (
+        _failed_families(data_dir), {"dou": "Diário Oficial da União", "dorj": "Diário Oficial do Município"}
+    )
     for entry in read_rows(data_dir, "digest_entries"):
         day, source = entry["data_publicacao"], trim(entry["fonte"]) or "Não categorizado"
         content = trim(html.escape(entry["content_email"] or "", quote=False).replace("[tabela]", ""))

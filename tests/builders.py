@@ -70,7 +70,9 @@ def page(kind: str, key: str, body: str | None, **more) -> dict:
 
 def landed(path: str, content: bytes | str | None = None, modified: str = "2026-02-05 12:00", **more) -> dict:
     payload = content.encode() if isinstance(content, str) else content
-    return {"file_path": path, "size_bytes": len(payload or b""), "modified_at": utc(modified), "payload": payload} | more
+    return (
+        {"file_path": path, "size_bytes": len(payload or b""), "modified_at": utc(modified), "payload": payload} | more
+    )
 
 
 def zipped(members: dict[str, bytes | str]) -> bytes:

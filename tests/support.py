@@ -74,7 +74,9 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
     """Equal as multisets of rows, allowing for the order in which floats were added up."""
 
     def ordered(rows: Iterable[dict]) -> list[dict]:
-        return sorted(map(_canonical, rows), key=lambda row: [repr(v) for v in row.values() if not isinstance(v, float)])
+        return sorted(
+            map(_canonical, rows), key=lambda row: [repr(v) for v in row.values() if not isinstance(v, float)]
+        )
 
     got, wanted = ordered(rows_of(actual) if isinstance(actual, DataFrame) else actual), ordered(expected)
     difference = next(((one, other) for one, other in zip(got, wanted) if not _same(one, other)), None)

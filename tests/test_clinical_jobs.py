@@ -19,7 +19,9 @@ def test_yesterdays_report_has_totals_then_groups_codes_and_patients(spark, awkw
     assert [path.name for path in (lake / "reports/incidents").glob("day=*")] == ["day=2026-02-09"]
     lines = list(filter(None, daily_document(lake / "reports/incidents", "2026-02-09").splitlines()))
     assert lines[1] == "Atendimentos: 10. Pessoas: 2. Não identificados: 6. CIDs distintos: 5."
-    assert lines[-6:-4] == ["## Y85–Y89: Sequelas de causas externas de morbidade e de mortalidade", "### Y891 Sequela ÁGUDA [] (4)"]
+    assert lines[-6:-4] == [
+        "## Y85–Y89: Sequelas de causas externas de morbidade e de mortalidade", "### Y891 Sequela ÁGUDA [] (4)"
+    ]
     assert [line.split(";")[0] for line in lines[-4:]] == ["- Ana", "- Zeca", "- Zeca", "- CPF 123"]
 
 

@@ -24,7 +24,9 @@ def test_window_loads_append_and_an_empty_one_writes_nothing(spark, awkward_dir,
 def test_an_empty_extraction_leaves_the_old_copy(spark, tmp_path, run):
     data_dir = write_tables(tmp_path / "raw", usage_events=[event("2026-02-10 10:00")])
     table_copy(spark, data_dir, run, schema="app", table="usage_events")
-    copy = table_copy(spark, data_dir, run.at(run.now + timedelta(days=9)), schema="app", table="usage_events", since="D-1")
+    copy = table_copy(
+        spark, data_dir, run.at(run.now + timedelta(days=9)), schema="app", table="usage_events", since="D-1"
+    )
     assert [row.data_particao for row in copy.collect()] == ["2026-02-10"]
 
 
@@ -51,7 +53,9 @@ def test_a_backfill_covers_a_year_by_default_and_is_not_repeated(spark, awkward_
     options = {"table": "visit_records", "key": "row_id", "days_per_slice": 200}
     for _ in range(2):
         slices = sorted(table_backfill(spark, awkward_dir, run, **options).collect())
-        assert slices == [(date(2025, 2, 10), date(2025, 8, 28), 1, 0, 0), (date(2025, 8, 29), date(2026, 2, 10), 1, 11, 10)]
+        assert slices == [
+            (date(2025, 2, 10), date(2025, 8, 28), 1, 0, 0), (date(2025, 8, 29), date(2026, 2, 10), 1, 11, 10)
+        ]
     with pytest.raises(ValueError):
         table_backfill(spark, awkward_dir, run, first="D-0", last="D-1", **options)
 

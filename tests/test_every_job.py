@@ -20,13 +20,17 @@ def empty_dir(spark, tmp_path_factory):
 
 
 def physical_plan(frame) -> str:
-    return frame._jdf.queryExecution().explainString(frame._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return frame._jdf.queryExecution().explainString(
+        frame._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_runs_on_empty_tables_without_pairing_all_rows(spark, empty_dir, name):
     parameters = inspect.signature(JOBS[name]).parameters
-    result = JOBS[name](spark, empty_dir, **{key: value for key, value in REQUIRED_OPTIONS.items() if key in parameters})
+    result = JOBS[name](
+        spark, empty_dir, **{key: value for key, value in REQUIRED_OPTIONS.items() if key in parameters}
+    )
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
     result.collect()
 
@@ -54,7 +58,9 @@ def test_the_command_line_passes_the_time_the_lake_and_typed_options(spark, awkw
     assert [row.code for row in spark.read.parquet(str(tmp_path / "counts")).collect()] == ["W2"]
     assert (lake / "reports/incidents/day=2026-02-10").exists()
 
-    arguments = cli.argument_parser().parse_args(["lab_window_coverage", *common, "--first", "D-1", "--hours-per-window", "12"])
+    arguments = cli.argument_parser().parse_args(
+        ["lab_window_coverage", *common, "--first", "D-1", "--hours-per-window", "12"]
+    )
     assert cli.run_job(spark, arguments).count() == 2 * 9
 
 

@@ -46,7 +46,9 @@ def test_unit_loads_route_log_and_report_only_what_was_asked_for(spark, awkward_
 
 def test_each_search_index_gets_its_own_table(spark, awkward_dir, run):
     search_hits_load(spark, awkward_dir, run)
-    assert set(written(run, "search", "indice_1", "laudo", "load_id")) == {(text, run.id) for text in ("", "[]", '{"texto":"a"}')}
+    assert set(written(run, "search", "indice_1", "laudo", "load_id")) == {
+        (text, run.id) for text in ("", "[]", '{"texto":"a"}')
+    }
     assert "laudo" not in run.table("search", "indice_0").read().columns
     refused = dict(written(run, "logs", "search_refused_slices", "call_id", "verdict"))
     assert refused == {2: "mismatch", 3: "shards", 4: "no_total", 5: "no_total", 7: "no_total"}
@@ -61,7 +63,9 @@ def test_period_loads_write_no_table_for_an_endpoint_without_items(spark, awkwar
 
 def test_a_call_may_have_any_number_of_pages(spark, tmp_path):
     pages = [
-        response("period", "carga", {"resultado": {"items": [{"n": number}], "next": number + 1}}, call_id=1, page_no=number)
+        response(
+            "period", "carga", {"resultado": {"items": [{"n": number}], "next": number + 1}}, call_id=1, page_no=number
+        )
         for number in range(1, 5001)
     ]
     assert period_api_load(spark, write_tables(tmp_path, api_responses=pages)).count() == 5000

@@ -62,7 +62,9 @@ def test_a_stock_load_replaces_only_depots_that_have_a_good_file(spark, tmp_path
         ("renewed", "2026-02-01"),
         ("silent", "2026-01-01"),
     ]
-    assert written(run, "logs", "stock_rejected_files", "depot", "rejection") == [("rejected", "invalid number in volume")]
+    assert written(run, "logs", "stock_rejected_files", "depot", "rejection") == [
+        ("rejected", "invalid number in volume")
+    ]
 
 
 def test_the_roster_table_has_every_files_columns(spark, awkward_dir, run):
@@ -85,12 +87,16 @@ def test_lists_without_recipients_are_errors_unless_overridden(spark, awkward_di
     assert written(run, "logs", "recipient_errors", "book", "error_mode") == [("b2", False), ("b2", True)]
     # A made-up address.
     overridden = recipients_routing(spark, awkward_dir, override=[" me@x.example ", "nobody"]).collect()
-    assert [(row.to_addresses, row.bcc_addresses, row.usable) for row in overridden] == [(["me@x.example"], [], True)] * 4
+    assert [
+        (row.to_addresses, row.bcc_addresses, row.usable) for row in overridden
+    ] == [(["me@x.example"], [], True)] * 4
 
 
 def test_bad_lines_are_set_aside_whole(spark, awkward_dir, run):
     lenient_csv_scan(spark, awkward_dir, run)
-    assert written(run, "logs", "extract_bad_lines", "row_no", "bad_cells") == [(2, ["2", "b", "c", ""]), (4, [*"1234"])]
+    assert written(run, "logs", "extract_bad_lines", "row_no", "bad_cells") == [
+        (2, ["2", "b", "c", ""]), (4, [*"1234"])
+    ]
 
 
 def test_a_reference_date_overrides_an_archives_name(spark, awkward_dir, run):
@@ -144,14 +150,18 @@ def test_files_that_share_a_name_are_all_placed(spark, tmp_path, run, lake):
     files = [landed("a/2026-01-05/x.csv", "1"), landed("b/2026-01-05/x.csv", "2"), landed("c/x.csv", "3")]
     data_dir = write_tables(tmp_path / "raw", landed_files=files)
     files_partition_by_name(spark, data_dir, run, levels=["month"])
-    assert sorted(path.read_text() for path in (lake / "partitioned/month/ano_particao=2026/mes_particao=01").iterdir()) == [*"12"]
+    assert sorted(
+        path.read_text() for path in (lake / "partitioned/month/ano_particao=2026/mes_particao=01").iterdir()
+    ) == [*"12"]
     assert written(run, "logs", "files_not_placed", "file_path") == [("c/x.csv",)]
     dated = files_partition_by_name(spark, data_dir, levels=["day"], day="D-1")
     assert {row.partition_folder[-10:] for row in dated.collect()} == {"2026-02-09"}
 
 
 def test_the_inventory_takes_a_folder_a_pattern_and_a_range(spark, awkward_dir):
-    listed = file_inventory(spark, awkward_dir, folder="mysql/", pattern="*_b.sql.gz", first="2025-11-11", last="2025-11-11")
+    listed = file_inventory(
+        spark, awkward_dir, folder="mysql/", pattern="*_b.sql.gz", first="2025-11-11", last="2025-11-11"
+    )
     assert sorted(row.folder for row in listed.collect()) == ["daily", "weekly"]
 
 

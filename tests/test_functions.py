@@ -31,7 +31,9 @@ def test_clean_text_can_keep_punctuation(spark):
 
 
 def test_invalid_utf8_is_dropped_as_python_drops_it(spark):
-    payloads = [one.encode("latin-1") for one in random_texts("a\x01\x02\x03\xc3\xa9\xef\xbf\xbd\xe2\x82\xff\xed\xf0", 3000)]
+    payloads = [
+        one.encode("latin-1") for one in random_texts("a\x01\x02\x03\xc3\xa9\xef\xbf\xbd\xe2\x82\xff\xed\xf0", 3000)
+    ]
     expected = [payload.decode(errors="ignore") for payload in payloads]
     assert evaluate(spark, text.utf8_dropping_invalid(x()), payloads, "binary") == expected
 
@@ -76,7 +78,9 @@ def test_json_keeps_numbers_as_written_and_survives_a_round_trip(spark):
         return "{" + ", ".join(f'"k{key}.5": {value(depth)}' for key in range(generator.randrange(5))) + "}"
 
     documents = [document() for _ in range(300)]
-    assert evaluate(spark, json.scalars(json.parse(x(), keep_digits=True)), documents) == [scalars(parse_json(one)) for one in documents]
+    assert evaluate(spark, json.scalars(json.parse(x(), keep_digits=True)), documents) == [
+        scalars(parse_json(one)) for one in documents
+    ]
     written = evaluate(spark, json.dumps(json.parse(x(), keep_digits=True)), documents)
     assert list(map(parse_json, written)) == list(map(parse_json, documents))
 
@@ -132,16 +136,22 @@ def test_weekdays_have_names(spark):
 
 def test_sizes_and_durations_are_readable(spark):
     sizes = [10, 1000, 1280, 500_000, 0, None]
-    assert evaluate(spark, humanize.size_label(x()), sizes, "long") == ["10 B", "1.0 KiB", "1.2 KiB", "488.3 KiB", "0 B", None]
+    assert evaluate(spark, humanize.size_label(x()), sizes, "long") == [
+        "10 B", "1.0 KiB", "1.2 KiB", "488.3 KiB", "0 B", None
+    ]
     assert evaluate(spark, humanize.size_label(x(), 0), [5_000_000, 512], "long") == ["5 MiB", "512 B"]
     durations = [0, 1_000_000, 116_923_010, None]
-    assert evaluate(spark, humanize.duration_label(x()), durations, "long") == ["0ms", "16min 40s", "1d 8h 28min 43s 10ms", None]
+    assert evaluate(spark, humanize.duration_label(x()), durations, "long") == [
+        "0ms", "16min 40s", "1d 8h 28min 43s 10ms", None
+    ]
     assert evaluate(spark, humanize.duration_label(x(), "h"), durations, "long") == ["0h", "0h", "1d 8h", None]
 
 
 def test_uris_split_into_pieces(spark):
     pieces = F.array(paths.bucket(x()), paths.folder(x()), paths.stem(x()), paths.extension(x()))
-    assert evaluate(spark, pieces, ["gs://b/a.b/c/x.tar.gz", "b/x"]) == [["b", "a.b/c", "x.tar", "gz"], ["b", "", "x", ""]]
+    assert evaluate(spark, pieces, ["gs://b/a.b/c/x.tar.gz", "b/x"]) == [
+        ["b", "a.b/c", "x.tar", "gz"], ["b", "", "x", ""]
+    ]
 
 
 def test_unclosed_cells_and_items_end_at_the_next_one(spark):

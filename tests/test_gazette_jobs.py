@@ -45,14 +45,18 @@ def test_only_cited_cases_are_staged_and_a_restart_reuses_them(spark, awkward_di
     problems = dict(written(run, "logs", "court_case_problems", "processo_id", "problem"))
     assert problems == {"005/5/2022": "no decision", "009/9/2021": "not fetched"}
     without_pages = write_tables(tmp_path / "raw", **awkward.TABLES | {"portal_pages": []})
-    assert_same_rows(gazette_digest(spark, without_pages, run.at(run.now), days=["2026-02-02"], reuse_cases=True), first)
+    assert_same_rows(
+        gazette_digest(spark, without_pages, run.at(run.now), days=["2026-02-02"], reuse_cases=True), first
+    )
 
 
 def test_the_chain_runs_from_raw_pages_to_a_linked_digest(spark, awkward_dir, run):
     items = {item["item_html"]: item for item in rows_of(gazette_digest_from_sources(spark, awkward_dir, run))}
     assert {item["data_publicacao"] for item in items.values()} == {date(2026, 2, 2)}
     (decree,) = [text for text in items if text.startswith("<b>DECRETO Nº 1 DE 2026</b>")]
-    assert decree.endswith('Ficha?ctid=51">Abrir voto</a> (02/08/2025)') and items[decree]["heading"] == "Atos do Prefeito"
+    assert decree.endswith(
+        'Ficha?ctid=51">Abrir voto</a> (02/08/2025)'
+    ) and items[decree]["heading"] == "Atos do Prefeito"
     assert sum(text.startswith("PORTARIA 1") for text in items) == 1
     assert not any("Último" in text for text in items)
 

@@ -24,7 +24,9 @@ def test_one_check_gives_what_a_range_gives_for_it_and_delivers_its_alerts(spark
 
 
 def test_the_forecast_halves_the_error_of_a_flat_average(spark, sample_dir):
-    hours = Counter(row["created_at"].replace(minute=0, second=0, microsecond=0) for row in read_rows(sample_dir, "usage_events"))
+    hours = Counter(
+        row["created_at"].replace(minute=0, second=0, microsecond=0) for row in read_rows(sample_dir, "usage_events")
+    )
     trained_on = sum(count for hour, count in hours.items() if at("2025-12-22") <= hour < at("2026-02-03"))
     rows = rows_of(usage_forecast(spark, sample_dir))
     assert len({row["hour_start"] for row in rows}) == len(rows) == 168
@@ -37,8 +39,12 @@ def test_the_forecast_halves_the_error_of_a_flat_average(spark, sample_dir):
 def test_later_events_and_a_saved_model_give_the_same_predictions(spark, sample_dir, tmp_path, run):
     expected = rows_of(usage_forecast(spark, sample_dir, run).drop("actual"))
     earlier = [row for row in read_rows(sample_dir, "usage_events") if row["created_at"] < at("2026-02-03")]
-    assert_same_rows(usage_forecast(spark, write_tables(tmp_path / "earlier", usage_events=earlier)).drop("actual"), expected)
-    assert_same_rows(usage_forecast(spark, write_tables(tmp_path / "none"), run, reuse_model=True).drop("actual"), expected)
+    assert_same_rows(
+        usage_forecast(spark, write_tables(tmp_path / "earlier", usage_events=earlier)).drop("actual"), expected
+    )
+    assert_same_rows(
+        usage_forecast(spark, write_tables(tmp_path / "none"), run, reuse_model=True).drop("actual"), expected
+    )
 
 
 def test_stale_tables_name_their_consumers(spark, awkward_dir, run):

@@ -44,11 +44,17 @@ def test_interval_totals_equal_a_check_of_every_pair(spark, many_tasks):
     def moment():
         return utc("1969-12-31 23:00") + timedelta(minutes=generator.randrange(120))
 
-    events = [(generator.choice(["hot", "hot", "cold", None]), moment(), generator.choice([1, 5, None])) for _ in range(800)]
-    spans = [(owner // 2, generator.choice(["hot", "cold", "idle"]), *sorted([moment(), moment()])) for owner in range(120)]
+    events = [
+        (generator.choice(["hot", "hot", "cold", None]), moment(), generator.choice([1, 5, None])) for _ in range(800)
+    ]
+    spans = [
+        (owner // 2, generator.choice(["hot", "cold", "idle"]), *sorted([moment(), moment()])) for owner in range(120)
+    ]
     expected = Counter()
     for owner, key, start, end in spans:
-        expected[owner] += sum(amount or 0 for its_key, time, amount in events if its_key == key and start <= time <= end)
+        expected[owner] += sum(
+            amount or 0 for its_key, time, amount in events if its_key == key and start <= time <= end
+        )
     totals = interval_totals(
         spark.createDataFrame(spans, "owner int, key string, start timestamp, end timestamp"),
         spark.createDataFrame(events, "key string, at timestamp, amount int"),
@@ -69,7 +75,9 @@ def test_walks_go_deeper_than_one_merge_of_levels(spark):
 
 
 def test_latest_takes_one_whole_row_nulls_included(spark):
-    rows = spark.createDataFrame([(None, 1, "old"), (None, 2, None), (7, None, "a"), (7, 0, "b")], "k int, t int, v string")
+    rows = spark.createDataFrame(
+        [(None, 1, "old"), (None, 2, None), (7, None, "a"), (7, 0, "b")], "k int, t int, v string"
+    )
     assert set(latest(rows, ["k"], ["t"]).collect()) == {(None, 2, None), (7, 0, "b")}
 
 
@@ -91,9 +99,13 @@ def test_envelopes_keep_nulls_and_may_be_empty(spark):
 
 def test_widening_loses_no_member(spark):
     fields = {"CPF": "1", "cpf": "2", "id": "3", " ": "4", "rare": "5"}
-    rows = spark.createDataFrame([(1, fields), (2, dict.fromkeys(list(fields)[:4]))], "id int, fields map<string,string>")
+    rows = spark.createDataFrame(
+        [(1, fields), (2, dict.fromkeys(list(fields)[:4]))], "id int, fields map<string,string>"
+    )
     widened = widen(rows, names=member_names(rows, most=4)).where("id = 1")
-    assert rows_of(widened) == [{"id": 1, "CPF": "1", "cpf_1": "2", "id_1": "3", "other_fields": {" ": "4", "rare": "5"}}]
+    assert rows_of(widened) == [
+        {"id": 1, "CPF": "1", "cpf_1": "2", "id_1": "3", "other_fields": {" ": "4", "rare": "5"}}
+    ]
 
 
 @pytest.mark.parametrize(("hours", "count", "last"), [(2, 12, "23:59:59"), (1.5, 16, "23:59:59"), (5, 4, "19:59:59")])

@@ -66,20 +66,26 @@ def test_no_table_name_points_above_its_dataset(run, name):
 
 
 def test_a_bad_file_name_does_not_stop_the_other_files(spark, lake):
-    files = [("a/b", b"1"), ("a/b/c", b"2"), ("../outside", b"3"), ("n" * 300, b"4"), ("a", b"5"), (None, b"6"), ("d", b"")]
+    files = [
+        ("a/b", b"1"), ("a/b/c", b"2"), ("../outside", b"3"), ("n" * 300, b"4"), ("a", b"5"), (None, b"6"), ("d", b"")
+    ]
     written = write_files(spark.createDataFrame(files, "target_path string, payload binary").coalesce(1), str(lake))
     assert [row.write_error is None for row in written.collect()] == [True, False, False, False, False, True, True]
     assert {str(path.relative_to(lake)) for path in lake.parent.rglob("*") if path.is_file()} == {"a/b", "d"}
 
 
 def test_lines_are_written_in_order_across_batches(spark, lake):
-    lines = spark.range(50_000, numPartitions=4).selectExpr("concat('d/', id % 2) target_path", "-id line_no", "string(id) line")
+    lines = spark.range(50_000, numPartitions=4).selectExpr(
+        "concat('d/', id % 2) target_path", "-id line_no", "string(id) line"
+    )
     write_lines(lines, str(lake))
     assert (lake / "d/1").read_text().split() == [str(number) for number in range(49_999, 0, -2)]
 
 
 def test_a_long_document_is_in_order_across_its_files(spark, lake):
-    lines = spark.range(400_000).selectExpr("date '2026-05-01' day", "hash(id) place", "concat(hash(id), ' ', sha1(string(id))) line")
+    lines = spark.range(400_000).selectExpr(
+        "date '2026-05-01' day", "hash(id) place", "concat(hash(id), ' ', sha1(string(id))) line"
+    )
     write_daily_documents(lines, str(lake), ["place"])
     parts = sorted((lake / "day=2026-05-01").glob("part-*"))
     places = [int(line.split()[0]) for part in parts for line in part.read_text().splitlines()]

@@ -36,7 +36,9 @@ def stored(spark, folder, content):
 )
 def test_csv_is_read_back_as_written_across_blocks(spark, dialect, options):
     generator = random.Random(4)
-    table = [["".join(generator.choices('aé ,;|"\\\r\n', k=generator.randrange(5))) for _ in range(3)] for _ in range(400)]
+    table = [
+        ["".join(generator.choices('aé ,;|"\\\r\n', k=generator.randrange(5))) for _ in range(3)] for _ in range(400)
+    ]
     table.append(['"\\' * 100_000, "", ""])
     written = io.StringIO()
     csv.writer(written, **options).writerows(table)
@@ -67,7 +69,9 @@ def test_uniform_csv_keeps_empty_cells_as_text(spark, tmp_path):
 def test_fixed_width_files_split_anywhere(spark, tmp_path, block_bytes):
     content = random.Random(5).randbytes(28 * 200) + RECORDS
     listing = stored(spark, tmp_path, content).withColumn("layout_file", F.lit(LAYOUT))
-    expected = [{"record_no": n, "fields": row} for n, row in enumerate(formats.fixed_width_records(content, LAYOUT), 1)]
+    expected = [
+        {"record_no": n, "fields": row} for n, row in enumerate(formats.fixed_width_records(content, LAYOUT), 1)
+    ]
     assert_same_rows(read_fixed_width(listing, block_bytes), expected)
 
 
@@ -87,7 +91,9 @@ def test_a_statement_may_be_longer_than_many_blocks(spark, tmp_path):
 
 def test_dbase_blocks_keep_record_numbers(spark):
     files = spark.createDataFrame([("f", DBASE)], "file_path string, payload binary")
-    expected = [{"file_path": "f", "record_no": number, "fields": cells} for number, cells in formats.dbase_records(DBASE)]
+    expected = [
+        {"file_path": "f", "record_no": number, "fields": cells} for number, cells in formats.dbase_records(DBASE)
+    ]
     assert_same_rows(dbase_records(with_dbase_header(files), block_records=5), expected)
 
 
@@ -114,7 +120,9 @@ def test_folders_are_listed_with_relative_paths(spark, tmp_path):
 
 
 def test_only_stars_and_question_marks_are_wild(spark):
-    assert evaluate(spark, matches_glob(x(), "*_?%.csv"), ["d/a_1%.csv", "d/ab1%.csv", "a_1x.csv"]) == [True, False, False]
+    assert evaluate(
+        spark, matches_glob(x(), "*_?%.csv"), ["d/a_1%.csv", "d/ab1%.csv", "a_1x.csv"]
+    ) == [True, False, False]
 
 
 def test_windows_default_to_a_week_and_yield_to_a_relative_date():

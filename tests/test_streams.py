@@ -50,5 +50,7 @@ def test_a_stream_resumes_after_stopping_between_storing_a_batch_and_recording_i
         deliver_and_run(1)
     deliver_and_run(2)
 
-    expected = brute_force.JOBS[job](awkward_dir) if job in brute_force.JOBS else sql_rows(awkward_dir, plain_statements()[job])
+    expected = brute_force.JOBS[job](awkward_dir) if job in brute_force.JOBS else sql_rows(
+        awkward_dir, plain_statements()[job]
+    )
     assert_same_rows(deliver_and_run(), expected)

@@ -33,8 +33,10 @@ def offsets(length: Column, step: Column | int) -> Column:
 
 
 def byte_chunks(content: Column, size: Column) -> Column:
-    """Bytes cut into pieces of a size; the last may be shorter. Each read of a binary column copies it, hence ``let``."""
-    return let(content, lambda whole: F.transform(offsets(F.length(whole), size), lambda at: whole.substr(at + 1, size)))
+    """Bytes cut into pieces of a size. They are bound with ``let`` because each read of a binary column copies it."""
+    return let(
+        content, lambda whole: F.transform(offsets(F.length(whole), size), lambda at: whole.substr(at + 1, size))
+    )
 
 
 def prefixed(fields: Column, prefix: str) -> Column:

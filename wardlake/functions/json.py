@@ -84,16 +84,19 @@ def objects(value: Column | str, path: str) -> Column:
     return F.filter(listed, lambda item: is_object(item))
 
 
+def written(value: Column | str, path: str = "$") -> Column:
+    """The text of what is known to be a scalar: a string's decoded value, or a number or boolean as written."""
+    return F.ltrim(F.try_variant_get(value, path, "string"), F.lit(NUMBER_MARK))
+
+
 def text(value: Column | str, path: str = "$") -> Column:
-    """A scalar's text: a string's decoded value, or a number or boolean as written."""
-    written = F.ltrim(F.try_variant_get(value, path, "string"), F.lit(NUMBER_MARK))
-    return F.when(is_scalar(value, path), written)
+    """A scalar's text; null for a list or an object."""
+    return F.when(is_scalar(value, path), written(value, path))
 
 
 def text_or_json(value: Column | str, path: str = "$") -> Column:
     """A scalar's text, or a list or object as JSON; null only for a null or absent member."""
-    written = F.try_variant_get(value, path, "string")
-    return F.when(is_scalar(value, path), F.ltrim(written, F.lit(NUMBER_MARK))).otherwise(_unmarked(written))
+    return text(value, path).otherwise(_unmarked(F.try_variant_get(value, path, "string")))
 
 
 def texts(value: Column | str, path: str) -> Column:
@@ -104,8 +107,8 @@ def texts(value: Column | str, path: str) -> Column:
 def scalars(value: Column | str, path: str = "$") -> Column:
     """An object's scalar members as a map of texts, nulls kept; empty if there is no object."""
     flat = F.map_filter(members(value, path), lambda _, item: is_scalar(item))
-    written = F.transform_values(flat, lambda _, item: F.ltrim(item.try_cast("string"), F.lit(NUMBER_MARK)))
-    return F.coalesce(written, F.expr("cast(map() as map<string,string>)"))
+    as_text = F.transform_values(flat, lambda _, item: written(item))
+    return F.coalesce(as_text, F.expr("cast(map() as map<string,string>)"))
 
 
 def _unmarked(document: Column) -> Column:

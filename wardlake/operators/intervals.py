@@ -13,10 +13,10 @@ def interval_totals(
 ) -> DataFrame:
     """For each ``owner`` of intervals, sum the measures of the events inside them that have the same ``key``.
 
-    Intervals have ``start`` and ``end``, both included, and events have ``at``. An interval's total is the key's running
-    total at its end minus the one just before its start, so the work is linear however much intervals overlap. Running
-    totals are taken in two levels, inside time buckets and across them, so that a busy key is shared between tasks.
-    Measures should be integers or decimals, for which the subtraction is exact.
+    Intervals have ``start`` and ``end``, both included, and events have ``at``. An interval's total is the key's
+    running total at its end minus the one just before its start, so the work is linear however much intervals overlap.
+    Running totals are taken in two levels, inside time buckets and across them, so that a busy key is shared between
+    tasks. Measures should be integers or decimals, for which the subtraction is exact.
     """
     borders = F.array(
         F.struct((F.unix_micros("start") - 1).alias("micros"), F.lit(-1).alias("sign")),

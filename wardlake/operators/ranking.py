@@ -18,7 +18,7 @@ def with_position(
     ``row_number`` would sort a whole group in one task. Here the rows are sorted across range partitions, so a large
     group spans many tasks. A row's position is its place in its own piece plus the sizes of the group's earlier
     pieces, and only those sizes, one row per piece, go through a window. The sorted rows are checkpointed because range
-    borders are sampled and could move if a lost task were recomputed.
+    borders are sampled, and would differ between the pass that counts the pieces and the one that numbers the rows.
     """
     group = F.struct(*groups) if groups else F.lit(0)
     placed = materialize(

@@ -29,4 +29,6 @@ def widen(rows: DataFrame, fields: str = "fields", names: Sequence[str] | None =
     columns = {name: title for name, title in zip(names, titles) if title}
     members = F.col(fields)
     rest = F.map_filter(members, lambda name, _: ~name.isin(list(columns)))
-    return rows.select(*kept, *(members[name].alias(title) for name, title in columns.items()), rest.alias("other_fields"))
+    return rows.select(
+        *kept, *(members[name].alias(title) for name, title in columns.items()), rest.alias("other_fields")
+    )

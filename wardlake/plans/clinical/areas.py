@@ -52,7 +52,9 @@ def people_reach_approx(
     run = run or Run.trial(spark)
     visits = read_raw(spark, data_dir, "visit_records")
     if since:
-        visits = visits.where(F.col("created_at") >= wall_clock(midnight(resolve_date(since, run.today).replace(day=1))))
+        visits = visits.where(
+            F.col("created_at") >= wall_clock(midnight(resolve_date(since, run.today).replace(day=1)))
+        )
     sketches = daily_sketches(visits, read_raw(spark, data_dir, "health_units"))
     stored = run.table("summaries", "people_reach", folders=("period",))
     stored.write(sketches, Mode.REPLACE_PARTITIONS, rebalance=False)

@@ -11,7 +11,9 @@ WITH typed AS (
            END::DATE AS birth_date
     FROM typed
 )
-SELECT row_id, CASE WHEN coalesce(text, '') = '' THEN 'blank' WHEN birth_date IS NULL THEN 'invalid' ELSE 'ok' END AS verdict,
+SELECT row_id, CASE WHEN coalesce(text, '') = '' THEN 'blank' WHEN birth_date IS NULL THEN 'invalid'
+       ELSE 'ok' END AS verdict,
        birth_date,
-       (year(check_in) - year(birth_date) - (strftime(check_in, '%m%d') < strftime(birth_date, '%m%d'))::INT)::INT AS age
+       (year(check_in) - year(birth_date) - (strftime(check_in, '%m%d') < strftime(birth_date, '%m%d'))::INT)::INT
+           AS age
 FROM parsed

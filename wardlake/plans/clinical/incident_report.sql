@@ -16,7 +16,8 @@ WITH flat AS (
 )
 SELECT data_particao, code, coalesce(name, '?') AS code_group,
        regexp_replace(
-           replace(regexp_replace(replace(coalesce(best, '(CID sem descrição)'), '|', ''), '\[[^\]]+\]', '', 'g'), 'ü', 'u'),
+           replace(regexp_replace(replace(coalesce(best, '(CID sem descrição)'), '|', ''), '\[[^\]]+\]', '', 'g'),
+               'ü', 'u'),
            '[' || {{_white_space}} || ']{2,}', ' ', 'g') AS description,
        episodes, people, unidentified
 FROM counted

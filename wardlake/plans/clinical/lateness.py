@@ -53,7 +53,7 @@ def late_rows_audit(
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the delay between writing and arrival, per unit and for ``ALL``, from mergeable summaries."""
+    """Estimated quantiles of the delay between writing and arrival, per unit and for ``ALL`` of them."""
     delays = read_raw(spark, data_dir, "visit_records").select(
         or_else("id_cnes", "?").alias("unit"), seconds_between(F.col("created_at"), F.col("received_at")).alias("delay")
     )

@@ -17,7 +17,9 @@ from wardlake.sources.raw import read_raw
 def text_cleanup(spark: SparkSession, data_dir: str, *, keep_punctuation: bool = False) -> DataFrame:
     """Each visit version's complaint: trimmed, cleaned of invisible and control characters, and without accents."""
     complaints = read_raw(spark, data_dir, "visit_records").select("row_id", "queixa").distinct()
-    cleaned = with_computed(complaints, trimmed=blank_to_null("queixa"), cleaned=clean_text(F.col("queixa"), keep_punctuation))
+    cleaned = with_computed(
+        complaints, trimmed=blank_to_null("queixa"), cleaned=clean_text(F.col("queixa"), keep_punctuation)
+    )
     return cleaned.select("row_id", "trimmed", "cleaned", strip_accents("cleaned").alias("unaccented"))
 
 

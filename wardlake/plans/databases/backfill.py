@@ -98,7 +98,7 @@ def table_backfill(
 
 
 def visits_backfill_resume(spark: SparkSession, data_dir: str, *, finished_slices: int = 4) -> DataFrame:
-    """Rehearse recovery in scratch space: stop a backfill of visits between writing a slice and recording it, then resume."""
+    """Rehearse recovery in scratch space: stop a backfill between writing a slice and recording it, then resume."""
     run = Run.trial(spark)
     stopped = Backfill(run, open_database(spark, data_dir), "visit_records", "created_at", HISTORY_START, run.today, 5)
     stopped.attempt(stopped.slices[:finished_slices])

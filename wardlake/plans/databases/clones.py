@@ -37,9 +37,16 @@ def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
     """One row: the copy's ``row_count`` and ``column_count``, and the ``differing_rows`` that only one side holds."""
 
     def side(rows: DataFrame, in_source: int) -> DataFrame:
-        return rows.select(F.struct("*").alias("row"), F.lit(in_source).alias("source"), F.lit(1 - in_source).alias("copy"))
-
-    tallies = side(source, 1).union(side(copy, 0)).groupBy("row").agg(F.sum("source").alias("source"), F.sum("copy").alias("copy"))
+        return rows.select(
+            F.struct("*").alias("row"), F.lit(in_source).alias("source"), F.lit(1 - in_source).alias("copy")
+        )
+
+    tallies = (
+        side(source, 1)
+        .union(side(copy, 0))
+        .groupBy("row")
+        .agg(F.sum("source").alias("source"), F.sum("copy").alias("copy"))
+    )
     return tallies.agg(
         F.zeroifnull(F.sum("copy")).alias("row_count"),
         F.lit(len(copy.columns)).alias("column_count"),
@@ -62,7 +69,9 @@ def tables_clone(
     sources = {table: database.read(table) for table in tables}
     copies = {place: clone_tables(run, sources, source_dataset, *place.split(".")) for place in destinations}
     return union_all(
-        compare_copy(sources[table], copy).select(F.lit(name).alias("destination"), F.lit(table).alias("source_table"), "*")
+        compare_copy(sources[table], copy).select(
+            F.lit(name).alias("destination"), F.lit(table).alias("source_table"), "*"
+        )
         for cloned in copies.values()
         for table, (name, copy) in cloned.items()
     )

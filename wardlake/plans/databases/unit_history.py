@@ -94,7 +94,9 @@ def unit_history_load(
     run, started = run or Run.trial(spark), time.monotonic()
     units = units_with_history(read_raw(spark, data_dir, "health_units"), record_system)
     if location:
-        extract = extract_databases(units, lambda name: open_database(spark, location.replace("{database}", name)), table)
+        extract = extract_databases(
+            units, lambda name: open_database(spark, location.replace("{database}", name)), table
+        )
     else:
         backups = landed_files(spark, data_dir, "restore/units/")
         extract = extract_shared_table(units, open_database(spark, data_dir).read(table), backups)

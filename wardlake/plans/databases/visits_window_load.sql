@@ -1,4 +1,5 @@
-SELECT coalesce(COLUMNS(*)::VARCHAR, '') AS '\0', '2026-02-10 18:00:00' AS datalake_loaded_at, '2026-02-10' AS data_particao
+SELECT coalesce(COLUMNS(*)::VARCHAR, '') AS '\0', '2026-02-10 18:00:00' AS datalake_loaded_at,
+       '2026-02-10' AS data_particao
 FROM (
     SELECT * RENAME (id AS gid)
     FROM visit_records

@@ -18,7 +18,7 @@ from wardlake.sources.responses import answered, read_feed, with_document
 
 
 def folder_entries(responses: DataFrame) -> DataFrame:
-    """The entries that are not in the bin, as edges from a folder (``source``) to an id (``target``) with a ``label``."""
+    """The entries outside the bin, as edges from a folder (``source``) to an id (``target``) with a ``label``."""
     listed = with_document(responses.where(answered())).select(
         F.col("endpoint").alias("source"), F.explode(json.elements("document", "$.files")).alias("entry")
     )

@@ -2,7 +2,8 @@ WITH RECURSIVE entries AS (
     SELECT DISTINCT parent, entry ->> 'id' AS id, entry ->> 'name' AS name,
            (entry ->> 'mimeType') IS NOT DISTINCT FROM 'folder' AS is_folder,
            TRY_CAST(entry ->> 'modifiedTime' AS TIMESTAMPTZ) AS modified
-    FROM (SELECT endpoint AS parent, unnest(json_extract(doc, '$.files[*]')) AS entry FROM {{_documents}} WHERE feed = 'drive')
+    FROM (SELECT endpoint AS parent, unnest(json_extract(doc, '$.files[*]')) AS entry
+        FROM {{_documents}} WHERE feed = 'drive')
     WHERE (entry -> 'trashed')::VARCHAR IS DISTINCT FROM 'true' AND id IS NOT NULL AND name IS NOT NULL
 ), folders AS (
     SELECT ['root'] AS ids, 'root' AS path

@@ -1,6 +1,7 @@
 WITH objects AS (
     SELECT *, count(*) OVER (PARTITION BY endpoint) AS total
-    FROM (SELECT endpoint, id_cnes, target_date, unnest(json_extract(doc, '$[*]')) AS element FROM {{_unit_requests}} WHERE success)
+    FROM (SELECT endpoint, id_cnes, target_date, unnest(json_extract(doc, '$[*]')) AS element
+        FROM {{_unit_requests}} WHERE success)
     WHERE json_type(element) = 'OBJECT'
 )
 SELECT endpoint, member.key AS member_name,

@@ -37,10 +37,11 @@ RESULT_KEY = ("codigoApoio", "descricaoApoio")
 
 def _key_parts(node: Column, members: Sequence[str]) -> list[Column]:
     """Ids in existing tables spell an absent member as empty and a null one as ``None``."""
-    return [
-        F.coalesce(json.text(node, f"$.{name}"), F.nvl2(json.at(node, f"$.{name}"), F.lit("None"), F.lit("")))
-        for name in members
-    ]
+
+    def spelt(path: str) -> Column:
+        return F.coalesce(json.written(node, path), F.when(json.at(node, path).isNull(), "").otherwise("None"))
+
+    return [spelt(f"$.{name}") for name in members]
 
 
 def request_key(request: Column) -> Column:
@@ -88,7 +89,7 @@ def checked_batches(responses: DataFrame, keep_digits: bool = True) -> DataFrame
 
 
 def batch_requests(batches: DataFrame, keep_refused: bool = False) -> DataFrame:
-    """One row per ``request`` of an accepted batch, with its ``position`` there, its ``id`` and ``batch_fields``.
+    """One row per ``request`` of an accepted batch, with its ``position`` there, ``key``, ``id`` and ``batch_fields``.
 
     Requests are shared between tasks before they are decoded, because one batch can hold a large part of them. With
     ``keep_refused``, a batch that gives no requests keeps one row, whose position is null.
@@ -103,7 +104,8 @@ def batch_requests(batches: DataFrame, keep_refused: bool = False) -> DataFrame:
         "batch_fields",
         explode(json.objects(accepted, "$.lote.solicitacoes.solicitacao")).alias("position", "request"),
     )
-    return spread(requests, "response_id", "position").withColumn("id", uuid5(request_key(F.col("request"))))
+    keyed = with_computed(spread(requests, "response_id", "position"), key=request_key(F.col("request")))
+    return keyed.withColumn("id", uuid5(F.col("key")))
 
 
 def request_exams(requests: DataFrame) -> DataFrame:

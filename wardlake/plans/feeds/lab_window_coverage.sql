@@ -3,7 +3,8 @@ WITH grid AS (
     FROM range(TIMESTAMP '2025-12-22', TIMESTAMP '2026-02-10', INTERVAL 90 MINUTE) AS windows(window_start)
 ), batches AS (
     SELECT range_start AS window_start, area,
-           coalesce(len(json_keys(doc, '$.lote')) > 0 AND coalesce(doc ->> '$.lote.status', '200') IN ('200', '501'), false) AS ok
+           coalesce(len(json_keys(doc, '$.lote')) > 0 AND coalesce(doc ->> '$.lote.status', '200') IN ('200', '501'),
+               false) AS ok
     FROM {{_documents}}
     WHERE feed = 'lab'
 )

@@ -11,7 +11,8 @@ WITH responses AS (
     WHERE page_no = 1 AND (kind = 'ARRAY' OR announced <= (
         SELECT count(kind) FROM pages WHERE call_id = opening.call_id AND page_no BETWEEN 1 AND opening.announced))
 ), grid AS (
-    SELECT DISTINCT endpoint, unnest(range(DATE '2022-01-01', DATE '2027-01-01', INTERVAL 1 MONTH)) AS month FROM responses
+    SELECT DISTINCT endpoint, unnest(range(DATE '2022-01-01', DATE '2027-01-01', INTERVAL 1 MONTH)) AS month
+        FROM responses
 )
 SELECT grid.endpoint, strftime(month, '%m/%Y') AS period, count(DISTINCT call_id) AS calls,
        count(DISTINCT call_id) FILTER (call_id IN (SELECT call_id FROM complete)) AS complete_calls,

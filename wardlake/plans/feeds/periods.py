@@ -31,7 +31,9 @@ def period_label(day: Column) -> Column:
 
 def result_pages(responses: DataFrame) -> DataFrame:
     """The newest status-200 response of each call and page, if it holds a ``result``."""
-    tries = responses.where(answered()).select("call_id", "page_no", "endpoint", "range_start", *NEWEST, "status_code", "body")
+    tries = responses.where(answered()).select(
+        "call_id", "page_no", "endpoint", "range_start", *NEWEST, "status_code", "body"
+    )
     pages = with_document(latest(tries, ["call_id", "page_no"], NEWEST), keep_digits=True)
     pages = with_computed(pages, result=json.at("document", "$.resultado"))
     return pages.where(F.col("result").isNotNull() & ~F.is_variant_null("result")).select(
@@ -83,7 +85,9 @@ def page_items(pages: DataFrame) -> DataFrame:
     )
     in_register = F.col("endpoint") == REGISTER_ENDPOINT
     cleaned = with_computed(items.where(in_register), names=renamed(F.map_keys("fields")))
-    content = let(F.map_values("fields"), lambda texts: F.sort_array(F.map_entries(named_values(F.col("names"), texts))))
+    content = let(
+        F.map_values("fields"), lambda texts: F.sort_array(F.map_entries(named_values(F.col("names"), texts)))
+    )
     firsts = (
         cleaned.groupBy("call_id", content.alias("content"))
         .agg(F.min(F.struct("leg", "page_no", "position", "endpoint", "period")).alias("first"))
@@ -134,7 +138,7 @@ def complete_calls(pages: DataFrame) -> DataFrame:
 
 
 def period_coverage(spark: SparkSession, data_dir: str, *, years: int = 5, now: datetime = TRIAL_TIME) -> DataFrame:
-    """For every endpoint and month of the last years, the extracts tried and those that arrived with all their pages."""
+    """For every endpoint and month of the last years, the extracts tried and those that arrived whole."""
     responses = read_feed(spark, data_dir, "period")
     calls = responses.select("endpoint", period_label(F.col("range_start")).alias("period"), "call_id").distinct()
     complete = complete_calls(result_pages(responses)).withColumn("complete", F.lit(True))
@@ -143,7 +147,9 @@ def period_coverage(spark: SparkSession, data_dir: str, *, years: int = 5, now:
         .groupBy("endpoint", "period")
         .agg(F.count("*").alias("calls"), F.count("complete").alias("complete_calls"))
     )
-    months = F.sequence(F.lit(date(now.year - years + 1, 1, 1)), F.lit(date(now.year, 12, 1)), F.expr("interval 1 month"))
+    months = F.sequence(
+        F.lit(date(now.year - years + 1, 1, 1)), F.lit(date(now.year, 12, 1)), F.expr("interval 1 month")
+    )
     due = F.col("month") <= reporting_month(now.date(), GRACE_DAYS)
     return (
         responses.select("endpoint")

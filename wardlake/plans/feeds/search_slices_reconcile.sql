@@ -8,7 +8,8 @@ WITH pages AS (
     SELECT call_id, count(page_no) AS pages, coalesce(sum(hits), 0)::BIGINT AS received,
            max(TRY_CAST(doc ->> '$.hits.total.value' AS BIGINT))
                FILTER (page_no = 1 AND (doc ->> '$.hits.total.relation') = 'eq') AS reported,
-           bool_or(TRY_CAST(doc ->> '$._shards.failed' AS INT) > 0 OR TRY_CAST(doc ->> '$._shards.skipped' AS INT) > 0) AS partial
+           bool_or(TRY_CAST(doc ->> '$._shards.failed' AS INT) > 0
+               OR TRY_CAST(doc ->> '$._shards.skipped' AS INT) > 0) AS partial
     FROM (SELECT DISTINCT call_id FROM api_responses WHERE feed = 'search') LEFT JOIN pages USING (call_id)
     GROUP BY ALL
 )

@@ -98,8 +98,12 @@ def extraction_rates(log: DataFrame) -> DataFrame:
 def failed_requests(log: DataFrame) -> DataFrame:
     """The failures of each endpoint and day, numbered by area and time."""
     failures = log.where(~F.col("success")).drop("success")
-    numbered = with_position(failures, ["endpoint", "target_date"], [F.asc_nulls_last("area"), "fetched_at", "response_id"])
-    return numbered.select("response_id", "endpoint", "target_date", "position", "area", "id_cnes", "fetched_at", "result")
+    numbered = with_position(
+        failures, ["endpoint", "target_date"], [F.asc_nulls_last("area"), "fetched_at", "response_id"]
+    )
+    return numbered.select(
+        "response_id", "endpoint", "target_date", "position", "area", "id_cnes", "fetched_at", "result"
+    )
 
 
 def unit_api_load(
@@ -130,7 +134,9 @@ def unit_api_load(
     table = run.table("units", "envelopes", ROUTED_FOLDERS)
     stored, _ = concurrently(spark, lambda: run.append(table, envelopes(requests)), account_for_requests)
     fields = json.scalars(json.parse(F.col("data"), keep_digits=True)).alias("fields")
-    return stored.select("response_id", "position", "target_table", "source_ap", "source_cnes", "target_date", fields, "data")
+    return stored.select(
+        "response_id", "position", "target_table", "source_ap", "source_cnes", "target_date", fields, "data"
+    )
 
 
 def unit_extraction_rates(spark: SparkSession, data_dir: str) -> DataFrame:

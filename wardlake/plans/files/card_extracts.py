@@ -18,7 +18,10 @@ COLUMNS = ("codigo", "nome", "nota")
 def lenient_rows(files: DataFrame) -> DataFrame:
     """One row per data row. A row with too many cells cannot be trusted: it has null values and its ``bad_cells``."""
     rows = union_all(
-        csv_rows(files.where(F.col("file_path").endswith(suffix)), Dialect(separator, skip_leading_spaces=True, drop_nul=True))
+        csv_rows(
+            files.where(F.col("file_path").endswith(suffix)),
+            Dialect(separator, skip_leading_spaces=True, drop_nul=True),
+        )
         for suffix, separator in SEPARATORS.items()
     )
     bad = F.size("cells") > F.size("header")

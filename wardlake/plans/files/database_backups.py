@@ -22,18 +22,20 @@ DAILY_FOLDER, WEEKLY_FOLDER = "mysql/daily/", "mysql/weekly/"
 
 
 def named_backups(listing: DataFrame) -> DataFrame:
-    """Each backup with the ``database_name``, ``cnes`` and time (``taken``) in its name; all null if that is invalid."""
+    """Each backup with the ``database_name``, ``cnes`` and time (``taken``) in its name; null if that is invalid."""
     typed = listing.select("file_path", F.split_part("file_path", F.lit("/"), F.lit(2)).alias("backup_type"))
     name = F.lower(paths.file_name("file_path"))
     database, unit, taken = (
-        F.when(F.col("backup_type") == "units", extract(name, UNIT_BACKUP, group)).otherwise(extract(name, VACCINE_BACKUP, group))
+        F.when(F.col("backup_type") == "units", extract(name, UNIT_BACKUP, group)).otherwise(
+            extract(name, VACCINE_BACKUP, group)
+        )
         for group in (1, 2, 3)
     )
     return with_computed(typed, cnes=unit, database_name=database, taken=F.translate(taken, "_", "").cast("long"))
 
 
 def restore_plan(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Choose every unit's newest backup and the newest vaccine backup; log the plan and the files with invalid names."""
+    """Choose every unit's newest backup and the newest vaccine backup; log the plan and any invalid names."""
     run = run or Run.trial(spark)
     backups = named_backups(landed_files(spark, data_dir, "restore/", "(?:units|vaccine)/.*"))
     valid = F.col("taken").isNotNull()
@@ -45,7 +47,9 @@ def restore_plan(spark: SparkSession, data_dir: str, run: Run | None = None) ->
     )
 
     def log_plan() -> DataFrame:
-        plan = with_position(newest, ["backup_type"], ["file_path"]).withColumn("position", F.col("position").cast("int"))
+        plan = with_position(newest, ["backup_type"], ["file_path"]).withColumn(
+            "position", F.col("position").cast("int")
+        )
         return run.append(run.table("logs", "restore_plan"), plan)
 
     invalid = backups.where(~valid).select("file_path", "backup_type")
@@ -60,7 +64,9 @@ def retention_decisions(listing: DataFrame, now: datetime, keep_days: int) -> Da
     daily = listing.where(path.startswith(DAILY_FOLDER)).select(
         path,
         (F.unix_micros(instant(now)) - F.unix_micros("modified_at") > keep_days * 86_400 * 10**6).alias("expired"),
-        F.when(F.weekday(local_date("modified_at")) == 0, F.concat(F.lit(WEEKLY_FOLDER), weekly_name)).alias("weekly_path"),
+        F.when(
+            F.weekday(local_date("modified_at")) == 0, F.concat(F.lit(WEEKLY_FOLDER), weekly_name)
+        ).alias("weekly_path"),
     )
     weekly = listing.where(path.startswith(WEEKLY_FOLDER)).select(path.alias("copy"))
     # Dumps of other weekdays look for their own path, which is no weekly one, instead of piling up under null.
@@ -68,7 +74,9 @@ def retention_decisions(listing: DataFrame, now: datetime, keep_days: int) -> Da
     return joined.withColumn("needs_copy", F.col("weekly_path").isNotNull() & F.col("copy").isNull()).drop("copy")
 
 
-def backup_retention_plan(spark: SparkSession, data_dir: str, run: Run | None = None, *, keep_days: int = 90) -> DataFrame:
+def backup_retention_plan(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, keep_days: int = 90
+) -> DataFrame:
     """Write down which daily database dumps have expired and which still need their weekly copy."""
     run = run or Run.trial(spark)
     plan = retention_decisions(landed_files(spark, data_dir, "mysql/"), run.now, keep_days)

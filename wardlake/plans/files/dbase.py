@@ -17,7 +17,7 @@ from wardlake.sources.files import landed_files
 
 
 def csv_targets(files: DataFrame) -> DataFrame:
-    """Each file's ``target_path``: its own folder and stem. Of files that differ only in extension, the later keep it."""
+    """Each file's ``target_path``: its own folder and stem. Where that is taken, it keeps its extension too."""
     stems = files.select("file_path", paths.without_extension("file_path").alias("stem"))
     owners = stems.groupBy("stem").agg(F.min("file_path").alias("owner"))
     name = F.when(F.col("file_path") == F.col("owner"), F.col("stem")).otherwise(F.col("file_path"))
@@ -33,7 +33,9 @@ def convert_to_csv(run: Run, files: DataFrame) -> DataFrame:
         lambda: materialize(dbase_records(described)),
         lambda: materialize(headers.join(csv_targets(files), "file_path")),
     )
-    lines = records.select("file_path", F.col("record_no").alias("line_no"), COMMA.line(F.map_values("fields")).alias("line"))
+    lines = records.select(
+        "file_path", F.col("record_no").alias("line_no"), COMMA.line(F.map_values("fields")).alias("line")
+    )
     lines = lines.join(headers.select("file_path", "target_path"), "file_path").select("target_path", "line_no", "line")
     lines = lines.union(headers.dropna(subset="names").select("target_path", F.lit(0), COMMA.line(F.col("names"))))
     concurrently(

@@ -70,7 +70,7 @@ def load_record_backups(run: Run, files: DataFrame, tables: Sequence[str] = RECO
 
 
 def load_dump_backups(run: Run, files: DataFrame, tables: Sequence[str] = DUMP_TABLES) -> DataFrame:
-    """Append the wanted tables of SQL dump backups, log unreadable archives and rejected statements, return the rows."""
+    """Append the wanted tables of dump backups, log unreadable archives and rejected statements, return the rows."""
     with scratch_folder(run.spark, "unpacked") as scratch:
         members = materialize(tar_members(_archives(files, "sql"), scratch, [DUMP_MEMBER]))
         dumps = members.select("file_path", "location", "size_bytes", _unit("sql").alias("cnes")).dropna()
@@ -99,7 +99,7 @@ def legacy_dump_load(
 
 
 def newest_backups(listing: DataFrame) -> DataFrame:
-    """The ``file_path`` with the latest time in its name per ``folder``, ``cnes`` and ``kind``; the smallest on ties."""
+    """Per ``folder``, ``cnes`` and ``kind``, the smallest ``file_path`` with the latest time in its name."""
     name = r"^backups/([^/]+)/hosp[^/]*?-(\d++)-(sql|openbase)-(\d\d)-(\d\d)-(\d{4})-(\d\d)h(\d\d)m[^/]*\z"
     folder, unit, kind = (F.regexp_extract("file_path", name, group) for group in (1, 2, 3))
     named = listing.select("file_path").where(F.col("file_path").rlike(name))
@@ -143,7 +143,9 @@ def monthly_backups_load(
 ) -> DataFrame:
     """The scheduled form of ``latest_backups_load``: by default this month's folder, or last month's through day 6."""
     run = run or Run.trial(spark)
-    return latest_backups_load(spark, data_dir, run, folders=folders or [f"{reporting_month(run.today, GRACE_DAYS):%Y-%m}"])
+    return latest_backups_load(
+        spark, data_dir, run, folders=folders or [f"{reporting_month(run.today, GRACE_DAYS):%Y-%m}"]
+    )
 
 
 def fixed_width_scan(spark: SparkSession, data_dir: str, *, folder: str = "unpacked/") -> DataFrame:

@@ -42,11 +42,13 @@ def file_inventory(
 ) -> DataFrame:
     """List the files of a folder that match a pattern, such as ``*.csv``, and were modified on a range of UTC dates."""
     recent = modified_between(resolve_date(first, now.date()), resolve_date(last, now.date()))
-    return described_files(landed_files(spark, data_dir, folder).where(recent & matches_glob(F.col("file_path"), pattern)))
+    return described_files(
+        landed_files(spark, data_dir, folder).where(recent & matches_glob(F.col("file_path"), pattern))
+    )
 
 
 def partition_folder(path: Column, level: str, day: date | None = None) -> Column:
-    """The ``day`` or ``month`` folder for a given day, or else for the first date in a path; null if that is not real."""
+    """The ``day`` or ``month`` folder for a given day, or else for the first date in a path, if it is real."""
     if level == "day":
         named, folder = F.regexp_extract(path, r"\d{4}-\d\d-\d\d", 0), day_folder
     elif level == "month":
@@ -73,7 +75,9 @@ def files_partition_by_name(
     path, day = F.col("file_path"), day and resolve_date(day, run.today)
     files = landed_files(spark, data_dir).where(path.endswith(suffix) & F.col("payload").isNotNull())
     folders = F.create_map(*(part for level in levels for part in (F.lit(level), partition_folder(path, level, day))))
-    placements = spread(files, "file_path").select(path, F.explode(folders).alias("level", "partition_folder"), "payload")
+    placements = spread(files, "file_path").select(
+        path, F.explode(folders).alias("level", "partition_folder"), "payload"
+    )
     slash = F.lit("/")
     target = F.concat("level", slash, "partition_folder", slash, F.sha1(path), F.lit("-"), paths.file_name(path))
     copied = write_files(placements.withColumn("target_path", target), run.path("partitioned"))

@@ -1,4 +1,4 @@
-"""Who gets each report: every report's book has a sheet ``destinatarios`` with ``email``, ``tipo`` and ``recebe_erro``."""
+"""Who gets each report. Its book has a sheet ``destinatarios`` with ``email``, ``tipo`` and ``recebe_erro``."""
 
 from __future__ import annotations
 
@@ -19,12 +19,14 @@ KINDS = ("to", "cc", "bcc")
 
 def _recipient(row_no: Column, email: Column, kind: Column, gets_errors: Column) -> Column:
     """A recipient, or null if the address cannot be one."""
-    fields = F.struct(row_no.alias("row_no"), trim(email).alias("email"), kind.alias("kind"), gets_errors.alias("errors"))
+    fields = F.struct(
+        row_no.alias("row_no"), trim(email).alias("email"), kind.alias("kind"), gets_errors.alias("errors")
+    )
     return F.when(email.contains("@"), fields)
 
 
 def sheet_recipients(files: DataFrame) -> DataFrame:
-    """Each ``book`` with its ``recipients`` in sheet order. A list is never larger than the one file that it is from."""
+    """Each ``book`` with its ``recipients`` in sheet order. A list is never larger than its own sheet."""
     kind, gets_errors = F.lower(trim(cell("tipo"))), F.lower(trim(cell("recebe_erro"))) == "true"
     listed = F.collect_list(_recipient(F.col("row_no"), cell("email"), kind, gets_errors))
     return csv_rows(files, COMMA, keep_empty_files=True).groupBy("book").agg(F.sort_array(listed).alias("recipients"))
@@ -37,7 +39,9 @@ def address_lists(books: DataFrame) -> DataFrame:
         wanted = F.filter("recipients", lambda one: (one["kind"] == kind) & (one["errors"] | ~F.col("error_mode")))
         return wanted["email"].alias(f"{kind}_addresses")
 
-    lists = books.withColumn("error_mode", F.explode(F.lit([False, True]))).select("book", "error_mode", *map(addresses, KINDS))
+    lists = books.withColumn("error_mode", F.explode(F.lit([False, True]))).select(
+        "book", "error_mode", *map(addresses, KINDS)
+    )
     return lists.withColumn("usable", F.size(F.concat(*(f"{kind}_addresses" for kind in KINDS))) > 0)
 
 

@@ -31,7 +31,9 @@ def export_month(path: Column | str, default: date) -> Column:
 def member_envelopes(members: DataFrame, month: Column) -> DataFrame:
     """One JSON text per row of the archives' CSV members, with the table that it belongs to and its month."""
     table = renamed(F.array(paths.stem("member_name")), safe_names)[0]
-    tables = members.select("file_path", "member_name", table.alias("target_table"), month.alias(DAY), "rows_before", "payload")
+    tables = members.select(
+        "file_path", "member_name", table.alias("target_table"), month.alias(DAY), "rows_before", "payload"
+    )
     return csv_rows(tables, COMMA, rename=lambda header: renamed(header, _envelope_names)).select(
         "file_path",
         "member_name",
@@ -56,7 +58,9 @@ def registry_export_load(
     names. Unreadable archives are logged. Return the stored envelopes, parsed.
     """
     run = run or Run.trial(spark)
-    chosen = landed_files(spark, data_dir, "registry/", r"(?i).*\.zip").where(matches_glob(F.col("file_path"), archives))
+    chosen = landed_files(spark, data_dir, "registry/", r"(?i).*\.zip").where(
+        matches_glob(F.col("file_path"), archives)
+    )
     members = materialize(zip_members(chosen, ".csv", pieces=COMMA.pieces))
     unreadable = F.col("error").isNotNull()
     month = F.lit(complete_date(reference_date)) if reference_date else export_month("file_path", run.today)

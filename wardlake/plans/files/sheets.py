@@ -34,7 +34,26 @@ def checked_sheets(files: DataFrame) -> DataFrame:
         .when(F.size(F.array_distinct(names)) < F.size(names), "clashing column names")
     )
     headers = files.select("file_path", "book", "sheet", COMMA.header(F.col("payload")).alias("header"))
-    return with_computed(headers, names=renamed("header", lower_safe_names)).withColumn("refusal", refusal).drop("header")
+    return (
+        with_computed(headers, names=renamed("header", lower_safe_names)).withColumn("refusal", refusal).drop("header")
+    )
+
+
+def table_lines(files: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The lines of each sheet's table: its clean names, then its rows with exactly one cell per name."""
+    contents = files.select("file_path", "payload").join(sheets.select("file_path", "target_path"), "file_path")
+    in_columns = F.transform("header", lambda _, at: F.get("cells", at))
+    rows = csv_rows(contents, COMMA).select("target_path", "row_no", SEMICOLON.line(in_columns))
+    headers = sheets.select("target_path", F.lit(0), SEMICOLON.line(F.col("names")))
+    return rows.union(headers).toDF("target_path", "line_no", "line")
+
+
+def stored_rows(sheets: DataFrame, root: str) -> DataFrame:
+    """Read sheets' tables back. A list of paths is tiny next to the files that it names, so it is shared out first."""
+    listing = sheets.repartition(sheets.sparkSession.sparkContext.defaultParallelism, "file_path")
+    tables = listing.select("file_path", "book", "sheet", file_content(root, "target_path").alias("payload"))
+    fields = F.map_from_arrays("header", "cells")
+    return csv_rows(tables, SEMICOLON).select("book", "sheet", "row_no", fields.alias("fields"))
 
 
 def sheets_load(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -46,19 +65,12 @@ def sheets_load(spark: SparkSession, data_dir: str, run: Run | None = None) -> D
     files, root = sheet_files(spark, data_dir), run.path("sheets")
     sheets, refused = materialize(checked_sheets(files)), F.col("refusal").isNotNull()
     accepted = sheets.where(~refused).withColumn("target_path", F.concat_ws("/", "book", "sheet", F.lit("data.csv")))
-
-    rows = csv_rows(files.select("file_path", "payload").join(accepted.select("file_path", "target_path"), "file_path"), COMMA)
-    in_columns = F.transform("header", lambda _, at: F.get("cells", at))
-    records = with_computed(rows, record=in_columns).select("target_path", F.col("row_no").alias("line_no"), "record")
-    records = records.union(accepted.select("target_path", F.lit(0), "names"))
     concurrently(
         spark,
-        lambda: write_lines(records.select("target_path", "line_no", SEMICOLON.line(F.col("record")).alias("line")), root),
+        lambda: write_lines(table_lines(files, accepted), root),
         lambda: run.log("sheets_refused", sheets.where(refused).select("book", "sheet", "refusal")),
     )
-
-    stored = spread(accepted, "file_path").select("file_path", "book", "sheet", file_content(root, "target_path").alias("payload"))
-    return csv_rows(stored, SEMICOLON).select("book", "sheet", "row_no", F.map_from_arrays("header", "cells").alias("fields"))
+    return stored_rows(accepted, root)
 
 
 def column_names_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,10 +132,14 @@ def _replace_depots(run: Run, profile: str, rows: DataFrame) -> None:
 
 
 def load_snapshots(run: Run, files: DataFrame, profiles: Sequence[str]) -> list[DataFrame]:
-    """Stage each depot's newest good export of some profiles, log the rejected files, and return each profile's rows."""
+    """Stage each depot's newest good export of some profiles, log the rejected files, and return the rows."""
     files = files.where(F.col("profile").isin(*profiles))
     checked, rejected = materialize(checked_files(files, profiles)), F.col("rejection").isNotNull()
-    newest = checked.where(~rejected).groupBy("depot", "profile").agg(F.max_by("file_path", "snapshot_date").alias("file_path"))
+    newest = (
+        checked.where(~rejected)
+        .groupBy("depot", "profile")
+        .agg(F.max_by("file_path", "snapshot_date").alias("file_path"))
+    )
 
     def load(profile: str) -> DataFrame:
         rows = materialize(conformed_rows(files.join(newest, "file_path", "left_semi"), profile))

@@ -44,7 +44,9 @@ def article_pages(pages: DataFrame) -> DataFrame:
 
 def paragraphs(articles: DataFrame) -> DataFrame:
     """Each article's paragraphs in order, on one line each. A table stands as one paragraph, ``[tabela]``."""
-    parsed = articles.select("materia_id", markup.html_elements("body", text=("p",), opaque=("table",)).alias("elements"))
+    parsed = articles.select(
+        "materia_id", markup.html_elements("body", text=("p",), opaque=("table",)).alias("elements")
+    )
     is_paragraph, attributes = F.col("element.tag") == "p", F.col("element.attributes")
     centred = (attributes["align"] == "center") | attributes["style"].rlike(r"(?U)text-align\s*:\s*center")
     content = F.regexp_replace(F.replace(trim("element.text"), F.lit("\r")), "[\n\u00a0\u202f]", " ")
@@ -90,7 +92,9 @@ def sections(
     bodies = texts.withColumns(
         {
             "bloco_indice": (F.count_if(opens_block).over(in_section) - 1).cast("int"),
-            "cabecalho": F.array_join(F.collect_list(F.when(header & F.col("kept"), content)).over(whole_section), "\n"),
+            "cabecalho": F.array_join(
+                F.collect_list(F.when(header & F.col("kept"), content)).over(whole_section), "\n"
+            ),
         }
     ).where(~header & F.col("kept"))
     in_block = Window.partitionBy("materia_id", "secao_indice", "bloco_indice").orderBy("position")

@@ -51,11 +51,13 @@ def day_outcomes(contents: DataFrame) -> DataFrame:
         distinct("materia_id", F.col("state") == "failed").alias("failed_articles"),
         distinct("materia_id", F.col("state") == "skipped").alias("skipped_articles"),
     )
-    return counts.withColumn("success", (F.col("editions") > 0) & (F.col("failed_indexes") + F.col("failed_articles") == 0))
+    return counts.withColumn(
+        "success", (F.col("editions") > 0) & (F.col("failed_indexes") + F.col("failed_articles") == 0)
+    )
 
 
 def gazette_day_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide for each day whether the city gazette was fetched completely enough to publish, and show what is missing."""
+    """Decide for each day whether the city gazette is complete enough to publish, and show what is missing."""
     return day_outcomes(day_contents(read_raw(spark, data_dir, "portal_pages")))
 
 
@@ -72,7 +74,9 @@ def city_gazette_load(
     listed = contents.where(F.col("state") == "html").join(complete, "do_data", "left_semi")
 
     bodies = sections(paragraphs(article_pages(_only_keys(pages, listed, "materia_id"))))
-    rows = listed.join(bodies, "materia_id").select("do_data", "do_id", "materia_id", "secao", "titulo", *bodies.columns[1:])
+    rows = listed.join(bodies, "materia_id").select(
+        "do_data", "do_id", "materia_id", "secao", "titulo", *bodies.columns[1:]
+    )
     table = run.table("gazette", "city")
     run.land(table, rows)
     record_outcomes(run, outcomes, "do_data", CITY, F.col("success"))

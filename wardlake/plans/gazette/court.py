@@ -40,7 +40,9 @@ CASE_COLUMNS = ("processo_id", *LABELS, *DECISION, *ROLES, "voto_conselheiro")
 
 
 def _case_elements(body: Column | str) -> Column:
-    return markup.html_elements(body, ("title", "label", "p", "h5", "td", "th"), ("a", "div.row", "table", "tbody", "tr"))
+    return markup.html_elements(
+        body, ("title", "label", "p", "h5", "td", "th"), ("a", "div.row", "table", "tbody", "tr")
+    )
 
 
 def _first(elements: Column, tag: str) -> Column:
@@ -61,7 +63,8 @@ def _table_under(elements: Column, heading: str) -> Column:
 
     def next_row(row: Column) -> Column:
         return first_where(
-            elements, lambda one: (one["tag"] == "div") & (one["parent"] == row["parent"]) & (one["index"] > row["last"])
+            elements,
+            lambda one: (one["tag"] == "div") & (one["parent"] == row["parent"]) & (one["index"] > row["last"]),
         )
 
     def body_rows(table: Column) -> Column:
@@ -108,7 +111,9 @@ def resolved_cases(pages: DataFrame, wanted: DataFrame | None = None) -> DataFra
         searched=F.coalesce(title.endswith(SEARCH_TITLE), F.lit(False)),
         link=link["attributes"]["href"],
     )
-    answers = with_computed(answers, ctid=extract(F.when(searched, F.col("link")).otherwise(F.col("url")), r"(?i)ctid=(\d*)"))
+    answers = with_computed(
+        answers, ctid=extract(F.when(searched, F.col("link")).otherwise(F.col("url")), r"(?i)ctid=(\d*)")
+    )
 
     def by_ctid(kind: str) -> DataFrame:
         return _fetched(pages, kind).select(F.col("page_key").alias("ctid"), F.struct("fetch_id", "body").alias(kind))
@@ -163,7 +168,9 @@ def stage_cases(run: Run, pages: DataFrame, wanted: DataFrame | None = None) ->
         wanted = pages.where(F.col("page_kind") == "case").select(F.col("page_key").alias("processo_id")).distinct()
     unfetched = wanted.join(extracted, "processo_id", "left_anti").select("processo_id", F.lit("not fetched"))
     problems = extracted.select("processo_id", "problem").dropna().union(unfetched)
-    concurrently(run.spark, lambda: run.land(_cases_table(run), cases), lambda: run.log("court_case_problems", problems))
+    concurrently(
+        run.spark, lambda: run.land(_cases_table(run), cases), lambda: run.log("court_case_problems", problems)
+    )
     return cases
 
 

@@ -47,7 +47,12 @@ def digest_days(entries: DataFrame, ledger: DataFrame, days: Sequence[date] = ()
 def digest_items(kept: DataFrame, cases: DataFrame) -> DataFrame:
     """Kept entries with their links, numbered alphabetically under each day's headings, and formatted."""
     linked = with_vote_links(kept, cases).select(
-        "entry_id", "data_publicacao", "edition", "heading", "failed_family", F.concat("content", "link_html").alias("text")
+        "entry_id",
+        "data_publicacao",
+        "edition",
+        "heading",
+        "failed_family",
+        F.concat("content", "link_html").alias("text"),
     )
     numbered = with_position(linked, ["data_publicacao", "heading"], [F.lower("text"), "entry_id"], "heading_entries")
     return numbered.select(
@@ -63,7 +68,7 @@ def digest_items(kept: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def digest_lines(items: DataFrame, day_status: DataFrame) -> DataFrame:
-    """The HTML of each day, one ``line`` per item after an opening line, in the order of ``heading`` and ``position``."""
+    """Each day's HTML, an opening ``line`` and one per item, in the order of ``heading`` and ``position``."""
     day = F.col("data_publicacao").alias("day")
     section = F.format_string("<h2>%s (%d)</h2><ul>", escape_html("heading"), "heading_entries")
     item = F.concat_ws(
@@ -100,7 +105,9 @@ def publish_digest(
         lambda: staged_cases(run) if pages is None else stage_cases(run, pages, cited_numbers(entries)),
     )
     items = materialize(digest_items(kept_entries(entries, day_status.where(_any_gazette())), cases))
-    write_daily_documents(digest_lines(items, day_status), run.path("reports", "gazette_digest"), ["heading", "position"])
+    write_daily_documents(
+        digest_lines(items, day_status), run.path("reports", "gazette_digest"), ["heading", "position"]
+    )
     return items
 
 
@@ -114,5 +121,7 @@ def gazette_digest(
 ) -> DataFrame:
     """Build the digest of some days, or of all. A restart can pass ``reuse_cases`` to skip extracting court cases."""
     run = run or Run.trial(spark)
-    entries, ledger, pages = (read_raw(spark, data_dir, name) for name in ("digest_entries", "status_ledger", "portal_pages"))
+    entries, ledger, pages = (
+        read_raw(spark, data_dir, name) for name in ("digest_entries", "status_ledger", "portal_pages")
+    )
     return publish_digest(run, entries, ledger, None if reuse_cases else pages, resolve_days(days, run.today))

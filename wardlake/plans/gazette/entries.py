@@ -78,7 +78,12 @@ def kept_entries(entries: DataFrame, day_status: DataFrame) -> DataFrame:
 
 def cited_numbers(entries: DataFrame) -> DataFrame:
     """The distinct ``processo_id`` that some entries cite."""
-    return with_computed(entries.select("voto").dropna(), processo_id=case_number("voto")).select("processo_id").dropna().distinct()
+    return (
+        with_computed(entries.select("voto").dropna(), processo_id=case_number("voto"))
+        .select("processo_id")
+        .dropna()
+        .distinct()
+    )
 
 
 def with_vote_links(entries: DataFrame, cases: DataFrame) -> DataFrame:

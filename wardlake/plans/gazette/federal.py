@@ -100,9 +100,16 @@ def federal_gazette_load(
         run.land(run.table("gazette", "federal"), loaded)
         tried = listed_days(spark, days) if days else archives.select(archive_day().alias("day"))
         found = loaded.select(archive_day().alias("day"), "id")
-        outcomes = tried.unionByName(found, allowMissingColumns=True).dropna(subset="day").groupBy("day").agg(F.count("id").alias("acts"))
+        outcomes = (
+            tried.unionByName(found, allowMissingColumns=True)
+            .dropna(subset="day")
+            .groupBy("day")
+            .agg(F.count("id").alias("acts"))
+        )
         record_outcomes(run, outcomes, "day", LEDGER_TYPE, F.col("acts") > 0)
 
     problems = parsed.where(~good).select("file_path", "member_name", "problem")
     concurrently(spark, publish, lambda: run.log("federal_gazette_problems", problems))
-    return loaded.select("file_path", "member_name", *ATTRIBUTES, "title", "text_title", "act_text", "signatures", "roles")
+    return loaded.select(
+        "file_path", "member_name", *ATTRIBUTES, "title", "text_title", "act_text", "signatures", "roles"
+    )

@@ -35,11 +35,15 @@ def tokens(text: Column | str) -> Column:
 
 def train(entries: DataFrame) -> DataFrame:
     """Learn the weights from entries with ``content_email`` and ``label``."""
-    counts = materialize(entries.select("label", F.explode(tokens("content_email")).alias("token")).groupBy("label", "token").count())
+    counts = materialize(
+        entries.select("label", F.explode(tokens("content_email")).alias("token")).groupBy("label", "token").count()
+    )
     in_label = counts.groupBy("label").agg(F.sum("count").alias("in_label"))
     of_token = counts.groupBy("token").agg(F.sum("count").alias("of_token"))
     lift = (F.col("count") / F.col("in_label")) / (F.col("of_token") / counts.agg(F.sum("count")).scalar())
-    weight = F.when(F.col("token") == PRIOR_TOKEN, F.log("count")).otherwise(F.log1p(lift * OWN_SHARE / (1 - OWN_SHARE)))
+    weight = F.when(F.col("token") == PRIOR_TOKEN, F.log("count")).otherwise(
+        F.log1p(lift * OWN_SHARE / (1 - OWN_SHARE))
+    )
     joined = counts.join(in_label, "label").join(of_token, "token")
     return joined.select("token", "label", (weight * WEIGHT_SCALE).cast("long").alias("weight"))
 

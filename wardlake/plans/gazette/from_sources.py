@@ -70,7 +70,9 @@ def is_relevant(subjects: Sequence[str]) -> Column:
 
 def relevant_entries(paragraphs: DataFrame, acts: DataFrame, subjects: Sequence[str] = SUBJECTS) -> DataFrame:
     """Digest entries, in the shape of ``digest_entries``. Editions count days from the start of the lake's history."""
-    candidates = city_candidates(paragraphs).withColumn("voto", case_number(F.regexp_replace("content_email", WRITTEN_DATE, "")))
+    candidates = city_candidates(paragraphs).withColumn(
+        "voto", case_number(F.regexp_replace("content_email", WRITTEN_DATE, ""))
+    )
     relevant = candidates.unionByName(federal_candidates(acts), allowMissingColumns=True).where(is_relevant(subjects))
     numbered = with_position(relevant.drop("issuer"), [], ["data_publicacao", "fonte", "link", "content_email"])
     edition = F.datediff("data_publicacao", F.lit(HISTORY_START)) + 1

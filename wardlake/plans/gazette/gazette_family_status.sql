@@ -6,5 +6,6 @@ SELECT grid.data_publicacao, family, count(*) FILTER (extracao_sucesso) AS succe
        count(*) FILTER (NOT extracao_sucesso) AS failed, succeeded > 0 AND failed = 0 AS ok
 FROM grid
 LEFT JOIN {{latest_extraction_status}} AS latest
-       ON latest.data_publicacao = grid.data_publicacao AND starts_with(lower(trim(tipo_diario, {{_white_space}})), family)
+       ON latest.data_publicacao = grid.data_publicacao
+           AND starts_with(lower(trim(tipo_diario, {{_white_space}})), family)
 GROUP BY grid.data_publicacao, family

@@ -34,7 +34,9 @@ def day_editions(pages: DataFrame) -> DataFrame:
     """The distinct ``do_data`` and ``do_id`` of all searches for editions. A fruitless search gives a null id."""
     searches = pages.where(F.col("page_kind") == "editions").withColumn("do_data", iso_date(F.col("page_key")))
     buckets = F.explode_outer(json.elements("document", "$.aggregations.Edicoes.buckets"))
-    found = with_document(searches.dropna(subset="do_data"), keep_digits=True).select("do_data", buckets.alias("bucket"))
+    found = with_document(searches.dropna(subset="do_data"), keep_digits=True).select(
+        "do_data", buckets.alias("bucket")
+    )
     return found.select("do_data", json.text("bucket", "$.key").alias("do_id")).distinct()
 
 

@@ -33,7 +33,9 @@ def latest_outcomes(ledger: DataFrame) -> DataFrame:
     """The newest outcome per day and gazette type. At the same moment, a failure wins, and any outcome beats none."""
     newest = F.max(F.struct("updated_at", (~F.col("extracao_sucesso")).alias("failed")))
     return ledger.groupBy("data_publicacao", "tipo_diario").agg(
-        (~newest["failed"]).alias("extracao_sucesso"), newest["updated_at"].alias("updated_at"), F.count("*").alias("tries")
+        (~newest["failed"]).alias("extracao_sucesso"),
+        newest["updated_at"].alias("updated_at"),
+        F.count("*").alias("tries"),
     )
 
 
@@ -61,4 +63,6 @@ def latest_extraction_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def gazette_family_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, whether the federal gazette and the city gazette were each extracted in full."""
     days = family_outcomes(read_raw(spark, data_dir, "status_ledger"), read_raw(spark, data_dir, "digest_entries"))
-    return days.unpivot("data_publicacao", FAMILIES, "family", "outcome").select("data_publicacao", "family", "outcome.*")
+    return days.unpivot("data_publicacao", FAMILIES, "family", "outcome").select(
+        "data_publicacao", "family", "outcome.*"
+    )

@@ -1,5 +1,6 @@
 SELECT endpoint AS table_id, doc,
-       TRY_CAST(coalesce(doc ->> 'modified', doc ->> 'created') AS TIMESTAMPTZ) AT TIME ZONE 'America/Sao_Paulo' AS last_updated,
+       TRY_CAST(coalesce(doc ->> 'modified', doc ->> 'created') AS TIMESTAMPTZ) AT TIME ZONE 'America/Sao_Paulo'
+           AS last_updated,
        coalesce(last_updated::DATE = DATE '2026-02-10', false) AS fresh
 FROM {{_documents}}
 WHERE feed = 'catalog' AND json_type(doc) = 'OBJECT'

@@ -10,5 +10,6 @@ WITH quotes AS (
     UNION SELECT DATE '2026-02-10'
 )
 SELECT day, coalesce(quote::DOUBLE, 5.0) AS rate, coalesce(endpoint, 'default') AS rate_source
-FROM days LEFT JOIN quotes ON (endpoint = 'primary' AND quoted_on = day - 1) OR (endpoint = 'secondary' AND quoted_on <= day)
+FROM days LEFT JOIN quotes ON (endpoint = 'primary' AND quoted_on = day - 1)
+    OR (endpoint = 'secondary' AND quoted_on <= day)
 QUALIFY row_number() OVER (PARTITION BY day ORDER BY endpoint, quoted_on DESC, fetched_at DESC, response_id DESC) = 1

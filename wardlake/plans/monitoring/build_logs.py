@@ -26,7 +26,9 @@ DEPRECATION = r"\[WARNING\]\[[A-Za-z]+Deprecation\]:"
 def log_records(files: DataFrame) -> DataFrame:
     """One row per record, with its time to the hundredth of a second, its level and its message without colours."""
     pieces = F.posexplode(F.split(utf8_dropping_invalid(F.col("payload")), RECORD_START))
-    records = spread(files.select("file_path", "payload"), "file_path").select("file_path", pieces.alias("record_no", "record"))
+    records = spread(files.select("file_path", "payload"), "file_path").select(
+        "file_path", pieces.alias("record_no", "record")
+    )
     return with_computed(records.where(F.col("record_no") > 0), rest=trim(F.substr("record", F.lit(16)))).select(
         "file_path",
         F.col("record_no").cast("long"),
@@ -39,7 +41,9 @@ def log_records(files: DataFrame) -> DataFrame:
 def lines_worth_reading(records: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
     """The records of some levels as plain lines. The main thread loses its prefix, and a worker's becomes a dash."""
     unprefixed = trim(F.regexp_replace("message", r"^(?:\[MainThread\]:)?(?:\[ThreadPool\]:)?", ""))
-    texts = with_computed(records.where(F.col("level").isin(*levels)), text=F.regexp_replace(unprefixed, r"^\[Thread-\d+ \(?\]:", "-"))
+    texts = with_computed(
+        records.where(F.col("level").isin(*levels)), text=F.regexp_replace(unprefixed, r"^\[Thread-\d+ \(?\]:", "-")
+    )
     noise = F.col("text").rlike(rf"^(?:\z|(?i:{'|'.join(CHATTER)})|{DEPRECATION})")
     line = F.concat("log_time", F.lit(" ["), F.rpad("level", 5, " "), F.lit("]   "), "text")
     return texts.where(~noise).select("file_path", "record_no", line.alias("line"))

@@ -49,7 +49,9 @@ def findings(results: DataFrame, teams: Sequence[str] = TEAMS) -> DataFrame:
         (~owned).alias("unowned"),
         summary.alias("summary"),
     )
-    order = [F.array_position(F.lit(list(REPORTED)), status), *map(F.desc, ("owner", "model_name", "summary", "unowned"))]
+    order = [
+        F.array_position(F.lit(list(REPORTED)), status), *map(F.desc, ("owner", "model_name", "summary", "unowned"))
+    ]
     return with_position(rows, ["build_id"], order).select("build_id", F.col("position").cast("int"), *rows.columns[1:])
 
 
@@ -58,11 +60,15 @@ def build_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts(read_raw(spark, data_dir, "model_results"))
 
 
-def build_report(spark: SparkSession, data_dir: str, run: Run | None = None, *, teams: Sequence[str] = TEAMS) -> DataFrame:
+def build_report(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, teams: Sequence[str] = TEAMS
+) -> DataFrame:
     """Write every build's verdict, and list each build's failures, errors and warnings with their owners."""
     run = run or Run.trial(spark)
     results = read_raw(spark, data_dir, "model_results")
     found, written = concurrently(
-        spark, lambda: findings(results, teams), lambda: run.append(run.table("reports", "build_verdicts"), verdicts(results))
+        spark,
+        lambda: findings(results, teams),
+        lambda: run.append(run.table("reports", "build_verdicts"), verdicts(results)),
     )
     return found.join(written.select("build_id", "build_failed"), "build_id")

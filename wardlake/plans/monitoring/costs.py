@@ -36,8 +36,12 @@ def with_rates(days: DataFrame, day: str, responses: DataFrame, default_rate: fl
     primary = F.col("endpoint") == "primary"
     answers = with_computed(
         with_document(responses.where(answered() & F.col("endpoint").isin("primary", "secondary"))),
-        quoted_on=F.when(primary, F.col("range_start").cast("date")).otherwise(iso_date(json.text("document", "$.date"))),
-        quote=F.when(primary, json.number("document", "$.value[0].cotacaoCompra")).otherwise(json.number("document", "$.usd.brl")),
+        quoted_on=F.when(primary, F.col("range_start").cast("date")).otherwise(
+            iso_date(json.text("document", "$.date"))
+        ),
+        quote=F.when(primary, json.number("document", "$.value[0].cotacaoCompra")).otherwise(
+            json.number("document", "$.usd.brl")
+        ),
     )
     quotes = (
         answers.dropna(subset=["quoted_on", "quote"])
@@ -116,7 +120,9 @@ def expensive_jobs_report(
 
 def build_spending(results: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each build's ``end``, and the number and dollar cost of the build tool's jobs in its time and datasets."""
-    builds = results.groupBy("build_id").agg(F.min("build_started").alias("start"), F.max("build_finished").alias("end"))
+    builds = results.groupBy("build_id").agg(
+        F.min("build_started").alias("start"), F.max("build_finished").alias("end")
+    )
     intervals = results.select("build_id", "dataset_id").distinct().join(builds, "build_id")
     factor = F.map_from_arrays(F.lit(list(PRICE_FACTORS)), F.lit(list(PRICE_FACTORS.values())))[F.col("statement_type")]
     billed = jobs.where(F.col("query_text").startswith(BUILD_QUERY_PREFIX)).select(
@@ -127,7 +133,9 @@ def build_spending(results: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     totals = interval_totals(intervals, billed, "dataset_id", "build_id", ["jobs", "priced_bytes"])
     dollars = F.zeroifnull("priced_bytes").cast("double") * (DOLLARS_PER_TIB / 2**40)
-    return builds.join(totals, "build_id", "left").select("build_id", "end", F.zeroifnull("jobs").alias("jobs"), dollars.alias("cost_usd"))
+    return builds.join(totals, "build_id", "left").select(
+        "build_id", "end", F.zeroifnull("jobs").alias("jobs"), dollars.alias("cost_usd")
+    )
 
 
 def build_cost(spark: SparkSession, data_dir: str, *, default_rate: float = DEFAULT_RATE) -> DataFrame:

@@ -50,7 +50,9 @@ def table_freshness_report(spark: SparkSession, data_dir: str, run: Run | None =
     run = run or Run.trial(spark)
     tables = materialize(catalog_tables(read_feed(spark, data_dir, "catalog"), run.today))
     stale = F.count_if(~F.col("fresh"))
-    headline = tables.agg(F.when(stale == 0, "all clear").otherwise("stale tables").alias("notice"), stale.alias("stale_tables"))
+    headline = tables.agg(
+        F.when(stale == 0, "all clear").otherwise("stale tables").alias("notice"), stale.alias("stale_tables")
+    )
     run.deliver("table_freshness", headline.unionByName(affected_consumers(tables), allowMissingColumns=True))
     affected = F.when(F.col("fresh"), F.array()).otherwise(F.col("consumers"))
     return tables.select("table_id", "last_updated", "fresh", affected.alias("affected_projects"))
@@ -63,7 +65,9 @@ def stale_table_consumers(spark: SparkSession, data_dir: str, *, now: datetime =
 
 def stale_table_impact(spark: SparkSession, data_dir: str, *, now: datetime = TRIAL_TIME) -> DataFrame:
     """Every table that is stale or is built, through any number of steps, on one; with the nearest such table."""
-    tables = materialize(catalog_tables(read_feed(spark, data_dir, "catalog"), now.date()).select("table_id", "fresh", "sources"))
+    tables = materialize(
+        catalog_tables(read_feed(spark, data_dir, "catalog"), now.date()).select("table_id", "fresh", "sources")
+    )
     stale = tables.where(~F.col("fresh")).select(F.col("table_id").alias("node"))
     lineage = tables.where("fresh").select(F.explode("sources").alias("source"), F.col("table_id").alias("target"))
     return nearest_origins(stale, lineage).toDF("table_id", "distance", "nearest_stale")

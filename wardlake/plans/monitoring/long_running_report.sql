@@ -1,6 +1,7 @@
 WITH runs AS (
     SELECT run_id, min(flow_name) AS flow_name, min(start_time) AS started,
-           first(state_name ORDER BY occurrence DESC, state_name = 'PENDING', state_name = 'RUNNING', state_name DESC) AS state,
+           first(state_name ORDER BY occurrence DESC, state_name = 'PENDING', state_name = 'RUNNING',
+               state_name DESC) AS state,
            (epoch_us(TIMESTAMPTZ '2026-02-10 21:00:00Z') - epoch_us(started)) // 1000000 AS age
     FROM run_states
     WHERE occurrence <= TIMESTAMPTZ '2026-02-10 21:00:00Z'

@@ -38,7 +38,9 @@ RUN_LOG_SCHEMA = f"""{SCHEMAS["run_states"]},
 
 def state_order(moment: str = "occurrence") -> list[Column]:
     """The order of a run's states. At the same moment, a run cannot have gone back from ended to running to pending."""
-    progress = first_case(((F.col("state_name") == state, step) for step, state in enumerate(OPEN_STATES)), len(OPEN_STATES))
+    progress = first_case(
+        ((F.col("state_name") == state, step) for step, state in enumerate(OPEN_STATES)), len(OPEN_STATES)
+    )
     return [F.col(moment), progress.alias("progress"), F.col("state_name")]
 
 
@@ -65,7 +67,9 @@ def long_running_report(spark: SparkSession, data_dir: str, run: Run | None = No
     """List the runs that are still open, oldest first, and deliver those over a day old as candidates to cancel."""
     run = run or Run.trial(spark)
     numbered = with_position(open_runs(read_raw(spark, data_dir, "run_states"), run.now), [], ["start_time", "run_id"])
-    report = numbered.select("run_id", "position", "flow_name", "state_name", "duration_seconds", "classification", "duration")
+    report = numbered.select(
+        "run_id", "position", "flow_name", "state_name", "duration_seconds", "classification", "duration"
+    )
     run.deliver("runs_to_cancel", report.where(F.col("classification") == "long"))
     return report
 
@@ -105,7 +109,9 @@ def run_log_append(
     log, schema = run.table("logs", "run_states"), StructType.fromDDL(RUN_LOG_SCHEMA)
     log.write(with_day_folders(run.stamp(rows), local).to(schema), Mode.APPEND)
     stored = log.read(schema).where(F.col("load_id") == run.id)
-    return stored.select("run_id", "state_name", "message", local, F.col(DAY).cast("date"), "weekday", "working_hours", "label")
+    return stored.select(
+        "run_id", "state_name", "message", local, F.col(DAY).cast("date"), "weekday", "working_hours", "label"
+    )
 
 
 def resolved_parameters(runs: DataFrame) -> DataFrame:
@@ -122,7 +128,9 @@ def resolved_parameters(runs: DataFrame) -> DataFrame:
     straightened = F.when(F.col("identifier").contains("{"), F.translate("identifier", "“”", '""'))
     given = with_computed(given, by_area=json.members(json.parse(straightened, keep_digits=True)))
     today, area, by_area = F.col("today"), F.col("area"), F.col("by_area")
-    area_code = F.coalesce(F.nullif(json.text(by_area[F.concat(F.lit("AP"), area)]), F.lit("")), json.text(by_area[area]))
+    area_code = F.coalesce(
+        F.nullif(json.text(by_area[F.concat(F.lit("AP"), area)]), F.lit("")), json.text(by_area[area])
+    )
     return given.select(
         "run_id",
         dates.relative_date(F.col("relative"), today).alias("range_start"),
@@ -134,6 +142,6 @@ def resolved_parameters(runs: DataFrame) -> DataFrame:
 
 
 def run_parameters_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each run's relative dates, reference dates, reporting months and area codes to the values that it used."""
+    """Resolve each run's relative dates, reference dates, reporting months and area codes to their values."""
     runs = read_raw(spark, data_dir, "run_states").select("run_id", "start_time", "flow_parameters").distinct()
     return resolved_parameters(runs)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.clock import HISTORY_START, TRIAL_TIME, midnight
 from wardlake.functions import json
-from wardlake.functions.dates import EPOCH, plus_seconds, wall_clock
+from wardlake.functions.dates import EPOCH, plus_seconds, seconds_between, wall_clock
 from wardlake.functions.text import starts_with_any
 from wardlake.operators.rows import with_computed
 from wardlake.run import Run
@@ -34,7 +34,7 @@ GROUP = ("tipo_evento", "resultado", "page")
 
 
 def slot_of(moment: Column) -> Column:
-    return F.unix_date(moment.cast("date")).cast("long") * SLOTS_PER_DAY + F.hour(moment) * 2 + F.floor(F.minute(moment) / 30)
+    return F.floor(seconds_between(wall_clock(EPOCH), moment) / SLOT.seconds)
 
 
 def slot_start(slot: Column) -> Column:
@@ -85,7 +85,11 @@ def count_by_page(events: DataFrame, period: str) -> DataFrame:
 
 
 def check_users(events: DataFrame, checks: range) -> DataFrame:
-    return _by_check(_events_for(events, checks, 2), checks).groupBy("check").agg(F.count_distinct("autor_cpf").alias("users"))
+    return (
+        _by_check(_events_for(events, checks, 2), checks)
+        .groupBy("check")
+        .agg(F.count_distinct("autor_cpf").alias("users"))
+    )
 
 
 def check_counts(counts: DataFrame, users: DataFrame, checks: range) -> DataFrame:
@@ -103,6 +107,7 @@ def check_counts(counts: DataFrame, users: DataFrame, checks: range) -> DataFram
     weekly = steps.withColumn("week", F.sum("half_hour").over(history) - F.zeroifnull(before_week))
 
     busy = _is_busy(check)
+    intervals = F.when(busy, INTERVALS_PER_WEEK[30]).otherwise(INTERVALS_PER_WEEK[60])
     section = F.when(starts_with_any(kind, ACCESS_TYPES), "access").when(starts_with_any(kind, USE_TYPES), "use")
     return (
         weekly.withColumn("events", F.when(busy, F.col("half_hour")).otherwise(F.col("hour")))
@@ -115,7 +120,7 @@ def check_counts(counts: DataFrame, users: DataFrame, checks: range) -> DataFram
             section.otherwise("others").alias("section"),
             "events",
             "users",
-            (F.col("week") / F.when(busy, INTERVALS_PER_WEEK[30]).otherwise(INTERVALS_PER_WEEK[60])).alias("weekly_average"),
+            (F.col("week") / intervals).alias("weekly_average"),
         )
     )
 
@@ -164,7 +169,9 @@ def usage_report(
     counts = materialize(count_by_page(_events_for(events, checks, SLOTS_PER_WEEK), "slot"))
     report, _ = concurrently(
         spark,
-        lambda: run.append(run.table("reports", "usage_counts"), check_counts(counts, check_users(events, checks), checks)),
+        lambda: run.append(
+            run.table("reports", "usage_counts"), check_counts(counts, check_users(events, checks), checks)
+        ),
         lambda: run.deliver("usage_alerts", check_alerts(counts, checks)),
     )
     return report

@@ -27,7 +27,11 @@ def hourly_counts(events: DataFrame, first: date, until: date) -> DataFrame:
     """The ``actual`` count of every hour from one midnight to another, empty hours included."""
     start, end, created = midnight(first), midnight(until), F.col("created_at")
     hour_start = plus_seconds(created.cast("date").cast("timestamp_ntz"), F.hour(created) * 3600)
-    counted = events.where((created >= wall_clock(start)) & (created < wall_clock(end))).groupBy(hour_start.alias("window_start")).count()
+    counted = (
+        events.where((created >= wall_clock(start)) & (created < wall_clock(end)))
+        .groupBy(hour_start.alias("window_start"))
+        .count()
+    )
     return (
         time_windows(events.sparkSession, start, end, hours=1)
         .join(counted, "window_start", "left")
@@ -41,7 +45,7 @@ def hourly_counts(events: DataFrame, first: date, until: date) -> DataFrame:
 
 
 def fit_rhythm(hours: DataFrame) -> DataFrame:
-    """The model: for each hour of the week, the ``predicted`` count and the hours and events that it was learnt from."""
+    """The model: for each hour of the week, the ``predicted`` count and the hours and events behind it."""
     cells = hours.groupBy("weekday", "hour").agg(F.count("*").alias("hours"), F.sum("actual").alias("events"))
     weekend = F.col("weekday") >= 5
     of_day, of_hour, of_kind = (
@@ -56,7 +60,9 @@ def predict(hours: DataFrame, model: DataFrame) -> DataFrame:
     """Add the model's prediction to hourly counts, beside the flat mean, which also stands in for hours never seen."""
     flat = model.agg(F.zeroifnull(F.sum("events") / F.sum("hours"))).scalar()
     joined = hours.withColumn("flat_baseline", flat).join(model, ["weekday", "hour"], "left")
-    return joined.select("hour_start", "actual", "flat_baseline", F.coalesce("predicted", "flat_baseline").alias("predicted"))
+    return joined.select(
+        "hour_start", "actual", "flat_baseline", F.coalesce("predicted", "flat_baseline").alias("predicted")
+    )
 
 
 def _saved_model(run: Run) -> Table:
@@ -81,6 +87,8 @@ def usage_forecast(
     events, first = read_raw(spark, data_dir, "usage_events"), resolve_date(first, run.today)
     saved = _saved_model(run)
     if not (reuse_model and saved.exists()):
-        saved.write(fit_rhythm(hourly_counts(events, resolve_date(train_from, run.today), first)), Mode.REPLACE, rebalance=False)
+        saved.write(
+            fit_rhythm(hourly_counts(events, resolve_date(train_from, run.today), first)), Mode.REPLACE, rebalance=False
+        )
     model = saved.read(StructType.fromDDL(MODEL_SCHEMA))
     return predict(hourly_counts(events, first, first + timedelta(days=days)), model)

@@ -62,7 +62,7 @@ def violations(rows: DataFrame, model: Model) -> dict[str, int]:
 
 
 def build_models(run: Run, inputs: Mapping[str, DataFrame], models: Sequence[Model] = MODELS) -> list[Result]:
-    """Replace each model's table under ``curated/`` and test it. Models that do not depend on each other run together."""
+    """Replace each model's table under ``curated/`` and test it. Independent models are built together."""
     by_name, tables, results = {model.name: model for model in models}, dict(inputs), []
 
     def build(stage: int, model: Model) -> list[Result]:
@@ -86,7 +86,9 @@ def build_models(run: Run, inputs: Mapping[str, DataFrame], models: Sequence[Mod
     order = graphlib.TopologicalSorter({model.name: set(model.inputs) & set(by_name) for model in models})
     order.prepare()
     for stage, ready in enumerate(iter(order.get_ready, ()), start=1):
-        for outcomes in concurrently(run.spark, *(functools.partial(build, stage, by_name[name]) for name in sorted(ready))):
+        for outcomes in concurrently(
+            run.spark, *(functools.partial(build, stage, by_name[name]) for name in sorted(ready))
+        ):
             results += outcomes
         order.done(*ready)
     return results
@@ -109,4 +111,6 @@ def warehouse_models_build(
             lambda: stock_position_load(spark, data_dir, run),
         )
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(Result._fields, RESULT_TYPES))
-    return run.append(run.table("logs", "model_results"), spark.createDataFrame(build_models(run, staged_inputs(run)), schema))
+    return run.append(
+        run.table("logs", "model_results"), spark.createDataFrame(build_models(run, staged_inputs(run)), schema)
+    )

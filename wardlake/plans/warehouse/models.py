@@ -127,7 +127,11 @@ MODELS = (
         visits,
         "dados",
         ("visit_id",),
-        {"risk_in_scale": "risco between 1 and 5", "has_unit": "id_cnes is not null", "plausible_age": "age between 0 and 120"},
+        {
+            "risk_in_scale": "risco between 1 and 5",
+            "has_unit": "id_cnes is not null",
+            "plausible_age": "age between 0 and 120",
+        },
     ),
     Model(patients, "dados", ("cpf",), {"well_formed_id": "cpf rlike '^[0-9]{11}$'"}),
     Model(lab_requests, "vigilancia", ("request_id",), {"is_dated": "requested_at is not null"}),

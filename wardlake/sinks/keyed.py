@@ -51,7 +51,9 @@ class KeyedTable:
         ]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
-    def merge(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_no: int | None = None) -> list[int]:
+    def merge(
+        self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_no: int | None = None
+    ) -> list[int]:
         """Merge a batch and return its shards. ``reduce`` turns stored and new rows, stacked, into one row per key."""
         touched = [row.shard for row in batch.select(self._shard).distinct().collect()]
         self.replace(touched, reduce(self.read(touched).unionByName(batch)), batch_no)

@@ -59,8 +59,12 @@ def _expand(
                         held, held_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    sources = archives.select("file_path", "location" if "location" in archives.columns else "payload")
-    return spread(sources, "file_path").mapInArrow(expand_archives, from_arrow_schema(schema))
+    if "location" in archives.columns:
+        # A listing is already divided between tasks by the sizes of its files.
+        sources = archives.select("file_path", "location")
+    else:
+        sources = spread(archives.select("file_path", "payload"), "file_path")
+    return sources.mapInArrow(expand_archives, from_arrow_schema(schema))
 
 
 def _read_to_end(stream: BinaryIO) -> None:

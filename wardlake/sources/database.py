@@ -48,7 +48,9 @@ class TimeWindow:
         """SQL conditions that cut the window into ranges that share no row and leave none out."""
         step = timedelta(seconds=(self.end - self.start) // timedelta(seconds=batches))
         starts = sorted({self.start + step * batch for batch in range(batches)})
-        half_open = [f"{self.column} >= '{low}' AND {self.column} < '{high}'" for low, high in itertools.pairwise(starts)]
+        half_open = [
+            f"{self.column} >= '{low}' AND {self.column} < '{high}'" for low, high in itertools.pairwise(starts)
+        ]
         return [*half_open, f"{self.column} >= '{starts[-1]}' AND {self.column} <= '{self.end}'"]
 
 

@@ -26,7 +26,9 @@ def with_dbase_header(files: DataFrame) -> DataFrame:
     payload = F.col("payload")
     header_bytes = little_endian(payload, 8, 2).cast("int")
     header = F.decode(F.substring(payload, 1, header_bytes), "ISO-8859-1")
-    descriptors = F.regexp_extract_all(F.regexp_extract(header, r"(?s)^.{32}((?:[^\r].{31})++)\r", 1), F.lit("(?s).{32}"), 0)
+    descriptors = F.regexp_extract_all(
+        F.regexp_extract(header, r"(?s)^.{32}((?:[^\r].{31})++)\r", 1), F.lit("(?s).{32}"), 0
+    )
     fields = F.transform(
         descriptors,
         lambda entry: F.struct(

@@ -25,7 +25,7 @@ PIECE_BYTES = 16 * 2**20
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a source writes CSV. Lines end in LF or CRLF, cells may be quoted with ``"``, and empty lines do not count."""
+    """How a source writes CSV. Lines end in LF or CRLF, cells may be in double quotes, and empty lines are skipped."""
 
     separator: str = ","
     backslash_escapes: bool = False
@@ -133,12 +133,9 @@ def csv_rows(
     header = dialect.cells(F.col("header_record"))
     blocks = with_computed(spread(blocks, "file_path", "first_row"), header=rename(header) if rename else header)
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    return blocks.select(*kept, "header", "first_row", explode("records").alias("index", "record")).select(
-        *kept,
-        "header",
-        (F.col("first_row") + F.col("index")).alias("row_no"),
-        dialect.cells(F.col("record")).alias("cells"),
-    )
+    records = blocks.select(*kept, "header", "first_row", explode("records").alias("index", "record"))
+    rows = with_computed(records, row_no=F.col("first_row") + F.col("index"), cells=dialect.cells(F.col("record")))
+    return rows.select(*kept, "header", "row_no", "cells")
 
 
 def cell(name: str | Column) -> Column:

@@ -55,7 +55,11 @@ def _integer_text(raw: Column) -> Column:
         F.lit(0).cast("decimal(38,0)"),
         lambda total, at: F.try_add(F.try_multiply(total, F.lit(256)), unsigned(F.substring(raw, at + 1, 1))),
     )
-    return F.when(F.length(raw) == 0, "0").when(F.length(raw) <= 8, F.conv(F.hex(raw), 16, 10)).otherwise(wide.cast("string"))
+    return (
+        F.when(F.length(raw) == 0, "0")
+        .when(F.length(raw) <= 8, F.conv(F.hex(raw), 16, 10))
+        .otherwise(wide.cast("string"))
+    )
 
 
 def _time_text(raw: Column) -> Column:

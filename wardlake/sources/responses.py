@@ -32,5 +32,7 @@ def current_pages(pages: DataFrame, kind: str, *columns: str) -> DataFrame:
 
     Only the named columns are shuffled, so a question about statuses does not move page bodies.
     """
-    tries = pages.where(F.col("page_kind") == kind).select("page_key", "fetched_at", "fetch_id", "status_code", *columns)
+    tries = pages.where(F.col("page_kind") == kind).select(
+        "page_key", "fetched_at", "fetch_id", "status_code", *columns
+    )
     return latest(tries, ["page_key"], ["fetched_at", "fetch_id"]).drop("fetched_at")

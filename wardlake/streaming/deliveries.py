@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from wardlake.sources.raw import SCHEMAS, read_raw
 from wardlake.storage import Folder
 
 REPLAY_BATCHES = 3
+# The file that names a replay's folder, once that is complete.
+REPLAY_POINTER = "replay.txt"
 
 
 def read_deliveries(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -27,13 +30,14 @@ def open_stream(run: Run, name: str, data_dir: str, table: str, deliveries: str
     if deliveries:
         return read_deliveries(run.spark, deliveries, table)
     home = Folder(run.path("streams", name))
-    folder = f"{home.root}/replay"
-    if "replay_ready" not in home.names():
-        rows = read_raw(run.spark, data_dir, table)
+    if REPLAY_POINTER not in home.names():
+        rows, attempt = read_raw(run.spark, data_dir, table), f"replay-{uuid.uuid4().hex}"
         files = REPLAY_BATCHES * run.spark.sparkContext.defaultParallelism
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder, mode="overwrite")
-        home.write("replay_ready", b"")
-    return read_deliveries(run.spark, folder, table, max(math.ceil(len(home.names("replay")) / REPLAY_BATCHES), 1))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(home.location(attempt))
+        home.write(REPLAY_POINTER, attempt.encode())
+    replay = home.read(REPLAY_POINTER).decode()
+    files_per_batch = max(math.ceil(len(home.names(replay)) / REPLAY_BATCHES), 1)
+    return read_deliveries(run.spark, home.location(replay), table, files_per_batch)
 
 
 def drain(run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:

@@ -17,17 +17,20 @@ from wardlake.sources.responses import NEWEST
 from wardlake.streaming.deliveries import drain, open_stream
 
 OCCURRENCE = (*NEWEST, "request_position", "exam_position", "position")
+STORED_COLUMNS = """
+    id string, exame_id string, resultado string, fetched_at timestamp_ntz, response_id bigint, request_position int,
+    exam_position int, position int, week bigint"""
 
 
-def result_occurrences(batches: DataFrame) -> DataFrame:
-    """One row per result of the accepted batches, with where it occurs and the ``week`` of its request.
+def result_occurrences(requests: DataFrame) -> DataFrame:
+    """One row per result of some requests, with where it occurs and the ``week`` of its request.
 
     The week is taken from the text that the request's id is made of, so all occurrences of a result agree on it, and a
     batch of recent requests touches few shards.
     """
-    requested = F.regexp_extract(lab.request_key(F.col("request")), ISO_DATE, 0).try_cast("date")
-    requests = lab.batch_requests(batches).withColumn("week", F.floor(F.unix_date(requested) / 7))
-    exams = lab.request_exams(requests).withColumnsRenamed({"id": "exame_id", "position": "exam_position"})
+    requested = F.regexp_extract("key", ISO_DATE, 0).try_cast("date")
+    exams = lab.request_exams(requests.withColumn("week", F.floor(F.unix_date(requested) / 7)))
+    exams = exams.withColumnsRenamed({"id": "exame_id", "position": "exam_position"})
     return exams.select("*", F.posexplode(lab.results_of(F.col("exam"))).alias("position", "result")).select(
         lab.result_id(F.col("result"), F.col("exame_id")).alias("id"),
         "exame_id",
@@ -37,24 +40,27 @@ def result_occurrences(batches: DataFrame) -> DataFrame:
     )
 
 
+def last_occurrences(results: DataFrame) -> DataFrame:
+    return latest(results, ["id"], OCCURRENCE)
+
+
 def stream_lab_results_upsert(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
 ) -> DataFrame:
     """Merge laboratory results into ``current/lab_results``, the newest fetch winning; set refused batches aside."""
     run = run or Run.trial(spark)
-    responses = open_stream(run, "lab_results", data_dir, "api_responses", deliveries).where(F.col("feed") == "lab")
-    schema = result_occurrences(lab.checked_batches(responses)).schema
-    results = KeyedTable(spark, run.path("current", "lab_results"), schema, F.col("week"))
+    results = KeyedTable(spark, run.path("current", "lab_results"), StructType.fromDDL(STORED_COLUMNS), F.col("week"))
     refusals = run.table("logs", "lab_stream_refused_batches", folders=("batch_no",))
 
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
-        checked = lab.checked_batches(batch)
-        refused = checked.select("response_id", "refusal", F.lit(batch_no).alias("batch_no")).dropna()
+        requests = materialize(lab.batch_requests(lab.checked_batches(batch), keep_refused=True).drop("batch_fields"))
+        refused = requests.select("response_id", "refusal", F.lit(batch_no).alias("batch_no")).dropna()
         concurrently(
             spark,
-            lambda: results.merge(materialize(result_occurrences(checked)), lambda rows: latest(rows, ["id"], OCCURRENCE)),
+            lambda: results.merge(materialize(result_occurrences(requests)), last_occurrences),
             lambda: refusals.write(refused, Mode.REPLACE_PARTITIONS),
         )
 
-    drain(run, "lab_results", responses, merge_batch)
+    responses = open_stream(run, "lab_results", data_dir, "api_responses", deliveries)
+    drain(run, "lab_results", responses.where(F.col("feed") == "lab"), merge_batch)
     return results.read().select("id", "exame_id", "resultado", "response_id", "fetched_at")

@@ -33,7 +33,9 @@ def stream_usage_counts(
 ) -> DataFrame:
     """Keep a table of event counts per half hour, type, status and page up to date, and return it."""
     run = run or Run.trial(spark)
-    counts = _windows_table(run, "usage_counts", "windows", "tipo_evento string, resultado string, page string, events bigint")
+    counts = _windows_table(
+        run, "usage_counts", "windows", "tipo_evento string, resultado string, page string, events bigint"
+    )
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         counted = count_by_page(batch.select("*", _window_start("30 minutes")), "window_start")
@@ -58,7 +60,11 @@ def stream_active_users(
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         events = batch.select(_window_start("1 hour"), "autor_cpf", F.lit(1).cast("long").alias("events"))
         touched = presence.merge(events, _summed, batch_no)
-        recounted = presence.read(touched).groupBy("window_start").agg(F.sum("events").alias("events"), F.count("autor_cpf").alias("users"))
+        recounted = (
+            presence.read(touched)
+            .groupBy("window_start")
+            .agg(F.sum("events").alias("events"), F.count("autor_cpf").alias("users"))
+        )
         windows.replace(touched, recounted, batch_no)
 
     drain(run, "active_users", open_stream(run, "active_users", data_dir, "usage_events", deliveries), add_batch)
