@@ -6,8 +6,8 @@ import pytest
 
 from tests.builders import at, event, visit
 from tests.support import rows_of, write_tables
+from wardlake.operators.compare import checksum, differing_rows
 from wardlake.plans.databases.backfill import table_backfill
-from wardlake.plans.databases.clones import compare_copy
 from wardlake.plans.databases.current_visits import current_visits_merge
 from wardlake.plans.databases.extracts import table_copy, table_window_load
 from wardlake.plans.databases.unit_history import unit_history_load
@@ -46,7 +46,16 @@ def test_a_unit_whose_database_is_missing_does_not_stop_the_others(spark, tmp_pa
 def test_a_copy_that_differs_is_noticed(spark):
     source = spark.createDataFrame([(None,), ((1,),), ((1,),)], "nested struct<a: int>")
     copy = spark.createDataFrame([((None,),), ((1,),)], source.schema)
-    assert compare_copy(source, copy).first() == (2, 1, 3)
+    assert (checksum(copy).rows, differing_rows(source, copy)) == (2, 3)
+
+
+def test_checksums_tell_apart_what_hashes_alone_do_not(spark):
+    structs, maps = [None, (None, None), ("a", None), (None, "a")], [{}, {"a": None}]
+    rows = [(struct, None) for struct in structs] + [(None, members) for members in maps]
+    columns = "`a.b` struct<x: string, y: string>, members map<string, string>"
+    tables = [[row] for row in rows] + [[rows[0]] * 2, [rows[1]] * 2, []]
+    assert len({checksum(spark.createDataFrame(table, columns)) for table in tables}) == len(tables)
+    assert checksum(spark.createDataFrame(rows, columns)) == checksum(spark.createDataFrame(rows[::-1], columns))
 
 
 def test_a_backfill_covers_a_year_by_default_and_is_not_repeated(spark, awkward_dir, run):

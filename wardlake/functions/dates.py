@@ -10,19 +10,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlake.clock import LOCAL_ZONE
-from wardlake.functions.text import trim
+from wardlake.functions.text import cast_matching, trim
 
-MONTH_LABELS = ("jan", "fev", "mar", "abr", "maio", "jun", "jul", "ago", "set", "out", "nov", "dez")
+# The months as existing reports and logs spell them.
+MONTH_LABELS = ("jan", "fev", "mar", "abr", "maio", "jun", "jul", "ago", "set", "out", "nov", "dec")
 WEEKDAY_NAMES = {
     "en": ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"),
     "pt": ("segunda-feira", "terça-feira", "quarta-feira", "quinta-feira", "sexta-feira", "sábado", "domingo"),
 }
-# Working hours in seconds after midnight: 07:45 through 19:15.
-WORKING_SECONDS = (7 * 3600 + 45 * 60, 19 * 3600 + 15 * 60)
+WORKING_HOURS = ("07:45", "19:15")
 
 EPOCH = datetime(1970, 1, 1)
 ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 ISO_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -40,9 +41,8 @@ def plus_seconds(local: Column, seconds: Column | int) -> Column:
 
 
 def to_local(moment: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    """An instant on a zone's wall clock."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(moment), wall_clock(EPOCH))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    """An instant on a zone's wall clock. A cast would bring in the session's zone."""
+    return wall_clock(EPOCH) + F.expr("interval 1 microsecond") * F.unix_micros(F.from_utc_timestamp(moment, zone))
 
 
 def local_date(moment: Column | str, zone: str = LOCAL_ZONE) -> Column:
@@ -58,7 +58,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(rf"^{ISO_DATE}\z"), text.try_cast("date"))
+    return cast_matching(text, ISO_DATE, "date")
 
 
 def typed_date(text: Column | str) -> Column:
@@ -76,17 +76,17 @@ def day_first_date(text: Column) -> Column:
 
 def iso_wall_clock(text: Column) -> Column:
     """Read an ISO date and time that names no zone."""
-    return F.when(text.rlike(rf"^{ISO_DATE}{ISO_TIME}\z"), text.try_cast("timestamp_ntz"))
+    return cast_matching(text, ISO_DATE + ISO_TIME, "timestamp_ntz")
 
 
 def iso_instant(text: Column) -> Column:
     """Read an ISO date and time that ends in ``Z`` or an offset."""
-    return F.regexp_extract(text, rf"^{ISO_DATE}{ISO_TIME}(?:Z|[+-]\d\d(?::?\d\d)?)\z", 0).try_cast("timestamp")
+    return cast_matching(text, ISO_DATE + ISO_TIME + ISO_OFFSET, "timestamp")
 
 
 def relative_date(text: Column, today: Column) -> Column:
     """Read an ISO date, ``D-n`` (n days back), or ``M-n`` and ``Y-n`` (the first day of the month or year n back)."""
-    back = F.regexp_extract(text, r"^[DMY]-0*(\d{1,6})\z", 1).try_cast("int")
+    back = -cast_matching(F.substr(text, F.lit(2)), r"-0*\d{1,6}", "int")
     day = (
         F.when(text.startswith("D"), F.date_sub(today, back))
         .when(text.startswith("M"), F.add_months(F.trunc(today, "month"), -back))
@@ -122,13 +122,10 @@ def age_years(born: Column, on: Column) -> Column:
     return F.floor((as_number(on) - as_number(born)) / 10000).cast("int")
 
 
-def second_of_day(local: Column) -> Column:
-    """Seconds since midnight, with their fraction."""
-    return (local - local.cast("date").cast("timestamp_ntz")).cast("decimal(11,6)")
-
-
 def in_working_hours(local: Column) -> Column:
-    return (F.weekday(local) < 5) & second_of_day(local).between(*WORKING_SECONDS)
+    since_midnight = local - local.cast("date").cast("timestamp_ntz")
+    first, last = (F.expr(f"interval '{time}' hour to minute") for time in WORKING_HOURS)
+    return (F.weekday(local) < 5) & since_midnight.between(first, last)
 
 
 def weekday_name(local: Column, language: str = "en") -> Column:

@@ -120,6 +120,23 @@ def dumps(value: Column) -> Column:
     return _unmarked(F.when(is_object(value), value.cast("string")).otherwise(F.to_json(value)))
 
 
+def _container(depth: int) -> str:
+    """A pattern for a list or object in valid JSON, with others inside it down to some depth."""
+    deeper = f"|{_container(depth - 1)}" if depth else ""
+    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]+{deeper})*+[\]}}]'
+
+
+def element_documents(document: Column, count: Column) -> Column:
+    """The elements of a text that is known to be a list of some length, each as JSON text.
+
+    Cutting them out is several times quicker than writing them anew, which is left for lists that nest very deeply.
+    """
+    element = rf'\G\s*+[\[,]\s*+({_STRING}|{_container(depth=16)}|[^\s,"\[\]{{}}]+)'
+    rewritten = F.transform(elements(parse(document, keep_digits=True)), dumps)
+    cut = F.regexp_extract_all(F.when(count.isNotNull(), document), F.lit(element))
+    return let(cut, lambda found: F.when(F.size(found) < count, rewritten).otherwise(found))
+
+
 def number(value: Column | str, path: str = "$") -> Column:
     """A JSON number. Strings of digits are not numbers."""
     return dumps(at(value, path)).try_cast("double")

@@ -1,18 +1,19 @@
 """HTML and XML documents as flat arrays of elements.
 
-Python's standard parsers read one document at a time inside a task and keep the elements that a job asks for.
-Everything that gives the elements a meaning (choosing, numbering, joining) is done in Spark on those arrays.
+A task reads one document at a time and keeps the elements that a job asks for. Everything that gives the elements a
+meaning (choosing, numbering, joining) is done in Spark on those arrays.
 
-An element has its ``tag``, ``attributes`` and ``text``; its ``index`` in the array and that of its ``last`` kept
-descendant; its ``number`` in the document and those of its ``ancestors``, outermost first; and the number, tag and
-range of kept descendants of its ``parent``, whether or not that is kept.
+An element has its ``tag``, ``attributes`` and ``text``, and its ``depth`` in the document. Its place among the kept
+elements is given by array indexes: its own ``index``, that of its ``last`` descendant, those of its ``ancestors``,
+outermost first, and the range ``parent_first`` to ``parent_last`` of all that lie inside its parent.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Collection, Sequence
-from html.parser import HTMLParser
+import functools
+import re
+from collections.abc import Callable, Collection, Sequence
+from html import unescape
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -21,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _CONTENT = {"tag": pa.string(), "attributes": pa.map_(pa.string(), pa.string()), "text": pa.string()}
-_PLACE = {"index": pa.int32(), "last": pa.int32(), "number": pa.int32(), "ancestors": pa.list_(pa.int32())}
-_PARENT = {"parent": pa.int32(), "parent_tag": pa.string(), "parent_first": pa.int32(), "parent_last": pa.int32()}
+_PLACE = dict.fromkeys(("depth", "index", "last", "parent_first", "parent_last"), pa.int32())
 XML_ELEMENTS = pa.list_(pa.struct(_CONTENT))
-HTML_ELEMENTS = pa.list_(pa.struct(_CONTENT | _PLACE | _PARENT))
+HTML_ELEMENTS = pa.list_(pa.struct(_CONTENT | _PLACE | {"ancestors": pa.list_(pa.int32())}))
 
 # HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,101 +40,93 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody"}, {"table"}),
 }
 
+# All that is not text: comments, whole scripts and styles, declarations, and tags, whose quoted values may hold ">".
+_MARKUP = re.compile(
+    r"""(<(?:!--.*?(?:--(?=>)|\Z)
+          |script(?=[\s>]).*?(?:</script[^>]*|\Z)
+          |style(?=[\s>]).*?(?:</style[^>]*|\Z)
+          |/?[a-z](?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+
+          |[!?/][^>]*
+        )>?)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_TAG_NAME = re.compile(r"<(/?)(?!(?:script|style)[\s>])([a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+
+
+class _Tag:
+    """What a piece of markup means under a job's selectors. Pages repeat their tags, so each is read only once."""
+
+    def __init__(self, written: str, text: set[str], outline: set[str], opaque: set[str]):
+        named = written.endswith(">") and _TAG_NAME.match(written)
+        self.name = named[2].lower() if named else ""
+        self.opens = bool(named) and not named[1]
+        self.ends = ({self.name}, ()) if named and named[1] else IMPLIED_ENDS.get(self.name)
+        self.is_empty = self.name in VOID_TAGS or bool(re.search(r"""(?:^<\w+|[\s"'])/>\Z""", written))
+
+        listed = _ATTRIBUTE.findall(written, named.end()) if self.opens else ()
+        attributes = {name.lower(): unescape("".join(value)) for name, *value in listed}
+        classes = [f".{name}" for name in attributes.get("class", "").split()]
+        selectors = {self.name, f"#{attributes.get('id')}", *classes, *(self.name + name for name in classes)}
+        self.attributes = list(attributes.items())
+        self.has_text, self.is_opaque = bool(selectors & text), bool(selectors & opaque)
+        self.is_kept = self.has_text or self.is_opaque or bool(selectors & outline)
+
 
 class _Node:
-    """An element while its document is being read."""
-
-    def __init__(self, number: int, tag: str, attributes: dict[str, str], parent: _Node | None):
-        self.number, self.tag, self.attributes, self.parent = number, tag, attributes, parent
-        self.sealed = parent is not None and parent.sealed
-        self.ancestors: list[int] | None = None
-        self.first = self.last = 0
-        self.text_from: int | None = None
-        self.text: str | None = None
-
-    def selectors(self) -> list[str]:
-        """The selectors that match: ``tag``, ``#id``, ``.class`` and ``tag.class``."""
-        if not self.attributes:
-            return [self.tag]
-        classes = [f".{name}" for name in self.attributes.get("class", "").split()]
-        return [self.tag, f"#{self.attributes.get('id')}", *classes, *(self.tag + name for name in classes)]
-
-    def as_row(self, index: int) -> tuple:
-        content = self.tag, list(self.attributes.items()), self.text
-        parent = self.parent.number, self.parent.tag, self.parent.first, self.parent.last
-        return *content, index, self.last, self.number, self.ancestors, *parent
-
-
-class _ElementCollector(HTMLParser):
-    def __init__(self, text: Collection[str], outline: Collection[str], opaque: Collection[str], ancestors: bool):
-        super().__init__()
-        self.with_ancestors = ancestors
-        self.with_text, self.opaque, self.wanted = set(text), set(opaque), {*text, *outline, *opaque}
-
-    def collect(self, document: str) -> list[tuple]:
-        self.reset()
-        self.numbers, self.kept, self.pieces = itertools.count(1), [], []
-        self.open = [_Node(0, "", {}, None)]
-        self.feed(document)
-        self.close()
-        self._close_from(0)
-        return [node.as_row(index) for index, node in enumerate(self.kept)]
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in IMPLIED_ENDS:
-            self._close_nearest(*IMPLIED_ENDS[tag])
-        node = _Node(next(self.numbers), tag, {name: value or "" for name, value in attrs}, self.open[-1])
-        if not node.sealed and (matching := self.wanted.intersection(node.selectors())):
-            self.kept.append(node)
-            node.sealed = not matching.isdisjoint(self.opaque)
-            node.text_from = None if matching.isdisjoint(self.with_text) else len(self.pieces)
-            if self.with_ancestors:
-                node.ancestors = [ancestor.number for ancestor in self.open]
-        node.first = len(self.kept)
-        self.open.append(node)
-        if tag in VOID_TAGS:
-            self._close_from(len(self.open) - 1)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._close_nearest((tag,), ())
-
-    def handle_data(self, data: str) -> None:
-        if self.open[-1].tag not in ("script", "style"):
-            self.pieces.append(data)
-
-    def _close_nearest(self, tags: Collection[str], boundaries: Collection[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                self._close_from(depth)
-                return
-            if self.open[depth].tag in boundaries:
-                return
-
-    def _close_from(self, depth: int) -> None:
-        while len(self.open) > depth:
-            node = self.open.pop()
-            node.last = len(self.kept) - 1
-            if node.text_from is not None:
-                node.text = "".join(self.pieces[node.text_from :])
+    """An element: the texts from ``start`` to ``end``, and the kept elements from ``first`` to ``last``, are in it."""
+
+    __slots__ = ("tag", "parent", "depth", "lineage", "sealed", "start", "end", "first", "last")
+
+    def as_row(self, texts: list[str]) -> tuple:
+        text = "".join(map(unescape, texts[self.start : self.end])) if self.tag.has_text else None
+        place = self.depth, self.first - 1, self.last, self.parent.first, self.parent.last
+        return self.tag.name, self.tag.attributes, text, *place, self.parent.lineage
+
+
+def _kept_elements(document: str, read_tag: Callable[[str], _Tag]) -> list[tuple]:
+    pieces, kept = _MARKUP.split(document), []
+    root = current = _Node()
+    root.parent, root.depth, root.lineage, root.sealed, root.first = None, 0, (), False, 0
+
+    def close(innermost: _Node, outermost: _Node, end: int) -> _Node:
+        while innermost is not outermost.parent:
+            innermost.end, innermost.last, innermost = end, len(kept) - 1, innermost.parent
+        return innermost
+
+    for at, tag in enumerate(map(read_tag, pieces[1::2]), start=1):
+        if tag.ends:
+            (ended, boundaries), node = tag.ends, current
+            while node is not root and node.tag.name not in boundaries:
+                if node.tag.name in ended:
+                    current = close(current, node, at)
+                    break
+                node = node.parent
+        if tag.opens:
+            node = _Node()
+            node.tag, node.parent, node.depth, node.lineage = tag, current, current.depth + 1, current.lineage
+            if tag.is_kept and not current.sealed:
+                node.lineage += (len(kept),)
+                kept.append(node)
+            node.sealed, node.start, node.first = current.sealed or tag.is_opaque, at, len(kept)
+            current = close(node, node, at) if tag.is_empty else node
+    texts = pieces[::2]
+    close(current, root, len(texts))
+    return [node.as_row(texts) for node in kept]
 
 
 def html_elements(
-    document: Column | str,
-    text: Sequence[str] = (),
-    outline: Sequence[str] = (),
-    opaque: Sequence[str] = (),
-    ancestors: bool = False,
+    document: Column | str, text: Sequence[str] = (), outline: Sequence[str] = (), opaque: Sequence[str] = ()
 ) -> Column:
-    """The elements of an HTML page that match a selector, in document order.
+    """The elements of an HTML page that match a selector (``tag``, ``#id``, ``.class``, ``tag.class``), in order.
 
     Those matching ``text`` come with their text: inner tags dropped, entities decoded, nothing trimmed. Those matching
-    ``outline`` come without. So do those matching ``opaque``, and nothing inside them is kept. Ancestors are listed
-    only on request.
+    ``outline`` come without. So do those matching ``opaque``, and nothing inside them is kept.
     """
 
     def read_html(documents: pa.Array) -> pa.Array:
-        collector = _ElementCollector(text, outline, opaque, ancestors)
-        return pa.array([collector.collect(page) if page else [] for page in documents.to_pylist()], HTML_ELEMENTS)
+        read_tag = functools.cache(functools.partial(_Tag, text={*text}, outline={*outline}, opaque={*opaque}))
+        return pa.array([_kept_elements(page or "", read_tag) for page in documents.to_pylist()], HTML_ELEMENTS)
 
     # Marked so that the optimiser never copies the parse into a filter, which would read each page twice.
     return F.arrow_udf(read_html, from_arrow_type(HTML_ELEMENTS)).asNondeterministic()(document)
@@ -160,25 +152,41 @@ def tagged(elements: Column, *tags: str) -> Column:
     return F.filter(elements, lambda element: element["tag"].isin(*tags))
 
 
+def first_tagged(elements: Column, tag: str) -> Column:
+    return F.get(tagged(elements, tag), 0)
+
+
 def has_class(element: Column, name: str) -> Column:
     return element["attributes"]["class"].rlike(rf"(?<!\S)\Q{name}\E(?!\S)")
 
 
-def contains(outer: Column, inner: Column) -> Column:
-    return (outer["index"] < inner["index"]) & (inner["index"] <= outer["last"])
+def _between(elements: Column, first: Column, last: Column) -> Column:
+    """The elements in a range of indexes. ``slice`` would copy the whole array each time."""
+    return F.transform(F.array_repeat(first, last - first + 1), lambda start, step: elements[start + step])
 
 
 def descendants(elements: Column, element: Column) -> Column:
     """The kept elements inside one element."""
-    return F.slice(elements, element["index"] + 2, element["last"] - element["index"])
+    return _between(elements, element["index"] + 1, element["last"])
 
 
 def children(elements: Column, element: Column, *tags: str) -> Column:
     """The kept elements with one of some tags that lie directly inside one element."""
     inside = descendants(elements, element)
-    return F.filter(inside, lambda child: (child["parent"] == element["number"]) & child["tag"].isin(*tags))
+    return F.filter(inside, lambda child: (child["depth"] == element["depth"] + 1) & child["tag"].isin(*tags))
+
+
+def ancestors(elements: Column, element: Column) -> Column:
+    """The kept elements around one element, innermost first."""
+    return F.transform(F.reverse(element["ancestors"]), lambda index: elements[index])
+
+
+def later_siblings(elements: Column, element: Column) -> Column:
+    """The kept elements that follow one element directly inside its parent."""
+    following = _between(elements, element["last"] + 1, element["parent_last"])
+    return F.filter(following, lambda other: other["depth"] == element["depth"])
 
 
 def within_parent(elements: Column, element: Column) -> Column:
-    """The kept elements inside one element's parent."""
-    return F.slice(elements, element["parent_first"] + 1, element["parent_last"] - element["parent_first"] + 1)
+    """The kept elements inside one element's parent, whether or not that is kept."""
+    return _between(elements, element["parent_first"], element["parent_last"])

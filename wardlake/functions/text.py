@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from wardlake.functions.arrays import let
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -38,9 +40,14 @@ def blank_to_null(text: Column | str) -> Column:
     return F.nullif(trim(text), F.lit(""))
 
 
+def has_text(text: Column | str) -> Column:
+    """Whether there is anything but white space."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def unless_blank(text: Column) -> Column:
     """The text as written, or null if it is only white space."""
-    return F.when(trim(text) != "", text)
+    return F.when(has_text(text), text)
 
 
 def or_else(text: Column | str, default: str = "") -> Column:
@@ -56,6 +63,21 @@ def extract(text: Column | str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
+def replace_if_present(text: Column, needed: str, pattern: str, replacement: str) -> Column:
+    """Replace a pattern that cannot match without some plain text, sparing the texts that lack it."""
+    return let(
+        text, lambda one: F.when(one.contains(needed), F.regexp_replace(one, pattern, replacement)).otherwise(one)
+    )
+
+
+def cast_matching(text: Column, pattern: str, data_type: str) -> Column:
+    """A text as a value of some type if it wholly matches a pattern and is valid, else null.
+
+    Casts alone accept too much, and each one that fails costs an exception, even in ``try_cast``.
+    """
+    return F.when(text.rlike(rf"^(?:{pattern})\z"), text.try_cast(data_type))
+
+
 def clean_text(text: Column, keep_punctuation: bool = False) -> Column:
     """One line of text without invisible characters, its words separated by single spaces."""
     visible = F.regexp_replace(text, f"[{INVISIBLE}{'' if keep_punctuation else TYPOGRAPHIC}]+", "")
@@ -79,11 +101,11 @@ def strip_accents(text: Column | str) -> Column:
     return F.regexp_replace(F.arrow_udf(_decompose, StringType())(text), r"\p{Mn}+", "")
 
 
-def title_case(text: Column, lower_words: Iterable[str] = ("Da", "De", "Do")) -> Column:
-    """Capitalise each run of letters, also after a hyphen, leaving the given particles in lower case."""
-    capitalised = F.array_join(F.transform(F.split(text, r"(?<=\P{L})(?=\p{L})"), lambda run: F.initcap(run)), "")
-    words = F.split(capitalised, r"(?U)\b")
-    return F.array_join(F.transform(words, lambda w: F.when(w.isin(*lower_words), F.lower(w)).otherwise(w)), "")
+def title_case(text: Column) -> Column:
+    """Capitalise each run of letters, also after a hyphen, leaving the particles da, de and do in lower case."""
+    # Spark capitalises only after a space, so every run borrows one.
+    capitalised = F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}+", " $0")), r" (?=\p{L})", "")
+    return F.regexp_replace(capitalised, r"(?U)D(?<=\bD)(?=[aeo]\b)", "d")
 
 
 def escape_html(text: Column | str) -> Column:

@@ -2,48 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.joins import Measured, measured
 from wardlake.operators.rows import union_all
-from wardlake.session import materialize
 
 # Finished levels are merged into one checkpoint this often, so that plans stay small in deep graphs.
 LEVELS_PER_MERGE = 16
-# Levels measured to be at most this large are broadcast, so that the edges stay where they are. Others are shuffled.
-BROADCAST_BYTES = 16 * 2**20
 
 
-class _Levels:
-    """The checkpointed levels of a breadth-first walk, with their measured sizes."""
+class Levels:
+    """The levels of a breadth-first walk. Each is checkpointed, and measured so that small ones can be broadcast."""
 
     def __init__(self) -> None:
-        self._frames: list[DataFrame] = []
-        self._bytes: list[int] = []
+        self._levels: list[Measured] = []
 
     def add(self, level: DataFrame) -> bool:
         """Compute and keep the next level. Tell whether it has any rows."""
-        if len(self._frames) >= LEVELS_PER_MERGE:
-            self._frames = [materialize(self.rows().hint("rebalance"))]
-        size = Observation()
-        as_json = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*level.columns)))))
-        self._frames.append(materialize(level.observe(size, as_json.alias("bytes"))))
-        self._bytes.append(size.get["bytes"])
-        return self._bytes[-1] > 0
+        if len(self._levels) >= LEVELS_PER_MERGE:
+            self._levels = [measured(self.whole.rows.hint("rebalance"))]
+        self._levels.append(measured(level))
+        return self.last.size_bytes > 0
 
-    def rows(self) -> DataFrame:
-        return union_all(self._frames)
+    @property
+    def last(self) -> Measured:
+        return self._levels[-1]
 
-    def step(self, edges: DataFrame) -> DataFrame:
-        """The last level, joined to the edges that leave it."""
-        return _broadcast_if_small(self._frames[-1], self._bytes[-1]).join(edges, F.col("node") == F.col("source"))
+    @property
+    def whole(self) -> Measured:
+        frames, sizes = zip(*self._levels)
+        return Measured(union_all(frames), sum(sizes))
 
-    def without_visited(self, candidates: DataFrame) -> DataFrame:
-        return candidates.join(_broadcast_if_small(self.rows().select("node"), sum(self._bytes)), "node", "left_anti")
 
-
-def _broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
+def _step(levels: Levels, edges: DataFrame) -> DataFrame:
+    """The last level, joined to the edges that leave it."""
+    return levels.last.join_side.join(edges, F.col("node") == F.col("source"))
 
 
 def paths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
@@ -51,11 +45,11 @@ def paths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
 
     Roots have ``node`` and ``path``; each edge adds its ``label`` to the path, after a slash.
     """
-    levels = _Levels()
+    levels = Levels()
     level = roots.select("node", "path", F.array("node").alias("visited"))
     while levels.add(level):
         level = (
-            levels.step(edges)
+            _step(levels, edges)
             .where(~F.array_contains("visited", F.col("target")))
             .select(
                 F.col("target").alias("node"),
@@ -63,17 +57,18 @@ def paths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
                 F.array_append("visited", F.col("target")).alias("visited"),
             )
         )
-    return levels.rows().select("node", "path", (F.size("visited") - 1).alias("depth"))
+    return levels.whole.rows.select("node", "path", (F.size("visited") - 1).alias("depth"))
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that some origin reaches, with its ``distance`` and the smallest ``origin`` at that distance."""
-    levels = _Levels()
+    levels = Levels()
     level = origins.select("node", F.lit(0).alias("distance"), F.col("node").alias("origin"))
     while levels.add(level):
-        level = levels.without_visited(
-            levels.step(edges)
+        level = (
+            _step(levels, edges)
             .groupBy(F.col("target").alias("node"))
             .agg((F.min("distance") + 1).alias("distance"), F.min("origin").alias("origin"))
+            .join(levels.whole.join_side, "node", "left_anti")
         )
-    return levels.rows()
+    return levels.whole.rows

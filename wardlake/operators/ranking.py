@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.operators.joins import measured
 from wardlake.session import materialize
 
 
@@ -19,6 +20,8 @@ def with_position(
     group spans many tasks. A row's position is its place in its own piece plus the sizes of the group's earlier
     pieces, and only those sizes, one row per piece, go through a window. The sorted rows are checkpointed because range
     borders are sampled, and would differ between the pass that counts the pieces and the one that numbers the rows.
+
+    Order by plain columns: Spark evaluates a sort expression again for every comparison.
     """
     group = F.struct(*groups) if groups else F.lit(0)
     placed = materialize(
@@ -34,7 +37,7 @@ def with_position(
         (F.sum("_rows").over(in_group) - F.col("_rows") - F.col("_first") + 1).alias("_shift"),
         F.sum("_rows").over(in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_size"),
     )
-    return placed.join(shifts, ["_group", "_piece"]).select(
+    return placed.join(measured(shifts).join_side, ["_group", "_piece"]).select(
         *rows.columns,
         (F.col("_serial") + F.col("_shift")).alias("position"),
         *([F.col("_size").alias(group_size)] if group_size else []),

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardlake.functions.names import quoted
 
@@ -17,11 +20,18 @@ LOSSLESS_JSON = {
 }
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's greatest row in an order, nulls losing. Every task reduces its own rows before the shuffle."""
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
-    return winners.select(*(name if name in keys else f"winner.{quoted(name)}" for name in rows.columns))
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in an order.
+
+    Spark turns this window into a limit that every task applies before the shuffle, so a hot key sends one row a task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by some columns, nulls losing."""
+    return first_rows(rows, keys, [F.desc(name) for name in order])
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -52,6 +62,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows that a job worked out itself, such as its outcomes. Passing them as Arrow starts no Python task."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def json_envelope(rows: DataFrame, keep: Sequence[str] = (), name: str = "json") -> DataFrame:
     """Pack all but the kept columns into one JSON object per row, so that source changes cannot break a table."""
     packed = [quoted(column) for column in rows.columns if column not in keep]

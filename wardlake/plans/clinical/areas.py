@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.clock import midnight, resolve_date
 from wardlake.functions.dates import wall_clock
-from wardlake.functions.text import or_else, trim
+from wardlake.functions.text import has_text, or_else
 from wardlake.operators.rows import total_or
 from wardlake.run import Run
 from wardlake.sinks.tables import Mode
@@ -28,7 +28,7 @@ def with_area(rows: DataFrame, unit: Column, units: DataFrame) -> DataFrame:
 def daily_sketches(visits: DataFrame, units: DataFrame) -> DataFrame:
     """Per area and day, the number of identified records and a HyperLogLog sketch of their people."""
     return (
-        with_area(visits.where(trim("cpf") != ""), F.col("id_cnes"), units)
+        with_area(visits.where(has_text("cpf")), F.col("id_cnes"), units)
         .groupBy("area", F.col("created_at").cast("date").alias("day"))
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("cpf", SKETCH_BITS).alias("sketch"))
         .withColumn("period", F.substring(F.col("day").cast("string"), 1, 7))

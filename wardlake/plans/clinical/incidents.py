@@ -12,7 +12,7 @@ from wardlake.clock import TRIAL_TIME, resolve_days
 from wardlake.functions.arrays import first_case
 from wardlake.functions.dates import age_years, short_label
 from wardlake.functions.ids import person_label, shown_cpf
-from wardlake.functions.text import clean_label, or_else, unless_blank
+from wardlake.functions.text import clean_label, has_text, or_else, unless_blank
 from wardlake.operators.calendar import listed_days, on_days
 from wardlake.operators.ranking import with_position
 from wardlake.operators.rows import total_or, union_all
@@ -48,7 +48,7 @@ NO_EPISODES = "\nNenhum atendimento foi registrado neste dia."
 
 
 def _code() -> Column:
-    return or_else("cid.id", "?")
+    return or_else("cid.id", "?").alias("code")
 
 
 def _holds(first: str, last: str, code: Column) -> Column:
@@ -73,73 +73,100 @@ def _counts() -> list[Column]:
     ]
 
 
+def best_descriptions(episodes: DataFrame) -> DataFrame:
+    """Each day's best spelt description of each code. Of equally good ones, that of the earliest episode is taken."""
+    spellings = episodes.groupBy("data_particao", _code(), F.col("cid.descricao").alias("text")).agg(
+        F.min("episode_id").alias("first_episode")
+    )
+    accents = F.regexp_count("text", F.lit(f"[{ACCENTED}{ACCENTED.upper()}]"))
+    merit = F.when(has_text("text"), F.struct(-accents, "first_episode", "text"))
+    return spellings.groupBy("data_particao", "code").agg(F.min(merit)["text"].alias("text"))
+
+
 def code_summary(episodes: DataFrame) -> DataFrame:
     """Each day's counts per diagnosis code, under the code's group and its best spelt description."""
-    text = F.col("cid.descricao")
-    accents = F.regexp_count(text, F.lit(f"[{ACCENTED}{ACCENTED.upper()}]"))
-    candidate = F.when(unless_blank(text).isNotNull(), F.struct(-accents, "episode_id", text.alias("text")))
-    summary = episodes.groupBy("data_particao", _code().alias("code")).agg(F.min(candidate).alias("best"), *_counts())
-    return summary.select(
+    counts = episodes.groupBy("data_particao", _code()).agg(*_counts())
+    return counts.join(best_descriptions(episodes), ["data_particao", "code"]).select(
         "data_particao",
         "code",
         code_group(F.col("code")).alias("code_group"),
-        clean_label(or_else("best.text", NO_DESCRIPTION)).alias("description"),
+        clean_label(or_else("text", NO_DESCRIPTION)).alias("description"),
         "episodes",
         "people",
         "unidentified",
     )
 
 
+def _person() -> Column:
+    return person_label(F.col("paciente.nome_social"), F.col("paciente.nome"), F.col("paciente.cpf"))
+
+
+def _sort_name() -> Column:
+    return F.coalesce("paciente.nome_social", "paciente.nome").alias("sort_name")
+
+
+def _age(today: date) -> Column:
+    return age_years(F.col("paciente.data_nascimento"), F.lit(today))
+
+
 def flat_episodes(episodes: DataFrame, today: date) -> DataFrame:
     """Episodes as flat rows, with how the person is shown and sorted, and their age today."""
-    social_name, name, cpf = (F.col(f"paciente.{field}") for field in ("nome_social", "nome", "cpf"))
     return episodes.select(
         "data_particao",
         "episode_id",
         F.col("cid.id").alias("code"),
-        person_label(social_name, name, cpf).alias("person_label"),
-        shown_cpf(cpf).alias("cpf_shown"),
-        age_years(F.col("paciente.data_nascimento"), F.lit(today)).alias("age"),
+        _person().alias("person_label"),
+        shown_cpf(F.col("paciente.cpf")).alias("cpf_shown"),
+        _age(today).alias("age"),
         F.col("estabelecimento.id_cnes").alias("cnes"),
         F.col("prontuario.id_prontuario_local").alias("record_id"),
         "entrada_datahora",
         "saida_datahora",
-        F.coalesce(social_name, name).alias("sort_name"),
-        F.col("estabelecimento.nome").alias("unit_name"),
+        _sort_name(),
     )
 
 
-def day_totals(episodes: DataFrame) -> DataFrame:
-    return episodes.groupBy("data_particao").agg(*_counts(), F.count_distinct("cid.id").alias("codes"))
-
-
-def report_lines(episodes: DataFrame, summary: DataFrame, days: Sequence[date], today: date) -> DataFrame:
-    """Each day's report as Markdown lines, in the order of ``code_group``, ``code``, ``level`` and ``sort_name``."""
-    day = F.col("data_particao").alias("day")
-    totals = day_totals(episodes)
+def report_headings(episodes: DataFrame, summary: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The Markdown ``heading`` of each day, with its totals, and of each of its code groups and codes."""
+    totals = episodes.groupBy("data_particao").agg(*_counts(), F.count_distinct("cid.id").alias("codes"))
     if days:
         totals = listed_days(episodes.sparkSession, days, "data_particao").join(totals, "data_particao", "left")
+    day = F.col("data_particao").alias("day")
     figures = F.format_string(TOTALS, "episodes", "people", "unidentified", "codes")
     title = F.concat(F.format_string(TITLE, day.cast("string")), F.nvl2("episodes", figures, F.lit(NO_EPISODES)))
     group = F.concat(F.lit("\n## "), "code_group", F.lit(": "), group_title(F.col("code_group")))
     code = F.format_string("\n### %s %s (%d)", "code", "description", "episodes")
-    patient = F.concat_ws(
+    return union_all(
+        [
+            totals.select(day, title.alias("heading")),
+            summary.select(day, "code_group", group.alias("heading")).distinct(),
+            summary.select(day, "code_group", "code", code.alias("heading")),
+        ]
+    )
+
+
+def patient_line(today: date) -> Column:
+    """An episode as a Markdown list item. What is not known is left out."""
+    return F.concat_ws(
         "; ",
-        F.concat(F.lit("- "), "person_label"),
-        F.concat("age", F.lit(" anos")),
-        "unit_name",
+        F.concat(F.lit("- "), _person()),
+        F.concat(_age(today), F.lit(" anos")),
+        "estabelecimento.nome",
         F.concat(F.lit("entrada "), short_label(F.col("entrada_datahora"))),
         F.concat(F.lit("saída "), short_label(F.col("saida_datahora"))),
-        F.concat(F.lit("prontuário "), "record_id"),
+        F.concat(F.lit("prontuário "), "prontuario.id_prontuario_local"),
     )
-    patients = flat_episodes(episodes, today).fillna("?", "code").withColumn("code_group", code_group(F.col("code")))
-    levels = (
-        totals.select(day, title.alias("line")),
-        summary.select(day, "code_group", group.alias("line")).distinct(),
-        summary.select(day, "code_group", "code", code.alias("line")),
-        patients.select(day, "code_group", "code", "sort_name", patient.alias("line")),
+
+
+def write_reports(run: Run, episodes: DataFrame, summary: DataFrame, days: Sequence[date]) -> None:
+    """Sort headings and episodes into one document per day. A heading lacks the deeper keys, so it comes first."""
+    patients = episodes.select("*", F.col("data_particao").alias("day"), _code(), _sort_name())
+    parts = report_headings(episodes, summary, days).unionByName(
+        patients.withColumn("code_group", code_group(F.col("code"))), allowMissingColumns=True
     )
-    return union_all(lines.withColumn("level", F.lit(level)) for level, lines in enumerate(levels))
+    order = ["code_group", "code", F.asc_nulls_last("heading"), F.asc_nulls_last("sort_name"), "episode_id"]
+    line = F.coalesce("heading", patient_line(run.today))
+    write_daily_documents(parts, run.path("reports", "incidents"), order, line)
 
 
 def incident_report(
@@ -154,8 +181,7 @@ def incident_report(
     days = resolve_days(days, run.today)
     episodes = on_days(read_raw(spark, data_dir, "episodes"), "data_particao", days)
     summary = materialize(code_summary(episodes))
-    order = ["code_group", "code", "level", F.asc_nulls_last("sort_name"), "line"]
-    write_daily_documents(report_lines(episodes, summary, days, run.today), run.path("reports", "incidents"), order)
+    write_reports(run, episodes, summary, days)
     return summary
 
 

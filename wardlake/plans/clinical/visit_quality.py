@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.clock import TRIAL_TIME
 from wardlake.functions.dates import age_years, typed_date
-from wardlake.functions.text import blank_to_null, clean_text, strip_accents, trim
+from wardlake.functions.text import blank_to_null, clean_text, has_text, strip_accents
 from wardlake.operators.rows import with_computed
 from wardlake.sources.raw import read_raw
 
@@ -26,6 +26,6 @@ def text_cleanup(spark: SparkSession, data_dir: str, *, keep_punctuation: bool =
 def birth_dates_parse(spark: SparkSession, data_dir: str, *, now: datetime = TRIAL_TIME) -> DataFrame:
     """Each visit version's birth date, whether it could be read, and the patient's age at check-in."""
     born, check_in = F.col("birth_date"), F.coalesce(F.col("data_entrada").cast("date"), F.lit(now.date()))
-    verdict = F.when(born.isNotNull(), "ok").when(trim("data_nascimento") != "", "invalid").otherwise("blank")
+    verdict = F.when(born.isNotNull(), "ok").when(has_text("data_nascimento"), "invalid").otherwise("blank")
     visits = with_computed(read_raw(spark, data_dir, "visit_records"), birth_date=typed_date("data_nascimento"))
     return visits.select("row_id", verdict.alias("verdict"), born, age_years(born, check_in).alias("age")).distinct()

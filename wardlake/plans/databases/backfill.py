@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from wardlake.clock import HISTORY_START, add_months, date_slices, midnight, resolve_date
 from wardlake.run import Run
+from wardlake.session import concurrently
 from wardlake.sinks.tables import DAY, Mode, Table
 from wardlake.sources.database import Database, TimeWindow, open_database
 from wardlake.storage import Folder
 
 Slice = tuple[date, date]
 
+SLICES_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -52,15 +56,18 @@ class Backfill:
         rows = self.source.read(self.table, window)
         self.target.stage(rows, F.col(self.time_column), Mode.REPLACE_PARTITIONS, rebalance=False)
 
-    def attempt(self, slices: Sequence[Slice]) -> None:
-        """Write and record slices, one after the other. Attempts are numbered from 1."""
+    def attempt(self, slices: Sequence[Slice], at_once: int = SLICES_AT_ONCE) -> None:
+        """Write and record slices, a few at a time. Attempts are numbered from 1."""
         number = len(self._progress.names("attempts")) + 1
         self._progress.write(f"attempts/{number}", self.run.id.encode())
-        for start, end in slices:
+
+        def finish(start: date, end: date) -> None:
             self.write_slice(start, end)
             record = {"slice_start": str(start), "slice_end": str(end), "finished_in_run": number}
             self._progress.write(f"slices/{start}.json", json.dumps(record).encode())
 
+        concurrently(self.run.spark, *(functools.partial(finish, *days) for days in slices), limit=at_once)
+
     def summary(self, key: str) -> DataFrame:
         """Each finished slice, the attempt that finished it, and the rows and distinct keys stored for its days."""
         finished = self.run.spark.read.json(
@@ -87,13 +94,14 @@ def table_backfill(
     first: str | date | None = None,
     last: str | date = "D-0",
     days_per_slice: int = 5,
+    slices_at_once: int = SLICES_AT_ONCE,
 ) -> DataFrame:
     """Backfill a table's date range, by default the last year, skipping the slices that an earlier run finished."""
     run = run or Run.trial(spark)
     last = resolve_date(last, run.today)
     first = resolve_date(first, run.today) if first else add_months(last, -12)
     backfill = Backfill(run, open_database(spark, data_dir), table, time_column, first, last, days_per_slice)
-    backfill.attempt(backfill.pending())
+    backfill.attempt(backfill.pending(), slices_at_once)
     return backfill.summary(key)
 
 

@@ -3,55 +3,42 @@
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardlake.operators.rows import union_all
+from wardlake.operators.compare import checksum, differing_rows
+from wardlake.operators.rows import literal_rows
 from wardlake.run import Run
 from wardlake.session import concurrently
 from wardlake.sources.database import open_database
 
 CLONE_SUFFIX = "_cloned"
+REPORT_COLUMNS = "destination string, source_table string, row_count bigint, column_count int, differing_rows bigint"
 
 
-def clone_tables(
-    run: Run, sources: dict[str, DataFrame], source_dataset: str, project: str, dataset: str
-) -> dict[str, tuple[str, DataFrame]]:
-    """Replace each table's copy in a project's dataset. Return, by source table, the copy's name and stored rows.
+def clone_table(
+    run: Run, source: DataFrame, table: str, source_dataset: str, destinations: Sequence[str]
+) -> list[tuple]:
+    """Replace a table's copy in each ``project.dataset`` in turn, and return ``REPORT_COLUMNS`` for the final copies.
 
-    Where the two datasets have the same name, copies get a suffix so that nobody mistakes them for the originals.
+    Where the two datasets have the same name, the copy gets a suffix so that nobody mistakes it for the original. A
+    copy is compared row by row only if its checksum is not the source's.
     """
-
-    def clone(table: str) -> tuple[str, DataFrame]:
+    names = {}
+    for project, dataset in (destination.split(".") for destination in destinations):
         name = table + CLONE_SUFFIX if dataset == source_dataset else table
         path = run.path(project, dataset, name)
-        sources[table].write.parquet(path, mode="overwrite")
-        return f"{dataset}.{name}", run.spark.read.parquet(path)
-
-    return dict(zip(sources, concurrently(run.spark, *(functools.partial(clone, table) for table in sources))))
-
-
-def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row: the copy's ``row_count`` and ``column_count``, and the ``differing_rows`` that only one side holds."""
+        source.write.parquet(path, mode="overwrite")
+        names[path] = f"{dataset}.{name}"
 
-    def side(rows: DataFrame, in_source: int) -> DataFrame:
-        return rows.select(
-            F.struct("*").alias("row"), F.lit(in_source).alias("source"), F.lit(1 - in_source).alias("copy")
-        )
-
-    tallies = (
-        side(source, 1)
-        .union(side(copy, 0))
-        .groupBy("row")
-        .agg(F.sum("source").alias("source"), F.sum("copy").alias("copy"))
-    )
-    return tallies.agg(
-        F.zeroifnull(F.sum("copy")).alias("row_count"),
-        F.lit(len(copy.columns)).alias("column_count"),
-        F.zeroifnull(F.sum(F.abs(F.col("source") - F.col("copy")))).alias("differing_rows"),
-    )
+    copies = [run.spark.read.parquet(path) for path in names]
+    expected, *found = concurrently(run.spark, *(functools.partial(checksum, rows) for rows in (source, *copies)))
+    return [
+        (name, table, stored.rows, len(copy.columns), 0 if stored == expected else differing_rows(source, copy))
+        for name, copy, stored in zip(names.values(), copies, found)
+    ]
 
 
 def tables_clone(
@@ -63,15 +50,12 @@ def tables_clone(
     source_dataset: str = "origem",
     destinations: Sequence[str] = ("main.destino", "main.destino", "partner.origem"),
 ) -> DataFrame:
-    """Clone tables to each ``project.dataset`` in turn, and compare every final copy with its source."""
+    """Clone tables to each ``project.dataset`` in turn; compare every final copy with its source, and log that."""
     run = run or Run.trial(spark)
     database = open_database(spark, data_dir)
-    sources = {table: database.read(table) for table in tables}
-    copies = {place: clone_tables(run, sources, source_dataset, *place.split(".")) for place in destinations}
-    return union_all(
-        compare_copy(sources[table], copy).select(
-            F.lit(name).alias("destination"), F.lit(table).alias("source_table"), "*"
-        )
-        for cloned in copies.values()
-        for table, (name, copy) in cloned.items()
-    )
+
+    def clone(table: str) -> list[tuple]:
+        return clone_table(run, database.read(table), table, source_dataset, destinations)
+
+    reports = concurrently(spark, *(functools.partial(clone, table) for table in dict.fromkeys(tables)))
+    return run.append(run.table("logs", "clones"), literal_rows(spark, itertools.chain(*reports), REPORT_COLUMNS))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.clock import TRIAL_TIME, reporting_month, resolve_date
 from wardlake.functions import json
-from wardlake.functions.arrays import first_where, let
 from wardlake.functions.names import named_values, renamed
-from wardlake.operators.rows import latest, with_computed
+from wardlake.operators.graphs import Levels
+from wardlake.operators.rows import first_rows, latest, with_computed
 from wardlake.plans.feeds.routing import stage_by_endpoint
 from wardlake.run import Run
 from wardlake.session import materialize
@@ -41,40 +42,45 @@ def result_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def reached_pages(pages: DataFrame) -> DataFrame:
-    """The pages reached from page 1 by following ``next``, with ``leg``, by which (then by number) they were read.
+def _stops(pages: DataFrame) -> DataFrame:
+    """The pages that do not lead to the one after them, as ``last``, with the page that they ``jump`` to, if any."""
+    next_page = json.text("result", "$.next").try_cast("int")
+    links = pages.select("call_id", F.col("page_no").alias("last"), next_page.alias("next"))
+    present = pages.select("call_id", F.col("page_no").alias("next"), F.col("page_no").alias("jump"))
+    return links.join(present, ["call_id", "next"], "left").where(~(F.col("jump") - 1).eqNullSafe(F.col("last")))
 
-    Nearly every page leads to the one after it. Only the others, where a chain jumps or ends, are gathered per call,
-    so the walk sees one entry for an ordinary call of any length. It yields the ranges of pages that were passed.
-    """
-    links = pages.select("call_id", "page_no", json.text("result", "$.next").try_cast("int").alias("next"))
-    present = pages.select("call_id", F.col("page_no").alias("next"), F.col("page_no").alias("target"))
-    irregular = ~(F.col("target") - 1).eqNullSafe(F.col("page_no"))
-    calls = (
-        links.join(present, ["call_id", "next"], "left")
-        .groupBy("call_id")
-        .agg(
-            F.bool_or(F.col("page_no") == 1).alias("started"),
-            F.sort_array(F.collect_list(F.when(irregular, F.struct("page_no", "target")))).alias("stops"),
-        )
-        .where("started")
-    )
 
-    def leg_from(page: Column) -> Column:
-        return first_where(F.col("stops"), lambda stop: stop["page_no"] >= page).withField("first", page)
+def _within(page: str) -> Column:
+    return (F.col("call_id") == F.col("call")) & F.col(page).between(F.col("first"), F.col("last"))
 
-    def passes(leg: Column, page: Column) -> Column:
-        return page.between(leg["first"], leg["page_no"])
 
-    def walk_on(legs: Column, _: Column) -> Column:
-        target = F.element_at(legs, -1)["target"]
-        unread = ~F.exists(legs, lambda leg: passes(leg, target))
-        return F.when(unread, F.array_append(legs, leg_from(target))).otherwise(legs)
+def _legs(pages: DataFrame) -> Levels:
+    """Follow ``next`` from page 1 of every call. Each ``leg`` is a run of pages, ``first`` to ``last``, read in a row.
 
-    first_leg = F.array(leg_from(F.lit(1))).cast("array<struct<page_no: int, target: int, first: int>>")
-    routes = calls.select("call_id", F.aggregate("stops", first_leg, walk_on).alias("legs"))
-    leg = F.array_position(F.transform("legs", lambda leg: passes(leg, F.col("page_no"))), True)
-    return pages.join(routes, "call_id").withColumn("leg", leg).where(F.col("leg") > 0).drop("legs")
+    A step passes a whole run, however long, so there are only as many steps as a call has jumps.
+    """
+    stops, legs = _stops(pages), Levels()
+    starts = pages.where(F.col("page_no") == 1).select("call_id", F.col("page_no").alias("start"))
+    for number in itertools.count():
+        leg = (
+            starts.join(stops, "call_id")
+            .where(F.col("last") >= F.col("start"))
+            .groupBy(F.col("call_id").alias("call"), F.col("start").alias("first"))
+            .agg(F.min("last").alias("last"), F.min_by("jump", "last").alias("jump"), F.lit(number).alias("leg"))
+        )
+        if not legs.add(leg):
+            return legs
+        jumps = legs.last.rows.select(F.col("call").alias("call_id"), F.col("jump").alias("start")).dropna()
+        starts = jumps.join(legs.whole.join_side, _within("start"), "left_anti")
+
+
+def reached_pages(pages: DataFrame) -> DataFrame:
+    """The pages reached from page 1 by following ``next``, with ``leg``, by which (then by number) they were read."""
+    legs = _legs(pages).whole
+    # A leg that runs into an earlier one ends where that one began.
+    earlier_first = F.lag("first").over(Window.partitionBy("call", "last").orderBy("leg"))
+    apart = legs._replace(rows=legs.rows.withColumn("last", F.coalesce(earlier_first - 1, "last")))
+    return pages.join(apart.join_side, _within("page_no")).select(*pages.columns, "leg")
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -84,16 +90,10 @@ def page_items(pages: DataFrame) -> DataFrame:
         "call_id", "leg", "page_no", "position", "endpoint", "period", json.scalars("item").alias("fields")
     )
     in_register = F.col("endpoint") == REGISTER_ENDPOINT
-    cleaned = with_computed(items.where(in_register), names=renamed(F.map_keys("fields")))
-    content = let(
-        F.map_values("fields"), lambda texts: F.sort_array(F.map_entries(named_values(F.col("names"), texts)))
-    )
-    firsts = (
-        cleaned.groupBy("call_id", content.alias("content"))
-        .agg(F.min(F.struct("leg", "page_no", "position", "endpoint", "period")).alias("first"))
-        .select("call_id", "first.*", F.map_from_entries("content").alias("fields"))
-    )
-    return items.where(~in_register).unionByName(firsts).drop("leg")
+    cleaned = with_computed(items.where(in_register), names=renamed(F.map_keys("fields")), texts=F.map_values("fields"))
+    entries = cleaned.withColumn("fields", F.sort_array(F.map_entries(named_values(F.col("names"), F.col("texts")))))
+    firsts = first_rows(entries.select(*items.columns), ["call_id", "fields"], ["leg", "page_no", "position"])
+    return items.where(~in_register).unionByName(firsts.withColumn("fields", F.map_from_entries("fields"))).drop("leg")
 
 
 def period_api_load(
@@ -124,26 +124,30 @@ def period_api_load(
 
 
 def complete_calls(pages: DataFrame) -> DataFrame:
-    """The calls whose first page is a plain list, or whose announced pages all arrived."""
+    """The calls whose first page is a plain list, or whose announced pages all arrived: no gap comes before them."""
+    page = F.col("page_no").cast("long")
     announced = F.when(json.is_array("result"), 1).otherwise(json.text("result", "$.pageCount").try_cast("long"))
-    firsts = pages.where(F.col("page_no") == 1).select("call_id", announced.alias("announced"))
-    return (
-        pages.select("call_id", "page_no")
-        .join(firsts, "call_id")
-        .groupBy("call_id", "announced")
-        .agg(F.count_if(F.col("page_no").between(1, F.col("announced"))).alias("arrived"))
-        .where(F.col("arrived") >= F.col("announced"))
-        .select("call_id")
+    own_and_next = F.array(
+        F.struct(page.alias("number"), F.lit(True).alias("arrived")),
+        F.struct((page + 1).alias("number"), F.lit(False).alias("arrived")),
+    )
+    numbers = (
+        with_computed(pages.where(page >= 1), announced=F.when(page == 1, announced))
+        .select("call_id", "announced", F.inline(own_and_next))
+        .groupBy("call_id", "number")
+        .agg(F.bool_or("arrived").alias("arrived"), F.max("announced").alias("announced"))
     )
+    first_gap = F.min(F.when(~F.col("arrived"), F.col("number")))
+    calls = numbers.groupBy("call_id").agg((first_gap > F.max("announced")).alias("complete"))
+    return calls.where("complete")
 
 
 def period_coverage(spark: SparkSession, data_dir: str, *, years: int = 5, now: datetime = TRIAL_TIME) -> DataFrame:
     """For every endpoint and month of the last years, the extracts tried and those that arrived whole."""
     responses = read_feed(spark, data_dir, "period")
     calls = responses.select("endpoint", period_label(F.col("range_start")).alias("period"), "call_id").distinct()
-    complete = complete_calls(result_pages(responses)).withColumn("complete", F.lit(True))
     tried = (
-        calls.join(complete, "call_id", "left")
+        calls.join(complete_calls(result_pages(responses)), "call_id", "left")
         .groupBy("endpoint", "period")
         .agg(F.count("*").alias("calls"), F.count("complete").alias("complete_calls"))
     )

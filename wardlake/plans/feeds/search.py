@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import json
 from wardlake.functions.dates import iso_instant, local_date
 from wardlake.functions.names import named_values, renamed
+from wardlake.operators.joins import look_up, measured
 from wardlake.operators.rows import latest, with_computed
 from wardlake.plans.feeds.routing import stage_by_endpoint
 from wardlake.run import Run
@@ -112,8 +113,9 @@ def search_hits_load(
 
     pages = materialize(counted_pages(responses))
     calls, complete = reconcile(pages), F.col("verdict").isin("ok", "empty")
-    chosen = pages.where("usable").join(calls.where(complete), "call_id", "left_semi").select("response_id")
-    hits = materialize(page_hits(responses.join(chosen, "response_id", "left_semi"), run.today.replace(day=1)))
+    chosen = look_up(pages.where("usable"), calls.where(complete), "call_id", "left_semi")
+    loadable = responses.join(measured(chosen.select("response_id")).join_side, "response_id", "left_semi")
+    hits = materialize(page_hits(loadable, run.today.replace(day=1)))
     concurrently(
         spark,
         lambda: stage_by_endpoint(run, "search", hits.drop("nested"), F.col("data_particao")),

@@ -56,15 +56,16 @@ def envelopes(requests: DataFrame) -> DataFrame:
     """One row per element of each successful answer, as JSON text, with the table that it is routed to."""
     endpoint, area = F.col("endpoint"), or_else("area")
     prefix = first_case(((endpoint == name, table) for name, table in TABLE_PREFIXES.items()), endpoint)
-    return with_document(requests, keep_digits=True).select(
+    elements = json.element_documents(F.col("body"), json.length("document"))
+    return with_document(requests).select(
         "response_id",
         F.concat(prefix, F.lit("_ap"), area).alias("target_table"),
         F.concat(F.lit("AP"), area).alias("source_ap"),
         F.col("id_cnes").alias("source_cnes"),
         "target_date",
         "endpoint",
-        F.posexplode(json.elements("document")).alias("position", "data"),
-    ).withColumn("data", json.dumps(F.col("data")))
+        F.posexplode(elements).alias("position", "data"),
+    )
 
 
 def extraction_rates(log: DataFrame) -> DataFrame:

@@ -37,6 +37,6 @@ def lenient_rows(files: DataFrame) -> DataFrame:
 def lenient_csv_scan(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Read the extracts, marking bad lines and setting them aside in a log without failing their file."""
     run = run or Run.trial(spark)
-    rows = materialize(lenient_rows(landed_files(spark, data_dir, "extracts/").select("file_path", "payload")))
+    rows = materialize(lenient_rows(landed_files(spark, data_dir, "extracts/")))
     run.log("extract_bad_lines", rows.where("bad_line").select("file_path", "row_no", "bad_cells"))
     return rows.drop("bad_cells")

@@ -10,31 +10,38 @@ from pyspark.sql import functions as F
 from wardlake.clock import resolve_date
 from wardlake.functions.text import or_else
 from wardlake.run import Run
+from wardlake.session import scratch_folder
 from wardlake.sinks.files import write_files
-from wardlake.sources.archives import zip_members
-from wardlake.sources.files import landed_files, modified_between
+from wardlake.sources.archives import spilled_to, zip_members
+from wardlake.sources.files import landed_files, modified_between, shared_out
 
+# Larger members pass through scratch space, so that none has to fit in a row.
+INLINE_BYTES = 16 * 2**20
 
-def expanded_files(files: DataFrame) -> DataFrame:
+
+def expanded_files(files: DataFrame, scratch: str) -> DataFrame:
     """One row per plain file or archive member, with the ``target_path`` that it gets, or with an ``error``.
 
     Targets leave out the drive's own top folder. A member lands in its archive's folder.
     """
     is_archive = F.col("file_path").rlike(r"(?i)\.zip\z")
     own_path = F.regexp_replace("file_path", "^[^/]*/", "")
-    plain = files.where(~is_archive).select(
+    plain = shared_out(files.where(~is_archive)).select(
         "file_path",
         F.lit("").alias("member_path"),
         own_path.alias("target_path"),
         "payload",
-        F.when(F.col("payload").isNull(), "no content").alias("error"),
+        "location",
+        F.when(F.col("payload").isNull() & F.col("location").isNull(), "no content").alias("error"),
     )
+    unpacked = zip_members(files.where(is_archive), take=spilled_to(scratch, INLINE_BYTES), refuse_parent_paths=True)
     member_path = F.btrim(F.translate("member_name", "\\", "/"), F.lit("/"))
-    members = zip_members(files.where(is_archive), refuse_parent_paths=True).select(
+    members = unpacked.select(
         "file_path",
         or_else(member_path).alias("member_path"),
         F.concat(F.regexp_extract(own_path, "(?s)^.*/", 0), member_path).alias("target_path"),
         "payload",
+        "location",
         "error",
     )
     return plain.unionByName(members)
@@ -52,18 +59,17 @@ def drive_files_migrate(
     """Copy a folder's files modified on a range of UTC dates to ``drive/`` in the lake, and log every outcome."""
     run = run or Run.trial(spark)
     recent = modified_between(resolve_date(first, run.today), resolve_date(last, run.today))
-    contents = expanded_files(landed_files(spark, data_dir, folder).where(recent)).withColumns(
-        {"size_bytes": F.octet_length("payload").cast("long"), "sha256": F.sha2("payload", 256)}
-    )
+    with scratch_folder(spark, "unpacked") as scratch:
+        contents = expanded_files(landed_files(spark, data_dir, folder).where(recent), scratch)
+        written = write_files(contents, run.path("drive"))
     error = F.coalesce("error", "write_error")
-    stored = error.isNull()
-    outcomes = write_files(contents, run.path("drive")).select(
+    outcomes = written.select(
         "file_path",
         "member_path",
-        F.when(stored, F.col("target_path")).alias("target_path"),
-        F.when(stored, "success").otherwise("failed").alias("status"),
-        F.when(stored, F.col("size_bytes")).alias("size_bytes"),
-        F.when(stored, F.col("sha256")).alias("sha256"),
+        F.when(error.isNull(), F.col("target_path")).alias("target_path"),
+        F.when(error.isNull(), "success").otherwise("failed").alias("status"),
+        "size_bytes",
+        "sha256",
         error.alias("error_message"),
     )
     run.log("drive_migration", outcomes)

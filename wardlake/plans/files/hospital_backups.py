@@ -1,6 +1,6 @@
 """Hospitals' backups: tar.gz archives of fixed-width tables (``openbase``) or of one SQL dump (``sql``).
 
-Columns differ between hospitals, so rows are stored as JSON envelopes. Wanted members are first unpacked to shared
+Columns differ between hospitals, so rows are stored as JSON envelopes. Large members are first unpacked to shared
 scratch space, because a gzip stream cannot be split, and are then read by byte range across the cluster.
 """
 
@@ -15,12 +15,13 @@ from wardlake.clock import reporting_month
 from wardlake.functions import paths
 from wardlake.functions.dates import iso_wall_clock
 from wardlake.functions.text import extract
+from wardlake.operators.joins import measured
 from wardlake.operators.rows import with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize, scratch_folder, scratch_path
 from wardlake.sinks.tables import ROUTED_FOLDERS
-from wardlake.sources.archives import tar_members
-from wardlake.sources.files import landed_files, on_storage
+from wardlake.sources.archives import spilled_to, tar_members, whole
+from wardlake.sources.files import CONTENT_COLUMNS, landed_files, on_storage
 from wardlake.sources.fixed_width import read_fixed_width
 from wardlake.sources.sql_dump import read_sql_dumps
 
@@ -30,6 +31,8 @@ DUMP_MEMBER = "hospital.sql"
 DATA_SUFFIX, LAYOUT_SUFFIX = "._S", "._Sd"
 # Hospitals fill a month's folder during its first days.
 GRACE_DAYS = 6
+# Members up to this size travel in their rows, which is cheaper than a file on shared storage for each.
+INLINE_BYTES = 2**17
 
 
 def _unit(kind: str) -> Column:
@@ -50,20 +53,25 @@ def _append_envelopes(run: Run, rows: DataFrame, base_type: str, problems: DataF
     return stored.withColumn("fields", F.from_json("data", "map<string,string>")).drop("data")
 
 
+def paired_members(members: DataFrame) -> DataFrame:
+    """One row per archive and table: its data file with its ``layout_file``, or the ``problem`` that it has."""
+    is_layout = F.col("member_name").endswith(LAYOUT_SUFFIX)
+    pairs = members.groupBy("file_path", paths.without_extension("member_name").alias("target_table")).agg(
+        F.max(F.when(~is_layout, F.struct(*CONTENT_COLUMNS))).alias("data"),
+        F.max(F.when(is_layout, F.col("payload"))).alias("layout_file"),
+        F.max("error").alias("error"),
+    )
+    problem = F.coalesce("error", F.when(F.col("layout_file").isNull(), "no layout"))
+    return pairs.select("file_path", "target_table", "data.*", "layout_file", problem.alias("problem"))
+
+
 def load_record_backups(run: Run, files: DataFrame, tables: Sequence[str] = RECORD_TABLES) -> DataFrame:
     """Append the wanted tables of fixed-width backups, log unreadable archives and missing layouts, return the rows."""
     with scratch_folder(run.spark, "unpacked") as scratch:
-        data_names, layout_names = ([table + suffix for table in tables] for suffix in (DATA_SUFFIX, LAYOUT_SUFFIX))
-        members = tar_members(_archives(files, "openbase"), scratch, data_names, layout_names)
-        pairs = materialize(
-            members.groupBy("file_path", paths.without_extension("member_name").alias("target_table")).agg(
-                F.max("location").alias("location"),
-                F.max_by("size_bytes", "location").alias("size_bytes"),
-                F.max("payload").alias("layout_file"),
-                F.coalesce(F.max("error"), F.when(F.count("payload") == 0, "no layout")).alias("problem"),
-            )
-        )
-        readable = pairs.drop("problem").dropna().withColumn("cnes", _unit("openbase"))
+        ways = {DATA_SUFFIX: spilled_to(scratch, INLINE_BYTES), LAYOUT_SUFFIX: whole}
+        wanted = {table + suffix: take for table in tables for suffix, take in ways.items()}
+        pairs = materialize(paired_members(tar_members(_archives(files, "openbase"), wanted)))
+        readable = pairs.where(F.col("problem").isNull()).drop("problem").withColumn("cnes", _unit("openbase"))
         records = read_fixed_width(readable).select("file_path", "target_table", "record_no", "cnes", "fields")
         problems = pairs.select("file_path", "target_table", "problem").dropna(subset="problem")
         return _append_envelopes(run, records, "openbase", problems)
@@ -72,8 +80,8 @@ def load_record_backups(run: Run, files: DataFrame, tables: Sequence[str] = RECO
 def load_dump_backups(run: Run, files: DataFrame, tables: Sequence[str] = DUMP_TABLES) -> DataFrame:
     """Append the wanted tables of dump backups, log unreadable archives and rejected statements, return the rows."""
     with scratch_folder(run.spark, "unpacked") as scratch:
-        members = materialize(tar_members(_archives(files, "sql"), scratch, [DUMP_MEMBER]))
-        dumps = members.select("file_path", "location", "size_bytes", _unit("sql").alias("cnes")).dropna()
+        members = materialize(tar_members(_archives(files, "sql"), {DUMP_MEMBER: spilled_to(scratch, INLINE_BYTES)}))
+        dumps = members.where(F.col("error").isNull()).select("file_path", *CONTENT_COLUMNS, _unit("sql").alias("cnes"))
         statements = materialize(read_sql_dumps(dumps, tables))
     problems = members.select("file_path", F.col("error").alias("problem")).unionByName(
         statements.select("file_path", "problem", "statement"), allowMissingColumns=True
@@ -120,10 +128,10 @@ def latest_backups_load(
     run = run or Run.trial(spark)
     files = landed_files(spark, data_dir, "backups/")
     winners = newest_backups(files)
-    winners = materialize(winners.where(F.col("folder").isin(*folders)) if folders else winners)
+    winners = measured(winners.where(F.col("folder").isin(*folders)) if folders else winners)
 
     def chosen(kind: str) -> DataFrame:
-        return files.join(winners.where(F.col("kind") == kind), "file_path", "left_semi")
+        return files.join(winners.join_side.where(F.col("kind") == kind), "file_path", "left_semi")
 
     records, statements = concurrently(
         spark, lambda: load_record_backups(run, chosen("openbase")), lambda: load_dump_backups(run, chosen("sql"))
@@ -135,7 +143,7 @@ def latest_backups_load(
         for name, value in values.items()
         for kind in ("openbase", "sql")
     )
-    return winners.join(loaded, "file_path", "left").groupBy("folder", "cnes").agg(*per_kind)
+    return winners.rows.join(loaded, "file_path", "left").groupBy("folder", "cnes").agg(*per_kind)
 
 
 def monthly_backups_load(
@@ -143,9 +151,8 @@ def monthly_backups_load(
 ) -> DataFrame:
     """The scheduled form of ``latest_backups_load``: by default this month's folder, or last month's through day 6."""
     run = run or Run.trial(spark)
-    return latest_backups_load(
-        spark, data_dir, run, folders=folders or [f"{reporting_month(run.today, GRACE_DAYS):%Y-%m}"]
-    )
+    month = reporting_month(run.today, GRACE_DAYS)
+    return latest_backups_load(spark, data_dir, run, folders=folders or [f"{month:%Y-%m}"])
 
 
 def fixed_width_scan(spark: SparkSession, data_dir: str, *, folder: str = "unpacked/") -> DataFrame:

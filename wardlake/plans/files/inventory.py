@@ -12,11 +12,10 @@ from wardlake.clock import TRIAL_TIME, resolve_date
 from wardlake.functions import paths
 from wardlake.functions.dates import iso_date
 from wardlake.functions.humanize import size_label
-from wardlake.operators.rows import spread
 from wardlake.run import Run
 from wardlake.sinks.files import write_files
 from wardlake.sinks.tables import day_folder, month_folder
-from wardlake.sources.files import landed_files, matches_glob, modified_between
+from wardlake.sources.files import landed_files, matches_glob, modified_between, shared_out
 
 
 def described_files(listing: DataFrame) -> DataFrame:
@@ -73,10 +72,10 @@ def files_partition_by_name(
     """
     run = run or Run.trial(spark)
     path, day = F.col("file_path"), day and resolve_date(day, run.today)
-    files = landed_files(spark, data_dir).where(path.endswith(suffix) & F.col("payload").isNotNull())
+    files = shared_out(landed_files(spark, data_dir).where(path.endswith(suffix)))
     folders = F.create_map(*(part for level in levels for part in (F.lit(level), partition_folder(path, level, day))))
-    placements = spread(files, "file_path").select(
-        path, F.explode(folders).alias("level", "partition_folder"), "payload"
+    placements = files.dropna("all", subset=["payload", "location"]).select(
+        path, F.explode(folders).alias("level", "partition_folder"), "payload", "location"
     )
     slash = F.lit("/")
     target = F.concat("level", slash, "partition_folder", slash, F.sha1(path), F.lit("-"), paths.file_name(path))

@@ -14,7 +14,7 @@ from wardlake.functions.names import Names, made_distinct, named_values, renamed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.tables import DAY, ROUTED_FOLDERS, Mode
-from wardlake.sources.archives import zip_members
+from wardlake.sources.archives import in_pieces, zip_members
 from wardlake.sources.delimited import COMMA, csv_rows
 from wardlake.sources.files import landed_files, matches_glob
 
@@ -58,10 +58,9 @@ def registry_export_load(
     names. Unreadable archives are logged. Return the stored envelopes, parsed.
     """
     run = run or Run.trial(spark)
-    chosen = landed_files(spark, data_dir, "registry/", r"(?i).*\.zip").where(
-        matches_glob(F.col("file_path"), archives)
-    )
-    members = materialize(zip_members(chosen, ".csv", pieces=COMMA.pieces))
+    landed = landed_files(spark, data_dir, "registry/", r"(?i).*\.zip")
+    chosen = landed.where(matches_glob(F.col("file_path"), archives))
+    members = materialize(zip_members(chosen, ".csv", in_pieces(COMMA.pieces)))
     unreadable = F.col("error").isNotNull()
     month = F.lit(complete_date(reference_date)) if reference_date else export_month("file_path", run.today)
     envelopes = run.stamp(member_envelopes(members.where(~unreadable), month))

@@ -18,7 +18,7 @@ MAIN_COLUMNS = ("cod_escala", "cnes_executante", "nome_profissional", "vagas_1a_
 
 
 def roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_files(spark, data_dir, "roster/", r".*\.csv").select("file_path", "payload")
+    return landed_files(spark, data_dir, "roster/", r".*\.csv")
 
 
 def roster_names(raw: Sequence[str]) -> Names:

@@ -16,7 +16,8 @@ from wardlake.functions.arrays import first_case, let
 from wardlake.functions.dates import day_first_date, iso_date
 from wardlake.functions.names import named_values
 from wardlake.functions.text import or_else
-from wardlake.operators.rows import union_all, with_computed
+from wardlake.operators.joins import measured
+from wardlake.operators.rows import latest, union_all, with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.tables import Mode, Table, as_text, with_day_folders
@@ -40,9 +41,8 @@ DECIMAL = r"[+-]?(?:\d++(?:[.,]\d*+)?|[.,]\d++)"
 def stock_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports, with the ``depot``, ``profile`` and ``snapshot_date`` in their paths."""
     depot, profile, day = (F.regexp_extract("file_path", rf"^stock/{FILE_NAME}\z", group) for group in (1, 2, 3))
-    return landed_files(spark, data_dir, "stock/", FILE_NAME).select(
-        "file_path", depot.alias("depot"), profile.alias("profile"), iso_date(day).alias("snapshot_date"), "payload"
-    )
+    files = landed_files(spark, data_dir, "stock/", FILE_NAME)
+    return files.withColumns({"depot": depot, "profile": profile, "snapshot_date": iso_date(day)})
 
 
 def _is_kept() -> Column:
@@ -93,10 +93,14 @@ def checked_files(files: DataFrame, profiles: Sequence[str]) -> DataFrame:
     return summaries.select("file_path", "depot", "profile", "snapshot_date", rejection.alias("rejection"))
 
 
+def _amount(written: Column) -> Column:
+    return F.when(written != "", F.replace(written, F.lit(","), F.lit(".")).try_cast("double"))
+
+
 def _conformed_columns(profile: str) -> dict[str, Column]:
     columns = {name: F.col(name) for name in ("depot", "row_no", "snapshot_date")}
     columns |= {name: or_else(cell(name)) for name in ("sku", "descricao", "data_atualizacao")}
-    columns |= {name: F.translate(cell(name), ",", ".").try_cast("double") for name in MEASURES[profile]}
+    columns |= {name: _amount(cell(name)) for name in MEASURES[profile]}
     if profile == POSITION:
         columns["validade"] = F.substring(or_else(cell("validade")), 1, 10)
         columns["dt_situacao"] = day_first_date(cell("dt_situacao"))
@@ -135,14 +139,10 @@ def load_snapshots(run: Run, files: DataFrame, profiles: Sequence[str]) -> list[
     """Stage each depot's newest good export of some profiles, log the rejected files, and return the rows."""
     files = files.where(F.col("profile").isin(*profiles))
     checked, rejected = materialize(checked_files(files, profiles)), F.col("rejection").isNotNull()
-    newest = (
-        checked.where(~rejected)
-        .groupBy("depot", "profile")
-        .agg(F.max_by("file_path", "snapshot_date").alias("file_path"))
-    )
+    newest = measured(latest(checked.where(~rejected), ["depot", "profile"], ["snapshot_date"]).select("file_path"))
 
     def load(profile: str) -> DataFrame:
-        rows = materialize(conformed_rows(files.join(newest, "file_path", "left_semi"), profile))
+        rows = materialize(conformed_rows(files.join(newest.join_side, "file_path", "left_semi"), profile))
         _replace_depots(run, profile, rows)
         return rows
 

@@ -36,9 +36,9 @@ def is_html() -> Column:
     return F.coalesce(F.col("content_type").rlike("(?i)^text/html"), F.lit(False))
 
 
-def article_pages(pages: DataFrame) -> DataFrame:
-    """``materia_id`` and ``body`` of each article whose current try gave HTML."""
-    current = current_pages(pages, "article", "content_type", "body").where(answered() & is_html())
+def article_pages(pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """``materia_id`` and ``body`` of each article, or of some, whose current try gave HTML."""
+    current = current_pages(pages, "article", "content_type", "body", only=only).where(answered() & is_html())
     return current.select(F.col("page_key").alias("materia_id"), "body")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.clock import resolve_days
 from wardlake.operators.calendar import listed_days, on_days
+from wardlake.operators.joins import look_up, measured
 from wardlake.plans.gazette.articles import article_pages, is_html, paragraphs, sections
 from wardlake.plans.gazette.index import day_editions, edition_articles, with_index_status
 from wardlake.plans.gazette.ledger import CITY, record_outcomes
@@ -19,22 +20,18 @@ from wardlake.sources.raw import read_raw
 from wardlake.sources.responses import answered, current_pages
 
 
-def _only_keys(pages: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return pages.join(wanted.select(F.col(key).alias("page_key")), "page_key", "left_semi")
-
-
 def day_contents(pages: DataFrame, days: Sequence[date] = ()) -> DataFrame:
     """What each day consists of: its editions, their articles, and the ``state`` that each article's page is in.
 
     Ids are null where a day has no edition or an edition no article. With days given, only their indexes are parsed.
     """
     editions = on_days(day_editions(pages), "do_data", days)
-    articles = edition_articles(_only_keys(pages, editions, "do_id") if days else pages)
+    articles = edition_articles(pages, only=editions.select("do_id") if days else None)
     if days:
         editions = editions.unionByName(listed_days(pages.sparkSession, days, "do_data"), allowMissingColumns=True)
     state = F.when(answered(), F.when(is_html(), "html").otherwise("skipped")).alias("state")
     states = current_pages(pages, "article", "content_type").select(F.col("page_key").alias("materia_id"), state)
-    checked = articles.join(states, "materia_id", "left").fillna("failed", "state")
+    checked = look_up(articles, states, "materia_id").fillna("failed", "state")
     return with_index_status(editions, pages).join(checked, "do_id", "left")
 
 
@@ -68,16 +65,14 @@ def city_gazette_load(
     run = run or Run.trial(spark)
     pages = read_raw(spark, data_dir, "portal_pages")
     contents = materialize(day_contents(pages, resolve_days(days, run.today)))
-    outcomes = materialize(day_outcomes(contents))
-    # At most one row per calendar day.
-    complete = F.broadcast(outcomes.where("success"))
-    listed = contents.where(F.col("state") == "html").join(complete, "do_data", "left_semi")
-
-    bodies = sections(paragraphs(article_pages(_only_keys(pages, listed, "materia_id"))))
-    rows = listed.join(bodies, "materia_id").select(
-        "do_data", "do_id", "materia_id", "secao", "titulo", *bodies.columns[1:]
-    )
+    outcomes = measured(day_outcomes(contents))
+    listed = contents.where(F.col("state") == "html").join(outcomes.join_side.where("success"), "do_data", "left_semi")
+
+    bodies = sections(paragraphs(article_pages(pages, only=listed.select("materia_id"))))
+    # The paragraphs are already partitioned and sorted by article, and are far larger than Spark's estimate of them.
+    joined = listed.join(bodies.hint("merge"), "materia_id")
+    rows = joined.select("do_data", "do_id", "materia_id", "secao", "titulo", *bodies.columns[1:])
     table = run.table("gazette", "city")
     run.land(table, rows)
-    record_outcomes(run, outcomes, "do_data", CITY, F.col("success"))
+    record_outcomes(run, outcomes.rows, "do_data", CITY, F.col("success"))
     return run.landed(table, rows.columns).select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))

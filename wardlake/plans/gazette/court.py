@@ -6,12 +6,15 @@ then leads to the case's list of documents, which says whether they are open to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import markup
 from wardlake.functions.arrays import first_where, let
 from wardlake.functions.text import clean_text, extract, trim
+from wardlake.operators.joins import look_up
 from wardlake.operators.rows import latest, union_all, with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
@@ -40,32 +43,28 @@ CASE_COLUMNS = ("processo_id", *LABELS, *DECISION, *ROLES, "voto_conselheiro")
 
 
 def _case_elements(body: Column | str) -> Column:
-    return markup.html_elements(
-        body, ("title", "label", "p", "h5", "td", "th"), ("a", "div.row", "table", "tbody", "tr")
-    )
+    texts, outline = ("title", "label", "p", "h5", "td", "th"), ("a", "div.row", "table", "tbody", "tr")
+    return markup.html_elements(body, texts, outline)
 
 
-def _first(elements: Column, tag: str) -> Column:
-    return F.get(markup.tagged(elements, tag), 0)
+def _labelled_texts(elements: Column) -> Column:
+    """For each of ``LABELS``, the text of the first paragraph in the parent of its first label."""
 
+    def beside(label: Column) -> Column:
+        return markup.first_tagged(markup.within_parent(elements, label), "p")["text"]
 
-def _labelled(elements: Column, target: Column) -> Column:
-    label = first_where(elements, lambda one: (one["tag"] == "label") & (one["attributes"]["for"] == target))
-    return let(label, lambda found: _first(markup.within_parent(elements, found), "p")["text"])
+    def texts(labels: Column) -> Column:
+        found = (first_where(labels, lambda one: one["attributes"]["for"] == target) for target in LABELS.values())
+        return F.transform(F.array(*found), beside)
+
+    return let(markup.tagged(elements, "label"), texts)
 
 
 def _table_under(elements: Column, heading: str) -> Column:
     """The body rows, as arrays of cell texts, of the table in the page row that follows a heading's row."""
 
-    def row_around(title: Column) -> Column:
-        around = F.filter(elements, lambda one: (one["tag"] == "div") & markup.contains(one, title))
-        return F.try_element_at(around, F.lit(-1))
-
-    def next_row(row: Column) -> Column:
-        return first_where(
-            elements,
-            lambda one: (one["tag"] == "div") & (one["parent"] == row["parent"]) & (one["index"] > row["last"]),
-        )
+    def step(start: Column, direction: Callable[[Column, Column], Column], tag: str) -> Column:
+        return let(start, lambda element: markup.first_tagged(direction(elements, element), tag))
 
     def body_rows(table: Column) -> Column:
         bodies = F.array_prepend(markup.children(elements, table, "tbody"), table)
@@ -73,8 +72,8 @@ def _table_under(elements: Column, heading: str) -> Column:
         return F.transform(rows, lambda row: markup.children(elements, row, "td", "th")["text"])
 
     title = first_where(markup.tagged(elements, "h5"), lambda one: F.lower(trim(one["text"])).startswith(heading))
-    table = let(let(let(title, row_around), next_row), lambda row: _first(markup.descendants(elements, row), "table"))
-    return let(table, body_rows)
+    next_row = step(step(title, markup.ancestors, "div"), markup.later_siblings, "div")
+    return let(step(next_row, markup.descendants, "table"), body_rows)
 
 
 def with_parties(pages: DataFrame) -> DataFrame:
@@ -91,8 +90,21 @@ def with_parties(pages: DataFrame) -> DataFrame:
     return with_computed(pages, parties=listed).withColumns({column: names(role) for column, role in ROLES.items()})
 
 
-def _fetched(pages: DataFrame, kind: str, *columns: str) -> DataFrame:
-    return current_pages(pages, kind, "body", *columns).where(answered()).drop("status_code")
+def _fetched(pages: DataFrame, kind: str, *columns: str, only: DataFrame | None = None) -> DataFrame:
+    return current_pages(pages, kind, "body", *columns, only=only).where(answered()).drop("status_code")
+
+
+def _answers(pages: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """What asking for each case number gave: the page's ``elements``, whether it was ``searched``, and the ``ctid``."""
+    elements = F.col("elements")
+    title = F.lower(trim(markup.first_tagged(elements, "title")["text"]))
+    link = first_where(markup.tagged(elements, "a"), lambda one: one["attributes"]["href"].startswith(CASE_LINK))
+    parsed = _fetched(pages, "case", "url", only=wanted).withColumn("elements", _case_elements("body"))
+    answers = with_computed(
+        parsed, searched=F.coalesce(title.endswith(SEARCH_TITLE), F.lit(False)), link=link["attributes"]["href"]
+    )
+    ctid = extract(F.when(F.col("searched"), F.col("link")).otherwise(F.col("url")), r"(?i)ctid=(\d*)")
+    return answers.select(F.col("page_key").alias("processo_id"), "fetch_id", elements, "searched", ctid.alias("ctid"))
 
 
 def resolved_cases(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -100,26 +112,13 @@ def resolved_cases(pages: DataFrame, wanted: DataFrame | None = None) -> DataFra
 
     ``problem`` says what is missing, if anything. With ``wanted``, only the pages of those cases are parsed.
     """
-    asked = _fetched(pages, "case", "url").withColumnRenamed("page_key", "processo_id")
-    if wanted is not None:
-        asked = asked.join(wanted, "processo_id", "left_semi")
-    elements, searched = F.col("elements"), F.col("searched")
-    title = F.lower(trim(_first(elements, "title")["text"]))
-    link = first_where(markup.tagged(elements, "a"), lambda one: one["attributes"]["href"].startswith(CASE_LINK))
-    answers = with_computed(
-        asked.withColumn("elements", _case_elements("body")).drop("body"),
-        searched=F.coalesce(title.endswith(SEARCH_TITLE), F.lit(False)),
-        link=link["attributes"]["href"],
-    )
-    answers = with_computed(
-        answers, ctid=extract(F.when(searched, F.col("link")).otherwise(F.col("url")), r"(?i)ctid=(\d*)")
-    )
 
     def by_ctid(kind: str) -> DataFrame:
         return _fetched(pages, kind).select(F.col("page_key").alias("ctid"), F.struct("fetch_id", "body").alias(kind))
 
-    joined = answers.join(by_ctid("case_detail"), "ctid", "left").join(by_ctid("case_files"), "ctid", "left")
-    parsed = joined.withColumns(
+    searched = F.col("searched")
+    linked_pages = by_ctid("case_detail").join(by_ctid("case_files"), "ctid", "full")
+    parsed = look_up(_answers(pages, wanted), linked_pages, "ctid").withColumns(
         {
             "detail_elements": _case_elements(F.when(searched, F.col("case_detail.body"))),
             "warnings": markup.html_elements("case_files.body", ("div.alert-warning",)),
@@ -139,7 +138,7 @@ def resolved_cases(pages: DataFrame, wanted: DataFrame | None = None) -> DataFra
         case_fetch_id.alias("case_fetch_id"),
         restricted.alias("restricted"),
         F.concat(votes, "ctid").alias("voto_conselheiro"),
-        F.when(searched, F.col("detail_elements")).otherwise(elements).alias("elements"),
+        F.when(searched, F.col("detail_elements")).otherwise(F.col("elements")).alias("elements"),
         problem.alias("problem"),
     )
 
@@ -147,9 +146,8 @@ def resolved_cases(pages: DataFrame, wanted: DataFrame | None = None) -> DataFra
 def extracted_cases(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One row per fetched case number with ``CASE_COLUMNS``, or with a ``problem`` if it is unresolved or undecided."""
     elements = F.col("elements")
-    labelled = F.transform(F.lit(list(LABELS.values())), lambda target: _labelled(elements, target))
     decision = F.slice(F.get(_table_under(elements, DECISIONS_HEADING), 0), 1, 2)
-    texts = F.transform(F.concat(labelled, decision), lambda text: clean_text(text))
+    texts = F.transform(F.concat(_labelled_texts(elements), decision), lambda text: clean_text(text))
     cases = with_computed(resolved_cases(pages, wanted), texts=texts)
     cases = cases.withColumns({name: F.get("texts", at) for at, name in enumerate((*LABELS, *DECISION))})
     problem = F.coalesce("problem", F.when(F.col("decisao_texto").isNull(), "no decision"))

@@ -54,7 +54,8 @@ def digest_items(kept: DataFrame, cases: DataFrame) -> DataFrame:
         "failed_family",
         F.concat("content", "link_html").alias("text"),
     )
-    numbered = with_position(linked, ["data_publicacao", "heading"], [F.lower("text"), "entry_id"], "heading_entries")
+    sortable = linked.withColumn("sort_text", F.lower("text"))
+    numbered = with_position(sortable, ["data_publicacao", "heading"], ["sort_text", "entry_id"], "heading_entries")
     return numbered.select(
         "entry_id",
         "data_publicacao",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.arrays import first_case, let
 from wardlake.functions.ids import case_number
-from wardlake.functions.text import blank_to_null, escape_html, or_else, title_case, trim
+from wardlake.functions.text import blank_to_null, escape_html, or_else, replace_if_present, title_case, trim
 from wardlake.operators.rows import with_computed
 from wardlake.plans.gazette.articles import TABLE_MARK
 from wardlake.plans.gazette.court import extracted_cases
@@ -25,20 +25,21 @@ FOLDER_SUFFIXES = ("/RESOLUÇÕES/RESOLUÇÃO N", "/DECRETOS N", "/OUTROS")
 LINK_START = "<br/><a href="
 NO_VOTE_NOTICE = "<br/><small>Não foi possível obter o voto</small>"
 EXCERPT_LENGTH = 500
-# Openings that are shown in bold (rulings, case headings and titles of acts), with their replacements.
+# Openings that are shown in bold (rulings, case headings and titles of acts), with their replacements. The word before
+# each pattern is one that it needs: looking for that is much quicker than letting the pattern fail.
 EMPHASIS = (
-    (r"^([^\n]+)\s+nos\s+termos\s+do\s+voto\s+do\s+Relator", "<b>$1</b> nos termos do voto do Relator"),
-    (r"^([^<a-z\n][^a-z\n]+[^a-z\s-])[^\S\n]*-?[^\S\n]*Processo\b", "<b>$1</b> - Processo"),
-    (r"(?i)^[*.]*((DECRETO|RESOLUÇÃO|ATA|PORTARIA)\b[^\n]+\bDE\s+2[0-9]{3})\b", "<b>$1</b>"),
+    ("Relator", r"^([^\n]+)\s+nos\s+termos\s+do\s+voto\s+do\s+Relator", "<b>$1</b> nos termos do voto do Relator"),
+    ("Processo", r"^([^<a-z\n][^a-z\n]+[^a-z\s-])[^\S\n]*-?[^\S\n]*Processo\b", "<b>$1</b> - Processo"),
+    ("2", r"(?i)^[*.]*((DECRETO|RESOLUÇÃO|ATA|PORTARIA)\b[^\n]+\bDE\s+2[0-9]{3})\b", "<b>$1</b>"),
 )
 
 
 def folder_heading(folder: Column | str) -> Column:
-    """The heading that a folder path gives, such as ``Secretaria de Saúde``; null if it gives none."""
+    """The heading that a folder path gives, such as ``Secretaria de Saúde``; it may be empty."""
     path = F.regexp_replace(trim(folder), rf"^\Q{FOLDER_PREFIX}\E", "")
     for suffix in FOLDER_SUFFIXES:
         path = F.regexp_replace(path, rf"\Q{suffix}\E\z", "")
-    return title_case(let(F.substring_index(path, "/", -1), lambda last: F.nullif(last, F.lit(""))))
+    return title_case(F.substring_index(path, "/", -1))
 
 
 def _link(url: Column, label: str) -> Column:
@@ -49,18 +50,18 @@ def gazette_link(url: Column | str) -> Column:
     return or_else(_link(blank_to_null(url), "Abrir no D.O."))
 
 
-def excerpt(text: Column) -> Column:
-    """A linked text as the digest shows it: shortened before its last link, with its opening in bold, as HTML."""
+def _shortened(text: Column) -> Column:
+    link = F.concat(F.lit(LINK_START), F.substring_index(text, LINK_START, -1))
+    too_long = (F.length(text) > EXCERPT_LENGTH) & (F.length(text) - F.length(link) > EXCERPT_LENGTH)
+    return F.when(too_long, F.concat(F.substring(text, 1, EXCERPT_LENGTH), F.lit("..."), link)).otherwise(text)
 
-    def shortened(tidy: Column) -> Column:
-        link = F.concat(F.lit(LINK_START), F.substring_index(tidy, LINK_START, -1))
-        too_long = F.length(tidy) - F.length(link) > EXCERPT_LENGTH
-        return F.when(too_long, F.concat(F.substring(tidy, 1, EXCERPT_LENGTH), F.lit("..."), link)).otherwise(tidy)
 
-    shown = let(trim(F.regexp_replace(F.replace(text, F.lit("\r")), "\n\n++", "\n")), shortened)
-    for pattern, replacement in EMPHASIS:
-        shown = F.regexp_replace(shown, f"(?U){pattern}", replacement)
-    return F.regexp_replace(F.replace(shown, F.lit("\n"), F.lit("<br/>")), "<br/>(?:<br/>)++", "<br/>")
+def excerpt(text: Column) -> Column:
+    """A linked text as the digest shows it: shortened before its last link, with its opening in bold, as HTML."""
+    shown = let(trim(replace_if_present(F.replace(text, F.lit("\r")), "\n\n", "\n++", "\n")), _shortened)
+    for word, pattern, replacement in EMPHASIS:
+        shown = replace_if_present(shown, word, f"(?U){pattern}", replacement)
+    return replace_if_present(F.replace(shown, F.lit("\n"), F.lit("<br/>")), "<br/><br/>", "(?:<br/>)++", "<br/>")
 
 
 def kept_entries(entries: DataFrame, day_status: DataFrame) -> DataFrame:
@@ -68,12 +69,17 @@ def kept_entries(entries: DataFrame, day_status: DataFrame) -> DataFrame:
 
     ``day_status`` comes from ``family_outcomes``. It is broadcast, because it has one row per calendar day.
     """
-    source, content = or_else(blank_to_null("fonte"), NO_SOURCE), F.col("content")
+    source, content = F.col("source"), F.col("content")
     extracted = first_case(((source.startswith(name), F.col(f"{family}.ok")) for family, name in SOURCES.items()), True)
-    gated = entries.join(F.broadcast(day_status), "data_publicacao").where(extracted)
-    cleaned = with_computed(gated, content=trim(F.replace(escape_html("content_email"), F.lit(TABLE_MARK))))
+    gated = with_computed(entries, source=trim("fonte")).join(F.broadcast(day_status), "data_publicacao")
+    cleaned = with_computed(
+        gated.where(extracted),
+        content=trim(F.replace(escape_html("content_email"), F.lit(TABLE_MARK))),
+        from_folder=folder_heading("pasta"),
+    )
     junk = content.isin("", "Anexo") | content.startswith("•") | content.startswith("·")
-    return cleaned.where(~junk).withColumn("heading", F.coalesce(folder_heading("pasta"), source))
+    heading = F.coalesce(F.nullif("from_folder", F.lit("")), F.nullif(source, F.lit("")), F.lit(NO_SOURCE))
+    return cleaned.where(~junk).withColumn("heading", heading).drop("source", "from_folder")
 
 
 def cited_numbers(entries: DataFrame) -> DataFrame:

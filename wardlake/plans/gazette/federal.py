@@ -13,7 +13,7 @@ from wardlake.functions import markup
 from wardlake.functions.arrays import first_where
 from wardlake.functions.dates import iso_date
 from wardlake.operators.calendar import listed_days, on_days
-from wardlake.operators.rows import with_computed
+from wardlake.operators.rows import spread, with_computed
 from wardlake.plans.gazette.ledger import record_outcomes
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
@@ -58,7 +58,7 @@ def acts(members: DataFrame) -> DataFrame:
         members.withColumn("xml", markup.xml_elements("payload", {"article", "Identifica", "Texto"})).drop("payload"),
         attributes=first_where(markup.tagged(xml, "article"), has_attributes)["attributes"],
         title=F.array_join(markup.tagged(xml, "Identifica")["text"], " "),
-        html=F.get(markup.tagged(xml, "Texto"), 0)["text"],
+        html=markup.first_tagged(xml, "Texto")["text"],
         ill_formed=xml.isNull(),
     )
     problem = F.coalesce(
@@ -93,7 +93,8 @@ def federal_gazette_load(
     days = resolve_days(days, run.today)
     archives = landed_files(spark, data_dir, "federal/", f"[^/]+{FILE_NAME}")
     archives = on_days(archives, archive_day(), days).where(F.regexp_extract("file_path", FILE_NAME, 2).isin(*sections))
-    parsed, good = materialize(acts(zip_members(archives, ".xml"))), F.col("problem").isNull()
+    members = spread(zip_members(archives, ".xml"), "file_path", "member_name")
+    parsed, good = materialize(acts(members)), F.col("problem").isNull()
     loaded = parsed.where(good).drop("problem")
 
     def publish() -> None:

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.clock import resolve_date
-from wardlake.functions.text import blank_to_null, trim
+from wardlake.functions.text import blank_to_null, has_text
+from wardlake.operators.joins import look_up
+from wardlake.operators.rows import spread
 from wardlake.run import Run
 from wardlake.session import materialize
 from wardlake.sinks.tables import Mode
@@ -21,6 +23,9 @@ from wardlake.sources.raw import read_raw
 
 # The share of a folder's own word frequencies in the mixture.
 OWN_SHARE = 0.3
+# A word is evidence for a folder only if that folder accounts for this share of its uses. So a word that is common
+# everywhere does not tie each entry to every folder, however many folders there are.
+EVIDENCE_SHARE = 0.02
 # Every entry holds this token once. Its weight is the folder's prior.
 PRIOR_TOKEN = ""
 # Weights are stored as integers, so that a text's score does not depend on the order of addition.
@@ -28,44 +33,59 @@ WEIGHT_SCALE = 10**6
 
 
 def tokens(text: Column | str) -> Column:
-    """A text's distinct lower-case words, and the prior token."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
-    return F.array_union(words, F.array(F.lit(PRIOR_TOKEN)))
+    """A text's distinct lower-case words."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0))
 
 
 def train(entries: DataFrame) -> DataFrame:
-    """Learn the weights from entries with ``content_email`` and ``label``."""
+    """Learn the weights from entries with ``content_email`` and ``label``. A label's id is its first entry's."""
+    token = F.explode(F.array_append(tokens("content_email"), PRIOR_TOKEN))
     counts = materialize(
-        entries.select("label", F.explode(tokens("content_email")).alias("token")).groupBy("label", "token").count()
+        spread(entries, "entry_id")
+        .withColumn("token", token)
+        .groupBy("label", "token")
+        .agg(F.count("*").alias("uses"), F.min("entry_id").alias("entry_id"))
     )
-    in_label = counts.groupBy("label").agg(F.sum("count").alias("in_label"))
-    of_token = counts.groupBy("token").agg(F.sum("count").alias("of_token"))
-    lift = (F.col("count") / F.col("in_label")) / (F.col("of_token") / counts.agg(F.sum("count")).scalar())
-    weight = F.when(F.col("token") == PRIOR_TOKEN, F.log("count")).otherwise(
-        F.log1p(lift * OWN_SHARE / (1 - OWN_SHARE))
+    labels = counts.groupBy("label").agg(F.sum("uses").alias("in_label"), F.min("entry_id").alias("label_id"))
+    words = counts.groupBy("token").agg(F.sum("uses").alias("of_token"))
+
+    is_prior, share = F.col("token") == PRIOR_TOKEN, F.col("uses") / F.col("of_token")
+    lift = share * counts.agg(F.sum("uses")).scalar() / F.col("in_label")
+    weight = F.when(is_prior, F.log("uses")).otherwise(F.log1p(lift * OWN_SHARE / (1 - OWN_SHARE)))
+    return (
+        look_up(look_up(counts, labels, "label"), words, "token")
+        .where(is_prior | (share >= EVIDENCE_SHARE))
+        .select("token", "label", "label_id", (weight * WEIGHT_SCALE).cast("long").alias("weight"))
     )
-    joined = counts.join(in_label, "label").join(of_token, "token")
-    return joined.select("token", "label", (weight * WEIGHT_SCALE).cast("long").alias("weight"))
+
+
+def _priors(model: DataFrame) -> DataFrame:
+    return model.where(F.col("token") == PRIOR_TOKEN)
+
+
+def _commonest(model: DataFrame) -> Column:
+    return _priors(model).agg(F.min_by("label", F.struct(-F.col("weight"), "label"))).scalar()
 
 
 def suggest(entries: DataFrame, model: DataFrame) -> DataFrame:
-    """``entry_id``, ``label`` and the ``suggested`` label with the highest score; null only if the model is empty."""
+    """``entry_id``, ``label`` and the ``suggested`` label: the likeliest that a word points to, else the commonest."""
+    entries = spread(entries, "entry_id")
     best = (
         entries.select("entry_id", F.explode(tokens("content_email")).alias("token"))
         .join(model, "token")
-        .groupBy("entry_id", "label")
-        .agg(F.sum("weight").alias("score"))
+        .groupBy("entry_id", "label_id")
+        .agg(F.sum("weight").alias("evidence"))
+        .join(_priors(model), "label_id")
         .groupBy("entry_id")
-        .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("suggested"))
+        .agg(F.min_by("label", F.struct(-F.col("evidence") - F.col("weight"), "label")).alias("likeliest"))
     )
-    return entries.select("entry_id", "label").join(best, "entry_id", "left")
+    suggested = F.coalesce("likeliest", _commonest(model))
+    return entries.join(best, "entry_id", "left").select("entry_id", "label", suggested.alias("suggested"))
 
 
 def accuracy(suggestions: DataFrame, model: DataFrame) -> DataFrame:
     """One row: the share of labelled entries suggested rightly, beside that of always choosing the commonest label."""
-    priors = model.where(F.col("token") == PRIOR_TOKEN)
-    commonest = priors.agg(F.min_by("label", F.struct(-F.col("weight"), "label"))).scalar()
-    labelled = suggestions.dropna(subset="label").withColumn("commonest", commonest)
+    labelled = suggestions.dropna(subset="label").withColumn("commonest", _commonest(model))
     return labelled.agg(
         F.count("*").alias("entries"),
         F.avg((F.col("label") == F.col("suggested")).cast("int")).alias("accuracy"),
@@ -81,7 +101,7 @@ def digest_folder_suggest(
     The model is saved as ``models/digest_folders``, and its accuracy on the held-out days is delivered.
     """
     run = run or Run.trial(spark)
-    entries = read_raw(spark, data_dir, "digest_entries").where(trim("content_email") != "")
+    entries = read_raw(spark, data_dir, "digest_entries").where(has_text("content_email"))
     entries = entries.withColumn("label", blank_to_null("pasta"))
     for_training = F.col("label").isNotNull() & (F.col("data_publicacao") < resolve_date(held_out_from, run.today))
 

@@ -43,7 +43,8 @@ def city_candidates(paragraphs: DataFrame) -> DataFrame:
             "data_publicacao",
             F.lit(SOURCES[CITY]).alias("fonte"),
             F.concat_ws("\n", F.coalesce(blank_to_null("cabecalho"), "titulo"), "body").alias("content_email"),
-            "pasta",
+            # Indexes spell folders in any case, and the rules for headings expect capitals.
+            F.upper("pasta").alias("pasta"),
             F.concat(F.lit(ARTICLE_URL), "materia_id").alias("link"),
             F.col("pasta").alias("issuer"),
         )

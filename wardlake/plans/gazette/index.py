@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import json, markup
-from wardlake.functions.arrays import first_where, let
+from wardlake.functions.arrays import first_where
 from wardlake.functions.dates import iso_date
-from wardlake.functions.text import blank_to_null, trim
+from wardlake.functions.text import blank_to_null, starts_with_any, trim
+from wardlake.operators.rows import with_computed
 from wardlake.sources.raw import read_raw
 from wardlake.sources.responses import answered, current_pages, with_document
 
@@ -28,15 +29,16 @@ WATCHED_FOLDERS = (
     "avisos editais e termos de contratos/tribunal de contas/outros",
 )
 ID_ATTRIBUTES = ("identificador", "data-materia-id")
+# Ends each name when paths are compared, because a folder's name may itself hold a slash.
+NAME_END = "\0"
 
 
 def day_editions(pages: DataFrame) -> DataFrame:
     """The distinct ``do_data`` and ``do_id`` of all searches for editions. A fruitless search gives a null id."""
     searches = pages.where(F.col("page_kind") == "editions").withColumn("do_data", iso_date(F.col("page_key")))
+    parsed = with_document(searches.dropna(subset="do_data"), keep_digits=True)
     buckets = F.explode_outer(json.elements("document", "$.aggregations.Edicoes.buckets"))
-    found = with_document(searches.dropna(subset="do_data"), keep_digits=True).select(
-        "do_data", buckets.alias("bucket")
-    )
+    found = parsed.select("do_data", buckets.alias("bucket"))
     return found.select("do_data", json.text("bucket", "$.key").alias("do_id")).distinct()
 
 
@@ -46,51 +48,48 @@ def with_index_status(editions: DataFrame, pages: DataFrame) -> DataFrame:
     return editions.join(indexes, "do_id", "left").fillna(False, "indexed")
 
 
-def _tree_elements(indexes: DataFrame) -> DataFrame:
-    """The links and folder labels in the tree of each index page, one ``element`` per row."""
-    elements = F.col("elements")
-    parse = markup.html_elements("body", text=("a", "span.folder"), outline=("#tree",), ancestors=True)
-    root = first_where(elements, lambda element: element["attributes"]["id"] == "tree")
-    tree = let(root, lambda found: markup.descendants(elements, found))
-    parsed = indexes.select(F.col("page_key").alias("do_id"), parse.alias("elements"))
-    return parsed.select("do_id", F.explode(tree).alias("element"))
+def index_links(indexes: DataFrame) -> DataFrame:
+    """One row per article link in the tree of each index page, with the names of the ``folders`` around it.
 
+    A list item is a folder if it has a label, and its first label names it.
+    """
+    elements = F.col("elements")
 
-def edition_articles(pages: DataFrame, watched: Sequence[str] = WATCHED_FOLDERS) -> DataFrame:
-    """The distinct articles in or below the watched folders of each edition's current index.
+    def folder_name(element: Column) -> Column:
+        return F.when(element["tag"] == "li", trim(F.get(markup.children(elements, element, "span"), 0)["text"]))
 
-    A list item is a folder, named by its first label. A link is repeated once for each element around it, picks up the
-    names of those that are folders, and is put together again. All of that shares one shuffle by edition.
-    """
-    element = F.col("element")
-    ids = [element["attributes"][name] for name in ID_ATTRIBUTES]
-    is_link = (element["tag"] == "a") & F.concat_ws("", *ids).rlike(r"\d")
-    is_label = (element["tag"] == "span") & (element["parent_tag"] == "li")
-    nodes = (
-        _tree_elements(current_pages(pages, "index", "body").where(answered()))
-        .where(is_link | is_label)
-        .select(
-            "do_id",
-            "element.index",
-            F.when(is_link, F.coalesce(*map(blank_to_null, ids))).alias("materia_id"),
-            trim(element["text"]).alias("text"),
-            F.when(is_link, element["ancestors"]).otherwise(F.array(element["parent"])).alias("around"),
+    def article(element: Column) -> Column:
+        ids = [element["attributes"][name] for name in ID_ATTRIBUTES]
+        described = F.struct(
+            F.coalesce(*map(blank_to_null, ids)).alias("materia_id"),
+            trim(element["text"]).alias("titulo"),
+            F.array_compact(F.transform(element["ancestors"], lambda index: F.col("names")[index])).alias("folders"),
         )
+        return F.when((element["tag"] == "a") & F.concat_ws("", *ids).rlike(r"\d"), described)
+
+    parse = markup.html_elements("body", text=("a", "span.folder"), outline=("#tree", "li"))
+    trees = with_computed(
+        indexes.select(F.col("page_key").alias("do_id"), parse.alias("elements")),
+        root=first_where(elements, lambda element: element["attributes"]["id"] == "tree"),
+        names=F.transform(elements, folder_name),
     )
-    label_order = F.when(F.col("materia_id").isNull(), F.col("index"))
-    links = (
-        nodes.repartition("do_id")
-        .withColumn("item", F.explode_outer("around"))
-        .withColumn("name", F.min_by("text", label_order).over(Window.partitionBy("do_id", "item")))
-        .dropna(subset=["materia_id", "name"])
-        .groupBy("do_id", "index", "materia_id", F.col("text").alias("titulo"))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "name")))["name"].alias("folders"))
+    articles = F.array_compact(F.transform(markup.descendants(elements, F.col("root")), article))
+    return trees.select("do_id", F.inline(articles))
+
+
+def edition_articles(
+    pages: DataFrame, watched: Sequence[str] = WATCHED_FOLDERS, only: DataFrame | None = None
+) -> DataFrame:
+    """The distinct articles in or below the watched folders of the current index of each edition, or of some."""
+    links = index_links(current_pages(pages, "index", "body", only=only).where(answered()))
+    path = F.concat(F.lower(F.array_join("folders", NAME_END)), F.lit(NAME_END))
+    prefixes = [f"{folder}/".lower().replace("/", NAME_END) for folder in watched]
+    return (
+        with_computed(links, path=path)
+        .where(starts_with_any(F.col("path"), prefixes))
+        .select("do_id", "materia_id", F.array_join("folders", "/").alias("secao"), "titulo")
+        .distinct()
     )
-    names = F.transform("folders", lambda name: F.lower(name))
-    paths = F.lit([path.lower().split("/") for path in watched])
-    is_watched = let(names, lambda own: F.exists(paths, lambda path: F.slice(own, 1, F.size(path)) == path))
-    section = F.array_join("folders", "/").alias("secao")
-    return links.where(is_watched).select("do_id", "materia_id", section, "titulo").distinct()
 
 
 def gazette_editions(spark: SparkSession, data_dir: str) -> DataFrame:

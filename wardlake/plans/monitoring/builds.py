@@ -49,10 +49,10 @@ def findings(results: DataFrame, teams: Sequence[str] = TEAMS) -> DataFrame:
         (~owned).alias("unowned"),
         summary.alias("summary"),
     )
-    order = [
-        F.array_position(F.lit(list(REPORTED)), status), *map(F.desc, ("owner", "model_name", "summary", "unowned"))
-    ]
-    return with_position(rows, ["build_id"], order).select("build_id", F.col("position").cast("int"), *rows.columns[1:])
+    order = ["gravity", *map(F.desc, ("owner", "model_name", "summary", "unowned"))]
+    ranked = rows.withColumn("gravity", F.array_position(F.lit(list(REPORTED)), status))
+    numbered = with_position(ranked, ["build_id"], order)
+    return numbered.select("build_id", F.col("position").cast("int"), *rows.columns[1:])
 
 
 def build_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from wardlake.functions.dates import instant, iso_date, local_date
 from wardlake.functions.text import or_else
 from wardlake.operators.calendar import listed_days
 from wardlake.operators.intervals import interval_totals
+from wardlake.operators.joins import look_up
 from wardlake.operators.ranking import with_position
 from wardlake.operators.rows import with_computed
 from wardlake.run import Run
@@ -123,7 +124,7 @@ def build_spending(results: DataFrame, jobs: DataFrame) -> DataFrame:
     builds = results.groupBy("build_id").agg(
         F.min("build_started").alias("start"), F.max("build_finished").alias("end")
     )
-    intervals = results.select("build_id", "dataset_id").distinct().join(builds, "build_id")
+    intervals = look_up(results.select("build_id", "dataset_id").distinct(), builds, "build_id", "inner")
     factor = F.map_from_arrays(F.lit(list(PRICE_FACTORS)), F.lit(list(PRICE_FACTORS.values())))[F.col("statement_type")]
     billed = jobs.where(F.col("query_text").startswith(BUILD_QUERY_PREFIX)).select(
         "destination.dataset_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions import dates, json
-from wardlake.functions.arrays import first_case
+from wardlake.functions.arrays import first_case, let
 from wardlake.functions.humanize import duration_label
 from wardlake.operators.ranking import with_position
 from wardlake.operators.rows import with_computed
@@ -114,30 +114,36 @@ def run_log_append(
     )
 
 
+def _area_code(identifier: Column, area: Column) -> Column:
+    """An identifier as it is or, if it is a JSON object of codes by area, the code of one area."""
+
+    def chosen(by_area: Column) -> Column:
+        prefixed = F.nullif(json.text(by_area[F.concat(F.lit("AP"), area)]), F.lit(""))
+        return F.when(by_area.isNull(), identifier).otherwise(F.coalesce(prefixed, json.text(by_area[area])))
+
+    # People paste these from word processors, which curl the quotes.
+    straightened = F.when(identifier.contains("{"), F.regexp_replace(identifier, "[“”]", '"'))
+    return let(json.members(json.parse(straightened, keep_digits=True)), chosen)
+
+
 def resolved_parameters(runs: DataFrame) -> DataFrame:
     """What the JSON ``flow_parameters`` of each run meant on the local day of its ``start_time``."""
-    parameters = json.parse(F.col("flow_parameters"), keep_digits=True)
-    parsed = with_computed(runs, parameters=parameters, today=dates.local_date("start_time"))
-    given = with_computed(
-        parsed,
-        relative=json.text("parameters", "$.relative_date"),
-        area=json.text("parameters", "$.ap"),
-        identifier=json.text_or_json("parameters", "$.identificador"),
-    )
-    # People paste per-area codes from word processors, which curl the quotes.
-    straightened = F.when(F.col("identifier").contains("{"), F.translate("identifier", "“”", '""'))
-    given = with_computed(given, by_area=json.members(json.parse(straightened, keep_digits=True)))
-    today, area, by_area = F.col("today"), F.col("area"), F.col("by_area")
-    area_code = F.coalesce(
-        F.nullif(json.text(by_area[F.concat(F.lit("AP"), area)]), F.lit("")), json.text(by_area[area])
+    given, today = F.col("given"), F.col("today")
+    parameters = json.members(json.parse(F.col("flow_parameters"), keep_digits=True))
+    texts = with_computed(
+        with_computed(runs, given=parameters, today=dates.local_date("start_time")),
+        relative=json.text(given["relative_date"]),
+        reference=json.text(given["data_referencia"]),
+        area=json.text(given["ap"]),
+        identifier=json.text_or_json(given["identificador"]),
     )
-    return given.select(
+    return texts.select(
         "run_id",
         dates.relative_date(F.col("relative"), today).alias("range_start"),
-        dates.completed_date(json.text("parameters", "$.data_referencia")).alias("reference_date"),
+        dates.completed_date("reference").alias("reference_date"),
         periods.period_label(dates.reporting_month(today, periods.GRACE_DAYS)).alias("period"),
         F.substring(dates.reporting_month(today, hospital_backups.GRACE_DAYS).cast("string"), 1, 7).alias("folder"),
-        F.when(by_area.isNull(), F.col("identifier")).otherwise(area_code).alias("lab_code"),
+        _area_code(F.col("identifier"), F.col("area")).alias("lab_code"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import errno
+import hashlib
 import itertools
 from collections.abc import Iterator, Sequence
 
@@ -10,37 +11,47 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlake.session import materialize
-from wardlake.storage import Folder
+from wardlake.storage import Folder, open_content
 
 # Errors caused by one file's own name. Any other error fails the task, so that Spark tries it again.
 BAD_NAME_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR, errno.ENOTEMPTY}
+COPY_BYTES = 8 * 2**20
+STORED = pa.struct({"size_bytes": pa.int64(), "sha256": pa.string(), "write_error": pa.string()})
 
 
-def write_files(files: DataFrame, root: str, path: str = "target_path", content: str = "payload") -> DataFrame:
-    """Store each row's content at its path under a root. Rows without a path or content are passed over.
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """Store each row's ``payload``, or stream the file at its ``location``, to its ``target_path`` under a root.
 
-    Return the rows without their content, and with ``write_error`` where the path was not usable.
+    Return the rows without those two, with the ``size_bytes`` and ``sha256`` of what was stored, or with a
+    ``write_error`` where the path was not usable. Rows without a path or content are passed over.
     """
 
-    def store(folder: Folder, relative: str | None, payload: pa.BinaryScalar) -> str | None:
+    def copy(relative: str, location: str | None, payload: pa.BinaryScalar) -> dict:
+        digest = hashlib.sha256()
+        with open_content(location, payload.as_buffer()) as source, Folder(root).create(relative) as sink:
+            while piece := source.read(COPY_BYTES):
+                digest.update(piece)
+                sink.write(piece)
+            return {"size_bytes": sink.tell(), "sha256": digest.hexdigest()}
+
+    def store(relative: str | None, location: str | None, payload: pa.BinaryScalar) -> dict:
         try:
-            if relative is not None and payload.is_valid:
-                folder.write(relative, payload.as_buffer())
+            return copy(relative, location, payload) if relative is not None and (location or payload.is_valid) else {}
         except (ValueError, OSError) as error:
             if isinstance(error, OSError) and error.errno not in BAD_NAME_ERRORS:
                 raise
-            return str(error)
-        return None
+            return {"write_error": str(error)}
 
-    def store_files(paths: pa.Array, payloads: pa.Array) -> pa.Array:
-        folder = Folder(root)
-        return pa.array([store(folder, *file) for file in zip(paths.to_pylist(), payloads)], pa.string())
+    def store_files(paths: pa.Array, locations: pa.Array, payloads: pa.Array) -> pa.Array:
+        return pa.array(map(store, paths.to_pylist(), locations.to_pylist(), payloads), STORED)
 
-    outcome = F.arrow_udf(store_files, StringType()).asNondeterministic()(path, F.col(content).cast("binary"))
-    return materialize(files.withColumn("write_error", outcome).drop(content))
+    location = F.col("location") if "location" in files.columns else F.lit(None).cast("string")
+    stored = F.arrow_udf(store_files, from_arrow_type(STORED)).asNondeterministic()("target_path", location, "payload")
+    kept = [name for name in files.columns if name not in ("location", "payload", *STORED.names)]
+    return materialize(files.withColumn("stored", stored).select(*kept, "stored.*"))
 
 
 def write_lines(lines: DataFrame, root: str) -> None:
@@ -73,11 +84,13 @@ def write_lines(lines: DataFrame, root: str) -> None:
     )
 
 
-def write_daily_documents(lines: DataFrame, root: str, order: Sequence[Column | str]) -> None:
-    """Write each ``day``'s ``line`` values as text under ``root/day=…``, replacing earlier documents of those days.
+def write_daily_documents(
+    parts: DataFrame, root: str, order: Sequence[Column | str], line: Column | str = "line"
+) -> None:
+    """Write a line for each part of each ``day`` under ``root/day=…``, replacing earlier documents of those days.
 
     A day's files, taken in the order of their names, are its document. A short day has one; a long one is written by
     several tasks.
     """
-    ordered = lines.orderBy("day", *order).select("day", "line")
+    ordered = parts.orderBy("day", *order).select("day", line)
     ordered.write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from wardlake.sinks.tables import empty_frame
 from wardlake.storage import Folder
 
+# Up to this many shards, each task writes its own part of each. Beyond it, that would leave too many small files.
+FEW_SHARDS = 16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -28,7 +31,7 @@ class KeyedTable:
     path: str
     schema: StructType
     locality: Column
-    shards: int = 64
+    shards: int = 1024
 
     def _last_commit(self) -> tuple[int, dict[str, str]]:
         """The number of the last finished merge, and the folder of each shard after it."""
@@ -69,7 +72,9 @@ class KeyedTable:
         if number <= last or not shards:
             return
         target = f"{number:012d}-{uuid.uuid4().hex}"
-        sharded = rows.select(*self.schema.names, self._shard).hint("rebalance", "shard")
+        sharded = rows.select(*self.schema.names, self._shard)
+        if len(shards) > FEW_SHARDS:
+            sharded = sharded.hint("rebalance", "shard")
         sharded.write.partitionBy("shard").parquet(f"{self.path}/data/{target}")
         folders |= {str(shard): target for shard in shards}
         Folder(self.path).write(f"commits/{number:012d}.json", json.dumps(folders).encode())

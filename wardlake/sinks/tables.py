@@ -101,9 +101,11 @@ class Table:
         """Write rows that have the folder columns, typed or as text. Without rows, no mode changes a table.
 
         Rebalancing gathers each folder's rows into files of a good size, and splits a folder that is too large for one
-        task. It can be left out when all rows go to one folder or a few.
+        task. It can be left out when all rows go to one folder or a few. Writes that replace different partitions may
+        run side by side.
         """
-        exists = mode is not Mode.APPEND and self.exists()
+        by_partition = mode is Mode.REPLACE_PARTITIONS
+        exists = mode in (Mode.REPLACE, Mode.SKIP, Mode.FAIL) and self.exists()
         if exists and mode is Mode.FAIL:
             raise TableExistsError(f"{self.path} already exists")
         if exists and (mode is Mode.SKIP or (mode is Mode.REPLACE and rows.isEmpty())):
@@ -112,9 +114,9 @@ class Table:
             rows = rows.hint("rebalance", *self.folders)
         (as_text(rows) if text else rows).write.save(
             self.path,
-            mode="overwrite" if exists else "append",
+            mode="overwrite" if exists or by_partition else "append",
             partitionBy=list(self.folders),
-            partitionOverwriteMode="dynamic" if mode is Mode.REPLACE_PARTITIONS else "static",
+            partitionOverwriteMode="dynamic" if by_partition else "static",
             **self._format,
         )
 

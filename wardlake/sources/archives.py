@@ -9,13 +9,14 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import itertools
 import lzma
 import re
 import shutil
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -23,8 +24,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlake import storage
-from wardlake.operators.rows import spread
-
+from wardlake.sources.files import shared_out
+
+# How a member's content becomes rows. It is given a text that no other member has, and the content as a stream.
+Take = Callable[[str, BinaryIO], Iterable[dict]]
+
+MEMBERS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "member_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "payload": pa.binary(),
+        "location": pa.string(),
+        "rows_before": pa.int64(),
+        "error": pa.string(),
+    }
+)
 BATCH_BYTES = 16 * 2**20
 BATCH_ROWS = 10_000
 
@@ -34,37 +49,53 @@ DAMAGED_TAR = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError)
 DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
 
-def _expand(
-    archives: DataFrame, members_of: Callable[[str, BinaryIO], Iterable[dict]], **more_columns: pa.DataType
-) -> DataFrame:
-    texts = dict.fromkeys(("file_path", "member_name", "error"), pa.string())
-    schema = pa.schema(texts | {"size_bytes": pa.int64(), "payload": pa.binary()} | more_columns)
-
-    def members(path: str, source: str | bytes | None) -> Iterator[dict]:
-        if source is None:
-            yield {"error": "no content"}
+def _expand(archives: DataFrame, members_of: Callable[[str, BinaryIO], Iterable[dict]]) -> DataFrame:
+    def members(path: str, location: str | None, payload: pa.BinaryScalar) -> Iterator[dict]:
+        if not (location or payload.is_valid):
+            yield {"file_path": path, "error": "no content"}
             return
-        with io.BufferedReader(storage.open_file(source)) if isinstance(source, str) else io.BytesIO(source) as stream:
-            yield from members_of(path, stream)
+        with io.BufferedReader(storage.open_file(location)) if location else io.BytesIO(payload.as_py()) as stream:
+            yield from ({"file_path": path} | member for member in members_of(path, stream))
 
     def expand_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
-        for batch in batches:
-            for path, source in zip(batch[0].to_pylist(), batch[1]):
-                for member in members(path, source.as_py()):
-                    held.append({"file_path": path, **member})
-                    held_bytes += len(member.get("payload", b""))
-                    if held_bytes >= BATCH_BYTES or len(held) >= BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(held, schema)
-                        held, held_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(held, schema)
-
-    if "location" in archives.columns:
-        # A listing is already divided between tasks by the sizes of its files.
-        sources = archives.select("file_path", "location")
-    else:
-        sources = spread(archives.select("file_path", "payload"), "file_path")
-    return sources.mapInArrow(expand_archives, from_arrow_schema(schema))
+        for paths, locations, payloads in (batch.columns for batch in batches):
+            for member in itertools.chain(*map(members, paths.to_pylist(), locations.to_pylist(), payloads)):
+                held.append(member)
+                held_bytes += len(member.get("payload", b""))
+                if held_bytes >= BATCH_BYTES or len(held) >= BATCH_ROWS:
+                    yield pa.RecordBatch.from_pylist(held, MEMBERS)
+                    held, held_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, MEMBERS)
+
+    sources = shared_out(archives).select("file_path", "location", "payload")
+    return sources.mapInArrow(expand_archives, from_arrow_schema(MEMBERS))
+
+
+def whole(_: str, content: BinaryIO) -> Iterator[dict]:
+    """Take a member as one ``payload``."""
+    yield {"payload": content.read()}
+
+
+def spilled_to(scratch: str, inline_bytes: int) -> Take:
+    """Take a small member as a ``payload``, and stream a larger one to a ``location`` in a scratch folder."""
+
+    def take(key: str, content: BinaryIO) -> Iterator[dict]:
+        if len(start := content.read(inline_bytes + 1)) <= inline_bytes:
+            yield {"payload": start}
+            return
+        folder, name = storage.Folder(scratch), hashlib.sha256(key.encode()).hexdigest()
+        with folder.create(name) as sink:
+            sink.write(start)
+            shutil.copyfileobj(content, sink)
+        yield {"location": folder.location(name)}
+
+    return take
+
+
+def in_pieces(cut: Callable[[BinaryIO], Iterable[tuple[int, bytes]]]) -> Take:
+    """Take a member as several rows, cut while it is inflated: each a ``payload`` with its ``rows_before``."""
+    return lambda _, content: ({"rows_before": before, "payload": piece} for before, piece in cut(content))
 
 
 def _read_to_end(stream: BinaryIO) -> None:
@@ -73,19 +104,11 @@ def _read_to_end(stream: BinaryIO) -> None:
         pass
 
 
-def _in_one_piece(member: BinaryIO) -> Iterator[tuple[int, bytes]]:
-    yield 0, member.read()
-
-
 def zip_members(
-    archives: DataFrame,
-    suffix: str = "",
-    refuse_parent_paths: bool = False,
-    pieces: Callable[[BinaryIO], Iterable[tuple[int, bytes]]] = _in_one_piece,
+    archives: DataFrame, suffix: str = "", take: Take = whole, refuse_parent_paths: bool = False
 ) -> DataFrame:
-    """The ``payload`` of every file in each archive whose name has a suffix.
+    """Every file in each archive whose name has a suffix.
 
-    ``pieces`` may cut a member into several rows while it is inflated, each with the number of ``rows_before`` it.
     ``refuse_parent_paths`` fails an archive that has ``..`` in a member's path.
     """
 
@@ -98,7 +121,7 @@ def zip_members(
                 _read_to_end(member)
         return archive
 
-    def members_of(_: str, stream: BinaryIO) -> Iterator[dict]:
+    def members_of(path: str, stream: BinaryIO) -> Iterator[dict]:
         try:
             archive = verified(stream)
         except DAMAGED_ZIP as error:
@@ -108,37 +131,29 @@ def zip_members(
             if entry.filename.endswith(suffix) and not entry.filename.endswith(("/", "\\")):
                 described = {"member_name": entry.filename, "size_bytes": entry.file_size}
                 with archive.open(entry) as member:
-                    for rows_before, payload in pieces(member):
-                        yield described | {"rows_before": rows_before, "payload": payload}
+                    yield from (described | part for part in take(f"{path}/{entry.header_offset}", member))
 
-    return _expand(archives, members_of, rows_before=pa.int64())
+    return _expand(archives, members_of)
 
 
-def tar_members(archives: DataFrame, scratch: str, stored: Collection[str], inline: Collection[str] = ()) -> DataFrame:
-    """Unpack the named members of tar.gz archives, passing over all others.
+def tar_members(archives: DataFrame, wanted: Mapping[str, Take]) -> DataFrame:
+    """The named members of tar.gz archives, each taken in its own way. An archive with none of them gives an error.
 
-    Those in ``stored`` may be of any size: they are streamed to a ``location`` in the scratch folder. Those in
-    ``inline`` come as ``payload``. An archive with none of them gives an error.
+    An archive is read once, and its rows are held until its end shows it to be whole, so large members must be spilled.
     """
-    folder = storage.Folder(scratch)
 
-    def unpacked(path: str, entry: tarfile.TarInfo, content: BinaryIO) -> dict:
+    def taken(path: str, entry: tarfile.TarInfo, content: BinaryIO) -> list[dict]:
         described = {"member_name": entry.name, "size_bytes": entry.size}
-        if entry.name in inline:
-            return described | {"payload": content.read()}
-        name = hashlib.sha256(f"{path}/{entry.name}".encode()).hexdigest()
-        with folder.create(name) as sink:
-            shutil.copyfileobj(content, sink)
-        return described | {"location": folder.location(name)}
+        return [described | part for part in wanted[entry.name](f"{path}/{entry.name}", content)]
 
     def members_of(path: str, stream: BinaryIO) -> Iterable[dict]:
         try:
             with gzip.open(stream) as inflated, tarfile.open(fileobj=inflated, mode="r|") as archive:
-                wanted = (entry for entry in archive if entry.isfile() and entry.name in (*stored, *inline))
-                found = {entry.name: unpacked(path, entry, archive.extractfile(entry)) for entry in wanted}
+                entries = (entry for entry in archive if entry.isfile() and entry.name in wanted)
+                found = {entry.name: taken(path, entry, archive.extractfile(entry)) for entry in entries}
                 _read_to_end(inflated)
         except DAMAGED_TAR as error:
             return [{"error": f"{type(error).__name__}: {error}"}]
-        return found.values() or [{"error": "none of the wanted members"}]
+        return itertools.chain(*found.values()) if found else [{"error": "none of the wanted members"}]
 
-    return _expand(archives, members_of, location=pa.string())
+    return _expand(archives, members_of)

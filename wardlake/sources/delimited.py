@@ -8,19 +8,24 @@ shared between tasks, so that one large file does not hold the others up. Everyt
 from __future__ import annotations
 
 import codecs
+import functools
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake import storage
 from wardlake.functions.arrays import let
 from wardlake.operators.rows import spread, with_computed
 
 RECORDS_PER_BLOCK = 2000
 PIECE_BYTES = 16 * 2**20
+# A file on storage that is larger than this is streamed in pieces, and is never held whole.
+WHOLE_FILE_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -62,16 +67,20 @@ class Dialect:
 
     def pieces(self, stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, bytes]]:
         """Cut a stream of any length into files that each have its header, with the number of rows before each."""
-        header, rows_before = [], 0
-        held = stream.read(piece_bytes).removeprefix(codecs.BOM_UTF8)
-        while more := stream.read(piece_bytes):
+        record_pattern = re.compile(self._record.replace(r"\z", r"\Z").encode())
+        reads = iter(functools.partial(stream.read, piece_bytes), b"")
+        reads = (more.replace(b"\0", b"") for more in reads) if self.drop_nul else reads
+        header, rows_before, held = None, 0, next(reads, b"").removeprefix(codecs.BOM_UTF8)
+        for more in reads:
             # The last record may be cut short, so it waits for the next piece.
-            if complete := list(re.finditer(self._record.replace(r"\z", r"\Z").encode(), held))[:-1]:
-                records = header + [record[0] for record in complete]
-                yield rows_before, b"\r\n".join(records)
-                header, rows_before, held = records[:1], rows_before + len(records) - 1, held[complete[-1].end() :]
+            complete = list(record_pattern.finditer(held))[:-1]
+            if len(complete) > 1:
+                records = [record[0] for record in complete]
+                header = header or records.pop(0)
+                yield rows_before, b"\r\n".join([header, *records])
+                rows_before, held = rows_before + len(records), held[complete[-1].end() :]
             held += more
-        yield rows_before, b"\r\n".join([*header, held])
+        yield rows_before, b"\r\n".join([header, held]) if header else held
 
     def _unquoted(self, cell: Column) -> Column:
         if self.backslash_escapes:
@@ -103,6 +112,26 @@ COMMA = Dialect(",")
 SEMICOLON = Dialect(";")
 
 
+def _in_pieces(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Files with ``rows_before``, in which each large one on storage has become several rows."""
+    if "rows_before" in files.columns:
+        return files
+    whole = files.withColumn("rows_before", F.lit(0).cast("long"))
+    if "location" not in files.columns:
+        return whole
+
+    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            with storage.open_file(file["location"][0].as_py()) as stream:
+                for rows_before, piece in dialect.pieces(stream, PIECE_BYTES):
+                    yield file.append_column("rows_before", [rows_before]).append_column("payload", [piece])
+
+    large = F.col("size_bytes") > WHOLE_FILE_BYTES
+    listing = files.where(large).drop("payload")
+    pieces = listing.mapInArrow(cut_files, whole.select(*listing.columns, "rows_before", "payload").schema)
+    return whole.where(~large).unionByName(pieces)
+
+
 def csv_rows(
     files: DataFrame,
     dialect: Dialect,
@@ -115,7 +144,7 @@ def csv_rows(
     ``rename`` is applied to the header once per block. With ``keep_empty_files``, a file without data rows gives one
     row whose number and cells are null. Pieces of a larger file say in ``rows_before`` where their numbers go on.
     """
-    rows_before = F.col("rows_before") if "rows_before" in files.columns else F.lit(0).cast("long")
+    files, rows_before = _in_pieces(files, dialect), F.col("rows_before")
 
     def into_blocks(records: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(records) - 1, F.lit(1)), F.lit(block_records))

@@ -19,10 +19,12 @@ from wardlake import storage
 from wardlake.clock import midnight
 from wardlake.functions.arrays import offsets
 from wardlake.functions.dates import instant
+from wardlake.operators.rows import spread
 from wardlake.sinks.files import write_files
 from wardlake.sinks.tables import empty_frame
 from wardlake.sources.raw import SCHEMAS, read_raw
 
+CONTENT_COLUMNS = ("size_bytes", "location", "payload")
 BLOCK_BYTES = 2**20
 # How many bytes a task that reads by range should get, at least and at most.
 TASK_BYTES = (2**17, 2**26)
@@ -64,12 +66,23 @@ def matches_glob(path: Column, glob: str) -> Column:
     return path.like(re.sub(r"[%_\\]", r"\\\g<0>", glob).replace("*", "%").replace("?", "_"))
 
 
+def unloaded(files: DataFrame) -> DataFrame:
+    """Files with either a ``location`` or a ``payload``, so that those on storage are never loaded into a row."""
+    if "location" in files.columns:
+        return files.withColumn("payload", F.lit(None).cast("binary"))
+    return files.withColumn("location", F.lit(None).cast("string"))
+
+
+def shared_out(files: DataFrame) -> DataFrame:
+    """``unloaded`` files, shared evenly between tasks. A listing is already divided by the sizes of its files."""
+    return unloaded(files if "location" in files.columns else spread(files, "file_path"))
+
+
 def on_storage(files: DataFrame, scratch: str) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``location`` of files. Those that are only rows are written to a folder."""
     if "location" in files.columns:
         return files.select("file_path", "size_bytes", "location")
-    name, size = F.sha2("file_path", 256), F.octet_length("payload").cast("long")
-    named = files.dropna(subset="payload").withColumns({"target_path": name, "size_bytes": size})
+    named = files.dropna(subset="payload").withColumn("target_path", F.sha2("file_path", 256))
     location = F.concat(F.lit(f"{scratch}/"), "target_path")
     return write_files(named, scratch).select("file_path", "size_bytes", location.alias("location"))
 
@@ -94,26 +107,29 @@ def read_blocks(
     """Read files of any size as rows of ``offset`` and ``block``, in place of their ``location`` and ``size_bytes``.
 
     Only the byte ranges are shuffled. Each task then fetches its own, so one large file is read by the whole cluster.
+    A small file may bring a ``payload`` in place of a location.
     """
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
     most, fewest = (total_bytes // share + 1 for share in TASK_BYTES)
     tasks = max(fewest, min(most, files.sparkSession.sparkContext.defaultParallelism))
     ranges = (
-        files.withColumn("offset", F.explode(offsets(F.col("size_bytes"), block_bytes)))
+        (files if "payload" in files.columns else unloaded(files))
+        .withColumn("offset", F.explode(offsets(F.col("size_bytes"), block_bytes)))
         .withColumn("length", F.least(block_bytes, F.col("size_bytes") - F.col("offset")))
-        .repartition(tasks, "location", "offset")
+        .repartition(tasks)
     )
+    kept = ranges.drop(*CONTENT_COLUMNS, "length").schema
 
     def fetch_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, held_bytes = [], 0
-            for done, wanted in enumerate(batch.select(["location", "offset", "length"]).to_pylist(), start=1):
-                with storage.open_file(wanted["location"]) as file:
+            for done, wanted in enumerate(batch.select(["location", "payload", "offset", "length"]).to_pylist(), 1):
+                with storage.open_content(wanted["location"], wanted["payload"]) as file:
                     held.append(read(file, wanted["offset"], wanted["length"]))
                 held_bytes += len(held[-1])
                 if held_bytes >= BLOCK_BYTES or done == len(batch):
-                    yield batch.slice(done - len(held), len(held)).append_column("block", pa.array(held, pa.binary()))
+                    described = batch.select(kept.names).slice(done - len(held), len(held))
+                    yield described.append_column("block", pa.array(held, pa.binary()))
                     held, held_bytes = [], 0
 
-    schema = StructType([*ranges.schema, StructField("block", BinaryType())])
-    return ranges.mapInArrow(fetch_blocks, schema).drop("location", "size_bytes", "length")
+    return ranges.mapInArrow(fetch_blocks, StructType([*kept, StructField("block", BinaryType())]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.arrays import byte_chunks, let, offsets
 from wardlake.functions.text import trim
 from wardlake.operators.rows import with_computed
-from wardlake.sources.files import BLOCK_BYTES, read_blocks
+from wardlake.sources.files import BLOCK_BYTES, CONTENT_COLUMNS, read_blocks
 
 
 def with_starts(fields: Column, first_byte: int = 1) -> Column:
@@ -109,7 +109,7 @@ def read_fixed_width(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     values = F.transform(
         "layout", lambda field: field_text(F.substring("record", field["start"], field["width"]), field["kind"])
     )
-    kept = [name for name in files.columns if name not in ("location", "size_bytes", "layout_file")]
+    kept = [name for name in files.columns if name not in (*CONTENT_COLUMNS, "layout_file")]
     return blocks.select("*", F.posexplode(records).alias("index", "record")).select(
         *kept,
         F.expr("offset div record_bytes + index + 1").alias("record_no"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import json
+from wardlake.operators.joins import measured
 from wardlake.operators.rows import latest, with_computed
 from wardlake.sources.raw import read_raw
 
@@ -27,12 +28,21 @@ def with_document(responses: DataFrame, keep_digits: bool = False) -> DataFrame:
     return with_computed(responses, document=json.parse(F.when(answered(), F.col("body")), keep_digits))
 
 
-def current_pages(pages: DataFrame, kind: str, *columns: str) -> DataFrame:
+def current_pages(pages: DataFrame, kind: str, *columns: str, only: DataFrame | None = None) -> DataFrame:
     """The last try at each page of a kind, failed or not: ``page_key``, ``status_code`` and some more columns.
 
-    Only the named columns are shuffled, so a question about statuses does not move page bodies.
+    Only the named columns are shuffled, so a question about statuses does not move page bodies. ``only`` is a single
+    column of the keys that are wanted; if they are few, the other pages are not shuffled either.
     """
-    tries = pages.where(F.col("page_kind") == kind).select(
-        "page_key", "fetched_at", "fetch_id", "status_code", *columns
-    )
-    return latest(tries, ["page_key"], ["fetched_at", "fetch_id"]).drop("fetched_at")
+
+    def current(tries: DataFrame) -> DataFrame:
+        chosen = tries.select("page_key", "fetched_at", "fetch_id", "status_code", *columns)
+        return latest(chosen, ["page_key"], ["fetched_at", "fetch_id"]).drop("fetched_at")
+
+    of_kind = pages.where(F.col("page_kind") == kind)
+    if only is None:
+        return current(of_kind)
+    keys = measured(only.toDF("page_key").distinct())
+    if keys.is_small:
+        return current(of_kind.join(keys.join_side, "page_key", "left_semi"))
+    return current(of_kind).join(keys.join_side, "page_key", "left_semi")

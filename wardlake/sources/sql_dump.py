@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import WHITE_SPACE, extract, trim
 from wardlake.operators.rows import with_computed
-from wardlake.sources.files import BLOCK_BYTES, read_blocks
+from wardlake.sources.files import BLOCK_BYTES, CONTENT_COLUMNS, read_blocks
 
 COMMENT_MARKS = ("--", "/*", "#")
 MAX_NESTING = 32
@@ -100,7 +100,7 @@ def read_sql_dumps(files: DataFrame, tables: Collection[str], block_bytes: int =
     An accepted statement has ``source_table`` and the map ``fields``. For a rejected one, ``fields`` is null, and
     ``problem`` and ``statement`` say what was wrong.
     """
-    kept = [name for name in files.columns if name not in ("location", "size_bytes")]
+    kept = [name for name in files.columns if name not in CONTENT_COLUMNS]
     blocks = read_blocks(files, F.lit(block_bytes), _read_statements)
     text = F.ltrim(F.make_valid_utf8(F.col("block").cast("string")), F.lit("\ufeff"))
     pieces = blocks.select(*kept, F.explode(F.split(text, rf"(?U)\n(?={_INDENT}{_INSERT})")).alias("lines"))

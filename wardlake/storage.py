@@ -43,6 +43,11 @@ def open_file(location: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
+def open_content(location: str | None, payload: bytes | pa.Buffer | None) -> pa.NativeFile:
+    """Open a file that lies at a location or, without one, came with its row."""
+    return open_file(location) if location else pa.BufferReader(payload)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on shared storage whose files are addressed by relative path. It can be sent to tasks."""

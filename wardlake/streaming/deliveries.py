@@ -6,38 +6,53 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlake import storage
 from wardlake.run import Run
-from wardlake.sources.raw import SCHEMAS, read_raw
+from wardlake.sources.raw import SCHEMAS, raw_path, read_raw
 from wardlake.storage import Folder
 
+FILES_PER_BATCH = 1000
+# A stored table is replayed in at least this many batches, so that a stop loses only part of the work.
 REPLAY_BATCHES = 3
-# The file that names a replay's folder, once that is complete.
+# The file that names a replay's folder, once that is chosen and complete.
 REPLAY_POINTER = "replay.txt"
 
 
-def read_deliveries(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_deliveries(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files that arrive in a folder, as a stream under a raw table's declared schema."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def open_stream(run: Run, name: str, data_dir: str, table: str, deliveries: str | None) -> DataFrame:
-    """The input of a stream: a folder of deliveries or, without one, a stored raw table replayed in several batches.
+def _replay_folder(spark: SparkSession, home: Folder, data_dir: str, table: str, wanted: Column) -> str:
+    """A folder that holds a table in enough files for several batches: its own if it can, or else a copy."""
+    rows = read_raw(spark, data_dir, table)
+    if len(rows.inputFiles()) >= REPLAY_BATCHES:
+        return storage.qualified(spark, raw_path(data_dir, table))
+    rows, copy = rows.where(wanted), home.location(f"replay-{uuid.uuid4().hex}")
+    files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(copy)
+    return copy
 
-    A replay is laid out once, beside the stream's progress, so that a restart sees the same files.
+
+def open_stream(
+    run: Run, name: str, data_dir: str, table: str, deliveries: str | None, wanted: Column | None = None
+) -> DataFrame:
+    """The wanted rows of a folder of deliveries or, without one, of a stored raw table replayed in several batches.
+
+    Where a replay comes from is noted beside the stream's progress, so that a restart sees the same files.
     """
+    wanted = F.lit(True) if wanted is None else wanted
     if deliveries:
-        return read_deliveries(run.spark, deliveries, table)
+        return read_deliveries(run.spark, deliveries, table).where(wanted)
     home = Folder(run.path("streams", name))
     if REPLAY_POINTER not in home.names():
-        rows, attempt = read_raw(run.spark, data_dir, table), f"replay-{uuid.uuid4().hex}"
-        files = REPLAY_BATCHES * run.spark.sparkContext.defaultParallelism
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(home.location(attempt))
-        home.write(REPLAY_POINTER, attempt.encode())
+        home.write(REPLAY_POINTER, _replay_folder(run.spark, home, data_dir, table, wanted).encode())
     replay = home.read(REPLAY_POINTER).decode()
-    files_per_batch = max(math.ceil(len(home.names(replay)) / REPLAY_BATCHES), 1)
-    return read_deliveries(run.spark, home.location(replay), table, files_per_batch)
+    files_per_batch = min(math.ceil(len(Folder(replay).names()) / REPLAY_BATCHES), FILES_PER_BATCH)
+    return read_deliveries(run.spark, replay, table, files_per_batch).where(wanted)
 
 
 def drain(run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:

@@ -62,6 +62,6 @@ def stream_lab_results_upsert(
             lambda: refusals.write(refused, Mode.REPLACE_PARTITIONS),
         )
 
-    responses = open_stream(run, "lab_results", data_dir, "api_responses", deliveries)
-    drain(run, "lab_results", responses.where(F.col("feed") == "lab"), merge_batch)
+    responses = open_stream(run, "lab_results", data_dir, "api_responses", deliveries, F.col("feed") == "lab")
+    drain(run, "lab_results", responses, merge_batch)
     return results.read().select("id", "exame_id", "resultado", "response_id", "fetched_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.operators.rows import first_rows
 from wardlake.run import Run
 from wardlake.sinks.tables import DAY, Mode, Table, with_day_folders
 from wardlake.streaming.deliveries import drain, open_stream
@@ -15,7 +16,7 @@ def append_unseen(table: Table, batch: DataFrame) -> None:
 
     Copies of a version were written on the same day, so only the ids stored in the batch's own days are read.
     """
-    unseen = batch.dropDuplicates(["row_id"])
+    unseen = first_rows(batch, ["row_id"], ["received_at"])
     if table.exists():
         days = [row[DAY] for row in batch.select(DAY).distinct().collect()]
         landed = table.read(batch.select("row_id", DAY).schema).where(F.col(DAY).isin(days))
