@@ -1,5 +1,12 @@
 """Plain Python versions of the jobs that SQL cannot state: one row at a time, sharing no code with the library."""
 
 from tests.brute_force import feeds, files, gazette, records
+from tests.support import sql_rows
+from wardlake.statements import plain_statements
 
 JOBS = {job.__name__: job for module in (feeds, files, gazette, records) for job in module.JOBS}
+
+
+def expected_rows(job: str, data_dir: str) -> list[dict]:
+    """A job's result by its plain Python version or, if it has none, by its SQL statement."""
+    return list(JOBS[job](data_dir)) if job in JOBS else sql_rows(data_dir, plain_statements()[job])

@@ -74,6 +74,25 @@ def _stock_rows(data_dir, wanted):
             yield {"depot": depot, "row_no": number, "snapshot_date": day, "sku": row["sku"]}, row, amounts
 
 
+def stock_file_rejections(data_dir):
+    def is_invalid(row, measure):
+        text = row.get(measure.rstrip("?"), "")
+        digits = re.sub("[.,]", "", text[1:] if text.startswith(("+", "-")) else text, count=1)
+        return not (digits.isascii() and digits.isdigit()) if text else not measure.endswith("?")
+
+    for path, depot, profile, day, rows in _stock_files(data_dir):
+        kept = [row for row in rows if row.get("sku") or profile != "posicao"]
+        invalid = [name for row in kept for name in MEASURES.get(profile, "").split() if is_invalid(row, name)]
+        if not rows:
+            reason = "no rows"
+        elif not rows[0].get("data_atualizacao", "").startswith(str(day)):
+            reason = "not updated on the date in its name"
+        else:
+            reason = invalid and f"invalid number in {min(invalid).rstrip('?')}"
+        if reason and profile in MEASURES:
+            yield {"file_path": path, "depot": depot, "profile": profile, "snapshot_date": day, "rejection": reason}
+
+
 def stock_position_load(data_dir):
     for key, row, amounts in _stock_rows(data_dir, "posicao"):
         since = iso_date("-".join(reversed(row["dt_situacao"].split("/")))) if "/" in row["dt_situacao"] else None
@@ -260,6 +279,7 @@ def build_log_digest(data_dir):
 
 JOBS = (
     stock_snapshot_check,
+    stock_file_rejections,
     stock_position_load,
     stock_movements_load,
     roster_export_load,

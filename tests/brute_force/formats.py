@@ -93,7 +93,7 @@ def dbase_records(payload):
             yield number + 1, cells
 
 
-def _statements(text):
+def dump_statements(text):
     current = None
     for line in map(trim, text.split("\n")):
         if not line or line.startswith(("--", "/*", "#")):
@@ -134,7 +134,7 @@ def _literal(value):
 
 
 def dump_rows(payload, tables=("evolucao", "receita", "cirurgia")):
-    for statement in filter(None, _statements(payload.decode())):
+    for statement in filter(None, dump_statements(payload.decode())):
         if parts := re.fullmatch(r"(?is)insert\s+into\s*([^\s(]+)\s*\(([^()]+)\)\s*values\s*\((.*)\)\s*;?", statement):
             table, *names = (trim(re.sub(r"`|public\.", "", name)) for name in [parts[1], *parts[2].split(",")])
             values = _split_values(parts[3])

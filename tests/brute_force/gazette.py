@@ -3,6 +3,7 @@ from __future__ import annotations
 import html
 import itertools
 import re
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from xml.etree import ElementTree
 
@@ -203,6 +204,15 @@ def federal_gazette_load(data_dir):
             }
 
 
+def federal_day_outcomes(data_dir):
+    acts, days = Counter(act["file_path"] for act in federal_gazette_load(data_dir)), defaultdict(Counter)
+    for path, payload, day in matching(data_dir, r"federal/[^/]+/(\d{4}-\d\d-\d\d)-DO[123]\.zip"):
+        members = unzip(payload)
+        bad_acts = sum(name.endswith(".xml") for name, _ in members or ()) - acts[path]
+        days[iso_date(day)].update(archives=1, bad_archives=int(members is None), acts=acts[path], bad_acts=bad_acts)
+    return [{"day": day, **counts, "success": counts["acts"] > 0} for day, counts in days.items() if day]
+
+
 def _table_rows(tree, heading):
     title = first(node for node in tree.below("h5") if trim(node.text).lower().startswith(heading))
     row = first(title.above("div", "row"))
@@ -351,6 +361,7 @@ JOBS = (
     gazette_sections,
     gazette_day_outcomes,
     city_gazette_load,
+    federal_day_outcomes,
     federal_gazette_load,
     court_case_parties,
     court_case_links,

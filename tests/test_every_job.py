@@ -61,7 +61,14 @@ def test_the_command_line_passes_the_time_the_lake_and_typed_options(spark, awkw
     arguments = cli.argument_parser().parse_args(
         ["lab_window_coverage", *common, "--first", "D-1", "--hours-per-window", "12"]
     )
-    assert cli.run_job(spark, arguments).count() == 2 * 9
+    assert cli.run_job(cli.run_of(spark, arguments), arguments).count() == 2 * 9
+
+
+def test_a_strict_run_loads_what_is_good_and_then_fails(spark, awkward_dir, lake):
+    with pytest.raises(SystemExit, match="1 in logs/registry_unreadable_archives"):
+        cli.main(["registry_export_load", "--data", awkward_dir, "--lake", str(lake), "--strict"])
+    assert (lake / "registry/envelopes/target_table=Vinculos_01").exists()
+    cli.main(["registry_export_load", "--data", awkward_dir, "--archives", "*/r1/*", "--strict"])
 
 
 def test_every_job_explains_itself(capsys):

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import csv
+import random
 from collections import Counter
 
+from tests import brute_force
 from tests.brute_force.common import parse_json
 from tests.brute_force.feeds import unit_envelopes
 from tests.builders import response
 from tests.support import assert_same_rows, rows_of, write_tables, written
 from wardlake.plans.feeds.lab import lab_results_load
-from wardlake.plans.feeds.periods import period_api_load
+from wardlake.plans.feeds.periods import period_api_load, period_coverage
 from wardlake.plans.feeds.search import search_hits_load
 from wardlake.plans.feeds.units import unit_api_load
 from wardlake.plans.feeds.weather import weather_series_load
@@ -71,6 +73,32 @@ def test_a_call_may_have_any_number_of_pages(spark, tmp_path):
     assert period_api_load(spark, write_tables(tmp_path, api_responses=pages)).count() == 5000
 
 
+def test_pages_are_followed_through_any_jumps_and_the_first_read_repeat_stays(spark, tmp_path):
+    generator = random.Random(9)
+
+    def page(call, number):
+        following = generator.choice([number + 1, number + 1, generator.randrange(1, 14)])
+        result = {"items": [{"n": generator.randrange(4)}], "next": following, "pageCount": generator.randrange(13)}
+        return response("period", "cadastro", {"resultado": result}, "2025-01-01", call_id=call, page_no=number)
+
+    pages = [page(call, number) for call in range(200) for number in range(1, 13) if generator.random() < 0.95]
+    data_dir = write_tables(tmp_path, api_responses=pages)
+    for job in (period_api_load, period_coverage):
+        assert_same_rows(job(spark, data_dir), brute_force.expected_rows(job.__name__, data_dir))
+
+
+def test_lab_loads_can_be_limited_to_areas_and_days(spark, awkward_dir, run):
+    lab_results_load(spark, awkward_dir, run, areas=["21", "52"], since="2025-12-23", through="2026-01-05")
+    assert len(written(run, "lab", "solicitacoes", "id")) == 2
+    assert run.problems == []
+
+
+def test_an_endpoint_that_cannot_name_a_folder_is_still_loaded(spark, tmp_path):
+    endpoints = ["a\0/..", "ç" * 300]
+    data_dir = write_tables(tmp_path, api_responses=[response("unit", name, [1], area="10") for name in endpoints])
+    assert {row.target_table for row in unit_api_load(spark, data_dir).collect()} == {f"{e}_ap10" for e in endpoints}
+
+
 def test_districts_are_written_as_csv(spark, awkward_dir, run, lake):
     weather_series_load(spark, awkward_dir, run)
     rows = [row for part in (lake / "weather/districts").glob("*.csv") for row in csv.DictReader(part.open())]

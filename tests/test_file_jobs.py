@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 import hashlib
 import os
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,11 +11,12 @@ import pytest
 
 from tests import brute_force
 from tests.awkward.files import DBASE, LANDED_FILES, POSITION
-from tests.brute_force.formats import dbase_records
+from tests.brute_force.files import matching
+from tests.brute_force.formats import dbase_records, dump_rows, dump_statements
 from tests.builders import at, dbase_file, landed
 from tests.support import assert_same_rows, rows_of, write_tables, written
 from wardlake.catalog import JOBS
-from wardlake.plans.files import stock
+from wardlake.plans.files import drive, hospital_backups, stock
 from wardlake.plans.files.card_extracts import lenient_csv_scan
 from wardlake.plans.files.database_backups import restore_plan
 from wardlake.plans.files.dbase import dbc_to_csv, dbf_to_csv
@@ -25,6 +27,7 @@ from wardlake.plans.files.recipients import recipients_routing
 from wardlake.plans.files.registry import registry_export_load
 from wardlake.plans.files.rosters import roster_export_load
 from wardlake.plans.files.sheets import sheets_load
+from wardlake.sources import delimited
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +50,41 @@ def test_real_files_give_what_a_table_of_files_gives(spark, folder_of_files, job
     assert_same_rows(JOBS[job](spark, f"{folder_of_files}/real"), brute_force.JOBS[job](f"{folder_of_files}/table"))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stock_snapshot_check",
+        "stock_movements_load",
+        "roster_export_load",
+        "lenient_csv_scan",
+        "drive_files_migrate",
+        "legacy_records_load",
+        "legacy_dump_load",
+    ],
+)
+def test_files_and_members_too_large_for_a_row_give_the_same_rows(spark, folder_of_files, monkeypatch, job):
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 20)
+    monkeypatch.setattr(delimited, "PIECE_BYTES", 7)
+    monkeypatch.setattr(drive, "INLINE_BYTES", 0)
+    monkeypatch.setattr(hospital_backups, "INLINE_BYTES", 0)
+    assert_same_rows(JOBS[job](spark, f"{folder_of_files}/real"), brute_force.JOBS[job](f"{folder_of_files}/table"))
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "column", "loaded"),
+    [
+        ("roster_export_load", {"files": "*/b.csv", "since": "2026-02-05"}, "file_path", {"roster/c1/b.csv"}),
+        ("registry_export_load", {"since": "2026-02-06"}, "file_path", set()),
+        ("sheets_load", {"pattern": "b 1/uma*"}, "sheet", {"uma coluna"}),
+        ("legacy_dump_load", {"archives": "*/2026-01/*"}, "cnes", {"12"}),
+        ("latest_backups_load", {"skip": ["12-sql", "11-sql"]}, "cnes", {"11", "13"}),
+        ("stock_movements_load", {"profiles": ["pedidos"]}, "profile", {"pedidos"}),
+    ],
+)
+def test_a_load_can_be_limited_to_some_files(spark, awkward_dir, job, options, column, loaded):
+    assert {row[column] for row in JOBS[job](spark, awkward_dir, **options).collect()} == loaded
+
+
 def snapshot(depot: str, day: str, volume: str = "1") -> dict:
     return landed(f"stock/{depot}/posicao_{day}.csv", f"{POSITION}sku;x;{volume};1;1;1;1;{day};;\n")
 
@@ -87,9 +125,8 @@ def test_lists_without_recipients_are_errors_unless_overridden(spark, awkward_di
     assert written(run, "logs", "recipient_errors", "book", "error_mode") == [("b2", False), ("b2", True)]
     # A made-up address.
     overridden = recipients_routing(spark, awkward_dir, override=[" me@x.example ", "nobody"]).collect()
-    assert [
-        (row.to_addresses, row.bcc_addresses, row.usable) for row in overridden
-    ] == [(["me@x.example"], [], True)] * 4
+    lists = [(row.to_addresses, row.bcc_addresses, row.usable) for row in overridden]
+    assert lists == [(["me@x.example"], [], True)] * 4
 
 
 def test_bad_lines_are_set_aside_whole(spark, awkward_dir, run):
@@ -124,6 +161,18 @@ def test_packed_dbase_files_are_converted(spark, tmp_path, run, lake):
     assert written(run, "logs", "dbase_problems", "file_path") == [("dbc/cut.dbc",)]
 
 
+def test_every_statement_for_a_wanted_table_is_either_read_or_rejected(spark, data_dir):
+    wanted = r"(?i:insert\s+into)\s*`?(?:public\.)?(evolucao|receita|cirurgia)[`\s(]"
+    expected = [
+        {"file_path": path, "source_table": named[1], "statement": statement.rstrip("; ")}
+        for path, payload in matching(data_dir, r"unpacked/[^/]+/hospital\.sql")
+        for statement in filter(None, dump_statements((payload or b"").decode()))
+        if (named := re.match(wanted, statement)) and not any(dump_rows(statement.encode()))
+    ]
+    assert expected
+    assert_same_rows(hospital_backups.dump_rejected_statements(spark, data_dir).drop("problem"), expected)
+
+
 def test_backup_problems_are_logged(spark, awkward_dir, run):
     legacy_records_load(spark, awkward_dir, run)
     assert written(run, "logs", "openbase_backup_problems", "target_table", "problem") == [("censo", "no layout")]
@@ -150,9 +199,8 @@ def test_files_that_share_a_name_are_all_placed(spark, tmp_path, run, lake):
     files = [landed("a/2026-01-05/x.csv", "1"), landed("b/2026-01-05/x.csv", "2"), landed("c/x.csv", "3")]
     data_dir = write_tables(tmp_path / "raw", landed_files=files)
     files_partition_by_name(spark, data_dir, run, levels=["month"])
-    assert sorted(
-        path.read_text() for path in (lake / "partitioned/month/ano_particao=2026/mes_particao=01").iterdir()
-    ) == [*"12"]
+    january = lake / "partitioned/month/ano_particao=2026/mes_particao=01"
+    assert sorted(path.read_text() for path in january.iterdir()) == [*"12"]
     assert written(run, "logs", "files_not_placed", "file_path") == [("c/x.csv",)]
     dated = files_partition_by_name(spark, data_dir, levels=["day"], day="D-1")
     assert {row.partition_folder[-10:] for row in dated.collect()} == {"2026-02-09"}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force.common import clean_name, cleaned, parse_json, scalars
+from tests.brute_force.gazette import TreeBuilder
 from tests.builders import at, utc
 from tests.support import evaluate, x
 from wardlake import clock
@@ -85,6 +86,15 @@ def test_json_keeps_numbers_as_written_and_survives_a_round_trip(spark):
     assert list(map(parse_json, written)) == list(map(parse_json, documents))
 
 
+def test_list_elements_are_cut_out_at_any_depth(spark):
+    deep = '{"a":' * 40 + "1.50" + "}" * 40
+    lists = [' [ {"a": "],[\\"{", "b": [1.50, {}]} ,\n"x,y",null, -1E3,[ ]] ', f"[1, {deep}, 2]", "[]"]
+    elements = json.element_documents(x(), json.length(json.parse(x())))
+    *cut, not_a_list, broken = evaluate(spark, elements, [*lists, '{"a": [1]}', "[1, 2"])
+    assert [list(map(parse_json, found)) for found in cut] == list(map(parse_json, lists))
+    assert not_a_list is None and broken is None
+
+
 def test_json_refuses_anything_but_one_complete_value(spark):
     broken = ["", " ", "[1] x", "[1],[2]", "[1]]", '{"a": 1}}', '{"a": 01.5}', "{1.5: 2}", "[1.]", "{'a': 1}", "[1,]"]
     for document in broken:
@@ -157,3 +167,40 @@ def test_uris_split_into_pieces(spark):
 def test_unclosed_cells_and_items_end_at_the_next_one(spark):
     page = "<ul><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td>1<td>2<tr><td>3</table></b>"
     assert evaluate(spark, markup.html_elements(x(), ("li", "td"))["text"], [page]) == [["abc", *"bcd123"]]
+
+
+def test_sloppy_html_is_read_as_the_standard_parser_reads_it(spark):
+    parts = [
+        *("<p>", "</p>", "<P Align=center>", "<p title='a>b' x = \"&lt;\" y>", "</P >", "<div>", "</div>", "<p/>"),
+        *("<br>", "<br/>", "<b\n>", "</b>", "<!-- <p>a -->", "<!DOCTYPE html>", "<script>a = '</p><p>'</script>"),
+        *("texto", " ", "a < b", "1>2", "&amp;", "&ordm;", "&#233;", "&#x00000000e9;", "& ", "<3"),
+    ]
+    generator = random.Random(8)
+    pages = ["".join(generator.choices(parts, k=25)) for _ in range(500)]
+    found = F.transform(markup.html_elements(x(), ("p", "b")), lambda one: F.struct(one["attributes"], one["text"]))
+    assert evaluate(spark, found.cast("array<struct<attributes: map<string,string>, text: string>>"), pages) == [
+        [
+            {"attributes": {name: node[name] for name in node.attributes}, "text": node.text}
+            for node in TreeBuilder(page).root.below()
+            if node.tag in ("p", "b")
+        ]
+        for page in pages
+    ]
+
+
+def test_hostile_html_neither_fails_nor_takes_long(spark):
+    # Made up to be as troublesome as possible.
+    endings = ["<a " * 200_000, "<!--" * 200_000, '<a b="' * 200_000, "<script>" * 200_000, "<i>" * 200_000]
+    pages = [f"<p>&#{'9' * 9000};&#{'0' * 9000}65;{ending}" for ending in endings]
+    assert evaluate(spark, markup.html_elements(x(), ("p",))["text"], pages) == [["\ufffdA"]] * len(pages)
+
+
+def test_titles_capitalise_every_run_of_letters_but_not_particles(spark):
+    given = ["CONTROLADORIA-GERAL DO  MUNICÍPIO", "d'ÁGUA 3x DADOS de", ""]
+    expected = ["Controladoria-Geral do  Município", "D'Água 3X Dados de", ""]
+    assert evaluate(spark, text.title_case(x()), given) == expected
+
+
+def test_short_labels_leave_out_midnight(spark):
+    moments = [at("2025-12-22 00:00"), at("2026-05-01 00:00:01"), None]
+    assert evaluate(spark, dates.short_label(x()), moments, "timestamp_ntz") == ["22/dec", "01/maio 00:00", None]

@@ -6,6 +6,7 @@ from datetime import date
 from tests import awkward
 from tests.support import assert_same_rows, daily_document, read_rows, rows_of, write_tables, written
 from wardlake.plans.gazette.city import city_gazette_load
+from wardlake.plans.gazette.court import court_cases_load
 from wardlake.plans.gazette.digest import BOTH_FAILED, NO_ENTRIES, gazette_digest
 from wardlake.plans.gazette.federal import federal_gazette_load
 from wardlake.plans.gazette.folder_model import digest_folder_suggest
@@ -50,13 +51,18 @@ def test_only_cited_cases_are_staged_and_a_restart_reuses_them(spark, awkward_di
     )
 
 
+def test_single_cases_are_loaded_by_number_in_any_form(spark, awkward_dir, run):
+    loaded = court_cases_load(spark, awkward_dir, run, cases=["40/1/2019", "1/1/1999"])
+    assert [row.processo_id for row in loaded.collect()] == ["040/1/2019"]
+    assert written(run, "logs", "court_case_problems", "processo_id", "problem") == [("001/1/1999", "not fetched")]
+
+
 def test_the_chain_runs_from_raw_pages_to_a_linked_digest(spark, awkward_dir, run):
     items = {item["item_html"]: item for item in rows_of(gazette_digest_from_sources(spark, awkward_dir, run))}
     assert {item["data_publicacao"] for item in items.values()} == {date(2026, 2, 2)}
     (decree,) = [text for text in items if text.startswith("<b>DECRETO Nº 1 DE 2026</b>")]
-    assert decree.endswith(
-        'Ficha?ctid=51">Abrir voto</a> (02/08/2025)'
-    ) and items[decree]["heading"] == "Atos do Prefeito"
+    assert decree.endswith('Ficha?ctid=51">Abrir voto</a> (02/08/2025)')
+    assert items[decree]["heading"] == "Atos do Prefeito"
     assert sum(text.startswith("PORTARIA 1") for text in items) == 1
     assert not any("Último" in text for text in items)
 

@@ -11,7 +11,7 @@ from wardlake.plans.monitoring.builds import build_report
 from wardlake.plans.monitoring.costs import expensive_jobs_report
 from wardlake.plans.monitoring.freshness import table_freshness_report
 from wardlake.plans.monitoring.runs import long_running_report
-from wardlake.plans.monitoring.usage import usage_report
+from wardlake.plans.monitoring.usage import usage_alerts, usage_report
 from wardlake.plans.monitoring.usage_forecast import usage_forecast
 
 
@@ -23,6 +23,11 @@ def test_one_check_gives_what_a_range_gives_for_it_and_delivers_its_alerts(spark
     assert alerts == {"dev_login": 1, "http_500": 1, "no_consultation": 0}
 
 
+def test_development_logins_are_normal_in_development(spark, awkward_dir):
+    alerts = usage_alerts(spark, awkward_dir, check_at=at("2025-12-22 08:00"), development=True)
+    assert {row.alert for row in alerts.collect()} == {"http_500", "no_consultation"}
+
+
 def test_the_forecast_halves_the_error_of_a_flat_average(spark, sample_dir):
     hours = Counter(
         row["created_at"].replace(minute=0, second=0, microsecond=0) for row in read_rows(sample_dir, "usage_events")

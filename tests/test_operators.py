@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from collections.abc import Iterator
 from datetime import timedelta
 
 import pytest
@@ -20,11 +19,9 @@ from wardlake.operators.widen import member_names, widen
 
 
 @pytest.fixture
-def many_tasks(spark) -> Iterator[None]:
+def many_tasks(configure) -> None:
     """Keep small inputs in many partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.mark.parametrize("groups", [[], ["key"]])

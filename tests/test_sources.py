@@ -120,9 +120,8 @@ def test_folders_are_listed_with_relative_paths(spark, tmp_path):
 
 
 def test_only_stars_and_question_marks_are_wild(spark):
-    assert evaluate(
-        spark, matches_glob(x(), "*_?%.csv"), ["d/a_1%.csv", "d/ab1%.csv", "a_1x.csv"]
-    ) == [True, False, False]
+    paths = ["d/a_1%.csv", "d/ab1%.csv", "a_1x.csv"]
+    assert evaluate(spark, matches_glob(x(), "*_?%.csv"), paths) == [True, False, False]
 
 
 def test_windows_default_to_a_week_and_yield_to_a_relative_date():

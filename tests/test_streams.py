@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows
 from wardlake.catalog import JOBS
 from wardlake.sinks.keyed import KeyedTable
 from wardlake.sinks.tables import Table
-from wardlake.statements import plain_statements
+from wardlake.sources.raw import read_raw
 
 # Each stream, the table that it reads, and the method by which it first stores a batch.
 STREAMS = [
@@ -50,7 +50,12 @@ def test_a_stream_resumes_after_stopping_between_storing_a_batch_and_recording_i
         deliver_and_run(1)
     deliver_and_run(2)
 
-    expected = brute_force.JOBS[job](awkward_dir) if job in brute_force.JOBS else sql_rows(
-        awkward_dir, plain_statements()[job]
-    )
-    assert_same_rows(deliver_and_run(), expected)
+    assert_same_rows(deliver_and_run(), brute_force.expected_rows(job, awkward_dir))
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path, run, lake):
+    read_raw(spark, awkward_dir, "run_states").repartition(6).write.parquet(f"{tmp_path}/run_states.parquet")
+    current = JOBS["stream_run_states"](spark, str(tmp_path), run)
+    assert_same_rows(current, brute_force.expected_rows("stream_run_states", awkward_dir))
+    assert not list(lake.glob("streams/*/replay-*"))
+    assert len(list(lake.glob("current/runs/commits/*.json"))) >= 3

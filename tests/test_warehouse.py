@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from tests.brute_force.feeds import stream_lab_results_upsert
 from tests.brute_force.files import stock_position_load
 from tests.support import read_rows
@@ -40,3 +42,16 @@ def test_a_failed_model_stops_only_what_is_built_on_it(spark, run):
     assert results["warned", "positive"][4:6] == ("warn", 1)
     statuses = [results[name, None].result_status for name in ("after_doubled", "broken", "after_warned")]
     assert statuses == ["skipped", "error", "success"]
+
+
+def test_chosen_models_are_built_or_only_tested_on_what_is_stored(spark, awkward_dir, run):
+    def built(**options):
+        results = warehouse_models_build(spark, awkward_dir, run.at(run.now), **options).where("test_name is null")
+        return dict(results.select("model_name", "result_status").collect())
+
+    assert built(select=["dados"], exclude=["visits"], reuse_staging=True) == {"patients": "skipped"}
+    assert built(select=["visits"]) == {"visits": "success"}
+    assert built(select=["dados"], test_only=True) == {"visits": "success", "patients": "error"}
+    assert built(select=["patients"], reuse_staging=True) == {"patients": "success"}
+    with pytest.raises(ValueError, match="vizits"):
+        built(select=["vizits"])

@@ -70,6 +70,7 @@ JOBS = {
         stock.stock_position_load,
         stock.stock_movements_load,
         stock.stock_snapshot_check,
+        stock.stock_file_rejections,
         rosters.roster_export_load,
         sheets.sheets_load,
         sheets.column_names_clean,
@@ -84,6 +85,7 @@ JOBS = {
         hospital_backups.monthly_backups_load,
         hospital_backups.fixed_width_scan,
         hospital_backups.sql_dump_scan,
+        hospital_backups.dump_rejected_statements,
         drive.drive_files_migrate,
         inventory.file_inventory,
         inventory.files_partition_by_name,
@@ -96,6 +98,7 @@ JOBS = {
         articles.gazette_sections,
         city.gazette_day_outcomes,
         city.city_gazette_load,
+        federal.federal_day_outcomes,
         federal.federal_gazette_load,
         court.court_case_links,
         court.court_case_parties,

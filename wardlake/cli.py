@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -50,27 +51,33 @@ def argument_parser() -> argparse.ArgumentParser:
         command.add_argument("--lake", help="the lake's root; without it, the job writes only to scratch space")
         command.add_argument("--now", type=datetime.fromisoformat, help="local time of the run; default: the clock")
         command.add_argument("--output", help="a new folder for the job's result as Parquet; default: show some rows")
+        command.add_argument("--strict", action="store_true", help="finish the job, then fail if it logged problems")
         for option in _options(job):
             _add_option(command, option)
     return parser
 
 
-def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Call a job with parsed arguments. One that writes gets a ``Run``; one that only reads gets the time."""
-    job, now = JOBS[arguments.job], arguments.now or local_now()
+def run_of(spark: SparkSession, arguments: argparse.Namespace) -> Run:
+    now = arguments.now or local_now()
+    return Run(spark, arguments.lake, now) if arguments.lake else Run.trial(spark).at(now)
+
+
+def run_job(run: Run, arguments: argparse.Namespace) -> DataFrame:
+    """Call a job with parsed arguments. One that writes gets the run; one that only reads gets its time."""
+    job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    parameters = inspect.signature(job).parameters
-    if "run" in parameters:
-        options["run"] = Run(spark, arguments.lake, now) if arguments.lake else Run.trial(spark).at(now)
-    if "now" in parameters:
-        options["now"] = now
-    return job(spark, arguments.data, **options)
+    context = {"run": run, "now": run.now}
+    options |= {name: value for name, value in context.items() if name in inspect.signature(job).parameters}
+    return job(run.spark, arguments.data, **options)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = argument_parser().parse_args(argv)
-    result = run_job(SparkSession.getActiveSession() or build_session(), arguments)
+    run = run_of(SparkSession.getActiveSession() or build_session(), arguments)
+    result = run_job(run, arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=60)
+    if arguments.strict and run.problems:
+        sys.exit("Problems were logged: " + ", ".join(f"{count} in logs/{log}" for log, count in run.problems))

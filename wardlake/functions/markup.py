@@ -52,6 +52,8 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"<(/?)(?!(?:script|style)[\s>])([a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+# A character number too long for Python to read. Its first eight digits already show whether it is a character.
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
 
 class _Tag:
@@ -85,7 +87,7 @@ class _Node:
 
 
 def _kept_elements(document: str, read_tag: Callable[[str], _Tag]) -> list[tuple]:
-    pieces, kept = _MARKUP.split(document), []
+    pieces, kept = _MARKUP.split(_LONG_NUMBER.sub(r"&#\1", document)), []
     root = current = _Node()
     root.parent, root.depth, root.lineage, root.sealed, root.first = None, 0, (), False, 0
 

@@ -20,11 +20,6 @@ def listed_days(spark: SparkSession, days: Sequence[date], name: str = "day") ->
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(days)).cast("array<date>")).alias(name))
 
 
-def on_days(rows: DataFrame, day: Column | str, days: Sequence[date]) -> DataFrame:
-    """The rows of some days, or all rows if no day is named."""
-    return rows.where((F.col(day) if isinstance(day, str) else day).isin(*days)) if days else rows
-
-
 def time_windows(spark: SparkSession, start: datetime, end: datetime, hours: float) -> DataFrame:
     """Consecutive windows that each end a second before the next starts. An incomplete last window is dropped."""
     seconds = round(hours * 3600)

@@ -20,6 +20,11 @@ LOSSLESS_JSON = {
 }
 
 
+def among(rows: DataFrame, column: Column | str, values: Sequence) -> DataFrame:
+    """The rows that have one of some values, or all rows if no value is named."""
+    return rows.where((F.col(column) if isinstance(column, str) else column).isin(*values)) if values else rows
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in an order.
 

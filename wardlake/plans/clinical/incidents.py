@@ -13,9 +13,9 @@ from wardlake.functions.arrays import first_case
 from wardlake.functions.dates import age_years, short_label
 from wardlake.functions.ids import person_label, shown_cpf
 from wardlake.functions.text import clean_label, has_text, or_else, unless_blank
-from wardlake.operators.calendar import listed_days, on_days
+from wardlake.operators.calendar import listed_days
 from wardlake.operators.ranking import with_position
-from wardlake.operators.rows import total_or, union_all
+from wardlake.operators.rows import among, total_or, union_all
 from wardlake.plans.clinical.areas import with_area
 from wardlake.run import Run
 from wardlake.session import materialize
@@ -179,7 +179,7 @@ def incident_report(
     """
     run = run or Run.trial(spark)
     days = resolve_days(days, run.today)
-    episodes = on_days(read_raw(spark, data_dir, "episodes"), "data_particao", days)
+    episodes = among(read_raw(spark, data_dir, "episodes"), "data_particao", days)
     summary = materialize(code_summary(episodes))
     write_reports(run, episodes, summary, days)
     return summary
@@ -196,7 +196,7 @@ def incident_list(
     spark: SparkSession, data_dir: str, *, days: Sequence[str | date] = (), now: datetime = TRIAL_TIME
 ) -> DataFrame:
     """Each day's episodes as flat rows, numbered by code and then by name, with a display name and age."""
-    episodes = on_days(read_raw(spark, data_dir, "episodes"), "data_particao", resolve_days(days, now.date()))
+    episodes = among(read_raw(spark, data_dir, "episodes"), "data_particao", resolve_days(days, now.date()))
     rows = flat_episodes(episodes, now.date()).drop("unit_name")
     details = [name for name in rows.columns if name not in ("data_particao", "sort_name")]
     order = ["code", F.asc_nulls_last("sort_name"), *(name for name in details if name != "code")]

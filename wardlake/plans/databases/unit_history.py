@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import functools
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import paths
 from wardlake.functions.dates import wall_clock
 from wardlake.functions.names import with_safe_columns
-from wardlake.operators.rows import union_all
+from wardlake.operators.joins import measured
+from wardlake.operators.rows import among, literal_rows, union_all
 from wardlake.run import Run
-from wardlake.session import concurrently, materialize
+from wardlake.session import SPARK_ERRORS, concurrently, error_summary, materialize
 from wardlake.sources.database import Database, open_database
 from wardlake.sources.files import landed_files
 from wardlake.sources.raw import read_raw
@@ -36,9 +35,9 @@ class Extract(NamedTuple):
 
 def units_with_history(units: DataFrame, record_system: str = "aurora") -> DataFrame:
     """The registered units of a record system that have data, with the name of each one's database."""
-    return units.where(
-        (F.col("prontuario_versao") == record_system) & (F.col("prontuario_episodio_tem_dado") == "sim")
-    ).select("id_cnes", F.concat(F.lit(DATABASE_PREFIX), "id_cnes").alias("database_name"))
+    has_history = (F.col("prontuario_versao") == record_system) & (F.col("prontuario_episodio_tem_dado") == "sim")
+    database = F.concat(F.lit(DATABASE_PREFIX), "id_cnes")
+    return units.where(has_history).select("id_cnes", database.alias("database_name"))
 
 
 def extract_shared_table(units: DataFrame, rows: DataFrame, backups: DataFrame) -> Extract:
@@ -48,11 +47,11 @@ def extract_shared_table(units: DataFrame, rows: DataFrame, backups: DataFrame)
     restored = backups.select(F.explode(prefixes).alias("name")).where(F.col("name").startswith(DATABASE_PREFIX))
     named = F.lower("database_name") == F.col("name")
     existing = restored.join(units, named, "left_semi").distinct()
-    checked = materialize(units.join(existing, named, "left"))
+    checked = measured(units.join(existing, named, "left"))
     message = F.concat(F.lit("Cannot open database "), "database_name")
     return Extract(
-        rows.join(checked.where(F.col("name").isNotNull()), "id_cnes", "left_semi"),
-        checked.where(F.col("name").isNull()).select("id_cnes", message.alias("error_message")),
+        rows.join(checked.join_side.where(F.col("name").isNotNull()), "id_cnes", "left_semi"),
+        checked.rows.where(F.col("name").isNull()).select("id_cnes", message.alias("error_message")),
     )
 
 
@@ -64,8 +63,8 @@ def extract_databases(units: DataFrame, connect: Callable[[str], Database], tabl
         try:
             rows = with_safe_columns(connect(database_name).read(table))
             return materialize(rows.withColumn("id_cnes", F.lit(unit)))
-        except (PySparkException, Py4JJavaError) as error:
-            return unit, str(error).partition("\n\tat ")[0]
+        except SPARK_ERRORS as error:
+            return unit, error_summary(error)
 
     attempts = (functools.partial(extract, unit.id_cnes, unit.database_name) for unit in units.toLocalIterator())
     outcomes = concurrently(spark, *attempts, limit=CONCURRENT_UNITS)
@@ -73,7 +72,7 @@ def extract_databases(units: DataFrame, connect: Callable[[str], Database], tabl
     extracts = [outcome for outcome in outcomes if isinstance(outcome, DataFrame)]
     return Extract(
         union_all(extracts or [units.select("id_cnes").limit(0)]),
-        spark.createDataFrame(failures, "id_cnes string, error_message string"),
+        literal_rows(spark, failures, "id_cnes string, error_message string"),
     )
 
 
@@ -84,6 +83,7 @@ def unit_history_load(
     *,
     table: str = "visit_records",
     record_system: str = "aurora",
+    only_units: Sequence[str] = (),
     location: str | None = None,
 ) -> DataFrame:
     """Load a table from every unit and log ``success``, ``empty`` or ``failed`` for each, with its stored rows.
@@ -92,7 +92,7 @@ def unit_history_load(
     ``data_dir`` holds every unit's rows.
     """
     run, started = run or Run.trial(spark), time.monotonic()
-    units = units_with_history(read_raw(spark, data_dir, "health_units"), record_system)
+    units = units_with_history(among(read_raw(spark, data_dir, "health_units"), "id_cnes", only_units), record_system)
     if location:
         extract = extract_databases(
             units, lambda name: open_database(spark, location.replace("{database}", name)), table
@@ -106,7 +106,7 @@ def unit_history_load(
     stored = run.landed(target, ["id_cnes"]).groupBy("id_cnes").count()
 
     status = F.when(F.col("error_message").isNotNull(), "failed").when(F.col("count") > 0, "success").otherwise("empty")
-    outcomes = (
+    outcomes = materialize(
         units.join(extract.failures, "id_cnes", "left")
         .join(stored, "id_cnes", "left")
         .select(
@@ -119,5 +119,5 @@ def unit_history_load(
             wall_clock(run.now + timedelta(seconds=time.monotonic() - started)).alias("finished_at"),
         )
     )
-    logged = run.append(run.table("logs", "unit_history"), outcomes)
-    return logged.select("id_cnes", "database_name", "status", "table_rows")
+    run.log("unit_history", outcomes, problem=F.col("status") == "failed")
+    return outcomes.select("id_cnes", "database_name", "status", "table_rows")

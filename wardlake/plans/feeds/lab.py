@@ -18,12 +18,12 @@ from wardlake.functions import json
 from wardlake.functions.arrays import overlaid, prefixed
 from wardlake.functions.ids import uuid5
 from wardlake.operators.calendar import time_windows
-from wardlake.operators.rows import spread, with_computed
+from wardlake.operators.rows import among, spread, with_computed
 from wardlake.operators.widen import widen
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sources.database import TimeWindow
-from wardlake.sources.responses import answered, read_feed, with_document
+from wardlake.sources.responses import answered, covering, read_feed, with_document
 
 # The planning areas that have laboratory service, and who provides it.
 AREA_PROVIDERS = dict.fromkeys(("10", "21", "22", "31", "32", "33", "40", "51"), "lab_a") | {"52": "lab_b"}
@@ -108,10 +108,14 @@ def batch_requests(batches: DataFrame, keep_refused: bool = False) -> DataFrame:
     return keyed.withColumn("id", uuid5(F.col("key")))
 
 
-def request_exams(requests: DataFrame) -> DataFrame:
-    """One row per ``exam``, with its ``position`` in the request and its ``id``; the request's become its parent's."""
+def request_exams(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per ``exam``, with its ``position`` in the request and its ``id``; the request's become its parent's.
+
+    With ``keep_empty``, a row that gives no exams stays, with a null position.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     parents = requests.withColumnsRenamed({"position": "request_position", "id": "solicitacao_id"})
-    exams = parents.select("*", F.posexplode(exams_of(F.col("request"))).alias("position", "exam")).drop("request")
+    exams = parents.select("*", explode(exams_of(F.col("request"))).alias("position", "exam")).drop("request")
     return exams.withColumn("id", exam_id(F.col("exam"), F.col("solicitacao_id")))
 
 
@@ -168,16 +172,20 @@ def _decoded_requests(responses: DataFrame) -> DataFrame:
 
 
 def lab_results_load(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, since: str | date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    areas: Sequence[str] = (),
+    since: str | date | None = None,
+    through: str | date | None = None,
 ) -> DataFrame:
     """Append laboratory requests, exams and results to three staging tables, parents first; return the results.
 
-    ``since`` limits the load to batches that cover periods from that date on. Refused batches are logged.
+    The load can be limited to some areas, and to batches whose periods start on some dates. Refused batches are logged.
     """
     run = run or Run.trial(spark)
-    responses = read_feed(spark, data_dir, "lab")
-    if since:
-        responses = responses.where(TimeWindow.resolve("range_start", run.now, since=since).condition())
+    responses = covering(among(read_feed(spark, data_dir, "lab"), "area", areas), run.today, since, through)
     decoded = materialize(_decoded_requests(responses))
 
     source = ("response_id", "fetched_at", "provider")

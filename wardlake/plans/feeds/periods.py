@@ -13,7 +13,7 @@ from wardlake.clock import TRIAL_TIME, reporting_month, resolve_date
 from wardlake.functions import json
 from wardlake.functions.names import named_values, renamed
 from wardlake.operators.graphs import Levels
-from wardlake.operators.rows import first_rows, latest, with_computed
+from wardlake.operators.rows import among, first_rows, latest, with_computed
 from wardlake.plans.feeds.routing import stage_by_endpoint
 from wardlake.run import Run
 from wardlake.session import materialize
@@ -111,9 +111,8 @@ def period_api_load(
     ``years`` limits the load to that many years, ending with this one.
     """
     run = run or Run.trial(spark)
-    responses, day = read_feed(spark, data_dir, "period"), F.col("range_start").cast("date")
-    if endpoints:
-        responses = responses.where(F.col("endpoint").isin(*endpoints))
+    responses = among(read_feed(spark, data_dir, "period"), "endpoint", endpoints)
+    day = F.col("range_start").cast("date")
     if month:
         responses = responses.where(F.trunc(day, "month") == resolve_date(month, run.today).replace(day=1))
     if years:

@@ -12,12 +12,11 @@ from wardlake.functions import json
 from wardlake.functions.dates import iso_instant, local_date
 from wardlake.functions.names import named_values, renamed
 from wardlake.operators.joins import look_up, measured
-from wardlake.operators.rows import latest, with_computed
+from wardlake.operators.rows import among, latest, with_computed
 from wardlake.plans.feeds.routing import stage_by_endpoint
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
-from wardlake.sources.database import TimeWindow
-from wardlake.sources.responses import NEWEST, read_feed, with_document
+from wardlake.sources.responses import NEWEST, covering, read_feed, with_document
 
 HITS = "$.hits.hits"
 TOLERANCE_PERCENT = 5
@@ -102,15 +101,11 @@ def search_hits_load(
     *,
     indexes: Sequence[str] = (),
     since: str | date | None = None,
+    through: str | date | None = None,
 ) -> DataFrame:
     """Append the hits of complete slices to one staging table per index, by request month; log the other slices."""
     run = run or Run.trial(spark)
-    responses = read_feed(spark, data_dir, "search")
-    if indexes:
-        responses = responses.where(F.col("endpoint").isin(*indexes))
-    if since:
-        responses = responses.where(TimeWindow.resolve("range_start", run.now, since=since).condition())
-
+    responses = covering(among(read_feed(spark, data_dir, "search"), "endpoint", indexes), run.today, since, through)
     pages = materialize(counted_pages(responses))
     calls, complete = reconcile(pages), F.col("verdict").isin("ok", "empty")
     chosen = look_up(pages.where("usable"), calls.where(complete), "call_id", "left_semi")

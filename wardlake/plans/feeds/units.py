@@ -12,12 +12,12 @@ from wardlake.clock import HISTORY_START, TRIAL_TIME, resolve_date, resolve_days
 from wardlake.functions import json
 from wardlake.functions.arrays import first_case
 from wardlake.functions.text import or_else
-from wardlake.operators.calendar import each_day, on_days
+from wardlake.operators.calendar import each_day
 from wardlake.operators.ranking import with_position
-from wardlake.operators.rows import total_or, with_computed
+from wardlake.operators.rows import among, total_or, with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
-from wardlake.sinks.tables import ROUTED_FOLDERS
+from wardlake.sinks.tables import ROUTED_FOLDERS, with_route
 from wardlake.sources.raw import read_raw
 from wardlake.sources.responses import answered, read_feed, with_document
 
@@ -53,13 +53,13 @@ def request_log(requests: DataFrame) -> DataFrame:
 
 
 def envelopes(requests: DataFrame) -> DataFrame:
-    """One row per element of each successful answer, as JSON text, with the table that it is routed to."""
+    """One row per element of each successful answer, as JSON text, with the name of the table that it goes to."""
     endpoint, area = F.col("endpoint"), or_else("area")
     prefix = first_case(((endpoint == name, table) for name, table in TABLE_PREFIXES.items()), endpoint)
     elements = json.element_documents(F.col("body"), json.length("document"))
     return with_document(requests).select(
         "response_id",
-        F.concat(prefix, F.lit("_ap"), area).alias("target_table"),
+        F.concat(prefix, F.lit("_ap"), area).alias("table_name"),
         F.concat(F.lit("AP"), area).alias("source_ap"),
         F.col("id_cnes").alias("source_cnes"),
         "target_date",
@@ -120,9 +120,8 @@ def unit_api_load(
     Every request is logged, and the success rates and failures are delivered. By default all endpoints and days count.
     """
     run = run or Run.trial(spark)
-    requests = on_days(read_requests(spark, data_dir), "target_date", resolve_days(days, run.today))
-    if endpoints:
-        requests = requests.where(F.col("endpoint").isin(*endpoints))
+    requests = among(read_requests(spark, data_dir), "target_date", resolve_days(days, run.today))
+    requests = among(requests, "endpoint", endpoints)
 
     def account_for_requests() -> None:
         log = run.append(run.table("logs", "unit_requests"), request_log(requests))
@@ -132,12 +131,11 @@ def unit_api_load(
             lambda: run.deliver("unit_request_failures", failed_requests(log)),
         )
 
-    table = run.table("units", "envelopes", ROUTED_FOLDERS)
-    stored, _ = concurrently(spark, lambda: run.append(table, envelopes(requests)), account_for_requests)
+    table, routed = run.table("units", "envelopes", ROUTED_FOLDERS), with_route(envelopes(requests), "table_name")
+    stored, _ = concurrently(spark, lambda: run.append(table, routed), account_for_requests)
+    name = F.col("table_name").alias("target_table")
     fields = json.scalars(json.parse(F.col("data"), keep_digits=True)).alias("fields")
-    return stored.select(
-        "response_id", "position", "target_table", "source_ap", "source_cnes", "target_date", fields, "data"
-    )
+    return stored.select("response_id", "position", name, "source_ap", "source_cnes", "target_date", fields, "data")
 
 
 def unit_extraction_rates(spark: SparkSession, data_dir: str) -> DataFrame:

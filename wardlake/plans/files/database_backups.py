@@ -47,10 +47,8 @@ def restore_plan(spark: SparkSession, data_dir: str, run: Run | None = None) ->
     )
 
     def log_plan() -> DataFrame:
-        plan = with_position(newest, ["backup_type"], ["file_path"]).withColumn(
-            "position", F.col("position").cast("int")
-        )
-        return run.append(run.table("logs", "restore_plan"), plan)
+        plan = with_position(newest, ["backup_type"], ["file_path"])
+        return run.append(run.table("logs", "restore_plan"), plan.withColumn("position", F.col("position").cast("int")))
 
     invalid = backups.where(~valid).select("file_path", "backup_type")
     plan, _ = concurrently(spark, log_plan, lambda: run.log("restore_invalid_names", invalid))
@@ -61,12 +59,11 @@ def retention_decisions(listing: DataFrame, now: datetime, keep_days: int) -> Da
     """For each daily dump: whether it has expired, and the weekly copy that a Monday's dump should have."""
     path = F.col("file_path")
     weekly_name = F.regexp_replace(paths.file_name(path), "^daily", "weekly")
+    on_monday = F.weekday(local_date("modified_at")) == 0
     daily = listing.where(path.startswith(DAILY_FOLDER)).select(
         path,
         (F.unix_micros(instant(now)) - F.unix_micros("modified_at") > keep_days * 86_400 * 10**6).alias("expired"),
-        F.when(
-            F.weekday(local_date("modified_at")) == 0, F.concat(F.lit(WEEKLY_FOLDER), weekly_name)
-        ).alias("weekly_path"),
+        F.when(on_monday, F.concat(F.lit(WEEKLY_FOLDER), weekly_name)).alias("weekly_path"),
     )
     weekly = listing.where(path.startswith(WEEKLY_FOLDER)).select(path.alias("copy"))
     # Dumps of other weekdays look for their own path, which is no weekly one, instead of piling up under null.

@@ -72,5 +72,5 @@ def drive_files_migrate(
         "sha256",
         error.alias("error_message"),
     )
-    run.log("drive_migration", outcomes)
+    run.log("drive_migration", outcomes, problem=F.col("status") == "failed")
     return outcomes.drop("error_message")

@@ -7,6 +7,7 @@ scratch space, because a gzip stream cannot be split, and are then read by byte
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,12 @@ from wardlake.functions import paths
 from wardlake.functions.dates import iso_wall_clock
 from wardlake.functions.text import extract
 from wardlake.operators.joins import measured
-from wardlake.operators.rows import with_computed
+from wardlake.operators.rows import among, with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize, scratch_folder, scratch_path
 from wardlake.sinks.tables import ROUTED_FOLDERS
 from wardlake.sources.archives import spilled_to, tar_members, whole
-from wardlake.sources.files import CONTENT_COLUMNS, landed_files, on_storage
+from wardlake.sources.files import CONTENT_COLUMNS, chosen_files, landed_files, on_storage
 from wardlake.sources.fixed_width import read_fixed_width
 from wardlake.sources.sql_dump import read_sql_dumps
 
@@ -93,17 +94,39 @@ def load_dump_backups(run: Run, files: DataFrame, tables: Sequence[str] = DUMP_T
 
 
 def legacy_records_load(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, tables: Sequence[str] = RECORD_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    archives: str = "*",
+    since: str | date | None = None,
+    tables: Sequence[str] = RECORD_TABLES,
 ) -> DataFrame:
-    """Load the wanted tables of every fixed-width backup as JSON envelopes."""
-    return load_record_backups(run or Run.trial(spark), landed_files(spark, data_dir, "backups/"), tables)
+    """Load the wanted tables of fixed-width backups as JSON envelopes.
+
+    ``archives`` is a pattern for their paths, and ``since`` leaves out those modified earlier.
+    """
+    run = run or Run.trial(spark)
+    files = chosen_files(landed_files(spark, data_dir, "backups/"), archives, since, run.today)
+    return load_record_backups(run, files, tables)
 
 
 def legacy_dump_load(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, tables: Sequence[str] = DUMP_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    archives: str = "*",
+    since: str | date | None = None,
+    tables: Sequence[str] = DUMP_TABLES,
 ) -> DataFrame:
-    """Load the wanted tables of every SQL dump backup as JSON envelopes."""
-    return load_dump_backups(run or Run.trial(spark), landed_files(spark, data_dir, "backups/"), tables)
+    """Load the wanted tables of SQL dump backups as JSON envelopes.
+
+    ``archives`` is a pattern for their paths, and ``since`` leaves out those modified earlier.
+    """
+    run = run or Run.trial(spark)
+    files = chosen_files(landed_files(spark, data_dir, "backups/"), archives, since, run.today)
+    return load_dump_backups(run, files, tables)
 
 
 def newest_backups(listing: DataFrame) -> DataFrame:
@@ -119,16 +142,16 @@ def newest_backups(listing: DataFrame) -> DataFrame:
 
 
 def latest_backups_load(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, folders: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, folders: Sequence[str] = (), skip: Sequence[str] = ()
 ) -> DataFrame:
     """Load each hospital's newest backup of each kind in some monthly folders, or in all; count the rows of each.
 
-    Backups are chosen by name, so the others are never opened.
+    Backups are chosen by name, so the others are never opened. ``skip`` names some to leave out, as ``UNIT-KIND``.
     """
     run = run or Run.trial(spark)
     files = landed_files(spark, data_dir, "backups/")
-    winners = newest_backups(files)
-    winners = measured(winners.where(F.col("folder").isin(*folders)) if folders else winners)
+    skipped = F.concat_ws("-", "cnes", "kind").isin(list(skip))
+    winners = measured(among(newest_backups(files), "folder", folders).where(~skipped))
 
     def chosen(kind: str) -> DataFrame:
         return files.join(winners.join_side.where(F.col("kind") == kind), "file_path", "left_semi")
@@ -147,12 +170,12 @@ def latest_backups_load(
 
 
 def monthly_backups_load(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, folders: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, folders: Sequence[str] = (), skip: Sequence[str] = ()
 ) -> DataFrame:
     """The scheduled form of ``latest_backups_load``: by default this month's folder, or last month's through day 6."""
     run = run or Run.trial(spark)
     month = reporting_month(run.today, GRACE_DAYS)
-    return latest_backups_load(spark, data_dir, run, folders=folders or [f"{month:%Y-%m}"])
+    return latest_backups_load(spark, data_dir, run, folders=folders or [f"{month:%Y-%m}"], skip=skip)
 
 
 def fixed_width_scan(spark: SparkSession, data_dir: str, *, folder: str = "unpacked/") -> DataFrame:
@@ -164,6 +187,17 @@ def fixed_width_scan(spark: SparkSession, data_dir: str, *, folder: str = "unpac
     return read_fixed_width(data.join(layouts.dropna(), "file_path"))
 
 
+def loose_statements(spark: SparkSession, data_dir: str, folder: str, tables: Sequence[str]) -> DataFrame:
+    """The accepted and the rejected statements for some tables in the loose dumps of a folder."""
+    dumps = landed_files(spark, data_dir, folder, rf"[^/]+/\Q{DUMP_MEMBER}\E")
+    with scratch_folder(spark, "dumps") as scratch:
+        return materialize(read_sql_dumps(on_storage(dumps, scratch), tables))
+
+
+def _rejected(statements: DataFrame) -> DataFrame:
+    return statements.dropna(subset="problem").drop("fields")
+
+
 def sql_dump_scan(
     spark: SparkSession,
     data_dir: str,
@@ -174,9 +208,13 @@ def sql_dump_scan(
 ) -> DataFrame:
     """Read the rows of chosen tables from loose SQL dumps, by byte range, and set rejected statements aside."""
     run = run or Run.trial(spark)
-    dumps = landed_files(spark, data_dir, folder, rf"[^/]+/\Q{DUMP_MEMBER}\E")
-    with scratch_folder(spark, "dumps") as scratch:
-        statements = materialize(read_sql_dumps(on_storage(dumps, scratch), tables))
-    rejected = F.col("problem").isNotNull()
-    run.log("dump_rejected_statements", statements.where(rejected).drop("fields"))
-    return statements.where(~rejected).select("file_path", "source_table", "fields")
+    statements = loose_statements(spark, data_dir, folder, tables)
+    run.log("dump_rejected_statements", _rejected(statements))
+    return statements.where(F.col("problem").isNull()).select("file_path", "source_table", "fields")
+
+
+def dump_rejected_statements(
+    spark: SparkSession, data_dir: str, *, folder: str = "unpacked/", tables: Sequence[str] = DUMP_TABLES
+) -> DataFrame:
+    """List the statements for chosen tables that a scan of the loose dumps would reject, each with the reason."""
+    return _rejected(loose_statements(spark, data_dir, folder, tables))

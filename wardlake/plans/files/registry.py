@@ -13,10 +13,10 @@ from wardlake.functions.dates import month_in_stem
 from wardlake.functions.names import Names, made_distinct, named_values, renamed, safe_names
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
-from wardlake.sinks.tables import DAY, ROUTED_FOLDERS, Mode
+from wardlake.sinks.tables import DAY, ROUTE, ROUTED_FOLDERS, Mode, with_route
 from wardlake.sources.archives import in_pieces, zip_members
 from wardlake.sources.delimited import COMMA, csv_rows
-from wardlake.sources.files import landed_files, matches_glob
+from wardlake.sources.files import chosen_files, landed_files
 
 
 def _envelope_names(raw: list[str]) -> Names:
@@ -32,13 +32,15 @@ def member_envelopes(members: DataFrame, month: Column) -> DataFrame:
     """One JSON text per row of the archives' CSV members, with the table that it belongs to and its month."""
     table = renamed(F.array(paths.stem("member_name")), safe_names)[0]
     tables = members.select(
-        "file_path", "member_name", table.alias("target_table"), month.alias(DAY), "rows_before", "payload"
+        "file_path", "member_name", table.alias("table_name"), month.alias(DAY), "rows_before", "payload"
     )
-    return csv_rows(tables, COMMA, rename=lambda header: renamed(header, _envelope_names)).select(
+    rows = csv_rows(with_route(tables, "table_name"), COMMA, rename=lambda header: renamed(header, _envelope_names))
+    return rows.select(
         "file_path",
         "member_name",
         "row_no",
-        "target_table",
+        "table_name",
+        ROUTE,
         DAY,
         F.to_json(named_values(F.col("header"), F.col("cells"))).alias("json"),
     )
@@ -50,16 +52,18 @@ def registry_export_load(
     run: Run | None = None,
     *,
     archives: str = "*",
+    since: str | date | None = None,
     reference_date: str | None = None,
 ) -> DataFrame:
     """Append every CSV row of the registry's archives as a JSON envelope to its table, by reference month.
 
-    ``archives`` is a pattern for their paths. ``reference_date`` (``yyyy[-MM[-dd]]``) overrides the month in their
-    names. Unreadable archives are logged. Return the stored envelopes, parsed.
+    ``archives`` is a pattern for their paths, and ``since`` leaves out those modified earlier. ``reference_date``
+    (``yyyy[-MM[-dd]]``) overrides the month in their names. Unreadable archives are logged. Return the stored
+    envelopes, parsed.
     """
     run = run or Run.trial(spark)
     landed = landed_files(spark, data_dir, "registry/", r"(?i).*\.zip")
-    chosen = landed.where(matches_glob(F.col("file_path"), archives))
+    chosen = chosen_files(landed, archives, since, run.today)
     members = materialize(zip_members(chosen, ".csv", in_pieces(COMMA.pieces)))
     unreadable = F.col("error").isNotNull()
     month = F.lit(complete_date(reference_date)) if reference_date else export_month("file_path", run.today)
@@ -77,7 +81,7 @@ def registry_export_load(
             "file_path",
             "member_name",
             F.col("row_no").cast("long"),
-            "target_table",
+            F.col("table_name").alias("target_table"),
             F.col(DAY).cast("date"),
             F.from_json("json", "map<string,string>").alias("fields"),
         )

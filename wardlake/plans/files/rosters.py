@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from wardlake.operators.widen import widen
 from wardlake.run import Run
 from wardlake.session import materialize
 from wardlake.sources.delimited import SEMICOLON, csv_rows
-from wardlake.sources.files import landed_files
+from wardlake.sources.files import chosen_files, landed_files
 
 MAIN_COLUMNS = ("cod_escala", "cnes_executante", "nome_profissional", "vagas_1a_vez", "situacao", "observacao")
 
@@ -36,10 +37,15 @@ def distinct_roster_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def roster_export_load(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Append roster exports to one staging table that has every file's columns, matched by name, without repeats."""
+def roster_export_load(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, files: str = "*", since: str | date | None = None
+) -> DataFrame:
+    """Append roster exports to one staging table that has every file's columns, matched by name, without repeats.
+
+    ``files`` is a pattern for their paths, and ``since`` leaves out those modified earlier.
+    """
     run = run or Run.trial(spark)
-    rows = materialize(distinct_roster_rows(roster_files(spark, data_dir)))
+    rows = materialize(distinct_roster_rows(chosen_files(roster_files(spark, data_dir), files, since, run.today)))
     run.land(run.table("rosters", "escala"), widen(rows))
     return rows.select(
         "file_path",

@@ -12,7 +12,7 @@ from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.files import write_lines
 from wardlake.sources.delimited import COMMA, SEMICOLON, csv_rows
-from wardlake.sources.files import file_content, landed_files
+from wardlake.sources.files import file_content, landed_files, matches_glob
 
 _NAME = r"(?!\.\.?(?:/|\.csv\z))[^/]+"
 
@@ -34,9 +34,8 @@ def checked_sheets(files: DataFrame) -> DataFrame:
         .when(F.size(F.array_distinct(names)) < F.size(names), "clashing column names")
     )
     headers = files.select("file_path", "book", "sheet", COMMA.header(F.col("payload")).alias("header"))
-    return (
-        with_computed(headers, names=renamed("header", lower_safe_names)).withColumn("refusal", refusal).drop("header")
-    )
+    named = with_computed(headers, names=renamed("header", lower_safe_names))
+    return named.withColumn("refusal", refusal).drop("header")
 
 
 def table_lines(files: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -56,13 +55,14 @@ def stored_rows(sheets: DataFrame, root: str) -> DataFrame:
     return csv_rows(tables, SEMICOLON).select("book", "sheet", "row_no", fields.alias("fields"))
 
 
-def sheets_load(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+def sheets_load(spark: SparkSession, data_dir: str, run: Run | None = None, *, pattern: str = "*") -> DataFrame:
     """Replace each sheet's own table, a ``;`` CSV with clean names, and return the rows as they are stored.
 
-    Refused sheets are logged and their old tables stay.
+    ``pattern`` chooses sheets by ``BOOK/SHEET``. Refused sheets are logged and their old tables stay.
     """
     run = run or Run.trial(spark)
-    files, root = sheet_files(spark, data_dir), run.path("sheets")
+    files = sheet_files(spark, data_dir).where(matches_glob(F.col("file_path"), f"sheets/{pattern}.csv"))
+    root = run.path("sheets")
     sheets, refused = materialize(checked_sheets(files)), F.col("refusal").isNotNull()
     accepted = sheets.where(~refused).withColumn("target_path", F.concat_ws("/", "book", "sheet", F.lit("data.csv")))
     concurrently(

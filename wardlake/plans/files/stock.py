@@ -26,7 +26,7 @@ from wardlake.sources.files import landed_files
 
 DIALECT = Dialect(";", backslash_escapes=True)
 FILE_NAME = r"([^/]+)/([^/]+)_(\d{4}-\d\d-\d\d)\.csv"
-POSITION = "posicao"
+POSITION, MOVEMENTS = "posicao", ("pedidos", "recebimento")
 
 # Each profile's numeric columns, and those among them that may be empty.
 MEASURES = {
@@ -51,13 +51,13 @@ def _is_kept() -> Column:
 
 
 def _invalid_measure(profiles: Sequence[str]) -> Column:
-    """The name of a row's first measure that is not a valid number, or null."""
+    """The alphabetically first of a row's measures that is not a valid number, or null."""
 
     def invalid(profile: str, name: str) -> Column:
         pattern = rf"^(?:{DECIMAL}){'?' if name in OPTIONAL[profile] else ''}\z"
         return (F.col("profile") == profile) & ~or_else(cell(name)).rlike(pattern)
 
-    return first_case((invalid(profile, name), name) for profile in profiles for name in MEASURES[profile])
+    return first_case((invalid(profile, name), name) for profile in profiles for name in sorted(MEASURES[profile]))
 
 
 def file_summaries(files: DataFrame, *more: Column) -> DataFrame:
@@ -83,8 +83,9 @@ def file_summaries(files: DataFrame, *more: Column) -> DataFrame:
 
 
 def checked_files(files: DataFrame, profiles: Sequence[str]) -> DataFrame:
-    """Each file with the reason for its ``rejection``, which is null if it can be loaded."""
-    summaries = file_summaries(files, F.min(F.when(_is_kept(), _invalid_measure(profiles))).alias("invalid"))
+    """Each file of some profiles with the reason for its ``rejection``, which is null if it can be loaded."""
+    invalid = F.min(F.when(_is_kept(), _invalid_measure(profiles)))
+    summaries = file_summaries(files.where(F.col("profile").isin(*profiles)), invalid.alias("invalid"))
     rejection = (
         F.when(F.col("verdict") == "empty", "no rows")
         .when(F.col("verdict") == "stale", "not updated on the date in its name")
@@ -125,25 +126,25 @@ def staged_columns(profile: str) -> list[str]:
     return [*_conformed_columns(profile), "loaded_at", "load_id"]
 
 
-def _replace_depots(run: Run, profile: str, rows: DataFrame) -> None:
-    """Replace the staged snapshot of each depot that has rows, keeping those of all other depots."""
+def _replace_depots(run: Run, profile: str, depots: DataFrame, rows: DataFrame) -> None:
+    """Make some rows the staged snapshots of some depots, keeping those of all other depots."""
     table = stock_table(run, profile)
     staged = as_text(with_day_folders(run.stamp(rows), F.col("snapshot_date")))
     if table.exists():
-        others = table.read_text(staged.columns).join(rows.select("depot").distinct(), "depot", "left_anti")
+        others = table.read_text(staged.columns).join(depots, "depot", "left_anti")
         staged = staged.unionByName(materialize(others))
     table.write(staged, Mode.REPLACE)
 
 
 def load_snapshots(run: Run, files: DataFrame, profiles: Sequence[str]) -> list[DataFrame]:
     """Stage each depot's newest good export of some profiles, log the rejected files, and return the rows."""
-    files = files.where(F.col("profile").isin(*profiles))
     checked, rejected = materialize(checked_files(files, profiles)), F.col("rejection").isNotNull()
-    newest = measured(latest(checked.where(~rejected), ["depot", "profile"], ["snapshot_date"]).select("file_path"))
+    newest = measured(latest(checked.where(~rejected), ["depot", "profile"], ["snapshot_date"]))
 
     def load(profile: str) -> DataFrame:
-        rows = materialize(conformed_rows(files.join(newest.join_side, "file_path", "left_semi"), profile))
-        _replace_depots(run, profile, rows)
+        chosen = newest.join_side.where(F.col("profile") == profile)
+        rows = materialize(conformed_rows(files.join(chosen, "file_path", "left_semi"), profile))
+        _replace_depots(run, profile, chosen, rows)
         return rows
 
     loads = (functools.partial(load, profile) for profile in profiles)
@@ -157,9 +158,10 @@ def stock_position_load(spark: SparkSession, data_dir: str, run: Run | None = No
     return rows.drop("data_atualizacao", "other_fields")
 
 
-def stock_movements_load(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+def stock_movements_load(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, profiles: Sequence[str] = MOVEMENTS
+) -> DataFrame:
     """Replace each depot's staged orders and receipts with its newest valid exports; return one row per measure."""
-    profiles = [profile for profile in MEASURES if profile != POSITION]
     loaded = load_snapshots(run or Run.trial(spark), stock_files(spark, data_dir), profiles)
     return union_all(
         rows.unpivot(["depot", "row_no", "snapshot_date", "sku"], MEASURES[profile], "measure", "amount").select(
@@ -173,3 +175,8 @@ def stock_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every stock export whether it is current, stale or empty, or mixes update dates."""
     summaries = file_summaries(stock_files(spark, data_dir))
     return summaries.select("file_path", "row_count", "first_date", "min_date", "max_date", "verdict")
+
+
+def stock_file_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stock exports that the loads would refuse, each with the reason, so that their depots can be told."""
+    return checked_files(stock_files(spark, data_dir), list(MEASURES)).dropna(subset="rejection")

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.clock import resolve_days
-from wardlake.operators.calendar import listed_days, on_days
+from wardlake.operators.calendar import listed_days
 from wardlake.operators.joins import look_up, measured
+from wardlake.operators.rows import among
 from wardlake.plans.gazette.articles import article_pages, is_html, paragraphs, sections
 from wardlake.plans.gazette.index import day_editions, edition_articles, with_index_status
 from wardlake.plans.gazette.ledger import CITY, record_outcomes
@@ -25,7 +26,7 @@ def day_contents(pages: DataFrame, days: Sequence[date] = ()) -> DataFrame:
 
     Ids are null where a day has no edition or an edition no article. With days given, only their indexes are parsed.
     """
-    editions = on_days(day_editions(pages), "do_data", days)
+    editions = among(day_editions(pages), "do_data", days)
     articles = edition_articles(pages, only=editions.select("do_id") if days else None)
     if days:
         editions = editions.unionByName(listed_days(pages.sparkSession, days, "do_data"), allowMissingColumns=True)
@@ -74,5 +75,5 @@ def city_gazette_load(
     rows = joined.select("do_data", "do_id", "materia_id", "secao", "titulo", *bodies.columns[1:])
     table = run.table("gazette", "city")
     run.land(table, rows)
-    record_outcomes(run, outcomes.rows, "do_data", CITY, F.col("success"))
+    record_outcomes(run, outcomes.rows, "do_data", CITY)
     return run.landed(table, rows.columns).select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))

@@ -6,16 +6,17 @@ then leads to the case's list of documents, which says whether they are open to
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import markup
 from wardlake.functions.arrays import first_where, let
+from wardlake.functions.ids import case_number
 from wardlake.functions.text import clean_text, extract, trim
 from wardlake.operators.joins import look_up
-from wardlake.operators.rows import latest, union_all, with_computed
+from wardlake.operators.rows import latest, literal_rows, union_all, with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.tables import Table
@@ -191,6 +192,14 @@ def court_case_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_parties(fetched.withColumn("elements", _case_elements("body"))).select("page_kind", "page_key", *ROLES)
 
 
-def court_cases_load(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Stage one row per decided case, with its header fields, latest decision, parties and vote link."""
-    return stage_cases(run or Run.trial(spark), read_raw(spark, data_dir, "portal_pages"))
+def court_cases_load(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, cases: Sequence[str] = ()
+) -> DataFrame:
+    """Stage one row per decided case, with its header fields, latest decision, parties and vote link.
+
+    ``cases`` limits the load to some case numbers, such as ``40/100420/2019``.
+    """
+    wanted = None
+    if cases:
+        wanted = literal_rows(spark, zip(cases), "number string").select(case_number("number").alias("processo_id"))
+    return stage_cases(run or Run.trial(spark), read_raw(spark, data_dir, "portal_pages"), wanted)

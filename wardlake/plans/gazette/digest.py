@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from wardlake.clock import resolve_days
 from wardlake.functions.arrays import first_case
 from wardlake.functions.text import escape_html
-from wardlake.operators.calendar import listed_days, on_days
+from wardlake.operators.calendar import listed_days
 from wardlake.operators.ranking import with_position
+from wardlake.operators.rows import among
 from wardlake.plans.gazette.court import stage_cases, staged_cases
 from wardlake.plans.gazette.entries import SOURCES, cited_numbers, excerpt, kept_entries, with_vote_links
 from wardlake.plans.gazette.ledger import CITY, FAMILIES, FEDERAL, family_outcomes
@@ -38,7 +39,7 @@ def digest_days(entries: DataFrame, ledger: DataFrame, days: Sequence[date] = ()
     known = listed_days(entries.sparkSession, days, "data_publicacao") if days else editions
     failed = first_case((~F.col(f"{family}.ok"), family) for family in FAMILIES)
     return (
-        family_outcomes(on_days(ledger, "data_publicacao", days), known)
+        family_outcomes(among(ledger, "data_publicacao", days), known)
         .join(editions, "data_publicacao", "left")
         .withColumns({"edition": F.zeroifnull("edition"), "failed_family": failed})
     )
@@ -99,7 +100,7 @@ def publish_digest(
 
     The cited cases are extracted from ``pages`` and staged. Without pages, those staged earlier today are used.
     """
-    entries = on_days(entries, "data_publicacao", days)
+    entries = among(entries, "data_publicacao", days)
     day_status, cases = concurrently(
         run.spark,
         lambda: materialize(digest_days(entries, ledger, days)),

@@ -12,8 +12,8 @@ from wardlake.clock import resolve_days
 from wardlake.functions import markup
 from wardlake.functions.arrays import first_where
 from wardlake.functions.dates import iso_date
-from wardlake.operators.calendar import listed_days, on_days
-from wardlake.operators.rows import spread, with_computed
+from wardlake.operators.calendar import listed_days
+from wardlake.operators.rows import among, spread, union_all, with_computed
 from wardlake.plans.gazette.ledger import record_outcomes
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
@@ -80,6 +80,36 @@ def acts(members: DataFrame) -> DataFrame:
     )
 
 
+def day_archives(spark: SparkSession, data_dir: str, days: Sequence[date], sections: Sequence[str]) -> DataFrame:
+    archives = among(landed_files(spark, data_dir, "federal/", f"[^/]+{FILE_NAME}"), archive_day(), days)
+    return archives.where(F.regexp_extract("file_path", FILE_NAME, 2).isin(*sections))
+
+
+def archive_acts(archives: DataFrame) -> DataFrame:
+    """The ``acts`` of some archives. One task inflates an archive, and all share the parsing of its members."""
+    return acts(spread(zip_members(archives, ".xml"), "file_path", "member_name"))
+
+
+def day_outcomes(archives: DataFrame, parsed: DataFrame, days: Sequence[date] = ()) -> DataFrame:
+    """Each day that has an archive or was asked for, with its acts and what was bad. Any act makes it a success."""
+    bad, in_archive = F.col("problem").isNotNull(), F.col("member_name").isNotNull()
+    kind = F.when(~bad, "acts").when(in_archive, "bad_acts").otherwise("bad_archives")
+    found = [
+        archives.select(archive_day().alias("day"), F.lit("archives").alias("kind")),
+        parsed.select(archive_day().alias("day"), kind.alias("kind")),
+        listed_days(archives.sparkSession, days),
+    ]
+    kinds = ("archives", "bad_archives", "acts", "bad_acts")
+    counts = union_all(found).groupBy("day").agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
+    return counts.dropna(subset="day").withColumn("success", F.col("acts") > 0)
+
+
+def federal_day_outcomes(spark: SparkSession, data_dir: str, *, sections: Sequence[str] = SECTIONS) -> DataFrame:
+    """Decide for each day whether the federal gazette can be loaded, and count its bad archives and acts."""
+    archives = day_archives(spark, data_dir, (), sections)
+    return day_outcomes(archives, archive_acts(archives))
+
+
 def federal_gazette_load(
     spark: SparkSession,
     data_dir: str,
@@ -91,26 +121,15 @@ def federal_gazette_load(
     """Stage one row per official act, log bad archives and acts, record each day's outcome, and return the acts."""
     run = run or Run.trial(spark)
     days = resolve_days(days, run.today)
-    archives = landed_files(spark, data_dir, "federal/", f"[^/]+{FILE_NAME}")
-    archives = on_days(archives, archive_day(), days).where(F.regexp_extract("file_path", FILE_NAME, 2).isin(*sections))
-    members = spread(zip_members(archives, ".xml"), "file_path", "member_name")
-    parsed, good = materialize(acts(members)), F.col("problem").isNull()
+    archives = day_archives(spark, data_dir, days, sections)
+    parsed, good = materialize(archive_acts(archives)), F.col("problem").isNull()
     loaded = parsed.where(good).drop("problem")
 
     def publish() -> None:
         run.land(run.table("gazette", "federal"), loaded)
-        tried = listed_days(spark, days) if days else archives.select(archive_day().alias("day"))
-        found = loaded.select(archive_day().alias("day"), "id")
-        outcomes = (
-            tried.unionByName(found, allowMissingColumns=True)
-            .dropna(subset="day")
-            .groupBy("day")
-            .agg(F.count("id").alias("acts"))
-        )
-        record_outcomes(run, outcomes, "day", LEDGER_TYPE, F.col("acts") > 0)
+        record_outcomes(run, day_outcomes(archives, parsed, days), "day", LEDGER_TYPE)
 
     problems = parsed.where(~good).select("file_path", "member_name", "problem")
     concurrently(spark, publish, lambda: run.log("federal_gazette_problems", problems))
-    return loaded.select(
-        "file_path", "member_name", *ATTRIBUTES, "title", "text_title", "act_text", "signatures", "roles"
-    )
+    texts = ("title", "text_title", "act_text", "signatures", "roles")
+    return loaded.select("file_path", "member_name", *ATTRIBUTES, *texts)

@@ -53,13 +53,14 @@ def city_candidates(paragraphs: DataFrame) -> DataFrame:
 
 def federal_candidates(acts: DataFrame) -> DataFrame:
     """One candidate entry per distinct federal act."""
-    return acts.select(
+    candidates = acts.select(
         archive_day().alias("data_publicacao"),
         F.concat(F.lit(f"{SOURCES[FEDERAL]} - "), "section").alias("fonte"),
         F.coalesce(blank_to_null("act_text"), "title").alias("content_email"),
         F.col("url").alias("link"),
         F.col("agency").alias("issuer"),
-    ).dropna(subset="data_publicacao").distinct()
+    )
+    return candidates.dropna(subset="data_publicacao").distinct()
 
 
 def is_relevant(subjects: Sequence[str]) -> Column:

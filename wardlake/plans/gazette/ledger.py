@@ -16,12 +16,12 @@ FEDERAL, CITY = FAMILIES = ("dou", "dorj")
 LEDGER = ("gazette", "status_ledger")
 
 
-def record_outcomes(run: Run, days: DataFrame, day: str, gazette_type: str, success: Column) -> None:
-    """Append one row per day. Call it after the data is written, so that a success never precedes its rows.
+def record_outcomes(run: Run, days: DataFrame, day: str, gazette_type: str) -> None:
+    """Append each day's ``success``. Call it after the data is written, so that a success never precedes its rows.
 
     Each type writes only inside its own folder of the ledger, so both gazettes can be loaded at the same time.
     """
-    rows = days.select(day, success, wall_clock(run.now)).toDF("data_publicacao", "extracao_sucesso", "updated_at")
+    rows = days.select(day, "success", wall_clock(run.now)).toDF("data_publicacao", "extracao_sucesso", "updated_at")
     Table(run.spark, run.path(*LEDGER, f"tipo_diario={gazette_type}"), folders=()).write(rows, Mode.APPEND)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from wardlake.clock import TRIAL_TIME
 from wardlake.functions import json
 from wardlake.functions.dates import iso_instant, to_local
 from wardlake.operators.graphs import nearest_origins
-from wardlake.operators.rows import latest
+from wardlake.operators.rows import among, latest
 from wardlake.run import Run
 from wardlake.session import materialize
 from wardlake.sources.responses import NEWEST, answered, read_feed, with_document
@@ -24,7 +25,8 @@ def _names(path: str) -> Column:
 def catalog_tables(responses: DataFrame, today: date) -> DataFrame:
     """Each table's newest catalog entry: ``last_updated``, whether that is today, its ``consumers`` and ``sources``."""
     updated = F.coalesce(json.text_or_json("document", "$.modified"), json.text("document", "$.created"))
-    entries = with_document(responses.where(answered())).where(json.is_object("document")).select(
+    readable = with_document(responses.where(answered())).where(json.is_object("document"))
+    entries = readable.select(
         F.col("endpoint").alias("table_id"),
         *NEWEST,
         to_local(iso_instant(updated)).alias("last_updated"),
@@ -45,10 +47,12 @@ def affected_consumers(tables: DataFrame) -> DataFrame:
     )
 
 
-def table_freshness_report(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+def table_freshness_report(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, table_ids: Sequence[str] = ()
+) -> DataFrame:
     """Say of every warehouse table whether it was updated today; deliver the affected consumers or an all-clear."""
     run = run or Run.trial(spark)
-    tables = materialize(catalog_tables(read_feed(spark, data_dir, "catalog"), run.today))
+    tables = materialize(catalog_tables(among(read_feed(spark, data_dir, "catalog"), "endpoint", table_ids), run.today))
     stale = F.count_if(~F.col("fresh"))
     headline = tables.agg(
         F.when(stale == 0, "all clear").otherwise("stale tables").alias("notice"), stale.alias("stale_tables")

@@ -125,12 +125,16 @@ def check_counts(counts: DataFrame, users: DataFrame, checks: range) -> DataFram
     )
 
 
-def check_alerts(counts: DataFrame, checks: range) -> DataFrame:
-    """The alerts of each check, from counts per ``slot``, type and status. Silence is found against the schedule."""
+def check_alerts(counts: DataFrame, checks: range, development: bool = False) -> DataFrame:
+    """The alerts of each check, from counts per ``slot``, type and status. Silence is found against the schedule.
+
+    In the app's ``development`` environment, development logins are normal.
+    """
     kind, status = F.col("tipo_evento"), F.col("resultado")
     seen = _by_check(counts, checks)
+    development_login = starts_with_any(kind, ACCESS_TYPES) & kind.contains("desenvolvimento")
     rules = F.array(
-        F.when(starts_with_any(kind, ACCESS_TYPES) & kind.contains("desenvolvimento"), "dev_login"),
+        F.when(development_login & F.lit(not development), "dev_login"),
         F.when((status == "500") & ~kind.startswith("("), "http_500"),
     )
     raised = (
@@ -162,17 +166,17 @@ def usage_report(
     check_at: datetime | None = None,
     after: datetime | None = None,
     through: datetime | None = None,
+    development: bool = False,
 ) -> DataFrame:
     """Deliver the counts and alerts of one check, or of all in a range (by default all so far); return the counts."""
     run = run or Run.trial(spark)
     events, checks = read_raw(spark, data_dir, "usage_events"), _chosen_checks(check_at, after, through or run.now)
     counts = materialize(count_by_page(_events_for(events, checks, SLOTS_PER_WEEK), "slot"))
+    compared = check_counts(counts, check_users(events, checks), checks)
     report, _ = concurrently(
         spark,
-        lambda: run.append(
-            run.table("reports", "usage_counts"), check_counts(counts, check_users(events, checks), checks)
-        ),
-        lambda: run.deliver("usage_alerts", check_alerts(counts, checks)),
+        lambda: run.append(run.table("reports", "usage_counts"), compared),
+        lambda: run.deliver("usage_alerts", check_alerts(counts, checks, development)),
     )
     return report
 
@@ -183,9 +187,11 @@ def usage_alerts(
     *,
     check_at: datetime | None = None,
     after: datetime | None = None,
+    development: bool = False,
     now: datetime = TRIAL_TIME,
 ) -> DataFrame:
     """Alerts for development logins, server errors, and intervals in which nobody consulted a record."""
     checks = _chosen_checks(check_at, after, now)
     recent = _events_for(read_raw(spark, data_dir, "usage_events"), checks, 2)
-    return check_alerts(recent.groupBy("slot", "tipo_evento", "resultado").agg(F.count("*").alias("events")), checks)
+    counts = recent.groupBy("slot", "tipo_evento", "resultado").agg(F.count("*").alias("events"))
+    return check_alerts(counts, checks, development)

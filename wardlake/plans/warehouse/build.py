@@ -7,16 +7,16 @@ import graphlib
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.operators.rows import literal_rows
 from wardlake.plans.feeds.lab import lab_results_load
 from wardlake.plans.files.stock import POSITION, staged_columns, stock_position_load, stock_table
 from wardlake.plans.warehouse.models import MODELS, Model
 from wardlake.run import Run
-from wardlake.session import concurrently
+from wardlake.session import SPARK_ERRORS, concurrently, error_summary
+from wardlake.sinks.tables import Table
 from wardlake.sources.raw import read_raw
 
 
@@ -32,7 +32,11 @@ class Result(NamedTuple):
     message: str | None = None
 
 
-RESULT_TYPES = ("int", "string", "string", "string", "string", "bigint", "string")
+RESULT_COLUMNS = """
+    stage int, model_name string, owner_team string, test_name string, result_status string, row_count bigint,
+    message string"""
+# The statuses after which nothing may be built on a model.
+BLOCKING = ("fail", "error", "skipped")
 
 
 def staged_inputs(run: Run) -> dict[str, DataFrame]:
@@ -48,6 +52,10 @@ def staged_inputs(run: Run) -> dict[str, DataFrame]:
     }
 
 
+def curated_table(run: Run, model: Model) -> Table:
+    return run.table("curated", model.name, folders=())
+
+
 def violations(rows: DataFrame, model: Model) -> dict[str, int]:
     """A table's ``rows`` and, in the same pass, the rows that break each of its tests."""
     broken = {name: ~F.expr(rule) for name, rule in model.rules.items()}
@@ -61,48 +69,72 @@ def violations(rows: DataFrame, model: Model) -> dict[str, int]:
     return totals.first().asDict()
 
 
-def build_models(run: Run, inputs: Mapping[str, DataFrame], models: Sequence[Model] = MODELS) -> list[Result]:
+def _build(run: Run, stage: int, model: Model, tables: Mapping[str, DataFrame], test_only: bool) -> list[Result]:
+    result = functools.partial(Result, stage, model.name, model.owner)
+    if missing := [name for name in model.inputs if name not in tables and not test_only]:
+        return [result(None, "skipped", message=f"needs {', '.join(missing)}")]
+    table = curated_table(run, model)
+    try:
+        if not test_only:
+            model.build(*(tables[name] for name in model.inputs)).write.parquet(table.path, mode="overwrite")
+        counts = violations(run.spark.read.parquet(table.path), model)
+    except SPARK_ERRORS as error:
+        return [result(None, "error", message=error_summary(error))]
+    outcomes = [result(None, "success", counts.pop("rows"))]
+    for test, count in counts.items():
+        status_if_broken = "warn" if test in model.rules else "fail"
+        outcomes.append(result(test, status_if_broken if count else "pass", count))
+    return outcomes
+
+
+def build_models(
+    run: Run, inputs: Mapping[str, DataFrame], models: Sequence[Model] = MODELS, test_only: bool = False
+) -> list[Result]:
     """Replace each model's table under ``curated/`` and test it. Independent models are built together."""
     by_name, tables, results = {model.name: model for model in models}, dict(inputs), []
-
-    def build(stage: int, model: Model) -> list[Result]:
-        result = functools.partial(Result, stage, model.name, model.owner)
-        if missing := [name for name in model.inputs if name not in tables]:
-            return [result(None, "skipped", message=f"needs {', '.join(missing)}")]
-        try:
-            rows, path = model.build(*(tables[name] for name in model.inputs)), run.path("curated", model.name)
-            rows.write.parquet(path, mode="overwrite")
-            stored = run.spark.read.schema(rows.schema).parquet(path)
-            counts = violations(stored, model)
-        except (PySparkException, Py4JJavaError) as error:
-            return [result(None, "error", message=str(error).partition("\n\tat ")[0])]
-        outcomes = [result(None, "success", counts.pop("rows"))]
-        for test, count in counts.items():
-            outcomes.append(result(test, "pass" if count == 0 else "warn" if test in model.rules else "fail", count))
-        if all(outcome.result_status != "fail" for outcome in outcomes):
-            tables[model.name] = stored
-        return outcomes
-
+    needed = {name for model in models for name in model.inputs}
     order = graphlib.TopologicalSorter({model.name: set(model.inputs) & set(by_name) for model in models})
     order.prepare()
-    for stage, ready in enumerate(iter(order.get_ready, ()), start=1):
-        for outcomes in concurrently(
-            run.spark, *(functools.partial(build, stage, by_name[name]) for name in sorted(ready))
-        ):
+    for stage, names in enumerate(iter(order.get_ready, ()), start=1):
+        ready = [by_name[name] for name in sorted(names)]
+        builds = (functools.partial(_build, run, stage, model, tables, test_only) for model in ready)
+        for model, outcomes in zip(ready, concurrently(run.spark, *builds)):
             results += outcomes
-        order.done(*ready)
+            if model.name in needed and not any(outcome.result_status in BLOCKING for outcome in outcomes):
+                tables[model.name] = run.spark.read.parquet(curated_table(run, model).path)
+        order.done(*names)
     return results
 
 
+def chosen_models(select: Sequence[str], exclude: Sequence[str]) -> list[Model]:
+    """The models that are named, or whose owner is, or else all of them; without the excluded ones."""
+    labels = [{model.name, model.owner} for model in MODELS]
+    if unknown := {*select, *exclude}.difference(*labels):
+        raise ValueError(f"There is no model or owner named {', '.join(sorted(unknown))}")
+    return [
+        model
+        for model, own in zip(MODELS, labels)
+        if (not select or own.intersection(select)) and own.isdisjoint(exclude)
+    ]
+
+
 def warehouse_models_build(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, reuse_staging: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    select: Sequence[str] = (),
+    exclude: Sequence[str] = (),
+    reuse_staging: bool = False,
+    test_only: bool = False,
 ) -> DataFrame:
     """Stage visits, laboratory batches and stock, then build and test the curated models; log and return each result.
 
-    With ``reuse_staging``, the models are built from what earlier loads have staged.
+    ``select`` and ``exclude`` take models or their owners; a model that is left out is used as it was last built. With
+    ``reuse_staging``, models are built from what earlier loads have staged. With ``test_only``, nothing is built.
     """
-    run = run or Run.trial(spark)
-    if not reuse_staging:
+    run, models = run or Run.trial(spark), chosen_models(select, exclude)
+    if not (reuse_staging or test_only):
         visits = read_raw(spark, data_dir, "visit_records").withColumnRenamed("id", "gid")
         concurrently(
             spark,
@@ -110,7 +142,8 @@ def warehouse_models_build(
             lambda: lab_results_load(spark, data_dir, run),
             lambda: stock_position_load(spark, data_dir, run),
         )
-    schema = ", ".join(f"{name} {kind}" for name, kind in zip(Result._fields, RESULT_TYPES))
-    return run.append(
-        run.table("logs", "model_results"), spark.createDataFrame(build_models(run, staged_inputs(run)), schema)
-    )
+    left_out = {model.name: curated_table(run, model) for model in MODELS if model not in models}
+    inputs = staged_inputs(run) | {name: table.read() for name, table in left_out.items() if table.exists()}
+    results = build_models(run, inputs, models, test_only)
+    run.count_problems("model_results", sum(result.result_status in BLOCKING for result in results))
+    return run.append(run.table("logs", "model_results"), literal_rows(spark, results, RESULT_COLUMNS))

@@ -33,25 +33,28 @@ class Model:
 
 
 def _typed(name: str, data_type: str = "string", alias: str | None = None) -> Column:
-    return blank_to_null(name).try_cast(data_type).alias(alias or name)
+    """A staged text as a value; null if it is blank. Casts pass over surrounding spaces by themselves."""
+    text = F.col(name)
+    value = blank_to_null(text) if data_type == "string" else F.when(text != "", text.try_cast(data_type))
+    return value.alias(alias or name)
 
 
 def visits(staged_visits: DataFrame) -> DataFrame:
     """The current version of each visit, whatever the number of loads that took it."""
-    versions = staged_visits.select(
-        _typed("gid", "long", "visit_id"),
-        _typed("row_id", "long"),
+    keys = {"gid": "long", "row_id": "long", "created_at": "timestamp_ntz"}
+    versions = staged_visits.withColumns({name: _typed(name, data_type) for name, data_type in keys.items()})
+    current = latest(versions, ["gid"], ["created_at", "row_id"]).select(
+        F.col("gid").alias("visit_id"),
+        "row_id",
         *map(_typed, ("id_cnes", "cpf", "paciente_nome", "situacao")),
         typed_date("data_nascimento").alias("birth_date"),
         _typed("data_entrada", "timestamp_ntz"),
         _typed("risco", "int"),
         _typed("urgente", "boolean"),
-        "queixa",
-        _typed("created_at", "timestamp_ntz"),
-    )
-    return latest(versions, ["visit_id"], ["created_at", "row_id"]).withColumns(
-        {"queixa": clean_text(F.col("queixa")), "age": age_years(F.col("birth_date"), F.col("data_entrada"))}
+        clean_text(F.col("queixa")).alias("queixa"),
+        "created_at",
     )
+    return current.withColumn("age", age_years(F.col("birth_date"), F.col("data_entrada").cast("date")))
 
 
 def patients(visits: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake import storage
@@ -15,15 +16,21 @@ from wardlake.functions.dates import wall_clock
 from wardlake.session import scratch_path
 from wardlake.sinks.tables import DAY_FOLDERS, Mode, Table, with_day_folders
 
+logger = logging.getLogger(__name__)
+
 
 class Run:
-    """What the steps of a job share. ``now`` is local wall-clock time."""
+    """What the steps of a job share. ``now`` is local wall-clock time.
+
+    Bad input never stops a job. It is logged, and ``problems`` lists each such log with the number of its new entries.
+    """
 
     def __init__(self, spark: SparkSession, lake: str, now: datetime, run_id: str | None = None):
         self.spark = spark
         self.lake = storage.qualified(spark, lake)
         self.now = now
         self.id = run_id or uuid.uuid4().hex
+        self.problems: list[tuple[str, int]] = []
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Run:
@@ -71,9 +78,17 @@ class Run:
         table.write(stamped, Mode.APPEND)
         return table.read(stamped.schema, self.today).where(F.col("load_id") == self.id).select(*rows.columns)
 
-    def log(self, name: str, rows: DataFrame) -> None:
-        """Append typed rows, such as outcomes or refused inputs, to the table ``logs/<name>`` by load day."""
-        self.table("logs", name).write(self.by_load_day(self.stamp(rows)), Mode.APPEND)
+    def log(self, name: str, rows: DataFrame, problem: Column | None = None) -> None:
+        """Append typed rows to ``logs/<name>`` by load day. All count as problems, or those that meet a condition."""
+        seen, count = Observation(), F.count("*") if problem is None else F.count_if(problem)
+        observed = rows.hint("rebalance").observe(seen, count.alias("problems"))
+        self.table("logs", name).write(self.by_load_day(self.stamp(observed)), Mode.APPEND, rebalance=False)
+        self.count_problems(name, seen.get["problems"])
+
+    def count_problems(self, log: str, count: int) -> None:
+        if count:
+            logger.warning("Run %s: %d problems are listed in logs/%s", self.id, count, log)
+            self.problems.append((log, count))
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Leave a report in ``reports/<name>`` for whatever sends messages. The library itself sends nothing."""

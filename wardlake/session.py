@@ -10,18 +10,25 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake import storage
 
 T = TypeVar("T")
 
+# What a failed read, write or query raises.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Documents compress well and are costly to parse, so even a small shuffle of them is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python call site of every column expression multiplies the time that it takes to build a plan.
@@ -76,3 +83,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T], limit: int = 8)
     with ThreadPoolExecutor(limit) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in pending]
+
+
+def error_summary(error: Exception) -> str:
+    """An error's message without the JVM's stack trace."""
+    return str(error).partition("\n\tat ")[0]

@@ -20,7 +20,8 @@ from wardlake.storage import Folder
 
 YEAR, MONTH, DAY = DAY_FOLDERS = ("ano_particao", "mes_particao", "data_particao")
 # One write that feeds many tables: the first folder names the table that a row is routed to.
-ROUTED_FOLDERS = ("target_table", *DAY_FOLDERS)
+ROUTE, LONGEST_ROUTE = "target_table", 200
+ROUTED_FOLDERS = (ROUTE, *DAY_FOLDERS)
 
 # CSV settings under which any text is read back exactly as it was written.
 LOSSLESS_CSV = {
@@ -67,6 +68,11 @@ def with_day_folders(rows: DataFrame, day: Column) -> DataFrame:
     return rows.withColumns({YEAR: F.substring(iso, 1, 4), MONTH: F.substring(iso, 6, 2), DAY: iso})
 
 
+def with_route(rows: DataFrame, table_name: Column | str) -> DataFrame:
+    """Add the folder column that routes rows by a name from the data, in a form that any storage accepts."""
+    return rows.withColumn(ROUTE, F.substring(F.regexp_replace(table_name, r"\W", "_"), 1, LONGEST_ROUTE))
+
+
 def month_folder(iso_date: Column) -> Column:
     return F.concat(F.lit(f"{YEAR}="), F.substring(iso_date, 1, 4), F.lit(f"/{MONTH}="), F.substring(iso_date, 6, 2))
 
@@ -124,19 +130,24 @@ class Table:
         """Write rows as text, each in the folder of its own day."""
         self.write(with_day_folders(rows, day), mode, rebalance, text=True)
 
+    def _day_path(self, day: date) -> str | None:
+        """A day's folder, as a pattern over all tables if this one is routed; ``None`` if there is no such folder."""
+        root, below = Folder(self.path), f"{YEAR}={day:%Y}/{MONTH}={day:%m}/{DAY}={day}"
+        if self.folders == DAY_FOLDERS:
+            return f"{self.path}/{below}" if root.names(below) else None
+        return f"{self.path}/*/{below}" if any(root.names(f"{table}/{below}") for table in root.names()) else None
+
     def read(self, schema: StructType | None = None, day: date | None = None) -> DataFrame:
         """Read the table, or one day of it without listing the others.
 
         With a schema, an absent table or day gives no rows. Without one, the columns of all files are merged.
         """
-        below = f"{YEAR}={day:%Y}/{MONTH}={day:%m}/{DAY}={day}" if day and self.folders == DAY_FOLDERS else ""
-        if schema is not None and not Folder(self.path).names(below):
+        path = self._day_path(day) if day else self.path
+        if path is None or not self.exists():
+            if schema is None:
+                raise FileNotFoundError(f"{self.path} has no rows{f' for {day}' if day else ''}")
             return empty_frame(self.spark, schema)
-        rows = self.spark.read.load(
-            f"{self.path}/{below}", schema=schema, basePath=self.path, mergeSchema=True, **self._format
-        )
-        if day and not below:
-            rows = rows.where(F.col(DAY) == day.isoformat())
+        rows = self.spark.read.load(path, schema=schema, basePath=self.path, mergeSchema=True, **self._format)
         return rows if schema is None else rows.select(*map(quoted, schema.names))
 
     def read_text(self, columns: Sequence[str], day: date | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from wardlake import storage
-from wardlake.clock import midnight
+from wardlake.clock import midnight, resolve_date
 from wardlake.functions.arrays import offsets
 from wardlake.functions.dates import instant
 from wardlake.operators.rows import spread
@@ -66,6 +66,13 @@ def matches_glob(path: Column, glob: str) -> Column:
     return path.like(re.sub(r"[%_\\]", r"\\\g<0>", glob).replace("*", "%").replace("?", "_"))
 
 
+def chosen_files(files: DataFrame, glob: str, since: str | date | None, today: date) -> DataFrame:
+    """The files whose path matches a pattern and, if a date is given, that were modified from that UTC date on."""
+    if glob != "*":
+        files = files.where(matches_glob(F.col("file_path"), glob))
+    return files.where(F.col("modified_at") >= instant(midnight(resolve_date(since, today)), "UTC")) if since else files
+
+
 def unloaded(files: DataFrame) -> DataFrame:
     """Files with either a ``location`` or a ``payload``, so that those on storage are never loaded into a row."""
     if "location" in files.columns:

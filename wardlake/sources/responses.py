@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.clock import midnight, resolve_date
 from wardlake.functions import json
+from wardlake.functions.dates import wall_clock
 from wardlake.operators.joins import measured
 from wardlake.operators.rows import latest, with_computed
 from wardlake.sources.raw import read_raw
@@ -18,6 +22,16 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_raw(spark, data_dir, "api_responses").where(F.col("feed") == feed)
 
 
+def covering(responses: DataFrame, today: date, since: str | date | None, through: str | date | None) -> DataFrame:
+    """The responses whose period starts in a range of ISO or relative dates. Either end may be left open."""
+    start = F.col("range_start")
+    if since:
+        responses = responses.where(start >= wall_clock(midnight(resolve_date(since, today))))
+    if through:
+        responses = responses.where(start < wall_clock(midnight(resolve_date(through, today) + timedelta(days=1))))
+    return responses
+
+
 def answered() -> Column:
     """Whether the status is 200. A request that got no answer has no status."""
     return F.col("status_code").eqNullSafe(200)

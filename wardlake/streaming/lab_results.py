@@ -27,17 +27,18 @@ def result_occurrences(requests: DataFrame) -> DataFrame:
     """One row per result of some requests, with where it occurs and the ``week`` of its request.
 
     The week is taken from the text that the request's id is made of, so all occurrences of a result agree on it, and a
-    batch of recent requests touches few shards.
+    batch of recent requests touches few shards. Rows without results stay, with a null position, for their ``refusal``.
     """
     requested = F.regexp_extract("key", ISO_DATE, 0).try_cast("date")
-    exams = lab.request_exams(requests.withColumn("week", F.floor(F.unix_date(requested) / 7)))
+    exams = lab.request_exams(requests.withColumn("week", F.floor(F.unix_date(requested) / 7)), keep_empty=True)
     exams = exams.withColumnsRenamed({"id": "exame_id", "position": "exam_position"})
-    return exams.select("*", F.posexplode(lab.results_of(F.col("exam"))).alias("position", "result")).select(
+    return exams.select("*", F.posexplode_outer(lab.results_of(F.col("exam"))).alias("position", "result")).select(
         lab.result_id(F.col("result"), F.col("exame_id")).alias("id"),
         "exame_id",
         json.text("result", "$.resultado").alias("resultado"),
         *OCCURRENCE,
         "week",
+        "refusal",
     )
 
 
@@ -54,11 +55,11 @@ def stream_lab_results_upsert(
     refusals = run.table("logs", "lab_stream_refused_batches", folders=("batch_no",))
 
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
-        requests = materialize(lab.batch_requests(lab.checked_batches(batch), keep_refused=True).drop("batch_fields"))
-        refused = requests.select("response_id", "refusal", F.lit(batch_no).alias("batch_no")).dropna()
+        found = materialize(result_occurrences(lab.batch_requests(lab.checked_batches(batch), keep_refused=True)))
+        refused = found.select("response_id", "refusal", F.lit(batch_no).alias("batch_no")).dropna()
         concurrently(
             spark,
-            lambda: results.merge(materialize(result_occurrences(requests)), last_occurrences),
+            lambda: results.merge(found.dropna(subset="position").drop("refusal"), last_occurrences),
             lambda: refusals.write(refused, Mode.REPLACE_PARTITIONS),
         )
 
