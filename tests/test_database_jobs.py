@@ -9,7 +9,7 @@ from tests.support import rows_of, write_tables
 from wardlake.operators.compare import checksum, differing_rows
 from wardlake.plans.databases.backfill import table_backfill
 from wardlake.plans.databases.current_visits import current_visits_merge
-from wardlake.plans.databases.extracts import table_copy, table_window_load
+from wardlake.plans.databases.extracts import NoRowsError, table_copy, table_window_load
 from wardlake.plans.databases.unit_history import unit_history_load
 
 
@@ -21,6 +21,15 @@ def test_window_loads_append_and_an_empty_one_writes_nothing(spark, awkward_dir,
     assert (week.count(), later.count(), run.table("databases", "visit_records").read().count()) == (4, 4, 8)
 
 
+def test_a_window_can_be_staged_by_its_own_days_and_required_to_have_rows(spark, tmp_path, run):
+    visits = [visit(1, 1, "2026-02-09", data_entrada=at("2026-01-31 23:59")), visit(2, 2, "2026-02-09")]
+    data_dir, options = write_tables(tmp_path / "raw", visit_records=visits), {"table": "visit_records"}
+    loaded = table_window_load(spark, data_dir, run, partition_column="data_entrada", **options)
+    assert dict(loaded.select("gid", "data_particao").collect()) == {"1": "2026-01-31", "2": "2026-02-10"}
+    with pytest.raises(NoRowsError):
+        table_window_load(spark, data_dir, run, since="D-0", require_rows=True, **options)
+
+
 def test_an_empty_extraction_leaves_the_old_copy(spark, tmp_path, run):
     data_dir = write_tables(tmp_path / "raw", usage_events=[event("2026-02-10 10:00")])
     table_copy(spark, data_dir, run, schema="app", table="usage_events")
@@ -41,6 +50,9 @@ def test_a_unit_whose_database_is_missing_does_not_stop_the_others(spark, tmp_pa
         "0000003": ("empty", 0),
     }
     assert "unit_historic_0000002" in log["0000002"]["error_message"] and log["0000002"]["load_id"] == run.id
+    assert run.problems == [("unit_history", 1)]
+    alone = unit_history_load(spark, awkward_dir, location=f"{tmp_path}/{{database}}", only_units=["0000001"])
+    assert alone.select("id_cnes", "table_rows").collect() == [("0000001", 2)]
 
 
 def test_a_copy_that_differs_is_noticed(spark):

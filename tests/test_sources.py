@@ -12,8 +12,9 @@ from tests.awkward.files import DBASE, DUMP, LAYOUT, RECORDS
 from tests.brute_force import formats
 from tests.builders import at
 from tests.support import assert_same_rows, evaluate, rows_of, x
+from wardlake.plans.databases.extracts import table_window_load
 from wardlake.sources import dbc
-from wardlake.sources.database import JdbcDatabase, TimeWindow
+from wardlake.sources.database import JdbcDatabase, TimeWindow, open_database
 from wardlake.sources.dbase import dbase_records, with_dbase_header
 from wardlake.sources.delimited import Dialect, csv_rows, read_uniform_csv
 from wardlake.sources.files import matches_glob, read_folder
@@ -152,3 +153,9 @@ def test_a_jdbc_window_is_read_in_batches_that_lose_and_double_nothing(spark, jd
 def test_a_whole_jdbc_table_is_read_by_key_range(spark, jdbc_url):
     rows = JdbcDatabase(spark, jdbc_url, batches=4, split_column="id").read("visits")
     assert (rows.rdd.getNumPartitions(), rows.count()) == (4, 241)
+
+
+def test_a_job_reads_a_live_database_with_properties_from_the_session(spark, jdbc_url, configure):
+    configure({"spark.wardlake.jdbc.user": "APP"})
+    assert open_database(spark, jdbc_url).properties == {"user": "APP"}
+    assert table_window_load(spark, jdbc_url, table="visits", since="D-0").count() == 19

@@ -134,6 +134,11 @@ def weekday_name(local: Column, language: str = "en") -> Column:
 
 def short_label(local: Column, months: Sequence[str] = MONTH_LABELS) -> Column:
     """``05/jan 14:30``, or ``05/jan`` at midnight."""
-    iso = local.cast("string")
-    day = F.concat(F.substring(iso, 9, 2), F.lit("/"), F.get(F.lit(list(months)), F.month(local) - 1))
-    return F.concat(day, F.when(F.substring(iso, 12, 8) == "00:00:00", "").otherwise(F.substring(iso, 11, 6)))
+
+    def two_digits(number: Column) -> Column:
+        return F.lpad(number.cast("string"), 2, "0")
+
+    day = F.concat(two_digits(F.day(local)), F.lit("/"), F.get(F.lit(list(months)), F.month(local) - 1))
+    time = F.concat(F.lit(" "), two_digits(F.hour(local)), F.lit(":"), two_digits(F.minute(local)))
+    at_midnight = (F.hour(local) == 0) & (F.minute(local) == 0) & (F.second(local) == 0)
+    return F.concat(day, F.when(at_midnight, "").otherwise(time))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.functions.dates import wall_clock
 from wardlake.run import Run
@@ -12,6 +13,10 @@ from wardlake.sinks.tables import DAY, Mode
 from wardlake.sources.database import TimeWindow, open_database
 
 
+class NoRowsError(RuntimeError):
+    """An extraction that had to give rows gave none."""
+
+
 def table_window_load(
     spark: SparkSession,
     data_dir: str,
@@ -22,21 +27,27 @@ def table_window_load(
     start: datetime | None = None,
     end: datetime | None = None,
     since: str | None = None,
+    partition_column: str | None = None,
+    require_rows: bool = False,
     dataset: str = "databases",
 ) -> DataFrame:
     """Append a time window of a source table to its staging table, by load day, and return the rows added.
 
     ``data_dir`` may be a JDBC URL. The window is the last 7 days unless a range or a relative date is given. Windows
-    are meant to overlap, to catch late rows, so repeats are kept. A column ``id`` is stored as ``gid``.
+    are meant to overlap, to catch late rows, so repeats are kept. A column ``id`` is stored as ``gid``. With
+    ``partition_column``, each row goes to the day in that column instead, if it has one.
     """
     run = run or Run.trial(spark)
     window = TimeWindow.resolve(time_column, run.now, start, end, since)
     rows = open_database(spark, data_dir).read(table, window).withColumnRenamed("id", "gid")
     rows = rows.withColumn("datalake_loaded_at", wall_clock(run.now))
-    target = run.table(dataset, table.replace(".", "__"))
+    target, today = run.table(dataset, table.replace(".", "__")), F.lit(run.today)
     if not rows.isEmpty():
-        run.land(target, rows)
-    return run.landed(target, [*rows.columns, DAY])
+        day = F.coalesce(F.col(partition_column).try_cast("date"), today) if partition_column else today
+        target.stage(run.stamp(rows), day, Mode.APPEND, rebalance=bool(partition_column))
+    elif require_rows:
+        raise NoRowsError(f"{table} has no rows from {window.start} to {window.end}")
+    return run.landed(target, [*rows.columns, DAY], by_load_day=not partition_column)
 
 
 def table_copy(

@@ -158,8 +158,16 @@ def expected_units(units: DataFrame, record_system: str) -> DataFrame:
 
 
 def units_per_area(spark: SparkSession, data_dir: str, *, record_system: str = "aurora") -> DataFrame:
-    """The units that each planning area's extraction has to ask for."""
-    return expected_units(read_raw(spark, data_dir, "health_units"), record_system)
+    """The units that each planning area's extraction has to ask for, its requests so far, and the units never asked."""
+    areas = expected_units(read_raw(spark, data_dir, "health_units"), record_system)
+    asked = read_feed(spark, data_dir, "unit").groupBy("id_cnes").count()
+    never_asked = F.sort_array(F.collect_list(F.when(F.col("count").isNull(), F.col("id_cnes"))))
+    return (
+        areas.withColumn("id_cnes", F.explode("units"))
+        .join(asked, "id_cnes", "left")
+        .groupBy("area", "units")
+        .agg(F.zeroifnull(F.sum("count")).alias("requests"), never_asked.alias("never_asked"))
+    )
 
 
 def unit_feed_gaps(

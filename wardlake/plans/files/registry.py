@@ -74,15 +74,12 @@ def registry_export_load(
         lambda: table.stage(envelopes, F.col(DAY), Mode.APPEND),
         lambda: run.log("registry_unreadable_archives", members.where(unreadable).select("file_path", "error")),
     )
-    return (
-        table.read_text(envelopes.columns)
-        .where(F.col("load_id") == run.id)
-        .select(
-            "file_path",
-            "member_name",
-            F.col("row_no").cast("long"),
-            F.col("table_name").alias("target_table"),
-            F.col(DAY).cast("date"),
-            F.from_json("json", "map<string,string>").alias("fields"),
-        )
+    stored = run.landed(table, ["file_path", "member_name", "row_no", "table_name", DAY, "json"], by_load_day=False)
+    return stored.select(
+        "file_path",
+        "member_name",
+        F.col("row_no").cast("long"),
+        F.col("table_name").alias("target_table"),
+        F.col(DAY).cast("date"),
+        F.from_json("json", "map<string,string>").alias("fields"),
     )

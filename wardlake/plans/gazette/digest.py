@@ -55,7 +55,8 @@ def digest_items(kept: DataFrame, cases: DataFrame) -> DataFrame:
         "failed_family",
         F.concat("content", "link_html").alias("text"),
     )
-    sortable = linked.withColumn("sort_text", F.lower("text"))
+    # A sort reads its input twice, the first time to sample it, and these texts are costly to make.
+    sortable = materialize(linked.withColumn("sort_text", F.lower("text")))
     numbered = with_position(sortable, ["data_publicacao", "heading"], ["sort_text", "entry_id"], "heading_entries")
     return numbered.select(
         "entry_id",

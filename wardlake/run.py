@@ -68,9 +68,10 @@ class Run:
         """Stamp rows and write them, as text, to the load day's folder of a staging table."""
         table.write(self.by_load_day(self.stamp(rows)), mode, rebalance=False, text=True)
 
-    def landed(self, table: Table, columns: Sequence[str]) -> DataFrame:
-        """Read back some columns of what this run has landed in a table."""
-        return table.read_text([*columns, "load_id"], self.today).where(F.col("load_id") == self.id).select(*columns)
+    def landed(self, table: Table, columns: Sequence[str], by_load_day: bool = True) -> DataFrame:
+        """Read back some columns of what this run has staged in a table, under the load day or under any."""
+        stored = table.read_text([*columns, "load_id"], self.today if by_load_day else None)
+        return stored.where(F.col("load_id") == self.id).drop("load_id")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stamp typed rows, append them to the load day's folder of a table, and return them as they are stored."""

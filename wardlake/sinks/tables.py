@@ -22,6 +22,8 @@ YEAR, MONTH, DAY = DAY_FOLDERS = ("ano_particao", "mes_particao", "data_particao
 # One write that feeds many tables: the first folder names the table that a row is routed to.
 ROUTE, LONGEST_ROUTE = "target_table", 200
 ROUTED_FOLDERS = (ROUTE, *DAY_FOLDERS)
+# Routed tables hold JSON, which is small on disk and slow to parse. Short row groups let readers share a large file.
+ENVELOPES_PER_ROW_GROUP = 100_000
 
 # CSV settings under which any text is read back exactly as it was written.
 LOSSLESS_CSV = {
@@ -98,7 +100,8 @@ class Table:
     def _format(self) -> dict[str, object]:
         if self.csv_separator:
             return {"format": "csv", "sep": self.csv_separator, **LOSSLESS_CSV}
-        return {"format": "parquet", "datetimeRebaseMode": "CORRECTED"}
+        envelopes = {"parquet.block.row.count.limit": ENVELOPES_PER_ROW_GROUP} if ROUTE in self.folders else {}
+        return {"format": "parquet", "datetimeRebaseMode": "CORRECTED", **envelopes}
 
     def exists(self) -> bool:
         return bool(Folder(self.path).names())

@@ -15,6 +15,8 @@ from wardlake.clock import midnight, resolve_date
 from wardlake.functions.dates import wall_clock
 
 DEFAULT_LOOKBACK = timedelta(days=7)
+# Spark settings with this prefix become connection properties, which keeps passwords out of URLs and command lines.
+JDBC_SETTINGS = "spark.wardlake.jdbc."
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,8 @@ class JdbcDatabase:
 
 def open_database(spark: SparkSession, location: str, split_column: str | None = None) -> Database:
     """The database at a JDBC URL or in a folder."""
-    if location.startswith("jdbc:"):
-        return JdbcDatabase(spark, location, split_column=split_column)
-    return ExportedDatabase(spark, location)
+    if not location.startswith("jdbc:"):
+        return ExportedDatabase(spark, location)
+    settings = spark.conf.getAll.items()
+    properties = {name.removeprefix(JDBC_SETTINGS): value for name, value in settings if name.startswith(JDBC_SETTINGS)}
+    return JdbcDatabase(spark, location, properties, split_column=split_column)
