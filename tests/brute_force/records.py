@@ -11,7 +11,7 @@ from tests.support import read_rows
 def text_cleanup(data_dir):
     for row_id, text in {(row["row_id"], row["queixa"]) for row in read_rows(data_dir, "visit_records")}:
         tidy = cleaned(text)
-        plain = tidy and "".join(c for c in unicodedata.normalize("NFKD", tidy) if unicodedata.category(c) != "Mn")
+        plain = tidy and "".join(c for c in unicodedata.normalize("NFKD", tidy) if not unicodedata.combining(c))
         yield {"row_id": row_id, "trimmed": trim(text) or None, "cleaned": tidy, "unaccented": plain}
 
 

@@ -68,6 +68,15 @@ def test_reach_is_refreshed_from_stored_sketches(spark, awkward_dir, run):
     assert_same_rows(people_reach_approx(spark, awkward_dir, run, since="D-1"), whole)
 
 
+def test_sketches_combine_over_any_range_of_days(spark, sample_dir):
+    first, last = date(2026, 1, 30), date(2026, 2, 2)
+    visits = [row for row in read_rows(sample_dir, "visit_records") if first <= row["created_at"].date() <= last]
+    people = [row["cpf"] for row in visits if trim(row["cpf"])]
+    total = people_reach_approx(spark, sample_dir, first=first, last=last).orderBy("records").tail(1)[0]
+    assert (total.area, total.period, total.records) == ("ALL", "ALL", len(people))
+    assert abs(total.people - len(set(people))) <= max(2, 0.05 * len(set(people)))
+
+
 def test_delay_quantiles_are_delays_of_nearly_the_right_rank(spark, data_dir):
     delays = defaultdict(list)
     for row in read_rows(data_dir, "visit_records"):

@@ -71,6 +71,13 @@ def test_a_strict_run_loads_what_is_good_and_then_fails(spark, awkward_dir, lake
     cli.main(["registry_export_load", "--data", awkward_dir, "--archives", "*/r1/*", "--strict"])
 
 
+def test_rows_are_shown_only_when_the_work_is_not_kept(spark, awkward_dir, lake, capsys):
+    cli.main(["visits_window_load", "--data", awkward_dir, "--lake", str(lake)])
+    assert capsys.readouterr().out == ""
+    cli.main(["visits_window_load", "--data", awkward_dir])
+    assert "paciente_nome" in capsys.readouterr().out
+
+
 def test_every_job_explains_itself(capsys):
     for name in JOBS:
         with pytest.raises(SystemExit):

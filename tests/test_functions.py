@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json as standard_json
 import random
+import unicodedata
 import uuid
 from datetime import date
 
@@ -31,6 +32,12 @@ def test_clean_text_can_keep_punctuation(spark):
     assert evaluate(spark, text.clean_text(x(), keep_punctuation=True), ["a\u200e – “b”", None]) == ["a – “b”", None]
 
 
+def test_only_marks_with_a_combining_class_are_stripped(spark):
+    texts = random_texts("aÇºﬁ\u0301\u034f\u05b0\u0941\u094d\ufe0f\U0001d165🌡")
+    expected = ["".join(c for c in unicodedata.normalize("NFKD", one) if not unicodedata.combining(c)) for one in texts]
+    assert evaluate(spark, text.strip_accents(x()), [*texts, None]) == [*expected, None]
+
+
 def test_invalid_utf8_is_dropped_as_python_drops_it(spark):
     payloads = [
         one.encode("latin-1") for one in random_texts("a\x01\x02\x03\xc3\xa9\xef\xbf\xbd\xe2\x82\xff\xed\xf0", 3000)
@@ -79,9 +86,8 @@ def test_json_keeps_numbers_as_written_and_survives_a_round_trip(spark):
         return "{" + ", ".join(f'"k{key}.5": {value(depth)}' for key in range(generator.randrange(5))) + "}"
 
     documents = [document() for _ in range(300)]
-    assert evaluate(spark, json.scalars(json.parse(x(), keep_digits=True)), documents) == [
-        scalars(parse_json(one)) for one in documents
-    ]
+    for read in (json.scalars(json.parse(x(), keep_digits=True)), json.document_scalars(x())):
+        assert evaluate(spark, read, documents) == [scalars(parse_json(one)) for one in documents]
     written = evaluate(spark, json.dumps(json.parse(x(), keep_digits=True)), documents)
     assert list(map(parse_json, written)) == list(map(parse_json, documents))
 

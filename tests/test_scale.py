@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.support import assert_same_rows
 from wardlake.catalog import JOBS
 from wardlake.operators import joins
-from wardlake.operators.rows import latest
+from wardlake.operators.rows import FILES_PER_CORE, latest, spread_if_lumped
 
 
 @pytest.fixture
@@ -53,6 +53,14 @@ def test_a_side_is_broadcast_only_if_it_was_measured_to_be_small(spark, skewed,
     assert "Broadcast" not in executed_plan(skewed.join(keys.join_side, "key"))
 
 
+def test_a_table_of_many_files_is_not_shuffled_only_to_spread_it(spark, tmp_path):
+    many = FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    for files, shuffled in ((1, True), (many, False)):
+        spark.range(many, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+        plan = executed_plan(spread_if_lumped(spark.read.parquet(f"{tmp_path}/{files}"), "id"))
+        assert ("Exchange" in plan) == shuffled
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -50,7 +50,7 @@ def argument_parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="the folder of raw tables")
         command.add_argument("--lake", help="the lake's root; without it, the job writes only to scratch space")
         command.add_argument("--now", type=datetime.fromisoformat, help="local time of the run; default: the clock")
-        command.add_argument("--output", help="a new folder for the job's result as Parquet; default: show some rows")
+        command.add_argument("--output", help="a new folder for the job's result, as Parquet")
         command.add_argument("--strict", action="store_true", help="finish the job, then fail if it logged problems")
         for option in _options(job):
             _add_option(command, option)
@@ -72,12 +72,13 @@ def run_job(run: Run, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a job. Rows hold personal data, so some are shown only if the job's work would otherwise go nowhere."""
     arguments = argument_parser().parse_args(argv)
     run = run_of(SparkSession.getActiveSession() or build_session(), arguments)
     result = run_job(run, arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
-    else:
+    elif not (arguments.lake and "run" in inspect.signature(JOBS[arguments.job]).parameters):
         result.show(truncate=60)
     if arguments.strict and run.problems:
         sys.exit("Problems were logged: " + ", ".join(f"{count} in logs/{log}" for log, count in run.problems))

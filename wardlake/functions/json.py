@@ -111,6 +111,13 @@ def scalars(value: Column | str, path: str = "$") -> Column:
     return F.coalesce(as_text, F.expr("cast(map() as map<string,string>)"))
 
 
+def document_scalars(document: Column) -> Column:
+    """The ``scalars`` of a text that is known to be JSON. A flat object without fragile numbers needs no variant."""
+    plain = document.rlike(rf'^\{{(?:{_STRING}|[^"\d\[{{-]+|{_PLAIN_INTEGER})*+\z')
+    directly = F.from_json(document, "map<string,string>")
+    return F.when(plain, directly).otherwise(scalars(parse(document, keep_digits=True)))
+
+
 def _unmarked(document: Column) -> Column:
     return F.regexp_replace(document, f'"{NUMBER_MARK}([^"]*)"', "$1")
 

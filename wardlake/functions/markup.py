@@ -163,8 +163,7 @@ def has_class(element: Column, name: str) -> Column:
 
 
 def _between(elements: Column, first: Column, last: Column) -> Column:
-    """The elements in a range of indexes. ``slice`` would copy the whole array each time."""
-    return F.transform(F.array_repeat(first, last - first + 1), lambda start, step: elements[start + step])
+    return F.slice(elements, first + 1, last - first + 1)
 
 
 def descendants(elements: Column, element: Column) -> Column:

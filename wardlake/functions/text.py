@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
+import unicodedata
 from collections.abc import Iterable
-from functools import reduce
 from operator import or_
 
 import pyarrow as pa
@@ -55,7 +57,7 @@ def or_else(text: Column | str, default: str = "") -> Column:
 
 
 def starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:
-    return reduce(or_, (text.startswith(prefix) for prefix in prefixes))
+    return functools.reduce(or_, (text.startswith(prefix) for prefix in prefixes))
 
 
 def extract(text: Column | str, pattern: str, group: int = 1) -> Column:
@@ -96,9 +98,18 @@ def _decompose(texts: pa.Array) -> pa.Array:
     return pc.utf8_normalize(texts, form="NFKD")
 
 
+@functools.cache
+def _combining_mark() -> str:
+    """A pattern for the marks that have a combining class. Vowel signs and variation selectors have none."""
+    runs = itertools.groupby(map(chr, range(0x20000)), key=lambda character: unicodedata.combining(character) > 0)
+    ranges = "".join(f"{run[0]}-{run[-1]}" for run in (list(run) for combines, run in runs if combines))
+    # Trying two hundred ranges is slow, so the Latin accents are tried first.
+    return rf"\p{{M}}(?:(?<=[\u0300-\u034e])|(?<=[{ranges}]))"
+
+
 def strip_accents(text: Column | str) -> Column:
     """The text in compatibility decomposition, without combining marks. Spark has no NFKD; Arrow's kernel does it."""
-    return F.regexp_replace(F.arrow_udf(_decompose, StringType())(text), r"\p{Mn}+", "")
+    return F.regexp_replace(F.arrow_udf(_decompose, StringType())(text), _combining_mark(), "")
 
 
 def title_case(text: Column) -> Column:

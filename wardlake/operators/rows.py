@@ -18,6 +18,8 @@ LOSSLESS_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# A filter on a table sorted by kind leaves the work in a fraction of its files, so one file per core is not enough.
+FILES_PER_CORE = 8
 
 
 def among(rows: DataFrame, column: Column | str, values: Sequence) -> DataFrame:
@@ -48,14 +50,19 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Share documents or blocks evenly between tasks before costly work on each. The keys must tell them apart.
+    """Share the parts of something large between tasks before costly work on each. The keys must tell them apart.
 
-    A filter on a source sorted by kind leaves the work in a few input splits. The number of tasks follows the size of
-    what is left, through adaptive execution.
+    The number of tasks follows the size of the rows, through adaptive execution.
     """
     return rows.repartition(*keys)
 
 
+def spread_if_lumped(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """``spread`` the rows of a table that has too few files to keep the cluster busy. A large one is not shuffled."""
+    enough = FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= enough else spread(rows, *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, filling missing columns with null. Halving keeps the plan shallow."""
     frames = list(frames)

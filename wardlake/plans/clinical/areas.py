@@ -43,19 +43,31 @@ def combined_reach(sketches: DataFrame) -> DataFrame:
 
 
 def people_reach_approx(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, since: str | date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    since: str | date | None = None,
+    first: str | date | None = None,
+    last: str | date | None = None,
 ) -> DataFrame:
     """Estimate the different people seen per area and month, from daily sketches kept in ``summaries/people_reach``.
 
     With ``since``, only the months from that date's on are sketched again; earlier ones come from the stored sketches.
+    ``first`` and ``last`` limit the days that are combined.
     """
     run = run or Run.trial(spark)
     visits = read_raw(spark, data_dir, "visit_records")
     if since:
-        visits = visits.where(
-            F.col("created_at") >= wall_clock(midnight(resolve_date(since, run.today).replace(day=1)))
-        )
-    sketches = daily_sketches(visits, read_raw(spark, data_dir, "health_units"))
+        month_start = resolve_date(since, run.today).replace(day=1)
+        visits = visits.where(F.col("created_at") >= wall_clock(midnight(month_start)))
+    fresh = daily_sketches(visits, read_raw(spark, data_dir, "health_units"))
     stored = run.table("summaries", "people_reach", folders=("period",))
-    stored.write(sketches, Mode.REPLACE_PARTITIONS, rebalance=False)
-    return combined_reach(stored.read(sketches.schema))
+    stored.write(fresh, Mode.REPLACE_PARTITIONS, rebalance=False)
+
+    sketches = stored.read(fresh.schema)
+    if first:
+        sketches = sketches.where(F.col("day") >= resolve_date(first, run.today))
+    if last:
+        sketches = sketches.where(F.col("day") <= resolve_date(last, run.today))
+    return combined_reach(sketches)

@@ -18,7 +18,7 @@ from wardlake.functions import json
 from wardlake.functions.arrays import overlaid, prefixed
 from wardlake.functions.ids import uuid5
 from wardlake.operators.calendar import time_windows
-from wardlake.operators.rows import among, spread, with_computed
+from wardlake.operators.rows import among, spread_if_lumped, with_computed
 from wardlake.operators.widen import widen
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
@@ -91,8 +91,8 @@ def checked_batches(responses: DataFrame, keep_digits: bool = True) -> DataFrame
 def batch_requests(batches: DataFrame, keep_refused: bool = False) -> DataFrame:
     """One row per ``request`` of an accepted batch, with its ``position`` there, ``key``, ``id`` and ``batch_fields``.
 
-    Requests are shared between tasks before they are decoded, because one batch can hold a large part of them. With
-    ``keep_refused``, a batch that gives no requests keeps one row, whose position is null.
+    In a small table one batch can hold a large part of the requests, so they are shared between tasks before they are
+    decoded. With ``keep_refused``, a batch that gives no requests keeps one row, whose position is null.
     """
     accepted = F.when(F.col("refusal").isNull(), F.col("document"))
     explode = F.posexplode_outer if keep_refused else F.posexplode
@@ -104,7 +104,7 @@ def batch_requests(batches: DataFrame, keep_refused: bool = False) -> DataFrame:
         "batch_fields",
         explode(json.objects(accepted, "$.lote.solicitacoes.solicitacao")).alias("position", "request"),
     )
-    keyed = with_computed(spread(requests, "response_id", "position"), key=request_key(F.col("request")))
+    keyed = with_computed(spread_if_lumped(requests, "response_id", "position"), key=request_key(F.col("request")))
     return keyed.withColumn("id", uuid5(F.col("key")))
 
 

@@ -134,7 +134,7 @@ def unit_api_load(
     table, routed = run.table("units", "envelopes", ROUTED_FOLDERS), with_route(envelopes(requests), "table_name")
     stored, _ = concurrently(spark, lambda: run.append(table, routed), account_for_requests)
     name = F.col("table_name").alias("target_table")
-    fields = json.scalars(json.parse(F.col("data"), keep_digits=True)).alias("fields")
+    fields = json.document_scalars(F.col("data")).alias("fields")
     return stored.select("response_id", "position", name, "source_ap", "source_cnes", "target_date", fields, "data")
 
 

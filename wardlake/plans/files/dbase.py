@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import paths
-from wardlake.operators.rows import spread
+from wardlake.operators.rows import spread_if_lumped
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.files import write_lines
@@ -48,7 +48,7 @@ def convert_to_csv(run: Run, files: DataFrame) -> DataFrame:
 
 def convert_packed_to_csv(run: Run, files: DataFrame) -> DataFrame:
     """Unpack DBC files and convert them like dBASE files. One that cannot be unpacked counts as unreadable."""
-    unpacked = spread(files, "file_path").select("file_path", unpack_dbc("payload").alias("payload"))
+    unpacked = spread_if_lumped(files, "file_path").select("file_path", unpack_dbc("payload").alias("payload"))
     return convert_to_csv(run, materialize(unpacked))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlake.clock import resolve_date
 from wardlake.functions.text import blank_to_null, has_text
 from wardlake.operators.joins import look_up
-from wardlake.operators.rows import spread
+from wardlake.operators.rows import spread, spread_if_lumped
 from wardlake.run import Run
 from wardlake.session import materialize
 from wardlake.sinks.tables import Mode
@@ -41,7 +41,7 @@ def train(entries: DataFrame) -> DataFrame:
     """Learn the weights from entries with ``content_email`` and ``label``. A label's id is its first entry's."""
     token = F.explode(F.array_append(tokens("content_email"), PRIOR_TOKEN))
     counts = materialize(
-        spread(entries, "entry_id")
+        spread_if_lumped(entries, "entry_id")
         .withColumn("token", token)
         .groupBy("label", "token")
         .agg(F.count("*").alias("uses"), F.min("entry_id").alias("entry_id"))
@@ -69,6 +69,7 @@ def _commonest(model: DataFrame) -> Column:
 
 def suggest(entries: DataFrame, model: DataFrame) -> DataFrame:
     """``entry_id``, ``label`` and the ``suggested`` label: the likeliest that a word points to, else the commonest."""
+    # While the model is small enough for Spark to broadcast, every later step shares this one shuffle.
     entries = spread(entries, "entry_id")
     best = (
         entries.select("entry_id", F.explode(tokens("content_email")).alias("token"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import trim, utf8_dropping_invalid
-from wardlake.operators.rows import spread, with_computed
+from wardlake.operators.rows import spread_if_lumped, with_computed
 from wardlake.run import Run
 from wardlake.session import materialize
 from wardlake.sinks.files import write_lines
@@ -26,9 +26,7 @@ DEPRECATION = r"\[WARNING\]\[[A-Za-z]+Deprecation\]:"
 def log_records(files: DataFrame) -> DataFrame:
     """One row per record, with its time to the hundredth of a second, its level and its message without colours."""
     pieces = F.posexplode(F.split(utf8_dropping_invalid(F.col("payload")), RECORD_START))
-    records = spread(files.select("file_path", "payload"), "file_path").select(
-        "file_path", pieces.alias("record_no", "record")
-    )
+    records = spread_if_lumped(files, "file_path").select("file_path", pieces.alias("record_no", "record"))
     return with_computed(records.where(F.col("record_no") > 0), rest=trim(F.substr("record", F.lit(16)))).select(
         "file_path",
         F.col("record_no").cast("long"),

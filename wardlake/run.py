@@ -88,7 +88,7 @@ class Run:
 
     def count_problems(self, log: str, count: int) -> None:
         if count:
-            logger.warning("Run %s: %d problems are listed in logs/%s", self.id, count, log)
+            logger.warning("Run %s logged problems: %d in logs/%s", self.id, count, log)
             self.problems.append((log, count))
 
     def deliver(self, name: str, rows: DataFrame) -> None:

@@ -133,24 +133,23 @@ class Table:
         """Write rows as text, each in the folder of its own day."""
         self.write(with_day_folders(rows, day), mode, rebalance, text=True)
 
-    def _day_path(self, day: date) -> str | None:
-        """A day's folder, as a pattern over all tables if this one is routed; ``None`` if there is no such folder."""
+    def _day_paths(self, day: date) -> list[str]:
+        """A day's folder, if it exists; one for each table that has the day if this one is routed."""
         root, below = Folder(self.path), f"{YEAR}={day:%Y}/{MONTH}={day:%m}/{DAY}={day}"
-        if self.folders == DAY_FOLDERS:
-            return f"{self.path}/{below}" if root.names(below) else None
-        return f"{self.path}/*/{below}" if any(root.names(f"{table}/{below}") for table in root.names()) else None
+        candidates = [f"{table}/{below}" for table in root.names()] if ROUTE in self.folders else [below]
+        return [root.location(folder) for folder in candidates if root.names(folder)]
 
     def read(self, schema: StructType | None = None, day: date | None = None) -> DataFrame:
         """Read the table, or one day of it without listing the others.
 
         With a schema, an absent table or day gives no rows. Without one, the columns of all files are merged.
         """
-        path = self._day_path(day) if day else self.path
-        if path is None or not self.exists():
+        paths = self._day_paths(day) if day else [self.path]
+        if not (paths and self.exists()):
             if schema is None:
                 raise FileNotFoundError(f"{self.path} has no rows{f' for {day}' if day else ''}")
             return empty_frame(self.spark, schema)
-        rows = self.spark.read.load(path, schema=schema, basePath=self.path, mergeSchema=True, **self._format)
+        rows = self.spark.read.load(paths, schema=schema, basePath=self.path, mergeSchema=True, **self._format)
         return rows if schema is None else rows.select(*map(quoted, schema.names))
 
     def read_text(self, columns: Sequence[str], day: date | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from wardlake import storage
 from wardlake.clock import midnight, resolve_date
 from wardlake.functions.arrays import offsets
 from wardlake.functions.dates import instant
-from wardlake.operators.rows import spread
+from wardlake.operators.rows import spread_if_lumped
 from wardlake.sinks.files import write_files
 from wardlake.sinks.tables import empty_frame
 from wardlake.sources.raw import SCHEMAS, read_raw
@@ -82,7 +82,7 @@ def unloaded(files: DataFrame) -> DataFrame:
 
 def shared_out(files: DataFrame) -> DataFrame:
     """``unloaded`` files, shared evenly between tasks. A listing is already divided by the sizes of its files."""
-    return unloaded(files if "location" in files.columns else spread(files, "file_path"))
+    return unloaded(files if "location" in files.columns else spread_if_lumped(files, "file_path"))
 
 
 def on_storage(files: DataFrame, scratch: str) -> DataFrame:

@@ -11,16 +11,18 @@ from wardlake.sinks.tables import DAY, Mode, Table, with_day_folders
 from wardlake.streaming.deliveries import drain, open_stream
 
 
-def append_unseen(table: Table, batch: DataFrame) -> None:
-    """Append the versions that the table lacks, which also makes a replayed batch harmless.
+def _possible_repeats(table: Table, batch: DataFrame) -> DataFrame:
+    """The stored ids that a batch could repeat. Copies of a version were written on the same day."""
+    days, lowest, highest = batch.agg(F.collect_set(DAY), F.min("row_id"), F.max("row_id")).first()
+    stored = table.read(batch.select("row_id", DAY).schema)
+    return stored.where(F.col(DAY).isin(days) & F.col("row_id").between(lowest, highest))
+
 
-    Copies of a version were written on the same day, so only the ids stored in the batch's own days are read.
-    """
+def append_unseen(table: Table, batch: DataFrame) -> None:
+    """Append the versions that the table lacks, which also makes a replayed batch harmless."""
     unseen = first_rows(batch, ["row_id"], ["received_at"])
     if table.exists():
-        days = [row[DAY] for row in batch.select(DAY).distinct().collect()]
-        landed = table.read(batch.select("row_id", DAY).schema).where(F.col(DAY).isin(days))
-        unseen = unseen.join(landed, "row_id", "left_anti")
+        unseen = unseen.join(_possible_repeats(table, batch), "row_id", "left_anti")
     table.write(unseen, Mode.APPEND)
 
 
