@@ -20,6 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run many small plans, each several times, so most of their time goes on compiling and describing.
+        "spark.sql.codegen.cache.maxEntries": "10000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Neither UTC nor the lake's zone, and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "Australia/Adelaide",

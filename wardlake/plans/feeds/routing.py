@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import functools
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.names import made_distinct, safe_name
+from wardlake.functions.names import safe_name
 from wardlake.operators.widen import widen
 from wardlake.run import Run
 from wardlake.session import concurrently
@@ -17,14 +18,19 @@ MAX_TABLES = 1000
 
 
 def stage_by_endpoint(run: Run, dataset: str, rows: DataFrame, day: Column) -> None:
-    """Append materialised rows to the table of their ``endpoint``, with one column per member of their ``fields``."""
-    endpoints = sorted(row.endpoint for row in rows.select("endpoint").distinct().take(MAX_TABLES + 1))
+    """Append materialised rows to the table of their ``endpoint``, with one column per member of their ``fields``.
+
+    Endpoints whose names are the same once cleaned share a table, so that every load puts them in the same place.
+    """
+    endpoints = [row.endpoint for row in rows.select("endpoint").distinct().take(MAX_TABLES + 1)]
     if len(endpoints) > MAX_TABLES:
         raise ValueError(f"The feed names more than {MAX_TABLES} endpoints; refusing to create a table for each")
+    tables = defaultdict(list)
+    for endpoint in endpoints:
+        tables[safe_name(endpoint) or "unnamed"].append(endpoint)
 
-    def stage(endpoint: str, table: str) -> None:
-        own = widen(rows.where(F.col("endpoint") == endpoint))
+    def stage(table: str) -> None:
+        own = widen(rows.where(F.col("endpoint").isin(tables[table])))
         run.table(dataset, table).stage(run.stamp(own), day, Mode.APPEND)
 
-    tables = made_distinct(safe_name(endpoint) or "unnamed" for endpoint in endpoints)
-    concurrently(run.spark, *(functools.partial(stage, *pair) for pair in zip(endpoints, tables)))
+    concurrently(run.spark, *(functools.partial(stage, table) for table in tables))

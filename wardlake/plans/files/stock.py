@@ -50,14 +50,17 @@ def _is_kept() -> Column:
     return (F.col("profile") != POSITION) | (or_else(cell("sku")) != "")
 
 
-def _invalid_measure(profiles: Sequence[str]) -> Column:
-    """The alphabetically first of a row's measures that is not a valid number, or null."""
+def _first_invalid_measure(profiles: Sequence[str]) -> Column:
+    """An aggregate: the alphabetically first measure that is not a valid number in some kept row, or null."""
 
     def invalid(profile: str, name: str) -> Column:
         pattern = rf"^(?:{DECIMAL}){'?' if name in OPTIONAL[profile] else ''}\z"
         return (F.col("profile") == profile) & ~or_else(cell(name)).rlike(pattern)
 
-    return first_case((invalid(profile, name), name) for profile in profiles for name in sorted(MEASURES[profile]))
+    # The least of some numbers is found in a hash table; for the least of some texts Spark would sort every row.
+    measures = sorted((name, profile) for profile in profiles for name in MEASURES[profile])
+    number = first_case((invalid(profile, name), at) for at, (name, profile) in enumerate(measures))
+    return F.get(F.lit([name for name, _ in measures]), F.min(F.when(_is_kept(), number)))
 
 
 def file_summaries(files: DataFrame, *more: Column) -> DataFrame:
@@ -84,7 +87,7 @@ def file_summaries(files: DataFrame, *more: Column) -> DataFrame:
 
 def checked_files(files: DataFrame, profiles: Sequence[str]) -> DataFrame:
     """Each file of some profiles with the reason for its ``rejection``, which is null if it can be loaded."""
-    invalid = F.min(F.when(_is_kept(), _invalid_measure(profiles)))
+    invalid = _first_invalid_measure(profiles)
     summaries = file_summaries(files.where(F.col("profile").isin(*profiles)), invalid.alias("invalid"))
     rejection = (
         F.when(F.col("verdict") == "empty", "no rows")

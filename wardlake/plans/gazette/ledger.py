@@ -31,11 +31,12 @@ def recorded_outcomes(run: Run) -> DataFrame:
 
 def latest_outcomes(ledger: DataFrame) -> DataFrame:
     """The newest outcome per day and gazette type. At the same moment, a failure wins, and any outcome beats none."""
-    newest = F.max(F.struct("updated_at", (~F.col("extracao_sucesso")).alias("failed")))
+    updated, success = F.col("updated_at"), F.col("extracao_sucesso")
+    newest = F.max(updated)
+    last_failure, last_success = F.max(F.when(~success, updated)), F.max(F.when(success, updated))
+    outcome = F.when(last_failure == newest, False).when(last_success == newest, True)
     return ledger.groupBy("data_publicacao", "tipo_diario").agg(
-        (~newest["failed"]).alias("extracao_sucesso"),
-        newest["updated_at"].alias("updated_at"),
-        F.count("*").alias("tries"),
+        outcome.alias("extracao_sucesso"), newest.alias("updated_at"), F.count("*").alias("tries")
     )
 
 
