@@ -63,10 +63,9 @@ def iso_date(text: Column) -> Column:
 
 def typed_date(text: Column | str) -> Column:
     """Read a hand-typed date: ``yyyy-MM-dd``, ``dd/MM/yyyy`` or ``dd-MM-yyyy``."""
-    typed = trim(text)
-    reordered = F.concat_ws("-", F.substring(typed, 7, 4), F.substring(typed, 4, 2), F.substring(typed, 1, 2))
-    day_first = typed.rlike(r"^\d\d([/-])\d\d\1(?!0000)\d{4}\z")
-    return F.coalesce(iso_date(typed), F.when(day_first, reordered.try_cast("date")))
+    typed = F.col(text) if isinstance(text, str) else text
+    reordered = F.regexp_replace(trim(typed), r"^(\d\d)([/-])(\d\d)\2(\d{4})\z", "$4-$3-$1")
+    return F.coalesce(iso_date(typed), iso_date(reordered))
 
 
 def day_first_date(text: Column) -> Column:

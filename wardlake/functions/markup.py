@@ -80,6 +80,33 @@ class _Node:
 
     __slots__ = ("tag", "parent", "depth", "lineage", "sealed", "start", "end", "first", "last")
 
+    def __init__(self, tag: _Tag, parent: _Node | None, start: int, kept: list[_Node]):
+        """Open an element, and add it to the kept ones if it is wanted and lies in nothing opaque."""
+        self.tag, self.parent, self.start = tag, parent, start
+        self.depth = parent.depth + 1 if parent else 0
+        self.lineage = parent.lineage if parent else ()
+        self.sealed = parent.sealed if parent else False
+        if tag.is_kept and not self.sealed:
+            self.lineage += (len(kept),)
+            self.sealed = tag.is_opaque
+            kept.append(self)
+        self.first = len(kept)
+
+    def nearest(self, names: Collection[str], boundaries: Collection[str]) -> _Node | None:
+        """This element, or the nearest around it, that has one of some names, unless a boundary comes first."""
+        node = self
+        while node and node.tag.name not in names:
+            node = None if node.tag.name in boundaries else node.parent
+        return node
+
+    def close_through(self, outermost: _Node, end: int, last: int) -> _Node | None:
+        """End this element and those around it up to another one, and return the element that is then open."""
+        node = self
+        while node is not outermost.parent:
+            node.end, node.last = end, last
+            node = node.parent
+        return node
+
     def as_row(self, texts: list[str]) -> tuple:
         text = "".join(map(unescape, texts[self.start : self.end])) if self.tag.has_text else None
         place = self.depth, self.first - 1, self.last, self.parent.first, self.parent.last
@@ -87,33 +114,17 @@ class _Node:
 
 
 def _kept_elements(document: str, read_tag: Callable[[str], _Tag]) -> list[tuple]:
-    pieces, kept = _MARKUP.split(_LONG_NUMBER.sub(r"&#\1", document)), []
-    root = current = _Node()
-    root.parent, root.depth, root.lineage, root.sealed, root.first = None, 0, (), False, 0
-
-    def close(innermost: _Node, outermost: _Node, end: int) -> _Node:
-        while innermost is not outermost.parent:
-            innermost.end, innermost.last, innermost = end, len(kept) - 1, innermost.parent
-        return innermost
-
-    for at, tag in enumerate(map(read_tag, pieces[1::2]), start=1):
-        if tag.ends:
-            (ended, boundaries), node = tag.ends, current
-            while node is not root and node.tag.name not in boundaries:
-                if node.tag.name in ended:
-                    current = close(current, node, at)
-                    break
-                node = node.parent
+    pieces = _MARKUP.split(_LONG_NUMBER.sub(r"&#\1", document))
+    texts, tags, kept = pieces[::2], map(read_tag, pieces[1::2]), []
+    root = current = _Node(read_tag(""), None, 0, kept)
+    for at, tag in enumerate(tags, start=1):
+        if tag.ends and (ended := current.nearest(*tag.ends)):
+            current = current.close_through(ended, at, len(kept) - 1)
         if tag.opens:
-            node = _Node()
-            node.tag, node.parent, node.depth, node.lineage = tag, current, current.depth + 1, current.lineage
-            if tag.is_kept and not current.sealed:
-                node.lineage += (len(kept),)
-                kept.append(node)
-            node.sealed, node.start, node.first = current.sealed or tag.is_opaque, at, len(kept)
-            current = close(node, node, at) if tag.is_empty else node
-    texts = pieces[::2]
-    close(current, root, len(texts))
+            current = _Node(tag, current, at, kept)
+            if tag.is_empty:
+                current = current.close_through(current, at, len(kept) - 1)
+    current.close_through(root, len(texts), len(kept) - 1)
     return [node.as_row(texts) for node in kept]
 
 

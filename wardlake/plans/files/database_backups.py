@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import paths
@@ -23,15 +23,15 @@ DAILY_FOLDER, WEEKLY_FOLDER = "mysql/daily/", "mysql/weekly/"
 
 def named_backups(listing: DataFrame) -> DataFrame:
     """Each backup with the ``database_name``, ``cnes`` and time (``taken``) in its name; null if that is invalid."""
-    typed = listing.select("file_path", F.split_part("file_path", F.lit("/"), F.lit(2)).alias("backup_type"))
-    name = F.lower(paths.file_name("file_path"))
-    database, unit, taken = (
-        F.when(F.col("backup_type") == "units", extract(name, UNIT_BACKUP, group)).otherwise(
-            extract(name, VACCINE_BACKUP, group)
-        )
-        for group in (1, 2, 3)
-    )
-    return with_computed(typed, cnes=unit, database_name=database, taken=F.translate(taken, "_", "").cast("long"))
+    backup_type = F.substring_index(F.substring_index("file_path", "/", 2), "/", -1)
+    name, of_unit = F.lower(paths.file_name("file_path")), F.col("backup_type") == "units"
+    named = with_computed(listing.select("file_path"), backup_type=backup_type, name=name)
+
+    def part(group: int) -> Column:
+        return F.when(of_unit, extract("name", UNIT_BACKUP, group)).otherwise(extract("name", VACCINE_BACKUP, group))
+
+    taken = F.replace(part(3), F.lit("_")).cast("long")
+    return with_computed(named, database_name=part(1), cnes=part(2), taken=taken).drop("name")
 
 
 def restore_plan(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
