@@ -22,7 +22,10 @@ DAILY_ALLOWANCE, WEEKLY_ALLOWANCE = 1, 8
 def provider_freshness_report(
     spark: SparkSession, data_dir: str, *, weekly_providers: Sequence[str] = ("cedro",), now: datetime = TRIAL_TIME
 ) -> DataFrame:
-    """Each record system's latest episode, its age in whole days, and whether the system has gone quiet."""
+    """Each record system's latest episode, its age in whole days, and whether the system has gone quiet.
+
+    A feed that stops raises no error anywhere, so its silence is measured. Weekly providers are allowed a longer one.
+    """
     latest = (
         read_raw(spark, data_dir, "episodes")
         .groupBy(or_else("prontuario.fornecedor", "?").alias("provider"))
@@ -36,7 +39,10 @@ def provider_freshness_report(
 def episodes_json_envelope(
     spark: SparkSession, data_dir: str, *, keep: Sequence[str] = ("episode_id", "data_particao")
 ) -> DataFrame:
-    """Pack all but the kept columns of each episode into one JSON text, and show its main members as read back."""
+    """Pack all but the kept columns of each episode into one JSON text, and show its main members as read back.
+
+    A table of envelopes keeps its schema when the source gains or loses columns. Nulls are written out, not omitted.
+    """
     members = "paciente struct<cpf: string>, cid struct<id: string>, entrada_datahora string"
     packed = as_text(json_envelope(read_raw(spark, data_dir, "episodes"), keep))
     return with_computed(packed, parsed=F.from_json("json", members)).select(

@@ -195,7 +195,10 @@ def daily_incident_report(
 def incident_list(
     spark: SparkSession, data_dir: str, *, days: Sequence[str | date] = (), now: datetime = TRIAL_TIME
 ) -> DataFrame:
-    """Each day's episodes as flat rows, numbered by code and then by name, with a display name and age."""
+    """Each day's episodes as flat rows, numbered by code and then by name, with a display name and age.
+
+    People are shown by the name that they prefer, and ages are as of ``now``.
+    """
     episodes = among(read_raw(spark, data_dir, "episodes"), "data_particao", resolve_days(days, now.date()))
     rows = flat_episodes(episodes, now.date()).drop("unit_name")
     details = [name for name in rows.columns if name not in ("data_particao", "sort_name")]
@@ -204,7 +207,10 @@ def incident_list(
 
 
 def incident_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's episodes, people and codes per planning area, and for ``ALL`` of the city."""
+    """Each day's episodes, people and codes per planning area, and for ``ALL`` of the city.
+
+    Someone seen in two areas counts in both, but only once for the city. Unknown units fall under ``?``.
+    """
     episodes, units = read_raw(spark, data_dir, "episodes"), read_raw(spark, data_dir, "health_units")
     return (
         with_area(episodes, F.col("estabelecimento.id_cnes"), units)

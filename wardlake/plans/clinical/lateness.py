@@ -53,7 +53,10 @@ def late_rows_audit(
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the delay between writing and arrival, per unit and for ``ALL`` of them."""
+    """Estimated quantiles of the delay between writing and arrival, per unit and for ``ALL`` of them.
+
+    They show how far back a load has to look. Delays are in seconds, and each quantile is one that really occurred.
+    """
     delays = read_raw(spark, data_dir, "visit_records").select(
         or_else("id_cnes", "?").alias("unit"), seconds_between(F.col("created_at"), F.col("received_at")).alias("delay")
     )

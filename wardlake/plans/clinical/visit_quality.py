@@ -15,7 +15,11 @@ from wardlake.sources.raw import read_raw
 
 
 def text_cleanup(spark: SparkSession, data_dir: str, *, keep_punctuation: bool = False) -> DataFrame:
-    """Each visit version's complaint: trimmed, cleaned of invisible and control characters, and without accents."""
+    """Each visit version's complaint: trimmed, cleaned of invisible and control characters, and without accents.
+
+    Pasted text brings characters that defeat searching and matching. Typographic dashes and quotes go too, unless
+    ``keep_punctuation`` is given.
+    """
     complaints = read_raw(spark, data_dir, "visit_records").select("row_id", "queixa").distinct()
     cleaned = with_computed(
         complaints, trimmed=blank_to_null("queixa"), cleaned=clean_text(F.col("queixa"), keep_punctuation)
@@ -24,7 +28,10 @@ def text_cleanup(spark: SparkSession, data_dir: str, *, keep_punctuation: bool =
 
 
 def birth_dates_parse(spark: SparkSession, data_dir: str, *, now: datetime = TRIAL_TIME) -> DataFrame:
-    """Each visit version's birth date, whether it could be read, and the patient's age at check-in."""
+    """Each visit version's birth date, whether it could be read, and the patient's age at check-in.
+
+    Dates are typed by hand, as ISO or day first. Nothing is guessed: any other text is ``invalid``.
+    """
     born, check_in = F.col("birth_date"), F.coalesce(F.col("data_entrada").cast("date"), F.lit(now.date()))
     verdict = F.when(born.isNotNull(), "ok").when(has_text("data_nascimento"), "invalid").otherwise("blank")
     visits = with_computed(read_raw(spark, data_dir, "visit_records"), birth_date=typed_date("data_nascimento"))

@@ -96,7 +96,11 @@ def table_backfill(
     days_per_slice: int = 5,
     slices_at_once: int = SLICES_AT_ONCE,
 ) -> DataFrame:
-    """Backfill a table's date range, by default the last year, skipping the slices that an earlier run finished."""
+    """Backfill a table's date range, by default the last year, skipping the slices that an earlier run finished.
+
+    Rows go to the day in their time column. The result has each slice's stored rows and distinct keys, to check against
+    the source.
+    """
     run = run or Run.trial(spark)
     last = resolve_date(last, run.today)
     first = resolve_date(first, run.today) if first else add_months(last, -12)

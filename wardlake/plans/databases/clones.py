@@ -50,7 +50,10 @@ def tables_clone(
     source_dataset: str = "origem",
     destinations: Sequence[str] = ("main.destino", "main.destino", "partner.origem"),
 ) -> DataFrame:
-    """Clone tables to each ``project.dataset`` in turn; compare every final copy with its source, and log that."""
+    """Clone tables to each ``project.dataset`` in turn; compare every final copy with its source, and log that.
+
+    Partners get a copy of their own, with types, nulls and repeats intact, and never touch the source.
+    """
     run = run or Run.trial(spark)
     database = open_database(spark, data_dir)
 

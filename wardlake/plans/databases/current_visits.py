@@ -36,7 +36,10 @@ def merge_visit_batches(run: Run, batches: Iterable[DataFrame]) -> DataFrame:
 def current_visits_merge(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, since: str | date | None = None
 ) -> DataFrame:
-    """Merge the visit versions received since a date, or all of them, into the table of current visits."""
+    """Merge the visit versions received since a date, or all of them, into the table of current visits.
+
+    The version that was written last wins, so a late older one changes nothing and a merge can be repeated.
+    """
     run = run or Run.trial(spark)
     versions = read_raw(spark, data_dir, "visit_records")
     if since:

@@ -75,12 +75,18 @@ def table_copy(
 
 
 def visits_window_load(spark: SparkSession, data_dir: str, run: Run | None = None, *, since: str = "D-3") -> DataFrame:
-    """Append the visit versions written in the last three days to their staging table."""
+    """Append the visit versions written in the last three days to their staging table.
+
+    Runs overlap on purpose, because versions become visible late; ``late_rows_audit`` shows what they still miss.
+    """
     return table_window_load(spark, data_dir, run, table="visit_records", since=since)
 
 
 def usage_table_copy(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Take yesterday's windowed copy of the app's log, then replace it with today's copy of the whole table."""
+    """Take yesterday's windowed copy of the app's log, then replace it with today's copy of the whole table.
+
+    This is the change from windowed to whole copies. Nothing of the earlier copy remains, not even its day's folder.
+    """
     run = run or Run.trial(spark)
     table_copy(spark, data_dir, run.at(run.now - timedelta(days=1)), schema="app", table="usage_events", since="D-1")
     return table_copy(spark, data_dir, run, schema="app", table="usage_events")

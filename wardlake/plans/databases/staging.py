@@ -60,7 +60,10 @@ def staging_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_day_read(spark: SparkSession, data_dir: str, *, day: str | date = "D-0") -> DataFrame:
-    """Stage visits as CSV in two appends, urgent ones first, and read three columns of one day back."""
+    """Stage visits as CSV in two appends, urgent ones first, and read three columns of one day back.
+
+    It shows that free text survives CSV exactly, and that a day is read without opening any other.
+    """
     run = Run.trial(spark)
     visits, urgent = read_raw(spark, data_dir, "visit_records"), F.col("urgente").eqNullSafe(True)
     table = run.table("rehearsal", "visits", csv_separator=",")

@@ -120,7 +120,11 @@ def request_exams(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def lab_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per laboratory request, with the details of its batch, patient and technician."""
+    """One row per laboratory request, with the details of its batch, patient and technician.
+
+    ``fields`` holds the scalar members as text. Those of the batch, patient and technician carry their parent's name as
+    a prefix. A request has the same ``id`` in every fetch.
+    """
     request = F.col("request")
     return batch_requests(checked_batches(read_feed(spark, data_dir, "lab"))).select(
         "response_id",
@@ -132,7 +136,10 @@ def lab_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per laboratory exam, linked to its request, with the requester's details."""
+    """One row per laboratory exam, linked to its request, with the requester's details.
+
+    Exams that have no results yet are included; ``results`` says how many each has.
+    """
     exam = F.col("exam")
     return request_exams(batch_requests(checked_batches(read_feed(spark, data_dir, "lab")))).select(
         "response_id",
@@ -213,7 +220,10 @@ def lab_window_coverage(
     hours_per_window: float = 1.5,
     now: datetime = TRIAL_TIME,
 ) -> DataFrame:
-    """Every window and area that extraction must cover, up to midnight of ``until``, as loaded, failed or missing."""
+    """Every window and area that extraction must cover, up to midnight of ``until``, as loaded, failed or missing.
+
+    It tells the fetching client what to ask for again. A window has failed if it was fetched but never accepted.
+    """
     start, end = (midnight(resolve_date(day, now.date())) for day in (first, until))
     areas = F.map_from_arrays(F.lit(list(AREA_PROVIDERS)), F.lit(list(AREA_PROVIDERS.values())))
     grid = time_windows(spark, start, end, hours_per_window).select("*", F.explode(areas).alias("area", "provider"))

@@ -142,7 +142,10 @@ def complete_calls(pages: DataFrame) -> DataFrame:
 
 
 def period_coverage(spark: SparkSession, data_dir: str, *, years: int = 5, now: datetime = TRIAL_TIME) -> DataFrame:
-    """For every endpoint and month of the last years, the extracts tried and those that arrived whole."""
+    """For every endpoint and month of the last years, the extracts tried and those that arrived whole.
+
+    Months that were never asked for are included. Those that the service should have by now are ``due``.
+    """
     responses = read_feed(spark, data_dir, "period")
     calls = responses.select("endpoint", period_label(F.col("range_start")).alias("period"), "call_id").distinct()
     tried = (

@@ -90,7 +90,11 @@ def page_hits(responses: DataFrame, default_month: date) -> DataFrame:
 def search_slices_reconcile(
     spark: SparkSession, data_dir: str, *, tolerance_percent: float = TOLERANCE_PERCENT
 ) -> DataFrame:
-    """Compare the hits received for each search slice with the total that the service reported."""
+    """Compare the hits received for each search slice with the total that the service reported.
+
+    The verdict is ``shards`` if part of the index did not answer, ``no_total`` without an exact total, ``mismatch``
+    beyond the tolerance, and else ``empty`` or ``ok``.
+    """
     return reconcile(counted_pages(read_feed(spark, data_dir, "search")), tolerance_percent)
 
 
@@ -103,7 +107,11 @@ def search_hits_load(
     since: str | date | None = None,
     through: str | date | None = None,
 ) -> DataFrame:
-    """Append the hits of complete slices to one staging table per index, by request month; log the other slices."""
+    """Append the hits of complete slices to one staging table per index, by request month; log the other slices.
+
+    Part of a slice would pass for a quiet period, so a slice is loaded whole or not at all. A hit without a readable
+    request time goes to the current month.
+    """
     run = run or Run.trial(spark)
     responses = covering(among(read_feed(spark, data_dir, "search"), "endpoint", indexes), run.today, since, through)
     pages = materialize(counted_pages(responses))

@@ -139,12 +139,18 @@ def unit_api_load(
 
 
 def unit_extraction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares of successful, delayed, unavailable and otherwise failed requests, overall and per area."""
+    """The shares of successful, delayed, unavailable and otherwise failed requests, overall and per area.
+
+    There is one set of rows per endpoint and day. It tells units that are merely late from a service that is down.
+    """
     return extraction_rates(request_log(read_requests(spark, data_dir)))
 
 
 def unit_request_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failed requests of each extraction with their reasons, by area and time."""
+    """The failed requests of each extraction with their reasons, by area and time.
+
+    A failure stays on the list even if a later try succeeded; ``unit_feed_gaps`` shows what is still missing.
+    """
     return failed_requests(request_log(read_requests(spark, data_dir)))
 
 
@@ -180,7 +186,10 @@ def unit_feed_gaps(
     record_system: str = "aurora",
     now: datetime = TRIAL_TIME,
 ) -> DataFrame:
-    """For each area, endpoint and day, the registered units that have not delivered, asked or not."""
+    """For each area, endpoint and day, the registered units that have not delivered, asked or not.
+
+    An empty list counts as a delivery. A unit belongs to the area that the register gives it, whatever a request says.
+    """
     first, last = (resolve_date(day, now.date()) for day in (first, last))
     areas = expected_units(read_raw(spark, data_dir, "health_units"), record_system)
     deliveries = (

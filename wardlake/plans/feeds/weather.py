@@ -34,7 +34,10 @@ def hourly_rows(responses: DataFrame, hours: int) -> DataFrame:
 
 
 def weather_series_load(spark: SparkSession, data_dir: str, run: Run | None = None, *, hours: int = 24) -> DataFrame:
-    """Turn each forecast into its first hourly rows, and write the list of districts as CSV."""
+    """Turn each forecast into its first hourly rows, and write the list of districts as CSV.
+
+    Every fetch of a district is kept, so that forecasts for the same hour can be compared.
+    """
     run = run or Run.trial(spark)
     responses = read_feed(spark, data_dir, "weather")
     districts = responses.select(F.col("endpoint").alias("district")).distinct()

@@ -35,7 +35,10 @@ def lenient_rows(files: DataFrame) -> DataFrame:
 
 
 def lenient_csv_scan(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Read the extracts, marking bad lines and setting them aside in a log without failing their file."""
+    """Read the extracts, marking bad lines and setting them aside in a log without failing their file.
+
+    A line is bad if it has more cells than the header, since its values may have shifted. A short one ends in nulls.
+    """
     run = run or Run.trial(spark)
     rows = materialize(lenient_rows(landed_files(spark, data_dir, "extracts/")))
     run.log("extract_bad_lines", rows.where("bad_line").select("file_path", "row_no", "bad_cells"))

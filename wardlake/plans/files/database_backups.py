@@ -35,7 +35,10 @@ def named_backups(listing: DataFrame) -> DataFrame:
 
 
 def restore_plan(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Choose every unit's newest backup and the newest vaccine backup; log the plan and any invalid names."""
+    """Choose every unit's newest backup and the newest vaccine backup; log the plan and any invalid names.
+
+    The time in a backup's name decides, because copying a file changes its modification time. Nothing is restored.
+    """
     run = run or Run.trial(spark)
     backups = named_backups(landed_files(spark, data_dir, "restore/", "(?:units|vaccine)/.*"))
     valid = F.col("taken").isNotNull()
@@ -74,7 +77,10 @@ def retention_decisions(listing: DataFrame, now: datetime, keep_days: int) -> Da
 def backup_retention_plan(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, keep_days: int = 90
 ) -> DataFrame:
-    """Write down which daily database dumps have expired and which still need their weekly copy."""
+    """Write down which daily database dumps have expired and which still need their weekly copy.
+
+    Monday's dump is the one that is kept as the week's. Nothing is copied or deleted.
+    """
     run = run or Run.trial(spark)
     plan = retention_decisions(landed_files(spark, data_dir, "mysql/"), run.now, keep_days)
     return run.append(run.table("reports", "backup_retention_plan"), plan)

@@ -53,7 +53,10 @@ def convert_packed_to_csv(run: Run, files: DataFrame) -> DataFrame:
 
 
 def dbf_to_csv(spark: SparkSession, data_dir: str, run: Run | None = None, *, folder: str = "dbf/") -> DataFrame:
-    """Convert the dBASE files in a folder to CSV files with the same folders and stems, and return their records."""
+    """Convert the dBASE files in a folder to CSV files with the same folders and stems, and return their records.
+
+    The CSV files go below ``files/`` in the lake. Deleted records are left out, and cut files give what they have.
+    """
     return convert_to_csv(run or Run.trial(spark), landed_files(spark, data_dir, folder, r"(?i).*\.dbf"))
 
 

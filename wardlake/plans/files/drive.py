@@ -56,7 +56,10 @@ def drive_files_migrate(
     first: str | date = "M-0",
     last: str | date = "D-0",
 ) -> DataFrame:
-    """Copy a folder's files modified on a range of UTC dates to ``drive/`` in the lake, and log every outcome."""
+    """Copy a folder's files modified on a range of UTC dates to ``drive/`` in the lake, and log every outcome.
+
+    ZIP archives are replaced by their members. Each outcome has the size and hash of what was stored, for checking.
+    """
     run = run or Run.trial(spark)
     recent = modified_between(resolve_date(first, run.today), resolve_date(last, run.today))
     with scratch_folder(spark, "unpacked") as scratch:

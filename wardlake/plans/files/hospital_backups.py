@@ -179,7 +179,10 @@ def monthly_backups_load(
 
 
 def fixed_width_scan(spark: SparkSession, data_dir: str, *, folder: str = "unpacked/") -> DataFrame:
-    """Read loose fixed-width files under their layouts, by byte range, so that they may be of any size."""
+    """Read loose fixed-width files under their layouts, by byte range, so that they may be of any size.
+
+    Each record becomes a map from field names to text. A file whose layout is missing gives no rows.
+    """
     data = on_storage(landed_files(spark, data_dir, folder, r"[^/]+/[^/]+\._S"), scratch_path(spark, "records"))
     layouts = landed_files(spark, data_dir, folder, r".*\._Sd").select(
         F.rtrim("file_path", F.lit("d")).alias("file_path"), F.col("payload").alias("layout_file")
@@ -206,7 +209,10 @@ def sql_dump_scan(
     folder: str = "unpacked/",
     tables: Sequence[str] = DUMP_TABLES,
 ) -> DataFrame:
-    """Read the rows of chosen tables from loose SQL dumps, by byte range, and set rejected statements aside."""
+    """Read the rows of chosen tables from loose SQL dumps, by byte range, and set rejected statements aside.
+
+    Each one-row ``INSERT`` becomes a map from column names to text. No database is needed, and nothing is executed.
+    """
     run = run or Run.trial(spark)
     statements = loose_statements(spark, data_dir, folder, tables)
     run.log("dump_rejected_statements", _rejected(statements))

@@ -39,7 +39,10 @@ def file_inventory(
     last: str | date = "D-0",
     now: datetime = TRIAL_TIME,
 ) -> DataFrame:
-    """List the files of a folder that match a pattern, such as ``*.csv``, and were modified on a range of UTC dates."""
+    """List the files of a folder that match a pattern, such as ``*.csv``, and were modified on a range of UTC dates.
+
+    Each comes with the pieces of its path and a readable size. No content is read.
+    """
     recent = modified_between(resolve_date(first, now.date()), resolve_date(last, now.date()))
     return described_files(
         landed_files(spark, data_dir, folder).where(recent & matches_glob(F.col("file_path"), pattern))

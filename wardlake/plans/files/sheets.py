@@ -74,7 +74,10 @@ def sheets_load(spark: SparkSession, data_dir: str, run: Run | None = None, *, p
 
 
 def column_names_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the warehouse name that each header cell of the rosters and sheets gets."""
+    """Show the warehouse name that each header cell of the rosters and sheets gets.
+
+    ``clean_name`` is the cell in plain ASCII. ``column_name`` is also lower case and unique within its file.
+    """
     sheets = landed_files(spark, data_dir, "sheets/", r".*\.csv")
     headers = sheets.select("file_path", COMMA.header(F.col("payload")).alias("raw_name")).union(
         roster_files(spark, data_dir).select("file_path", SEMICOLON.header(F.col("payload")))

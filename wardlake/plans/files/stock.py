@@ -156,7 +156,11 @@ def load_snapshots(run: Run, files: DataFrame, profiles: Sequence[str]) -> list[
 
 
 def stock_position_load(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Replace each depot's staged stock position with its newest valid snapshot, and return the rows loaded."""
+    """Replace each depot's staged stock position with its newest valid snapshot, and return the rows loaded.
+
+    Decimal commas become numbers, and rows without a product are left out. A file with no rows, an old first row or a
+    bad number is rejected whole, because part of a position would look like stock that is gone.
+    """
     (rows,) = load_snapshots(run or Run.trial(spark), stock_files(spark, data_dir), [POSITION])
     return rows.drop("data_atualizacao", "other_fields")
 
@@ -164,7 +168,10 @@ def stock_position_load(spark: SparkSession, data_dir: str, run: Run | None = No
 def stock_movements_load(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, profiles: Sequence[str] = MOVEMENTS
 ) -> DataFrame:
-    """Replace each depot's staged orders and receipts with its newest valid exports; return one row per measure."""
+    """Replace each depot's staged orders and receipts with its newest valid exports; return one row per measure.
+
+    Files are checked as in ``stock_position_load``, but rows without a product stay.
+    """
     loaded = load_snapshots(run or Run.trial(spark), stock_files(spark, data_dir), profiles)
     return union_all(
         rows.unpivot(["depot", "row_no", "snapshot_date", "sku"], MEASURES[profile], "measure", "amount").select(
@@ -175,7 +182,10 @@ def stock_movements_load(
 
 
 def stock_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every stock export whether it is current, stale or empty, or mixes update dates."""
+    """Say of every stock export whether it is current, stale or empty, or mixes update dates.
+
+    A depot's system may export yesterday's data under today's name, so rows are held against the date in the name.
+    """
     summaries = file_summaries(stock_files(spark, data_dir))
     return summaries.select("file_path", "row_count", "first_date", "min_date", "max_date", "verdict")
 

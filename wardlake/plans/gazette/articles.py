@@ -109,10 +109,16 @@ def sections(
 
 
 def gazette_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gazette article as ordered plain paragraphs, each with a flag for being centred."""
+    """Every gazette article as ordered plain paragraphs, each with a flag for being centred.
+
+    Empty paragraphs are kept, since they are the only sign of where a block ends.
+    """
     return paragraphs(article_pages(read_raw(spark, data_dir, "portal_pages")))
 
 
 def gazette_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gazette article's body paragraphs, numbered by section and block, under their headers."""
+    """Every gazette article's body paragraphs, numbered by section and block, under their headers.
+
+    An article may hold several acts. Numbering them apart, without the boilerplate, lets each be judged on its own.
+    """
     return sections(gazette_paragraphs(spark, data_dir))

@@ -55,14 +55,21 @@ def day_outcomes(contents: DataFrame) -> DataFrame:
 
 
 def gazette_day_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide for each day whether the city gazette is complete enough to publish, and show what is missing."""
+    """Decide for each day whether the city gazette is complete enough to publish, and show what is missing.
+
+    A day needs an edition, the index of each, and the page of each watched article. Articles that are not HTML are
+    counted as skipped, and do not fail it.
+    """
     return day_outcomes(day_contents(read_raw(spark, data_dir, "portal_pages")))
 
 
 def city_gazette_load(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, days: Sequence[str | date] = ()
 ) -> DataFrame:
-    """Stage the numbered paragraphs of every complete day, record each day's outcome, and return the paragraphs."""
+    """Stage the numbered paragraphs of every complete day, record each day's outcome, and return the paragraphs.
+
+    A day with any failed page gives no rows. By default all days count.
+    """
     run = run or Run.trial(spark)
     pages = read_raw(spark, data_dir, "portal_pages")
     contents = materialize(day_contents(pages, resolve_days(days, run.today)))

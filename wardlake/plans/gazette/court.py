@@ -180,13 +180,19 @@ def staged_cases(run: Run) -> DataFrame:
 
 
 def court_case_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each case number to the court's own id, its case page and the link to its votes."""
+    """Resolve each case number to the court's own id, its case page and the link to its votes.
+
+    The documents of a restricted case are not public, so its link leads to the case page instead.
+    """
     resolved = resolved_cases(read_raw(spark, data_dir, "portal_pages"))
     return resolved.where(F.col("problem").isNull()).drop("elements", "problem")
 
 
 def court_case_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the parties and their representatives on each case page, in page order."""
+    """List the parties and their representatives on each case page, in page order.
+
+    Lawyers and attorneys count as representatives. Names are joined by semicolons; a page without any gives null.
+    """
     pages = read_raw(spark, data_dir, "portal_pages")
     fetched = union_all(_fetched(pages, kind).withColumn("page_kind", F.lit(kind)) for kind in ("case", "case_detail"))
     return with_parties(fetched.withColumn("elements", _case_elements("body"))).select("page_kind", "page_key", *ROLES)

@@ -122,7 +122,11 @@ def gazette_digest(
     days: Sequence[str | date] = (),
     reuse_cases: bool = False,
 ) -> DataFrame:
-    """Build the digest of some days, or of all. A restart can pass ``reuse_cases`` to skip extracting court cases."""
+    """Build the digest of some days, or of all. A restart can pass ``reuse_cases`` to skip extracting court cases.
+
+    Each day gets one HTML document in ``reports/gazette_digest``, with a notice if a gazette failed or nothing was
+    found. The result has one row per item shown.
+    """
     run = run or Run.trial(spark)
     entries, ledger, pages = (
         read_raw(spark, data_dir, name) for name in ("digest_entries", "status_ledger", "portal_pages")

@@ -116,14 +116,21 @@ def with_vote_links(entries: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def digest_entries_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop digest entries that are junk or come from a failed gazette, and give the rest a heading."""
+    """Drop digest entries that are junk or come from a failed gazette, and give the rest a heading.
+
+    Junk is an empty text, a bare mention of an annex, or a stray list item. The heading comes from the entry's folder,
+    or else from its source.
+    """
     entries = read_raw(spark, data_dir, "digest_entries")
     day_status = family_outcomes(read_raw(spark, data_dir, "status_ledger"), entries)
     return kept_entries(entries, day_status).select("entry_id", "data_publicacao", "heading", "content")
 
 
 def cited_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalised case numbers that each day's entries cite, and whether each has been fetched."""
+    """The normalised case numbers that each day's entries cite, and whether each has been fetched.
+
+    It tells the fetching client which court pages the digest still needs.
+    """
     entries = read_raw(spark, data_dir, "digest_entries").dropna(subset="voto")
     citations = (
         with_computed(entries, processo_id=case_number("voto"))
@@ -137,7 +144,10 @@ def cited_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_case_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join digest entries to the court cases that they cite, and choose the link that each entry shows."""
+    """Join digest entries to the court cases that they cite, and choose the link that each entry shows.
+
+    An entry links to the vote if its case could be read, and else to the gazette, with a notice if it did cite one.
+    """
     entries = read_raw(spark, data_dir, "digest_entries")
     cases = extracted_cases(read_raw(spark, data_dir, "portal_pages"), cited_numbers(entries))
     linked = with_vote_links(entries, cases.where(F.col("problem").isNull()))
@@ -145,6 +155,9 @@ def digest_case_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_excerpts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shorten every entry's text without cutting its link, and put rulings and titles of acts in bold."""
+    """Shorten every entry's text without cutting its link, and put rulings and titles of acts in bold.
+
+    A text that has no link is never shortened, since its reader could not get to the rest.
+    """
     entries = read_raw(spark, data_dir, "digest_entries").dropna(subset="content_email")
     return entries.select("entry_id", excerpt(F.concat("content_email", gazette_link("link"))).alias("excerpt"))

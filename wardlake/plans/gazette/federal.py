@@ -118,7 +118,10 @@ def federal_gazette_load(
     days: Sequence[str | date] = (),
     sections: Sequence[str] = SECTIONS,
 ) -> DataFrame:
-    """Stage one row per official act, log bad archives and acts, record each day's outcome, and return the acts."""
+    """Stage one row per official act, log bad archives and acts, record each day's outcome, and return the acts.
+
+    An act has its issuer, place of publication, titles, text, signers and their roles; the staged row has its HTML too.
+    """
     run = run or Run.trial(spark)
     days = resolve_days(days, run.today)
     archives = day_archives(spark, data_dir, days, sections)

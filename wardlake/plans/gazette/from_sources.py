@@ -89,7 +89,10 @@ def gazette_digest_from_sources(
     days: Sequence[str | date] = (),
     subjects: Sequence[str] = SUBJECTS,
 ) -> DataFrame:
-    """Load both gazettes, choose their relevant acts, look up the cited cases and publish the digest, in one run."""
+    """Load both gazettes, choose their relevant acts, look up the cited cases and publish the digest, in one run.
+
+    An act is relevant if it cites a court case, is a decree, resolution or ordinance, or mentions one of ``subjects``.
+    """
     run = run or Run.trial(spark)
     days = resolve_days(days, run.today)
     paragraphs, acts = concurrently(

@@ -101,5 +101,8 @@ def gazette_editions(spark: SparkSession, data_dir: str) -> DataFrame:
 def gazette_index_articles(
     spark: SparkSession, data_dir: str, *, watched: Sequence[str] = WATCHED_FOLDERS
 ) -> DataFrame:
-    """The articles in or below the watched folders of each edition, with their folder paths and titles."""
+    """The articles in or below the watched folders of each edition, with their folder paths and titles.
+
+    These are the articles that concern the health service, and so the ones whose pages have to be fetched.
+    """
     return edition_articles(read_raw(spark, data_dir, "portal_pages"), watched)

@@ -57,12 +57,18 @@ def family_outcomes(ledger: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def latest_extraction_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest ledger outcome, and the number of tries, for each publication day and gazette type."""
+    """The newest ledger outcome, and the number of tries, for each publication day and gazette type.
+
+    The ledger is only ever appended to, so this is its current state.
+    """
     return latest_outcomes(read_raw(spark, data_dir, "status_ledger"))
 
 
 def gazette_family_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, whether the federal gazette and the city gazette were each extracted in full."""
+    """For each day, whether the federal gazette and the city gazette were each extracted in full.
+
+    Silence counts as failure: a day that has digest entries but no outcome for a gazette is not ``ok`` for it.
+    """
     days = family_outcomes(read_raw(spark, data_dir, "status_ledger"), read_raw(spark, data_dir, "digest_entries"))
     return days.unpivot("data_publicacao", FAMILIES, "family", "outcome").select(
         "data_publicacao", "family", "outcome.*"

@@ -48,14 +48,20 @@ def lines_worth_reading(records: DataFrame, levels: Sequence[str] = LEVELS) -> D
 
 
 def build_log_records(spark: SparkSession, data_dir: str, *, folder: str = "logs/") -> DataFrame:
-    """Split raw build logs into timed, levelled records."""
+    """Split raw build logs into timed, levelled records.
+
+    A record runs until the next one starts, so a stack trace stays with its error.
+    """
     return log_records(landed_files(spark, data_dir, folder))
 
 
 def build_log_digest(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, folder: str = "logs/", levels: Sequence[str] = LEVELS
 ) -> DataFrame:
-    """Write a shortened copy of each build log under ``reports/build_logs``, and return the lines that remain."""
+    """Write a shortened copy of each build log under ``reports/build_logs``, and return the lines that remain.
+
+    Debug output, installer chatter and deprecation notices are dropped, leaving what someone on call has to read.
+    """
     run = run or Run.trial(spark)
     files = landed_files(spark, data_dir, folder)
     lines = materialize(lines_worth_reading(log_records(files), levels))

@@ -63,7 +63,10 @@ def build_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_report(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, teams: Sequence[str] = TEAMS
 ) -> DataFrame:
-    """Write every build's verdict, and list each build's failures, errors and warnings with their owners."""
+    """Write every build's verdict, and list each build's failures, errors and warnings with their owners.
+
+    Findings are numbered worst first. Those of models without a known owner go to the first of ``teams``.
+    """
     run = run or Run.trial(spark)
     results = read_raw(spark, data_dir, "model_results")
     found, written = concurrently(

@@ -59,7 +59,10 @@ def with_rates(days: DataFrame, day: str, responses: DataFrame, default_rate: fl
 
 
 def daily_cost_conversion(spark: SparkSession, data_dir: str, *, default_rate: float = DEFAULT_RATE) -> DataFrame:
-    """Each local day's warehouse spending, converted at that day's rate, with the source of the rate."""
+    """Each local day's warehouse spending, converted at that day's rate, with the source of the rate.
+
+    The primary source has no rate at weekends, so a second source and then a default stand in.
+    """
     spending = (
         read_raw(spark, data_dir, "warehouse_jobs")
         .groupBy(local_date("creation_time").alias("cost_date"))
@@ -89,7 +92,10 @@ def costly_jobs(jobs: DataFrame, above_usd: float) -> DataFrame:
 def expensive_jobs_report(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, above_usd: float = 0.5, hours: float = 24
 ) -> DataFrame:
-    """Deliver the last hours' costly queries by people, dearest first and in local currency, or an all-clear."""
+    """Deliver the last hours' costly queries by people, dearest first and in local currency, or an all-clear.
+
+    Scheduled queries are left out, as ``build_cost`` watches those. Addresses are masked because the report is shared.
+    """
     run = run or Run.trial(spark)
     now = instant(run.now)
     since = F.timestamp_micros(F.unix_micros(now) - round(hours * 3600 * 10**6))
@@ -140,7 +146,11 @@ def build_spending(results: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def build_cost(spark: SparkSession, data_dir: str, *, default_rate: float = DEFAULT_RATE) -> DataFrame:
-    """Price each warehouse build, at the rate of the local day on which it ended."""
+    """Price each warehouse build, at the rate of the local day on which it ended.
+
+    A build is charged for the build tool's queries that ran in its time and wrote to its datasets. Builds that overlap
+    may both be charged for one.
+    """
     results = read_raw(spark, data_dir, "model_results")
     days = results.select(local_date("build_finished").alias("day")).distinct()
     # One row per calendar day.

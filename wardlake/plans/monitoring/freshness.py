@@ -50,7 +50,10 @@ def affected_consumers(tables: DataFrame) -> DataFrame:
 def table_freshness_report(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, table_ids: Sequence[str] = ()
 ) -> DataFrame:
-    """Say of every warehouse table whether it was updated today; deliver the affected consumers or an all-clear."""
+    """Say of every warehouse table whether it was updated today; deliver the affected consumers or an all-clear.
+
+    Today is the local day. A table that was never modified counts from its creation.
+    """
     run = run or Run.trial(spark)
     tables = materialize(catalog_tables(among(read_feed(spark, data_dir, "catalog"), "endpoint", table_ids), run.today))
     stale = F.count_if(~F.col("fresh"))
@@ -68,7 +71,10 @@ def stale_table_consumers(spark: SparkSession, data_dir: str, *, now: datetime =
 
 
 def stale_table_impact(spark: SparkSession, data_dir: str, *, now: datetime = TRIAL_TIME) -> DataFrame:
-    """Every table that is stale or is built, through any number of steps, on one; with the nearest such table."""
+    """Every table that is stale or is built, through any number of steps, on one; with the nearest such table.
+
+    A table that was rebuilt today from an old source looks fresh but is not. The nearest stale one is where to look.
+    """
     tables = materialize(
         catalog_tables(read_feed(spark, data_dir, "catalog"), now.date()).select("table_id", "fresh", "sources")
     )

@@ -64,7 +64,10 @@ def open_runs(states: DataFrame, now: datetime) -> DataFrame:
 
 
 def long_running_report(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """List the runs that are still open, oldest first, and deliver those over a day old as candidates to cancel."""
+    """List the runs that are still open, oldest first, and deliver those over a day old as candidates to cancel.
+
+    A run that hangs holds resources and never reports a failure. Nothing is cancelled here.
+    """
     run = run or Run.trial(spark)
     numbered = with_position(open_runs(read_raw(spark, data_dir, "run_states"), run.now), [], ["start_time", "run_id"])
     report = numbered.select(
@@ -87,7 +90,10 @@ def outcome() -> Column:
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each flow's runs, and the rows that they loaded, per local day and outcome."""
+    """Count each flow's runs, and the rows that they loaded, per local day and outcome.
+
+    A run counts once, by its last state. Failures are classed by their message, to tell faults of a source from ours.
+    """
     last = F.max(F.struct(*state_order(), "message", "table_rows", "flow_name"))
     runs = read_raw(spark, data_dir, "run_states").groupBy("run_id").agg(last.alias("last")).select("last.*")
     return runs.groupBy("flow_name", dates.local_date("occurrence").alias("run_date"), outcome().alias("outcome")).agg(
@@ -148,6 +154,9 @@ def resolved_parameters(runs: DataFrame) -> DataFrame:
 
 
 def run_parameters_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each run's relative dates, reference dates, reporting months and area codes to their values."""
+    """Resolve each run's relative dates, reference dates, reporting months and area codes to their values.
+
+    ``D-1`` means another day in every run, so this is the way to find out which run covered which data.
+    """
     runs = read_raw(spark, data_dir, "run_states").select("run_id", "start_time", "flow_parameters").distinct()
     return resolved_parameters(runs)

@@ -168,7 +168,10 @@ def usage_report(
     through: datetime | None = None,
     development: bool = False,
 ) -> DataFrame:
-    """Deliver the counts and alerts of one check, or of all in a range (by default all so far); return the counts."""
+    """Deliver the counts and alerts of one check, or of all in a range (by default all so far); return the counts.
+
+    Each count of recent events stands beside its average over the past week, so that a drop or a surge stands out.
+    """
     run = run or Run.trial(spark)
     events, checks = read_raw(spark, data_dir, "usage_events"), _chosen_checks(check_at, after, through or run.now)
     counts = materialize(count_by_page(_events_for(events, checks, SLOTS_PER_WEEK), "slot"))
@@ -190,7 +193,10 @@ def usage_alerts(
     development: bool = False,
     now: datetime = TRIAL_TIME,
 ) -> DataFrame:
-    """Alerts for development logins, server errors, and intervals in which nobody consulted a record."""
+    """Alerts for development logins, server errors, and intervals in which nobody consulted a record.
+
+    An outage leaves no events, so checks come from the schedule and not from the log.
+    """
     checks = _chosen_checks(check_at, after, now)
     recent = _events_for(read_raw(spark, data_dir, "usage_events"), checks, 2)
     counts = recent.groupBy("slot", "tipo_evento", "resultado").agg(F.count("*").alias("events"))

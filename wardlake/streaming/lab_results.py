@@ -49,7 +49,10 @@ def last_occurrences(results: DataFrame) -> DataFrame:
 def stream_lab_results_upsert(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
 ) -> DataFrame:
-    """Merge laboratory results into ``current/lab_results``, the newest fetch winning; set refused batches aside."""
+    """Merge laboratory results into ``current/lab_results``, the newest fetch winning; set refused batches aside.
+
+    A correction replaces the value that it corrects, even with null. A result that a later fetch lacks is kept.
+    """
     run = run or Run.trial(spark)
     results = KeyedTable(spark, run.path("current", "lab_results"), StructType.fromDDL(STORED_COLUMNS), F.col("week"))
     refusals = run.table("logs", "lab_stream_refused_batches", folders=("batch_no",))

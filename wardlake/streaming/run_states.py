@@ -38,7 +38,10 @@ def combined(summaries: DataFrame) -> DataFrame:
 def stream_run_states(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
 ) -> DataFrame:
-    """Keep ``current/runs``, with one row per run, up to date, and return it."""
+    """Keep ``current/runs``, with one row per run, up to date, and return it.
+
+    A change that arrives late never moves a run backwards. ``ever_failed`` stays true after a successful retry.
+    """
     run = run or Run.trial(spark)
     summaries = as_summaries(open_stream(run, "run_states", data_dir, "run_states", deliveries))
     runs = KeyedTable(spark, run.path("current", "runs"), summaries.schema, F.expr(f"run_id div {IDS_PER_RANGE}"))

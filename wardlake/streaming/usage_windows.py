@@ -31,7 +31,10 @@ def _summed(rows: DataFrame) -> DataFrame:
 def stream_usage_counts(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
 ) -> DataFrame:
-    """Keep a table of event counts per half hour, type, status and page up to date, and return it."""
+    """Keep a table of event counts per half hour, type, status and page up to date, and return it.
+
+    ``deliveries`` is a folder in which Parquet files arrive. Without it, the stored raw table is replayed.
+    """
     run = run or Run.trial(spark)
     counts = _windows_table(
         run, "usage_counts", "windows", "tipo_evento string, resultado string, page string, events bigint"

@@ -29,7 +29,10 @@ def append_unseen(table: Table, batch: DataFrame) -> None:
 def stream_visits_landing(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
 ) -> DataFrame:
-    """Stream visit versions into ``landing/visits`` by day, dropping repeats however late they come."""
+    """Stream visit versions into ``landing/visits`` by day, dropping repeats however late they come.
+
+    ``deliveries`` is a folder in which Parquet files arrive. Without it, the stored raw table is replayed.
+    """
     run = run or Run.trial(spark)
     stream = open_stream(run, "visits", data_dir, "visit_records", deliveries)
     versions = with_day_folders(stream.withColumnRenamed("id", "gid"), F.col("created_at"))
