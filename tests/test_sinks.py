@@ -44,6 +44,13 @@ def test_modes_create_a_table_and_then_differ(spark, run, mode, days):
     assert sorted(table.read_text([MONTH, DAY]).collect()) == [("05", f"2026-05-0{day}") for day in days]
 
 
+def test_an_append_does_not_publish_what_a_killed_write_left_behind(spark, run):
+    table = run.table("test", "numbers", folders=())
+    spark.range(5).write.parquet(f"{table.path}/_temporary/0/task_202601010000_0001_m_000000")
+    table.write(spark.range(1), Mode.APPEND)
+    assert table.read().count() == 1
+
+
 def test_the_failing_mode_refuses_an_existing_table(spark, run):
     table = run.table("test", "days")
     table.stage(on(spark, 1), F.col("day"), Mode.FAIL)

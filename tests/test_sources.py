@@ -12,7 +12,8 @@ from tests.awkward.files import DBASE, DUMP, LAYOUT, RECORDS
 from tests.brute_force import formats
 from tests.builders import at
 from tests.support import assert_same_rows, evaluate, rows_of, x
-from wardlake.plans.databases.extracts import table_window_load
+from wardlake.plans.databases.extracts import table_copy, table_window_load
+from wardlake.session import SPARK_ERRORS
 from wardlake.sources import dbc
 from wardlake.sources.database import JdbcDatabase, TimeWindow, open_database
 from wardlake.sources.dbase import dbase_records, with_dbase_header
@@ -159,3 +160,14 @@ def test_a_job_reads_a_live_database_with_properties_from_the_session(spark, jdb
     configure({"spark.wardlake.jdbc.user": "APP"})
     assert open_database(spark, jdbc_url).properties == {"user": "APP"}
     assert table_window_load(spark, jdbc_url, table="visits", since="D-0").count() == 19
+
+
+def test_a_source_that_fails_halfway_leaves_the_previous_copy(spark, jdbc_url, run):
+    database = spark._jvm.java.sql.DriverManager.getConnection(jdbc_url).createStatement()
+    database.execute("CREATE VIEW shares AS SELECT id FROM visits")
+    table_copy(spark, jdbc_url, run, schema="app", table="shares")
+    database.execute("DROP VIEW shares")
+    database.execute("CREATE VIEW shares AS SELECT 1 / (id - 200) AS id FROM visits")
+    with pytest.raises(SPARK_ERRORS):
+        table_copy(spark, jdbc_url, run, schema="app", table="shares")
+    assert run.table("databases", "app__shares").read().count() == 241

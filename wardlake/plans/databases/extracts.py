@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import wall_clock
 from wardlake.run import Run
+from wardlake.session import materialize
 from wardlake.sinks.tables import DAY, Mode
-from wardlake.sources.database import TimeWindow, open_database
+from wardlake.sources.database import JdbcDatabase, TimeWindow, open_database
 
 
 class NoRowsError(RuntimeError):
@@ -64,11 +65,15 @@ def table_copy(
 ) -> DataFrame:
     """Replace the staging table ``<schema>__<table>`` with a whole source table, or its rows since a date.
 
-    ``data_dir`` may be a JDBC URL. An empty extraction leaves the previous copy in place. Return the stored copy.
+    ``data_dir`` may be a JDBC URL. An empty or broken extraction leaves the previous copy. Return the stored copy.
     """
     run = run or Run.trial(spark)
     window = TimeWindow.resolve(time_column, run.now, since=since) if since else None
-    rows = open_database(spark, data_dir, split_column).read(f"{schema}.{table}", window)
+    database = open_database(spark, data_dir, split_column)
+    rows = database.read(f"{schema}.{table}", window)
+    if isinstance(database, JdbcDatabase):
+        # A connection may drop halfway, so the previous copy is not touched until every row has arrived.
+        rows = materialize(rows)
     target = run.table(dataset, f"{schema}__{table}")
     run.land(target, rows, Mode.REPLACE)
     return target.read_text([*rows.columns, "loaded_at", DAY])

@@ -12,7 +12,7 @@ from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.files import write_lines
 from wardlake.sources.delimited import COMMA, SEMICOLON, csv_rows
-from wardlake.sources.files import file_content, landed_files, matches_glob
+from wardlake.sources.files import landed_files, matches_glob, read_listed
 
 _NAME = r"(?!\.\.?(?:/|\.csv\z))[^/]+"
 
@@ -48,9 +48,8 @@ def table_lines(files: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def stored_rows(sheets: DataFrame, root: str) -> DataFrame:
-    """Read sheets' tables back. A list of paths is tiny next to the files that it names, so it is shared out first."""
-    listing = sheets.repartition(sheets.sparkSession.sparkContext.defaultParallelism, "file_path")
-    tables = listing.select("file_path", "book", "sheet", file_content(root, "target_path").alias("payload"))
+    """Read sheets' tables back."""
+    tables = read_listed(sheets.select("file_path", "book", "sheet", "target_path"), root, "target_path")
     fields = F.map_from_arrays("header", "cells")
     return csv_rows(tables, SEMICOLON).select("book", "sheet", "row_no", fields.alias("fields"))
 

@@ -61,11 +61,11 @@ def _events_for(events: DataFrame, checks: range, slots_back: int) -> DataFrame:
     return events.where((created >= start) & (created < end)).withColumn("slot", slot_of(created))
 
 
-def _by_check(slots: DataFrame, checks: range) -> DataFrame:
-    """Rows of slots, once for each ``check`` whose interval holds the slot."""
+def _by_check(slots: DataFrame) -> DataFrame:
+    """Rows of slots, once for each ``check``, scheduled or not, whose interval would hold the slot."""
     slot, check = F.col("slot"), F.col("check")
     near = slots.withColumn("check", F.explode(F.array(slot + 1, slot + 2)))
-    return near.where(_is_scheduled(check, checks) & ((check == slot + 1) | ~_is_busy(check)))
+    return near.where((check == slot + 1) | ~_is_busy(check))
 
 
 def count_by_page(events: DataFrame, period: str) -> DataFrame:
@@ -85,11 +85,8 @@ def count_by_page(events: DataFrame, period: str) -> DataFrame:
 
 
 def check_users(events: DataFrame, checks: range) -> DataFrame:
-    return (
-        _by_check(_events_for(events, checks, 2), checks)
-        .groupBy("check")
-        .agg(F.count_distinct("autor_cpf").alias("users"))
-    )
+    """The distinct ``users`` in the interval of each check. Counts of slots could not be added up to give them."""
+    return _by_check(_events_for(events, checks, 2)).groupBy("check").agg(F.count_distinct("autor_cpf").alias("users"))
 
 
 def check_counts(counts: DataFrame, users: DataFrame, checks: range) -> DataFrame:
@@ -131,7 +128,7 @@ def check_alerts(counts: DataFrame, checks: range, development: bool = False) ->
     In the app's ``development`` environment, development logins are normal.
     """
     kind, status = F.col("tipo_evento"), F.col("resultado")
-    seen = _by_check(counts, checks)
+    seen = _by_check(counts).where(_is_scheduled(F.col("check"), checks))
     development_login = starts_with_any(kind, ACCESS_TYPES) & kind.contains("desenvolvimento")
     rules = F.array(
         F.when(development_login & F.lit(not development), "dev_login"),

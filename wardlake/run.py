@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlake import storage
 from wardlake.clock import TRIAL_TIME
@@ -73,17 +74,21 @@ class Run:
         stored = table.read_text([*columns, "load_id"], self.today if by_load_day else None)
         return stored.where(F.col("load_id") == self.id).drop("load_id")
 
+    def _append(self, table: Table, rows: DataFrame) -> StructType:
+        stamped = self.by_load_day(self.stamp(rows))
+        table.write(stamped, Mode.APPEND, rebalance=False)
+        return stamped.schema
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stamp typed rows, append them to the load day's folder of a table, and return them as they are stored."""
-        stamped = self.by_load_day(self.stamp(rows))
-        table.write(stamped, Mode.APPEND)
-        return table.read(stamped.schema, self.today).where(F.col("load_id") == self.id).select(*rows.columns)
+        routes = [name for name in table.folders if name not in DAY_FOLDERS]
+        schema = self._append(table, rows.hint("rebalance", *routes))
+        return table.read(schema, self.today).where(F.col("load_id") == self.id).select(*rows.columns)
 
     def log(self, name: str, rows: DataFrame, problem: Column | None = None) -> None:
         """Append typed rows to ``logs/<name>`` by load day. All count as problems, or those that meet a condition."""
         seen, count = Observation(), F.count("*") if problem is None else F.count_if(problem)
-        observed = rows.hint("rebalance").observe(seen, count.alias("problems"))
-        self.table("logs", name).write(self.by_load_day(self.stamp(observed)), Mode.APPEND, rebalance=False)
+        self._append(self.table("logs", name), rows.hint("rebalance").observe(seen, count.alias("problems")))
         self.count_problems(name, seen.get["problems"])
 
     def count_problems(self, log: str, count: int) -> None:
@@ -93,4 +98,4 @@ class Run:
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Leave a report in ``reports/<name>`` for whatever sends messages. The library itself sends nothing."""
-        self.table("reports", name).write(self.by_load_day(self.stamp(rows)), Mode.APPEND)
+        self._append(self.table("reports", name), rows.hint("rebalance"))

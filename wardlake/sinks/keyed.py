@@ -41,9 +41,12 @@ class KeyedTable:
         return int(commits[-1].removesuffix(".json")), json.loads(folder.read(f"commits/{commits[-1]}"))
 
     @property
-    def _shard(self) -> Column:
+    def shard(self) -> Column:
         return F.pmod(F.zeroifnull(self.locality), F.lit(self.shards)).cast("int").alias("shard")
 
+    def shards_of(self, rows: DataFrame) -> list[int]:
+        return [row.shard for row in rows.select(self.shard).distinct().collect()]
+
     def read(self, shards: Collection[int] | None = None) -> DataFrame:
         """The last complete state, or some shards of it."""
         _, folders = self._last_commit()
@@ -54,13 +57,10 @@ class KeyedTable:
         ]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
-    def merge(
-        self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_no: int | None = None
-    ) -> list[int]:
-        """Merge a batch and return its shards. ``reduce`` turns stored and new rows, stacked, into one row per key."""
-        touched = [row.shard for row in batch.select(self._shard).distinct().collect()]
+    def merge(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_no: int | None = None) -> None:
+        """Merge a batch. ``reduce`` turns stored and new rows, stacked, into one row per key."""
+        touched = self.shards_of(batch)
         self.replace(touched, reduce(self.read(touched).unionByName(batch)), batch_no)
-        return touched
 
     def replace(self, shards: Collection[int], rows: DataFrame, batch_no: int | None = None) -> None:
         """Make some rows the whole content of their shards.
@@ -72,7 +72,7 @@ class KeyedTable:
         if number <= last or not shards:
             return
         target = f"{number:012d}-{uuid.uuid4().hex}"
-        sharded = rows.select(*self.schema.names, self._shard)
+        sharded = rows.select(*self.schema.names, self.shard)
         if len(shards) > FEW_SHARDS:
             sharded = sharded.hint("rebalance", "shard")
         sharded.write.partitionBy("shard").parquet(f"{self.path}/data/{target}")

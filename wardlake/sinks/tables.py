@@ -5,6 +5,7 @@ A *staging* table holds every column as text with null as empty, so that a chang
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -87,6 +88,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable()))
 
 
+def _own_work_folder() -> dict[str, int]:
+    """Writes share one work folder by default, so a commit would also publish what a killed write had left there."""
+    return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at a path, with one folder level per name in ``folders``. It is Parquet unless a separator is given."""
@@ -126,6 +132,7 @@ class Table:
             mode="overwrite" if exists or by_partition else "append",
             partitionBy=list(self.folders),
             partitionOverwriteMode="dynamic" if by_partition else "static",
+            **_own_work_folder(),
             **self._format,
         )
 

@@ -7,7 +7,7 @@ have a ``location``, through which archives, dumps and fixed-width files are rea
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -94,14 +94,34 @@ def on_storage(files: DataFrame, scratch: str) -> DataFrame:
     return write_files(named, scratch).select("file_path", "size_bytes", location.alias("location"))
 
 
-def file_content(root: str, path: Column | str) -> Column:
-    """The whole content of the file at a path under a root."""
-    folder = storage.Folder(root)
+def _fetched(rows: DataFrame, arguments: Sequence[str], fetch: Callable[..., bytes], name: str) -> DataFrame:
+    """Replace some columns by the bytes that a function fetches for them.
 
-    def fetch_files(paths: pa.Array) -> pa.Array:
-        return pa.array([folder.read(relative) for relative in paths.to_pylist()], pa.binary())
+    Many short rows may stand for a lot of data, so results are passed on as they come, not a whole batch at a time.
+    """
+    kept = rows.drop(*arguments).schema
+
+    def fetch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, held_bytes = [], 0
+            for done, given in enumerate(batch.select(arguments).to_pylist(), start=1):
+                held.append(fetch(*given.values()))
+                held_bytes += len(held[-1])
+                if held_bytes >= BLOCK_BYTES or done == len(batch):
+                    described = batch.select(kept.names).slice(done - len(held), len(held))
+                    yield described.append_column(name, pa.array(held, pa.binary()))
+                    held, held_bytes = [], 0
+
+    return rows.mapInArrow(fetch_rows, StructType([*kept, StructField(name, BinaryType())]))
 
-    return F.arrow_udf(fetch_files, BinaryType()).asNondeterministic()(path)
+
+def read_listed(listing: DataFrame, root: str, path: str) -> DataFrame:
+    """Replace a column of paths under a root by each file's ``payload``.
+
+    A list of paths is tiny next to the files that it names, so it is shared out first.
+    """
+    shared = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, path)
+    return _fetched(shared, [path], storage.Folder(root).read, "payload")
 
 
 def read_exactly(file: pa.NativeFile, offset: int, length: int) -> bytes:
@@ -122,21 +142,13 @@ def read_blocks(
     ranges = (
         (files if "payload" in files.columns else unloaded(files))
         .withColumn("offset", F.explode(offsets(F.col("size_bytes"), block_bytes)))
-        .withColumn("length", F.least(block_bytes, F.col("size_bytes") - F.col("offset")))
+        .withColumns({"start": F.col("offset"), "length": F.least(block_bytes, F.col("size_bytes") - F.col("offset"))})
+        .drop("size_bytes")
         .repartition(tasks)
     )
-    kept = ranges.drop(*CONTENT_COLUMNS, "length").schema
 
-    def fetch_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, held_bytes = [], 0
-            for done, wanted in enumerate(batch.select(["location", "payload", "offset", "length"]).to_pylist(), 1):
-                with storage.open_content(wanted["location"], wanted["payload"]) as file:
-                    held.append(read(file, wanted["offset"], wanted["length"]))
-                held_bytes += len(held[-1])
-                if held_bytes >= BLOCK_BYTES or done == len(batch):
-                    described = batch.select(kept.names).slice(done - len(held), len(held))
-                    yield described.append_column("block", pa.array(held, pa.binary()))
-                    held, held_bytes = [], 0
+    def fetch(location: str | None, payload: bytes | None, offset: int, length: int) -> bytes:
+        with storage.open_content(location, payload) as file:
+            return read(file, offset, length)
 
-    return ranges.mapInArrow(fetch_blocks, StructType([*kept, StructField("block", BinaryType())]))
+    return _fetched(ranges, ["location", "payload", "start", "length"], fetch, "block")

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over folders of delivered files.
 
 Rows can be weeks late and must still count, so no watermark could bound a state store. Each stream keeps its state in
-its own output table instead, and a batch reads and rewrites only the parts of that table that it touches.
+its own output table instead, and a batch appends to that table or rewrites only the parts that it touches.
 """

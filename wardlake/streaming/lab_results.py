@@ -17,6 +17,7 @@ from wardlake.sinks.tables import Mode
 from wardlake.sources.responses import NEWEST
 from wardlake.streaming.deliveries import drain, open_stream
 
+REFUSAL_LOG = "lab_stream_refused_batches"
 OCCURRENCE = (*NEWEST, "request_position", "exam_position", "position")
 STORED_COLUMNS = """
     id string, exame_id string, resultado string, fetched_at timestamp_ntz, response_id bigint, request_position int,
@@ -55,16 +56,16 @@ def stream_lab_results_upsert(
     """
     run = run or Run.trial(spark)
     results = KeyedTable(spark, run.path("current", "lab_results"), StructType.fromDDL(STORED_COLUMNS), F.col("week"))
-    refusals = run.table("logs", "lab_stream_refused_batches", folders=("batch_no",))
+
+    def set_aside(found: DataFrame, batch_no: int) -> None:
+        refused = found.select("response_id", "refusal", F.lit(batch_no).alias("batch_no")).dropna()
+        run.table("logs", REFUSAL_LOG, folders=("batch_no",)).write(refused, Mode.REPLACE_PARTITIONS)
+        run.count_problems(REFUSAL_LOG, refused.count())
 
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
         found = materialize(result_occurrences(lab.batch_requests(lab.checked_batches(batch), keep_refused=True)))
-        refused = found.select("response_id", "refusal", F.lit(batch_no).alias("batch_no")).dropna()
-        concurrently(
-            spark,
-            lambda: results.merge(found.dropna(subset="position").drop("refusal"), last_occurrences),
-            lambda: refusals.write(refused, Mode.REPLACE_PARTITIONS),
-        )
+        occurrences = found.dropna(subset="position").drop("refusal")
+        concurrently(spark, lambda: results.merge(occurrences, last_occurrences), lambda: set_aside(found, batch_no))
 
     responses = open_stream(run, "lab_results", data_dir, "api_responses", deliveries, F.col("feed") == "lab")
     drain(run, "lab_results", responses, merge_batch)

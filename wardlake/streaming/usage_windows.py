@@ -6,26 +6,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.operators.rows import union_all
 from wardlake.plans.monitoring.usage import count_by_page
 from wardlake.run import Run
 from wardlake.session import materialize
 from wardlake.sinks.keyed import KeyedTable
+from wardlake.sinks.tables import Mode, Table
 from wardlake.streaming.deliveries import drain, open_stream
 
+COUNTS = ("events", "users")
+
 
 def _window_start(length: str) -> Column:
     return F.window("created_at", length, "30 minutes")["start"].alias("window_start")
 
 
-def _windows_table(run: Run, stream: str, name: str, columns: str) -> KeyedTable:
+def _windows_table(run: Run, stream: str, columns: str) -> KeyedTable:
     """A table of windows, sharded by week. It lies with its stream's progress, whose batch numbers it relies on."""
     schema = StructType.fromDDL(f"window_start timestamp_ntz, {columns}")
     week = F.floor(F.unix_date(F.col("window_start").cast("date")) / 7)
-    return KeyedTable(run.spark, run.path("streams", stream, name), schema, week)
+    return KeyedTable(run.spark, run.path("streams", stream, "windows"), schema, week)
 
 
 def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*(name for name in rows.columns if name != "events")).agg(F.sum("events").alias("events"))
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name in COUNTS)
+    return rows.groupBy(*rows.drop(*COUNTS).columns).agg(*totals)
 
 
 def stream_usage_counts(
@@ -36,9 +41,7 @@ def stream_usage_counts(
     ``deliveries`` is a folder in which Parquet files arrive. Without it, the stored raw table is replayed.
     """
     run = run or Run.trial(spark)
-    counts = _windows_table(
-        run, "usage_counts", "windows", "tipo_evento string, resultado string, page string, events bigint"
-    )
+    counts = _windows_table(run, "usage_counts", "tipo_evento string, resultado string, page string, events bigint")
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         counted = count_by_page(batch.select("*", _window_start("30 minutes")), "window_start")
@@ -48,27 +51,39 @@ def stream_usage_counts(
     return counts.read()
 
 
+def _newcomers(seen: Table, sightings: DataFrame, windows: DataFrame, shards: list[int], batch_no: int) -> DataFrame:
+    """Append the sightings of users that are the first in their windows, and count those ``users`` by window.
+
+    Rows are marked with their batch and counted as stored, so a batch that is handed over twice gives the same counts.
+    """
+    marked = sightings.distinct().withColumn("batch_no", F.lit(batch_no).cast("long"))
+
+    def stored() -> DataFrame:
+        return seen.read(marked.schema).where(F.col("shard").isin(shards))
+
+    # A batch has at most one window per half hour of the calendar. Sightings are far more than their files suggest.
+    earlier = stored().join(F.broadcast(windows), "window_start", "left_semi").hint("merge")
+    seen.write(marked.join(earlier, sightings.columns, "left_anti"), Mode.APPEND, rebalance=False)
+    return stored().where(F.col("batch_no") == batch_no).groupBy("window_start").agg(F.count("*").alias("users"))
+
+
 def stream_active_users(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
 ) -> DataFrame:
     """Keep a table of events and exact distinct users per sliding hour up to date, and return it.
 
-    Who was active in each window is stored too, one row per window and user, and the touched weeks are recounted
-    from that.
+    Who was seen in each window is stored too, in a table that only grows, and a batch adds the users who are new to it.
     """
     run = run or Run.trial(spark)
-    presence = _windows_table(run, "active_users", "presence", "autor_cpf string, events bigint")
-    windows = _windows_table(run, "active_users", "windows", "events bigint, users bigint")
+    windows = _windows_table(run, "active_users", "events bigint, users bigint")
+    seen = Table(spark, run.path("streams", "active_users", "seen"), folders=("shard",))
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
-        events = batch.select(_window_start("1 hour"), "autor_cpf", F.lit(1).cast("long").alias("events"))
-        touched = presence.merge(events, _summed, batch_no)
-        recounted = (
-            presence.read(touched)
-            .groupBy("window_start")
-            .agg(F.sum("events").alias("events"), F.count("autor_cpf").alias("users"))
-        )
-        windows.replace(touched, recounted, batch_no)
+        events = batch.select(_window_start("1 hour"), "autor_cpf")
+        counted = materialize(events.groupBy("window_start").agg(F.count("*").alias("events")))
+        shards = windows.shards_of(counted)
+        newcomers = _newcomers(seen, events.dropna().select("*", windows.shard), counted, shards, batch_no)
+        windows.replace(shards, _summed(union_all([windows.read(shards), counted, newcomers])), batch_no)
 
     drain(run, "active_users", open_stream(run, "active_users", data_dir, "usage_events", deliveries), add_batch)
     return windows.read()
