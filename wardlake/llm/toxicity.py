@@ -13,15 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import bounds_of, distinct
 from wardlake.llm.batches import as_lists, limit_batches, slices, text_or_empty, utf8_values, with_results
 from wardlake.llm.learning import labelled_sample, minimize, prior_log_odds, sigmoid
+from wardlake.session import stored
 
-NGRAM_SIZES = (3, 4, 5)
-SLOT_BITS = 20
+NGRAM_SIZES = (4, 6, 8)
+SLOT_BITS = 22
 SLOTS = 2**SLOT_BITS
+# Counts are added up across tasks in ranges of this many slots.
+RANGE_SLOTS = 2**16
+COUNT_BYTES = 2**18
 HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -63,52 +66,53 @@ class NgramModel:
         return sigmoid(self.bias + np.bincount(owners, (self.ratios * self.weights)[features], len(texts)))
 
 
-def _document_counts(sample: DataFrame) -> np.ndarray:
-    """``counts[label, slot]``: the documents with an n-gram in that slot. Each task adds up its own rows first."""
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's ``counts[label, slot]`` of documents, packed by range of slots, and the ``totals`` of each label."""
+    counts = np.zeros((2, SLOTS), np.int32)
+    for batch in batches:
+        for label in (0, 1):
+            for texts in slices(batch["text"].filter(batch["label"].to_numpy() == label), COUNT_BYTES):
+                np.add.at(counts[label], ngram_slots(texts)[1], np.int32(1))
+    totals = counts.sum(axis=1, dtype=np.int64)
+    for first in range(0, SLOTS, RANGE_SLOTS) if totals.any() else ():
+        packed = counts[:, first : first + RANGE_SLOTS].tobytes()
+        yield pa.record_batch({"first": [first], "counts": [packed], "totals": [totals]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS), np.int64)
-        for batch in batches:
-            for label in (0, 1):
-                for texts in slices(batch["text"].filter(batch["label"].to_numpy() == label), 2**18):
-                    np.add.at(counts[label], ngram_slots(texts)[1], 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"slot": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+
+def _telling_slots(sample: DataFrame, min_evidence: float, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots whose counts differ most clearly between the labels, by the G statistic, and their log-count ratios."""
+
+    def weigh(parts: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(part.as_buffer(), np.int32).reshape(2, -1) for part in parts["counts"])
+        totals, slots = np.sum(parts["totals"].to_pylist(), axis=0), np.flatnonzero(counts.any(axis=0))
+        seen, shares = counts[:, slots], (totals[:, None] + 1) / (totals.sum() + 2)
+        evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
+        # Smoothing in proportion to each label's size gives a ratio of 0 to an n-gram that was never seen.
+        clean, toxic = np.log(seen / shares + 2)
+        columns = {"slot": parts["first"][0].as_py() + slots, "docs": seen.sum(axis=0), "ratio": toxic - clean}
+        return pa.table(columns | {"evidence": evidence}).filter(evidence >= min_evidence)
 
     limit_batches(sample.sparkSession)
-    totals = (
+    clearest = (
         sample.select(text_or_empty().alias("text"), "label")
-        .mapInArrow(count, "slot bigint, clean bigint, toxic bigint")
-        .groupBy("slot")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .mapInArrow(_count_documents, "first bigint, counts binary, totals array<bigint>")
+        .groupBy("first")
+        .applyInArrow(weigh, "slot bigint, docs bigint, ratio double, evidence double")
         .toArrow()
+        .sort_by([("evidence", "descending"), ("slot", "ascending")])
     )
-    counts = np.zeros((2, SLOTS), np.int64)
-    counts[:, totals["slot"].to_numpy()] = totals["clean"].to_numpy(), totals["toxic"].to_numpy()
-    return counts
-
-
-def _telling_slots(counts: np.ndarray, min_evidence: float, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots whose counts differ most clearly between the labels, by the G statistic, and their log-count ratios."""
-    slots = np.flatnonzero(counts.any(axis=0))
-    seen = counts[:, slots]
-    shares = (seen.sum(axis=1, keepdims=True) + 1) / (seen.sum() + 2)
-    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")
-    kept = np.sort(best[(evidence[best] >= min_evidence) & (seen.sum(axis=0)[best].cumsum() <= max_entries)])
-    # Smoothing in proportion to each label's size gives a ratio of 0 to an n-gram that was never seen.
-    clean, toxic = np.log(seen[:, kept] / shares + 2)
-    return slots[kept], toxic - clean
+    kept = clearest.filter(np.cumsum(clearest["docs"]) <= max_entries).sort_by("slot")
+    return kept["slot"].to_numpy(), kept["ratio"].to_numpy()
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_examples: int = 30_000,
-    max_entries: int = 3_000_000,
+    max_examples: int = 25_000,
+    max_entries: int = 2_000_000,
     min_evidence: float = 10.83,
-    ridge: float = 10.0,
+    ridge: float = 1.0,
 ) -> NgramModel:
     """Learn a 0/1 column of ``labels`` from the ``text`` of the documents with the same ``doc_id``.
 
@@ -117,8 +121,8 @@ def train_toxicity_model(
     the sample's matrix has at most ``max_entries`` non-zero cells. Only that matrix is collected. With one class or
     none, the model gives every text the smoothed share of label 1.
     """
-    sample = labelled_sample(docs, labels, label, max_examples)
-    slots, ratios = _telling_slots(_document_counts(sample), min_evidence, max_entries)
+    sample = stored(labelled_sample(docs, labels, label, max_examples))
+    slots, ratios = _telling_slots(sample, min_evidence, max_entries)
 
     def describe(texts: pa.Array) -> list:
         owners, found = ngram_slots(texts, _slot_mask(slots))
