@@ -91,7 +91,8 @@ def with_fingerprint(
         .withColumn("_strides", F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int")))
         .withColumn("_by_kmer", F.sort_array(F.transform("_kmers", _packed)))
         .withColumn("_by_hash", F.sort_array(F.transform("_by_kmer", _numbered)))
-        .select(*others, digits.alias(name))
+        .select("_row", digits.alias("_digits"))
+        .select(*others, F.col("_digits").alias(name))
     )
 
 

@@ -9,6 +9,7 @@ windows around them, and a second look-up finds the first document of each such
 
 from __future__ import annotations
 
+import math
 from itertools import combinations, count
 
 import numpy as np
