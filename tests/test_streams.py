@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -53,6 +54,18 @@ def test_a_stream_resumes_after_stopping_between_storing_a_batch_and_recording_i
     assert_same_rows(deliver_and_run(), brute_force.expected_rows(job, awkward_dir))
 
 
+@pytest.mark.parametrize(("job", "table", "first_files"), [(*one[:2], 1 + at % 2) for at, one in enumerate(STREAMS)])
+def test_a_stream_takes_the_files_that_a_small_table_gains(spark, awkward_dir, tmp_path, run, job, table, first_files):
+    rows, folder = pq.read_table(f"{awkward_dir}/{table}.parquet"), tmp_path / "raw data" / f"{table}.parquet"
+    folder.mkdir(parents=True)
+    for parts, modified in ((range(first_files), 2 * 10**9), ([first_files], 10**9)):
+        for part in parts:
+            pq.write_table(rows[part :: first_files + 1], folder / f"{part}.parquet")
+            os.utime(folder / f"{part}.parquet", (modified, modified))
+        result = JOBS[job](spark, str(folder.parent), run)
+    assert_same_rows(result, brute_force.expected_rows(job, awkward_dir))
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path, run, lake):
     read_raw(spark, awkward_dir, "run_states").repartition(6).write.parquet(f"{tmp_path}/run_states.parquet")
     current = JOBS["stream_run_states"](spark, str(tmp_path), run)

@@ -24,6 +24,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not taken. On HDFS and local disks that is a single, atomic step."""
+    old, new = map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), (source, target))
+    filesystem = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a location, and its name there. Names are taken literally, never URL-decoded."""
     scheme, separator, rest = location.partition("://")
@@ -84,8 +93,15 @@ class Folder:
         with self.create(relative) as sink:
             sink.write(content)
 
-    def names(self, relative: str = "") -> list[str]:
-        """The sorted names directly inside a subfolder, without hidden and marker files; none if it is absent."""
+    def has(self, relative: str = "") -> bool:
         filesystem, path = locate(self.location(relative))
-        entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return sorted(entry.base_name for entry in entries if not entry.base_name.startswith((".", "_")))
+        return filesystem.get_file_info(path).type != fs.FileType.NotFound
+
+    def entries(self, relative: str = "") -> list[fs.FileInfo]:
+        """Everything directly inside a subfolder, whatever its name or size; nothing if that is absent."""
+        filesystem, path = locate(self.location(relative))
+        return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
+    def names(self, relative: str = "") -> list[str]:
+        """The sorted names in one of the lake's own folders, without unfinished files and markers."""
+        return sorted(entry.base_name for entry in self.entries(relative) if not entry.base_name.startswith((".", "_")))

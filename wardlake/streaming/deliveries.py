@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake import storage
 from wardlake.run import Run
 from wardlake.sources.raw import SCHEMAS, raw_path, read_raw
 from wardlake.storage import Folder
@@ -17,24 +18,32 @@ from wardlake.storage import Folder
 FILES_PER_BATCH = 1000
 # A stored table is replayed in at least this many batches, so that a stop loses only part of the work.
 REPLAY_BATCHES = 3
-# The file that names a replay's folder, once that is chosen and complete.
-REPLAY_POINTER = "replay.txt"
+# The file that says how a replay began, once that is chosen and complete.
+REPLAY_RECORD = "replay.json"
 
 
-def read_deliveries(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The files that arrive in a folder, as a stream under a raw table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_deliveries(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files that arrive in a folder, as a stream under a raw table's declared schema.
+
+    By default Spark passes over a file whose time is a week behind the newest, as that of a moved file may well be.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
+
+
+def _files_per_batch(files: int) -> int:
+    return min(max(math.ceil(files / REPLAY_BATCHES), 1), FILES_PER_BATCH)
 
 
-def _replay_folder(spark: SparkSession, home: Folder, data_dir: str, table: str, wanted: Column) -> str:
-    """A folder that holds a table in enough files for several batches: its own if it can, or else a copy."""
-    rows = read_raw(spark, data_dir, table)
+def _cut_up(rows: DataFrame, home: Folder) -> dict:
+    """Copy the rows of a table that has too few files for several batches; say which ``files`` went to which ``folder``."""
     if len(rows.inputFiles()) >= REPLAY_BATCHES:
-        return storage.qualified(spark, raw_path(data_dir, table))
-    rows, copy = rows.where(wanted), home.location(f"replay-{uuid.uuid4().hex}")
-    files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(copy)
-    return copy
+        return {"files": []}
+    count, files = rows.agg(F.count("*"), F.collect_set("_metadata.file_path")).first()
+    folder = f"replay-{uuid.uuid4().hex}"
+    pieces = REPLAY_BATCHES * rows.sparkSession.sparkContext.defaultParallelism
+    rows.write.option("maxRecordsPerFile", math.ceil(count / pieces)).parquet(home.location(folder))
+    return {"files": files, "folder": folder}
 
 
 def open_stream(
@@ -42,17 +51,24 @@ def open_stream(
 ) -> DataFrame:
     """The wanted rows of a folder of deliveries or, without one, of a stored raw table replayed in several batches.
 
-    Where a replay comes from is noted beside the stream's progress, so that a restart sees the same files.
+    The table's own files are always part of the stream, so every start takes those that have been added since. If the
+    first start found very few, a copy in smaller pieces stands in for just those.
     """
-    wanted = F.lit(True) if wanted is None else wanted
+    spark, wanted = run.spark, F.lit(True) if wanted is None else wanted
     if deliveries:
-        return read_deliveries(run.spark, deliveries, table).where(wanted)
-    home = Folder(run.path("streams", name))
-    if REPLAY_POINTER not in home.names():
-        home.write(REPLAY_POINTER, _replay_folder(run.spark, home, data_dir, table, wanted).encode())
-    replay = home.read(REPLAY_POINTER).decode()
-    files_per_batch = min(math.ceil(len(Folder(replay).names()) / REPLAY_BATCHES), FILES_PER_BATCH)
-    return read_deliveries(run.spark, replay, table, files_per_batch).where(wanted)
+        return read_deliveries(spark, deliveries, table).where(wanted)
+    home, rows = Folder(run.path("streams", name)), read_raw(spark, data_dir, table).where(wanted)
+    if not home.has(REPLAY_RECORD):
+        home.write(REPLAY_RECORD, json.dumps(_cut_up(rows, home)).encode())
+    copied = json.loads(home.read(REPLAY_RECORD))
+    # A table may be a single file, which a stream accepts only in the form of a pattern.
+    pattern = re.sub(r".\Z", r"[\g<0>]", raw_path(data_dir, table))
+    stream = read_deliveries(spark, pattern, table, _files_per_batch(len(rows.inputFiles())))
+    if copied["files"]:
+        batch_files = _files_per_batch(len(home.names(copied["folder"])))
+        copy = read_deliveries(spark, home.location(copied["folder"]), table, batch_files)
+        stream = stream.where(~F.col("_metadata.file_path").isin(copied["files"])).unionByName(copy)
+    return stream.where(wanted)
 
 
 def drain(run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
