@@ -23,9 +23,6 @@ from wardlake.sources.raw import read_raw
 
 # The share of a folder's own word frequencies in the mixture.
 OWN_SHARE = 0.3
-# A word is evidence for a folder only if that folder accounts for this share of its uses. So a word that is common
-# everywhere does not tie each entry to every folder, however many folders there are.
-EVIDENCE_SHARE = 0.02
 # Every entry holds this token once. Its weight is the folder's prior.
 PRIOR_TOKEN = ""
 # Weights are stored as integers, so that a text's score does not depend on the order of addition.
@@ -37,7 +34,7 @@ def tokens(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0))
 
 
-def train(entries: DataFrame) -> DataFrame:
+def train(entries: DataFrame, evidence_share: float = 0.0) -> DataFrame:
     """Learn the weights from entries with ``content_email`` and ``label``. A label's id is its first entry's."""
     token = F.explode(F.array_append(tokens("content_email"), PRIOR_TOKEN))
     counts = materialize(
@@ -54,7 +51,7 @@ def train(entries: DataFrame) -> DataFrame:
     weight = F.when(is_prior, F.log("uses")).otherwise(F.log1p(lift * OWN_SHARE / (1 - OWN_SHARE)))
     return (
         look_up(look_up(counts, labels, "label"), words, "token")
-        .where(is_prior | (share >= EVIDENCE_SHARE))
+        .where(is_prior | (share >= evidence_share))
         .select("token", "label", "label_id", (weight * WEIGHT_SCALE).cast("long").alias("weight"))
     )
 
@@ -95,18 +92,26 @@ def accuracy(suggestions: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def digest_folder_suggest(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, held_out_from: str | date = "M-0"
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    held_out_from: str | date = "M-0",
+    evidence_share: float = 0.0,
 ) -> DataFrame:
     """Learn folders from the labelled entries before a date, and suggest one for every other entry.
 
-    The model is saved as ``models/digest_folders``, and its accuracy on the held-out days is delivered.
+    The model is saved as ``models/digest_folders``, and its accuracy on the held-out days is delivered. It keeps
+    every weight unless ``evidence_share`` is set: a word then counts for a folder only if that folder has this share of
+    its uses, which makes scoring cheaper where there are thousands of folders.
     """
     run = run or Run.trial(spark)
     entries = read_raw(spark, data_dir, "digest_entries").where(has_text("content_email"))
     entries = entries.withColumn("label", blank_to_null("pasta"))
     for_training = F.col("label").isNotNull() & (F.col("data_publicacao") < resolve_date(held_out_from, run.today))
 
-    weights, saved = train(entries.where(for_training)), run.table("models", "digest_folders", folders=())
+    weights = train(entries.where(for_training), evidence_share)
+    saved = run.table("models", "digest_folders", folders=())
     saved.write(weights, Mode.REPLACE)
     model = saved.read(weights.schema)
     suggestions = materialize(suggest(entries.where(~for_training), model))
