@@ -76,48 +76,61 @@ def extract_databases(units: DataFrame, connect: Callable[[str], Database], tabl
     )
 
 
-def unit_history_load(
-    spark: SparkSession,
-    data_dir: str,
-    run: Run | None = None,
-    *,
-    table: str = "visit_records",
-    record_system: str = "aurora",
-    only_units: Sequence[str] = (),
-    location: str | None = None,
-) -> DataFrame:
-    """Load a table from every unit and log ``success``, ``empty`` or ``failed`` for each, with its stored rows.
-
-    ``location`` is a JDBC URL or folder in which ``{database}`` stands for a unit's database. Without it, the table in
-    ``data_dir`` holds every unit's rows.
-    """
-    run, started = run or Run.trial(spark), time.monotonic()
-    units = units_with_history(among(read_raw(spark, data_dir, "health_units"), "id_cnes", only_units), record_system)
-    if location:
-        extract = extract_databases(
-            units, lambda name: open_database(spark, location.replace("{database}", name)), table
-        )
-    else:
-        backups = landed_files(spark, data_dir, "restore/units/")
-        extract = extract_shared_table(units, open_database(spark, data_dir).read(table), backups)
-
-    target = run.table("unit_history", table.replace(".", "__"))
-    run.land(target, extract.rows)
+def load_table(run: Run, units: DataFrame, table: str, extract_table: Callable[[str], Extract]) -> DataFrame:
+    """Stage one table of all units, and return each unit's outcome. If it cannot be loaded at all, every unit fails."""
+    started, target = time.monotonic(), run.table("unit_history", table.replace(".", "__"))
+    try:
+        rows, failures = extract_table(table)
+        run.land(target, rows)
+    except SPARK_ERRORS as error:
+        failures = units.select("id_cnes", F.lit(error_summary(error)).alias("error_message")).distinct()
     stored = run.landed(target, ["id_cnes"]).groupBy("id_cnes").count()
 
     status = F.when(F.col("error_message").isNotNull(), "failed").when(F.col("count") > 0, "success").otherwise("empty")
-    outcomes = materialize(
-        units.join(extract.failures, "id_cnes", "left")
+    return (
+        units.join(failures, "id_cnes", "left")
         .join(stored, "id_cnes", "left")
         .select(
             "id_cnes",
             "database_name",
             status.alias("status"),
             F.zeroifnull("count").alias("table_rows"),
+            F.lit(table).alias("source_table"),
             "error_message",
             wall_clock(run.now).alias("started_at"),
             wall_clock(run.now + timedelta(seconds=time.monotonic() - started)).alias("finished_at"),
         )
     )
+
+
+def unit_history_load(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    tables: Sequence[str] = ("visit_records",),
+    record_system: str = "aurora",
+    only_units: Sequence[str] = (),
+    location: str | None = None,
+) -> DataFrame:
+    """Load tables from every unit and log ``success``, ``empty`` or ``failed`` for each unit and table, with its rows.
+
+    ``location`` is a JDBC URL or folder in which ``{database}`` stands for a unit's database. Without it, the tables in
+    ``data_dir`` hold every unit's rows. A table that fails stops no other. With several tables, the result names each
+    in ``source_table``, as the log always does.
+    """
+    run, tables = run or Run.trial(spark), list(dict.fromkeys(tables))
+    units = units_with_history(among(read_raw(spark, data_dir, "health_units"), "id_cnes", only_units), record_system)
+    backups = None if location else landed_files(spark, data_dir, "restore/units/")
+
+    def connect(database_name: str) -> Database:
+        return open_database(spark, location.replace("{database}", database_name))
+
+    def extract_table(table: str) -> Extract:
+        if location:
+            return extract_databases(units, connect, table)
+        return extract_shared_table(units, open_database(spark, data_dir).read(table), backups)
+
+    outcomes = materialize(union_all(load_table(run, units, table, extract_table) for table in tables))
     run.log("unit_history", outcomes, problem=F.col("status") == "failed")
-    return outcomes.select("id_cnes", "database_name", "status", "table_rows")
+    return outcomes.drop("error_message", "started_at", "finished_at", *(["source_table"] if len(tables) == 1 else []))
