@@ -12,7 +12,11 @@ from wardlake.session import materialize
 
 
 def with_position(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], group_size: str | None = None
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    group_size: str | None = None,
+    only_for_order: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``position``, counting from 1 within each group (or over all rows), and optionally the group's size.
 
@@ -21,13 +25,14 @@ def with_position(
     pieces, and only those sizes, one row per piece, go through a window. The sorted rows are checkpointed because range
     borders are sampled, and would differ between the pass that counts the pieces and the one that numbers the rows.
 
-    Order by plain columns: Spark evaluates a sort expression again for every comparison.
+    Order by plain columns: Spark evaluates a sort expression again for every comparison. Those named in
+    ``only_for_order`` are dropped as soon as the rows are sorted.
     """
     group = F.struct(*groups) if groups else F.lit(0)
     placed = materialize(
-        rows.orderBy(*groups, *order).withColumns(
-            {"_group": group, "_piece": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+        rows.orderBy(*groups, *order)
+        .drop(*only_for_order)
+        .withColumns({"_group": group, "_piece": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     pieces = placed.groupBy("_group", "_piece").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     in_group = Window.partitionBy("_group").orderBy("_piece")
@@ -38,7 +43,7 @@ def with_position(
         F.sum("_rows").over(in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_size"),
     )
     return placed.join(measured(shifts).join_side, ["_group", "_piece"]).select(
-        *rows.columns,
+        *rows.drop(*only_for_order).columns,
         (F.col("_serial") + F.col("_shift")).alias("position"),
         *([F.col("_size").alias(group_size)] if group_size else []),
     )

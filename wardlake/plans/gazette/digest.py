@@ -56,8 +56,10 @@ def digest_items(kept: DataFrame, cases: DataFrame) -> DataFrame:
         F.concat("content", "link_html").alias("text"),
     )
     # A sort reads its input twice, the first time to sample it, and these texts are costly to make.
-    sortable = materialize(linked.withColumn("sort_text", F.lower("text")))
-    numbered = with_position(sortable, ["data_publicacao", "heading"], ["sort_text", "entry_id"], "heading_entries")
+    # The whole text is kept only here, as the sort key; later steps hold just its excerpt.
+    texts = {"sort_text": F.lower("text"), "item_html": excerpt(F.col("text"))}
+    sortable, groups = materialize(linked.withColumns(texts).drop("text")), ["data_publicacao", "heading"]
+    numbered = with_position(sortable, groups, ["sort_text", "entry_id"], "heading_entries", ["sort_text"])
     return numbered.select(
         "entry_id",
         "data_publicacao",
@@ -65,7 +67,7 @@ def digest_items(kept: DataFrame, cases: DataFrame) -> DataFrame:
         "heading",
         F.col("position").cast("int"),
         "heading_entries",
-        excerpt(F.col("text")).alias("item_html"),
+        "item_html",
         "failed_family",
     )
 
