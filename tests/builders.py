@@ -100,3 +100,9 @@ def dbase_file(fields: list[tuple[str, str, int]], records: list[list[str]]) ->
     described = b"".join(struct.pack("11sc4xB15x", n.encode("latin-1"), kind.encode(), w) for n, kind, w in fields)
     body = "".join(cell.ljust(width) for record in records for cell, width in zip(record, widths))
     return b"\x03" + header[1:] + described + b"\r" + body.encode("latin-1") + b"\x1a"
+
+
+def imploded(window_bits: int, bits: str) -> bytes:
+    """An imploded stream with uncoded literals, from its bits in the order in which they are read, and its end mark."""
+    stream = bits.replace(" ", "") + "1" + "0" * 7 + "1" * 8
+    return bytes([0, window_bits]) + int(stream[::-1], 2).to_bytes((len(stream) + 7) // 8, "little")

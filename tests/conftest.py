@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward
 from tests.support import write_tables
@@ -65,6 +65,29 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def executed_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every frame that is written, checkpointed or collected during the test."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def record_and_act(subject, *arguments, **options):
+            frame = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+            return action(subject, *arguments, **options)
+
+        return record_and_act
+
+    actions = {
+        type(spark.range(0)): ("checkpoint", "collect", "count", "isEmpty", "toArrow", "toLocalIterator"),
+        DataFrameWriter: ("save", "parquet", "text"),
+    }
+    for owner, names in actions.items():
+        for name in names:
+            monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return plans
+
+
 @pytest.fixture
 def lake(tmp_path: Path) -> Path:
     return tmp_path / "the lake"

@@ -26,13 +26,14 @@ def physical_plan(frame) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_runs_on_empty_tables_without_pairing_all_rows(spark, empty_dir, name):
+def test_a_job_runs_on_empty_tables_without_pairing_all_rows(spark, empty_dir, executed_plans, name):
     parameters = inspect.signature(JOBS[name]).parameters
     result = JOBS[name](
         spark, empty_dir, **{key: value for key, value in REQUIRED_OPTIONS.items() if key in parameters}
     )
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
     result.collect()
+    assert executed_plans
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(executed_plans))
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ from collections import Counter
 from tests import brute_force
 from tests.brute_force.common import parse_json
 from tests.brute_force.feeds import unit_envelopes
-from tests.builders import response
+from tests.builders import lab_batch, response
 from tests.support import assert_same_rows, rows_of, write_tables, written
 from wardlake.plans.feeds.lab import lab_results_load
 from wardlake.plans.feeds.periods import period_api_load, period_coverage
@@ -99,6 +99,47 @@ def test_an_endpoint_that_cannot_name_a_folder_is_still_loaded(spark, tmp_path):
     assert {row.target_table for row in unit_api_load(spark, data_dir).collect()} == {f"{e}_ap10" for e in endpoints}
 
 
+def test_a_staged_column_keeps_its_member_when_a_load_brings_another_spelling(spark, tmp_path, run):
+    loads = [{"resultado": "first"}], [{"Resultado": "odd"}, {"Resultado": "odd"}, {"resultado": "second"}]
+    for number, results in enumerate(loads):
+        batch = lab_batch({"exames": {"exame": {"resultados": {"resultado": results}}}})
+        lab_results_load(spark, write_tables(tmp_path / str(number), api_responses=[batch]), run)
+    staged = written(run, "lab", "resultados", "resultado", "Resultado_1")
+    assert staged == [("", "odd"), ("", "odd"), ("first", None), ("second", "")]
+
+
+def test_clashing_names_are_numbered_as_they_are_written(spark, tmp_path):
+    items = [{"nome": "first", "Nome": "second"}, {"Nome": "first", "nome": "second", "n": 1}]
+    hits = {"total": {"value": 2, "relation": "eq"}, "hits": [7, *({"_source": item} for item in items)]}
+    responses = [
+        response("search", "index", {"hits": hits}),
+        response("period", "cadastro", {"resultado": items}),
+        response("period", "cadastro", {"resultado": {"items": items}}),
+    ]
+    data_dir = write_tables(tmp_path, api_responses=responses)
+    for job, rows in ((search_hits_load, 2), (period_api_load, 4)):
+        assert job(spark, data_dir).select("fields.nome", "fields.nome_1").collect() == [("first", "second")] * rows
+
+
+def test_valid_json_is_read_whatever_its_strings_length_and_the_session(spark, tmp_path, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    lists = [f'[{{"a": "{"x" * 21_000_000}", "b": 1.50}}]', '[{"a": 1, "a": 22}]']
+    responses = [response("unit", "vacina", body) for body in lists]
+    responses += [response("period", "carga", f'{{"resultado": {body}}}') for body in lists]
+    data_dir = write_tables(tmp_path, api_responses=responses)
+    for job in (unit_api_load, period_api_load):
+        loaded = job(spark, data_dir).selectExpr("length(fields.a)", "fields.b").collect()
+        assert sorted(loaded) == [(2, None), (21_000_000, "1.50")]
+
+
+def test_every_endpoint_gets_a_table_however_long_its_name(spark, tmp_path, run, lake):
+    endpoints = [*(f"e{number}" for number in range(20)), "n" * 300, "n" * 301, "007", "?"]
+    responses = [response("period", name, {"resultado": [{"name": name}]}) for name in endpoints]
+    period_api_load(spark, write_tables(tmp_path / "raw", api_responses=responses), run)
+    assert len(list((lake / "periods").iterdir())) == len(endpoints)
+    assert written(run, "periods", "_007", "name") == [("007",)]
+
+
 def test_districts_are_written_as_csv(spark, awkward_dir, run, lake):
     weather_series_load(spark, awkward_dir, run)
     rows = [row for part in (lake / "weather/districts").glob("*.csv") for row in csv.DictReader(part.open())]

@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.awkward.files import DBASE, LANDED_FILES, POSITION
 from tests.brute_force.files import matching
 from tests.brute_force.formats import dbase_records, dump_rows, dump_statements
-from tests.builders import at, dbase_file, landed
+from tests.builders import at, dbase_file, imploded, landed, zipped
 from tests.support import assert_same_rows, rows_of, write_tables, written
 from wardlake.catalog import JOBS
 from wardlake.plans.files import drive, hospital_backups, stock
@@ -27,13 +27,16 @@ from wardlake.plans.files.recipients import recipients_routing
 from wardlake.plans.files.registry import registry_export_load
 from wardlake.plans.files.rosters import roster_export_load
 from wardlake.plans.files.sheets import sheets_load
-from wardlake.sources import delimited
+from wardlake.plans.monitoring import build_logs
+from wardlake.sources import dbc, delimited
 
 
 @pytest.fixture(scope="module")
 def folder_of_files(tmp_path_factory) -> Path:
-    """The hand-built files that have a content, once as real files and once as a table."""
-    root, files = tmp_path_factory.mktemp("files"), [file for file in LANDED_FILES if file["payload"]]
+    """The hand-built files, with some that are empty or look hidden, once as real files and once as a table."""
+    unusual = {"drive/empty.txt": "", "drive/_notes.txt": "1", "drive/.profile": "2", "drive/_old/.x/a.txt": "3"}
+    files = [file for file in LANDED_FILES if file["payload"] is not None] + [landed(*file) for file in unusual.items()]
+    root = tmp_path_factory.mktemp("files")
     for file in files:
         path = root / "real/landed_files" / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -44,10 +47,19 @@ def folder_of_files(tmp_path_factory) -> Path:
 
 
 @pytest.mark.parametrize(
-    "job", ["fixed_width_scan", "sql_dump_scan", "latest_backups_load", "drive_files_migrate", "stock_position_load"]
+    "job",
+    [
+        "file_inventory",
+        "files_partition_by_name",
+        "sql_dump_scan",
+        "latest_backups_load",
+        "drive_files_migrate",
+        "stock_position_load",
+    ],
 )
 def test_real_files_give_what_a_table_of_files_gives(spark, folder_of_files, job):
-    assert_same_rows(JOBS[job](spark, f"{folder_of_files}/real"), brute_force.JOBS[job](f"{folder_of_files}/table"))
+    expected = brute_force.expected_rows(job, f"{folder_of_files}/table")
+    assert_same_rows(JOBS[job](spark, f"{folder_of_files}/real"), expected)
 
 
 @pytest.mark.parametrize(
@@ -60,10 +72,19 @@ def test_real_files_give_what_a_table_of_files_gives(spark, folder_of_files, job
         "drive_files_migrate",
         "legacy_records_load",
         "legacy_dump_load",
+        "fixed_width_scan",
+        "build_log_records",
+        "build_log_digest",
+        "dbf_to_csv",
+        "sheets_load",
+        "recipients_routing",
+        "column_names_clean",
     ],
 )
-def test_files_and_members_too_large_for_a_row_give_the_same_rows(spark, folder_of_files, monkeypatch, job):
-    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 20)
+def test_files_and_members_too_large_for_a_row_give_the_same_rows(spark, folder_of_files, monkeypatch, configure, job):
+    configure({"spark.sql.sources.binaryFile.maxLength": "1"})
+    monkeypatch.setattr(build_logs, "PIECE_BYTES", 7)
+    monkeypatch.setattr(delimited, "HEADER_BYTES", 7)
     monkeypatch.setattr(delimited, "PIECE_BYTES", 7)
     monkeypatch.setattr(drive, "INLINE_BYTES", 0)
     monkeypatch.setattr(hospital_backups, "INLINE_BYTES", 0)
@@ -105,6 +126,38 @@ def test_a_stock_load_replaces_only_depots_that_have_a_good_file(spark, tmp_path
     ]
 
 
+def test_a_stock_load_touches_no_other_depot_and_may_empty_its_own(spark, tmp_path, run):
+    first = [snapshot(depot, "2026-01-01") for depot in ("a b", "a_b")]
+    only_subtotals = landed("stock/a b/posicao_2026-02-01.csv", f"{POSITION};x;1;1;1;1;1;2026-02-01;;\n")
+    table, files = stock.stock_table(run, "posicao"), []
+    for number, exports in enumerate((first, [only_subtotals])):
+        stock.stock_position_load(spark, write_tables(tmp_path / str(number), landed_files=exports), run)
+        files.append(set(table.read().inputFiles()))
+    assert [row.depot for row in table.read().collect()] == ["a_b"]
+    assert files[1] < files[0]
+
+
+def test_a_roster_may_have_any_number_of_columns(spark, tmp_path, run):
+    names = [*(f"c{number}" for number in range(1005)), "situacao"]
+    roster = landed("roster/c/a.csv", f"{';'.join(names)}\n{';'.join(names)}\n")
+    roster_export_load(spark, write_tables(tmp_path / "raw", landed_files=[roster]), run)
+    assert written(run, "rosters", "escala", *names) == [tuple(names)]
+
+
+def test_cells_without_a_column_name_are_set_aside(spark, tmp_path, run):
+    files = [
+        landed("roster/c/a.csv", "a;;b\n1;;2\n1;lost;2;;more\n"),
+        landed("sheets/book/one.csv", "a\n1\n2,more\n"),
+        landed("registry/r/x.zip", zipped({"t.csv": "a\n1,more\n"})),
+    ]
+    data_dir = write_tables(tmp_path / "raw", landed_files=files)
+    for job in (roster_export_load, sheets_load, registry_export_load):
+        job(spark, data_dir, run)
+    assert written(run, "logs", "roster_unnamed_cells", "row_no", "unnamed_cells") == [(2, {2: "lost", 5: "more"})]
+    assert written(run, "logs", "sheets_unnamed_cells", "row_no", "unnamed_cells") == [(2, {2: "more"})]
+    assert written(run, "logs", "registry_unnamed_cells", "row_no", "unnamed_cells") == [("1", '{"2":"more"}')]
+
+
 def test_the_roster_table_has_every_files_columns(spark, awkward_dir, run):
     roster_export_load(spark, awkward_dir, run)
     staged = written(run, "rosters", "escala", "cod_escala", "situacao_1", "vagas_1a_vez")
@@ -161,6 +214,15 @@ def test_packed_dbase_files_are_converted(spark, tmp_path, run, lake):
     assert written(run, "logs", "dbase_problems", "file_path") == [("dbc/cut.dbc",)]
 
 
+def test_a_large_packed_file_passes_through_storage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dbc, "CHUNK_BYTES", 1000)
+    plain = dbase_file([("N", "N", 9)], [[" ", str(number)] for number in range(12_000)])
+    literals = "".join("0" + f"{byte:08b}"[::-1] for byte in plain[65:])
+    files = [landed("dbc/large.dbc", plain[:65] + bytes(4) + imploded(6, literals))]
+    expected = [{"record_no": number, "fields": cells} for number, cells in dbase_records(plain)]
+    assert_same_rows(dbc_to_csv(spark, write_tables(tmp_path, landed_files=files)).drop("file_path"), expected)
+
+
 def test_every_statement_for_a_wanted_table_is_either_read_or_rejected(spark, data_dir):
     wanted = r"(?i:insert\s+into)\s*`?(?:public\.)?(evolucao|receita|cirurgia)[`\s(]"
     expected = [
@@ -206,6 +268,12 @@ def test_files_that_share_a_name_are_all_placed(spark, tmp_path, run, lake):
     assert {row.partition_folder[-10:] for row in dated.collect()} == {"2026-02-09"}
 
 
+def test_a_file_with_the_longest_name_is_placed(spark, tmp_path):
+    files = [landed(f"2026-01-05/{stem}.csv", "1") for stem in ("n" * 251, "ç" * 125)]
+    placed = files_partition_by_name(spark, write_tables(tmp_path, landed_files=files))
+    assert [row.placed for row in placed.collect()] == [True] * 4
+
+
 def test_the_inventory_takes_a_folder_a_pattern_and_a_range(spark, awkward_dir):
     listed = file_inventory(
         spark, awkward_dir, folder="mysql/", pattern="*_b.sql.gz", first="2025-11-11", last="2025-11-11"

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.brute_force.common import clean_name, cleaned, parse_json, scalars
 from tests.brute_force.gazette import TreeBuilder
 from tests.builders import at, utc
-from tests.support import evaluate, x
+from tests.support import evaluate, rows_of, x
 from wardlake import clock
-from wardlake.functions import dates, humanize, ids, json, markup, names, paths, text
+from wardlake.functions import dates, humanize, ids, json, markup, names, paths, reparse, text
 
 
 def random_texts(alphabet: str, count: int = 500, longest: int = 12) -> list[str]:
@@ -86,10 +86,19 @@ def test_json_keeps_numbers_as_written_and_survives_a_round_trip(spark):
         return "{" + ", ".join(f'"k{key}.5": {value(depth)}' for key in range(generator.randrange(5))) + "}"
 
     documents = [document() for _ in range(300)]
-    for read in (json.scalars(json.parse(x(), keep_digits=True)), json.document_scalars(x())):
-        assert evaluate(spark, read, documents) == [scalars(parse_json(one)) for one in documents]
-    written = evaluate(spark, json.dumps(json.parse(x(), keep_digits=True)), documents)
-    assert list(map(parse_json, written)) == list(map(parse_json, documents))
+    expected = [scalars(parse_json(one)) for one in documents]
+    read = json.with_scalars(spark.createDataFrame([(one,) for one in documents], "x string"), "y", x())
+    assert [row["y"] for row in rows_of(read)] == expected
+    for parsed in (json.parse(x(), keep_digits=True), reparse.as_variant(x(), json.NUMBER_MARK)):
+        assert evaluate(spark, json.scalars(parsed), documents) == expected
+        assert list(map(parse_json, evaluate(spark, json.dumps(parsed), documents))) == list(map(parse_json, documents))
+
+
+def test_a_second_reading_accepts_only_valid_json(spark):
+    broken = [None, "", "[", "[1,]", "[1] 2", "[NaN]", '["a\n"]', "[1 2]", "[" * 100_000]
+    assert evaluate(spark, reparse.as_variant(x()).isNull(), broken) == [True] * len(broken)
+    assert evaluate(spark, reparse.as_element_texts(x()), [*broken, "{}"]) == [None] * (len(broken) + 1)
+    assert evaluate(spark, reparse.as_element_texts(x()), [' [1.50 , {"a": [",]"]}]\n']) == [["1.50", '{"a": [",]"]}']]
 
 
 def test_list_elements_are_cut_out_at_any_depth(spark):

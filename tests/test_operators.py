@@ -15,7 +15,7 @@ from wardlake.operators.calendar import time_windows
 from wardlake.operators.intervals import interval_totals
 from wardlake.operators.ranking import with_position
 from wardlake.operators.rows import json_envelope, latest, union_all, with_computed
-from wardlake.operators.widen import member_names, widen
+from wardlake.operators.widen import widen
 
 
 @pytest.fixture
@@ -94,14 +94,14 @@ def test_envelopes_keep_nulls_and_may_be_empty(spark):
     assert json_envelope(rows, rows.columns).first().json == "{}"
 
 
-def test_widening_loses_no_member(spark):
+def test_widening_loses_no_member(spark, run):
     fields = {"CPF": "1", "cpf": "2", "id": "3", " ": "4", "rare": "5"}
     rows = spark.createDataFrame(
         [(1, fields), (2, dict.fromkeys(list(fields)[:4]))], "id int, fields map<string,string>"
     )
-    widened = widen(rows, names=member_names(rows, most=4)).where("id = 1")
+    widened = widen(rows, run.table("test", "wide")).where("id = 1")
     assert rows_of(widened) == [
-        {"id": 1, "CPF": "1", "cpf_1": "2", "id_1": "3", "other_fields": {" ": "4", "rare": "5"}}
+        {"id": 1, "CPF": "1", "cpf_1": "2", "id_1": "3", "rare": "5", "other_fields": {" ": "4"}}
     ]
 
 

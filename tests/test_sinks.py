@@ -12,7 +12,7 @@ from wardlake import storage
 from wardlake.session import checkpoint_root, scratch_folder
 from wardlake.sinks.files import write_daily_documents, write_files, write_lines
 from wardlake.sinks.keyed import KeyedTable
-from wardlake.sinks.tables import DAY, MONTH, Mode, TableExistsError, as_text
+from wardlake.sinks.tables import DAY, MONTH, ROUTE, Mode, TableExistsError, as_text, with_route
 
 
 def on(spark, *days):
@@ -51,6 +51,22 @@ def test_an_append_does_not_publish_what_a_killed_write_left_behind(spark, run):
     assert table.read().count() == 1
 
 
+def test_a_replace_that_fails_halfway_leaves_the_old_rows(spark, run):
+    table = run.table("test", "numbers", folders=())
+    table.write(spark.range(3), Mode.REPLACE)
+    failing = spark.range(8, numPartitions=8).selectExpr("if(id < 7, id, raise_error('stopped')) id")
+    with pytest.raises(PySparkException):
+        table.write(failing, Mode.REPLACE, rebalance=False)
+    table.write(spark.range(0), Mode.REPLACE)
+    assert table.read().count() == 3
+
+
+def test_different_names_are_never_routed_to_one_folder(spark):
+    names = ["a_b", "a b", "a/b", "n" * 200, "n" * 201, "n" * 202]
+    routes = [row[ROUTE] for row in with_route(spark.createDataFrame(zip(names), "name string"), "name").collect()]
+    assert routes[0] == "a_b" and len(set(routes)) == len(names) and max(map(len, routes)) < 240
+
+
 def test_the_failing_mode_refuses_an_existing_table(spark, run):
     table = run.table("test", "days")
     table.stage(on(spark, 1), F.col("day"), Mode.FAIL)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward.files import DBASE, DUMP, LAYOUT, RECORDS
 from tests.brute_force import formats
-from tests.builders import at
+from tests.builders import at, imploded
 from tests.support import assert_same_rows, evaluate, rows_of, x
 from wardlake.plans.databases.extracts import table_copy, table_window_load
 from wardlake.session import SPARK_ERRORS
@@ -18,8 +18,8 @@ from wardlake.sources import dbc
 from wardlake.sources.database import JdbcDatabase, TimeWindow, open_database
 from wardlake.sources.dbase import dbase_records, with_dbase_header
 from wardlake.sources.delimited import Dialect, csv_rows, read_uniform_csv
-from wardlake.sources.files import matches_glob, read_folder
-from wardlake.sources.fixed_width import read_fixed_width
+from wardlake.sources.files import matches_glob, read_folder, with_payload
+from wardlake.sources.fixed_width import field_text, read_fixed_width
 from wardlake.sources.sql_dump import read_sql_dumps
 
 
@@ -91,6 +91,28 @@ def test_a_statement_may_be_longer_than_many_blocks(spark, tmp_path):
     assert_same_rows(read.select("fields"), [{"fields": fields} for _, fields in formats.dump_rows(dump, ["t"])])
 
 
+def test_parentheses_may_nest_to_any_depth(spark, tmp_path):
+    deep = "f(" * 200 + "'),', 1" + ")" * 200
+    lists = [f"{deep}, 'é'", f"{deep[:-1]}, 2", f"{deep}), 2", f"(({deep})), 2), (3, 4"]
+    dump = "".join(f"INSERT INTO t (a, b) VALUES ({values});\n" for values in lists).encode()
+    read = read_sql_dumps(stored(spark, tmp_path, dump), ["t"]).select("fields")
+    assert_same_rows(read, [{"fields": {"a": deep, "b": "é"}}] + [{"fields": None}] * 3)
+
+
+def test_integer_fields_are_exact_at_any_width(spark):
+    generator = random.Random(3)
+    fields = [fill * width for width in (9, 16, 32) for fill in (b"\0", b"\x99", b"\xff")]
+    fields += [generator.randbytes(width) for width in range(70)] + [(10**power).to_bytes(40) for power in range(90)]
+    read = evaluate(spark, field_text(x(), F.lit("J")), fields, "binary")
+    assert read == [str(int.from_bytes(field)) for field in fields]
+
+
+def test_an_exported_csv_table_gets_types_and_keeps_its_wall_clock(spark, tmp_path):
+    (tmp_path / "beds.csv").write_text("id;created_at\n1;2026-02-01 10:00:00\n2;2026-02-09 23:30:00\n")
+    rows = open_database(spark, str(tmp_path)).read("beds", TimeWindow("created_at", at("2026-02-09"), at("2026-02-10")))
+    assert rows.collect() == [(2, at("2026-02-09 23:30"))]
+
+
 def test_dbase_blocks_keep_record_numbers(spark):
     files = spark.createDataFrame([("f", DBASE)], "file_path string, payload binary")
     expected = [
@@ -99,12 +121,38 @@ def test_dbase_blocks_keep_record_numbers(spark):
     assert_same_rows(dbase_records(with_dbase_header(files), block_records=5), expected)
 
 
+def exploded(packed: bytes) -> bytes:
+    return b"".join(dbc.explode(io.BytesIO(packed), chunk_bytes=3))
+
+
+@pytest.mark.parametrize(
+    ("window_bits", "copy", "length", "distance"),
+    [
+        # Worked out by hand: a 1, the length's code and extra bits, the code of the distance's high part, its low bits.
+        (4, "1 11 11 1000", 3, 2),
+        (4, "1 101 1011 01", 2, 7),
+        (4, "1 100 00000000 1111", 4, 1024),
+        (5, "1 011 1010 10100", 5, 70),
+        (5, "1 0011 00000000 11111", 8, 2048),
+        (6, "1 00100 1 10011 000001", 11, 225),
+        (6, "1 00010 101 011111 000000", 21, 449),
+        (6, "1 0000001 0000001 0100001 100000", 200, 1410),
+        (6, "1 0000000 01111111 00001111 000000", 518, 3073),
+        (6, "1 0101 00000000 111111", 6, 4096),
+    ],
+)
+def test_implode_copies_reach_back_through_each_window(window_bits, copy, length, distance):
+    start = random.Random(8).randbytes(5000)
+    literals = "".join("0" + f"{byte:08b}"[::-1] for byte in start)
+    assert exploded(imploded(window_bits, literals + copy)) == start + (start[-distance:] * length)[:length]
+
+
 def test_the_published_implode_example_unpacks():
     example = bytes.fromhex("00048224258f807f")
-    assert dbc.explode(example) == b"AIAIAIAIAIAIA"
+    assert exploded(example) == b"AIAIAIAIAIAIA"
     for damaged in (b"", example[:5], b"\x02\x04", example[:2] + b"\xff" * 3):
         with pytest.raises(ValueError):
-            dbc.explode(damaged)
+            exploded(damaged)
 
 
 def test_implode_codes_are_complete():
@@ -117,7 +165,7 @@ def test_folders_are_listed_with_relative_paths(spark, tmp_path):
     (tmp_path / "a ç").mkdir()
     (tmp_path / "a ç" / "100%.csv").write_text("x")
     (tmp_path / "other.txt").write_text("y")
-    files = read_folder(spark, str(tmp_path), "a ç").select("file_path", "size_bytes", "payload")
+    files = with_payload(read_folder(spark, str(tmp_path), "a ç")).select("file_path", "size_bytes", "payload")
     assert files.collect() == [("a ç/100%.csv", 1, b"x")]
 
 

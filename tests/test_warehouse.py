@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
+from tests.brute_force import warehouse
 from tests.brute_force.feeds import stream_lab_results_upsert
 from tests.brute_force.files import stock_position_load
-from tests.support import read_rows
+from tests.builders import lab_batch
+from tests.support import assert_same_rows, read_rows, write_tables, written
 from wardlake.plans.warehouse.build import build_models, warehouse_models_build
 from wardlake.plans.warehouse.models import Model
 
@@ -17,6 +21,35 @@ def test_models_hold_each_thing_once_and_follow_their_inputs(spark, data_dir, ru
     assert built["lab_results"].row_count == len(stream_lab_results_upsert(data_dir))
     assert built["stock_on_hand"].row_count == len({row["sku"] for row in stock_position_load(data_dir)})
     assert built["patients"].stage > built["visits"].stage
+    for name, expected in warehouse.models(data_dir).items():
+        assert_same_rows(run.table("curated", name).read().select(*next(iter(expected), "*")), expected)
+
+
+def test_the_last_occurrence_of_a_result_in_a_batch_counts(spark, tmp_path, run):
+    results = [{"codigoApoio": "a", "resultado": value} for value in ("9", "10")]
+    batch = lab_batch({"exames": {"exame": {"resultados": {"resultado": results}}}})
+    warehouse_models_build(spark, write_tables(tmp_path / "raw", api_responses=[batch]), run, select=["vigilancia"])
+    assert written(run, "curated", "lab_results", "resultado") == [("10",)]
+
+
+def test_a_model_that_fails_its_key_test_keeps_its_old_table(spark, run):
+    def copied(source):
+        return source
+
+    for source in (spark.range(2), spark.range(5).union(spark.range(1))):
+        build_models(run, {"source": source}, [Model(copied, "dados", ("id",))])
+    assert written(run, "curated", "copied", "id") == [(0,), (1,)]
+
+
+def test_staging_tables_that_are_old_or_absent_warn(spark, awkward_dir, run):
+    def freshness(hours_later, **options):
+        later = run.at(run.now + timedelta(hours=hours_later))
+        results = warehouse_models_build(spark, awkward_dir, later, select=["visits"], **options)
+        return results.where("test_name = 'freshness'").select("model_name", "result_status").collect()
+
+    assert freshness(0, reuse_staging=True) == [("staged_visits", "warn")]
+    assert freshness(0) == freshness(26, test_only=True) == [("staged_visits", "pass")]
+    assert freshness(27, test_only=True) == [("staged_visits", "warn")]
 
 
 def test_a_failed_model_stops_only_what_is_built_on_it(spark, run):

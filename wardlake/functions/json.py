@@ -6,10 +6,12 @@ absent or of another kind is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions import reparse
 from wardlake.functions.arrays import let
+from wardlake.operators.rows import with_computed
 
 # A variant would store 12.50 as 12.5. Such numbers are parsed as strings that start with this Unicode noncharacter.
 NUMBER_MARK = "\ufdd0"
@@ -36,6 +38,13 @@ def parse(document: Column, keep_digits: bool = False) -> Column:
     return let(F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{NUMBER_MARK}"]'))), sole_value)
 
 
+def with_parsed(rows: DataFrame, name: str, document: Column, keep_digits: bool = False) -> DataFrame:
+    """Add a text's variant. Unlike ``parse``, this gives what Spark refuses a second reading before calling it null."""
+    first = with_computed(rows, **{name: parse(document, keep_digits)})
+    second = reparse.as_variant(F.when(F.col(name).isNull(), document), NUMBER_MARK if keep_digits else None)
+    return with_computed(first, _parsed=F.coalesce(name, second)).drop(name).withColumnRenamed("_parsed", name)
+
+
 def at(value: Column | str, path: str) -> Column:
     """The variant at a path. A JSON null is a value; only an absent member gives SQL null."""
     return F.try_variant_get(value, path, "variant")
@@ -111,11 +120,17 @@ def scalars(value: Column | str, path: str = "$") -> Column:
     return F.coalesce(as_text, F.expr("cast(map() as map<string,string>)"))
 
 
-def document_scalars(document: Column) -> Column:
-    """The ``scalars`` of a text that is known to be JSON. A flat object without fragile numbers needs no variant."""
+def with_scalars(rows: DataFrame, name: str, document: Column) -> DataFrame:
+    """Add the ``scalars`` of a text that is known to be JSON.
+
+    A flat object without fragile numbers or repeated names needs no variant.
+    """
     plain = document.rlike(rf'^\{{(?:{_STRING}|[^"\d\[{{-]+|{_PLAIN_INTEGER})*+\z')
-    directly = F.from_json(document, "map<string,string>")
-    return F.when(plain, directly).otherwise(scalars(parse(document, keep_digits=True)))
+    read = F.when(plain, F.from_json(document, "map<string,string>"))
+    direct = let(read, lambda found: F.when(F.size(F.array_distinct(F.map_keys(found))) == F.size(found), found))
+    tried = with_computed(rows, _direct=direct)
+    parsed = with_parsed(tried, "_variant", F.when(F.col("_direct").isNull(), document), keep_digits=True)
+    return parsed.withColumn(name, F.coalesce("_direct", scalars("_variant"))).drop("_direct", "_variant")
 
 
 def _unmarked(document: Column) -> Column:
@@ -144,6 +159,26 @@ def element_documents(document: Column, count: Column) -> Column:
     return let(cut, lambda found: F.when(F.size(found) < count, rewritten).otherwise(found))
 
 
+def with_elements(rows: DataFrame, document: Column) -> DataFrame:
+    """Add ``is_list``, whether a text is exactly one list, and its ``elements`` as JSON texts. It may be of any size."""
+    counted, count = with_computed(rows, _count=length(parse(document))), F.col("_count")
+    reread = with_computed(counted, _reread=reparse.as_element_texts(F.when(count.isNull(), document)))
+    found = {"is_list": count.isNotNull() | F.col("_reread").isNotNull()}
+    found["elements"] = F.coalesce("_reread", element_documents(document, count))
+    return reread.withColumns(found).drop("_count", "_reread")
+
+
+def member_orders(listed: Column, path: str = "$") -> Column:
+    """For each element of a list's text, the names of the object at a path as they are written. A variant sorts them."""
+    return F.transform(F.from_json(listed, "array<string>"), lambda one: F.json_object_keys(F.get_json_object(one, path)))
+
+
+def names_in_order(fields: Column | str, order: Column) -> Column:
+    """A map's keys in one of the ``member_orders``, or in their own if that is null."""
+    names = F.map_keys(fields)
+    return F.coalesce(F.array_union(F.array_intersect(order, names), names), names)
+
+
 def number(value: Column | str, path: str = "$") -> Column:
     """A JSON number. Strings of digits are not numbers."""
     return dumps(at(value, path)).try_cast("double")

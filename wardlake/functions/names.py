@@ -64,6 +64,11 @@ def renamed(header: Column | str, rule: Callable[[Sequence[str]], Names] = colum
     return F.arrow_udf(apply_rule, ArrayType(StringType()))(F.to_json(header))
 
 
+def is_column_name(name: Column) -> Column:
+    """Whether ``column_names`` leaves a name as it is, so that it cannot clash with another such name."""
+    return name.rlike(r"^[a-z][a-z0-9]*+(?:__?[a-z0-9]++)*+\z")
+
+
 def named_values(names: Column, values: Column) -> Column:
     """Pair distinct names with texts by position, skipping null names. Names beyond the last text get an empty one."""
     pairs = F.transform(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardlake.operators.rows import with_computed
 from wardlake.session import materialize
 
 BROADCAST_BYTES = 16 * 2**20
+BITMAP_WORDS = 2**20
 
 
 class Measured(NamedTuple):
@@ -23,6 +24,10 @@ class Measured(NamedTuple):
     def is_small(self) -> bool:
         return self.size_bytes <= BROADCAST_BYTES
 
+    def where(self, condition: Column) -> Measured:
+        """Some of the rows, which can be no larger than all."""
+        return Measured(self.rows.where(condition), self.size_bytes)
+
     @property
     def join_side(self) -> DataFrame:
         """The rows for a join: broadcast if they are small, so that the other side stays put, and else shuffled."""
@@ -36,6 +41,20 @@ def measured(rows: DataFrame) -> Measured:
     return Measured(materialize(rows.observe(size, total.alias("bytes"))), size.get["bytes"])
 
 
+def with_keys(rows: DataFrame, keys: Measured, key: str) -> DataFrame:
+    """The rows that have one of some keys, without shuffling the others, which may be heavy.
+
+    If the keys are too many to broadcast, a bitmap of their hashes, which has a fixed size, thins the rows out first.
+    """
+    if not keys.is_small:
+        word = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
+        bitmap = keys.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        may_match = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        rows = rows.join(F.broadcast(bitmap), may_match, "left_semi")
+    return rows.join(keys.join_side, key, "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows, many of which may share a key, to a table that was just reduced to one row per key.
 

@@ -1,34 +1,64 @@
-"""Turning maps of open members into real columns, for staging tables that follow their source's schema."""
+"""Turning maps of open members into real columns, for staging tables that follow their source's schema.
+
+Each table records which column holds which member. That record is only ever extended, so a column keeps its meaning
+whatever spellings later loads bring.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.names import made_distinct, safe_names
-from wardlake.sinks.tables import DAY_FOLDERS
+from wardlake.sinks.tables import DAY_FOLDERS, Table
+from wardlake.storage import Folder
 
-# Members beyond this many stay together in the column ``other_fields``: a table cannot have any number of columns.
-MAX_COLUMNS = 1000
 RESERVED = ("other_fields", "loaded_at", "load_id", *DAY_FOLDERS)
+COLUMNS_FILE = "_columns.json"
+
+
+def members_by_table(rows: DataFrame, table: Column | str, names: Column) -> Mapping[str, list[str]]:
+    """The member names of each table that some rows go to, the commonest first, found in one pass."""
+    counts = rows.select(table, F.explode(names)).toDF("table", "name").groupBy("table", "name").count()
+    found = defaultdict(list)
+    for table_name, name, _ in sorted(counts.collect(), key=lambda row: (-row["count"], row["name"])):
+        found[table_name].append(name)
+    return found
 
 
-def member_names(rows: DataFrame, fields: str = "fields", most: int = MAX_COLUMNS) -> list[str]:
-    """The commonest keys of a map column, in alphabetical order."""
-    counts = rows.select(F.explode(F.map_keys(fields)).alias("name")).groupBy("name").count()
-    return sorted(row.name for row in counts.orderBy(F.desc("count"), "name").take(most))
+def member_columns(table: Table) -> dict[str, str]:
+    """The column of each member that a table has held."""
+    folder = Folder(table.path)
+    return json.loads(folder.read(COLUMNS_FILE)) if folder.has(COLUMNS_FILE) else {}
 
 
-def widen(rows: DataFrame, fields: str = "fields", names: Sequence[str] | None = None) -> DataFrame:
-    """Replace a map column by one column per member. Members that get no column are kept in ``other_fields``."""
-    names = member_names(rows, fields) if names is None else names
-    kept = [column for column in rows.columns if column != fields]
-    titles = made_distinct(safe_names(names), reserved=(*kept, *RESERVED), fold=str.lower)
-    columns = {name: title for name, title in zip(names, titles) if title}
-    members = F.col(fields)
-    rest = F.map_filter(members, lambda name, _: ~name.isin(list(columns)))
+def widen(rows: DataFrame, table: Table, members: Sequence[str] | None = None, fields: str = "fields") -> DataFrame:
+    """Replace a map column by the table's column for each member, first giving new members a column of their own.
+
+    ``members`` are the rows' keys, if they are known. Those whose names clean to nothing stay in ``other_fields``.
+    """
+    if members is None:
+        members = members_by_table(rows, F.lit(table.path), F.map_keys(fields))[table.path]
+    kept, columns = [column for column in rows.columns if column != fields], member_columns(table)
+    new = [name for name in members if name not in columns]
+    titles = made_distinct(safe_names(new), reserved=(*kept, *RESERVED, *columns.values()), fold=str.lower)
+    if any(titles):
+        columns |= {name: title for name, title in zip(new, titles) if title}
+        Folder(table.path).write(COLUMNS_FILE, json.dumps(columns).encode())
+    values, unnamed = F.col(fields), [name for name in members if name not in columns]
     return rows.select(
-        *kept, *(members[name].alias(title) for name, title in columns.items()), rest.alias("other_fields")
+        *kept,
+        *(values[name].alias(columns[name]) for name in sorted(members) if name in columns),
+        F.map_filter(values, lambda name, _: name.isin(unnamed)).alias("other_fields"),
     )
+
+
+def read_members(table: Table, columns: Sequence[str], members: Sequence[str]) -> DataFrame:
+    """Some of a staging table's own columns, and some members under their own names. One never loaded is null."""
+    held = {name: column for name, column in member_columns(table).items() if name in members}
+    values = (F.col(held[name]) if name in held else F.lit(None).cast("string") for name in members)
+    return table.read_text([*columns, *held.values()]).select(*columns, *values).toDF(*columns, *members)

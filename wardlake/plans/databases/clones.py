@@ -12,6 +12,7 @@ from wardlake.operators.compare import checksum, differing_rows
 from wardlake.operators.rows import literal_rows
 from wardlake.run import Run
 from wardlake.session import concurrently
+from wardlake.sinks.tables import Table
 from wardlake.sources.database import open_database
 
 CLONE_SUFFIX = "_cloned"
@@ -29,9 +30,11 @@ def clone_table(
     names = {}
     for project, dataset in (destination.split(".") for destination in destinations):
         name = table + CLONE_SUFFIX if dataset == source_dataset else table
-        path = run.path(project, dataset, name)
-        source.write.parquet(path, mode="overwrite")
-        names[path] = f"{dataset}.{name}"
+        target = Table(run.spark, run.path(project, dataset, name), folders=())
+        draft = target.draft()
+        source.write.parquet(draft.path)
+        target.publish(draft)
+        names[target.path] = f"{dataset}.{name}"
 
     copies = [run.spark.read.parquet(path) for path in names]
     expected, *found = concurrently(run.spark, *(functools.partial(checksum, rows) for rows in (source, *copies)))

@@ -6,8 +6,7 @@ same id in every fetch, and a corrected result has the id of the one that it cor
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +18,9 @@ from wardlake.functions.arrays import overlaid, prefixed
 from wardlake.functions.ids import uuid5
 from wardlake.operators.calendar import time_windows
 from wardlake.operators.rows import among, spread_if_lumped, with_computed
-from wardlake.operators.widen import widen
+from wardlake.operators.widen import members_by_table, widen
 from wardlake.run import Run
-from wardlake.session import concurrently, materialize
+from wardlake.session import concurrently, stored
 from wardlake.sources.database import TimeWindow
 from wardlake.sources.responses import answered, covering, read_feed, with_document
 
@@ -178,6 +177,22 @@ def _decoded_requests(responses: DataFrame) -> DataFrame:
     )
 
 
+def _children(parents: DataFrame, listed: str, parent_id: str, position: str) -> DataFrame:
+    """One row per element of a decoded list, with all that places its parent in the batch."""
+    lineage = parents.drop("fields").withColumnRenamed("id", parent_id)
+    return lineage.select("*", F.posexplode(listed).alias(position, "one")).select("*", "one.*").drop(listed, "one")
+
+
+def _names_by_level(levels: Iterable[str]) -> Column:
+    """For a decoded request, a map from the three levels' tables to the member names that it has at each."""
+
+    def names(nodes: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(nodes, lambda node: F.map_keys(node["fields"]))))
+
+    found = F.array(F.map_keys("fields"), names(F.col("exams")), names(F.flatten("exams.results")))
+    return F.map_from_arrays(F.lit(list(levels)), found)
+
+
 def lab_results_load(
     spark: SparkSession,
     data_dir: str,
@@ -190,21 +205,23 @@ def lab_results_load(
     """Append laboratory requests, exams and results to three staging tables, parents first; return the results.
 
     The load can be limited to some areas, and to batches whose periods start on some dates. Refused batches are logged.
+    Rows keep their positions in the batch, because a later occurrence of a result corrects an earlier one.
     """
     run = run or Run.trial(spark)
     responses = covering(among(read_feed(spark, data_dir, "lab"), "area", areas), run.today, since, through)
-    decoded = materialize(_decoded_requests(responses))
+    decoded = stored(_decoded_requests(responses))
 
     source = ("response_id", "fetched_at", "provider")
-    requests = decoded.where(F.col("position").isNotNull()).drop("refusal", "position")
-    exams = requests.select(*source, F.col("id").alias("solicitacao_id"), F.inline("exams"))
-    results = exams.select(*source, "solicitacao_id", F.col("id").alias("exame_id"), F.inline("results"))
+    requests = decoded.dropna(subset="position").drop("refusal").withColumnRenamed("position", "request_position")
+    exams = _children(requests, "exams", "solicitacao_id", "exam_position")
+    results = _children(exams, "results", "exame_id", "result_position")
     levels = {"solicitacoes": requests.drop("exams"), "exames": exams.drop("results"), "resultados": results}
 
     def land_levels() -> None:
-        widened = concurrently(spark, *(functools.partial(widen, rows) for rows in levels.values()))
-        for name, rows in zip(levels, widened):
-            run.land(run.table("lab", name), rows)
+        members = members_by_table(requests.select(F.explode(_names_by_level(levels))), "key", F.col("value"))
+        for name, rows in levels.items():
+            table = run.table("lab", name)
+            run.land(table, widen(rows, table, members[name]))
 
     refused = decoded.where(F.col("refusal").isNotNull()).select(*source, "refusal")
     concurrently(spark, land_levels, lambda: run.log("lab_refused_batches", refused))

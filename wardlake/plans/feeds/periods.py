@@ -31,14 +31,19 @@ def period_label(day: Column) -> Column:
 
 
 def result_pages(responses: DataFrame) -> DataFrame:
-    """The newest status-200 response of each call and page, if it holds a ``result``."""
+    """The newest status-200 response of each call and page, if it holds a ``result``.
+
+    For the register, ``orders`` has each item's member names as they are written.
+    """
     tries = responses.where(answered()).select(
         "call_id", "page_no", "endpoint", "range_start", *NEWEST, "status_code", "body"
     )
     pages = with_document(latest(tries, ["call_id", "page_no"], NEWEST), keep_digits=True)
     pages = with_computed(pages, result=json.at("document", "$.resultado"))
+    listed = F.coalesce(*(F.get_json_object("body", path) for path in ("$.resultado.items", "$.resultado")))
+    orders = F.when(F.col("endpoint") == REGISTER_ENDPOINT, json.member_orders(listed)).alias("orders")
     return pages.where(F.col("result").isNotNull() & ~F.is_variant_null("result")).select(
-        "call_id", "page_no", "endpoint", period_label(F.col("range_start")).alias("period"), "result"
+        "call_id", "page_no", "endpoint", period_label(F.col("range_start")).alias("period"), "result", orders
     )
 
 
@@ -86,11 +91,17 @@ def reached_pages(pages: DataFrame) -> DataFrame:
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per item of the reached pages. The register's items get clean names and lose their repeats."""
     listed = F.coalesce(json.elements("result"), json.elements("result", "$.items"))
-    items = pages.select("*", F.posexplode(listed).alias("position", "item")).select(
-        "call_id", "leg", "page_no", "position", "endpoint", "period", json.scalars("item").alias("fields")
+    exploded = pages.select("*", F.posexplode(listed).alias("position", "item")).withColumn(
+        "fields", json.scalars("item")
     )
+    items = exploded.select("call_id", "leg", "page_no", "position", "endpoint", "period", "fields")
     in_register = F.col("endpoint") == REGISTER_ENDPOINT
-    cleaned = with_computed(items.where(in_register), names=renamed(F.map_keys("fields")), texts=F.map_values("fields"))
+    written = json.names_in_order("fields", F.get("orders", "position"))
+    cleaned = with_computed(
+        with_computed(exploded.where(in_register), written=written),
+        names=renamed("written"),
+        texts=F.transform("written", lambda member: F.col("fields")[member]),
+    )
     entries = cleaned.withColumn("fields", F.sort_array(F.map_entries(named_values(F.col("names"), F.col("texts")))))
     firsts = first_rows(entries.select(*items.columns), ["call_id", "fields"], ["leg", "page_no", "position"])
     return items.where(~in_register).unionByName(firsts.withColumn("fields", F.map_from_entries("fields"))).drop("leg")

@@ -3,34 +3,44 @@
 from __future__ import annotations
 
 import functools
-from collections import defaultdict
+import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.names import safe_name
-from wardlake.operators.widen import widen
+from wardlake.functions.names import Names, renamed, safe_name
+from wardlake.operators.widen import members_by_table, widen
 from wardlake.run import Run
-from wardlake.session import concurrently
-from wardlake.sinks.tables import Mode
+from wardlake.session import concurrently, scratch_folder
+from wardlake.sinks.tables import LONGEST_ROUTE, ROUTE, ROUTE_HASH_DIGITS, Mode
+from wardlake.storage import Folder
 
-MAX_TABLES = 1000
+
+def table_names(endpoints: Sequence[str | None]) -> Names:
+    """Clean names. One that is too long for a folder ends in a hash of the whole instead."""
+
+    def fitted(name: str) -> str:
+        digest = hashlib.sha1(name.encode()).hexdigest()[:ROUTE_HASH_DIGITS]
+        return name if len(name) <= LONGEST_ROUTE else f"{name[:LONGEST_ROUTE]}-{digest}"
+
+    return [fitted(safe_name(endpoint or "") or "unnamed") for endpoint in endpoints]
 
 
 def stage_by_endpoint(run: Run, dataset: str, rows: DataFrame, day: Column) -> None:
-    """Append materialised rows to the table of their ``endpoint``, with one column per member of their ``fields``.
+    """Append rows to the table of their ``endpoint``, with one column per member of their ``fields``.
 
-    Endpoints whose names are the same once cleaned share a table, so that every load puts them in the same place.
+    Endpoints whose names are the same once cleaned share a table, so that every load puts them in the same place. The
+    rows are first sorted into one scratch folder per table, so each table reads only its own, however many there are.
     """
-    endpoints = [row.endpoint for row in rows.select("endpoint").distinct().take(MAX_TABLES + 1)]
-    if len(endpoints) > MAX_TABLES:
-        raise ValueError(f"The feed names more than {MAX_TABLES} endpoints; refusing to create a table for each")
-    tables = defaultdict(list)
-    for endpoint in endpoints:
-        tables[safe_name(endpoint) or "unnamed"].append(endpoint)
-
-    def stage(table: str) -> None:
-        own = widen(rows.where(F.col("endpoint").isin(tables[table])))
-        run.table(dataset, table).stage(run.stamp(own), day, Mode.APPEND)
-
-    concurrently(run.spark, *(functools.partial(stage, table) for table in tables))
+    routed = rows.withColumn(ROUTE, renamed(F.array("endpoint"), table_names)[0])
+    with scratch_folder(run.spark, "routed") as scratch:
+        routed.hint("rebalance", ROUTE).write.partitionBy(ROUTE).parquet(scratch, mode="append")
+        members = members_by_table(run.spark.read.schema(routed.schema).parquet(scratch), ROUTE, F.map_keys("fields"))
+
+        def stage(folder: str) -> None:
+            name = folder.removeprefix(f"{ROUTE}=")
+            table, own = run.table(dataset, name), run.spark.read.schema(rows.schema).parquet(f"{scratch}/{folder}")
+            table.stage(run.stamp(widen(own, table, members[name])), day, Mode.APPEND)
+
+        concurrently(run.spark, *(functools.partial(stage, folder) for folder in Folder(scratch).names()))

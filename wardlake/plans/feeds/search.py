@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import json
 from wardlake.functions.dates import iso_instant, local_date
-from wardlake.functions.names import named_values, renamed
+from wardlake.functions.names import is_column_name, named_values, renamed
 from wardlake.operators.joins import look_up, measured
 from wardlake.operators.rows import among, latest, with_computed
 from wardlake.plans.feeds.routing import stage_by_endpoint
@@ -63,19 +63,26 @@ def reconcile(pages: DataFrame, tolerance_percent: float = TOLERANCE_PERCENT) ->
 
 def page_hits(responses: DataFrame, default_month: date) -> DataFrame:
     """One row per hit. ``fields`` has all its members under clean names, and ``nested`` names those that are JSON."""
-    hits = with_document(responses, keep_digits=True).select(
-        "response_id", "call_id", "endpoint", F.posexplode(json.elements("document", HITS)).alias("position", "hit")
+    pages = with_computed(
+        with_document(responses, keep_digits=True),
+        source=F.transform(json.elements("document", HITS), lambda hit: json.members(hit, "$._source")),
     )
+    # Names that clash once cleaned are numbered in their written order, which takes another look at the body.
+    may_clash = F.exists("source", lambda source: ~F.forall(F.map_keys(source), is_column_name))
+    orders = F.when(may_clash, json.member_orders(F.get_json_object("body", HITS), "$._source"))
+    listed = F.posexplode(F.arrays_zip("source", F.coalesce(orders, F.array()).alias("order")))
+    hits = pages.select("response_id", "call_id", "endpoint", listed.alias("position", "hit")).select("*", "hit.*")
+    source = F.col("source")
     sources = with_computed(
-        hits, source=json.members("hit", "$._source"), requested=json.text("hit", "$._source.data_solicitacao")
+        hits, written=json.names_in_order(source, F.col("order")), requested=json.text(source["data_solicitacao"])
     )
     month = F.trunc(local_date(iso_instant(F.col("requested"))), "month")
     decoded = with_computed(
         sources.where(F.size("source") > 0),
-        names=renamed(F.map_keys("source")),
-        texts=F.transform(F.map_values("source"), lambda value: json.text_or_json(value)),
+        names=renamed("written"),
+        texts=F.transform("written", lambda member: json.text_or_json(source[member])),
     )
-    nested = F.zip_with("names", F.map_values("source"), lambda name, value: F.when(~json.is_scalar(value), name))
+    nested = F.zip_with("names", "written", lambda name, member: F.when(~json.is_scalar(source[member]), name))
     return decoded.select(
         "response_id",
         "position",

@@ -16,7 +16,7 @@ from wardlake.operators.calendar import each_day
 from wardlake.operators.ranking import with_position
 from wardlake.operators.rows import among, total_or, with_computed
 from wardlake.run import Run
-from wardlake.session import concurrently, materialize
+from wardlake.session import concurrently, materialize, stored
 from wardlake.sinks.tables import ROUTED_FOLDERS, with_route
 from wardlake.sources.raw import read_raw
 from wardlake.sources.responses import answered, read_feed, with_document
@@ -33,12 +33,12 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_success(requests: DataFrame) -> DataFrame:
-    """A request succeeded if it was answered with status 200 and a complete array."""
-    return with_document(requests).withColumn("success", json.is_array("document"))
+    """Add ``success``, for an answer with status 200 and a complete array, and that array's ``elements``."""
+    return json.with_elements(requests, F.when(answered(), F.col("body"))).withColumnRenamed("is_list", "success")
 
 
-def request_log(requests: DataFrame) -> DataFrame:
-    """One row per request, with what came of it in ``result``."""
+def request_outcomes(requests: DataFrame) -> DataFrame:
+    """One row per request, with what came of it in ``result``, and the ``elements`` of a success."""
     unanswered = F.col("status_code").isNull()
     result = (
         F.when(F.col("success"), "Status Code 200")
@@ -47,24 +47,26 @@ def request_log(requests: DataFrame) -> DataFrame:
         .when(unanswered, F.concat(F.lit("Unexpected error: "), or_else("error_text", "None")))
         .otherwise(F.concat(F.lit("Status Code "), "status_code", F.lit(": "), or_else("body", "None")))
     )
-    return with_success(requests).select(
-        "response_id", "endpoint", "target_date", "area", "id_cnes", "fetched_at", "success", result.alias("result")
-    )
+    asked = ("response_id", "endpoint", "target_date", "area", "id_cnes", "fetched_at")
+    return with_success(requests).select(*asked, "success", result.alias("result"), "elements")
+
+
+def request_log(requests: DataFrame) -> DataFrame:
+    return request_outcomes(requests).drop("elements")
 
 
-def envelopes(requests: DataFrame) -> DataFrame:
+def envelopes(outcomes: DataFrame) -> DataFrame:
     """One row per element of each successful answer, as JSON text, with the name of the table that it goes to."""
     endpoint, area = F.col("endpoint"), or_else("area")
     prefix = first_case(((endpoint == name, table) for name, table in TABLE_PREFIXES.items()), endpoint)
-    elements = json.element_documents(F.col("body"), json.length("document"))
-    return with_document(requests).select(
+    return outcomes.select(
         "response_id",
         F.concat(prefix, F.lit("_ap"), area).alias("table_name"),
         F.concat(F.lit("AP"), area).alias("source_ap"),
         F.col("id_cnes").alias("source_cnes"),
         "target_date",
         "endpoint",
-        F.posexplode(elements).alias("position", "data"),
+        F.posexplode("elements").alias("position", "data"),
     )
 
 
@@ -121,21 +123,22 @@ def unit_api_load(
     """
     run = run or Run.trial(spark)
     requests = among(read_requests(spark, data_dir), "target_date", resolve_days(days, run.today))
-    requests = among(requests, "endpoint", endpoints)
+    outcomes = stored(request_outcomes(among(requests, "endpoint", endpoints)))
 
     def account_for_requests() -> None:
-        log = run.append(run.table("logs", "unit_requests"), request_log(requests))
+        log = run.append(run.table("logs", "unit_requests"), outcomes.drop("elements"))
         concurrently(
             spark,
             lambda: run.deliver("unit_extraction_rates", extraction_rates(log)),
             lambda: run.deliver("unit_request_failures", failed_requests(log)),
         )
 
-    table, routed = run.table("units", "envelopes", ROUTED_FOLDERS), with_route(envelopes(requests), "table_name")
-    stored, _ = concurrently(spark, lambda: run.append(table, routed), account_for_requests)
+    table, routed = run.table("units", "envelopes", ROUTED_FOLDERS), with_route(envelopes(outcomes), "table_name")
+    appended, _ = concurrently(spark, lambda: run.append(table, routed), account_for_requests)
     name = F.col("table_name").alias("target_table")
-    fields = json.document_scalars(F.col("data")).alias("fields")
-    return stored.select("response_id", "position", name, "source_ap", "source_cnes", "target_date", fields, "data")
+    return json.with_scalars(appended, "fields", F.col("data")).select(
+        "response_id", "position", name, "source_ap", "source_cnes", "target_date", "fields", "data"
+    )
 
 
 def unit_extraction_rates(spark: SparkSession, data_dir: str) -> DataFrame:

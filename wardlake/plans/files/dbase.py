@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import paths
-from wardlake.operators.rows import spread_if_lumped
 from wardlake.run import Run
-from wardlake.session import concurrently, materialize
+from wardlake.session import concurrently, materialize, scratch_folder
 from wardlake.sinks.files import write_lines
 from wardlake.sources.dbase import dbase_records, with_dbase_header
 from wardlake.sources.dbc import unpack_dbc
@@ -26,7 +25,7 @@ def csv_targets(files: DataFrame) -> DataFrame:
 
 def convert_to_csv(run: Run, files: DataFrame) -> DataFrame:
     """Write one CSV per dBASE file under ``files/``, log those that are cut or unreadable, and return the records."""
-    described = with_dbase_header(files.select("file_path", "payload"))
+    described = with_dbase_header(files)
     headers = described.select("file_path", F.col("layout.name").alias("names"), "problem")
     records, headers = concurrently(
         run.spark,
@@ -48,8 +47,8 @@ def convert_to_csv(run: Run, files: DataFrame) -> DataFrame:
 
 def convert_packed_to_csv(run: Run, files: DataFrame) -> DataFrame:
     """Unpack DBC files and convert them like dBASE files. One that cannot be unpacked counts as unreadable."""
-    unpacked = spread_if_lumped(files, "file_path").select("file_path", unpack_dbc("payload").alias("payload"))
-    return convert_to_csv(run, materialize(unpacked))
+    with scratch_folder(run.spark, "unpacked") as scratch:
+        return convert_to_csv(run, materialize(unpack_dbc(files, scratch)))
 
 
 def dbf_to_csv(spark: SparkSession, data_dir: str, run: Run | None = None, *, folder: str = "dbf/") -> DataFrame:

@@ -16,14 +16,14 @@ from wardlake.clock import reporting_month
 from wardlake.functions import paths
 from wardlake.functions.dates import iso_wall_clock
 from wardlake.functions.text import extract
-from wardlake.operators.joins import measured
+from wardlake.operators.joins import measured, with_keys
 from wardlake.operators.rows import among, with_computed
 from wardlake.run import Run
-from wardlake.session import concurrently, materialize, scratch_folder, scratch_path
+from wardlake.session import concurrently, materialize, scratch_folder
 from wardlake.sinks.tables import ROUTED_FOLDERS
 from wardlake.sources.archives import spilled_to, tar_members, whole
-from wardlake.sources.files import CONTENT_COLUMNS, chosen_files, landed_files, on_storage
-from wardlake.sources.fixed_width import read_fixed_width
+from wardlake.sources.files import CONTENT_COLUMNS, chosen_files, landed_files, on_storage, with_payload
+from wardlake.sources.fixed_width import decoded_records, read_fixed_width, record_blocks
 from wardlake.sources.sql_dump import read_sql_dumps
 
 RECORD_TABLES = ("triagem", "alta", "censo")
@@ -154,7 +154,7 @@ def latest_backups_load(
     winners = measured(among(newest_backups(files), "folder", folders).where(~skipped))
 
     def chosen(kind: str) -> DataFrame:
-        return files.join(winners.join_side.where(F.col("kind") == kind), "file_path", "left_semi")
+        return with_keys(files, winners.where(F.col("kind") == kind), "file_path")
 
     records, statements = concurrently(
         spark, lambda: load_record_backups(run, chosen("openbase")), lambda: load_dump_backups(run, chosen("sql"))
@@ -183,11 +183,15 @@ def fixed_width_scan(spark: SparkSession, data_dir: str, *, folder: str = "unpac
 
     Each record becomes a map from field names to text. A file whose layout is missing gives no rows.
     """
-    data = on_storage(landed_files(spark, data_dir, folder, r"[^/]+/[^/]+\._S"), scratch_path(spark, "records"))
-    layouts = landed_files(spark, data_dir, folder, r".*\._Sd").select(
+    files = landed_files(spark, data_dir, folder, r"[^/]+/[^/]+\._Sd?")
+    is_layout = F.col("file_path").endswith(LAYOUT_SUFFIX)
+    layouts = with_payload(files.where(is_layout)).select(
         F.rtrim("file_path", F.lit("d")).alias("file_path"), F.col("payload").alias("layout_file")
     )
-    return read_fixed_width(data.join(layouts.dropna(), "file_path"))
+    with scratch_folder(spark, "records") as scratch:
+        blocks = record_blocks(on_storage(files.where(~is_layout), scratch).join(layouts.dropna(), "file_path"))
+        # Copies of files that were rows go with the folder, so their blocks have to be read before that.
+        return decoded_records(blocks if "location" in files.columns else materialize(blocks))
 
 
 def loose_statements(spark: SparkSession, data_dir: str, folder: str, tables: Sequence[str]) -> DataFrame:

@@ -17,6 +17,9 @@ from wardlake.sinks.files import write_files
 from wardlake.sinks.tables import day_folder, month_folder
 from wardlake.sources.files import landed_files, matches_glob, modified_between, shared_out
 
+# File systems allow 255 bytes in a name, and the hash with its dash takes 41.
+NAME_BYTES = 255 - 41
+
 
 def described_files(listing: DataFrame) -> DataFrame:
     """Each file's path pieces and readable size. Contents are not read."""
@@ -71,7 +74,8 @@ def files_partition_by_name(
 ) -> DataFrame:
     """Copy files into day or month folders by the date in their path, or by a given day; log those without a date.
 
-    A copy's name starts with a hash of its source path, so files that share a name all survive.
+    A copy's name starts with a hash of its source path, so files that share a name all survive. Where that
+    leaves no room for the whole name, its end is kept.
     """
     run = run or Run.trial(spark)
     path, day = F.col("file_path"), day and resolve_date(day, run.today)
@@ -80,8 +84,9 @@ def files_partition_by_name(
     placements = files.dropna("all", subset=["payload", "location"]).select(
         path, F.explode(folders).alias("level", "partition_folder"), "payload", "location"
     )
-    slash = F.lit("/")
-    target = F.concat("level", slash, "partition_folder", slash, F.sha1(path), F.lit("-"), paths.file_name(path))
+    slash, name = F.lit("/"), paths.file_name(path)
+    fitting = F.when(F.octet_length(name) <= NAME_BYTES, name).otherwise(F.right(name, F.lit(NAME_BYTES // 4)))
+    target = F.concat("level", slash, "partition_folder", slash, F.sha1(path), F.lit("-"), fitting)
     copied = write_files(placements.withColumn("target_path", target), run.path("partitioned"))
 
     problem = F.when(F.col("partition_folder").isNull(), "no date in the path").otherwise(F.col("write_error"))

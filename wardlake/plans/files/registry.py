@@ -14,8 +14,8 @@ from wardlake.functions.names import Names, made_distinct, named_values, renamed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.tables import DAY, ROUTE, ROUTED_FOLDERS, Mode, with_route
-from wardlake.sources.archives import in_pieces, zip_members
-from wardlake.sources.delimited import COMMA, csv_rows
+from wardlake.sources.archives import cut_by, zip_members
+from wardlake.sources.delimited import COMMA, csv_rows, unnamed_cells
 from wardlake.sources.files import chosen_files, landed_files
 
 
@@ -43,6 +43,7 @@ def member_envelopes(members: DataFrame, month: Column) -> DataFrame:
         ROUTE,
         DAY,
         F.to_json(named_values(F.col("header"), F.col("cells"))).alias("json"),
+        unnamed_cells().alias("unnamed_cells"),
     )
 
 
@@ -58,13 +59,13 @@ def registry_export_load(
     """Append every CSV row of the registry's archives as a JSON envelope to its table, by reference month.
 
     ``archives`` is a pattern for their paths, and ``since`` leaves out those modified earlier. ``reference_date``
-    (``yyyy[-MM[-dd]]``) overrides the month in their names. Unreadable archives are logged. Return the stored
-    envelopes, parsed.
+    (``yyyy[-MM[-dd]]``) overrides the month in their names. Unreadable archives are logged, and so are cells that have no
+    column name. Return the stored envelopes, parsed.
     """
     run = run or Run.trial(spark)
     landed = landed_files(spark, data_dir, "registry/", r"(?i).*\.zip")
     chosen = chosen_files(landed, archives, since, run.today)
-    members = materialize(zip_members(chosen, ".csv", in_pieces(COMMA.pieces)))
+    members = materialize(zip_members(chosen, ".csv", cut_by(COMMA.pieces)))
     unreadable = F.col("error").isNotNull()
     month = F.lit(complete_date(reference_date)) if reference_date else export_month("file_path", run.today)
     envelopes = run.stamp(member_envelopes(members.where(~unreadable), month))
@@ -74,7 +75,9 @@ def registry_export_load(
         lambda: table.stage(envelopes, F.col(DAY), Mode.APPEND),
         lambda: run.log("registry_unreadable_archives", members.where(unreadable).select("file_path", "error")),
     )
-    stored = run.landed(table, ["file_path", "member_name", "row_no", "table_name", DAY, "json"], by_load_day=False)
+    origin = ["file_path", "member_name", "row_no"]
+    stored = run.landed(table, [*origin, "table_name", DAY, "json", "unnamed_cells"], by_load_day=False)
+    run.log("registry_unnamed_cells", stored.where(F.col("unnamed_cells") != "").select(*origin, "unnamed_cells"))
     return stored.select(
         "file_path",
         "member_name",

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wardlake.functions.names import Names, column_names, made_distinct, named_values, renamed
 from wardlake.operators.widen import widen
 from wardlake.run import Run
-from wardlake.session import materialize
-from wardlake.sources.delimited import SEMICOLON, csv_rows
+from wardlake.session import concurrently, materialize
+from wardlake.sources.delimited import SEMICOLON, csv_rows, unnamed_cells
 from wardlake.sources.files import chosen_files, landed_files
 
 MAIN_COLUMNS = ("cod_escala", "cnes_executante", "nome_profissional", "vagas_1a_vez", "situacao", "observacao")
@@ -28,12 +28,13 @@ def roster_names(raw: Sequence[str]) -> Names:
 
 
 def distinct_roster_rows(files: DataFrame) -> DataFrame:
-    """The first of each file's equal rows, as ``file_path``, ``row_no`` and ``fields``."""
+    """The first of each file's equal rows, as ``file_path``, ``row_no``, ``fields`` and ``unnamed_cells``."""
+    fields = named_values(F.col("header"), F.col("cells"))
     return (
         csv_rows(files, SEMICOLON, rename=lambda header: renamed(header, roster_names))
         .groupBy("file_path", "header", "cells")
         .agg(F.min("row_no").alias("row_no"))
-        .select("file_path", "row_no", named_values(F.col("header"), F.col("cells")).alias("fields"))
+        .select("file_path", "row_no", fields.alias("fields"), unnamed_cells().alias("unnamed_cells"))
     )
 
 
@@ -42,11 +43,17 @@ def roster_export_load(
 ) -> DataFrame:
     """Append roster exports to one staging table that has every file's columns, matched by name, without repeats.
 
-    ``files`` is a pattern for their paths, and ``since`` leaves out those modified earlier.
+    ``files`` is a pattern for their paths, and ``since`` leaves out those modified earlier. Cells that have no column
+    name are logged.
     """
     run = run or Run.trial(spark)
     rows = materialize(distinct_roster_rows(chosen_files(roster_files(spark, data_dir), files, since, run.today)))
-    run.land(run.table("rosters", "escala"), widen(rows))
+    table = run.table("rosters", "escala")
+    concurrently(
+        spark,
+        lambda: run.land(table, widen(rows.drop("unnamed_cells"), table)),
+        lambda: run.log("roster_unnamed_cells", rows.select("file_path", "row_no", "unnamed_cells").dropna()),
+    )
     return rows.select(
         "file_path",
         "row_no",

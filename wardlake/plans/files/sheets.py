@@ -11,8 +11,8 @@ from wardlake.plans.files.rosters import roster_files
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.files import write_lines
-from wardlake.sources.delimited import COMMA, SEMICOLON, csv_rows
-from wardlake.sources.files import landed_files, matches_glob, read_listed
+from wardlake.sources.delimited import COMMA, SEMICOLON, csv_headers, csv_rows, unnamed_cells
+from wardlake.sources.files import landed_files, listed_under, matches_glob
 
 _NAME = r"(?!\.\.?(?:/|\.csv\z))[^/]+"
 
@@ -20,9 +20,8 @@ _NAME = r"(?!\.\.?(?:/|\.csv\z))[^/]+"
 def sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets, with the ``book`` and ``sheet`` in their paths."""
     book, sheet = (F.regexp_extract("file_path", r"^sheets/([^/]+)/([^/]+)\.csv\z", group) for group in (1, 2))
-    return landed_files(spark, data_dir, "sheets/", rf"{_NAME}/{_NAME}\.csv").select(
-        "file_path", book.alias("book"), sheet.alias("sheet"), "payload"
-    )
+    files = landed_files(spark, data_dir, "sheets/", rf"{_NAME}/{_NAME}\.csv")
+    return files.drop("size_bytes", "modified_at").withColumns({"book": book, "sheet": sheet})
 
 
 def checked_sheets(files: DataFrame) -> DataFrame:
@@ -33,23 +32,23 @@ def checked_sheets(files: DataFrame) -> DataFrame:
         .when(F.exists(names, Column.isNull), "blank column name")
         .when(F.size(F.array_distinct(names)) < F.size(names), "clashing column names")
     )
-    headers = files.select("file_path", "book", "sheet", COMMA.header(F.col("payload")).alias("header"))
-    named = with_computed(headers, names=renamed("header", lower_safe_names))
+    named = with_computed(csv_headers(files, COMMA), names=renamed("header", lower_safe_names))
     return named.withColumn("refusal", refusal).drop("header")
 
 
 def table_lines(files: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The lines of each sheet's table: its clean names, then its rows with exactly one cell per name."""
-    contents = files.select("file_path", "payload").join(sheets.select("file_path", "target_path"), "file_path")
+    """The lines of each sheet's table: its clean names, then its rows with one cell per name and ``unnamed_cells``."""
+    target = ["file_path", "target_path"]
     in_columns = F.transform("header", lambda _, at: F.get("cells", at))
-    rows = csv_rows(contents, COMMA).select("target_path", "row_no", SEMICOLON.line(in_columns))
-    headers = sheets.select("target_path", F.lit(0), SEMICOLON.line(F.col("names")))
-    return rows.union(headers).toDF("target_path", "line_no", "line")
+    rows = csv_rows(files.join(sheets.select(target), "file_path"), COMMA)
+    lines = rows.select(*target, "row_no", SEMICOLON.line(in_columns), unnamed_cells())
+    headers = sheets.select(*target, F.lit(0), SEMICOLON.line(F.col("names")), F.lit(None))
+    return lines.union(headers).toDF(*target, "line_no", "line", "unnamed_cells")
 
 
 def stored_rows(sheets: DataFrame, root: str) -> DataFrame:
     """Read sheets' tables back."""
-    tables = read_listed(sheets.select("file_path", "book", "sheet", "target_path"), root, "target_path")
+    tables = listed_under(sheets.select("file_path", "book", "sheet", "target_path"), root, "target_path")
     fields = F.map_from_arrays("header", "cells")
     return csv_rows(tables, SEMICOLON).select("book", "sheet", "row_no", fields.alias("fields"))
 
@@ -57,16 +56,20 @@ def stored_rows(sheets: DataFrame, root: str) -> DataFrame:
 def sheets_load(spark: SparkSession, data_dir: str, run: Run | None = None, *, pattern: str = "*") -> DataFrame:
     """Replace each sheet's own table, a ``;`` CSV with clean names, and return the rows as they are stored.
 
-    ``pattern`` chooses sheets by ``BOOK/SHEET``. Refused sheets are logged and their old tables stay.
+    ``pattern`` chooses sheets by ``BOOK/SHEET``. Refused sheets are logged and their old tables stay. Cells to the
+    right of the header are logged too.
     """
     run = run or Run.trial(spark)
     files = sheet_files(spark, data_dir).where(matches_glob(F.col("file_path"), f"sheets/{pattern}.csv"))
     root = run.path("sheets")
     sheets, refused = materialize(checked_sheets(files)), F.col("refusal").isNotNull()
     accepted = sheets.where(~refused).withColumn("target_path", F.concat_ws("/", "book", "sheet", F.lit("data.csv")))
+    lines = materialize(table_lines(files, accepted))
+    surplus = lines.select("file_path", F.col("line_no").alias("row_no"), "unnamed_cells").dropna()
     concurrently(
         spark,
-        lambda: write_lines(table_lines(files, accepted), root),
+        lambda: write_lines(lines, root),
+        lambda: run.log("sheets_unnamed_cells", surplus),
         lambda: run.log("sheets_refused", sheets.where(refused).select("book", "sheet", "refusal")),
     )
     return stored_rows(accepted, root)
@@ -78,9 +81,8 @@ def column_names_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     ``clean_name`` is the cell in plain ASCII. ``column_name`` is also lower case and unique within its file.
     """
     sheets = landed_files(spark, data_dir, "sheets/", r".*\.csv")
-    headers = sheets.select("file_path", COMMA.header(F.col("payload")).alias("raw_name")).union(
-        roster_files(spark, data_dir).select("file_path", SEMICOLON.header(F.col("payload")))
-    )
+    both = csv_headers(sheets, COMMA).unionByName(csv_headers(roster_files(spark, data_dir), SEMICOLON))
+    headers = both.select("file_path", F.col("header").alias("raw_name"))
     named = with_computed(headers, clean_name=renamed("raw_name", safe_names), column_name=renamed("raw_name"))
     cells = F.posexplode(F.arrays_zip("raw_name", "clean_name", "column_name"))
     return named.select("file_path", cells.alias("position", "cell")).select("file_path", "position", "cell.*")

@@ -16,11 +16,11 @@ from wardlake.functions.arrays import first_case, let
 from wardlake.functions.dates import day_first_date, iso_date
 from wardlake.functions.names import named_values
 from wardlake.functions.text import or_else
-from wardlake.operators.joins import measured
+from wardlake.operators.joins import measured, with_keys
 from wardlake.operators.rows import latest, union_all, with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
-from wardlake.sinks.tables import Mode, Table, as_text, with_day_folders
+from wardlake.sinks.tables import ROUTE, ROUTED_FOLDERS, Mode, Table, with_route
 from wardlake.sources.delimited import Dialect, cell, csv_rows
 from wardlake.sources.files import landed_files
 
@@ -121,7 +121,8 @@ def conformed_rows(files: DataFrame, profile: str) -> DataFrame:
 
 
 def stock_table(run: Run, profile: str) -> Table:
-    return run.table("stock", profile, csv_separator=";")
+    """A profile's snapshots, in one folder per depot."""
+    return run.table("stock", profile, ROUTED_FOLDERS, csv_separator=";")
 
 
 def staged_columns(profile: str) -> list[str]:
@@ -130,13 +131,12 @@ def staged_columns(profile: str) -> list[str]:
 
 
 def _replace_depots(run: Run, profile: str, depots: DataFrame, rows: DataFrame) -> None:
-    """Make some rows the staged snapshots of some depots, keeping those of all other depots."""
+    """Make some rows, or none, the staged snapshots of some depots. The files of other depots are not touched."""
     table = stock_table(run, profile)
-    staged = as_text(with_day_folders(run.stamp(rows), F.col("snapshot_date")))
-    if table.exists():
-        others = table.read_text(staged.columns).join(depots, "depot", "left_anti")
-        staged = staged.unionByName(materialize(others))
-    table.write(staged, Mode.REPLACE)
+    draft = table.draft()
+    draft.stage(with_route(run.stamp(rows), "depot"), F.col("snapshot_date"), Mode.APPEND)
+    routes = with_route(depots, "depot").select(ROUTE).toLocalIterator()
+    table.publish(draft, (f"{ROUTE}={route}" for (route,) in routes))
 
 
 def load_snapshots(run: Run, files: DataFrame, profiles: Sequence[str]) -> list[DataFrame]:
@@ -145,9 +145,9 @@ def load_snapshots(run: Run, files: DataFrame, profiles: Sequence[str]) -> list[
     newest = measured(latest(checked.where(~rejected), ["depot", "profile"], ["snapshot_date"]))
 
     def load(profile: str) -> DataFrame:
-        chosen = newest.join_side.where(F.col("profile") == profile)
-        rows = materialize(conformed_rows(files.join(chosen, "file_path", "left_semi"), profile))
-        _replace_depots(run, profile, chosen, rows)
+        chosen = newest.where(F.col("profile") == profile)
+        rows = materialize(conformed_rows(with_keys(files, chosen, "file_path"), profile))
+        _replace_depots(run, profile, chosen.rows, rows)
         return rows
 
     loads = (functools.partial(load, profile) for profile in profiles)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +14,39 @@ from wardlake.operators.rows import spread_if_lumped, with_computed
 from wardlake.run import Run
 from wardlake.session import materialize
 from wardlake.sinks.files import write_lines
-from wardlake.sources.files import landed_files
+from wardlake.sources.files import in_pieces, landed_files
 
 # A record starts with a colour reset that is directly followed by a time.
-RECORD_START = r"\e\[0m(?=\d\d:\d\d:\d\d\.\d{6})"
+RECORD_START = r"\x1b\[0m(?=\d\d:\d\d:\d\d\.\d{6})"
 COLOUR_CODE = r"\e\[\d+m"
+PIECE_BYTES = 4 * 2**20
 LEVELS = ("info", "warn", "error")
 # How the package installer's and the parser's chatter begins, in any case, and how deprecation notices begin.
 CHATTER = ("install", "updated version", "updates available", "up to date!", "unable to do partial")
 DEPRECATION = r"\[WARNING\]\[[A-Za-z]+Deprecation\]:"
 
 
+def log_pieces(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """Cut a log of any length between records, and give each piece with the number of records before it."""
+    records_before, held = 0, b""
+    while more := stream.read(PIECE_BYTES):
+        held += more
+        starts = [found.start() for found in re.finditer(RECORD_START.encode(), held)]
+        if starts and starts[-1]:
+            piece, held = held[: starts[-1]], held[starts[-1] :]
+            yield records_before, piece
+            records_before += len(re.findall(RECORD_START, piece.decode(errors="ignore"), re.ASCII))
+    yield records_before, held
+
+
 def log_records(files: DataFrame) -> DataFrame:
     """One row per record, with its time to the hundredth of a second, its level and its message without colours."""
-    pieces = F.posexplode(F.split(utf8_dropping_invalid(F.col("payload")), RECORD_START))
-    records = spread_if_lumped(files, "file_path").select("file_path", pieces.alias("record_no", "record"))
-    return with_computed(records.where(F.col("record_no") > 0), rest=trim(F.substr("record", F.lit(16)))).select(
+    split = F.posexplode(F.split(utf8_dropping_invalid(F.col("payload")), RECORD_START))
+    pieces = spread_if_lumped(in_pieces(files, log_pieces), "file_path", "rows_before")
+    records = pieces.select("file_path", "rows_before", split.alias("in_piece", "record"))
+    return with_computed(records.where(F.col("in_piece") > 0), rest=trim(F.substr("record", F.lit(16)))).select(
         "file_path",
-        F.col("record_no").cast("long"),
+        (F.col("rows_before") + F.col("in_piece")).alias("record_no"),
         F.substring("record", 1, 11).alias("log_time"),
         F.replace(F.substring("rest", 2, 5), F.lit(" ")).alias("level"),
         trim(F.regexp_replace(F.substr("rest", F.lit(8)), COLOUR_CODE, "")).alias("message"),

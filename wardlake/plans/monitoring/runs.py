@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions import dates, json
-from wardlake.functions.arrays import first_case, let
+from wardlake.functions.arrays import first_case
 from wardlake.functions.humanize import duration_label
 from wardlake.operators.ranking import with_position
 from wardlake.operators.rows import with_computed
@@ -32,7 +32,7 @@ FAILURE_CAUSES = (
 LISTED_FROM, WARNING_ABOVE, LONG_ABOVE = 5 * 60, 12 * 3600, 24 * 3600
 
 RUN_LOG_SCHEMA = f"""{SCHEMAS["run_states"]},
-    local_time timestamp_ntz, weekday int, working_hours boolean, label string, loaded_at timestamp_ntz, load_id string,
+    local_time timestamp_ntz, weekday int, weekday_name string, working_hours boolean, label string, loaded_at timestamp_ntz, load_id string,
     {", ".join(f"{name} string" for name in DAY_FOLDERS)}"""
 
 
@@ -110,7 +110,12 @@ def run_log_append(
     if after:
         states = states.where(F.col("occurrence") > dates.instant(after))
     rows = states.withColumn("local_time", dates.to_local("occurrence")).withColumns(
-        {"weekday": F.weekday(local), "working_hours": dates.in_working_hours(local), "label": dates.short_label(local)}
+        {
+            "weekday": F.weekday(local),
+            "weekday_name": dates.weekday_name(local, "pt"),
+            "working_hours": dates.in_working_hours(local),
+            "label": dates.short_label(local),
+        }
     )
     log, schema = run.table("logs", "run_states"), StructType.fromDDL(RUN_LOG_SCHEMA)
     log.write(with_day_folders(run.stamp(rows), local).to(schema), Mode.APPEND)
@@ -120,36 +125,32 @@ def run_log_append(
     )
 
 
-def _area_code(identifier: Column, area: Column) -> Column:
-    """An identifier as it is or, if it is a JSON object of codes by area, the code of one area."""
-
-    def chosen(by_area: Column) -> Column:
-        prefixed = F.nullif(json.text(by_area[F.concat(F.lit("AP"), area)]), F.lit(""))
-        return F.when(by_area.isNull(), identifier).otherwise(F.coalesce(prefixed, json.text(by_area[area])))
-
-    # People paste these from word processors, which curl the quotes.
-    straightened = F.when(identifier.contains("{"), F.regexp_replace(identifier, "[“”]", '"'))
-    return let(json.members(json.parse(straightened, keep_digits=True)), chosen)
+def _area_code(identifier: Column, by_area: Column, area: Column) -> Column:
+    """An identifier as it is or, if it was a JSON object of codes by area, the code of one area."""
+    prefixed = F.nullif(json.text(by_area[F.concat(F.lit("AP"), area)]), F.lit(""))
+    return F.when(by_area.isNull(), identifier).otherwise(F.coalesce(prefixed, json.text(by_area[area])))
 
 
 def resolved_parameters(runs: DataFrame) -> DataFrame:
     """What the JSON ``flow_parameters`` of each run meant on the local day of its ``start_time``."""
     given, today = F.col("given"), F.col("today")
-    parameters = json.members(json.parse(F.col("flow_parameters"), keep_digits=True))
+    parsed = json.with_parsed(runs, "parameters", F.col("flow_parameters"), keep_digits=True)
     texts = with_computed(
-        with_computed(runs, given=parameters, today=dates.local_date("start_time")),
+        with_computed(parsed, given=json.members("parameters"), today=dates.local_date("start_time")),
         relative=json.text(given["relative_date"]),
         reference=json.text(given["data_referencia"]),
         area=json.text(given["ap"]),
         identifier=json.text_or_json(given["identificador"]),
     )
-    return texts.select(
+    # People paste these from word processors, which curl the quotes.
+    straightened = F.when(F.col("identifier").contains("{"), F.regexp_replace("identifier", "[“”]", '"'))
+    return json.with_parsed(texts, "codes", straightened, keep_digits=True).select(
         "run_id",
         dates.relative_date(F.col("relative"), today).alias("range_start"),
         dates.completed_date("reference").alias("reference_date"),
         periods.period_label(dates.reporting_month(today, periods.GRACE_DAYS)).alias("period"),
         F.substring(dates.reporting_month(today, hospital_backups.GRACE_DAYS).cast("string"), 1, 7).alias("folder"),
-        _area_code(F.col("identifier"), F.col("area")).alias("lab_code"),
+        _area_code(F.col("identifier"), json.members("codes"), F.col("area")).alias("lab_code"),
     )
 
 

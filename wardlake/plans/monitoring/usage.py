@@ -77,7 +77,7 @@ def count_by_page(events: DataFrame, period: str) -> DataFrame:
     worth_parsing = F.when(given.contains("page") | given.contains("\\u"), given).alias("parameters")
     alike = events.groupBy(period, "tipo_evento", "resultado", worth_parsing).count()
     return (
-        with_computed(alike, parsed=json.parse(F.col("parameters"), keep_digits=True))
+        json.with_parsed(alike, "parsed", F.col("parameters"), keep_digits=True)
         .withColumn("page", json.text("parsed", "$.params[0].page"))
         .groupBy(period, *GROUP)
         .agg(F.sum("count").alias("events"))

@@ -5,15 +5,17 @@ from __future__ import annotations
 import functools
 import graphlib
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.rows import literal_rows
+from wardlake.operators.widen import read_members
 from wardlake.plans.feeds.lab import lab_results_load
 from wardlake.plans.files.stock import POSITION, staged_columns, stock_position_load, stock_table
-from wardlake.plans.warehouse.models import MODELS, Model
+from wardlake.plans.warehouse.models import MODELS, POSITIONS, Model
 from wardlake.run import Run
 from wardlake.session import SPARK_ERRORS, concurrently, error_summary
 from wardlake.sinks.tables import Table
@@ -40,18 +42,31 @@ BLOCKING = ("fail", "error", "skipped")
 
 
 def staged_inputs(run: Run) -> dict[str, DataFrame]:
-    """The staging tables that models start from. A column that no load has brought yet is null."""
+    """The staging tables that models start from, each with its ``loaded_at``. What no load has brought yet is null."""
     visit = "gid row_id id_cnes cpf paciente_nome data_nascimento data_entrada situacao risco urgente queixa created_at"
-    request = "id codunidade paciente_cpf dataPedido"
-    result = "id solicitacao_id codigoApoio resultado unidade fetched_at response_id"
+    result = ["id", "solicitacao_id", "fetched_at", "response_id", *POSITIONS, "loaded_at"]
+    requests, results = run.table("lab", "solicitacoes"), run.table("lab", "resultados")
     return {
-        "staged_visits": run.table("databases", "visit_records").read_text(visit.split()),
-        "staged_lab_requests": run.table("lab", "solicitacoes").read_text(request.split()),
-        "staged_lab_results": run.table("lab", "resultados").read_text(result.split()),
+        "staged_visits": run.table("databases", "visit_records").read_text([*visit.split(), "loaded_at"]),
+        "staged_lab_requests": read_members(requests, ["id", "loaded_at"], ["codunidade", "paciente_cpf", "dataPedido"]),
+        "staged_lab_results": read_members(results, result, ["codigoApoio", "resultado", "unidade"]),
         "staged_stock": stock_table(run, POSITION).read_text(staged_columns(POSITION)),
     }
 
 
+def source_freshness(run: Run, sources: Mapping[str, DataFrame], models: Sequence[Model], hours: float) -> list[Result]:
+    """For each staging table that some models read, whether it was last loaded within some hours. If not, it warns."""
+    owners = {name: model.owner for model in models for name in model.inputs if name in sources}
+
+    def check(name: str) -> Result:
+        loaded = sources[name].agg(F.max(F.col("loaded_at").try_cast("timestamp_ntz"))).first()[0]
+        fresh = loaded is not None and run.now - loaded <= timedelta(hours=hours)
+        message = f"last loaded at {loaded}; the limit is {hours:g} hours" if loaded else "never loaded"
+        return Result(0, name, owners[name], "freshness", "pass" if fresh else "warn", message=message)
+
+    return concurrently(run.spark, *(functools.partial(check, name) for name in owners))
+
+
 def curated_table(run: Run, model: Model) -> Table:
     return run.table("curated", model.name, folders=())
 
@@ -74,23 +89,26 @@ def _build(run: Run, stage: int, model: Model, tables: Mapping[str, DataFrame],
     if missing := [name for name in model.inputs if name not in tables and not test_only]:
         return [result(None, "skipped", message=f"needs {', '.join(missing)}")]
     table = curated_table(run, model)
+    tested = table if test_only else table.draft()
     try:
         if not test_only:
-            model.build(*(tables[name] for name in model.inputs)).write.parquet(table.path, mode="overwrite")
-        counts = violations(run.spark.read.parquet(table.path), model)
+            model.build(*(tables[name] for name in model.inputs)).write.parquet(tested.path)
+        counts = violations(run.spark.read.parquet(tested.path), model)
     except SPARK_ERRORS as error:
         return [result(None, "error", message=error_summary(error))]
     outcomes = [result(None, "success", counts.pop("rows"))]
     for test, count in counts.items():
         status_if_broken = "warn" if test in model.rules else "fail"
         outcomes.append(result(test, status_if_broken if count else "pass", count))
+    if not test_only and not any(outcome.result_status in BLOCKING for outcome in outcomes):
+        table.publish(tested)
     return outcomes
 
 
 def build_models(
     run: Run, inputs: Mapping[str, DataFrame], models: Sequence[Model] = MODELS, test_only: bool = False
 ) -> list[Result]:
-    """Replace each model's table under ``curated/`` and test it. Independent models are built together."""
+    """Build and test each model, independent ones together. Only if it does not fail is its table replaced."""
     by_name, tables, results = {model.name: model for model in models}, dict(inputs), []
     needed = {name for model in models for name in model.inputs}
     order = graphlib.TopologicalSorter({model.name: set(model.inputs) & set(by_name) for model in models})
@@ -127,11 +145,13 @@ def warehouse_models_build(
     exclude: Sequence[str] = (),
     reuse_staging: bool = False,
     test_only: bool = False,
+    fresh_hours: float = 26,
 ) -> DataFrame:
     """Stage visits, laboratory batches and stock, then build and test the curated models; log and return each result.
 
     ``select`` and ``exclude`` take models or their owners; a model that is left out is used as it was last built. With
-    ``reuse_staging``, models are built from what earlier loads have staged. With ``test_only``, nothing is built.
+    ``reuse_staging``, models are built from what earlier loads have staged. With ``test_only``, nothing is built. A
+    staging table that was last loaded more than ``fresh_hours`` ago gives a warning.
     """
     run, models = run or Run.trial(spark), chosen_models(select, exclude)
     if not (reuse_staging or test_only):
@@ -143,7 +163,8 @@ def warehouse_models_build(
             lambda: stock_position_load(spark, data_dir, run),
         )
     left_out = {model.name: curated_table(run, model) for model in MODELS if model not in models}
-    inputs = staged_inputs(run) | {name: table.read() for name, table in left_out.items() if table.exists()}
-    results = build_models(run, inputs, models, test_only)
+    sources = staged_inputs(run)
+    inputs = sources | {name: table.read() for name, table in left_out.items() if table.exists()}
+    results = source_freshness(run, sources, models, fresh_hours) + build_models(run, inputs, models, test_only)
     run.count_problems("model_results", sum(result.result_status in BLOCKING for result in results))
     return run.append(run.table("logs", "model_results"), literal_rows(spark, results, RESULT_COLUMNS))

@@ -13,6 +13,9 @@ from wardlake.functions.dates import age_years, iso_wall_clock, typed_date
 from wardlake.functions.text import blank_to_null, clean_text
 from wardlake.operators.rows import latest
 
+# Where a result stands in its batch.
+POSITIONS = ("request_position", "exam_position", "result_position")
+
 
 @dataclass(frozen=True)
 class Model:
@@ -51,7 +54,7 @@ def visits(staged_visits: DataFrame) -> DataFrame:
         _typed("data_entrada", "timestamp_ntz"),
         _typed("risco", "int"),
         _typed("urgente", "boolean"),
-        clean_text(F.col("queixa")).alias("queixa"),
+        F.nullif(clean_text(F.col("queixa")), F.lit("")).alias("queixa"),
         "created_at",
     )
     return current.withColumn("age", age_years(F.col("birth_date"), F.col("data_entrada").cast("date")))
@@ -86,15 +89,16 @@ def lab_requests(staged_lab_requests: DataFrame) -> DataFrame:
 
 
 def lab_results(staged_lab_results: DataFrame, lab_requests: DataFrame) -> DataFrame:
-    """The most recently fetched value of each result, with its request's unit, patient and time."""
+    """Each result's last occurrence in its most recent fetch, with its request's unit, patient and time."""
     fetches = staged_lab_results.select(
         F.col("id").alias("result_id"),
         F.col("solicitacao_id").alias("request_id"),
         *map(_typed, ("codigoApoio", "resultado", "unidade")),
         _typed("fetched_at", "timestamp_ntz"),
         _typed("response_id", "long"),
+        *(_typed(name, "int") for name in POSITIONS),
     )
-    current = latest(fetches, ["result_id"], ["fetched_at", "response_id", "resultado", "unidade"])
+    current = latest(fetches, ["result_id"], ["fetched_at", "response_id", *POSITIONS]).drop(*POSITIONS)
     return current.join(lab_requests.withColumn("has_request", F.lit(True)), "request_id", "left")
 
 

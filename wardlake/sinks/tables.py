@@ -5,9 +5,10 @@ A *staging* table holds every column as text with null as empty, so that a chang
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
 
@@ -17,14 +18,16 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from wardlake.functions.names import quoted
 from wardlake.operators.rows import LOSSLESS_JSON
-from wardlake.storage import Folder
+from wardlake.storage import Folder, rename
 
 YEAR, MONTH, DAY = DAY_FOLDERS = ("ano_particao", "mes_particao", "data_particao")
 # One write that feeds many tables: the first folder names the table that a row is routed to.
-ROUTE, LONGEST_ROUTE = "target_table", 200
+ROUTE, LONGEST_ROUTE, ROUTE_HASH_DIGITS = "target_table", 200, 16
 ROUTED_FOLDERS = (ROUTE, *DAY_FOLDERS)
 # Routed tables hold JSON, which is small on disk and slow to parse. Short row groups let readers share a large file.
 ENVELOPES_PER_ROW_GROUP = 100_000
+# Beside a dataset's tables: their new contents while those are written, and their old ones once replaced.
+DRAFTS, REPLACED = "_drafts", "_replaced"
 
 # CSV settings under which any text is read back exactly as it was written.
 LOSSLESS_CSV = {
@@ -72,8 +75,14 @@ def with_day_folders(rows: DataFrame, day: Column) -> DataFrame:
 
 
 def with_route(rows: DataFrame, table_name: Column | str) -> DataFrame:
-    """Add the folder column that routes rows by a name from the data, in a form that any storage accepts."""
-    return rows.withColumn(ROUTE, F.substring(F.regexp_replace(table_name, r"\W", "_"), 1, LONGEST_ROUTE))
+    """Add the folder column that routes rows by a name from the data, in a form that any storage accepts.
+
+    A name that had to be altered for that ends in a hash of the original, so no two share a folder.
+    """
+    name = F.col(table_name) if isinstance(table_name, str) else table_name
+    plain = F.substring(F.regexp_replace(name, r"\W", "_"), 1, LONGEST_ROUTE)
+    hashed = F.concat(plain, F.lit("-"), F.substring(F.sha1(name), 1, ROUTE_HASH_DIGITS))
+    return rows.withColumn(ROUTE, F.when(plain == name, name).otherwise(hashed))
 
 
 def month_folder(iso_date: Column) -> Column:
@@ -117,25 +126,55 @@ class Table:
 
         Rebalancing gathers each folder's rows into files of a good size, and splits a folder that is too large for one
         task. It can be left out when all rows go to one folder or a few. Writes that replace different partitions may
-        run side by side.
+        run side by side. A replacement is written as a ``draft`` first, so one that fails leaves the table as it was.
         """
         by_partition = mode is Mode.REPLACE_PARTITIONS
         exists = mode in (Mode.REPLACE, Mode.SKIP, Mode.FAIL) and self.exists()
         if exists and mode is Mode.FAIL:
             raise TableExistsError(f"{self.path} already exists")
-        if exists and (mode is Mode.SKIP or (mode is Mode.REPLACE and rows.isEmpty())):
+        if exists and mode is Mode.REPLACE:
+            draft = self.draft()
+            draft.write(rows, Mode.APPEND, rebalance, text)
+            if not draft.read((as_text(rows) if text else rows).schema).isEmpty():
+                self.publish(draft)
+        if exists:
             return
         if rebalance:
             rows = rows.hint("rebalance", *self.folders)
         (as_text(rows) if text else rows).write.save(
             self.path,
-            mode="overwrite" if exists or by_partition else "append",
+            mode="overwrite" if by_partition else "append",
             partitionBy=list(self.folders),
             partitionOverwriteMode="dynamic" if by_partition else "static",
             **_own_work_folder(),
             **self._format,
         )
 
+    def _beside(self, folder: str) -> str:
+        dataset, name = posixpath.split(self.path)
+        return f"{dataset}/{folder}/{name}/{uuid.uuid4().hex}"
+
+    def draft(self) -> Table:
+        """A new, empty table of the same kind, which no reader of this one sees until it is published."""
+        return replace(self, path=self._beside(DRAFTS))
+
+    def publish(self, draft: Table, parts: Iterable[str] = ("",)) -> None:
+        """Switch to a draft by renaming: as a whole, or only some top folders, which go if the draft lacks them.
+
+        Nothing is deleted. What is replaced stays under ``_replaced``, for a rollback or a retention rule.
+        """
+        current, new, old = Folder(self.path), Folder(draft.path), Folder(self._beside(REPLACED))
+        for part in parts if current.has() else ("",):
+            if held := current.has(part):
+                rename(self.spark, current.location(part), old.location(part))
+            try:
+                if new.has(part):
+                    rename(self.spark, new.location(part), current.location(part))
+            except Exception:
+                if held:
+                    rename(self.spark, old.location(part), current.location(part))
+                raise
+
     def stage(self, rows: DataFrame, day: Column, mode: Mode, rebalance: bool = True) -> None:
         """Write rows as text, each in the folder of its own day."""
         self.write(with_day_folders(rows, day), mode, rebalance, text=True)

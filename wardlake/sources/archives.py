@@ -93,7 +93,7 @@ def spilled_to(scratch: str, inline_bytes: int) -> Take:
     return take
 
 
-def in_pieces(cut: Callable[[BinaryIO], Iterable[tuple[int, bytes]]]) -> Take:
+def cut_by(cut: Callable[[BinaryIO], Iterable[tuple[int, bytes]]]) -> Take:
     """Take a member as several rows, cut while it is inflated: each a ``payload`` with its ``rows_before``."""
     return lambda _, content: ({"rows_before": before, "payload": piece} for before, piece in cut(content))
 

@@ -1,4 +1,4 @@
-"""Source databases: live ones over JDBC, or exported ones as folders of Parquet tables."""
+"""Source databases: live ones over JDBC, or exported ones as folders of Parquet or CSV tables."""
 
 from __future__ import annotations
 
@@ -11,8 +11,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake import storage
 from wardlake.clock import midnight, resolve_date
 from wardlake.functions.dates import wall_clock
+from wardlake.functions.names import quoted
+from wardlake.sources.delimited import SEMICOLON, read_uniform_csv
 
 DEFAULT_LOOKBACK = timedelta(days=7)
 # Spark settings with this prefix become connection properties, which keeps passwords out of URLs and command lines.
@@ -61,15 +64,29 @@ class Database(Protocol):
         """A whole table, or only a window of it, read in parallel batches."""
 
 
+def _read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A ``;`` CSV with inferred types. Its times are the local wall clock, whatever the session's zone."""
+    inferred = read_uniform_csv(spark, path, SEMICOLON, inferSchema=True).dtypes
+    columns = (f"{quoted(name)} {'timestamp_ntz' if kind == 'timestamp' else kind}" for name, kind in inferred)
+    return read_uniform_csv(spark, path, SEMICOLON, schema=", ".join(columns))
+
+
 @dataclass(frozen=True)
 class ExportedDatabase:
-    """Tables at ``<folder>/<table>.parquet``. The window is pushed into the scan, and file splits are the batches."""
+    """Tables at ``<folder>/<table>.parquet``. The window is pushed into the scan, and file splits are the batches.
+
+    A table may instead be exported as ``<table>.csv``, with ``;`` between cells. Its types are then inferred.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, table: str, window: TimeWindow | None = None) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.folder}/{table.rpartition('.')[2]}.parquet")
+        folder, name = storage.Folder(storage.qualified(self.spark, self.folder)), table.rpartition(".")[2]
+        if folder.has(f"{name}.csv"):
+            rows = _read_typed_csv(self.spark, folder.location(f"{name}.csv"))
+        else:
+            rows = self.spark.read.parquet(folder.location(f"{name}.parquet"))
         return rows.where(window.condition()) if window else rows
 
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake import storage
 from wardlake.functions.arrays import byte_chunks
 from wardlake.functions.dates import iso_date
 from wardlake.operators.rows import spread, with_computed
+from wardlake.sources.files import fetched, read_blocks
 from wardlake.sources.fixed_width import unsigned, with_starts
 
 RECORDS_PER_BLOCK = 5000
+# A header gives its own length in two bytes.
+LONGEST_HEADER = 2**16
 
 
 def little_endian(content: Column, offset: int, size: int) -> Column:
@@ -18,6 +24,20 @@ def little_endian(content: Column, offset: int, size: int) -> Column:
     return sum(unsigned(F.substring(content, offset + at + 1, 1)) * 256**at for at in range(size))
 
 
+def _with_start(files: DataFrame) -> DataFrame:
+    """Files with their true ``size_bytes``, and a ``payload`` that for those on storage is only their first bytes."""
+
+    def start(location: str | None, payload: bytes | None) -> Iterator[tuple]:
+        with storage.open_content(location, payload or b"") as file:
+            yield location, file.size(), file.read(LONGEST_HEADER) if location else payload
+
+    if "location" not in files.columns:
+        return files.select("file_path", F.octet_length("payload").alias("size_bytes"), "payload")
+    contents = ["location", "payload"]
+    columns = "location string, size_bytes bigint, payload binary"
+    return fetched(files.select("file_path", *contents), contents, start, columns)
+
+
 def with_dbase_header(files: DataFrame) -> DataFrame:
     """Add each file's ``layout``, its sizes, the number of its complete ``records``, and its ``problem``, if any.
 
@@ -38,13 +58,13 @@ def with_dbase_header(files: DataFrame) -> DataFrame:
         ),
     )
     described = with_computed(
-        files,
+        _with_start(files),
         listed=fields,
         declared=little_endian(payload, 4, 4),
         header_bytes=header_bytes,
         record_bytes=little_endian(payload, 10, 2).cast("int"),
     )
-    body_bytes = F.octet_length(payload) - F.col("header_bytes")
+    body_bytes = F.col("size_bytes") - F.col("header_bytes")
     widths = F.aggregate("listed.width", F.lit(0), lambda total, width: total + width)
     readable = (widths > 0) & (widths < F.col("record_bytes")) & (body_bytes >= 0)
     complete = F.floor(body_bytes / F.col("record_bytes"))
@@ -77,22 +97,37 @@ def _cell(written: Column, kind: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def _blocks(described: DataFrame, block_records: int) -> DataFrame:
+    """The files' records as rows of ``block_no`` and ``block``, shared between tasks. Storage is read by byte range."""
+    size, kept = F.col("record_bytes"), ("file_path", "layout", "record_bytes")
+    body_bytes, block_bytes = F.col("records") * size, size * block_records
+
+    def cut(files: DataFrame) -> DataFrame:
+        body = F.substring("payload", F.col("header_bytes") + 1, body_bytes.cast("int"))
+        chunks = F.posexplode(byte_chunks(body, block_bytes)).alias("block_no", "block")
+        return spread(files.select(*kept, chunks), "file_path", "block_no")
+
+    if "location" not in described.columns:
+        return cut(described)
+    on_storage = F.col("location").isNotNull()
+    bodies = described.where(on_storage).select(*kept, "header_bytes", "location", body_bytes.alias("size_bytes"))
+    read = read_blocks(bodies, block_bytes, skipped_bytes=F.col("header_bytes"))
+    block_no = (F.col("offset") / block_bytes).cast("long").alias("block_no")
+    return read.select(*kept, block_no, "block").unionByName(cut(described.where(~on_storage)))
+
+
 def dbase_records(described: DataFrame, block_records: int = RECORDS_PER_BLOCK) -> DataFrame:
     """``file_path``, ``record_no`` and ``fields`` of each live record, from the rows of ``with_dbase_header``.
 
     Deleted records keep their numbers. Blocks of records are shared between tasks before they are decoded.
     """
     size = F.col("record_bytes")
-    body = F.substring("payload", F.col("header_bytes") + 1, (F.col("records") * size).cast("int"))
-    blocks = described.select(
-        "file_path", "layout", size, F.posexplode(byte_chunks(body, size * block_records)).alias("block_no", "block")
-    )
 
     def cell(field: Column) -> Column:
         return _cell(F.decode(F.substring("record", field["start"], field["width"]), "ISO-8859-1"), field["kind"])
 
     return (
-        spread(blocks, "file_path", "block_no")
+        _blocks(described, block_records)
         .select("*", F.posexplode(byte_chunks(F.col("block"), size)).alias("index", "record"))
         .where(F.substring("record", 1, 1) != F.lit(b"*"))
         .select(

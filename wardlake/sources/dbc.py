@@ -1,17 +1,20 @@
 """DBC, the health ministry's packed dBASE format: a dBASE header, a checksum, and the records in PKWARE DCL "implode".
 
-No codec for it ships with Spark or Python. Each file is unpacked in a task; its records are then decoded by Spark.
+No codec for it ships with Spark or Python. A stream cannot be entered midway, so one task unpacks each file, to
+shared storage if it is large; its records are then decoded by the whole cluster.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql import DataFrame
+
+from wardlake import storage
+from wardlake.sources.files import fetched, shared_out
 
 # The format's fixed Huffman codes, as the number of bits of each symbol.
 LENGTH_BITS = [2, 3, 3, 3, 4, 4, 4, 5, 5, 5, 5, 6, 6, 6, 7, 7]
@@ -34,6 +37,10 @@ LENGTH_EXTRA_BITS = [0] * 8 + list(range(1, 9))
 LENGTH_BASES = [3, 2, *itertools.accumulate((1 << bits for bits in LENGTH_EXTRA_BITS[2:-1]), initial=4)]
 END_LENGTH = 519
 CHECKSUM_BYTES = 4
+WINDOW_BYTES = 4096
+# A literal or a copy fits in this many bytes, wherever in a byte it starts.
+ITEM_BYTES = 5
+CHUNK_BYTES = 2**20
 
 
 def literal_bits() -> list[int]:
@@ -64,14 +71,24 @@ _LENGTHS, _DISTANCES, _TEXT = map(_lookup, (LENGTH_BITS, DISTANCE_BITS, literal_
 _RAW = [(byte, 8) for byte in range(256)]
 
 
-def explode(packed: bytes) -> bytes:
-    """Unpack an imploded stream. Raise ``ValueError`` if it is damaged or cut short."""
-    if len(packed) < 2 or packed[0] > 1 or packed[1] not in (4, 5, 6):
+def explode(source: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """Unpack an imploded stream in chunks. Raise ``ValueError`` if it is damaged or cut short."""
+    settings = source.read(2)
+    if len(settings) < 2 or settings[0] > 1 or settings[1] not in (4, 5, 6):
         raise ValueError("not an imploded stream")
-    literals, window_bits = _TEXT if packed[0] else _RAW, packed[1]
-    output, at, end = bytearray(), 16, 8 * len(packed)
-    while at < end:
-        ahead = int.from_bytes(packed[at >> 3 : (at >> 3) + 5], "little") >> (at & 7)
+    literals, window_bits = _TEXT if settings[0] else _RAW, settings[1]
+    packed, at, refill_at, output = b"", 0, 0, bytearray()
+    while True:
+        while at >= refill_at:
+            more = source.read(chunk_bytes)
+            if not more and at >= 8 * len(packed):
+                raise ValueError("the stream is cut short")
+            packed, at = packed[at >> 3 :] + more, at & 7
+            refill_at = 8 * (len(packed) - ITEM_BYTES * bool(more))
+        if len(output) > chunk_bytes + WINDOW_BYTES:
+            yield bytes(output[:-WINDOW_BYTES])
+            del output[:-WINDOW_BYTES]
+        ahead = int.from_bytes(packed[at >> 3 : (at >> 3) + ITEM_BYTES], "little") >> (at & 7)
         if not ahead & 1:
             byte, width = literals[(ahead >> 1) % len(literals)]
             output.append(byte)
@@ -81,29 +98,47 @@ def explode(packed: bytes) -> bytes:
         length = LENGTH_BASES[symbol] + (ahead >> 1 + width) % (1 << LENGTH_EXTRA_BITS[symbol])
         used = 1 + width + LENGTH_EXTRA_BITS[symbol]
         if length == END_LENGTH:
-            return bytes(output)
+            yield bytes(output)
+            return
         symbol, width = _DISTANCES[(ahead >> used) % len(_DISTANCES)]
         low_bits = 2 if length == 2 else window_bits
         distance = (symbol << low_bits) + (ahead >> used + width) % (1 << low_bits) + 1
         if distance > len(output):
             raise ValueError("a copy reaches before the start")
-        source = output[len(output) - distance : len(output) - distance + length]
-        output += (source * (length // len(source) + 1))[:length]
+        copied = output[len(output) - distance : len(output) - distance + length]
+        output += (copied * (length // len(copied) + 1))[:length]
         at += used + width + low_bits
-    raise ValueError("the stream is cut short")
 
 
-def unpack_dbc(content: Column | str) -> Column:
-    """The dBASE file inside a DBC file; null if it cannot be unpacked."""
+def _dbase_chunks(source: BinaryIO) -> Iterator[bytes]:
+    """The dBASE file inside a DBC file: its header, and then its records in one chunk or more."""
+    start = source.read(10)
+    yield (start + source.read(max(int.from_bytes(start[8:], "little") - len(start), 0)))[:-1] + b"\r"
+    source.read(CHECKSUM_BYTES)
+    yield from explode(source, CHUNK_BYTES)
+
+
+def unpack_dbc(files: DataFrame, scratch: str) -> DataFrame:
+    """Each DBC file's dBASE file: a ``payload`` if it is small, else a ``location`` in a scratch folder.
+
+    Both are null for a file that cannot be unpacked.
+    """
 
-    def unpack(packed: bytes) -> bytes | None:
-        header_bytes = int.from_bytes(packed[8:10], "little")
-        try:
-            return packed[: header_bytes - 1] + b"\r" + explode(packed[header_bytes + CHECKSUM_BYTES :])
-        except ValueError:
-            return None
+    def unpacked(path: str, source: BinaryIO) -> tuple[str | None, bytes | None]:
+        chunks = _dbase_chunks(source)
+        if len(first := list(itertools.islice(chunks, 3))) < 3:
+            return None, b"".join(first)
+        folder, name = storage.Folder(scratch), hashlib.sha256(path.encode()).hexdigest()
+        with folder.create(name) as sink:
+            sink.writelines(itertools.chain(first, chunks))
+        return folder.location(name), None
 
-    def unpack_files(files: pa.Array) -> pa.Array:
-        return pa.array([unpack(packed or b"") for packed in files.to_pylist()], pa.binary())
+    def unpack(path: str, location: str | None, payload: bytes | None) -> Iterator[tuple]:
+        with storage.open_content(location, payload or b"") as source:
+            try:
+                yield path, *unpacked(path, source)
+            except ValueError:
+                yield path, None, None
 
-    return F.arrow_udf(unpack_files, BinaryType()).asNondeterministic()(content)
+    packed = shared_out(files).select("file_path", "location", "payload")
+    return fetched(packed, packed.columns, unpack, "file_path string, location string, payload binary")

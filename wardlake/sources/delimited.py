@@ -9,23 +9,22 @@ from __future__ import annotations
 
 import codecs
 import functools
+import itertools
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake import storage
 from wardlake.functions.arrays import let
 from wardlake.operators.rows import spread, with_computed
+from wardlake.sources.files import in_pieces
 
 RECORDS_PER_BLOCK = 2000
 PIECE_BYTES = 16 * 2**20
-# A file on storage that is larger than this is streamed in pieces, and is never held whole.
-WHOLE_FILE_BYTES = 64 * 2**20
+HEADER_BYTES = 2**16
 
 
 @dataclass(frozen=True)
@@ -112,24 +111,10 @@ COMMA = Dialect(",")
 SEMICOLON = Dialect(";")
 
 
-def _in_pieces(files: DataFrame, dialect: Dialect) -> DataFrame:
-    """Files with ``rows_before``, in which each large one on storage has become several rows."""
-    if "rows_before" in files.columns:
-        return files
-    whole = files.withColumn("rows_before", F.lit(0).cast("long"))
-    if "location" not in files.columns:
-        return whole
-
-    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            with storage.open_file(file["location"][0].as_py()) as stream:
-                for rows_before, piece in dialect.pieces(stream, PIECE_BYTES):
-                    yield file.append_column("rows_before", [rows_before]).append_column("payload", [piece])
-
-    large = F.col("size_bytes") > WHOLE_FILE_BYTES
-    listing = files.where(large).drop("payload")
-    pieces = listing.mapInArrow(cut_files, whole.select(*listing.columns, "rows_before", "payload").schema)
-    return whole.where(~large).unionByName(pieces)
+def csv_headers(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """The files' columns without their content, and each one's ``header``. Only the start of a large file is read."""
+    starts = in_pieces(files, lambda stream: itertools.islice(dialect.pieces(stream, HEADER_BYTES), 1))
+    return starts.withColumn("header", dialect.header(F.col("payload"))).drop("payload", "rows_before")
 
 
 def csv_rows(
@@ -144,7 +129,9 @@ def csv_rows(
     ``rename`` is applied to the header once per block. With ``keep_empty_files``, a file without data rows gives one
     row whose number and cells are null. Pieces of a larger file say in ``rows_before`` where their numbers go on.
     """
-    files, rows_before = _in_pieces(files, dialect), F.col("rows_before")
+    if "rows_before" not in files.columns:
+        files = in_pieces(files, functools.partial(dialect.pieces, piece_bytes=PIECE_BYTES))
+    rows_before = F.col("rows_before")
 
     def into_blocks(records: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(records) - 1, F.lit(1)), F.lit(block_records))
@@ -172,6 +159,15 @@ def cell(name: str | Column) -> Column:
     return F.get("cells", F.array_position("header", name).cast("int") - 1)
 
 
+def unnamed_cells() -> Column:
+    """In the rows of ``csv_rows``, the filled cells beyond the header or under a null name, by position; null if none."""
+    numbered = F.transform(
+        "cells", lambda text, at: F.when(F.get("header", at).isNull() & (text != ""), F.struct(at + 1, text))
+    )
+    found = let(F.array_compact(numbered), lambda cells: F.when(F.size(cells) > 0, F.map_from_entries(cells)))
+    return F.when((F.size("cells") > F.size("header")) | F.exists("header", Column.isNull), found)
+
+
 def read_uniform_csv(spark: SparkSession, path: str, dialect: Dialect = COMMA, **options: object) -> DataFrame:
     """Read CSV files on storage that share one header through Spark's own source, with no limit on their size.
 
@@ -186,4 +182,4 @@ def read_uniform_csv(spark: SparkSession, path: str, dialect: Dialect = COMMA, *
         "multiLine": True,
         "enforceSchema": False,
     }
-    return spark.read.options(**(settings | options)).csv(path).fillna("")
+    return spark.read.csv(path, **(settings | options)).fillna("")

@@ -1,39 +1,44 @@
 """Files as rows of ``file_path``, ``size_bytes``, ``modified_at`` and ``payload``.
 
-Landed files are either real files below ``<data_dir>/landed_files/`` or rows of the table of that name. Real files also
-have a ``location``, through which archives, dumps and fixed-width files are read without ever being held whole.
+Landed files are either rows of the table ``landed_files``, or real files below ``<data_dir>/landed_files/``. Real files
+are only listed: their payload is null, and readers fetch what they need of the chosen ones from their ``location``.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date, timedelta
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardlake import storage
 from wardlake.clock import midnight, resolve_date
 from wardlake.functions.arrays import offsets
 from wardlake.functions.dates import instant
-from wardlake.operators.rows import spread_if_lumped
+from wardlake.operators.rows import literal_rows, spread_if_lumped, union_all
+from wardlake.session import materialize
 from wardlake.sinks.files import write_files
-from wardlake.sinks.tables import empty_frame
-from wardlake.sources.raw import SCHEMAS, read_raw
+from wardlake.sources.raw import read_raw
 
 CONTENT_COLUMNS = ("size_bytes", "location", "payload")
 BLOCK_BYTES = 2**20
 # How many bytes a task that reads by range should get, at least and at most.
 TASK_BYTES = (2**17, 2**26)
+ENTRY_COLUMNS = "file_path string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 
 
 def landed_files(spark: SparkSession, data_dir: str, folder: str = "", pattern: str | None = None) -> DataFrame:
     """The landed files whose path starts with a folder and, after that, wholly matches a regular expression."""
     zone = storage.qualified(spark, f"{data_dir}/landed_files")
-    if storage.Folder(zone).names():
+    if storage.Folder(zone).entries():
         files = read_folder(spark, zone, folder.rpartition("/")[0])
     else:
         files = read_raw(spark, data_dir, "landed_files")
@@ -41,18 +46,33 @@ def landed_files(spark: SparkSession, data_dir: str, folder: str = "", pattern:
     return files.where(F.col("file_path").rlike(rf"(?s)^\Q{folder}\E(?:{pattern})\z")) if pattern else files
 
 
+def _tasks_for(spark: SparkSession, total_bytes: int) -> int:
+    most, fewest = (total_bytes // share + 1 for share in TASK_BYTES)
+    return max(fewest, min(most, spark.sparkContext.defaultParallelism))
+
+
 def read_folder(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
-    """The files below a subfolder, with paths relative to the root. Contents are read only if they are selected."""
+    """Every file below a subfolder, empty and hidden ones included, with paths relative to the root. None is opened.
+
+    Executors list the folders of one level at a time.
+    """
     zone = storage.Folder(storage.qualified(spark, root))
-    if not zone.names(subfolder):
-        return empty_frame(spark, StructType.fromDDL(f"{SCHEMAS['landed_files']}, location string"))
-    return spark.read.load(zone.location(subfolder), format="binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(zone.root) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("payload"),
-        F.col("path").alias("location"),
-    )
+
+    def entries(folder: str) -> Iterator[tuple]:
+        for entry in zone.entries(folder):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield posixpath.join(folder, entry.base_name), entry.size, entry.mtime, not entry.is_file
+
+    folders, waiting, levels, total_bytes = literal_rows(spark, [(subfolder,)], "folder string"), 1, [], 0
+    while waiting:
+        shared, found = folders.repartition(min(waiting, spark.sparkContext.defaultParallelism)), Observation()
+        totals = F.count_if("is_folder").alias("folders"), F.zeroifnull(F.sum("size_bytes")).alias("bytes")
+        levels.append(materialize(fetched(shared, ["folder"], entries, ENTRY_COLUMNS).observe(found, *totals)))
+        folders = levels[-1].where("is_folder").select(F.col("file_path").alias("folder"))
+        waiting, total_bytes = found.get["folders"], total_bytes + found.get["bytes"]
+    files = union_all(levels).where(~F.col("is_folder")).drop("is_folder")
+    located = files.withColumn("location", F.concat(F.lit(f"{zone.root}/"), "file_path"))
+    return unloaded(located.repartition(_tasks_for(spark, total_bytes)))
 
 
 def modified_between(first: date, last: date) -> Column:
@@ -74,10 +94,9 @@ def chosen_files(files: DataFrame, glob: str, since: str | date | None, today: d
 
 
 def unloaded(files: DataFrame) -> DataFrame:
-    """Files with either a ``location`` or a ``payload``, so that those on storage are never loaded into a row."""
-    if "location" in files.columns:
-        return files.withColumn("payload", F.lit(None).cast("binary"))
-    return files.withColumn("location", F.lit(None).cast("string"))
+    """Files with both ``location`` and ``payload``, of which at least one is null."""
+    absent = {"location": F.lit(None).cast("string"), "payload": F.lit(None).cast("binary")}
+    return files.withColumns({name: null for name, null in absent.items() if name not in files.columns})
 
 
 def shared_out(files: DataFrame) -> DataFrame:
@@ -94,34 +113,62 @@ def on_storage(files: DataFrame, scratch: str) -> DataFrame:
     return write_files(named, scratch).select("file_path", "size_bytes", location.alias("location"))
 
 
-def _fetched(rows: DataFrame, arguments: Sequence[str], fetch: Callable[..., bytes], name: str) -> DataFrame:
-    """Replace some columns by the bytes that a function fetches for them.
+def fetched(rows: DataFrame, arguments: Sequence[str], fetch: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
+    """Replace some columns by the rows of ``columns`` that a function reads from storage for them.
 
     Many short rows may stand for a lot of data, so results are passed on as they come, not a whole batch at a time.
     """
-    kept = rows.drop(*arguments).schema
+    kept, added = rows.drop(*arguments).schema, StructType.fromDDL(columns)
+    types = to_arrow_schema(added).types
 
     def fetch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def joined(batch: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
+            origins, *values = zip(*results)
+            described = [batch[name].take(pa.array(origins)) for name in kept.names]
+            return pa.record_batch([*described, *map(pa.array, values, types)], kept.names + added.names)
+
         for batch in batches:
             held, held_bytes = [], 0
-            for done, given in enumerate(batch.select(arguments).to_pylist(), start=1):
-                held.append(fetch(*given.values()))
-                held_bytes += len(held[-1])
-                if held_bytes >= BLOCK_BYTES or done == len(batch):
-                    described = batch.select(kept.names).slice(done - len(held), len(held))
-                    yield described.append_column(name, pa.array(held, pa.binary()))
-                    held, held_bytes = [], 0
+            for origin, given in enumerate(batch.select(arguments).to_pylist()):
+                for result in fetch(*given.values()):
+                    held.append((origin, *result))
+                    held_bytes += sum(len(value) for value in result if isinstance(value, (bytes, str)))
+                    if held_bytes >= BLOCK_BYTES:
+                        yield joined(batch, held)
+                        held, held_bytes = [], 0
+            if held:
+                yield joined(batch, held)
 
-    return rows.mapInArrow(fetch_rows, StructType([*kept, StructField(name, BinaryType())]))
+    return rows.mapInArrow(fetch_rows, StructType([*kept, *added]))
 
 
-def read_listed(listing: DataFrame, root: str, path: str) -> DataFrame:
-    """Replace a column of paths under a root by each file's ``payload``.
+def in_pieces(files: DataFrame, cut: Callable[[BinaryIO], Iterable[tuple[int, bytes]]]) -> DataFrame:
+    """Files as pieces, each a ``payload`` with the number of ``rows_before`` it.
 
-    A list of paths is tiny next to the files that it names, so it is shared out first.
+    A file on storage is cut while it is streamed, so it may be of any size. One that is already a row is one piece.
+    """
+    if "location" not in files.columns:
+        return files.withColumn("rows_before", F.lit(0).cast("long"))
+
+    def pieces(location: str) -> Iterator[tuple[int, bytes]]:
+        with storage.open_file(location) as stream:
+            yield from cut(stream)
+
+    return fetched(files.drop("payload"), ["location"], pieces, "rows_before bigint, payload binary")
+
+
+def with_payload(files: DataFrame) -> DataFrame:
+    """Fetch files that are small by nature whole."""
+    return in_pieces(files, lambda stream: [(0, stream.read())]).drop("rows_before")
+
+
+def listed_under(listing: DataFrame, root: str, path: str) -> DataFrame:
+    """Replace a column of paths under a root by each file's ``location``.
+
+    A list of paths is tiny next to the files that it names, so it is shared out.
     """
     shared = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, path)
-    return _fetched(shared, [path], storage.Folder(root).read, "payload")
+    return shared.withColumn("location", F.concat(F.lit(f"{root}/"), path)).drop(path)
 
 
 def read_exactly(file: pa.NativeFile, offset: int, length: int) -> bytes:
@@ -129,26 +176,28 @@ def read_exactly(file: pa.NativeFile, offset: int, length: int) -> bytes:
 
 
 def read_blocks(
-    files: DataFrame, block_bytes: Column, read: Callable[[pa.NativeFile, int, int], bytes] = read_exactly
+    files: DataFrame,
+    block_bytes: Column,
+    read: Callable[[pa.NativeFile, int, int], bytes] = read_exactly,
+    skipped_bytes: Column | int = 0,
 ) -> DataFrame:
     """Read files of any size as rows of ``offset`` and ``block``, in place of their ``location`` and ``size_bytes``.
 
     Only the byte ranges are shuffled. Each task then fetches its own, so one large file is read by the whole cluster.
-    A small file may bring a ``payload`` in place of a location.
+    A small file may bring a ``payload`` in place of a location. Sizes and offsets count from after ``skipped_bytes``.
     """
-    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    most, fewest = (total_bytes // share + 1 for share in TASK_BYTES)
-    tasks = max(fewest, min(most, files.sparkSession.sparkContext.defaultParallelism))
+    tasks = _tasks_for(files.sparkSession, files.agg(F.sum("size_bytes")).first()[0] or 0)
     ranges = (
-        (files if "payload" in files.columns else unloaded(files))
+        unloaded(files)
         .withColumn("offset", F.explode(offsets(F.col("size_bytes"), block_bytes)))
-        .withColumns({"start": F.col("offset"), "length": F.least(block_bytes, F.col("size_bytes") - F.col("offset"))})
+        .withColumn("start", F.col("offset") + skipped_bytes)
+        .withColumn("length", F.least(block_bytes, F.col("size_bytes") - F.col("offset")))
         .drop("size_bytes")
         .repartition(tasks)
     )
 
-    def fetch(location: str | None, payload: bytes | None, offset: int, length: int) -> bytes:
+    def fetch(location: str | None, payload: bytes | None, offset: int, length: int) -> Iterator[tuple]:
         with storage.open_content(location, payload) as file:
-            return read(file, offset, length)
+            yield (read(file, offset, length),)
 
-    return _fetched(ranges, ["location", "payload", "start", "length"], fetch, "block")
+    return fetched(ranges, ["location", "payload", "start", "length"], fetch, "block binary")

@@ -14,6 +14,8 @@ from wardlake.functions.text import trim
 from wardlake.operators.rows import with_computed
 from wardlake.sources.files import BLOCK_BYTES, CONTENT_COLUMNS, read_blocks
 
+GROUP_DIGITS = 12
+
 
 def with_starts(fields: Column, first_byte: int = 1) -> Column:
     """Lay fields of ``name``, ``kind`` and ``width`` end to end, adding ``start``. Of equal names the last is kept."""
@@ -48,17 +50,34 @@ def unsigned(raw: Column) -> Column:
     return F.conv(F.hex(raw), 16, 10).cast("long")
 
 
+def _with_next_byte(groups: Column, byte: Column) -> Column:
+    """A number held as groups of decimal digits, the lowest first, times 256 plus a byte."""
+
+    def carry_on(state: Column, group: Column) -> Column:
+        total = group * 256 + state["carry"]
+        done = F.array_append(state["done"], total % 10**GROUP_DIGITS)
+        return F.struct(done.alias("done"), F.floor(total / 10**GROUP_DIGITS).alias("carry"))
+
+    def finish(state: Column) -> Column:
+        return F.when(state["carry"] > 0, F.array_append(state["done"], state["carry"])).otherwise(state["done"])
+
+    start = F.struct(F.array().cast("array<bigint>").alias("done"), byte.alias("carry"))
+    return F.aggregate(groups, start, carry_on, finish)
+
+
 def _integer_text(raw: Column) -> Column:
-    """An unsigned big-endian integer in decimal digits; null if it has more than 38 of them."""
-    wide = F.aggregate(
+    """An unsigned big-endian integer of any width, in decimal digits."""
+    groups = F.aggregate(
         offsets(F.length(raw), 1),
-        F.lit(0).cast("decimal(38,0)"),
-        lambda total, at: F.try_add(F.try_multiply(total, F.lit(256)), unsigned(F.substring(raw, at + 1, 1))),
+        F.array(F.lit(0).cast("bigint")),
+        lambda so_far, at: _with_next_byte(so_far, unsigned(F.substring(raw, at + 1, 1))),
     )
+    padded = F.transform(F.reverse(groups), lambda group: F.lpad(group.cast("string"), GROUP_DIGITS, "0"))
+    wide = F.regexp_replace(F.array_join(padded, ""), r"^0+(?=\d)", "")
     return (
         F.when(F.length(raw) == 0, "0")
         .when(F.length(raw) <= 8, F.conv(F.hex(raw), 16, 10))
-        .otherwise(wide.cast("string"))
+        .otherwise(wide)
     )
 
 
@@ -89,11 +108,10 @@ def field_text(raw: Column, kind: Column) -> Column:
     return F.coalesce(F.replace(decoded, F.lit("\0")), F.lower(F.hex(raw)))
 
 
-def read_fixed_width(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per record, with ``record_no`` (from 1) and the map ``fields``, and the listing's other columns.
+def record_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Cut files into blocks of whole records, each with its ``layout``.
 
     The listing has ``location`` and ``size_bytes`` of each data file, and the content of its ``layout_file``.
-    Files are cut into blocks of whole records; a short last record uses the bytes that it has.
     """
     listed = with_computed(files, listed=_listed_fields(F.col("layout_file")))
     described = listed.withColumns(
@@ -102,16 +120,23 @@ def read_fixed_width(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
             "record_bytes": F.aggregate("listed.width", F.lit(1), lambda total, width: total + width),
         }
     ).drop("layout_file", "listed")
-
     size = F.col("record_bytes")
-    blocks = read_blocks(described, size * F.ceil(block_bytes / size))
-    records = byte_chunks(F.col("block"), size)
+    return read_blocks(described, size * F.ceil(block_bytes / size))
+
+
+def decoded_records(blocks: DataFrame) -> DataFrame:
+    """One row per record of some ``record_blocks``. A short last record uses the bytes that it has."""
+    records = byte_chunks(F.col("block"), F.col("record_bytes"))
     values = F.transform(
         "layout", lambda field: field_text(F.substring("record", field["start"], field["width"]), field["kind"])
     )
-    kept = [name for name in files.columns if name not in (*CONTENT_COLUMNS, "layout_file")]
     return blocks.select("*", F.posexplode(records).alias("index", "record")).select(
-        *kept,
+        *blocks.drop("layout", "record_bytes", "offset", "block").columns,
         F.expr("offset div record_bytes + index + 1").alias("record_no"),
         F.map_from_arrays("layout.name", values).alias("fields"),
     )
+
+
+def read_fixed_width(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per record, with ``record_no`` (from 1) and the map ``fields``, and the listing's other columns."""
+    return decoded_records(record_blocks(files, block_bytes))

@@ -11,7 +11,7 @@ from wardlake.clock import midnight, resolve_date
 from wardlake.functions import json
 from wardlake.functions.dates import wall_clock
 from wardlake.operators.joins import measured
-from wardlake.operators.rows import latest, with_computed
+from wardlake.operators.rows import latest
 from wardlake.sources.raw import read_raw
 
 # The order in which a later answer to the same request replaces an earlier one.
@@ -39,7 +39,7 @@ def answered() -> Column:
 
 def with_document(responses: DataFrame, keep_digits: bool = False) -> DataFrame:
     """Add ``document``: the parsed body of a status-200 answer, or null."""
-    return with_computed(responses, document=json.parse(F.when(answered(), F.col("body")), keep_digits))
+    return json.with_parsed(responses, "document", F.when(answered(), F.col("body")), keep_digits)
 
 
 def current_pages(pages: DataFrame, kind: str, *columns: str, only: DataFrame | None = None) -> DataFrame:

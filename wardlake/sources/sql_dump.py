@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.arrays import let
 from wardlake.functions.text import WHITE_SPACE, extract, trim
 from wardlake.operators.rows import with_computed
 from wardlake.sources.files import BLOCK_BYTES, CONTENT_COLUMNS, read_blocks
 
 COMMENT_MARKS = ("--", "/*", "#")
-MAX_NESTING = 32
 
 _INDENT = r"[^\S\n]*+"
 _INSERT = r"(?i:insert[^\S\n]+into)"
@@ -62,15 +62,38 @@ def _bare(names: Column) -> Column:
     return trim(F.replace(F.replace(names, F.lit("`")), F.lit("public.")))
 
 
+def _split_by_depth(listed: Column) -> Column:
+    """``_split_values`` for any depth of parentheses, which is counted over runs that end in a comma or parenthesis."""
+
+    def advance(state: Column, run: Column) -> Column:
+        depth = state["depth"] + run.endswith("(").cast("int") - run.endswith(")").cast("int")
+        end = state["end"] + F.length(run)
+        ends_value = F.when(depth < 0, end == F.length(listed)).otherwise((depth == 0) & run.endswith(","))
+        cuts = F.when(ends_value, F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        moved_on = F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+        return F.when(state["depth"] < 0, state).otherwise(moved_on)
+
+    def pieces(state: Column) -> Column:
+        cuts = state["cuts"]
+        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, at: listed.substr(cuts[at] + 1, end - cuts[at]))
+
+    runs = F.regexp_extract_all(listed, F.lit(rf"""(?s)\G(?:[^,()'"\\]+|{_QUOTED})*+[,()]"""), 0)
+    return F.aggregate(runs, F.expr("named_struct('depth', 0, 'end', 0, 'cuts', array(0))"), advance, pieces)
+
+
+def _is_closed(values: Column) -> Column:
+    return F.coalesce(F.try_element_at(values, F.lit(-1)).endswith(")"), F.lit(False))
+
+
 def _split_values(listed: Column) -> Column:
     """Split what follows ``VALUES (`` at commas outside quotes and parentheses.
 
     Each piece ends in its comma, and the last in the closing parenthesis unless something before it was unbalanced.
+    One pattern does it for values with at most one level of parentheses, which is nearly all.
     """
-    nested = rf"""\((?:[^()'"\\]+|{_QUOTED})*+\)"""
-    for _ in range(MAX_NESTING - 1):
-        nested = rf"""\((?:[^()'"\\]+|{_QUOTED}|{nested})*+\)"""
-    return F.regexp_extract_all(listed, F.lit(rf"""(?s)\G(?:[^,()'"\\]+|{_QUOTED}|{nested})*+(?:,|\)\z)"""), 0)
+    call = rf"""\((?:[^()'"\\]+|{_QUOTED})*+\)"""
+    quick = F.regexp_extract_all(listed, F.lit(rf"""(?s)\G(?:[^,()'"\\]+|{_QUOTED}|{call})*+(?:,|\)\z)"""), 0)
+    return let(quick, lambda values: F.when(_is_closed(values), values).otherwise(let(listed, _split_by_depth)))
 
 
 def _value_text(value: Column) -> Column:
@@ -112,7 +135,7 @@ def read_sql_dumps(files: DataFrame, tables: Collection[str], block_bytes: int =
         names=F.split(_bare(extract("head", r"\(([^()]+)\)")), r"(?U)\s*,\s*"),
         values=_split_values(F.substr("statement", F.length("head") + 1)),
     )
-    closed = F.coalesce(F.try_element_at("values", F.lit(-1)).endswith(")"), F.lit(False))
+    closed = _is_closed(F.col("values"))
     problem = (
         F.when(F.col("names").isNull(), "no column list or no values")
         .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated column")
