@@ -17,13 +17,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import ROW_BYTES, text_or_empty
+from wardlake.llm.batches import text_or_empty
 from wardlake.llm.components import connected_components
 from wardlake.llm.prefixes import ShingleSets, linked_pairs, smallest_reachable
-from wardlake.llm.shards import QUESTIONS, SHARD_BYTES, Sharding, answers_in_order, count_levels, each_shard
+from wardlake.llm.shards import QUESTIONS, Sharding, answers_in_order, count_levels, each_shard, weight_of
 from wardlake.operators.joins import look_up, measured
 from wardlake.operators.rows import first_rows
 from wardlake.session import stored
@@ -48,12 +48,13 @@ def _chosen_rows(rows: pa.Table, chosen: pa.Table) -> pa.Table:
 
 
 def _ordered_sets(
-    rows: DataFrame, keys: DataFrame, sharding: Sharding, shingle_words: int, threshold: Fraction
+    rows: DataFrame, keys: DataFrame, shingle_words: int, threshold: Fraction, shard_bytes: int | None
 ) -> DataFrame:
     """One row for each different text, with its smallest id, its number of copies, and its prefix."""
-    dealt = sharding.deal(rows, "doc_id", "digest")
+    identity = F.xxhash64("doc_id", "digest")
+    sharding = Sharding.of(keys, identity, F.col("weight"), shard_bytes)
     firsts = keys.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("doc_id").alias("copies"))
-    chosen = sharding.deal(firsts, "doc_id", "digest")
+    dealt, chosen = sharding.deal(rows, identity), firsts.select("*", sharding.shard_of(identity))
 
     def ask(number: int, rows: pa.Table, chosen: pa.Table) -> pa.Table:
         sets = ShingleSets(_chosen_rows(rows, chosen)["text"].combine_chunks(), shingle_words)
@@ -178,7 +179,7 @@ def similar_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     count_links: bool = False,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links lead to.
@@ -196,10 +197,8 @@ def similar_groups(
     if not 0 < exact <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle has at least one word")
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"), _digest().alias("digest"))
-    size = Observation()
-    keys = stored(rows.observe(size, F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes")).drop("text"))
-    sharding = Sharding.for_bytes(size.get.get("bytes") or 0, shard_bytes)
-    sets = stored(_ordered_sets(rows, keys, sharding, shingle_words, exact))
+    keys = stored(rows.select("doc_id", "digest", weight_of("text").alias("weight")))
+    sets = stored(_ordered_sets(rows, keys, shingle_words, exact, shard_bytes))
 
     candidates = sets.where((F.col("probes") > 0) & F.col("doc_id").isNotNull()).drop("digest")
     members = _members(candidates, exact)

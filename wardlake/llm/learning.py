@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.session import materialize
 
 FOLDS = 5
+LOTS_PER_EXAMPLE = 4
 
 
 def is_held_out() -> Column:
@@ -26,17 +27,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     chosen labels are broadcast, which their bound allows, so no text is shuffled.
     """
     votes = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    # Only the lowest lots can be drawn, so the other ids are left out before anything is shuffled.
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    labelled = votes.agg(F.approx_count_distinct("doc_id")).first()[0]
     chosen = (
         votes.unionByName(docs.select("doc_id"), allowMissingColumns=True)
-        .where(F.col("doc_id").isNotNull())
+        .where(F.col("doc_id").isNotNull() & (lot * labelled <= LOTS_PER_EXAMPLE * max_examples))
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("top"), F.count_if(F.isnull("label")).alias("rows"))
         .where((F.col("label") == F.col("top")) & (F.col("rows") == 1))
-        .select("doc_id", "label", F.xxhash64("doc_id").alias("lot"))
-        .orderBy("lot", "doc_id")
+        .select("doc_id", "label")
+        .orderBy(lot, "doc_id")
         .limit(max_examples)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(materialize(chosen.drop("lot"))), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.batches import other_columns, text_or_empty, with_results
 from wardlake.llm.words import Words
-from wardlake.operators.joins import measured
+from wardlake.operators.joins import Measured, measured
 from wardlake.operators.ranking import with_position
 from wardlake.session import materialize, stored
 
@@ -30,6 +30,14 @@ def _with_lots(docs: DataFrame, seed: int) -> DataFrame:
     return sized.withColumns({"_source": source, "_lot": F.xxhash64(F.lit(seed), "doc_id", "text")})
 
 
+def _told_apart(rows: DataFrame, repeated: Measured) -> DataFrame:
+    """Give the rows that share one of some lots a lot each, by numbering them. Only those rows are shuffled."""
+    sharing = rows.join(repeated.join_side, ["_source", "_lot"], "left_semi")
+    ordered = sharing.withColumn("_order", F.xxhash64(F.to_json(F.struct("*"))))
+    numbered = with_position(ordered, ["_source", "_lot"], ["_order"]).withColumn("_lot", F.xxhash64("_lot", "position"))
+    return rows.join(repeated.join_side, ["_source", "_lot"], "left_anti").unionByName(numbered.select(rows.columns))
+
+
 def _weighted(sources: DataFrame, weights: Sequence[float] | Mapping[str | None, float]) -> DataFrame:
     if isinstance(weights, Mapping):
         keys = F.lit(["-" if source is None else f"+{source}" for source in weights])
@@ -144,8 +152,8 @@ def plan_mix(
     A document's chance of one more copy grows as its size to ``size_power``; with 0 all are equal. A fixed number of
     documents still varies in words, so the sample is drawn ``draws`` times, and the one nearest to the target is kept.
 
-    Random numbers are hashes of ``seed``, ``doc_id`` and ``text``, so reruns agree however rows are partitioned, and
-    rows that repeat both are taken or left together. A null source is a source of its own. A null or blank text has
+    Random numbers are hashes of ``seed``, ``doc_id`` and ``text``, so reruns agree however rows are partitioned. Rows
+    that repeat both are numbered, and drawn one by one. A null source is a source of its own. A null or blank text has
     size 0 and gets only the whole copies. Every row is kept with its other columns; any of those four is replaced.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
@@ -154,6 +162,9 @@ def plan_mix(
     packed = docs.select("doc_id", "text", "source", F.struct(*other_columns(docs, ADDED)).alias("row"))
     rows = _with_lots(packed, seed)
     lots = stored(rows.select("_source", "size", "_lot"))
+    repeated = measured(lots.groupBy("_source", "_lot").count().where(F.col("count") > 1))
+    if repeated.size_bytes:
+        rows, lots = _told_apart(rows, repeated), stored(_told_apart(lots, repeated))
     sizes = lots.groupBy("_source", "size").agg(F.count("*").alias("docs"))
     sources = lots.groupBy("_source").agg(F.sum("size").alias("source_size"))
     targets = _targets(_weighted(sources, weights), total_share, max_copies)

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import places_of
+from wardlake.operators.rows import with_computed
+from wardlake.session import stored
 
 BLOCK_COMPONENTS = 2**19
 # The bounds of this many pairs of a query and a vector are held at once.
@@ -137,7 +139,8 @@ def top_matches(
         raise ValueError("k must be at least 1")
 
     def usable(rows: DataFrame) -> DataFrame:
-        named = rows.select(F.col("vec_id").cast("bigint").alias("id"), F.col("vector").cast("array<bigint>"))
+        given = rows.select(F.col("vec_id").cast("bigint").alias("id"), F.col("vector").alias("given"))
+        named = with_computed(given, vector=F.col("given").cast("array<bigint>")).drop("given")
         return named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
     def in_cells(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
@@ -150,7 +153,10 @@ def top_matches(
         answered = asked.take(numbers)
         return pa.table({"query_id": answered["id"], "variant": answered["variant"], "vec_id": ids, "score": scores})
 
-    queries, vectors = usable(queries).distinct().withColumn("variant", F.xxhash64("vector")), usable(vectors)
+    # Equal rows share a block, and no more than k of them can be among a query's best.
+    repeat = F.row_number().over(Window.partitionBy("id", "vector").orderBy("id"))
+    vectors = stored(usable(vectors).withColumn("repeat", repeat).where(F.col("repeat") <= k).drop("repeat"))
+    queries = stored(usable(queries).distinct().withColumn("variant", F.xxhash64("vector")))
     query_blocks, blocks = _blocks_needed(queries, block_components), _blocks_needed(vectors, block_components)
     found = (
         in_cells(queries, "query_block", query_blocks, "block", blocks)

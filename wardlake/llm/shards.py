@@ -19,38 +19,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import bounds_of, run_starts
+from wardlake.llm.batches import ROW_BYTES
 from wardlake.operators.rows import union_all
 
-SHARD_BYTES = 3 * 2**20
+# The least and the most text in a shard. A task needs some thirty times as much memory.
+SHARD_BYTES = (3 * 2**20, 64 * 2**20)
 SHARDS_PER_BUCKET = 2
+SHARDS_PER_TASK = 8
 SHARD = "_shard"
 QUESTIONS = f"{SHARD} bigint, bucket bigint, keys binary, values binary"
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.array([values[start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
+    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_numpy()), dtype)
 
 
+def weight_of(text: Column | str) -> Column:
+    """The bytes that a row counts for in its shard."""
+    return F.octet_length(text).cast("bigint") + ROW_BYTES
+
+
 @dataclass(frozen=True)
 class Sharding:
-    """How many shards and buckets a corpus has. Both grow with it, so that neither kind of task does."""
+    """How many shards and buckets a corpus has, and whether some row is repeated so often that it would swamp one."""
 
     shards: int
     buckets: int
+    has_hot_row: bool
 
     @classmethod
-    def for_bytes(cls, total: int, shard_bytes: int = SHARD_BYTES) -> Sharding:
-        """A task needs some thirty times ``shard_bytes`` of memory. Larger shards pack their questions more tightly."""
+    def of(cls, rows: DataFrame, identity: Column, weight: Column, shard_bytes: int | None = None) -> Sharding:
+        """Measure a corpus. By default shards grow as its square root, which keeps their packed questions long."""
+        repeats = rows.groupBy(identity).agg(F.sum(weight).alias("all"), F.max(weight).alias("one"))
+        total, repeated = repeats.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).fillna(0).first()
+        shard_bytes = shard_bytes or int(np.clip(10 * math.sqrt(total), *SHARD_BYTES))
         shards = max(1, math.ceil(total / shard_bytes))
-        return cls(shards, math.ceil(shards / SHARDS_PER_BUCKET))
-
-    def deal(self, rows: DataFrame, *identity: Column | str) -> DataFrame:
-        """Add each row's shard. The identity must tell copies apart, so that they are spread like any other rows."""
-        return rows.withColumn(SHARD, F.pmod(F.xxhash64(*identity), F.lit(self.shards)))
+        return cls(shards, math.ceil(shards / SHARDS_PER_BUCKET), repeated > shard_bytes)
+
+    def shard_of(self, identity: Column) -> Column:
+        """The identity must tell the copies of a text apart, so that they are spread like any other rows."""
+        return F.pmod(identity, F.lit(self.shards)).alias(SHARD)
+
+    def deal(self, rows: DataFrame, identity: Column) -> DataFrame:
+        """Add each row's shard, and the ``times`` that it stands for: equal rows are merged first if any is hot."""
+        counted = rows.withColumn("times", F.lit(1).cast("bigint"))
+        if self.has_hot_row:
+            counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("times"))
+        dealt, tasks = counted.select("*", self.shard_of(identity)), self.shards // SHARDS_PER_TASK
+        too_few = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) < tasks
+        return dealt.repartition(tasks, SHARD) if too_few else dealt
 
     def questions(self, shard: int, hashes: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
         """Pack a key and a value for each of some ascending hashes. The hash itself only chooses the bucket."""

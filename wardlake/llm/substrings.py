@@ -18,20 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import bounds_of, places_of, run_starts
-from wardlake.llm.batches import ROW_BYTES, as_lists, text_or_empty
+from wardlake.llm.batches import as_lists, text_or_empty
 from wardlake.llm.shards import (
     QUESTIONS,
-    SHARD_BYTES,
     Sharding,
     answers_in_order,
     count_levels,
     each_shard,
     smaller_elsewhere,
+    weight_of,
 )
 from wardlake.llm.words import Words, sequence_hashes
 
 RESULT = """
-    doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept string"""
+    doc_id bigint, times bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>,
+    kept string"""
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -96,7 +97,7 @@ class _Shard:
         }
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int | None = None) -> DataFrame:
     """Remove every word under ``window`` consecutive words that also occur in a document with a smaller ``doc_id``.
 
     Returns for each row its ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of word numbers (from 0, end
@@ -112,8 +113,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     period = (window + 1) // 2
     cover = difference_cover(period)
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    sharding = Sharding.for_bytes(rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0, shard_bytes)
-    dealt = sharding.deal(rows, "doc_id", "text")
+    identity = F.xxhash64("doc_id", "text")
+    sharding = Sharding.of(rows, identity, weight_of("text"), shard_bytes)
+    dealt = sharding.deal(rows, identity)
 
     def ask_about_anchors(number: int, rows: pa.Table) -> pa.Table:
         anchors = _Shard(rows, window, cover, period).anchors
@@ -131,8 +133,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
         windows = shard.extended(anchor_levels)
         in_other_shard = answers_in_order(seen_earlier)[windows.groups] > 0
         in_this_shard = windows.least_ids[windows.groups] < windows.doc_ids
-        return pa.table({"doc_id": rows["doc_id"], **shard.without(windows.starts[in_other_shard | in_this_shard])})
+        results = shard.without(windows.starts[in_other_shard | in_this_shard])
+        return pa.table({"doc_id": rows["doc_id"], "times": rows["times"]} | results)
 
     anchor_levels = count_levels(each_shard(dealt, ask_about_anchors, QUESTIONS))
     seen_earlier = smaller_elsewhere(each_shard(dealt, ask_about_windows, QUESTIONS, anchor_levels))
-    return each_shard(dealt, cut, RESULT, anchor_levels, seen_earlier)
+    results = each_shard(dealt, cut, RESULT, anchor_levels, seen_earlier)
+    return results.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).drop("times")
