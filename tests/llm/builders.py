@@ -29,7 +29,8 @@ def prose(seed: int, words: int = 80) -> str:
     def word() -> str:
         if generator.random() < 0.3:
             return generator.choice(SMALL_WORDS)
-        return "".join(generator.choices(SYLLABLES, k=generator.randint(2, 4))) + generator.choice([""] * 8 + [".", ","])
+        stem = "".join(generator.choices(SYLLABLES, k=generator.randint(2, 4)))
+        return stem + generator.choice([""] * 8 + [".", ","])
 
     return " ".join(word() for _ in range(words))
 

@@ -32,6 +32,7 @@ LAYOUTS = [
     f"<div><div>{MENU}</div><div>{BODY.format('')}</div><div><p>All rights reserved.</p></div></div>",
     f"<main>{BODY.format(f'<form><p>{ASIDE}</p><button>Go</button></form><p style=display:none>{ASIDE}</p>')}</main>",
     f"<div class='x1'><p>{ASIDE}</p></div><article>{BODY.format('')}</article><div class='x2'><p>{ASIDE}</p></div>",
+    f"<main><article>{BODY.format('')}</article><section><h2>Replies</h2>{f'<p>{ASIDE}</p>' * 9}</section></main>",
 ]
 
 

@@ -49,8 +49,8 @@ def test_lanes_give_the_states_of_one_walk_even_if_they_never_agree():
 
 def test_base_rules_find_what_backtracking_finds():
     generator = random.Random(2)
-    pieces = ["token", "PassWD", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "abc", "é😀", "AKIA", "QWERTY12"]
-    pieces += ["0123456789abcdef", "\n", "token=", "AKIA0123456789AB"]
+    pieces = ["token", "PassWD", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "abc", "é😀"]
+    pieces += ["AKIA", "QWERTY12", "0123456789abcdef", "\n", "token=", "AKIA0123456789AB"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(25))) for _ in range(5000)]
     assert Scanner(BASE_RULES).scan(pa.array(texts)) == list(map(brute_force.base_secrets, texts))
 

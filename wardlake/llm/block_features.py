@@ -6,6 +6,9 @@ import re
 from bisect import bisect
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from itertools import compress
+from operator import or_
 
 import numpy as np
 
@@ -43,6 +46,7 @@ MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_GROUPS, *NAME_GROUPS, "
 TAG_MARKS = {tag: MARKS[group] for group, tags in TAG_GROUPS.items() for tag in tags.split()}
 NAME_MARKS = {word: MARKS[group] for group, words in NAME_GROUPS.items() for word in words.split()}
 CONTENT_MARKS = ("article", "main", "title", "heading", "paragraph", "item", "cell", "quote", "named_content")
+LANDMARKS = MARKS["article"] | MARKS["main"]
 FURNITURE = sum(mark for name, mark in MARKS.items() if name not in CONTENT_MARKS)
 # Elements that gather paragraphs, as opposed to being one.
 CONTAINER_TAGS = frozenset("article aside body center div footer form header main nav td".split())
@@ -58,6 +62,7 @@ MEASURE_CUTS = {
     "ends_sentence": (1,),
     "has_copyright": (1,),
     "in_furniture": (1,),
+    "outside_landmark": (1,),
     "container_share": (0.1, 0.3, 0.6),
     "in_largest_container": (1,),
     "beside_title": (0, 1, 2),
@@ -99,7 +104,7 @@ class Outline:
 
     def _marks_of(self, element: Element, inherited: int) -> int:
         own = _own_marks(element.tag, element.attributes)
-        in_article = inherited & (MARKS["article"] | MARKS["main"])
+        in_article = inherited & LANDMARKS
         if own & inherited & MARKS["article"]:
             own |= MARKS["inner_article"]
         # What holds the title together with most of the text, or within an article, is no furniture whatever its name.
@@ -130,7 +135,9 @@ class Outline:
         for block, container, plain in zip(blocks, containers, is_plain):
             held[container] += len(block.text) * plain
         largest = max(held, key=held.get, default=0)
-        title = self._title_and_scope([number for number, plain in zip(numbers, is_plain) if plain])
+        plain_numbers = list(compress(numbers, is_plain))
+        title = self._title_and_scope(plain_numbers)
+        landmarks = reduce(or_, (self.marks[number] for number in plain_numbers), 0) & LANDMARKS
 
         features = []
         for block, number, container in zip(blocks, numbers, containers):
@@ -140,6 +147,7 @@ class Outline:
                 block.text[-1] in ".!?…。",
                 "©" in block.text,
                 self.marks[number] & FURNITURE,
+                landmarks & ~self.marks[number],
                 self.prose[container] / (self.prose[0] + 1),
                 self._holds(largest, number),
                 -1 if title is None else 2 if self._holds(title[1], number) else number > title[0],

@@ -70,13 +70,21 @@ def _ordered_sets(
 
 
 def _members(candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row for each document and each of its leaders, with the leaders that it has before that one."""
+    """A row for each document and each of its leaders, with the leaders that it has before that one.
+
+    A shingle has a leader for every power of two in size, and a document asks only those of its possible partners that
+    are no larger. So an anthology does not join a group for each short piece in it.
+    """
+    size = F.col("n_shingles")
+    least_partner = F.call_function("div", size * threshold.numerator, F.lit(threshold.denominator))
+    size_class = F.explode(F.sequence(F.length(F.bin(least_partner)), F.length(F.bin(size))))
     probes = candidates.select(
         "doc_id",
         "n_shingles",
         F.size("shingles").alias("listed"),
         F.posexplode(F.slice("shingles", 1, F.col("probes").cast("int"))).alias("place", "shingle"),
     )
+    probes = probes.withColumn("size_class", size_class).withColumn("shingle", F.xxhash64("shingle", "size_class"))
     leaders = (
         probes.groupBy("shingle")
         .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.min("n_shingles").alias("smallest"))

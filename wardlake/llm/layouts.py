@@ -19,7 +19,8 @@ class _Composer:
 
     def __init__(self, seed: int):
         self.random, self.main = random.Random(seed), []
-        self.style = self.random.choices(["tags", "names", "bare"], [9, 9, 2])[0]
+        self.style = self.random.choices(["tags", "names", "bare"], [8, 8, 4])[0]
+        self.marks_article = self.style == "tags" or self.random.random() < 0.4
 
     def words(self, least: int, most: int) -> str:
         return " ".join(self.random.choices(FILLER, k=self.random.randint(least, most))).capitalize()
@@ -34,10 +35,10 @@ class _Composer:
         return part() if self.random.random() < chance else ""
 
     def box(self, tag: str, names: str, inner: str) -> str:
+        if self.marks_article if names == "named_content" else self.style == "tags" and tag != "div":
+            return f"<{tag}>{inner}</{tag}>"
         if self.style == "bare":
             return f"<div>{inner}</div>"
-        if self.style == "tags" and tag != "div":
-            return f"<{tag}>{inner}</{tag}>"
         return f'<div class="{self.random.choice(NAME_GROUPS[names].split())}">{inner}</div>'
 
     def blurb(self, most: int = 40) -> str:

@@ -34,8 +34,9 @@ def _told_apart(rows: DataFrame, repeated: Measured) -> DataFrame:
     """Give the rows that share one of some lots a lot each, by numbering them. Only those rows are shuffled."""
     sharing = rows.join(repeated.join_side, ["_source", "_lot"], "left_semi")
     ordered = sharing.withColumn("_order", F.xxhash64(F.to_json(F.struct("*"))))
-    numbered = with_position(ordered, ["_source", "_lot"], ["_order"]).withColumn("_lot", F.xxhash64("_lot", "position"))
-    return rows.join(repeated.join_side, ["_source", "_lot"], "left_anti").unionByName(numbered.select(rows.columns))
+    numbered = with_position(ordered, ["_source", "_lot"], ["_order"])
+    apart = numbered.withColumn("_lot", F.xxhash64("_lot", "position")).select(rows.columns)
+    return rows.join(repeated.join_side, ["_source", "_lot"], "left_anti").unionByName(apart)
 
 
 def _weighted(sources: DataFrame, weights: Sequence[float] | Mapping[str | None, float]) -> DataFrame:

@@ -28,7 +28,7 @@ SCORE_RANGE = (-(2**63), 2**63 - 1)
 
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
-    """Each component ``x`` as ``floor(scale * x)``; null if the vector is null, or any part of it null or not finite."""
+    """Each component ``x`` as ``floor(scale * x)``; null if the vector is null, or a component null or not finite."""
     doubles = F.transform(vector, lambda x: x.cast("double"))
     finite = F.forall(doubles, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return F.when(finite, F.transform(doubles, lambda x: F.floor(x * scale)))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.automaton import BARRIER, START, compile_patterns
@@ -109,6 +109,10 @@ class Scanner:
         return spans
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty())
+
+
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each match in ``text``, by start and then by rule.
 
@@ -116,7 +120,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     one has no matches. Every row is kept, repeats too, with its other columns; one named ``secrets`` is replaced.
     """
     scanner = Scanner(rules)
-    return with_results(docs, text_or_empty(), lambda texts: [scanner.scan(texts)], f"secrets {SPANS}", SCAN_BYTES)
+    return with_results(docs, _valid_text(), lambda texts: [scanner.scan(texts)], f"secrets {SPANS}", SCAN_BYTES)
 
 
 def _masked(text: str, spans: Sequence[Span], mask: str) -> str:
@@ -139,5 +143,5 @@ def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: s
         found = scanner.scan(texts)
         return [found, [_masked(text.as_py(), spans, mask) if spans else None for text, spans in zip(texts, found)]]
 
-    scanned = with_results(docs, text_or_empty(), scan_and_mask, f"secrets {SPANS}, _masked string", SCAN_BYTES)
+    scanned = with_results(docs, _valid_text(), scan_and_mask, f"secrets {SPANS}, _masked string", SCAN_BYTES)
     return scanned.withColumn("text", F.coalesce("_masked", "text")).drop("_masked")

@@ -25,14 +25,12 @@ SLOTS = 2**SLOT_BITS
 # Counts are added up across tasks in ranges of this many slots.
 RANGE_SLOTS = 2**16
 COUNT_BYTES = 2**18
+WINDOW = 2**20
 HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
-def ngram_slots(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the hash slot of one of its n-grams, for all slots or wanted ones."""
-    lowered = [f" {text.decode(errors='replace').lower()} ".replace("\n", " ") for text in utf8_values(texts)]
-    characters = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(lowered), dtype=np.int32), [len(text) for text in lowered])
+def _window_keys(characters: np.ndarray, owners: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+    """The distinct n-grams that lie within one text each, as the text's number and the slot in one integer."""
     hashes, keys = characters * HASH_FACTOR, []
     for size in range(2, max(NGRAM_SIZES) + 1):
         hashes = (hashes[:-1] ^ characters[size - 1 :]) * HASH_FACTOR
@@ -41,7 +39,21 @@ def ngram_slots(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.n
             within = owners[: len(slots)] == owners[size - 1 :]
             found = np.flatnonzero(within if wanted is None else within & wanted.take(slots))
             keys.append(owners[found].astype(np.int64) << SLOT_BITS | slots[found])
-    pairs = distinct(np.concatenate(keys))
+    return distinct(np.concatenate(keys))
+
+
+def ngram_slots(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and the hash slot of one of its n-grams, for all slots or wanted ones.
+
+    Characters are hashed in overlapping windows, so a very long text needs little more memory than it takes itself.
+    """
+    lowered = [f" {text.decode(errors='replace').lower()} ".replace("\n", " ") for text in utf8_values(texts)]
+    characters = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
+    numbers = np.arange(len(lowered), dtype=np.min_scalar_type(len(lowered)))
+    owners = np.repeat(numbers, [len(text) for text in lowered])
+    windows = (slice(start, start + WINDOW + max(NGRAM_SIZES)) for start in range(0, len(characters), WINDOW))
+    keys = [_window_keys(characters[window], owners[window], wanted) for window in windows]
+    pairs = keys[0] if len(keys) == 1 else distinct(np.concatenate(keys))
     return pairs >> SLOT_BITS, pairs & (SLOTS - 1)
 
 
