@@ -109,7 +109,8 @@ def test_integer_fields_are_exact_at_any_width(spark):
 
 def test_an_exported_csv_table_gets_types_and_keeps_its_wall_clock(spark, tmp_path):
     (tmp_path / "beds.csv").write_text("id;created_at\n1;2026-02-01 10:00:00\n2;2026-02-09 23:30:00\n")
-    rows = open_database(spark, str(tmp_path)).read("beds", TimeWindow("created_at", at("2026-02-09"), at("2026-02-10")))
+    window = TimeWindow("created_at", at("2026-02-09"), at("2026-02-10"))
+    rows = open_database(spark, str(tmp_path)).read("beds", window)
     assert rows.collect() == [(2, at("2026-02-09 23:30"))]
 
 

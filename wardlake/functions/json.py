@@ -160,7 +160,7 @@ def element_documents(document: Column, count: Column) -> Column:
 
 
 def with_elements(rows: DataFrame, document: Column) -> DataFrame:
-    """Add ``is_list``, whether a text is exactly one list, and its ``elements`` as JSON texts. It may be of any size."""
+    """Add ``is_list``, whether a text is exactly one list of any size, and its ``elements`` as JSON texts."""
     counted, count = with_computed(rows, _count=length(parse(document))), F.col("_count")
     reread = with_computed(counted, _reread=reparse.as_element_texts(F.when(count.isNull(), document)))
     found = {"is_list": count.isNotNull() | F.col("_reread").isNotNull()}
@@ -169,8 +169,9 @@ def with_elements(rows: DataFrame, document: Column) -> DataFrame:
 
 
 def member_orders(listed: Column, path: str = "$") -> Column:
-    """For each element of a list's text, the names of the object at a path as they are written. A variant sorts them."""
-    return F.transform(F.from_json(listed, "array<string>"), lambda one: F.json_object_keys(F.get_json_object(one, path)))
+    """For each element of a list's text, the names of the object at a path as written. A variant sorts them."""
+    items = F.from_json(listed, "array<string>")
+    return F.transform(items, lambda item: F.json_object_keys(F.get_json_object(item, path)))
 
 
 def names_in_order(fields: Column | str, order: Column) -> Column:

@@ -59,8 +59,8 @@ def registry_export_load(
     """Append every CSV row of the registry's archives as a JSON envelope to its table, by reference month.
 
     ``archives`` is a pattern for their paths, and ``since`` leaves out those modified earlier. ``reference_date``
-    (``yyyy[-MM[-dd]]``) overrides the month in their names. Unreadable archives are logged, and so are cells that have no
-    column name. Return the stored envelopes, parsed.
+    (``yyyy[-MM[-dd]]``) overrides the month in their names. Unreadable archives are logged, and so are cells that have
+    no column name. Return the stored envelopes, parsed.
     """
     run = run or Run.trial(spark)
     landed = landed_files(spark, data_dir, "registry/", r"(?i).*\.zip")

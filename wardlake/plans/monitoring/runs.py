@@ -32,8 +32,8 @@ FAILURE_CAUSES = (
 LISTED_FROM, WARNING_ABOVE, LONG_ABOVE = 5 * 60, 12 * 3600, 24 * 3600
 
 RUN_LOG_SCHEMA = f"""{SCHEMAS["run_states"]},
-    local_time timestamp_ntz, weekday int, weekday_name string, working_hours boolean, label string, loaded_at timestamp_ntz, load_id string,
-    {", ".join(f"{name} string" for name in DAY_FOLDERS)}"""
+    local_time timestamp_ntz, weekday int, weekday_name string, working_hours boolean, label string,
+    loaded_at timestamp_ntz, load_id string, {", ".join(f"{name} string" for name in DAY_FOLDERS)}"""
 
 
 def state_order(moment: str = "occurrence") -> list[Column]:

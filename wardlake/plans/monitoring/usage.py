@@ -16,7 +16,6 @@ from wardlake.clock import HISTORY_START, TRIAL_TIME, midnight
 from wardlake.functions import json
 from wardlake.functions.dates import EPOCH, plus_seconds, seconds_between, wall_clock
 from wardlake.functions.text import starts_with_any
-from wardlake.operators.rows import with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sources.raw import read_raw

@@ -44,11 +44,12 @@ BLOCKING = ("fail", "error", "skipped")
 def staged_inputs(run: Run) -> dict[str, DataFrame]:
     """The staging tables that models start from, each with its ``loaded_at``. What no load has brought yet is null."""
     visit = "gid row_id id_cnes cpf paciente_nome data_nascimento data_entrada situacao risco urgente queixa created_at"
-    result = ["id", "solicitacao_id", "fetched_at", "response_id", *POSITIONS, "loaded_at"]
+    request = ["id", "loaded_at"]
+    result = [*request, "solicitacao_id", "fetched_at", "response_id", *POSITIONS]
     requests, results = run.table("lab", "solicitacoes"), run.table("lab", "resultados")
     return {
         "staged_visits": run.table("databases", "visit_records").read_text([*visit.split(), "loaded_at"]),
-        "staged_lab_requests": read_members(requests, ["id", "loaded_at"], ["codunidade", "paciente_cpf", "dataPedido"]),
+        "staged_lab_requests": read_members(requests, request, ["codunidade", "paciente_cpf", "dataPedido"]),
         "staged_lab_results": read_members(results, result, ["codigoApoio", "resultado", "unidade"]),
         "staged_stock": stock_table(run, POSITION).read_text(staged_columns(POSITION)),
     }

@@ -160,7 +160,7 @@ def cell(name: str | Column) -> Column:
 
 
 def unnamed_cells() -> Column:
-    """In the rows of ``csv_rows``, the filled cells beyond the header or under a null name, by position; null if none."""
+    """In the rows of ``csv_rows``, a map by position of any filled cells beyond the header or under a null name."""
     numbered = F.transform(
         "cells", lambda text, at: F.when(F.get("header", at).isNull() & (text != ""), F.struct(at + 1, text))
     )

@@ -113,7 +113,7 @@ def on_storage(files: DataFrame, scratch: str) -> DataFrame:
     return write_files(named, scratch).select("file_path", "size_bytes", location.alias("location"))
 
 
-def fetched(rows: DataFrame, arguments: Sequence[str], fetch: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
+def fetched(rows: DataFrame, arguments: Sequence[str], fetch: Callable[..., Iterable], columns: str) -> DataFrame:
     """Replace some columns by the rows of ``columns`` that a function reads from storage for them.
 
     Many short rows may stand for a lot of data, so results are passed on as they come, not a whole batch at a time.

@@ -36,7 +36,7 @@ def _files_per_batch(files: int) -> int:
 
 
 def _cut_up(rows: DataFrame, home: Folder) -> dict:
-    """Copy the rows of a table that has too few files for several batches; say which ``files`` went to which ``folder``."""
+    """Copy a table that has too few files for several batches, and say which ``files`` went to which ``folder``."""
     if len(rows.inputFiles()) >= REPLAY_BATCHES:
         return {"files": []}
     count, files = rows.agg(F.count("*"), F.collect_set("_metadata.file_path")).first()
