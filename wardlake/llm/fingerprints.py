@@ -21,6 +21,7 @@ SLOT_DIGITS = 6
 # A hash and a position share one long, because arrays of plain longs sort far faster than arrays of structs.
 POSITION_BITS = 30
 HASH_BITS = 63 - POSITION_BITS
+LARGEST = 2**63 - 1
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,13 +38,19 @@ def _position(packed: Column) -> Column:
     return packed.bitwiseAND(2**POSITION_BITS - 1)
 
 
-def _count_below(ordered: Column, value: Column) -> Column:
-    """How many elements of a sorted array are smaller than a value, by binary search over the column ``_strides``."""
+def halving_strides(size: Column) -> Column:
+    """The powers of two up to a size, the largest first."""
+    powers = F.sequence(F.length(F.bin(size)) - 1, F.lit(0), F.lit(-1))
+    return F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int"))
+
+
+def count_below(ordered: Column, value: Column, strides: Column) -> Column:
+    """How many elements of a sorted array are smaller than a value, by binary search with its ``halving_strides``."""
 
     def stride_on(below: Column, stride: Column) -> Column:
         return F.when(F.get(ordered, below + stride - 1) < value, below + stride).otherwise(below)
 
-    return F.aggregate("_strides", F.lit(0), stride_on)
+    return F.aggregate(strides, F.lit(0), stride_on)
 
 
 def _kmers(text: Column, k: int) -> Column:
@@ -56,19 +63,28 @@ def _kmers(text: Column, k: int) -> Column:
     return _once(F.regexp_extract_all(text, F.lit(WORD), 0), hashed)
 
 
-def _numbered(entry: Column, index: Column) -> Column:
-    """Hash an entry of ``_by_kmer`` again, with the number of earlier occurrences of its k-mer."""
-    by_kmer, kmer = F.col("_by_kmer"), entry - _position(entry)
-    occurrence = F.when(F.get(by_kmer, index - 1) >= kmer, index - _count_below(by_kmer, kmer)).otherwise(0)
-    return _packed(F.xxhash64(kmer, occurrence), _position(entry))
+def _numbered(by_kmer: Column, strides: Column) -> Column:
+    """Hash k-mers again, each with the number of its earlier occurrences. They are sorted, with their positions."""
+
+    def hashed(entry: Column, index: Column) -> Column:
+        kmer = entry - _position(entry)
+        occurrence = F.when(F.get(by_kmer, index - 1) >= kmer, index - count_below(by_kmer, kmer, strides)).otherwise(0)
+        return _packed(F.xxhash64(kmer, occurrence), _position(entry))
+
+    return F.transform(by_kmer, hashed)
+
+
+def _digits(kmers: Column, by_hash: Column, strides: Column, tuple_size: int, slots: int) -> Column:
+    """For every slot, the hash of the first few k-mers from its origin on, taken in the order of the text."""
 
+    def slot_digits(first: Column) -> Column:
+        smallest = F.array(*(_position(by_hash[(first + place) % F.size(by_hash)]) for place in range(tuple_size)))
+        in_text_order = F.transform(F.sort_array(smallest), lambda position: kmers[position])
+        return F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(in_text_order), 64 - 4 * SLOT_DIGITS)), SLOT_DIGITS, "0")
 
-def _slot(first: Column, tuple_size: int) -> Column:
-    """The digits of the slot whose order begins at an index of ``_by_hash``."""
-    by_hash = F.col("_by_hash")
-    smallest = F.array(*(_position(by_hash[(first + place) % F.size(by_hash)]) for place in range(tuple_size)))
-    in_text_order = F.transform(F.sort_array(smallest), lambda position: F.col("_kmers")[position])
-    return F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(in_text_order), 64 - 4 * SLOT_DIGITS)), SLOT_DIGITS, "0")
+    origins = F.sequence(F.lit(0), F.lit((slots - 1) * (LARGEST // slots)), F.lit(LARGEST // slots))
+    firsts = F.transform(origins, lambda origin: count_below(by_hash, origin, strides))
+    return F.lower(F.array_join(F.transform(firsts, slot_digits), ""))
 
 
 def with_fingerprint(
@@ -81,19 +97,18 @@ def with_fingerprint(
     """
     if min(k, tuple_size, slots) < 1:
         raise ValueError("k, tuple_size and slots must be at least 1")
-    origins = F.array(*(F.lit(slot * 2**63 // slots).cast("bigint") for slot in range(slots)))
-    powers = F.sequence(F.length(F.bin(F.size("_kmers"))) - 1, F.lit(0), F.lit(-1))
-    firsts = F.transform(origins, lambda origin: _count_below(F.col("_by_hash"), origin))
-    digits = F.lower(F.array_join(F.transform(firsts, lambda first: _slot(first, tuple_size)), ""))
-    others = [F.col("_row")[column].alias(column) for column in docs.columns if column.lower() != name.lower()]
-    return (
-        docs.select(F.struct("*").alias("_row"), _kmers(F.coalesce(text, F.lit("")), k).alias("_kmers"))
-        .withColumn("_strides", F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int")))
-        .withColumn("_by_kmer", F.sort_array(F.transform("_kmers", _packed)))
-        .withColumn("_by_hash", F.sort_array(F.transform("_by_kmer", _numbered)))
-        .select("_row", digits.alias("_digits"))
-        .select(*others, F.col("_digits").alias(name))
-    )
+    # Each step is a column, so that it is computed once. Their names are longer than any that the table has.
+    steps = ["_" * max(map(len, [name, *docs.columns])) + step for step in ("kmers", "strides", "by_kmer", "by_hash")]
+    kmers, strides, by_kmer, by_hash = map(F.col, steps)
+    values = [
+        _kmers(F.coalesce(text, F.lit("")), k),
+        halving_strides(F.size(kmers)),
+        F.sort_array(F.transform(kmers, _packed)),
+        F.sort_array(_numbered(by_kmer, strides)),
+    ]
+    for step, value in zip(steps, values):
+        docs = docs.withColumn(step, value)
+    return docs.withColumn(name, _digits(kmers, by_hash, strides, tuple_size, slots)).drop(*steps)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
