@@ -67,7 +67,7 @@ def test_a_stream_takes_the_files_that_a_small_table_gains(spark, awkward_dir, t
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path, run, lake):
-    read_raw(spark, awkward_dir, "run_states").repartition(6).write.parquet(f"{tmp_path}/run_states.parquet")
+    read_raw(spark, awkward_dir, "run_states").write.parquet(f"{tmp_path}/run_states.parquet", partitionBy="run_id")
     current = JOBS["stream_run_states"](spark, str(tmp_path), run)
     assert_same_rows(current, brute_force.expected_rows("stream_run_states", awkward_dir))
     assert not list(lake.glob("streams/*/replay-*"))

@@ -120,15 +120,18 @@ def scalars(value: Column | str, path: str = "$") -> Column:
     return F.coalesce(as_text, F.expr("cast(map() as map<string,string>)"))
 
 
-def with_scalars(rows: DataFrame, name: str, document: Column) -> DataFrame:
+def with_scalars(rows: DataFrame, name: str, document: Column, reread: bool = True) -> DataFrame:
     """Add the ``scalars`` of a text that is known to be JSON.
 
-    A flat object without fragile numbers or repeated names needs no variant.
+    A flat object without fragile numbers or repeated names needs no variant. ``reread`` may be turned off for texts
+    that Spark is known to accept.
     """
     plain = document.rlike(rf'^\{{(?:{_STRING}|[^"\d\[{{-]+|{_PLAIN_INTEGER})*+\z')
     read = F.when(plain, F.from_json(document, "map<string,string>"))
     direct = let(read, lambda found: F.when(F.size(F.array_distinct(F.map_keys(found))) == F.size(found), found))
     tried = with_computed(rows, _direct=direct)
+    if not reread:
+        return tried.withColumn(name, F.coalesce("_direct", scalars(parse(document, keep_digits=True)))).drop("_direct")
     parsed = with_parsed(tried, "_variant", F.when(F.col("_direct").isNull(), document), keep_digits=True)
     return parsed.withColumn(name, F.coalesce("_direct", scalars("_variant"))).drop("_direct", "_variant")
 
@@ -160,12 +163,15 @@ def element_documents(document: Column, count: Column) -> Column:
 
 
 def with_elements(rows: DataFrame, document: Column) -> DataFrame:
-    """Add ``is_list``, whether a text is exactly one list of any size, and its ``elements`` as JSON texts."""
+    """Add ``is_list``, whether a text is exactly one list of any size, and its ``elements`` as JSON texts.
+
+    ``reread`` marks the lists that Spark refused and a second reading accepted.
+    """
     counted, count = with_computed(rows, _count=length(parse(document))), F.col("_count")
-    reread = with_computed(counted, _reread=reparse.as_element_texts(F.when(count.isNull(), document)))
-    found = {"is_list": count.isNotNull() | F.col("_reread").isNotNull()}
-    found["elements"] = F.coalesce("_reread", element_documents(document, count))
-    return reread.withColumns(found).drop("_count", "_reread")
+    tried = with_computed(counted, _texts=reparse.as_element_texts(F.when(count.isNull(), document)))
+    reread, listed = F.col("_texts").isNotNull(), F.coalesce("_texts", element_documents(document, count))
+    found = tried.withColumns({"is_list": count.isNotNull() | reread, "elements": listed, "reread": reread})
+    return found.drop("_count", "_texts")
 
 
 def member_orders(listed: Column, path: str = "$") -> Column:

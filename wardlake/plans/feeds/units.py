@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.clock import HISTORY_START, TRIAL_TIME, resolve_date, resolve_days
@@ -48,11 +48,11 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("Status Code "), "status_code", F.lit(": "), or_else("body", "None")))
     )
     asked = ("response_id", "endpoint", "target_date", "area", "id_cnes", "fetched_at")
-    return with_success(requests).select(*asked, "success", result.alias("result"), "elements")
+    return with_success(requests).select(*asked, "success", result.alias("result"), "elements", "reread")
 
 
 def request_log(requests: DataFrame) -> DataFrame:
-    return request_outcomes(requests).drop("elements")
+    return request_outcomes(requests).drop("elements", "reread")
 
 
 def envelopes(outcomes: DataFrame) -> DataFrame:
@@ -123,20 +123,18 @@ def unit_api_load(
     """
     run = run or Run.trial(spark)
     requests = among(read_requests(spark, data_dir), "target_date", resolve_days(days, run.today))
-    outcomes = stored(request_outcomes(among(requests, "endpoint", endpoints)))
-
-    def account_for_requests() -> None:
-        log = run.append(run.table("logs", "unit_requests"), outcomes.drop("elements"))
-        concurrently(
-            spark,
-            lambda: run.deliver("unit_extraction_rates", extraction_rates(log)),
-            lambda: run.deliver("unit_request_failures", failed_requests(log)),
-        )
-
-    table, routed = run.table("units", "envelopes", ROUTED_FOLDERS), with_route(envelopes(outcomes), "table_name")
-    appended, _ = concurrently(spark, lambda: run.append(table, routed), account_for_requests)
+    seen, outcomes = Observation(), request_outcomes(among(requests, "endpoint", endpoints))
+    outcomes = stored(outcomes.observe(seen, F.count_if("reread").alias("reread")).drop("reread"))
+    log, routed = outcomes.drop("elements"), with_route(envelopes(outcomes), "table_name")
+    appended, *_ = concurrently(
+        spark,
+        lambda: run.append(run.table("units", "envelopes", ROUTED_FOLDERS), routed),
+        lambda: run.append(run.table("logs", "unit_requests"), log),
+        lambda: run.deliver("unit_extraction_rates", extraction_rates(log)),
+        lambda: run.deliver("unit_request_failures", failed_requests(log)),
+    )
     name = F.col("table_name").alias("target_table")
-    return json.with_scalars(appended, "fields", F.col("data")).select(
+    return json.with_scalars(appended, "fields", F.col("data"), reread=seen.get["reread"] > 0).select(
         "response_id", "position", name, "source_ap", "source_cnes", "target_date", "fields", "data"
     )
 

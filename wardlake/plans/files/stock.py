@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.arrays import first_case, let
@@ -17,7 +17,7 @@ from wardlake.functions.dates import day_first_date, iso_date
 from wardlake.functions.names import named_values
 from wardlake.functions.text import or_else
 from wardlake.operators.joins import measured, with_keys
-from wardlake.operators.rows import latest, union_all, with_computed
+from wardlake.operators.rows import union_all, with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.tables import ROUTE, ROUTED_FOLDERS, Mode, Table, with_route
@@ -141,17 +141,19 @@ def _replace_depots(run: Run, profile: str, depots: DataFrame, rows: DataFrame)
 
 def load_snapshots(run: Run, files: DataFrame, profiles: Sequence[str]) -> list[DataFrame]:
     """Stage each depot's newest good export of some profiles, log the rejected files, and return the rows."""
-    checked, rejected = materialize(checked_files(files, profiles)), F.col("rejection").isNotNull()
-    newest = measured(latest(checked.where(~rejected), ["depot", "profile"], ["snapshot_date"]))
+    rejected = F.col("rejection").isNotNull()
+    rank = F.row_number().over(Window.partitionBy("depot", "profile").orderBy(rejected, F.desc("snapshot_date")))
+    checked = measured(checked_files(files, profiles).withColumn("newest", ~rejected & (rank == 1)))
 
     def load(profile: str) -> DataFrame:
-        chosen = newest.where(F.col("profile") == profile)
+        chosen = checked.where(F.col("newest") & (F.col("profile") == profile))
         rows = materialize(conformed_rows(with_keys(files, chosen, "file_path"), profile))
         _replace_depots(run, profile, chosen.rows, rows)
         return rows
 
     loads = (functools.partial(load, profile) for profile in profiles)
-    *loaded, _ = concurrently(run.spark, *loads, lambda: run.log("stock_rejected_files", checked.where(rejected)))
+    refusals = checked.rows.where(rejected).drop("newest")
+    *loaded, _ = concurrently(run.spark, *loads, lambda: run.log("stock_rejected_files", refusals))
     return loaded
 
 

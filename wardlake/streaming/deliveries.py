@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-import re
+import posixpath
 import uuid
 from collections.abc import Callable
 
@@ -61,9 +61,11 @@ def open_stream(
     if not home.has(REPLAY_RECORD):
         home.write(REPLAY_RECORD, json.dumps(_cut_up(rows, home)).encode())
     copied = json.loads(home.read(REPLAY_RECORD))
-    # A table may be a single file, which a stream accepts only in the form of a pattern.
-    pattern = re.sub(r".\Z", r"[\g<0>]", raw_path(data_dir, table))
-    stream = read_deliveries(spark, pattern, table, _files_per_batch(len(rows.inputFiles())))
+    path, files = raw_path(data_dir, table), rows.inputFiles()
+    if list(map(posixpath.basename, files)) == [posixpath.basename(path)]:
+        # The table is a single file, which a stream accepts only in the form of a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    stream = read_deliveries(spark, path, table, _files_per_batch(len(files)))
     if copied["files"]:
         batch_files = _files_per_batch(len(home.names(copied["folder"])))
         copy = read_deliveries(spark, home.location(copied["folder"]), table, batch_files)
