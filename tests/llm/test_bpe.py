@@ -25,8 +25,9 @@ def library():
 
 def test_ids_and_decoded_texts_are_the_librarys(tokenizer, library):
     generator = random.Random(3)
-    pieces = [*" \t\n\x0b\x1c\x00\x85\xa0 ​'sdT9!<|>İΣßǅﬁ½中😀", "é", "̸", "'ll", "the", "aaa", "ΟΣ", "</w>"]
-    pieces += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "한", "internationalization"]
+    pieces = [*" \t\n\x0b\x1c\x00\x85\xa0\u2003\u200b'sdT9!<|>İΣßǅﬁ½中😀", "e\u0301", "\u0338"]
+    pieces += ["'ll", "the", "aaa", "ΟΣ", "</w>"]
+    pieces += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\u1112\u1161\u11ab", "internationalization"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(30))) for _ in range(4000)]
     texts += ["a" * 30_001, "".join(generator.choices("etaoin", k=30_000)), "!" * 129, "中" * 43, "é" * 64]
     expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]

@@ -18,7 +18,7 @@ def sized(source, count, first):
 
 
 def test_targets_are_reshared_and_met_and_reruns_agree(spark):
-    counts = {"Z": 60, "a": 1500, "é": 300, "￿": 90, "😀": 300, "": 200, None: 200}
+    counts = {"Z": 60, "a": 1500, "é": 300, "\uffff": 90, "😀": 300, "": 200, None: 200}
     docs = [doc for at, (source, count) in enumerate(counts.items()) for doc in sized(source, count, 10_000 * at)]
     docs += [*numbered([None, " "], -9, source="blank"), {"text": "no id", "source": "a"}, *docs[100:104] * 200]
     given = with_clashes(frame(spark, docs), "size", "rank", "_source", "row")

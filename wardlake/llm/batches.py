@@ -28,9 +28,10 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+def other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """The columns that new ones of some names would not replace."""
-    return [quoted(name) for name in rows.columns if name.lower() not in names]
+    replaced = {name.lower() for name in names}
+    return [quoted(name) for name in rows.columns if name.lower() not in replaced]
 
 
 def limit_batches(spark: SparkSession) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Scripts that are written without spaces (Thai and Lao, and the CJK blocks) count one word per character.
-WORD = r"[^\s฀-໿⺀-鿿]++|\S"
+WORD = r"[^\s\u0e00-\u0eff\u2e80-\u9fff]++|\S"
 SLOT_DIGITS = 6
 # A hash and a position share one long, because arrays of plain longs sort far faster than arrays of structs.
 POSITION_BITS = 30
