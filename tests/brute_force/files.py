@@ -117,6 +117,30 @@ def roster_export_load(data_dir):
                 yield {"file_path": path, "row_no": number + 1, **known, "other_fields": fields}
 
 
+def _file_type(cells, present):
+    if all(re.fullmatch(r" *[+-]?[0-9]+ *", cell) and -(2**63) <= int(cell) < 2**63 for cell in cells):
+        return "bigint"
+    if all(re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", cell) for cell in present):
+        return "double"
+    return "boolean" if {cell.lower() for cell in present} <= {"true", "false"} else "string"
+
+
+def csv_types_infer(data_dir):
+    missing, found = r"|NA|N/A|n/a|<NA>|#NA|#N/A|#N/A N/A|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN)", []
+    for path, payload in matching(data_dir, r"roster/.*\.csv"):
+        header, rows = csv_table(payload, ";")
+        names = distinct(name and name.replace("__", "_") for name in distinct(map(lower_name, header)))
+        for name in filter(None, names if rows else ()):
+            cells = [_named(names, row)[name] for row in rows]
+            present = [cell for cell in cells if not re.fullmatch(missing, cell)]
+            counts = {"present_cells": len(present), "missing_cells": len(cells) - len(present)}
+            found.append({"file_path": path, "column_name": name, "file_type": _file_type(cells, present)} | counts)
+    for row in found:
+        types = {other["file_type"] for other in found if other["column_name"] == row["column_name"]}
+        mixed = "double" if types == {"bigint", "double"} else "string"
+        yield row | {"table_type": row["file_type"] if len(types) == 1 else mixed}
+
+
 def sheets_load(data_dir):
     for _, payload, book, sheet in matching(data_dir, r"sheets/([^/]+)/([^/]+)\.csv"):
         header, rows = csv_table(payload, ",")
@@ -283,6 +307,7 @@ JOBS = (
     stock_position_load,
     stock_movements_load,
     roster_export_load,
+    csv_types_infer,
     sheets_load,
     column_names_clean,
     recipients_routing,

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from tests.brute_force.common import ZONE, cleaned, dig, iso_date, parse_json, text_of, trim
 from tests.support import read_rows
@@ -53,4 +53,20 @@ def run_parameters_resolve(data_dir):
         }
 
 
-JOBS = (text_cleanup, run_parameters_resolve)
+def _cell(value):
+    if isinstance(value, datetime):
+        return value.isoformat(" ", "microseconds").rstrip("0").rstrip(".")
+    return "" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+
+
+def database_csv_export(data_dir):
+    units = [unit["id_cnes"] for unit in read_rows(data_dir, "health_units")]
+    for member, table in {"UNIDADE": "health_units", "VISITAS": "visit_records", "ENVIOS": "api_responses"}.items():
+        rows = read_rows(data_dir, table)
+        for unit in units:
+            for row in [row for row in rows if row["id_cnes"] == unit] or [{}]:
+                fields = {name: _cell(value) for name, value in row.items()}
+                yield {"archive_name": f"{unit}.zip", "member_name": f"{member}.csv", "fields": fields}
+
+
+JOBS = (text_cleanup, run_parameters_resolve, database_csv_export)

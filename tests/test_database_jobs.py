@@ -5,12 +5,14 @@ from datetime import date, timedelta
 import pytest
 
 from tests.builders import at, event, visit
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, write_tables, written
 from wardlake.operators.compare import checksum, differing_rows
 from wardlake.plans.databases.backfill import table_backfill
+from wardlake.plans.databases.csv_export import database_csv_export
 from wardlake.plans.databases.current_visits import current_visits_merge
 from wardlake.plans.databases.extracts import NoRowsError, table_copy, table_window_load
-from wardlake.plans.databases.unit_history import unit_history_load
+from wardlake.plans.databases.unit_history import unit_databases_load, unit_history_load
+from wardlake.plans.files.registry import registry_export_load
 
 
 def test_window_loads_append_and_an_empty_one_writes_nothing(spark, awkward_dir, run, lake):
@@ -55,6 +57,24 @@ def test_a_unit_whose_database_is_missing_does_not_stop_the_others(spark, tmp_pa
     assert alone.select("id_cnes", "table_rows").collect() == [("0000001", 2)]
 
 
+def test_a_table_that_fails_stops_no_other(spark, awkward_dir, run):
+    unit_databases_load(spark, awkward_dir, run, tables=["absent", "EPISODIOS", "VISITAS"], only_units=["0000001"])
+    assert written(run, "logs", "unit_history", "source_table", "target_table", "status", "table_rows") == [
+        ("EPISODIOS", "episodios", "success", 8),
+        ("VISITAS", "visitas", "success", 3),
+        ("absent", "absent", "failed", 0),
+    ]
+    assert set(written(run, "unit_history", "episodios", "id_cnes", "loaded_at")) == {("0000001", str(run.now))}
+
+
+def test_exported_databases_are_counted_and_load_as_registry_exports(spark, awkward_dir, tmp_path, run):
+    database_csv_export(spark, awkward_dir, run, units=["0000003"], folder=f"{tmp_path}/landed_files/registry/units")
+    reported = dict(written(run, "reports", "database_exports", "member_name", "table_rows"))
+    loaded = dict(registry_export_load(spark, str(tmp_path)).groupBy("member_name").count().collect())
+    assert loaded.pop("COLUNAS.csv") == 5 + 13 + 13 and reported["VISITAS.csv"] == 1
+    assert loaded == {member: rows for member, rows in reported.items() if rows}
+
+
 def test_a_copy_that_differs_is_noticed(spark):
     source = spark.createDataFrame([(None,), ((1,),), ((1,),)], "nested struct<a: int>")
     copy = spark.createDataFrame([((None,),), ((1,),)], source.schema)

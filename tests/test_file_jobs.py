@@ -144,6 +144,16 @@ def test_a_roster_may_have_any_number_of_columns(spark, tmp_path, run):
     assert written(run, "rosters", "escala", *names) == [tuple(names)]
 
 
+def test_types_are_judged_by_every_cell_and_combined_over_files(spark, tmp_path):
+    first = f"a;b;c;d;e;f\n +007 ;{2**63};1;TRUE;-nan;1,5\n-{2**63};1;NA;None;\n"
+    files = [landed("roster/c/1.csv", first), landed("roster/c/2.csv", "a;b;d;e\n.5e-3;1.;false;true\n")]
+    data_dir = write_tables(tmp_path, landed_files=files)
+    inferred = rows_of(JOBS["csv_types_infer"](spark, data_dir))
+    assert_same_rows(inferred, brute_force.JOBS["csv_types_infer"](data_dir))
+    expected = dict.fromkeys("abc", "double") | {"d": "boolean", "e": "string", "f": "string"}
+    assert {row["column_name"]: row["table_type"] for row in inferred} == expected
+
+
 def test_cells_without_a_column_name_are_set_aside(spark, tmp_path, run):
     files = [
         landed("roster/c/a.csv", "a;;b\n1;;2\n1;lost;2;;more\n"),

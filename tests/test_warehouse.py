@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 
 import pytest
@@ -9,8 +10,11 @@ from tests.brute_force.feeds import stream_lab_results_upsert
 from tests.brute_force.files import stock_position_load
 from tests.builders import lab_batch
 from tests.support import assert_same_rows, read_rows, write_tables, written
+from wardlake.plans.monitoring.builds import build_report
 from wardlake.plans.warehouse.build import build_models, warehouse_models_build
+from wardlake.plans.warehouse.data_tests import DataTest, warehouse_tests_run
 from wardlake.plans.warehouse.models import Model
+from wardlake.plans.warehouse.source_freshness import source_freshness_check
 
 
 def test_models_hold_each_thing_once_and_follow_their_inputs(spark, data_dir, run):
@@ -52,6 +56,28 @@ def test_staging_tables_that_are_old_or_absent_warn(spark, awkward_dir, run):
     assert freshness(27, test_only=True) == [("staged_visits", "warn")]
 
 
+def test_staged_and_unreadable_sources_are_graded_for_the_build_report(spark, awkward_dir, tmp_path, run):
+    run.land(run.table("test", "numbers"), spark.range(2))
+    staged = {"table": "test.numbers", "loaded_at": "loaded_at", "warn_after": "90 minute"}
+    sources = [staged | {"name": "late"}, staged | {"name": "none", "where": "id > '5'"}]
+    sources += [staged | {"name": "fine", "warn_after": "91 minute"}, staged | {"name": "gone", "table": "test.gone"}]
+    (listing := tmp_path / "sources.json").write_text(json.dumps(sources))
+    source_freshness_check(spark, awkward_dir, run, sources=str(listing), check_at=run.now + timedelta(minutes=90))
+    reported = build_report(spark, run.path("checks")).select("result_status", "summary").collect()
+    assert set(reported) == {("error", "gone (>=2 day)"), ("error", "none (>=2 day)"), ("warn", "late (>=90 minute)")}
+
+
+def test_chosen_data_tests_keep_their_offenders_and_reach_the_build_report(spark, awkward_dir, run):
+    tests = [DataTest("visit_records", "unique", "row_id", "warn"), DataTest("absent", "unique", "id")]
+    tests += [DataTest("visit_records", "related", "id_cnes", "warn", parent="health_units", other="id_cnes")]
+    choice = {"select": ["unique", "related"], "exclude": ["absent"]}
+    results = warehouse_tests_run(spark, awkward_dir, run, tests=tests, **choice)
+    assert results.select("failures", "status", "run_failed").collect() == [(1, "warn", False)] * 2
+    assert written(run, "test_failures", "visit_records__unique__row_id", "value", "count") == [(1, 2)]
+    assert written(run, "test_failures", "visit_records__related__id_cnes", "value", "row.row_id") == [("9999999", 9)]
+    assert build_report(spark, run.path("checks")).count() == 2
+
+
 def test_a_failed_model_stops_only_what_is_built_on_it(spark, run):
     def doubled(source):
         return source.union(source)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from wardlake.plans.clinical import areas, episodes, incidents, lateness, visit_quality
-from wardlake.plans.databases import backfill, clones, current_visits, extracts, staging, unit_history
+from wardlake.plans.databases import backfill, clones, csv_export, current_visits, extracts, staging, unit_history
 from wardlake.plans.feeds import drive_tree, lab, periods, search, units, weather
 from wardlake.plans.files import (
     card_extracts,
+    column_types,
     database_backups,
     dbase,
     drive,
@@ -31,7 +32,7 @@ from wardlake.plans.gazette import (
     ledger,
 )
 from wardlake.plans.monitoring import build_logs, builds, costs, freshness, runs, usage, usage_forecast
-from wardlake.plans.warehouse import build
+from wardlake.plans.warehouse import build, data_tests, source_freshness
 from wardlake.streaming import lab_results, run_states, usage_windows, visit_landing
 
 JOBS = {
@@ -43,6 +44,8 @@ JOBS = {
         extracts.table_copy,
         extracts.usage_table_copy,
         unit_history.unit_history_load,
+        unit_history.unit_databases_load,
+        csv_export.database_csv_export,
         clones.tables_clone,
         backfill.table_backfill,
         backfill.visits_backfill_resume,
@@ -72,6 +75,7 @@ JOBS = {
         stock.stock_snapshot_check,
         stock.stock_file_rejections,
         rosters.roster_export_load,
+        column_types.csv_types_infer,
         sheets.sheets_load,
         sheets.column_names_clean,
         recipients.recipients_routing,
@@ -144,6 +148,8 @@ JOBS = {
         build_logs.build_log_digest,
         # Curated models
         build.warehouse_models_build,
+        data_tests.warehouse_tests_run,
+        source_freshness.source_freshness_check,
         # Streams
         visit_landing.stream_visits_landing,
         usage_windows.stream_usage_counts,

@@ -1,4 +1,4 @@
-"""Gather one table from every health unit's own database into one staging table."""
+"""Gather tables from every health unit's own database, each into one staging table."""
 
 from __future__ import annotations
 
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import paths
+from wardlake.functions.arrays import first_case
 from wardlake.functions.dates import wall_clock
 from wardlake.functions.names import with_safe_columns
-from wardlake.operators.joins import measured
+from wardlake.operators.joins import Measured, measured
 from wardlake.operators.rows import among, literal_rows, union_all
+from wardlake.plans.monitoring.runs import FAILURE_CAUSES
 from wardlake.run import Run
 from wardlake.session import SPARK_ERRORS, concurrently, error_summary, materialize
 from wardlake.sources.database import Database, open_database
@@ -26,6 +28,25 @@ DATABASE_PREFIX = "unit_historic_"
 CONCURRENT_UNITS = 5
 
 
+class UnitTable(NamedTuple):
+    """A table of a unit's database, the ``shared`` one that holds it for all units, and the ``unit`` column there.
+
+    A database has an ``optional`` table only if it has rows for it.
+    """
+
+    name: str
+    shared: str
+    unit: str = "id_cnes"
+    optional: bool = False
+
+
+DATABASE_TABLES = {
+    "VISITAS": UnitTable("VISITAS", "visit_records"),
+    "ENVIOS": UnitTable("ENVIOS", "api_responses", optional=True),
+    "EPISODIOS": UnitTable("EPISODIOS", "episodes", "estabelecimento.id_cnes"),
+}
+
+
 class Extract(NamedTuple):
     """What was read: ``rows`` tagged with ``id_cnes``, and the ``id_cnes`` and ``error_message`` of failed units."""
 
@@ -40,18 +61,22 @@ def units_with_history(units: DataFrame, record_system: str = "aurora") -> DataF
     return units.where(has_history).select("id_cnes", database.alias("database_name"))
 
 
-def extract_shared_table(units: DataFrame, rows: DataFrame, backups: DataFrame) -> Extract:
-    """Extract from a table that holds all units' rows. A unit's database exists if a backup of it is listed."""
+def restored_units(units: DataFrame, backups: DataFrame) -> Measured:
+    """Each unit with whether it is ``restored``: its database exists if a backup of it is listed."""
     words = F.split(F.lower(paths.file_name("file_path")), "_")
     prefixes = F.transform(words, lambda _, count: F.array_join(F.slice(words, 1, count), "_"))
-    restored = backups.select(F.explode(prefixes).alias("name")).where(F.col("name").startswith(DATABASE_PREFIX))
+    listed = backups.select(F.explode(prefixes).alias("name")).where(F.col("name").startswith(DATABASE_PREFIX))
     named = F.lower("database_name") == F.col("name")
-    existing = restored.join(units, named, "left_semi").distinct()
-    checked = measured(units.join(existing, named, "left"))
+    existing = listed.join(units, named, "left_semi").distinct()
+    return measured(units.join(existing, named, "left").withColumn("restored", F.col("name").isNotNull()))
+
+
+def extract_shared_table(units: Measured, rows: DataFrame) -> Extract:
+    """Extract from a table that holds all units' rows, for the ``restored_units``."""
     message = F.concat(F.lit("Cannot open database "), "database_name")
     return Extract(
-        rows.join(checked.join_side.where(F.col("name").isNotNull()), "id_cnes", "left_semi"),
-        checked.rows.where(F.col("name").isNull()).select("id_cnes", message.alias("error_message")),
+        rows.join(units.where(F.col("restored")).join_side, "id_cnes", "left_semi"),
+        units.rows.where(~F.col("restored")).select("id_cnes", message.alias("error_message")),
     )
 
 
@@ -76,61 +101,95 @@ def extract_databases(units: DataFrame, connect: Callable[[str], Database], tabl
     )
 
 
-def load_table(run: Run, units: DataFrame, table: str, extract_table: Callable[[str], Extract]) -> DataFrame:
+def load_table(run: Run, units: DataFrame, table: UnitTable, extract: Callable[[UnitTable], Extract]) -> DataFrame:
     """Stage one table of all units, and return each unit's outcome. If it cannot be loaded at all, every unit fails."""
-    started, target = time.monotonic(), run.table("unit_history", table.replace(".", "__"))
+    started, target_name = time.monotonic(), table.name.lower().replace(".", "__")
+    target = run.table("unit_history", target_name)
     try:
-        rows, failures = extract_table(table)
+        rows, failures = extract(table)
         run.land(target, rows)
     except SPARK_ERRORS as error:
         failures = units.select("id_cnes", F.lit(error_summary(error)).alias("error_message")).distinct()
     stored = run.landed(target, ["id_cnes"]).groupBy("id_cnes").count()
 
-    status = F.when(F.col("error_message").isNotNull(), "failed").when(F.col("count") > 0, "success").otherwise("empty")
+    message, count = F.col("error_message"), F.col("count")
+    absent = F.when(F.lit(table.optional) & count.isNull(), f"Invalid object name '{table.name}'")
+    kinds = ((message.contains(words), kind) for kind, words in (*FAILURE_CAUSES, ("other", "")))
     return (
         units.join(failures, "id_cnes", "left")
         .join(stored, "id_cnes", "left")
+        .withColumn("error_message", F.coalesce(message, absent))
         .select(
             "id_cnes",
+            F.lit(table.name).alias("source_table"),
             "database_name",
-            status.alias("status"),
-            F.zeroifnull("count").alias("table_rows"),
-            F.lit(table).alias("source_table"),
-            "error_message",
+            F.lit(target_name).alias("target_table"),
+            F.when(message.isNotNull(), "failed").when(count > 0, "success").otherwise("empty").alias("status"),
+            first_case(kinds).alias("error_kind"),
+            F.zeroifnull(count).alias("table_rows"),
+            message,
             wall_clock(run.now).alias("started_at"),
             wall_clock(run.now + timedelta(seconds=time.monotonic() - started)).alias("finished_at"),
         )
     )
 
 
-def unit_history_load(
+def load_tables(run: Run, data_dir: str, units: DataFrame, tables: Sequence[str], location: str | None) -> DataFrame:
+    """Stage some tables of some units, and log and return one outcome per unit and table."""
+    spark = run.spark
+    restored = None if location else restored_units(units, landed_files(spark, data_dir, "restore/units/"))
+
+    def connect(database_name: str) -> Database:
+        return open_database(spark, location.replace("{database}", database_name))
+
+    def extract(table: UnitTable) -> Extract:
+        if location:
+            return extract_databases(units, connect, table.name)
+        shared = open_database(spark, data_dir).read(table.shared)
+        return extract_shared_table(restored, shared.withColumn("id_cnes", F.col(table.unit)))
+
+    asked = (DATABASE_TABLES.get(name, UnitTable(name, name)) for name in dict.fromkeys(tables))
+    loads = (functools.partial(load_table, run, units, table, extract) for table in asked)
+    # Live databases are spared more than one table at a time.
+    outcomes = materialize(union_all(concurrently(spark, *loads, limit=1 if location else CONCURRENT_UNITS)))
+    run.log("unit_history", outcomes, problem=F.col("status") == "failed")
+    return outcomes.drop("error_message", "started_at", "finished_at")
+
+
+def unit_databases_load(
     spark: SparkSession,
     data_dir: str,
     run: Run | None = None,
     *,
-    tables: Sequence[str] = ("visit_records",),
+    tables: Sequence[str] = tuple(DATABASE_TABLES),
     record_system: str = "aurora",
     only_units: Sequence[str] = (),
     location: str | None = None,
 ) -> DataFrame:
-    """Load tables from every unit and log ``success``, ``empty`` or ``failed`` for each unit and table, with its rows.
+    """Load all tables of every unit, each into its own staging table, and log one outcome per unit and table.
 
     ``location`` is a JDBC URL or folder in which ``{database}`` stands for a unit's database. Without it, the tables in
-    ``data_dir`` hold every unit's rows. A table that fails stops no other. With several tables, the result names each
-    in ``source_table``, as the log always does.
+    ``data_dir`` hold every unit's rows. A unit or table that fails stops no other, and ``error_kind`` says why it did.
     """
-    run, tables = run or Run.trial(spark), list(dict.fromkeys(tables))
     units = units_with_history(among(read_raw(spark, data_dir, "health_units"), "id_cnes", only_units), record_system)
-    backups = None if location else landed_files(spark, data_dir, "restore/units/")
+    return load_tables(run or Run.trial(spark), data_dir, units, tables, location)
 
-    def connect(database_name: str) -> Database:
-        return open_database(spark, location.replace("{database}", database_name))
 
-    def extract_table(table: str) -> Extract:
-        if location:
-            return extract_databases(units, connect, table)
-        return extract_shared_table(units, open_database(spark, data_dir).read(table), backups)
+def unit_history_load(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    tables: Sequence[str] = ("visit_records",),
+    record_system: str = "aurora",
+    only_units: Sequence[str] = (),
+    location: str | None = None,
+) -> DataFrame:
+    """Load the visits of every unit and log ``success``, ``empty`` or ``failed`` for each, with its stored rows.
 
-    outcomes = materialize(union_all(load_table(run, units, table, extract_table) for table in tables))
-    run.log("unit_history", outcomes, problem=F.col("status") == "failed")
-    return outcomes.drop("error_message", "started_at", "finished_at", *(["source_table"] if len(tables) == 1 else []))
+    The options are those of ``unit_databases_load``. With several tables, the result also has ``source_table``.
+    """
+    outcomes = unit_databases_load(
+        spark, data_dir, run, tables=tables, record_system=record_system, only_units=only_units, location=location
+    )
+    return outcomes.drop("target_table", "error_kind", *(["source_table"] if len(tables) == 1 else []))

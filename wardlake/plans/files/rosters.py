@@ -27,11 +27,15 @@ def roster_names(raw: Sequence[str]) -> Names:
     return made_distinct(name and name.replace("__", "_") for name in column_names(raw))
 
 
+def roster_rows(files: DataFrame) -> DataFrame:
+    return csv_rows(files, SEMICOLON, rename=lambda header: renamed(header, roster_names))
+
+
 def distinct_roster_rows(files: DataFrame) -> DataFrame:
     """The first of each file's equal rows, as ``file_path``, ``row_no``, ``fields`` and ``unnamed_cells``."""
     fields = named_values(F.col("header"), F.col("cells"))
     return (
-        csv_rows(files, SEMICOLON, rename=lambda header: renamed(header, roster_names))
+        roster_rows(files)
         .groupBy("file_path", "header", "cells")
         .agg(F.min("row_no").alias("row_no"))
         .select("file_path", "row_no", fields.alias("fields"), unnamed_cells().alias("unnamed_cells"))

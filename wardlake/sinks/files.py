@@ -5,7 +5,10 @@ from __future__ import annotations
 import errno
 import hashlib
 import itertools
+import json
+import zipfile
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +25,14 @@ COPY_BYTES = 8 * 2**20
 STORED = pa.struct({"size_bytes": pa.int64(), "sha256": pa.string(), "write_error": pa.string()})
 
 
+class Lines(NamedTuple):
+    """Some consecutive lines of one file."""
+
+    names: list[str]
+    content: pa.Buffer
+    lines: int
+
+
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """Store each row's ``payload``, or stream the file at its ``location``, to its ``target_path`` under a root.
 
@@ -54,34 +65,59 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     return materialize(files.withColumn("stored", stored).select(*kept, "stored.*"))
 
 
+def _in_order(lines: DataFrame, *parts: str) -> DataFrame:
+    """Each file's lines in one task, sorted and ended, after the ``names`` of the file and of their part of it."""
+    names = F.to_json(F.array("target_path", *parts)).alias("names")
+    ordered = lines.repartition("target_path").sortWithinPartitions("target_path", *parts, "line_no")
+    return ordered.select(names, F.concat("line", F.lit("\n")).alias("line"))
+
+
+def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[Lines]]]:
+    """The lines of ``_in_order``, joined into runs that have the same names, for one file after another."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[Lines]:
+        names = pc.run_end_encode(batch["names"])
+        grouped = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["line"])
+        joined = (text.as_buffer() for text in pc.binary_join(grouped, pa.scalar("", batch["line"].type)))
+        return map(Lines, map(json.loads, names.values.to_pylist()), joined, grouped.value_lengths().to_pylist())
+
+    return itertools.groupby(itertools.chain.from_iterable(map(runs, batches)), key=lambda run: run.names[0])
+
+
 def write_lines(lines: DataFrame, root: str) -> None:
     """Write one UTF-8 text file per ``target_path``, holding each ``line`` in the order of ``line_no``.
 
     Spark sorts the lines, on disk if need be, and they are streamed to the file, so no file has to fit in memory.
     """
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-        for batch in batches:
-            paths = pc.run_end_encode(batch["target_path"])
-            grouped = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["line"])
-            joined = pc.binary_join(grouped, pa.scalar("", batch["line"].type))
-            yield from zip(paths.values.to_pylist(), (text.as_buffer() for text in joined))
-
     def store_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder(root)
-        for relative, pieces in itertools.groupby(runs(batches), key=lambda run: run[0]):
-            with folder.create(relative) as sink:
-                for _, piece in pieces:
-                    sink.write(piece)
+        for relative, runs in _runs_by_file(batches):
+            with Folder(root).create(relative) as sink:
+                sink.writelines(run.content for run in runs)
         yield from ()
 
-    (
-        lines.repartition("target_path")
-        .sortWithinPartitions("target_path", "line_no")
-        .select("target_path", F.concat("line", F.lit("\n")).alias("line"))
-        .mapInArrow(store_lines, "target_path string")
-        .write.save(format="noop", mode="append")
-    )
+    _in_order(lines).mapInArrow(store_lines, "target_path string").write.save(format="noop", mode="append")
+
+
+def write_zipped_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Like ``write_lines``, but each file is a ZIP archive with one text per ``member_name``. Count their ``lines``."""
+
+    def store_archive(relative: str, runs: Iterator[Lines]) -> Iterator[dict]:
+        with Folder(root).create(relative) as sink, zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, own in itertools.groupby(runs, key=lambda run: run.names[1]):
+                written = 0
+                with archive.open(name, "w", force_zip64=True) as member:
+                    for run in own:
+                        member.write(run.content)
+                        written += run.lines
+                yield {"target_path": relative, "member_name": name, "lines": written}
+
+    def store_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for relative, runs in _runs_by_file(batches):
+            yield pa.RecordBatch.from_pylist(list(store_archive(relative, runs)))
+
+    columns = "target_path string, member_name string, lines bigint"
+    return materialize(_in_order(lines, "member_name").mapInArrow(store_archives, columns))
 
 
 def write_daily_documents(
