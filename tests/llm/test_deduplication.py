@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.builders import frame, numbered, prose, with_clashes
 from tests.support import assert_same_rows
+from wardlake.llm import jaccard
 from wardlake.llm.components import connected_components
 from wardlake.llm.jaccard import drop_near_duplicates, similar_groups
 from wardlake.llm.prefixes import ShingleSets
@@ -107,6 +108,14 @@ def test_components_are_exact_although_connected_documents_are_not_compared(spar
     assert_same_rows(similar_groups(frame(spark, docs), 3, 0.9, block_shingles=block_shingles), expected)
 
 
+def test_copies_that_are_near_only_to_their_original_need_no_comparison_of_all_pairs(spark, monkeypatch):
+    words, open_tiles, placed = [f"word{number}" for number in range(100)], jaccard._open_tiles, []
+    monkeypatch.setattr(jaccard, "_open_tiles", lambda *given: placed.append(open_tiles(*given)) or placed[-1])
+    copies = [[*random.Random(seed).sample(words, 95), *(f"own{seed}.{at}" for at in range(5))] for seed in range(300)]
+    groups = similar_groups(frame(spark, numbered(map(" ".join, [*copies, words]))), 1, 0.9, block_shingles=2**13)
+    assert groups.where("component_id = 0").count() == 301 and placed[0].isEmpty()
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     def counting(start, end):
         return " ".join(map(str, range(start, end)))

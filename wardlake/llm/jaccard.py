@@ -97,17 +97,26 @@ def _members(candidates: DataFrame, threshold: Fraction) -> DataFrame:
         look_up(probes, leaders, "shingle", "inner")
         .where(best_overlap * threshold.denominator >= best_union * threshold.numerator)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("leader")).alias("leaders"), F.max("listed").alias("listed"))
-        .select("*", F.posexplode("leaders").alias("place", "leader"))
-        .select(
-            "doc_id",
-            "leader",
-            F.slice("leaders", 1, F.col("place")).alias("earlier"),
-            F.greatest("listed", F.lit(LEAST_WEIGHT)).alias("weight"),
+        .agg(
+            F.sort_array(F.collect_set("leader")).alias("leaders"),
+            F.greatest(F.max("listed"), F.lit(LEAST_WEIGHT)).alias("weight"),
+            F.min(F.col("n_shingles") - F.col("listed")).alias("unshared"),
         )
+        .select("*", F.posexplode("leaders").alias("place", "leader"))
+        .select("doc_id", "leader", "weight", "unshared", F.slice("leaders", 1, F.col("place")).alias("earlier"))
     )
 
 
+def _with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Add each group's number of ``blocks``, and as its ``hub`` the member with the fewest shingles of its own."""
+    groups = members.groupBy("leader").agg(
+        F.count("*").alias("size"),
+        F.ceil(F.sum("weight") / block_shingles).alias("blocks"),
+        F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("hub"),
+    )
+    return look_up(members, groups.where(F.col("size") > 1).drop("size"), "leader", "inner")
+
+
 def _block(blocks: Column, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("doc_id", "leader", F.lit(deal)), blocks)
 
@@ -140,9 +149,13 @@ def _all_tiles(members: DataFrame) -> DataFrame:
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
-    """Place members in their own block only. A group of several blocks is dealt twice, so that its blocks interlock."""
+    """Place members in their own block only. A group of several blocks is dealt twice, so that its blocks interlock.
+
+    Copies may be nearer to their original than to each other, so the group's ``hub`` goes to every block of a deal.
+    """
     blocks = F.col("blocks")
-    deals = F.when(blocks > 1, F.array(_block(blocks), blocks + _block(blocks, deal=1))).otherwise(F.array(F.lit(0)))
+    twice = F.array(_block(blocks), blocks + _block(blocks, deal=1))
+    deals = F.when((blocks > 1) & (F.col("doc_id") != F.col("hub")), twice).otherwise(F.sequence(F.lit(0), blocks - 1))
     # Large groups do not leave pairs to earlier ones here, because those too compare only some of their pairs.
     earlier = F.when(blocks > 1, F.array()).otherwise(F.col("earlier"))
     return members.withColumn("block", F.explode(deals)).withColumns({"partners": F.array("block"), "earlier": earlier})
@@ -209,10 +222,7 @@ def similar_groups(
     sets = stored(_ordered_sets(rows, keys, shingle_words, exact, shard_bytes))
 
     candidates = sets.where((F.col("probes") > 0) & F.col("doc_id").isNotNull()).drop("digest")
-    members = _members(candidates, exact)
-    groups = members.groupBy("leader").agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
-    blocks = groups.where(F.col("size") > 1).select("leader", F.ceil(F.col("total") / block_shingles).alias("blocks"))
-    members = stored(look_up(members, blocks, "leader", "inner"))
+    members = stored(_with_blocks(_members(candidates, exact), block_shingles))
 
     texts = sets.select("digest", F.col("doc_id").alias("node"), "copies", "n_shingles")
     if count_links:
