@@ -6,7 +6,7 @@ import pytest
 import tokenizers
 
 import corpus_pipeline
-from tests.llm.brute_force import VOCABULARY
+from tests.llm.brute_force import VOCABULARY, digest
 from tests.llm.builders import frame, numbered, prose, with_clashes, write_corpus
 from tests.support import assert_same_rows, rows_of
 from wardlake.llm.tables import read_table
@@ -39,6 +39,7 @@ def test_every_stages_decisions_take_effect(spark, corpus):
     assert words["mix"] == pytest.approx(1.5 * words["secrets"], rel=0.02)
     library = tokenizers.Tokenizer.from_file(VOCABULARY)
     assert [row["token_ids"] for row in after["tokens"]] == [library.encode(row["text"]).ids for row in after["mix"]]
+    assert all(row["decoded_sha256"] == digest(library.decode(row["token_ids"])) for row in after["tokens"])
     assert_same_rows(corpus_pipeline.run(spark, corpus), after["tokens"])
 
 

@@ -13,6 +13,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator, Sequence
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardlake import storage
 from wardlake.llm.arrays import bounds_of
-from wardlake.llm.batches import as_lists, joined_bytes, text_or_empty, with_results
+from wardlake.llm.batches import as_lists, joined_bytes, text_or_empty, utf8_values, with_results
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Scanning for the minimum is quadratic in a word's length. Past this many bytes a heap makes the same merges sooner.
@@ -226,14 +227,24 @@ class Tokenizer:
         return spelt.encode("latin-1", "replace").decode(errors="replace")
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def decoded_digests(tokenizer: Tokenizer, ids: pa.ListArray) -> list[str]:
+    """The SHA-256 of what each list of ids decodes to."""
+    return [sha256(decoded).hexdigest() for decoded in utf8_values(tokenizer.decode(ids))]
+
+
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, with_digest: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``; it is empty for a null or blank text.
 
-    Every row is kept, repeats too, with its other columns; one named ``token_ids`` is replaced.
+    ``with_digest`` decodes the ids again in the same task and adds ``decoded_sha256``, by which a consumer can check
+    its own vocabulary. Every row is kept, repeats too, with its other columns; any of those names is replaced.
     """
-    return with_results(
-        docs, text_or_empty(), lambda texts: [tokenizer.encode(texts)], "token_ids array<int>", ENCODE_BYTES
-    )
+
+    def encode(texts: pa.Array) -> list:
+        ids = tokenizer.encode(texts)
+        return [ids, decoded_digests(tokenizer, ids)] if with_digest else [ids]
+
+    columns = "token_ids array<int>, decoded_sha256 string" if with_digest else "token_ids array<int>"
+    return with_results(docs, text_or_empty(), encode, columns, ENCODE_BYTES)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, readable: bool = False) -> DataFrame:

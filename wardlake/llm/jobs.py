@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import text_or_empty, utf8_values, with_results
-from wardlake.llm.bpe import ENCODE_BYTES, Tokenizer
+from wardlake.llm.batches import text_or_empty, with_results
+from wardlake.llm.bpe import ENCODE_BYTES, Tokenizer, decoded_digests
 from wardlake.llm.extraction import composed_pages, extract_main_text, self_labelled_pages, train_extractor
 from wardlake.llm.jaccard import similar_groups
 from wardlake.llm.learning import is_held_out
@@ -101,7 +101,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None
         return [
             ids.value_lengths().to_numpy(),
             [sha256(packed[start:end]).hexdigest() for start, end in pairwise(ids.offsets.to_numpy())],
-            [sha256(decoded).hexdigest() for decoded in utf8_values(tokenizer.decode(ids))],
+            decoded_digests(tokenizer, ids),
         ]
 
     docs = on_all_cores(read_table(spark, data_dir, "documents")).select("doc_id", "text")
