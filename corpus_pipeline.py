@@ -13,8 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import other_columns
-from wardlake.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from wardlake.llm.bpe import Tokenizer, encode_texts
 from wardlake.llm.jaccard import drop_near_duplicates
 from wardlake.llm.jobs import QUALITY_THRESHOLD, training_labels
 from wardlake.llm.mixing import plan_mix, take_copies
@@ -57,18 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, of which a null or blank one has none, and their number.
-
-    ``decoded_sha256`` is the digest of what the ids decode to, by which a consumer can check its own vocabulary.
-    """
-    tokenizer, added = Tokenizer.load(), ("token_ids", "n_tokens", "decoded_sha256")
-    packed = on_all_cores(docs).select("text", F.struct(*other_columns(docs, ("text", *added))).alias("row"))
-    return decode_tokens(encode_texts(packed, tokenizer).drop("text"), tokenizer).select(
-        "row.*",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Replace each text by its ``token_ids``, their number and a digest of their decoding. A null text has none."""
+    encoded = encode_texts(on_all_cores(docs), Tokenizer.load(), with_digest=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
 
 STAGES = [
