@@ -17,7 +17,7 @@ from wardlake.functions.names import quoted
 from wardlake.llm.arrays import bounds_of, run_starts
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 # Working arrays are many times the size of their text, and are fastest while they fit in the processor's cache.
 SLICE_BYTES = 2**19
 # What a row costs beside its text, so that a slice of empty texts is bounded too.

@@ -29,7 +29,7 @@ from wardlake.llm.batches import as_lists, joined_bytes, text_or_empty, utf8_val
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Scanning for the minimum is quadratic in a word's length. Past this many bytes a heap makes the same merges sooner.
 SHORT_WORD_BYTES = 128
-ENCODE_BYTES = 4 * 2**20
+ENCODE_BYTES = 2**20
 NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
