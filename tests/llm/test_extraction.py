@@ -34,6 +34,25 @@ LAYOUTS = [
     f"<div class='x1'><p>{ASIDE}</p></div><article>{BODY.format('')}</article><div class='x2'><p>{ASIDE}</p></div>",
     f"<main><article>{BODY.format('')}</article><section><h2>Replies</h2>{f'<p>{ASIDE}</p>' * 9}</section></main>",
 ]
+# Furniture as it may stand in the middle of an article.
+INTERRUPTIONS = [
+    f"<p id=k hidden>{ASIDE}</p>",
+    f"<div class=adcontainer><p>{ASIDE}</p></div>",
+    f"<div class=publicidade><p>{ASIDE}</p></div>",
+    f"<div data-ad-slot=7><p>{ASIDE}</p></div>",
+    f"<promo-box>{ASIDE}</promo-box>",
+    f"<noembed>{ASIDE}</noembed>",
+    f"<div class=usercomments><p>{ASIDE}</p><p>{ASIDE}</p></div>",
+    f"<section aria-label='Comments'><p>{ASIDE}</p></section>",
+    f"<section><h3>2 Comments</h3><p>{ASIDE}</p><p>{ASIDE}</p></section>",
+]
+# Elements around an article whose tags or names suggest furniture.
+WRAPPERS = [
+    "<div class='layout has-sidebar'><article>{}</article></div>",
+    "<article class='post tag-social category-legal comments-open'>{}</article>",
+    "<form><div id=content>{}</div></form>",
+    "<div class=sidebar-layout><main>{}</main></div>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +67,8 @@ def model(spark):
         ("<title>t</title><script>'</p>'</script>a<!-- <p> -->b<style>p{}</style><svg/>c<svg>d</svg>", ["abc"]),
         ('<div title="a>b">1 < 2<p>x</p>y</div></span></p>z<!-- never closed', ["1 < 2", "x", "y", "z"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul><p> </p><hr>e<img alt='f", ["a", "b", "c", "d", "e"]),
+        ("<p>a <i hidden>x</i>b<span class=ad>c</span><p>d <x-icon>e</x-icon>", ["a b", "c", "d e"]),
+        ("<pre>a <span class=ad>b</span></pre><p><i title='not hidden'>c</i>", ["a b", "c"]),
     ],
 )
 def test_leaf_blocks(html, blocks):
@@ -79,6 +100,31 @@ def test_hand_written_layouts_give_the_same_article(model):
     assert main_texts(pa.array(LAYOUTS), model) == [ARTICLE] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize("furniture", INTERRUPTIONS)
+def test_furniture_within_an_article_is_left_out(model, furniture):
+    assert main_texts(pa.array([f"<article>{BODY.format(furniture)}</article>"]), model) == [ARTICLE]
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_a_misleading_wrapper_does_not_cost_an_untitled_article(model, wrapper):
+    page = f"<nav>{MENU}</nav>{wrapper.format(BODY.format('').replace('h1', 'h2'))}<footer>{ASIDE}</footer>"
+    assert main_texts(pa.array([page]), model) == [ARTICLE]
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<header><h2>Start</h2></header>",
+        "<h2 id=related-work>Start</h2>",
+        "<pre><code><span class=comment>Start</span></code></pre>",
+        "<p class=commentary>Start</p>",
+    ],
+)
+def test_parts_of_an_article_that_only_sound_like_furniture_stay(model, opening):
+    page = f"<header><h1>Daily</h1></header><article>{opening}<p>{FIRST}<p>{SECOND}</article>"
+    assert main_texts(pa.array([page]), model) == [f"Start\n{FIRST}\n{SECOND}"]
+
+
 def test_held_out_pages_are_extracted_exactly(model):
     pages, expected = zip(*map(composed_page, range(5000, 5500)))
     assert np.mean(np.array(main_texts(pa.array(pages), model)) == np.array(expected)) >= 0.9

@@ -5,55 +5,20 @@ from __future__ import annotations
 import re
 from bisect import bisect
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import compress
+from itertools import compress, pairwise
 from operator import or_
 
 import numpy as np
 
 from wardlake.llm.dom import Element, Page
+from wardlake.llm.marks import FURNITURE, LANDMARKS, MARKS
 
-# Tags that are one feature together.
-TAG_GROUPS = {
-    "article": "article",
-    "main": "main",
-    "nav": "nav menu",
-    "header": "header",
-    "footer": "footer address",
-    "aside": "aside dialog",
-    "form": "form fieldset label search",
-    "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
-    "paragraph": "p",
-    "item": "li dd dt",
-    "cell": "td th caption",
-    "quote": "blockquote pre figure",
-}
-# Words by which authors commonly name the parts of a page, in a class, id or role.
-NAME_GROUPS = {
-    "named_content": "article body content entry main post prose story text",
-    "named_menu": "breadcrumb menu nav navbar navigation pager pagination skip toc toolbar topbar",
-    "named_header": "banner brand header logo masthead",
-    "named_footer": "colophon contentinfo copyright foot footer legal",
-    "named_side": "aside complementary popular rail recommended related side sidebar trending widget",
-    "named_advert": "ad adbox adsbygoogle adslot adv advert advertisement advertising promo sponsor sponsored",
-    "named_notice": "alert consent cookie dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    "named_form": "login newsletter search share sharing signup social subscribe",
-    "named_comment": "comment commentlist discussion feedback replies reply respond response",
-}
-MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_GROUPS, *NAME_GROUPS, "hidden", "inner_article"])}
-TAG_MARKS = {tag: MARKS[group] for group, tags in TAG_GROUPS.items() for tag in tags.split()}
-NAME_MARKS = {word: MARKS[group] for group, words in NAME_GROUPS.items() for word in words.split()}
-CONTENT_MARKS = ("article", "main", "title", "heading", "paragraph", "item", "cell", "quote", "named_content")
-LANDMARKS = MARKS["article"] | MARKS["main"]
-FURNITURE = sum(mark for name, mark in MARKS.items() if name not in CONTENT_MARKS)
 # Elements that gather paragraphs, as opposed to being one.
 CONTAINER_TAGS = frozenset("article aside body center div footer form header main nav td".split())
-
-NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDING = re.compile(r"""(?:^|["'])\s+hidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+# Headings that open the readers' part of a page.
+COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)")
 
 # Every measure is cut at these values, and each of the resulting ranges is a feature.
 MEASURE_CUTS = {
@@ -72,15 +37,6 @@ FEATURES = len(MARKS) + sum(len(cuts) + 1 for cuts in MEASURE_CUTS.values())
 EDGE_KINDS = 2
 
 
-def _own_marks(tag: str, attributes: str) -> int:
-    marks = TAG_MARKS.get(tag, 0)
-    if attributes and tag not in ("html", "body"):
-        for word in NAME_WORD.findall(" ".join(NAMING.findall(attributes))):
-            marks |= NAME_MARKS.get(word.lower()) or NAME_MARKS.get(word.lower().removesuffix("s"), 0)
-        marks |= MARKS["hidden"] * bool(HIDING.search(attributes))
-    return marks
-
-
 class Outline:
     """How a page's text is spread over its elements. Lists are indexed by an element's number."""
 
@@ -89,27 +45,48 @@ class Outline:
         self.prose = [0.0] * len(elements)
         for block in page.blocks:
             self.prose[block.element.number] += len(block.text) * (1 - block.link_share)
-        self.last, self.has_title = list(range(len(elements))), [element.tag == "h1" for element in elements]
+        self.last, self.below = list(range(len(elements))), [element.marks for element in elements]
         for element in reversed(elements[1:]):
             child, parent = element.number, element.parent.number
             self.prose[parent] += self.prose[child]
             self.last[parent] = max(self.last[parent], self.last[child])
-            self.has_title[parent] |= self.has_title[child]
+            self.below[parent] |= self.below[child]
 
+        self._comment_sections = set(self._headed_as_comments())
         self.marks, self.containers = [0], [0]
         for element in elements[1:]:
             parent = element.parent
             self.marks.append(self._marks_of(element, self.marks[parent.number]))
             self.containers.append(parent.number if parent.tag in CONTAINER_TAGS else self.containers[parent.number])
 
+    def _headed_as_comments(self) -> Iterator[int]:
+        """The elements that follow other text and begin with a heading such as "3 comments"."""
+        for before, block in pairwise(self.page.blocks):
+            heading = self.page.elements[block.element.box]
+            if heading.marks & MARKS["heading"] and COMMENTS_HEADING.fullmatch(block.text):
+                if not self._holds(heading.parent.number, before.element.number):
+                    yield heading.parent.number
+
+    def _wraps_article(self, element: Element, inherited: int) -> bool:
+        """Whether an element holds the article or its title, which makes it no furniture whatever its name."""
+        below, has_most = self.below[element.number], 2 * self.prose[element.number] > self.prose[0]
+        in_article = inherited & LANDMARKS or inherited & element.marks & MARKS["named_content"]
+        return bool(
+            (below & MARKS["title"] and (in_article or has_most))
+            or (below & MARKS["main"] and has_most)
+            or (element.tag == "form" and has_most and below & (LANDMARKS | MARKS["named_content"]))
+        )
+
     def _marks_of(self, element: Element, inherited: int) -> int:
-        own = _own_marks(element.tag, element.attributes)
-        in_article = inherited & LANDMARKS
+        own = element.marks
+        if element.number in self._comment_sections:
+            own |= MARKS["named_comment"]
         if own & inherited & MARKS["article"]:
             own |= MARKS["inner_article"]
-        # What holds the title together with most of the text, or within an article, is no furniture whatever its name.
-        if self.has_title[element.number] and (in_article or 2 * self.prose[element.number] > self.prose[0]):
+        if own & FURNITURE and self._wraps_article(element, inherited):
             own &= ~FURNITURE
+        elif element.parent.tag == "article" and self.below[element.number] & MARKS["heading"]:
+            own &= ~(MARKS["header"] | MARKS["named_header"])
         return own | inherited
 
     def _holds(self, outer: int, inner: int) -> bool:

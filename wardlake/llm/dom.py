@@ -7,6 +7,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+from wardlake.llm.marks import MARKS, TAG_MARKS, own_marks
+
 # HTML's elements by how they affect text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -27,23 +29,34 @@ ENDED_BY = {
 # Comments and elements with raw content; then a tag, as slash, name and attributes; then declarations.
 MARKUP = re.compile(
     r"""<(?:!(?=--).*?(?:-->|\Z)
-        |(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+        |(script|style|title|textarea|noscript|noframes|noembed|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
         |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
         |[!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
 
+def _stands_apart(tag: str, marks: int) -> bool:
+    """Whether an element is block-level. Advert slots and custom elements with a telling name are styled so."""
+    if tag in ("span", "ins"):
+        return bool(marks & MARKS["named_advert"])
+    return tag in BLOCK_TAGS or ("-" in tag and marks not in (0, MARKS["hidden"]))
+
+
 class Element:
-    """``box`` is the nearest block-level element at or above this one. Elements are numbered in page order."""
+    """``box`` is the nearest block-level element at or above this one. Elements are numbered in page order.
 
-    __slots__ = ("attributes", "box", "in_link", "is_open", "number", "parent", "shown", "tag")
+    A hidden block is left for the extractor to judge, as scripts often reveal it. A hidden piece of a line is no text.
+    """
 
-    def __init__(self, number: int, tag: str, attributes: str, parent: Element | None):
-        self.number, self.tag, self.attributes, self.parent, self.is_open = number, tag, attributes, parent, True
-        self.box = number if parent is None or tag in BLOCK_TAGS else parent.box
-        self.in_link = parent is not None and (parent.in_link or (tag == "a" and "href" in attributes.lower()))
-        self.shown = parent is None or (parent.shown and tag not in UNSHOWN_TAGS)
+    __slots__ = ("box", "in_link", "is_open", "marks", "number", "parent", "shown", "tag")
+
+    def __init__(self, number: int, tag: str, marks: int, is_link: bool, parent: Element | None):
+        self.number, self.tag, self.marks, self.parent, self.is_open = number, tag, marks, parent, True
+        self.box = number if parent is None or _stands_apart(tag, marks) else parent.box
+        self.in_link = is_link or (parent is not None and parent.in_link)
+        unshown = tag in UNSHOWN_TAGS or (marks & MARKS["hidden"] and self.box != number)
+        self.shown = parent is None or (parent.shown and not unshown)
 
 
 class Block(NamedTuple):
@@ -58,7 +71,7 @@ class Page:
     """The elements and blocks of a page. Damaged markup is mended much as browsers do, and is never an error."""
 
     def __init__(self, html: str):
-        self.elements, self.blocks = [Element(0, "", "", None)], []
+        self.elements, self.blocks = [Element(0, "", 0, False, None)], []
         self._current = self._holder = self.elements[0]
         self._open, self._pieces, self._linked = Counter(), [], 0
         parts = MARKUP.split(html)
@@ -82,9 +95,18 @@ class Page:
         elif tag == "a":
             self._end(tag)
         if tag not in EMPTY_TAGS and not (tag in UNSHOWN_TAGS and attributes.endswith("/")):
-            self._current = Element(len(self.elements), tag, attributes, self._current)
-            self.elements.append(self._current)
-            self._open[tag] += 1
+            self._enter(tag, attributes)
+
+    def _enter(self, tag: str, attributes: str) -> None:
+        # Within program text, a class such as "comment" only chooses a colour.
+        in_code = tag not in BLOCK_TAGS and (self._open["pre"] or self._open["code"])
+        marks = TAG_MARKS.get(tag, 0) if in_code else own_marks(tag, attributes)
+        element = Element(len(self.elements), tag, marks, tag == "a" and "href" in attributes.lower(), self._current)
+        if element.box == element.number:
+            self._finish_block()
+        self.elements.append(element)
+        self._current = element
+        self._open[tag] += 1
 
     def _end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -93,6 +115,8 @@ class Page:
             self._add_text(" ")
         remaining = self._open[tag] - 1
         while self._open[tag] > remaining >= 0:
+            if self._current.box == self._current.number:
+                self._finish_block()
             self._open[self._current.tag] -= 1
             self._current.is_open, self._current = False, self._current.parent
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import bounds_of
 from wardlake.llm.batches import text_or_empty, utf8_values, with_results
-from wardlake.llm.block_features import EDGE_KINDS, FURNITURE, MARKS, Outline, feature_matrix
+from wardlake.llm.block_features import EDGE_KINDS, Outline, feature_matrix
 from wardlake.llm.crf import ChainModel, Chains, fit_chains
 from wardlake.llm.dom import Page
 from wardlake.llm.layouts import composed_page
+from wardlake.llm.marks import FURNITURE, MARKS
 from wardlake.operators.rows import literal_rows
 from wardlake.session import materialize
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable
 
-from wardlake.llm.block_features import NAME_GROUPS
+from wardlake.llm.marks import NAME_GROUPS
 
 FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
 
@@ -39,7 +39,8 @@ class _Composer:
             return f"<{tag}>{inner}</{tag}>"
         if self.style == "bare":
             return f"<div>{inner}</div>"
-        return f'<div class="{self.random.choice(NAME_GROUPS[names].split())}">{inner}</div>'
+        tag, name = self.random.choice(["div", "div", "section"]), self.random.choice(NAME_GROUPS[names].split())
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def blurb(self, most: int = 40) -> str:
         return self.random.choice(["{}", "<p>{}</p>", '<p>{} <a href="/">More</a></p>']).format(self.prose(most))
@@ -79,7 +80,7 @@ class _Composer:
         entry = self.random.choice(["<div><b>{}</b><p>{}</p></div>", "<li>{}: {}</li>", "<p>{}. {}</p>"])
         if self.style == "tags" and self.random.random() < 0.4:
             entry = "<article><h4>{}</h4><p>{}</p></article>"
-        entries = self.some(lambda: entry.format(self.words(1, 2), self.prose()), 1, 8)
+        entries = self.some(lambda: entry.format(self.words(1, 2), self.prose()), 1, self.random.choice([1, 8, 8]))
         return self.box("div", "named_comment", self.heading() + entries + self.maybe(0.3, self.form))
 
     def interruption(self) -> str:
@@ -87,7 +88,8 @@ class _Composer:
         if self.style == "bare":
             return self.box("div", "named_side", self.links(9))
         hidden = f"<p hidden>{self.prose()}</p>"
-        return self.random.choice([self.notice, self.notice, self.sidebar, self.form, self.menu, lambda: hidden])()
+        parts = [self.notice, self.notice, self.sidebar, self.form, self.menu, self.comments, lambda: hidden]
+        return self.random.choice(parts)()
 
     def kept(self, tag: str, text: str) -> str:
         self.main.append(text)
@@ -106,9 +108,12 @@ class _Composer:
         ]
         return self.random.choices(kinds, [22, 3, 1, 1, 1, 1, 3])[0]()
 
+    def title(self) -> str:
+        return self.kept(self.random.choice(["h1", "h1", "h1", "h2"]), self.prose(10))
+
     def article(self) -> str:
         paragraph_tag = self.random.choice(["p", "p", "p", "div"])
-        title = self.maybe(0.85, lambda: self.kept("h1", self.prose(10)))
+        title = self.random.choice(["{}", "{}", "<div>{}</div>"]).format(self.maybe(0.85, self.title))
         text = self.kept(paragraph_tag, self.prose()) + self.some(lambda: self.passage(paragraph_tag), 0, 12)
         text = self.random.choice(["{}", "{}", "<div>{}</div>"]).format(text)
         ending = "" if self.style == "bare" else self.maybe(0.15, self.footer) + self.maybe(0.15, self.comments)
@@ -125,7 +130,7 @@ class _Composer:
         """Text that lies straight in the body, with little or nothing around it."""
         self.style = "tags"
         tag = self.random.choice(["p", "p", "div"])
-        text = self.maybe(0.4, lambda: self.kept("h1", self.prose(10))) + self.kept(tag, self.prose())
+        text = self.maybe(0.4, self.title) + self.kept(tag, self.prose())
         text += self.maybe(0.6, lambda: self.some(lambda: self.passage(tag), 1, 4))
         return f"<body>{self.maybe(0.3, self.menu)}{text}{self.maybe(0.3, self.footer)}</body>"
 
