@@ -81,3 +81,9 @@ def test_overlapping_matches_share_one_mask(spark):
     texts = [None, "plain", f"é secret: {'ab' * 20} and {'0' * 32}."]
     masked = mask_secrets(frame(spark, numbered(texts)), mask="#")
     assert [row.text for row in masked.collect()] == [None, "plain", "é # and #."]
+
+
+def test_masking_keeps_every_other_column(spark):
+    docs = with_clashes(frame(spark, numbered(["token=madeupvalue"])), "masked", "_masked")
+    (row,) = rows_of(mask_secrets(docs, mask="#").drop("secrets"))
+    assert row == rows_of(docs)[0] | {"text": "#"}

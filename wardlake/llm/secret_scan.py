@@ -143,5 +143,7 @@ def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: s
         found = scanner.scan(texts)
         return [found, [_masked(text.as_py(), spans, mask) if spans else None for text, spans in zip(texts, found)]]
 
-    scanned = with_results(docs, _valid_text(), scan_and_mask, f"secrets {SPANS}, _masked string", SCAN_BYTES)
-    return scanned.withColumn("text", F.coalesce("_masked", "text")).drop("_masked")
+    # A name longer than any that the table has, so that none of its columns is replaced.
+    masked = "_" * max(map(len, docs.columns)) + "masked"
+    scanned = with_results(docs, _valid_text(), scan_and_mask, f"secrets {SPANS}, {masked} string", SCAN_BYTES)
+    return scanned.withColumn("text", F.coalesce(masked, "text")).drop(masked)
