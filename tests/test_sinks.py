@@ -133,9 +133,8 @@ def test_a_merge_rewrites_only_its_own_shards_and_only_once(spark, totals):
         totals.merge(spark.createDataFrame([(2, 5)], totals.schema), summed, batch_no=1)
     assert dict(totals.read().collect()) == {1: 1, 2: 6}
     assert len(before & set(totals.read().inputFiles())) == 1
-    assert totals.superseded() == []
     totals.merge(spark.createDataFrame([(1, 5)], totals.schema), summed)
-    assert len(totals.superseded()) == 1
+    assert not before & set(totals.read().inputFiles())
 
 
 def test_a_stopped_merge_leaves_the_last_state_readable(spark, totals):

@@ -31,7 +31,7 @@ from wardlake.plans.gazette import (
     index,
     ledger,
 )
-from wardlake.plans.monitoring import build_logs, builds, costs, freshness, runs, usage, usage_forecast
+from wardlake.plans.monitoring import build_logs, builds, costs, expiry, freshness, runs, usage, usage_forecast
 from wardlake.plans.warehouse import build, data_tests, source_freshness
 from wardlake.streaming import lab_results, run_states, usage_windows, visit_landing
 
@@ -146,6 +146,7 @@ JOBS = {
         builds.build_verdicts,
         build_logs.build_log_records,
         build_logs.build_log_digest,
+        expiry.lake_expiry_plan,
         # Curated models
         build.warehouse_models_build,
         data_tests.warehouse_tests_run,

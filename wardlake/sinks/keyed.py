@@ -16,6 +16,9 @@ from wardlake.storage import Folder
 
 # Up to this many shards, each task writes its own part of each. Beyond it, that would leave too many small files.
 FEW_SHARDS = 16
+# The paths of a keyed table's commits and shards. The group in each is the table's own path.
+COMMIT_FILE = r"^(.+)/commits/\d{12}\.json\z"
+SHARD_FOLDER = r"(.+)/data/\d{12}-[0-9a-f]{32}/shard=\d+"
 
 
 @dataclass(frozen=True)
@@ -78,8 +81,3 @@ class KeyedTable:
         sharded.write.partitionBy("shard").parquet(f"{self.path}/data/{target}")
         folders |= {str(shard): target for shard in shards}
         Folder(self.path).write(f"commits/{number:012d}.json", json.dumps(folders).encode())
-
-    def superseded(self) -> list[str]:
-        """The data folders that the current state no longer uses, for a retention rule to expire."""
-        in_use = set(self._last_commit()[1].values())
-        return [f"{self.path}/data/{name}" for name in Folder(self.path).names("data") if name not in in_use]
