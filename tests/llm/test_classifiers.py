@@ -13,7 +13,7 @@ from wardlake.llm import jobs
 from wardlake.llm.boosting import fit_forest
 from wardlake.llm.learning import labelled_sample, minimize
 from wardlake.llm.quality import score_quality, text_statistics, train_quality_model
-from wardlake.llm.toxicity import score_toxicity, train_toxicity_model
+from wardlake.llm.toxicity import distinct_sample, ngram_slots, score_toxicity, train_toxicity_model
 
 
 def junk(seed):
@@ -84,6 +84,35 @@ def test_an_insult_at_the_end_of_a_long_text_counts(spark):
     assert clean < 0.5 < toxic
 
 
+@pytest.mark.parametrize("ending", ["", " copy {}"], ids=["exact", "near"])
+def test_a_text_in_a_third_of_the_labelled_rows_hides_no_insults(spark, ending):
+    docs, labels = labelled(prose, rude)
+    text = prose(5000, 4000)
+    copies = numbered((text + ending.format(number) for number in range(120)), first=len(docs))
+    labels += [{"doc_id": copy["doc_id"], "toxic": 1} for copy in copies]
+    model = train_toxicity_model(frame(spark, docs + copies), frame(spark, labels, "labels"))
+    clean, toxic = (model.probabilities(pa.array(map(kind, range(900, 940)))) for kind in (prose, rude))
+    assert (np.sum(toxic > 0.5), np.sum(clean > 0.5)) == (40, 0)
+
+
+def test_a_matrix_of_millions_of_cells_keeps_every_telling_ngram(spark):
+    tirade = prose(5000, 2500).translate(str.maketrans("aeiou", "qwxyz"))
+    docs, labels = labelled(lambda seed: prose(seed, 600), lambda seed: f"{tirade} {prose(seed, 600)}", count=600)
+    model = train_toxicity_model(frame(spark, docs), frame(spark, labels, "labels"))
+    telling = ngram_slots(pa.array([tirade]))[1]
+    telling = np.setdiff1d(telling, ngram_slots(pa.array([doc["text"] for doc in docs if doc["doc_id"] % 4]))[1])
+    assert len(telling) * 150 > 3_000_000 and np.isin(telling, model.slots).all()
+    clean, toxic = model.probabilities(pa.array([prose(900, 600), tirade]))
+    assert clean < 0.5 < toxic
+
+
+def test_exact_copies_take_one_place_in_a_sample_with_their_commonest_label(spark):
+    texts, votes = [*"aaaaaaaabccdd"], [1, *[0] * 7, 1, 0, 1, 0, 1]
+    docs = spark.createDataFrame([(f"k{key}", text) for key, text in enumerate(texts)], "doc_id string, text string")
+    labels = spark.createDataFrame([(f"k{key}", vote) for key, vote in [*enumerate(votes), (11, 1)]], ["doc_id", "bad"])
+    assert sorted(distinct_sample(docs, labels, "bad", 5).collect()) == list(zip("abccd", [0, 1, 0, 1, 1]))
+
+
 @pytest.mark.parametrize(("train", "score", "zero", "one"), MODELS)
 def test_one_class_gives_every_text_its_smoothed_share(spark, train, score, zero, one):
     docs, labels = labelled(zero, one, count=4)

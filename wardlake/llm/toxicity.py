@@ -12,12 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import bounds_of, distinct
 from wardlake.llm.batches import as_lists, limit_batches, slices, text_or_empty, utf8_values, with_results
+from wardlake.llm.jaccard import similar_groups
 from wardlake.llm.learning import labelled_sample, minimize, prior_log_odds, sigmoid
-from wardlake.session import stored
+from wardlake.session import materialize, stored
 
 NGRAM_SIZES = (4, 6, 8)
 SLOT_BITS = 22
@@ -27,6 +29,10 @@ RANGE_SLOTS = 2**16
 COUNT_BYTES = 2**18
 WINDOW = 2**20
 HASH_FACTOR = np.uint32(0x9E3779B1)
+# Fewer cells of the feature matrix than this are not worth a task of their own.
+TASK_ENTRIES = 2**21
+# Multiples of this add up exactly, so a model does not depend on how its rows are dealt out to tasks.
+GRAIN = 2.0**-30
 
 
 def _window_keys(characters: np.ndarray, owners: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
@@ -78,6 +84,33 @@ class NgramModel:
         return sigmoid(self.bias + np.bincount(owners, (self.ratios * self.weights)[features], len(texts)))
 
 
+def distinct_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
+    """The ``text`` and ``label`` of a ``labelled_sample`` in which copies count once.
+
+    Exact copies enter the draw as one document, with the label that most of them have, or with both if it is a tie. Of
+    the near copies that are drawn, one stays for each label, because the words that differ may be the abusive ones.
+    """
+    votes = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    digests = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("digest"))
+    copies = (
+        votes.unionByName(digests, allowMissingColumns=True)
+        .dropna(subset="doc_id")
+        .groupBy("doc_id")
+        .agg(F.avg("label").alias("label"), F.min("digest").alias("digest"), F.count("digest").alias("rows"))
+        .where(F.col("label").isin(0, 1) & (F.col("rows") == 1))
+        .groupBy("digest", "label")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    most = F.max("copies").over(Window.partitionBy("digest"))
+    firsts = copies.withColumn("most", most).where(F.col("copies") == F.col("most")).select("doc_id", "label")
+    drawn = labelled_sample(docs, materialize(firsts), "label", max_examples)
+    # Grouping needs integer ids, which the corpus may not have.
+    sample = stored(drawn.withColumn("doc_id", F.xxhash64("doc_id")))
+    groups = similar_groups(sample).join(F.broadcast(sample.select("doc_id", "label")), "doc_id")
+    kept = groups.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    return sample.join(F.broadcast(materialize(kept)), "doc_id").select("text", "label")
+
+
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's ``counts[label, slot]`` of documents, packed by range of slots, and the ``totals`` of each label."""
     counts = np.zeros((2, SLOTS), np.int32)
@@ -91,8 +124,8 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"first": [first], "counts": [packed], "totals": [totals]})
 
 
-def _telling_slots(sample: DataFrame, min_evidence: float, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots whose counts differ most clearly between the labels, by the G statistic, and their log-count ratios."""
+def _telling_slots(sample: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All slots that the G statistic shows to differ between the labels, their log-count ratios and document counts."""
 
     def weigh(parts: pa.Table) -> pa.Table:
         counts = sum(np.frombuffer(part.as_buffer(), np.int32).reshape(2, -1) for part in parts["counts"])
@@ -102,19 +135,37 @@ def _telling_slots(sample: DataFrame, min_evidence: float, max_entries: int) ->
         # Smoothing in proportion to each label's size gives a ratio of 0 to an n-gram that was never seen.
         clean, toxic = np.log(seen / shares + 2)
         columns = {"slot": parts["first"][0].as_py() + slots, "docs": seen.sum(axis=0), "ratio": toxic - clean}
-        return pa.table(columns | {"evidence": evidence}).filter(evidence >= min_evidence)
+        return pa.table(columns).filter(evidence >= min_evidence)
 
     limit_batches(sample.sparkSession)
-    clearest = (
+    telling = (
         sample.select(text_or_empty().alias("text"), "label")
         .mapInArrow(_count_documents, "first bigint, counts binary, totals array<bigint>")
         .groupBy("first")
-        .applyInArrow(weigh, "slot bigint, docs bigint, ratio double, evidence double")
+        .applyInArrow(weigh, "slot bigint, docs bigint, ratio double")
         .toArrow()
-        .sort_by([("evidence", "descending"), ("slot", "ascending")])
+        .sort_by("slot")
     )
-    kept = clearest.filter(np.cumsum(clearest["docs"]) <= max_entries).sort_by("slot")
-    return kept["slot"].to_numpy(), kept["ratio"].to_numpy()
+    return telling["slot"].to_numpy(), telling["ratio"].to_numpy(), telling["docs"].to_numpy()
+
+
+def _log_loss(matrix: DataFrame, effects: np.ndarray, bias: float) -> tuple[float, float, np.ndarray]:
+    """The loss of all rows of ``features`` and ``label``, and its slopes by the bias and by each feature's effect."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(effects) + 2)
+        for batch in batches:
+            lists, truth = batch["features"], batch["label"].to_numpy()
+            rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+            margins = bias + np.bincount(rows, effects[features], len(truth))
+            exact = np.array([np.logaddexp(0, margins) - truth * margins, sigmoid(margins) - truth])
+            losses, errors = np.rint(exact / GRAIN) * GRAIN
+            sums += np.append([losses.sum(), errors.sum()], np.bincount(features, errors[rows], len(effects)))
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    parts = matrix.mapInArrow(add_up, "sums binary").collect()
+    total = sum((np.frombuffer(part.sums) for part in parts), np.zeros(len(effects) + 2))
+    return total[0], total[1], total[2:]
 
 
 def train_toxicity_model(
@@ -122,37 +173,33 @@ def train_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 25_000,
-    max_entries: int = 2_000_000,
     min_evidence: float = 10.83,
     ridge: float = 1.0,
 ) -> NgramModel:
     """Learn a 0/1 column of ``labels`` from the ``text`` of the documents with the same ``doc_id``.
 
-    Executors count the n-grams of a ``labelled_sample`` of at most ``max_examples`` documents. Those whose G statistic
-    reaches ``min_evidence`` (by default, one chance in a thousand) become features, the clearest first, for as long as
-    the sample's matrix has at most ``max_entries`` non-zero cells. Only that matrix is collected. With one class or
-    none, the model gives every text the smoothed share of label 1.
+    Executors count the n-grams of a ``distinct_sample`` of at most ``max_examples`` documents. All whose G statistic
+    reaches ``min_evidence`` (by default, one chance in a thousand) become features. The sample's matrix stays on shared
+    storage, and at each step of the fit executors add up its loss and gradient. With one class or none, the model gives
+    every text the smoothed share of label 1.
     """
-    sample = stored(labelled_sample(docs, labels, label, max_examples))
-    slots, ratios = _telling_slots(sample, min_evidence, max_entries)
+    sample = distinct_sample(docs, labels, label, max_examples)
+    slots, ratios, holders = _telling_slots(sample, min_evidence)
 
     def describe(texts: pa.Array) -> list:
         owners, found = ngram_slots(texts, _slot_mask(slots))
         return [as_lists(slots.searchsorted(found), bounds_of(np.bincount(owners, minlength=len(texts))))]
 
-    table = with_results(sample, text_or_empty(), describe, "features array<int>").drop("text").toArrow()
-    table = table.sort_by("doc_id")
-    lists, truth = table["features"].combine_chunks(), table["label"].to_numpy()
-    rows, features = (part.to_numpy().astype(np.int64) for part in (lists.value_parent_indices(), lists.flatten()))
-    prior = prior_log_odds(truth)
+    tasks = min(int(holders.sum()) // TASK_ENTRIES + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    described = with_results(sample, text_or_empty(), describe, "features array<int>").drop("text")
+    matrix = stored(described.repartition(tasks))
+    prior = prior_log_odds(matrix.select("label").toArrow()["label"].to_numpy())
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, shift = point[:-1], point[-1]
-        margins = prior + shift + np.bincount(rows, (ratios * weights)[features], len(truth))
-        errors = sigmoid(margins) - truth
-        value = (np.logaddexp(0, margins) - truth * margins).sum() + (ridge * (weights @ weights) + shift**2) / 2
-        slopes = ratios * np.bincount(features, errors[rows], len(slots)) + ridge * weights
-        return value, np.append(slopes, errors.sum() + shift)
+        value, bias_slope, slopes = _log_loss(matrix, ratios * weights, prior + shift)
+        penalty = (ridge * (weights @ weights) + shift**2) / 2
+        return value + penalty, np.append(ratios * slopes + ridge * weights, bias_slope + shift)
 
     best = minimize(loss, len(slots) + 1)
     return NgramModel(slots, ratios, best[:-1], prior + best[-1])
