@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import zipfile
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from wardlake import storage
 from wardlake.session import checkpoint_root, scratch_folder
-from wardlake.sinks.files import write_daily_documents, write_files, write_lines
+from wardlake.sinks.files import write_daily_documents, write_files, write_lines, write_zipped_lines
 from wardlake.sinks.keyed import KeyedTable
 from wardlake.sinks.tables import DAY, MONTH, ROUTE, Mode, TableExistsError, as_text, with_route
 
@@ -151,3 +152,21 @@ def test_scratch_folders_are_shared_and_last_for_their_block(spark):
         assert folder.startswith(checkpoint_root(spark))
         storage.Folder(folder).write("a", b"1")
     assert storage.Folder(folder).names() == []
+
+
+@pytest.mark.parametrize("line_no", ["id", "least(id, 1)"], ids=["ordered", "open order"])
+def test_a_large_zip_member_is_deflated_in_pieces_and_stays_whole(spark, tmp_path, configure, line_no):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = ["'a.zip' as target_path", f"{line_no} as line_no", "concat('é ', id) as line"]
+    large = spark.range(40_000).selectExpr(*columns, "'large.csv' as member_name")
+    small = spark.range(1).selectExpr(*columns, "'só.csv' as member_name")
+    counts = write_zipped_lines(large.union(small).repartition(5), str(tmp_path))
+    assert sorted(counts.collect()) == [("a.zip", "large.csv", 40_000), ("a.zip", "só.csv", 1)]
+    with zipfile.ZipFile(tmp_path / "a.zip") as archive:
+        assert archive.testzip() is None and archive.read("só.csv").decode() == "é 0\n"
+        found, expected = archive.read("large.csv").decode().splitlines(), [f"é {number}" for number in range(40_000)]
+    assert found[0] == expected[0] and sorted(found) == sorted(expected) and (line_no != "id" or found == expected)
+    # A piece that was deflated by itself ends in an empty stored block.
+    pieces = [len(piece) for piece in (tmp_path / "a.zip").read_bytes().split(b"\x00\x00\xff\xff")]
+    assert max(pieces) < sum(pieces) / 3
+    assert not [name for name in storage.Folder(checkpoint_root(spark)).names() if name.startswith("pieces")]

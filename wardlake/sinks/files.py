@@ -6,23 +6,33 @@ import errno
 import hashlib
 import itertools
 import json
+import uuid
 import zipfile
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardlake.session import materialize
-from wardlake.storage import Folder, open_content
+from wardlake.session import materialize, scratch_folder
+from wardlake.storage import Folder, open_content, open_file
 
 # Errors caused by one file's own name. Any other error fails the task, so that Spark tries it again.
 BAD_NAME_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR, errno.ENOTEMPTY}
 COPY_BYTES = 8 * 2**20
 STORED = pa.struct({"size_bytes": pa.int64(), "sha256": pa.string(), "write_error": pa.string()})
+PIECES = """
+    target_path string, member_name string, task bigint, location string, start bigint, packed_bytes bigint,
+    size_bytes bigint, crc bigint, lines bigint"""
+# An empty last block, which ends a deflate stream.
+DEFLATE_END = b"\x03\x00"
+CRC_POLYNOMIAL = 0xEDB88320
 
 
 class Lines(NamedTuple):
@@ -66,9 +76,9 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def _in_order(lines: DataFrame, *parts: str) -> DataFrame:
-    """Each file's lines in one task, sorted and ended, after the ``names`` of the file and of their part of it."""
+    """Each task's lines, sorted and ended, after the ``names`` of their file and of their part of it."""
     names = F.to_json(F.array("target_path", *parts)).alias("names")
-    ordered = lines.repartition("target_path").sortWithinPartitions("target_path", *parts, "line_no")
+    ordered = lines.sortWithinPartitions("target_path", *parts, "line_no")
     return ordered.select(names, F.concat("line", F.lit("\n")).alias("line"))
 
 
@@ -96,28 +106,105 @@ def write_lines(lines: DataFrame, root: str) -> None:
                 sink.writelines(run.content for run in runs)
         yield from ()
 
-    _in_order(lines).mapInArrow(store_lines, "target_path string").write.save(format="noop", mode="append")
+    ordered = _in_order(lines.repartition("target_path"))
+    ordered.mapInArrow(store_lines, "target_path string").write.save(format="noop", mode="append")
+
+
+def _joined_crc(first: int, second: int, second_bytes: int) -> int:
+    """The CRC-32 of two joined contents: the first's times x to the power of the second's bits, plus the second's."""
+
+    def times(left: int, right: int) -> int:
+        product = 0
+        for bit in reversed(range(32)):
+            product ^= right * (left >> bit & 1)
+            right = right >> 1 ^ CRC_POLYNOMIAL * (right & 1)
+        return product
+
+    # The highest bit stands for the power 0, so this is x to the power of one byte's bits.
+    power = 1 << 23
+    while first and second_bytes:
+        if second_bytes & 1:
+            first = times(first, power)
+        power, second_bytes = times(power, power), second_bytes >> 1
+    return first ^ second
+
+
+def _deflated_pieces(lines: DataFrame, scratch: Folder) -> DataFrame:
+    """Deflate ranges of lines side by side, into a scratch file per task, and describe each member's piece of those.
+
+    A piece ends on a byte and leaves its stream open, so a member's pieces can be joined in the order of ``task``.
+    """
+
+    def deflate(runs: Iterable[Lines], sink: pa.NativeFile) -> dict:
+        packer, start, size, crc, count = zlib.compressobj(wbits=-zlib.MAX_WBITS), sink.tell(), 0, 0, 0
+        for run in runs:
+            sink.write(packer.compress(run.content))
+            size, crc, count = size + run.content.size, zlib.crc32(run.content, crc), count + run.lines
+        sink.write(packer.flush(zlib.Z_SYNC_FLUSH))
+        return {"start": start, "packed_bytes": sink.tell() - start, "size_bytes": size, "crc": crc, "lines": count}
+
+    def deflate_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = uuid.uuid4().hex
+        place = {"task": TaskContext.get().partitionId(), "location": scratch.location(name)}
+        with scratch.create(name) as sink:
+            for relative, runs in _runs_by_file(batches):
+                pieces = [
+                    {"target_path": relative, "member_name": member} | place | deflate(own, sink)
+                    for member, own in itertools.groupby(runs, key=lambda run: run.names[1])
+                ]
+                yield pa.RecordBatch.from_pylist(pieces)
+
+    # The hash spreads lines that have the same number, and whose order is therefore open.
+    ranges = lines.repartitionByRange("target_path", "member_name", "line_no", F.xxhash64("line"))
+    return _in_order(ranges, "member_name").mapInArrow(deflate_range, PIECES)
+
+
+def _write_member(sink: pa.NativeFile, name: str, pieces: Sequence[dict]) -> zipfile.ZipInfo:
+    """Append a member to an archive by copying its deflated pieces. Return its entry for the archive's directory."""
+    entry = zipfile.ZipInfo(name)
+    entry.compress_type, entry.external_attr, entry.header_offset = zipfile.ZIP_DEFLATED, 0o600 << 16, sink.tell()
+    entry.CRC, entry.compress_size = 0, len(DEFLATE_END)
+    for piece in pieces:
+        entry.CRC = _joined_crc(entry.CRC, piece["crc"], piece["size_bytes"])
+        entry.file_size += piece["size_bytes"]
+        entry.compress_size += piece["packed_bytes"]
+    sink.write(entry.FileHeader(zip64=True))
+    for piece in pieces:
+        with open_file(piece["location"]) as source:
+            for done in range(0, piece["packed_bytes"], COPY_BYTES):
+                sink.write(source.read_at(min(COPY_BYTES, piece["packed_bytes"] - done), piece["start"] + done))
+    sink.write(DEFLATE_END)
+    return entry
 
 
 def write_zipped_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Like ``write_lines``, but each file is a ZIP archive with one text per ``member_name``. Count their ``lines``."""
-
-    def store_archive(relative: str, runs: Iterator[Lines]) -> Iterator[dict]:
-        with Folder(root).create(relative) as sink, zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED) as archive:
-            for name, own in itertools.groupby(runs, key=lambda run: run.names[1]):
-                written = 0
-                with archive.open(name, "w", force_zip64=True) as member:
-                    for run in own:
-                        member.write(run.content)
-                        written += run.lines
-                yield {"target_path": relative, "member_name": name, "lines": written}
+    """Like ``write_lines``, but each file is a ZIP archive with one text per ``member_name``. Count their ``lines``.
 
-    def store_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for relative, runs in _runs_by_file(batches):
-            yield pa.RecordBatch.from_pylist(list(store_archive(relative, runs)))
+    A large member is sorted and deflated by many tasks. An archive's own task only joins their compressed pieces.
+    """
+
+    def store_archive(relative: str, pieces: Iterable[dict]) -> Iterator[dict]:
+        with Folder(root).create(relative) as sink:
+            entries = []
+            for name, group in itertools.groupby(pieces, key=itemgetter("member_name")):
+                own = list(group)
+                entries.append(_write_member(sink, name, own))
+                yield {"target_path": relative, "member_name": name, "lines": sum(piece["lines"] for piece in own)}
+            with zipfile.ZipFile(sink, "w") as directory:
+                directory.filelist.extend(entries)
 
-    columns = "target_path string, member_name string, lines bigint"
-    return materialize(_in_order(lines, "member_name").mapInArrow(store_archives, columns))
+    def store_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in batch.to_pylist())
+        for relative, own in itertools.groupby(pieces, key=itemgetter("target_path")):
+            yield pa.RecordBatch.from_pylist(list(store_archive(relative, own)))
+
+    spark = lines.sparkSession
+    with scratch_folder(spark, "pieces") as scratch:
+        # The rows only describe the pieces. Going by their size, Spark would give all archives to one task.
+        tasks = spark.sparkContext.defaultParallelism
+        dealt = _deflated_pieces(lines, Folder(scratch)).repartition(tasks, "target_path")
+        ordered = dealt.sortWithinPartitions("target_path", "member_name", "task")
+        return materialize(ordered.mapInArrow(store_archives, "target_path string, member_name string, lines bigint"))
 
 
 def write_daily_documents(
