@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import re
 import struct
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from hashlib import sha256
+from itertools import accumulate
 
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -137,3 +140,77 @@ def mix_targets(docs: Sequence[dict]) -> dict[str | None, float]:
             targets[source], left = 2.0 * sizes[source], left - 2 * sizes[source]
             del weights[source]
     return targets | {source: float(left * weight / sum(weights.values())) for source, weight in weights.items()}
+
+
+def both_tokenizations(texts: Sequence[str | None]) -> list[tuple[dict[int, int], dict[int, int]]]:
+    """For each text and each of the two tokenizers, the ids by the byte offset at which they end."""
+    folder = os.environ["TOKENIZER_DIR"]
+    a, b = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), SentencePieceProcessor(f"{folder}/piece_bpe_32k.model")
+    a.encode_special_tokens = True
+    with open(f"{folder}/byte_bpe_50k.tiktoken") as ranks:
+        a_bytes = [base64.b64decode(line.split()[0]) for line in ranks]
+    b_bytes = [
+        bytes([int(piece[1:-1], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("\u2581", " ").encode()
+        for piece in map(b.id_to_piece, range(len(b)))
+    ]
+    found = []
+    for text, encoded in zip(texts, a.encode_batch([f" {text}" for text in texts], add_special_tokens=False)):
+        sides = [(encoded.ids, a_bytes), (b.encode(text or ""), b_bytes)]
+        whole = text and all(b"".join(table[i] for i in ids) == f" {text}".encode() for ids, table in sides)
+        by_end = (dict(zip(accumulate(len(table[i]) for i in ids), ids)) if whole else {} for ids, table in sides)
+        found.append(tuple(by_end))
+    return found
+
+
+def token_alignment(docs: Sequence[dict]) -> list[dict]:
+    tokens = both_tokenizations([doc["text"] for doc in docs])
+    links = [[(a[end], b[end]) for end in a if end in b] for a, b in tokens]
+    counts, highest, found = Counter(link for own in links for link in own), Counter(), []
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    for doc, (a, b), own in zip(docs, tokens, links):
+        sides = ("".join(f"{ids[end]}{';' if end in a and end in b else ','}" for end in ids) for ids in (a, b))
+        groups = ";".join(map("|".join, zip(*(side.split(";")[:-1] for side in sides))))
+        found.append(
+            {
+                "doc_id": doc["doc_id"],
+                "n_a": len(a),
+                "n_b": len(b),
+                "n_groups": len(own),
+                "n_links": len(own),
+                "n_best": sum(counts[link] == highest[link[1]] for link in own),
+                "count_sum": sum(counts[link] for link in own),
+                "groups_sha256": groups and digest(groups),
+            }
+        )
+    return found
+
+
+def conversations_of(rows: Sequence[dict]) -> dict[int, list[tuple[str, str]]]:
+    turns = defaultdict(list)
+    for row in rows:
+        turns[row["conv_id"]].append((row["turn"] is not None, row["turn"] or 0, row["role"] or "", row["text"] or ""))
+    return {key: [turn[2:] for turn in sorted(own)] for key, own in turns.items() if key is not None}
+
+
+def prefix_trie(conversations: Mapping[int, Sequence[tuple[str, str]]]) -> list[dict]:
+    members, subtrees = defaultdict(list), defaultdict(list)
+    for key in sorted(conversations):
+        for depth in range(len(conversations[key]) + 1):
+            members[tuple(conversations[key][:depth])].append(key)
+    for node in members:
+        for depth in range(len(node) + 1):
+            subtrees[node[:depth]].append(node)
+    return [
+        {
+            "conv_id": own[0],
+            "depth": len(node),
+            "parent_conv_id": members[node[:-1]][0] if node else None,
+            "n_convs": len(own),
+            "n_children": sum(len(other) == len(node) + 1 for other in subtrees[node]),
+            "n_leaves": sum(len(subtrees[other]) == 1 for other in subtrees[node]),
+            "saved_tokens": sum((len(members[one]) - 1) * len(one[-1][1].encode()) for one in subtrees[node] if one),
+            "ends_sha256": digest(",".join(str(key) for key in own if len(conversations[key]) == len(node))),
+        }
+        for node, own in members.items()
+    ]

@@ -18,6 +18,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 SYLLABLES = "ba de fi go hu ka le mi no pu ra sé ti vö".split()
 SMALL_WORDS = "a of the and in to".split()

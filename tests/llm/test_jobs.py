@@ -23,6 +23,9 @@ JOBS = {
     jobs.repeated_passages: 9,
     jobs.near_duplicate_groups: 9,
     jobs.toxicity_scores: 9,
+    jobs.minhash_duplicates: 9,
+    jobs.token_alignment: 9,
+    jobs.conversation_prefixes: 3,
 }
 
 
@@ -41,7 +44,8 @@ def test_nulls_and_repeats_lose_no_row_and_nothing_pairs_all_rows(spark, tmp_pat
     documents = [*numbered([None, "", prose(1)]) * 2, {}, {"text": prose(1)}, {"doc_id": -5, "text": " \n"}]
     labels = [{}, {"doc_id": 2}, *({"doc_id": key, "quality": key % 2, "toxic": 1} for key in (0, 1, 1, 2, -5, 77))]
     tables = {"pages": [{}, {"page_id": 1, "html": "<"}] * 2, "embeddings": [{}, {"vec_id": 0}, {"embedding": [1.0]}]}
-    data_dir = write_corpus(tmp_path, documents=documents, labels=labels, **tables)
+    turns = [{}, {"conv_id": 1}] * 2
+    data_dir = write_corpus(tmp_path, documents=documents, labels=labels, conversations=turns, **tables)
     assert len(job(spark, data_dir).collect()) == JOBS[job]
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(executed_plans))
 
@@ -73,6 +77,21 @@ def test_near_duplicate_groups(spark, sample_dir, docs):
     assert_same_rows(jobs.near_duplicate_groups(spark, sample_dir), expected)
 
 
+def test_minhash_duplicates(spark, sample_dir, docs):
+    expected = [row | {"kept": row["doc_id"] == row["component_id"]} for row in brute_force.similar_groups(docs, 2, 0.8)]
+    assert sum(row.pop("n_links") for row in expected)
+    assert_same_rows(jobs.minhash_duplicates(spark, sample_dir), expected)
+
+
+def test_token_alignment(spark, sample_dir, docs):
+    assert_same_rows(jobs.token_alignment(spark, sample_dir), brute_force.token_alignment(docs))
+
+
+def test_conversation_prefixes(spark, sample_dir):
+    expected = brute_force.prefix_trie(brute_force.conversations_of(read_rows(sample_dir, "conversations")))
+    assert_same_rows(jobs.conversation_prefixes(spark, sample_dir), expected)
+
+
 def test_page_texts(spark, sample_dir):
     def article(page):
         inside = (page or "").partition("<article>")[2].partition("</article>")[0]

@@ -37,7 +37,7 @@ NORMALIZERS = [
 ]
 
 
-def _byte_symbols() -> dict[int, int]:
+def byte_symbols() -> dict[int, int]:
     """Vocabularies spell a byte as its Latin-1 character, or, if that is not visible, as one from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     return {byte: 256 + number for number, byte in enumerate(hidden)}
@@ -145,7 +145,7 @@ class Tokenizer:
     def __init__(self, definition: dict):
         self.word_or_line_end = regex.compile(rf"\n|{_word_pattern(definition)}")
         model = definition["model"]
-        ids, self.suffix, self.symbols = model["vocab"], model["end_of_word_suffix"], _byte_symbols()
+        ids, self.suffix, self.symbols = model["vocab"], model["end_of_word_suffix"], byte_symbols()
         alphabet = bytes(range(256)).decode("latin-1").translate(self.symbols)
         self.byte_ids = np.array([ids[symbol] for symbol in alphabet], np.int32)
         self.last_byte_ids = np.array([ids[symbol + self.suffix] for symbol in alphabet], np.int32)

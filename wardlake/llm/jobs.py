@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.llm.alignment import TokenizerPair, align_tokens, link_counts, score_links
 from wardlake.llm.batches import text_or_empty, with_results
 from wardlake.llm.bpe import ENCODE_BYTES, Tokenizer, decoded_digests
 from wardlake.llm.extraction import composed_pages, extract_main_text, self_labelled_pages, train_extractor
 from wardlake.llm.jaccard import similar_groups
 from wardlake.llm.learning import is_held_out
+from wardlake.llm.minhash import minhash_groups
 from wardlake.llm.mixing import plan_mix
 from wardlake.llm.quality import score_quality, train_quality_model
 from wardlake.llm.search import quantized, top_matches
@@ -25,6 +27,8 @@ from wardlake.llm.secret_scan import BASE_RULES, find_secrets
 from wardlake.llm.substrings import remove_repeats
 from wardlake.llm.tables import on_all_cores, read_table
 from wardlake.llm.toxicity import score_toxicity, train_toxicity_model
+from wardlake.llm.trie import KEY, prefix_trie, with_ends_digest
+from wardlake.session import stored
 
 # Losing a good document costs more than keeping a doubtful one, so quality passes below even odds.
 QUALITY_THRESHOLD = 0.3
@@ -125,3 +129,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = on_all_cores(read_table(spark, data_dir, "documents"))
     model = train_toxicity_model(docs, training_labels(spark, data_dir))
     return _predictions(score_toxicity(docs, model), TOXICITY_THRESHOLD)
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, and whether it is the one kept, where a link is a similarity of 0.8 in pairs of words."""
+    return minhash_groups(on_all_cores(read_table(spark, data_dir, "documents")), shingle_words=2, threshold=0.8)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: TokenizerPair | None = None) -> DataFrame:
+    """How each document's tokens line up between two tokenizers, and how typical of the corpus its links are."""
+    docs = on_all_cores(read_table(spark, data_dir, "documents")).select("doc_id", "text")
+    counted = ("n_a", "n_b", "n_groups")
+    aligned = align_tokens(docs, tokenizers or TokenizerPair.load(), (*counted, "groups", "links"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.select("doc_id", *counted, "links", digest.alias("groups_sha256")))
+    scored = score_links(aligned, link_counts(aligned))
+    return scored.select("doc_id", *counted, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every different opening of the conversations, with what holding it only once would save."""
+    return with_ends_digest(prefix_trie(read_table(spark, data_dir, "conversations"))).drop(*KEY)

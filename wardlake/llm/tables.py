@@ -4,6 +4,7 @@
 - ``labels``: ``doc_id``, and 0 or 1 for ``quality`` and ``toxic``, for some of the documents.
 - ``pages``: ``page_id``, ``url`` and ``html``.
 - ``embeddings``: ``vec_id`` and ``embedding``.
+- ``conversations``: ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from __future__ import annotations
