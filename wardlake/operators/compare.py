@@ -33,9 +33,19 @@ def _flat_row(rows: DataFrame) -> list[Column]:
     return [leaf for field in rows.schema for leaf in _leaves(F.col(quoted(field.name)), field.dataType)]
 
 
+def _sums(rows: DataFrame) -> list[Column]:
+    return [F.count("*"), F.sum(F.xxhash64(*_flat_row(rows)).cast("decimal(28,0)"))]
+
+
 def checksum(rows: DataFrame) -> Checksum:
     """Sum up a table where its rows lie, so that showing two tables to be equal takes no shuffle."""
-    return Checksum(*rows.agg(F.count("*"), F.sum(F.xxhash64(*_flat_row(rows)).cast("decimal(19,0)"))).first())
+    return Checksum(*rows.agg(*_sums(rows)).first())
+
+
+def checksums_by(rows: DataFrame, partition_column: str) -> dict[str | None, Checksum]:
+    """The checksum of each partition, by its value as text. A task sends on one row for each partition that it meets."""
+    totals = rows.groupBy(F.col(quoted(partition_column)).cast("string")).agg(*_sums(rows))
+    return {value: Checksum(*sums) for value, *sums in totals.collect()}
 
 
 def differing_rows(one: DataFrame, other: DataFrame) -> int:

@@ -12,7 +12,7 @@ from wardlake.operators.compare import checksum, differing_rows
 from wardlake.operators.rows import literal_rows
 from wardlake.run import Run
 from wardlake.session import concurrently
-from wardlake.sinks.tables import Table
+from wardlake.sinks.tables import Table, noted_schema
 from wardlake.sources.database import open_database
 
 CLONE_SUFFIX = "_cloned"
@@ -33,10 +33,10 @@ def clone_table(
         target = Table(run.spark, run.path(project, dataset, name), folders=())
         draft = target.draft()
         source.write.parquet(draft.path)
-        target.publish(draft)
-        names[target.path] = f"{dataset}.{name}"
+        target.publish(draft, notes=noted_schema(source.schema))
+        names[target] = f"{dataset}.{name}"
 
-    copies = [run.spark.read.parquet(path) for path in names]
+    copies = [scan for target in names for scan in target.scans(target.partitions())]
     expected, *found = concurrently(run.spark, *(functools.partial(checksum, rows) for rows in (source, *copies)))
     return [
         (name, table, stored.rows, len(copy.columns), 0 if stored == expected else differing_rows(source, copy))

@@ -40,6 +40,7 @@ def staging_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rehearse(file_format: str, separator: str | None) -> DataFrame:
         table, counts = run.table("rehearsal", file_format, csv_separator=separator), []
+        table.history.start()
         folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in DAY_FOLDERS))
         for step, (rows, mode) in enumerate(steps, start=1):
             try:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import json
 from wardlake.functions.dates import iso_wall_clock
-from wardlake.operators.rows import with_computed
+from wardlake.operators.rows import literal_rows, with_computed
 from wardlake.run import Run
-from wardlake.sinks.tables import Mode
+from wardlake.sinks.files import write_lines
+from wardlake.sources.delimited import COMMA
 from wardlake.sources.responses import answered, read_feed, with_document
 
 
@@ -40,6 +41,7 @@ def weather_series_load(spark: SparkSession, data_dir: str, run: Run | None = No
     """
     run = run or Run.trial(spark)
     responses = read_feed(spark, data_dir, "weather")
-    districts = responses.select(F.col("endpoint").alias("district")).distinct()
-    run.table("weather", "districts", folders=(), csv_separator=",").write(districts, Mode.REPLACE, rebalance=False)
+    districts = responses.select("endpoint", COMMA.line(F.array("endpoint"))).dropna().distinct()
+    lines = literal_rows(spark, [(None, "district")], "line_no string, line string").union(districts)
+    write_lines(lines.withColumn("target_path", F.lit("districts.csv")), run.path("weather", "districts"))
     return hourly_rows(responses, hours)

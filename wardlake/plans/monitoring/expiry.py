@@ -4,25 +4,31 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.clock import TRIAL_TIME
 from wardlake.functions.dates import instant
 from wardlake.operators.rows import latest, union_all
 from wardlake.sinks.keyed import COMMIT_FILE, SHARD_FOLDER
-from wardlake.sinks.tables import DRAFTS, REPLACED
+from wardlake.sinks.versions import VERSIONS, WRITE, WRITES
 from wardlake.sources.files import read_folder, with_payload
 
+# The path of a table's version, and of a folder that holds its data files. The group in each is the table's own path.
+VERSION_FILE = rf"^(.+)/{VERSIONS}/\d{{12}}\.json\z"
+DATA_FOLDER = rf"^(.+?)(?:/{WRITES}/{WRITE}=[0-9a-f]{{32}}(?:/.*)?|(?:/[^/]+=[^/]*)*)\z"
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("written")]
+
 
 def _folders(files: DataFrame, pattern: str) -> DataFrame:
     """Total the files below each folder that matches a pattern, whose first group is the folder's ``table``."""
     below = rf"^({pattern})/"
     folder, table = (F.regexp_extract("file_path", below, group) for group in (1, 2))
     grouped = files.where(F.col("file_path").rlike(below)).groupBy(folder.alias("folder"), table.alias("table"))
-    return grouped.agg(
-        F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("written")
-    )
+    return grouped.agg(*_totals())
 
 
 def _shards_in_use(files: DataFrame, since: Column) -> DataFrame:
@@ -38,20 +44,48 @@ def _shards_in_use(files: DataFrame, since: Column) -> DataFrame:
     return listed.select(F.format_string("%s/data/%s/shard=%s", "table", "merge", "shard").alias("folder"))
 
 
+def _published_folders(files: DataFrame, since: Column) -> DataFrame:
+    """Each ``folder`` that a version names, and whether one that is ``needed`` does.
+
+    A version is needed if it has been the newest at any moment from some time on, or is the one before the newest.
+    """
+    newest_first = Window.partitionBy("table").orderBy(F.desc("file_path"))
+    needed = (F.row_number().over(newest_first) <= 2) | (F.lag("modified_at").over(newest_first) >= since)
+    versions = files.withColumn("table", F.regexp_extract("file_path", VERSION_FILE, 1)).where(F.col("table") != "")
+    partitions = F.from_json(F.col("payload").cast("string"), "partitions map<string,array<string>>")["partitions"]
+    unreadable = F.raise_error(F.concat(F.lit("Unreadable version: "), "file_path"))
+    listed = with_payload(versions.withColumn("needed", needed)).select(
+        "table", "needed", F.explode(F.coalesce(partitions, unreadable)).alias("partition", "writes")
+    )
+    folder = F.concat_ws("/", "table", *(F.nullif(F.col(name), F.lit("")) for name in ("write", "partition")))
+    named = listed.withColumn("write", F.explode("writes")).groupBy(folder.alias("folder"))
+    return named.agg(F.bool_or("needed").alias("needed"))
+
+
+def _unneeded_contents(files: DataFrame, since: Column) -> DataFrame:
+    """The folders of data files that are no part of any needed version, with the ``reason``.
+
+    Files that lie directly in their table's own folder are listed one by one, since that folder has to stay.
+    """
+    data = files.where(~F.col("file_path").rlike(r"(?:^|/)[._][^/]*\z"))
+    data = data.withColumn("folder", F.regexp_replace("file_path", r"/[^/]*\z", ""))
+    judged = data.join(_published_folders(files, since), "folder", "left")
+    is_draft = F.col("needed").isNull() & F.col("folder").contains(f"/{WRITES}/{WRITE}=")
+    reason = F.when(is_draft, "unpublished draft").when(~F.col("needed"), "replaced contents")
+    is_table = F.col("folder") == F.regexp_extract("folder", DATA_FOLDER, 1)
+    place = F.when(is_table, F.col("file_path")).otherwise(F.col("folder"))
+    return judged.where(reason.isNotNull()).groupBy(place.alias("folder"), reason.alias("reason")).agg(*_totals())
+
+
 def lake_expiry_plan(
     spark: SparkSession, data_dir: str, *, now: datetime = TRIAL_TIME, keep_days: float = 7
 ) -> DataFrame:
     """List the folders that a retention rule may remove from a lake, whose root is given as the data folder.
 
-    They are shards that no keyed table has used for ``keep_days``, and drafts and replaced contents that were written
-    longer ago than that. Each table's newest replaced contents stay, for a rollback. Nothing is changed.
+    They are shards and replaced contents that no table has used for ``keep_days``, and drafts that were written longer
+    ago than that. Each table's last version but one stays, for a restore. Nothing is changed.
     """
     files, cutoff = read_folder(spark, data_dir), instant(now - timedelta(days=keep_days))
-    drafts, replaced = (_folders(files, rf"(.+/{kind}/[^/]+)/[0-9a-f]{{32}}") for kind in (DRAFTS, REPLACED))
-    unneeded = {
-        "superseded shard": _folders(files, SHARD_FOLDER).join(_shards_in_use(files, cutoff), "folder", "left_anti"),
-        "unpublished draft": drafts,
-        "replaced contents": replaced.join(latest(replaced, ["table"], ["written", "folder"]), "folder", "left_anti"),
-    }
-    listed = union_all(folders.withColumn("reason", F.lit(reason)) for reason, folders in unneeded.items())
+    shards = _folders(files, SHARD_FOLDER).join(_shards_in_use(files, cutoff), "folder", "left_anti")
+    listed = union_all([shards.withColumn("reason", F.lit("superseded shard")), _unneeded_contents(files, cutoff)])
     return listed.where(F.col("written") < cutoff).select("folder", "reason", "files", "size_bytes", "written")

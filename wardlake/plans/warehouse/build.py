@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import functools
 import graphlib
+import json
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake import storage
 from wardlake.operators.rows import literal_rows
 from wardlake.operators.widen import read_members
 from wardlake.plans.feeds.lab import lab_results_load
 from wardlake.plans.files.stock import POSITION, staged_columns, stock_position_load, stock_table
+from wardlake.plans.warehouse.checks import READ_ERRORS, store_results
 from wardlake.plans.warehouse.models import MODELS, POSITIONS, Model
+from wardlake.plans.warehouse.selection import changed_models, chosen_models, definition
 from wardlake.run import Run
-from wardlake.session import SPARK_ERRORS, concurrently, error_summary
-from wardlake.sinks.tables import Table
+from wardlake.session import concurrently, error_summary
+from wardlake.sinks.tables import Table, noted_schema
 from wardlake.sources.raw import read_raw
 
 
@@ -39,6 +43,10 @@ RESULT_COLUMNS = """
     message string"""
 # The statuses after which nothing may be built on a model.
 BLOCKING = ("fail", "error", "skipped")
+STATE_FILE = "definitions.json"
+
+# What models are built from, by the names of their parameters: tables, and values such as the time of the run.
+Inputs = Mapping[str, DataFrame | Column]
 
 
 def staged_inputs(run: Run) -> dict[str, DataFrame]:
@@ -69,12 +77,15 @@ def source_freshness(run: Run, sources: Mapping[str, DataFrame], models: Sequenc
 
 
 def curated_table(run: Run, model: Model) -> Table:
-    return run.table("curated", model.name, folders=())
+    return run.table(model.dataset, model.name, folders=())
 
 
 def violations(rows: DataFrame, model: Model) -> dict[str, int]:
     """A table's ``rows`` and, in the same pass, the rows that break each of its tests."""
     broken = {name: ~F.expr(rule) for name, rule in model.rules.items()}
+    if not model.key:
+        counts = (F.count_if(condition).alias(name) for name, condition in broken.items())
+        return rows.agg(F.count("*").alias("rows"), *counts).first().asDict()
     broken["key_not_null"] = F.expr(" or ".join(f"{column} is null" for column in model.key))
     per_key = rows.groupBy(*model.key).agg(
         F.count("*").alias("_rows"), *(F.count_if(condition).alias(f"_{name}") for name, condition in broken.items())
@@ -85,30 +96,29 @@ def violations(rows: DataFrame, model: Model) -> dict[str, int]:
     return totals.first().asDict()
 
 
-def _build(run: Run, stage: int, model: Model, tables: Mapping[str, DataFrame], test_only: bool) -> list[Result]:
+def _build(run: Run, stage: int, model: Model, tables: Inputs, test_only: bool) -> list[Result]:
     result = functools.partial(Result, stage, model.name, model.owner)
     if missing := [name for name in model.inputs if name not in tables and not test_only]:
         return [result(None, "skipped", message=f"needs {', '.join(missing)}")]
     table = curated_table(run, model)
     tested = table if test_only else table.draft()
     try:
+        rows = tested.read() if test_only else model.build(*(tables[name] for name in model.inputs))
         if not test_only:
-            model.build(*(tables[name] for name in model.inputs)).write.parquet(tested.path)
-        counts = violations(run.spark.read.parquet(tested.path), model)
-    except SPARK_ERRORS as error:
+            rows.write.parquet(tested.path)
+        counts = violations(tested.read(rows.schema), model)
+    except READ_ERRORS as error:
         return [result(None, "error", message=error_summary(error))]
     outcomes = [result(None, "success", counts.pop("rows"))]
     for test, count in counts.items():
         status_if_broken = "warn" if test in model.rules else "fail"
         outcomes.append(result(test, status_if_broken if count else "pass", count))
     if not test_only and not any(outcome.result_status in BLOCKING for outcome in outcomes):
-        table.publish(tested)
+        table.publish(tested, notes=noted_schema(rows.schema))
     return outcomes
 
 
-def build_models(
-    run: Run, inputs: Mapping[str, DataFrame], models: Sequence[Model] = MODELS, test_only: bool = False
-) -> list[Result]:
+def build_models(run: Run, inputs: Inputs, models: Sequence[Model] = MODELS, test_only: bool = False) -> list[Result]:
     """Build and test each model, independent ones together. Only if it does not fail is its table replaced."""
     by_name, tables, results = {model.name: model for model in models}, dict(inputs), []
     needed = {name for model in models for name in model.inputs}
@@ -120,21 +130,66 @@ def build_models(
         for model, outcomes in zip(ready, concurrently(run.spark, *builds)):
             results += outcomes
             if model.name in needed and not any(outcome.result_status in BLOCKING for outcome in outcomes):
-                tables[model.name] = run.spark.read.parquet(curated_table(run, model).path)
+                tables[model.name] = curated_table(run, model).read()
         order.done(*names)
     return results
 
 
-def chosen_models(select: Sequence[str], exclude: Sequence[str]) -> list[Model]:
-    """The models that are named, or whose owner is, or else all of them; without the excluded ones."""
-    labels = [{model.name, model.owner} for model in MODELS]
-    if unknown := {*select, *exclude}.difference(*labels):
-        raise ValueError(f"There is no model or owner named {', '.join(sorted(unknown))}")
-    return [
-        model
-        for model, own in zip(MODELS, labels)
-        if (not select or own.intersection(select)) and own.isdisjoint(exclude)
-    ]
+def _report(run: Run, models: Sequence[Model], results: Sequence[Result]) -> None:
+    """Store a build's results where ``build_report`` finds them. A test goes by its model's name and its own."""
+    datasets, name, test = {model.name: model.dataset for model in models}, F.col("model_name"), F.col("test_name")
+    placed = ((*result, datasets[result.model_name]) for result in results)
+    rows = literal_rows(run.spark, placed, f"{RESULT_COLUMNS}, dataset_id string").withColumns(
+        {
+            "result_kind": F.lit("run"),
+            "model_name": F.concat_ws("__", name, test),
+            "relation_name": F.format_string("`%s`.`%s`", "dataset_id", name),
+            "message": F.coalesce("message", F.when(test.isNotNull(), F.format_string("%d rows", "row_count"))),
+        }
+    )
+    store_results(run, rows, F.lit("models"))
+    run.count_problems("model_results", sum(result.result_status in BLOCKING for result in results))
+
+
+def _build_among(
+    run: Run, sources: Inputs, models: Sequence[Model], chosen: Sequence[Model], test_only: bool = False
+) -> list[Result]:
+    """Build and report some of the declared models. Their other parents are read as they were last built."""
+    needed = {name for model in chosen for name in model.inputs}.difference(model.name for model in chosen)
+    parents = {model.name: curated_table(run, model) for model in models if model.name in needed}
+    stored = {name: table.read() for name, table in parents.items() if table.exists()}
+    results = build_models(run, {**sources, **stored}, chosen, test_only)
+    _report(run, chosen, results)
+    return results
+
+
+def build_selected(
+    run: Run,
+    sources: Inputs,
+    models: Sequence[Model],
+    select: Sequence[str] = (),
+    exclude: Sequence[str] = (),
+    test_only: bool = False,
+) -> list[Result]:
+    """Rebuild the ``chosen_models``, parents first. The tables of the others are not touched."""
+    return _build_among(run, sources, models, chosen_models(models, select, exclude), test_only)
+
+
+def state_folder(run: Run, dataset: str) -> str:
+    return run.path("build_state", dataset)
+
+
+def build_changed(run: Run, sources: Inputs, models: Sequence[Model], state: str) -> list[Result]:
+    """Rebuild the models whose definitions differ from those saved in a folder, and all that are built on them.
+
+    The definitions are saved only if nothing failed, so the next build selects again all that a failed one did.
+    """
+    folder = storage.Folder(storage.qualified(run.spark, state))
+    saved = json.loads(folder.read(STATE_FILE)) if folder.has(STATE_FILE) else {}
+    results = _build_among(run, sources, models, changed_models(models, saved))
+    if not any(result.result_status in BLOCKING for result in results):
+        folder.write(STATE_FILE, json.dumps({model.name: definition(model) for model in models}, indent=1).encode())
+    return results
 
 
 def warehouse_models_build(
@@ -144,17 +199,22 @@ def warehouse_models_build(
     *,
     select: Sequence[str] = (),
     exclude: Sequence[str] = (),
+    changed_only: bool = False,
     reuse_staging: bool = False,
     test_only: bool = False,
     fresh_hours: float = 26,
 ) -> DataFrame:
     """Stage visits, laboratory batches and stock, then build and test the curated models; log and return each result.
 
-    ``select`` and ``exclude`` take models or their owners; a model that is left out is used as it was last built. With
-    ``reuse_staging``, models are built from what earlier loads have staged. With ``test_only``, nothing is built. A
-    staging table that was last loaded more than ``fresh_hours`` ago gives a warning.
+    ``select`` and ``exclude`` take models, owners or ``tag:<tag>``, with ``+`` before for ancestors and after for
+    descendants. ``changed_only`` instead selects what has changed since the last good build of that kind. A model that
+    is left out is used as it was last built. With ``reuse_staging``, models are built from what earlier loads have
+    staged. With ``test_only``, nothing is built. A staging table that was last loaded more than ``fresh_hours`` ago
+    gives a warning.
     """
-    run, models = run or Run.trial(spark), chosen_models(select, exclude)
+    if changed_only and (select or exclude or test_only):
+        raise ValueError("A build of what has changed takes no selection, and cannot only test")
+    run, models = run or Run.trial(spark), chosen_models(MODELS, select, exclude)
     if not (reuse_staging or test_only):
         visits = read_raw(spark, data_dir, "visit_records").withColumnRenamed("id", "gid")
         concurrently(
@@ -163,9 +223,10 @@ def warehouse_models_build(
             lambda: lab_results_load(spark, data_dir, run),
             lambda: stock_position_load(spark, data_dir, run),
         )
-    left_out = {model.name: curated_table(run, model) for model in MODELS if model not in models}
     sources = staged_inputs(run)
-    inputs = sources | {name: table.read() for name, table in left_out.items() if table.exists()}
-    results = source_freshness(run, sources, models, fresh_hours) + build_models(run, inputs, models, test_only)
-    run.count_problems("model_results", sum(result.result_status in BLOCKING for result in results))
+    results = source_freshness(run, sources, models, fresh_hours)
+    if changed_only:
+        results += build_changed(run, sources, MODELS, state_folder(run, "curated"))
+    else:
+        results += build_selected(run, sources, MODELS, select, exclude, test_only)
     return run.append(run.table("logs", "model_results"), literal_rows(spark, results, RESULT_COLUMNS))

@@ -15,16 +15,22 @@ from wardlake.operators.rows import latest
 
 # Where a result stands in its batch.
 POSITIONS = ("request_position", "exam_position", "result_position")
+DAILY, WEEKLY = ("daily",), ("weekly",)
 
 
 @dataclass(frozen=True)
 class Model:
-    """A table and its tests. A null or repeated ``key`` fails it; rows that break one of its ``rules`` only warn."""
+    """A table and its tests. A null or repeated ``key`` fails it; rows that break one of its ``rules`` only warn.
+
+    ``tags`` name the schedules and purposes by which a build can select it.
+    """
 
     build: Callable[..., DataFrame]
     owner: str
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     rules: Mapping[str, str] = field(default_factory=dict)
+    tags: tuple[str, ...] = ()
+    dataset: str = "curated"
 
     @property
     def name(self) -> str:
@@ -139,10 +145,11 @@ MODELS = (
             "has_unit": "id_cnes is not null",
             "plausible_age": "age between 0 and 120",
         },
+        DAILY,
     ),
-    Model(patients, "dados", ("cpf",), {"well_formed_id": "cpf rlike '^[0-9]{11}$'"}),
-    Model(lab_requests, "vigilancia", ("request_id",), {"is_dated": "requested_at is not null"}),
-    Model(lab_results, "vigilancia", ("result_id",), {"has_request": "has_request is not null"}),
-    Model(stock_on_hand, "farmacia", ("sku",), {"not_negative": "quantity >= 0"}),
-    Model(unit_daily_activity, "regulacao", ("id_cnes", "day")),
+    Model(patients, "dados", ("cpf",), {"well_formed_id": "cpf rlike '^[0-9]{11}$'"}, WEEKLY),
+    Model(lab_requests, "vigilancia", ("request_id",), {"is_dated": "requested_at is not null"}, DAILY),
+    Model(lab_results, "vigilancia", ("result_id",), {"has_request": "has_request is not null"}, DAILY),
+    Model(stock_on_hand, "farmacia", ("sku",), {"not_negative": "quantity >= 0"}, DAILY),
+    Model(unit_daily_activity, "regulacao", ("id_cnes", "day"), tags=WEEKLY),
 )

@@ -79,5 +79,6 @@ class KeyedTable:
         if len(shards) > FEW_SHARDS:
             sharded = sharded.hint("rebalance", "shard")
         sharded.write.partitionBy("shard").parquet(f"{self.path}/data/{target}")
-        folders |= {str(shard): target for shard in shards}
+        folders = {shard: folder for shard, folder in folders.items() if int(shard) not in shards}
+        folders |= {name.removeprefix("shard="): target for name in Folder(self.path).names(f"data/{target}")}
         Folder(self.path).write(f"commits/{number:012d}.json", json.dumps(folders).encode())

@@ -1,13 +1,15 @@
 """Lake tables: folders of Parquet or CSV files, usually partitioned by day.
 
 A *staging* table holds every column as text with null as empty, so that a change of type at the source cannot break it.
+A table that is only ever appended to is a plain folder. Once anything in it is replaced it has ``versions``, and from
+then on every write, appends included, takes effect in one step or not at all.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from wardlake.functions.names import quoted
-from wardlake.operators.rows import LOSSLESS_JSON
-from wardlake.storage import Folder, rename
+from wardlake.operators.rows import LOSSLESS_JSON, union_all
+from wardlake.sinks.versions import HOME, WRITE, WRITES, ConcurrentWriteError, History, Partitions, partitions_in
+from wardlake.storage import Folder
 
 YEAR, MONTH, DAY = DAY_FOLDERS = ("ano_particao", "mes_particao", "data_particao")
 # One write that feeds many tables: the first folder names the table that a row is routed to.
@@ -26,8 +29,6 @@ ROUTE, LONGEST_ROUTE, ROUTE_HASH_DIGITS = "target_table", 200, 16
 ROUTED_FOLDERS = (ROUTE, *DAY_FOLDERS)
 # Routed tables hold JSON, which is small on disk and slow to parse. Short row groups let readers share a large file.
 ENVELOPES_PER_ROW_GROUP = 100_000
-# Beside a dataset's tables: their new contents while those are written, and their old ones once replaced.
-DRAFTS, REPLACED = "_drafts", "_replaced"
 
 # CSV settings under which any text is read back exactly as it was written.
 LOSSLESS_CSV = {
@@ -58,14 +59,14 @@ class TableExistsError(RuntimeError):
 
 def as_text(rows: DataFrame) -> DataFrame:
     """Every column as text: null is empty and nested values are JSON."""
+    options = ", ".join(f'"{name}", "{value}"' for name, value in LOSSLESS_JSON.items())
 
-    def text(field: StructField) -> Column:
-        name = quoted(field.name)
-        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            return F.coalesce(F.to_json(name, LOSSLESS_JSON), F.lit("")).alias(field.name)
-        return F.expr(f"coalesce(cast({name} as string), '') as {name}")
+    def text(field: StructField) -> str:
+        name, is_nested = quoted(field.name), isinstance(field.dataType, (ArrayType, MapType, StructType))
+        value = f"to_json({name}, map({options}))" if is_nested else f"cast({name} as string)"
+        return f"coalesce({value}, '') as {name}"
 
-    return rows.select(*map(text, rows.schema))
+    return rows.selectExpr(*map(text, rows.schema))
 
 
 def with_day_folders(rows: DataFrame, day: Column) -> DataFrame:
@@ -97,6 +98,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable()))
 
 
+def noted_schema(schema: StructType) -> dict[str, object]:
+    """A note that gives a version its exact columns, with no look at its files, and also if it has none."""
+    return {"schema": schema.toNullable().jsonValue()}
+
+
 def _own_work_folder() -> dict[str, int]:
     """Writes share one work folder by default, so a commit would also publish what a killed write had left there."""
     return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
@@ -110,6 +116,7 @@ class Table:
     path: str
     folders: tuple[str, ...] = DAY_FOLDERS
     csv_separator: str | None = None
+    max_file_rows: int | None = None
 
     @property
     def _format(self) -> dict[str, object]:
@@ -118,85 +125,126 @@ class Table:
         envelopes = {"parquet.block.row.count.limit": ENVELOPES_PER_ROW_GROUP} if ROUTE in self.folders else {}
         return {"format": "parquet", "datetimeRebaseMode": "CORRECTED", **envelopes}
 
-    def exists(self) -> bool:
-        return bool(Folder(self.path).names())
+    @property
+    def history(self) -> History:
+        return History(Folder(self.path))
 
-    def write(self, rows: DataFrame, mode: Mode, rebalance: bool = True, text: bool = False) -> None:
+    def partitions(self) -> Partitions:
+        """The writes that hold each partition now."""
+        version = self.history.newest()
+        return version.partitions if version else {part: [HOME] for part in partitions_in(Folder(self.path))}
+
+    def exists(self) -> bool:
+        version = self.history.newest()
+        return bool(version.partitions if version else Folder(self.path).names())
+
+    def write(
+        self,
+        rows: DataFrame,
+        mode: Mode,
+        rebalance: bool = True,
+        text: bool = False,
+        notes: Mapping[str, object] | None = None,
+    ) -> None:
         """Write rows that have the folder columns, typed or as text. Without rows, no mode changes a table.
 
         Rebalancing gathers each folder's rows into files of a good size, and splits a folder that is too large for one
         task. It can be left out when all rows go to one folder or a few. Writes that replace different partitions may
-        run side by side. A replacement is written as a ``draft`` first, so one that fails leaves the table as it was.
+        run side by side. All but an append to a plain folder go through a ``draft``, so one that fails changes nothing.
         """
-        by_partition = mode is Mode.REPLACE_PARTITIONS
-        exists = mode in (Mode.REPLACE, Mode.SKIP, Mode.FAIL) and self.exists()
-        if exists and mode is Mode.FAIL:
+        if mode is Mode.FAIL and self.exists():
             raise TableExistsError(f"{self.path} already exists")
-        if exists and mode is Mode.REPLACE:
-            draft = self.draft()
-            draft.write(rows, Mode.APPEND, rebalance, text)
-            if not draft.read((as_text(rows) if text else rows).schema).isEmpty():
-                self.publish(draft)
-        if exists:
+        if mode is Mode.SKIP and self.exists():
             return
         if rebalance:
             rows = rows.hint("rebalance", *self.folders)
-        (as_text(rows) if text else rows).write.save(
-            self.path,
-            mode="overwrite" if by_partition else "append",
-            partitionBy=list(self.folders),
-            partitionOverwriteMode="dynamic" if by_partition else "static",
-            **_own_work_folder(),
-            **self._format,
-        )
-
-    def _beside(self, folder: str) -> str:
-        dataset, name = posixpath.split(self.path)
-        return f"{dataset}/{folder}/{name}/{uuid.uuid4().hex}"
+        rows = as_text(rows) if text else rows
+        target = self if mode is Mode.APPEND and not (notes or self.history.numbers()) else self.draft()
+        limit = {"maxRecordsPerFile": self.max_file_rows} if self.max_file_rows else {}
+        options = _own_work_folder() | self._format | limit
+        rows.write.save(target.path, mode="append", partitionBy=list(self.folders), **options)
+        if target is self:
+            return
+        written = list(target.partitions())
+        # A table without folders gets a file even if there are no rows.
+        if written and (self.folders or not self.exists() or not target.read(rows.schema).isEmpty()):
+            self.publish(target, {Mode.REPLACE: [""], Mode.REPLACE_PARTITIONS: written}.get(mode, []), notes)
 
     def draft(self) -> Table:
         """A new, empty table of the same kind, which no reader of this one sees until it is published."""
-        return replace(self, path=self._beside(DRAFTS))
+        return replace(self, path=f"{self.path}/{WRITES}/{WRITE}={uuid.uuid4().hex}")
+
+    def _with_draft(self, kept: Partitions, draft: Table) -> Partitions:
+        write = draft.path.removeprefix(f"{self.path}/")
+        added = {part: [*kept.get(part, ()), write] for part in draft.partitions()}
+        return {part: writes for part, writes in sorted({**kept, **added}.items()) if writes}
 
-    def publish(self, draft: Table, parts: Iterable[str] = ("",)) -> None:
-        """Switch to a draft by renaming: as a whole, or only some top folders, which go if the draft lacks them.
+    def publish(self, draft: Table, parts: Iterable[str] = ("",), notes: Mapping[str, object] | None = None) -> None:
+        """In one step, drop the whole table, or only what is in or below some folders, and add a draft's rows.
 
-        Nothing is deleted. What is replaced stays under ``_replaced``, for a rollback or a retention rule.
+        Nothing is deleted. What is dropped stays on storage, for running queries, a restore or a retention rule.
         """
-        current, new, old = Folder(self.path), Folder(draft.path), Folder(self._beside(REPLACED))
-        for part in parts if current.has() else ("",):
-            if held := current.has(part):
-                rename(self.spark, current.location(part), old.location(part))
-            try:
-                if new.has(part):
-                    rename(self.spark, new.location(part), current.location(part))
-            except Exception:
-                if held:
-                    rename(self.spark, old.location(part), current.location(part))
-                raise
+        dropped = tuple(posixpath.join(part, "") for part in parts)
+
+        def change(held: Partitions) -> Partitions:
+            return self._with_draft({part: held[part] for part in held if not f"{part}/".startswith(dropped)}, draft)
+
+        self.history.commit(change, notes or {})
+
+    def swap(self, draft: Table, rewritten: Partitions) -> None:
+        """Publish a draft in place of just the writes that it was made from, which must all still be in the table."""
+
+        def change(held: Partitions) -> Partitions:
+            if not all(set(writes) <= set(held.get(part, ())) for part, writes in rewritten.items()):
+                raise ConcurrentWriteError(f"Part of {self.path} was replaced while it was being rewritten")
+            later = {part: [write for write in held[part] if write not in rewritten[part]] for part in rewritten}
+            return self._with_draft({**held, **later}, draft)
+
+        self.history.commit(change, {})
 
     def stage(self, rows: DataFrame, day: Column, mode: Mode, rebalance: bool = True) -> None:
         """Write rows as text, each in the folder of its own day."""
         self.write(with_day_folders(rows, day), mode, rebalance, text=True)
 
-    def _day_paths(self, day: date) -> list[str]:
+    def _load(self, paths: Sequence[str], base: str, schema: StructType | None, **options: object) -> DataFrame:
+        return self.spark.read.load(list(paths), schema=schema, basePath=base, mergeSchema=True, **self._format, **options)
+
+    def scans(self, partitions: Partitions, schema: StructType | None = None, **options: object) -> list[DataFrame]:
+        """Read some partitions, listing no others: one scan for the table's own folder, and one for all its writes."""
+        root, own, written = Folder(self.path), [], []
+        for part, writes in partitions.items():
+            for write in writes:
+                (own if write == HOME else written).append(root.location(f"{write}/{part}"))
+        bases = {self.path: own, root.location(WRITES): written}
+        return [self._load(paths, base, schema, **options).drop(WRITE) for base, paths in bases.items() if paths]
+
+    def _plain_day(self, below: str) -> Partitions:
         """A day's folder, if it exists; one for each table that has the day if this one is routed."""
-        root, below = Folder(self.path), f"{YEAR}={day:%Y}/{MONTH}={day:%m}/{DAY}={day}"
+        root = Folder(self.path)
         candidates = [f"{table}/{below}" for table in root.names()] if ROUTE in self.folders else [below]
-        return [root.location(folder) for folder in candidates if root.names(folder)]
+        return {part: [HOME] for part in candidates if root.names(part)}
 
-    def read(self, schema: StructType | None = None, day: date | None = None) -> DataFrame:
-        """Read the table, or one day of it without listing the others.
+    def read(self, schema: StructType | None = None, day: date | None = None, version: int | None = None) -> DataFrame:
+        """Read the table or an earlier version of it, or one day without listing the others.
 
-        With a schema, an absent table or day gives no rows. Without one, the columns of all files are merged.
+        With a schema, an absent table or day gives no rows. Without one, the columns are those that the version notes,
+        or else those of all files, merged.
         """
-        paths = self._day_paths(day) if day else [self.path]
-        if not (paths and self.exists()):
-            if schema is None:
-                raise FileNotFoundError(f"{self.path} has no rows{f' for {day}' if day else ''}")
-            return empty_frame(self.spark, schema)
-        rows = self.spark.read.load(paths, schema=schema, basePath=self.path, mergeSchema=True, **self._format)
-        return rows if schema is None else rows.select(*map(quoted, schema.names))
+        chosen = self.history.newest() if version is None else self.history.version(version)
+        below = f"{YEAR}={day:%Y}/{MONTH}={day:%m}/{DAY}={day}" if day else ""
+        if chosen:
+            if schema is None and "schema" in chosen.notes:
+                schema = StructType.fromJson(chosen.notes["schema"])
+            scans = self.scans({part: held for part, held in chosen.partitions.items() if part.endswith(below)}, schema)
+        elif day:
+            scans = self.scans(self._plain_day(below), schema)
+        else:
+            scans = [self._load([self.path], self.path, schema)] if Folder(self.path).names() else []
+        if schema is None and not scans:
+            raise FileNotFoundError(f"{self.path} has no rows{f' for {day}' if day else ''}")
+        if schema is None:
+            return union_all(scans)
+        return union_all([scan.select(*map(quoted, schema.names)) for scan in scans] or [empty_frame(self.spark, schema)])
 
     def read_text(self, columns: Sequence[str], day: date | None = None) -> DataFrame:
         """Read a staging table. For CSV, name the stored columns in their order; Spark skips those that go unused."""

@@ -24,15 +24,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a path that is not taken. On HDFS and local disks that is a single, atomic step."""
-    old, new = map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), (source, target))
-    filesystem = old.getFileSystem(spark._jsc.hadoopConfiguration())
-    filesystem.mkdirs(new.getParent())
-    if filesystem.exists(new) or not filesystem.rename(old, new):
-        raise OSError(f"{source} could not be renamed to {target}")
-
-
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a location, and its name there. Names are taken literally, never URL-decoded."""
     scheme, separator, rest = location.partition("://")
