@@ -295,3 +295,10 @@ def test_backups_with_invalid_names_are_logged(spark, awkward_dir, run):
     restore_plan(spark, awkward_dir, run)
     assert written(run, "logs", "restore_invalid_names", "backup_type") == [("units",), ("vaccine",)]
     assert written(run, "logs", "restore_plan", "load_id") == [(run.id,)] * 3
+
+
+@pytest.mark.parametrize("job", ["stock_position_load", "latest_backups_load"])
+def test_the_chosen_paths_reach_the_scan_of_the_payloads(spark, awkward_dir, executed_plans, configure, job):
+    configure({"spark.sql.maxMetadataStringLength": "100000"})
+    JOBS[job](spark, awkward_dir)
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(file_path.*ReadSchema: .*payload", "".join(executed_plans))

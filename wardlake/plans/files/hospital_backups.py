@@ -16,20 +16,19 @@ from wardlake.clock import reporting_month
 from wardlake.functions import paths
 from wardlake.functions.dates import iso_wall_clock
 from wardlake.functions.text import extract
-from wardlake.operators.joins import measured, with_keys
+from wardlake.operators.joins import measured
 from wardlake.operators.rows import among, with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize, scratch_folder
 from wardlake.sinks.tables import ROUTED_FOLDERS
 from wardlake.sources.archives import spilled_to, tar_members, whole
-from wardlake.sources.files import CONTENT_COLUMNS, chosen_files, landed_files, on_storage, with_payload
-from wardlake.sources.fixed_width import decoded_records, read_fixed_width, record_blocks
+from wardlake.sources.files import CONTENT_COLUMNS, chosen_files, files_named, landed_files, on_storage, with_payload
+from wardlake.sources.fixed_width import DATA_SUFFIX, LAYOUT_SUFFIX, decoded_records, read_fixed_width, record_blocks
 from wardlake.sources.sql_dump import read_sql_dumps
 
 RECORD_TABLES = ("triagem", "alta", "censo")
 DUMP_TABLES = ("evolucao", "receita", "cirurgia")
 DUMP_MEMBER = "hospital.sql"
-DATA_SUFFIX, LAYOUT_SUFFIX = "._S", "._Sd"
 # Hospitals fill a month's folder during its first days.
 GRACE_DAYS = 6
 # Members up to this size travel in their rows, which is cheaper than a file on shared storage for each.
@@ -154,7 +153,7 @@ def latest_backups_load(
     winners = measured(among(newest_backups(files), "folder", folders).where(~skipped))
 
     def chosen(kind: str) -> DataFrame:
-        return with_keys(files, winners.where(F.col("kind") == kind), "file_path")
+        return files_named(files, winners.where(F.col("kind") == kind))
 
     records, statements = concurrently(
         spark, lambda: load_record_backups(run, chosen("openbase")), lambda: load_dump_backups(run, chosen("sql"))

@@ -12,12 +12,15 @@ from wardlake.functions import paths
 from wardlake.functions.dates import month_in_stem
 from wardlake.functions.names import Names, made_distinct, named_values, renamed, safe_names
 from wardlake.run import Run
-from wardlake.session import concurrently, materialize
+from wardlake.session import concurrently, materialize, scratch_folder
 from wardlake.sinks.tables import DAY, ROUTE, ROUTED_FOLDERS, Mode, with_route
-from wardlake.sources.archives import cut_by, zip_members
-from wardlake.sources.delimited import COMMA, csv_rows, unnamed_cells
+from wardlake.sources.archives import spilled_to, zip_members
+from wardlake.sources.delimited import COMMA, csv_pieces, csv_rows, unnamed_cells
 from wardlake.sources.files import chosen_files, landed_files
 
+# A larger member is inflated to scratch space, where many tasks can find its records.
+INLINE_BYTES = 16 * 2**20
+
 
 def _envelope_names(raw: list[str]) -> Names:
     return made_distinct(safe_names(raw))
@@ -28,6 +31,15 @@ def export_month(path: Column | str, default: date) -> Column:
     return F.coalesce(month_in_stem(paths.stem(path)), F.lit(default.replace(day=1)))
 
 
+def csv_members(archives: DataFrame) -> DataFrame:
+    """The archives' CSV members as pieces, and a row with an ``error`` for each archive that cannot be read."""
+    with scratch_folder(archives.sparkSession, "members") as scratch:
+        members = materialize(zip_members(archives, ".csv", spilled_to(scratch, INLINE_BYTES)).drop("rows_before"))
+        spilled = members.where(F.col("location").isNotNull())
+        pieces = csv_pieces(members.where(F.col("location").isNull()).drop("location"), COMMA)
+        return pieces if spilled.isEmpty() else pieces.unionByName(materialize(csv_pieces(spilled, COMMA)))
+
+
 def member_envelopes(members: DataFrame, month: Column) -> DataFrame:
     """One JSON text per row of the archives' CSV members, with the table that it belongs to and its month."""
     table = renamed(F.array(paths.stem("member_name")), safe_names)[0]
@@ -65,7 +77,7 @@ def registry_export_load(
     run = run or Run.trial(spark)
     landed = landed_files(spark, data_dir, "registry/", r"(?i).*\.zip")
     chosen = chosen_files(landed, archives, since, run.today)
-    members = materialize(zip_members(chosen, ".csv", cut_by(COMMA.pieces)))
+    members = csv_members(chosen)
     unreadable = F.col("error").isNotNull()
     month = F.lit(complete_date(reference_date)) if reference_date else export_month("file_path", run.today)
     envelopes = run.stamp(member_envelopes(members.where(~unreadable), month))

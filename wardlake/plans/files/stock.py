@@ -16,13 +16,13 @@ from wardlake.functions.arrays import first_case, let
 from wardlake.functions.dates import day_first_date, iso_date
 from wardlake.functions.names import named_values
 from wardlake.functions.text import or_else
-from wardlake.operators.joins import measured, with_keys
+from wardlake.operators.joins import measured
 from wardlake.operators.rows import union_all, with_computed
 from wardlake.run import Run
 from wardlake.session import concurrently, materialize
 from wardlake.sinks.tables import ROUTE, ROUTED_FOLDERS, Mode, Table, with_route
 from wardlake.sources.delimited import Dialect, cell, csv_rows
-from wardlake.sources.files import landed_files
+from wardlake.sources.files import files_named, landed_files
 
 DIALECT = Dialect(";", backslash_escapes=True)
 FILE_NAME = r"([^/]+)/([^/]+)_(\d{4}-\d\d-\d\d)\.csv"
@@ -147,7 +147,7 @@ def load_snapshots(run: Run, files: DataFrame, profiles: Sequence[str]) -> list[
 
     def load(profile: str) -> DataFrame:
         chosen = checked.where(F.col("newest") & (F.col("profile") == profile))
-        rows = materialize(conformed_rows(with_keys(files, chosen, "file_path"), profile))
+        rows = materialize(conformed_rows(files_named(files, chosen), profile))
         _replace_depots(run, profile, chosen.rows, rows)
         return rows
 

@@ -86,7 +86,7 @@ def day_archives(spark: SparkSession, data_dir: str, days: Sequence[date], secti
 
 
 def archive_acts(archives: DataFrame) -> DataFrame:
-    """The ``acts`` of some archives. One task inflates an archive, and all share the parsing of its members."""
+    """The ``acts`` of some archives. Parsing costs far more than inflating, so all tasks share the members."""
     return acts(spread(zip_members(archives, ".xml"), "file_path", "member_name"))
 
 

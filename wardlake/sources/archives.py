@@ -2,6 +2,9 @@
 
 Rows have ``file_path``, ``member_name`` and ``size_bytes``. An archive that cannot be read to its end gives none of its
 members, and one row with an ``error`` instead.
+
+A ZIP archive's directory says where each member lies. So a large one is divided into *parts*, runs of members that a
+task inflates without reading anything else. A gzip stream has no such directory, and is inflated by one task.
 """
 
 from __future__ import annotations
@@ -10,21 +13,26 @@ import gzip
 import hashlib
 import io
 import itertools
+import json
 import lzma
 import re
 import shutil
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlake import storage
-from wardlake.sources.files import shared_out
+from wardlake.operators.joins import measured
+from wardlake.operators.rows import union_all
+from wardlake.session import materialize
+from wardlake.sources.files import fetched, shared_out, split_by_size, unloaded
 
 # How a member's content becomes rows. It is given a text that no other member has, and the content as a stream.
 Take = Callable[[str, BinaryIO], Iterable[dict]]
@@ -42,6 +50,15 @@ MEMBERS = pa.schema(
 )
 BATCH_BYTES = 16 * 2**20
 BATCH_ROWS = 10_000
+# The most packed bytes in a part, unless a single member has more.
+PART_BYTES = 32 * 2**20
+# What a task has to know of a directory entry to inflate and check its member.
+ENTRY_FIELDS = (
+    "filename", "orig_filename", "header_offset", "flag_bits", "compress_type", "compress_size", "file_size", "CRC",
+)
+PARTS = "part_no int, entries string, first_byte bigint, location string, payload binary, error string"
+# An archive without members: only the record that ends a directory.
+EMPTY_ZIP = b"PK\x05\x06" + bytes(18)
 
 # What the standard library raises for damaged, encrypted or unsupported archives. Errors of the storage itself are not
 # among them: those fail the task, and Spark tries it again.
@@ -49,18 +66,29 @@ DAMAGED_TAR = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError)
 DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
 
-def _expand(archives: DataFrame, members_of: Callable[[str, BinaryIO], Iterable[dict]]) -> DataFrame:
-    def members(path: str, location: str | None, payload: pa.BinaryScalar) -> Iterator[dict]:
+def _opened(location: str | None, payload: bytes | None) -> BinaryIO:
+    return io.BufferedReader(storage.open_file(location)) if location else io.BytesIO(payload)
+
+
+def _described(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _expand(sources: DataFrame, members_of: Callable[..., Iterable[dict]], *more: str) -> DataFrame:
+    """The rows that a function gives for each source's ``file_path``, its content as a stream, and any further columns."""
+
+    def members(payload: pa.BinaryScalar, source: dict) -> Iterator[dict]:
+        path, location, *arguments = source.values()
         if not (location or payload.is_valid):
             yield {"file_path": path, "error": "no content"}
             return
-        with io.BufferedReader(storage.open_file(location)) if location else io.BytesIO(payload.as_py()) as stream:
-            yield from ({"file_path": path} | member for member in members_of(path, stream))
+        with _opened(location, payload.as_py()) as stream:
+            yield from ({"file_path": path} | member for member in members_of(path, stream, *arguments))
 
     def expand_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
-        for paths, locations, payloads in (batch.columns for batch in batches):
-            for member in itertools.chain(*map(members, paths.to_pylist(), locations.to_pylist(), payloads)):
+        for batch in batches:
+            for member in itertools.chain(*map(members, batch["payload"], batch.drop_columns("payload").to_pylist())):
                 held.append(member)
                 held_bytes += len(member.get("payload", b""))
                 if held_bytes >= BATCH_BYTES or len(held) >= BATCH_ROWS:
@@ -68,8 +96,8 @@ def _expand(archives: DataFrame, members_of: Callable[[str, BinaryIO], Iterable[
                     held, held_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, MEMBERS)
 
-    sources = shared_out(archives).select("file_path", "location", "payload")
-    return sources.mapInArrow(expand_archives, from_arrow_schema(MEMBERS))
+    given = sources.select("file_path", "location", *more, "payload")
+    return given.mapInArrow(expand_archives, from_arrow_schema(MEMBERS))
 
 
 def whole(_: str, content: BinaryIO) -> Iterator[dict]:
@@ -104,36 +132,120 @@ def _read_to_end(stream: BinaryIO) -> None:
         pass
 
 
+def _directory(stream: BinaryIO, refuse_parent_paths: bool) -> list[zipfile.ZipInfo]:
+    """An archive's entries, in the order in which their members lie."""
+    entries = sorted(zipfile.ZipFile(stream).infolist(), key=lambda entry: entry.header_offset)
+    for entry in entries:
+        if refuse_parent_paths and ".." in re.split(r"[/\\]", entry.filename):
+            raise ValueError(f"member {entry.filename!r} leads out of its folder")
+    ends = (entry.header_offset + entry.compress_size for entry in entries)
+    if any(entry.header_offset <= end_before for entry, end_before in zip(entries, [-1, *ends])):
+        raise zipfile.BadZipFile("members overlap, or lie outside the archive")
+    return entries
+
+
+def _contents(stream: BinaryIO, entries: Iterable[zipfile.ZipInfo]) -> Iterator[tuple[zipfile.ZipInfo, BinaryIO]]:
+    """Open members by their offsets. The reader starts on an empty archive, so it does not read the directory again."""
+    archive = zipfile.ZipFile(io.BytesIO(EMPTY_ZIP))
+    archive.fp = stream
+    for entry in entries:
+        with archive.open(entry) as content:
+            yield entry, content
+
+
+def _damage(stream: BinaryIO, entries: Iterable[zipfile.ZipInfo]) -> list[dict]:
+    """One row with the first error among some members, or none."""
+    try:
+        for _, content in _contents(stream, entries):
+            _read_to_end(content)
+    except DAMAGED_ZIP as error:
+        return [{"error": _described(error)}]
+    return []
+
+
+def _runs(entries: Sequence[zipfile.ZipInfo], part_bytes: int) -> list[list[zipfile.ZipInfo]]:
+    """Group neighbours into parts. A member that packs very well counts by an eighth of its inflated size."""
+    runs, filled = [], part_bytes
+    for entry in entries:
+        weight = max(entry.compress_size, entry.file_size // 8) + len(entry.filename) + zipfile.sizeFileHeader
+        if filled + weight > part_bytes:
+            runs.append([])
+            filled = 0
+        runs[-1].append(entry)
+        filled += weight
+    return runs
+
+
+def _parts(archives: DataFrame, part_bytes: int, refuse_parent_paths: bool) -> DataFrame:
+    """The ``PARTS`` of archives, from their directories alone. One that came in its row is shared out in slices."""
+
+    def plan(location: str | None, payload: bytes | None) -> Iterator[tuple]:
+        if not location and payload is None:
+            yield 0, None, None, None, None, "no content"
+            return
+        try:
+            with _opened(location, payload) as stream:
+                runs = _runs(_directory(stream, refuse_parent_paths), part_bytes)
+        except DAMAGED_ZIP as error:
+            yield 0, None, None, None, None, _described(error)
+            return
+        starts = [run[0].header_offset for run in runs]
+        for number, (run, start, stop) in enumerate(zip(runs, starts, [*starts[1:], None])):
+            listed = json.dumps([[getattr(entry, name) for name in ENTRY_FIELDS] for entry in run])
+            yield number, listed, 0 if location else start, location, None if location else payload[start:stop], None
+
+    return fetched(unloaded(archives).select("file_path", "location", "payload"), ["location", "payload"], plan, PARTS)
+
+
+def _entries_of(listed: str, first_byte: int) -> Iterator[zipfile.ZipInfo]:
+    for values in json.loads(listed):
+        entry = zipfile.ZipInfo()
+        for name, value in zip(ENTRY_FIELDS, values):
+            setattr(entry, name, value)
+        entry.header_offset -= first_byte
+        yield entry
+
+
 def zip_members(
     archives: DataFrame, suffix: str = "", take: Take = whole, refuse_parent_paths: bool = False
 ) -> DataFrame:
     """Every file in each archive whose name has a suffix.
 
-    ``refuse_parent_paths`` fails an archive that has ``..`` in a member's path.
+    ``refuse_parent_paths`` fails an archive that has ``..`` in a member's path. All members are checked before any is
+    taken, in a large archive by all its parts side by side, so nothing that was inflated has to be held or shuffled.
     """
 
-    def verified(stream: BinaryIO) -> zipfile.ZipFile:
-        archive = zipfile.ZipFile(stream)
-        for entry in archive.infolist():
-            if refuse_parent_paths and ".." in re.split(r"[/\\]", entry.filename):
-                raise ValueError(f"member {entry.filename!r} leads out of its folder")
-            with archive.open(entry) as member:
-                _read_to_end(member)
-        return archive
+    def taken(key: str, stream: BinaryIO, entries: Iterable[zipfile.ZipInfo]) -> Iterator[dict]:
+        files = (one for one in entries if one.filename.endswith(suffix) and not one.filename.endswith(("/", "\\")))
+        for entry, content in _contents(stream, files):
+            described = {"member_name": entry.filename, "size_bytes": entry.file_size}
+            yield from (described | piece for piece in take(f"{key}/{entry.header_offset}", content))
 
-    def members_of(path: str, stream: BinaryIO) -> Iterator[dict]:
+    def of_archive(path: str, stream: BinaryIO) -> Iterable[dict]:
         try:
-            archive = verified(stream)
+            entries = _directory(stream, refuse_parent_paths)
         except DAMAGED_ZIP as error:
-            yield {"error": f"{type(error).__name__}: {error}"}
-            return
-        for entry in archive.infolist():
-            if entry.filename.endswith(suffix) and not entry.filename.endswith(("/", "\\")):
-                described = {"member_name": entry.filename, "size_bytes": entry.file_size}
-                with archive.open(entry) as member:
-                    yield from (described | part for part in take(f"{path}/{entry.header_offset}", member))
+            return [{"error": _described(error)}]
+        return _damage(stream, entries) or taken(f"{path}/0", stream, entries)
+
+    def check_part(_: str, stream: BinaryIO, listed: str, first_byte: int, part_no: int) -> Iterable[dict]:
+        return (found | {"rows_before": part_no} for found in _damage(stream, _entries_of(listed, first_byte)))
+
+    def of_part(path: str, stream: BinaryIO, listed: str, first_byte: int) -> Iterable[dict]:
+        return taken(f"{path}/{first_byte}", stream, _entries_of(listed, first_byte))
 
-    return _expand(archives, members_of)
+    small, large, part_bytes, tasks = split_by_size(archives, PART_BYTES)
+    members = _expand(shared_out(small), of_archive)
+    if large is None:
+        return members
+    parts = materialize(_parts(large, part_bytes, refuse_parent_paths).repartition(tasks))
+    planned = parts.where(F.col("error").isNull())
+    damaged = _expand(planned, check_part, "entries", "first_byte", "part_no").withColumnRenamed("rows_before", "part_no")
+    errors = union_all(rows.select("file_path", "part_no", "error").dropna() for rows in (parts, damaged))
+    failed = measured(errors.groupBy("file_path").agg(F.min_by("error", "part_no").alias("error")))
+    sound = planned.join(failed.join_side, "file_path", "left_anti")
+    sound = sound if failed.is_small else sound.repartition(tasks)
+    return union_all([members, _expand(sound, of_part, "entries", "first_byte"), failed.rows])
 
 
 def tar_members(archives: DataFrame, wanted: Mapping[str, Take]) -> DataFrame:
@@ -153,7 +265,7 @@ def tar_members(archives: DataFrame, wanted: Mapping[str, Take]) -> DataFrame:
                 found = {entry.name: taken(path, entry, archive.extractfile(entry)) for entry in entries}
                 _read_to_end(inflated)
         except DAMAGED_TAR as error:
-            return [{"error": f"{type(error).__name__}: {error}"}]
+            return [{"error": _described(error)}]
         return itertools.chain(*found.values()) if found else [{"error": "none of the wanted members"}]
 
-    return _expand(archives, members_of)
+    return _expand(shared_out(archives), members_of)

@@ -1,8 +1,8 @@
 """CSV files that each have their own header, read with their row numbers.
 
 Spark's CSV source gives all files one schema by position and forgets the order of rows. Exports whose columns drift,
-or whose first row decides something, need both. Here one scan cuts each file into records; blocks of records are then
-shared between tasks, so that one large file does not hold the others up. Everything runs in the JVM.
+or whose first row decides something, need both. Here a large file on storage is first cut into pieces by many tasks
+(see ``csv_ranges``). The JVM cuts each piece or small file into records, shares them out in blocks, and decodes them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.arrays import let
 from wardlake.operators.rows import spread, with_computed
-from wardlake.sources.files import in_pieces
+from wardlake.sources.csv_ranges import cut_by_range
+from wardlake.sources.files import in_pieces, split_by_size, with_payload
 
 RECORDS_PER_BLOCK = 2000
 PIECE_BYTES = 16 * 2**20
@@ -117,6 +118,20 @@ def csv_headers(files: DataFrame, dialect: Dialect) -> DataFrame:
     return starts.withColumn("header", dialect.header(F.col("payload"))).drop("payload", "rows_before")
 
 
+def csv_pieces(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Files as pieces that each start with their header: a ``payload``, and the number of ``rows_before`` it."""
+
+    def whole(small: DataFrame) -> DataFrame:
+        return with_payload(small).withColumn("rows_before", F.lit(0).cast("bigint"))
+
+    if "location" not in files.columns:
+        return whole(files)
+    small, large, range_bytes, tasks = split_by_size(files, PIECE_BYTES)
+    if large is None:
+        return whole(small)
+    return whole(small).unionByName(cut_by_range(large.drop("payload"), dialect, range_bytes, tasks))
+
+
 def csv_rows(
     files: DataFrame,
     dialect: Dialect,
@@ -130,7 +145,7 @@ def csv_rows(
     row whose number and cells are null. Pieces of a larger file say in ``rows_before`` where their numbers go on.
     """
     if "rows_before" not in files.columns:
-        files = in_pieces(files, functools.partial(dialect.pieces, piece_bytes=PIECE_BYTES))
+        files = csv_pieces(files, dialect)
     rows_before = F.col("rows_before")
 
     def into_blocks(records: Column) -> Column:

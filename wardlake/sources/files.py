@@ -10,7 +10,7 @@ import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date, timedelta
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +23,7 @@ from wardlake import storage
 from wardlake.clock import midnight, resolve_date
 from wardlake.functions.arrays import offsets
 from wardlake.functions.dates import instant
+from wardlake.operators.joins import Measured, with_keys
 from wardlake.operators.rows import literal_rows, spread_if_lumped, union_all
 from wardlake.session import materialize
 from wardlake.sinks.files import write_files
@@ -32,6 +33,8 @@ CONTENT_COLUMNS = ("size_bytes", "location", "payload")
 BLOCK_BYTES = 2**20
 # How many bytes a task that reads by range should get, at least and at most.
 TASK_BYTES = (2**17, 2**26)
+# Chosen files whose rows are no larger than this in all are named in a filter.
+FILTER_BYTES = 2**22
 ENTRY_COLUMNS = "file_path string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 
 
@@ -93,6 +96,14 @@ def chosen_files(files: DataFrame, glob: str, since: str | date | None, today: d
     return files.where(F.col("modified_at") >= instant(midnight(resolve_date(since, today)), "UTC")) if since else files
 
 
+def files_named(files: DataFrame, chosen: Measured) -> DataFrame:
+    """The files with a chosen ``file_path``. A short list reaches the scan, which can then pass over other payloads."""
+    if not chosen.is_small or chosen.size_bytes > FILTER_BYTES:
+        return with_keys(files, chosen, "file_path")
+    paths = [f"string(x'{path}')" for (path,) in chosen.rows.select(F.hex("file_path")).collect()]
+    return files.where(f"file_path in ({', '.join(paths) or 'null'})")
+
+
 def unloaded(files: DataFrame) -> DataFrame:
     """Files with both ``location`` and ``payload``, of which at least one is null."""
     absent = {"location": F.lit(None).cast("string"), "payload": F.lit(None).cast("binary")}
@@ -142,6 +153,32 @@ def fetched(rows: DataFrame, arguments: Sequence[str], fetch: Callable[..., Iter
     return rows.mapInArrow(fetch_rows, StructType([*kept, *added]))
 
 
+class Split(NamedTuple):
+    """Files of at most ``share_bytes``, and the larger ones, if any, with the number of ``tasks`` that those are worth."""
+
+    small: DataFrame
+    large: DataFrame | None
+    share_bytes: int
+    tasks: int
+
+
+def split_by_size(files: DataFrame, most_bytes: int) -> Split:
+    """Set apart the files that would hold a job up in one task: those over a core's share of all, or over a size."""
+
+    def size_of(location: str) -> Iterator[tuple]:
+        with storage.open_file(location) as file:
+            yield location, file.size()
+
+    if "size_bytes" not in files.columns and "location" in files.columns:
+        files = materialize(fetched(files, ["location"], size_of, "location string, size_bytes bigint"))
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.zeroifnull(F.length("payload"))
+    total, largest = files.agg(F.sum(size), F.max(size)).fillna(0).first()
+    share = min(max(total // files.sparkSession.sparkContext.defaultParallelism, TASK_BYTES[0]), most_bytes)
+    if largest <= share:
+        return Split(files, None, share, 0)
+    return Split(files.where(size <= share), files.where(size > share), share, _tasks_for(files.sparkSession, total))
+
+
 def in_pieces(files: DataFrame, cut: Callable[[BinaryIO], Iterable[tuple[int, bytes]]]) -> DataFrame:
     """Files as pieces, each a ``payload`` with the number of ``rows_before`` it.
 
