@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.builders import event, visit
+from tests.support import assert_same_rows, write_tables
 from wardlake.catalog import JOBS
 from wardlake.sinks.keyed import KeyedTable
 from wardlake.sinks.tables import Table
@@ -23,6 +25,7 @@ STREAMS = [
     ("stream_active_users", "usage_events", KeyedTable, "replace"),
     ("stream_lab_results_upsert", "api_responses", KeyedTable, "replace"),
     ("stream_run_states", "run_states", KeyedTable, "replace"),
+    ("stream_usage_report", "usage_events", KeyedTable, "replace"),
 ]
 
 
@@ -72,3 +75,56 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp
     assert_same_rows(current, brute_force.expected_rows("stream_run_states", awkward_dir))
     assert not list(lake.glob("streams/*/replay-*"))
     assert len(list(lake.glob("current/runs/commits/*.json"))) >= 3
+
+
+@pytest.fixture
+def deliver(tmp_path):
+    """A function that adds a file of rows to a folder of deliveries, and returns that folder."""
+    (folder := tmp_path / "deliveries").mkdir()
+
+    def add_file(table: str, rows: list[dict]) -> str:
+        written = pq.read_table(f"{write_tables(tmp_path / 'next', **{table: rows})}/{table}.parquet")
+        pq.write_table(written, folder / f"{len(list(folder.iterdir()))}.parquet")
+        return str(folder)
+
+    return add_file
+
+
+def remembered(run, stream: str, operator: int = 0) -> int:
+    """The rows in a state store. Spark's reader of those cannot take the space in the lake's path."""
+    progress = Path(run.path("streams", stream, "progress").removeprefix("file:"))
+    (link := progress.parents[3] / f"state_{operator}").symlink_to(progress)
+    return run.spark.read.load(str(link), "statestore", operatorId=operator).count()
+
+
+@pytest.mark.parametrize("memory_hours", [24, 0.00001], ids=["remembered", "forgotten"])
+def test_a_late_event_corrects_its_own_count_and_the_baselines_after_it(spark, tmp_path, run, deliver, memory_hours):
+    deliveries = [
+        [event("2026-01-05 23:40"), event("2026-01-12 23:10"), event("2026-01-09 10:00", kind=None, user=None)],
+        [event("2026-02-09 10:00"), event("2026-01-12 22:50", user="2")],
+        [event("2026-01-05 23:45"), event("2026-01-05 23:05", user="3"), event("2026-01-06 00:00", kind=None)],
+    ]
+    for events in deliveries:
+        options = {"deliveries": deliver("usage_events", events), "memory_hours": memory_hours}
+        report = JOBS["stream_usage_report"](spark, "", run, **options)
+    at_once = write_tables(tmp_path / "all", usage_events=sum(deliveries, []))
+    assert_same_rows(report, brute_force.expected_rows("usage_report", at_once))
+    assert all((remembered(run, "usage_report", operator) >= 7) == (memory_hours == 24) for operator in (0, 1))
+
+
+@pytest.mark.parametrize(("memory_hours", "days_read"), [(96, []), (0.00001, ["2026-01-05"])], ids=["recent", "late"])
+def test_only_rows_of_forgotten_days_are_looked_up_in_the_table(
+    spark, run, deliver, monkeypatch, memory_hours, days_read
+):
+    scans, looked_up = Table.scans, []
+
+    def recording(table, partitions, schema=None):
+        looked_up.extend(part[-10:] for part in partitions if schema.names == ["row_id"])
+        return scans(table, partitions, schema)
+
+    monkeypatch.setattr(Table, "scans", recording)
+    first, second, third = visit(1, 1, "2026-01-05 10:00"), visit(2, 1, "2026-02-09 10:00"), visit(3, 2, "2026-01-05 11:00")
+    for rows in ([first, first], [second], [first, third]):
+        landed = JOBS["stream_visits_landing"](spark, "", run, deliveries=deliver("visit_records", rows), memory_hours=memory_hours)
+    assert sorted(row.row_id for row in landed.collect()) == [1, 2, 3] and looked_up == days_read
+    assert remembered(run, "visit_versions") == (2 if days_read else 3)

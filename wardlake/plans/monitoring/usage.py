@@ -60,37 +60,39 @@ def _events_for(events: DataFrame, checks: range, slots_back: int) -> DataFrame:
     return events.where((created >= start) & (created < end)).withColumn("slot", slot_of(created))
 
 
-def _by_check(slots: DataFrame) -> DataFrame:
+def by_check(slots: DataFrame) -> DataFrame:
     """Rows of slots, once for each ``check``, scheduled or not, whose interval would hold the slot."""
     slot, check = F.col("slot"), F.col("check")
     near = slots.withColumn("check", F.explode(F.array(slot + 1, slot + 2)))
     return near.where((check == slot + 1) | ~_is_busy(check))
 
 
-def count_by_page(events: DataFrame, period: str) -> DataFrame:
-    """``events`` per period, type, status and the ``page`` in their parameters.
-
-    Parsing is the costly part. Parameters that cannot spell the word are ignored, and equal ones are counted first.
-    """
+def _worth_parsing() -> Column:
+    """An event's parameters, unless they cannot spell the word ``page``."""
     given = F.col("parametros_adicionais")
-    worth_parsing = F.when(given.contains("page") | given.contains("\\u"), given).alias("parameters")
-    alike = events.groupBy(period, "tipo_evento", "resultado", worth_parsing).count()
-    return (
-        json.with_parsed(alike, "parsed", F.col("parameters"), keep_digits=True)
-        .withColumn("page", json.text("parsed", "$.params[0].page"))
-        .groupBy(period, *GROUP)
-        .agg(F.sum("count").alias("events"))
-    )
+    return F.when(given.contains("page") | given.contains("\\u"), given)
+
+
+def with_page(events: DataFrame) -> DataFrame:
+    """Add the ``page`` in each event's parameters."""
+    parsed = json.with_parsed(events, "parsed", _worth_parsing(), keep_digits=True)
+    return parsed.withColumn("page", json.text("parsed", "$.params[0].page")).drop("parsed")
+
+
+def count_by_page(events: DataFrame, period: str) -> DataFrame:
+    """``events`` per period, type, status and page. Parsing is the costly part, so equal parameters are counted first."""
+    alike = events.groupBy(period, "tipo_evento", "resultado", _worth_parsing().alias("parametros_adicionais")).count()
+    return with_page(alike).groupBy(period, *GROUP).agg(F.sum("count").alias("events"))
 
 
 def check_users(events: DataFrame, checks: range) -> DataFrame:
     """The distinct ``users`` in the interval of each check. Counts of slots could not be added up to give them."""
-    return _by_check(_events_for(events, checks, 2)).groupBy("check").agg(F.count_distinct("autor_cpf").alias("users"))
+    return by_check(_events_for(events, checks, 2)).groupBy("check").agg(F.count_distinct("autor_cpf").alias("users"))
 
 
-def check_counts(counts: DataFrame, users: DataFrame, checks: range) -> DataFrame:
-    """Each check's events per group, beside the group's average over the week that ends at the check."""
-    check, kind, events = F.col("check"), F.col("tipo_evento"), F.col("events")
+def with_weeks(counts: DataFrame) -> DataFrame:
+    """From counts per ``slot``: each group's events in the ``half_hour``, ``hour`` and ``week`` before a ``check``."""
+    check, events = F.col("check"), F.col("events")
     just_before = check == F.col("slot") + 1
     steps = (
         counts.withColumn("check", F.explode(F.array(F.col("slot") + 1, F.col("slot") + 2)))
@@ -100,8 +102,12 @@ def check_counts(counts: DataFrame, users: DataFrame, checks: range) -> DataFram
     # The difference of two running totals costs the same for a week as for an hour.
     history = Window.partitionBy(*GROUP).orderBy("check")
     before_week = F.sum("half_hour").over(history.rangeBetween(Window.unboundedPreceding, -SLOTS_PER_WEEK))
-    weekly = steps.withColumn("week", F.sum("half_hour").over(history) - F.zeroifnull(before_week))
+    return steps.withColumn("week", F.sum("half_hour").over(history) - F.zeroifnull(before_week))
 
+
+def compared_with_weeks(weekly: DataFrame, users: DataFrame, checks: range) -> DataFrame:
+    """Each check's events per group, beside the group's average over the week that ends at the check."""
+    check, kind, events = F.col("check"), F.col("tipo_evento"), F.col("events")
     busy = _is_busy(check)
     intervals = F.when(busy, INTERVALS_PER_WEEK[30]).otherwise(INTERVALS_PER_WEEK[60])
     section = F.when(starts_with_any(kind, ACCESS_TYPES), "access").when(starts_with_any(kind, USE_TYPES), "use")
@@ -127,7 +133,7 @@ def check_alerts(counts: DataFrame, checks: range, development: bool = False) ->
     In the app's ``development`` environment, development logins are normal.
     """
     kind, status = F.col("tipo_evento"), F.col("resultado")
-    seen = _by_check(counts).where(_is_scheduled(F.col("check"), checks))
+    seen = by_check(counts).where(_is_scheduled(F.col("check"), checks))
     development_login = starts_with_any(kind, ACCESS_TYPES) & kind.contains("desenvolvimento")
     rules = F.array(
         F.when(development_login & F.lit(not development), "dev_login"),
@@ -171,7 +177,7 @@ def usage_report(
     run = run or Run.trial(spark)
     events, checks = read_raw(spark, data_dir, "usage_events"), _chosen_checks(check_at, after, through or run.now)
     counts = materialize(count_by_page(_events_for(events, checks, SLOTS_PER_WEEK), "slot"))
-    compared = check_counts(counts, check_users(events, checks), checks)
+    compared = compared_with_weeks(with_weeks(counts), check_users(events, checks), checks)
     report, _ = concurrently(
         spark,
         lambda: run.append(run.table("reports", "usage_counts"), compared),

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over folders of delivered files.
 
-Rows can be weeks late and must still count, so no watermark could bound a state store. Each stream keeps its state in
-its own output table instead, and a batch appends to that table or rewrites only the parts that it touches.
+Rows can be weeks late and must still count, so no watermark is ever set on their own times. A stream that uses Spark's
+state store bounds it by when rows arrived, and turns to its output table for what is older. The others keep all their
+state in that table. A batch appends to it or rewrites only the parts that it touches.
 """

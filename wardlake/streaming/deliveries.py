@@ -6,12 +6,15 @@ import json
 import math
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.run import Run
+from wardlake.session import scratch_folder
 from wardlake.sources.raw import SCHEMAS, raw_path, read_raw
 from wardlake.storage import Folder
 
@@ -20,6 +23,7 @@ FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 # The file that says how a replay began, once that is chosen and complete.
 REPLAY_RECORD = "replay.json"
+ARRIVED = "arrived_at"
 
 
 def read_deliveries(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -73,10 +77,36 @@ def open_stream(
     return stream.where(wanted)
 
 
-def drain(run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+def with_arrival(stream: DataFrame, memory: timedelta) -> DataFrame:
+    """Add the time of each row's batch, under a watermark. It bounds a state store, and no row is ever behind it.
+
+    Spark records that time with the batch, so one that is run again gets the same.
+    """
+    return stream.withColumn(ARRIVED, F.current_timestamp()).withWatermark(ARRIVED, f"{memory.total_seconds()} seconds")
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold a batch in scratch space for a block, so that it passes the state store once however often it is read."""
+    with scratch_folder(batch.sparkSession, "batch") as scratch:
+        batch.write.parquet(scratch, mode="append")
+        yield batch.sparkSession.read.schema(batch.schema).parquet(scratch)
+
+
+def stream_id(run: Run, name: str) -> str:
+    """The id of a stream that has been started. It lasts as long as the stream's saved progress and state."""
+    return json.loads(Folder(run.path("streams", name, "progress")).read("metadata"))["id"]
+
+
+def drain(
+    run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> None:
     """Handle every batch that has arrived since the stream's saved progress, then stop.
 
     A batch that was interrupted is handed over again under the same number, so ``handle`` has to be idempotent.
     """
-    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    writer.option("checkpointLocation", run.path("streams", name, "progress")).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", run.path("streams", name, "progress")).start()
+    query.awaitTermination()
+    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+        raise RuntimeError(f"The clock went back by more than the memory of the stream {name}, which dropped rows")

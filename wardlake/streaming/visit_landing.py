@@ -1,43 +1,83 @@
-"""Land overlapping deliveries of visit versions, each version exactly once."""
+"""Land overlapping deliveries of visit versions, each version exactly once.
+
+Spark's state store remembers the versions that arrived lately and drops their repeats. Copies of a version belong to the
+same day, so if a day's first row came lately too, whatever passes is new. Only rows of older days are looked up in the
+stored table, and a batch without any does not read it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.rows import first_rows
+from wardlake.operators.rows import union_all
 from wardlake.run import Run
 from wardlake.sinks.tables import DAY, Mode, Table, with_day_folders
-from wardlake.streaming.deliveries import drain, open_stream
+from wardlake.sinks.versions import values_of
+from wardlake.streaming.deliveries import ARRIVED, computed_once, drain, open_stream, stream_id, with_arrival
 
+STREAM = "visit_versions"
+# Loads look back three days, so the copies of a version come within four.
+MEMORY_HOURS = 96
 
-def _possible_repeats(table: Table, batch: DataFrame) -> DataFrame:
-    """The stored ids that a batch could repeat. Copies of a version were written on the same day."""
-    days, lowest, highest = batch.agg(F.collect_set(DAY), F.min("row_id"), F.max("row_id")).first()
-    stored = table.read(batch.select("row_id", DAY).schema)
-    return stored.where(F.col(DAY).isin(days) & F.col("row_id").between(lowest, highest))
 
+def _without_stored(batch: DataFrame, table: Table, days: Collection[str]) -> DataFrame:
+    """Drop the versions that the table has on some days. Only those days' ids are read, and only their rows shuffled."""
+    is_old = F.coalesce(F.col(DAY).isin(*days), F.lit(None in days))
+    partitions = {part: writes for part, writes in table.partitions().items() if values_of(part)[-1] in days}
+    stored = union_all(scan.select("row_id") for scan in table.scans(partitions, batch.select("row_id").schema))
+    lowest, highest = batch.where(is_old).agg(F.min("row_id"), F.max("row_id")).first()
+    unseen = batch.where(is_old).join(stored.where(F.col("row_id").between(lowest, highest)), "row_id", "left_anti")
+    return batch.where(~is_old).unionByName(unseen)
 
-def append_unseen(table: Table, batch: DataFrame) -> None:
-    """Append the versions that the table lacks, which also makes a replayed batch harmless."""
-    unseen = first_rows(batch, ["row_id"], ["received_at"])
-    if table.exists():
-        unseen = unseen.join(_possible_repeats(table, batch), "row_id", "left_anti")
-    table.write(unseen, Mode.APPEND)
+
+def append_unseen(table: Table, batch: DataFrame, stream: str, batch_no: int, memory: timedelta) -> None:
+    """Append a batch that has passed the state store, unless it was appended before.
+
+    The table's version notes the batch and when each day's first row arrived. If anything else has written to the table
+    since, those notes are gone, and all its days count as old.
+    """
+    version = table.history.start()
+    notes = version.notes if version.notes.get("stream") == stream else {"batch_no": -1, "first_arrivals": []}
+    arrivals = dict(batch.groupBy(DAY).agg(F.unix_micros(F.min(ARRIVED)) / 1e6).collect())
+    if batch_no <= notes["batch_no"] or not arrivals:
+        return
+    horizon = max(arrivals.values()) - memory.total_seconds()
+    remembered = {day: arrived for day, arrived in notes["first_arrivals"] if arrived > horizon}
+    stored_days, rows = {values_of(part)[-1] for part in version.partitions}, batch.drop(ARRIVED)
+    if old_days := stored_days.intersection(arrivals).difference(remembered):
+        rows = _without_stored(rows, table, old_days)
+    remembered |= {day: arrived for day, arrived in arrivals.items() if day not in stored_days}
+    table.write(rows, Mode.APPEND, notes={"stream": stream, "batch_no": batch_no, "first_arrivals": [*remembered.items()]})
 
 
 def stream_visits_landing(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, deliveries: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    deliveries: str | None = None,
+    memory_hours: float = MEMORY_HOURS,
 ) -> DataFrame:
     """Stream visit versions into ``landing/visits`` by day, dropping repeats however late they come.
 
-    ``deliveries`` is a folder in which Parquet files arrive. Without it, the stored raw table is replayed.
+    ``deliveries`` is a folder in which Parquet files arrive. Without it, the stored raw table is replayed. The state
+    store keeps a version's id for at least ``memory_hours``, which changes no result.
     """
-    run = run or Run.trial(spark)
-    stream = open_stream(run, "visits", data_dir, "visit_records", deliveries)
+    run, memory = run or Run.trial(spark), timedelta(hours=memory_hours)
+    stream = open_stream(run, STREAM, data_dir, "visit_records", deliveries)
     versions = with_day_folders(stream.withColumnRenamed("id", "gid"), F.col("created_at"))
     table = run.table("landing", "visits")
-    drain(run, "visits", versions, lambda batch, _: append_unseen(table, batch))
+
+    def land(batch: DataFrame, batch_no: int) -> None:
+        with computed_once(batch) as rows:
+            # Ids that were stored under a shorter memory are forgotten sooner, so another memory makes another stream.
+            append_unseen(table, rows, f"{stream_id(run, STREAM)} {memory}", batch_no, memory)
+
+    drain(run, STREAM, with_arrival(versions, memory).dropDuplicatesWithinWatermark(["row_id"]), land)
     return table.read(versions.schema).select(
         "row_id", "gid", "id_cnes", "situacao", "created_at", "received_at", F.col(DAY).cast("date")
     )
