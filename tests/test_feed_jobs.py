@@ -144,3 +144,16 @@ def test_districts_are_written_as_csv(spark, awkward_dir, run, lake):
     weather_series_load(spark, awkward_dir, run)
     rows = [row for part in (lake / "weather/districts").glob("*.csv") for row in csv.DictReader(part.open())]
     assert sorted(row["district"] for row in rows) == ["Alto", "Baixo, o"]
+
+
+def test_clashing_names_keep_their_written_order_beside_overlong_values(spark, tmp_path):
+    extras = {"string": f'"big": "{"x" * 21_000_000}"', "number": f'"big": {"7" * 1500}', "name": f'"{"?" * 60_000}": 1'}
+    responses = []
+    for kind, extra in extras.items():
+        item = f'{{"nome": "first", "Nome": "second", "kind": "{kind}", {extra}}}'
+        responses.append(response("search", "index", f'{{"hits": {{"total": {{"value": 1}}, "hits": [{{"_source": {item}}}]}}}}'))
+        responses.append(response("period", "cadastro", f'{{"resultado": [{item}]}}', "2026-01-01 00:00"))
+    data_dir = write_tables(tmp_path, api_responses=responses)
+    for load in (search_hits_load, period_api_load):
+        found = load(spark, data_dir).selectExpr("fields.kind", "fields.nome", "length(fields.big)").collect()
+        assert sorted(found) == [("name", "first", None), ("number", "first", 1500), ("string", "first", 21_000_000)]

@@ -94,6 +94,19 @@ def test_json_keeps_numbers_as_written_and_survives_a_round_trip(spark):
         assert list(map(parse_json, evaluate(spark, json.dumps(parsed), documents))) == list(map(parse_json, documents))
 
 
+def test_a_second_reading_takes_apart_only_what_holds_overlong_text(spark, monkeypatch):
+    monkeypatch.setattr(reparse, "LONGEST_STRING", 5)
+    monkeypatch.setattr(reparse, "LONGEST_NAME", 5)
+    documents = [
+        '"a long string"',
+        '{"a": 1, "a": [null, "the first", {"b": "the second", "c": [1.50]}, "short", "the third"], "d": 1.2345678}',
+        '[[], {"a long name": {}}, [["deep inside"]], true]',
+    ]
+    read = evaluate(spark, json.dumps(reparse.as_variant(x(), json.NUMBER_MARK)), documents)
+    assert list(map(parse_json, read)) == list(map(parse_json, documents))
+    assert [step["kind"] for step in reparse.Outline('[{"a": [1]}, ["overlong"]]', None).steps] == ["string", "list", "list"]
+
+
 def test_a_second_reading_accepts_only_valid_json(spark):
     broken = [None, "", "[", "[1,]", "[1] 2", "[NaN]", '["a\n"]', "[1 2]", "[" * 100_000]
     assert evaluate(spark, reparse.as_variant(x()).isNull(), broken) == [True] * len(broken)

@@ -6,6 +6,9 @@ absent or of another kind is null.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,10 +177,23 @@ def with_elements(rows: DataFrame, document: Column) -> DataFrame:
     return found.drop("_count", "_texts")
 
 
-def member_orders(listed: Column, path: str = "$") -> Column:
-    """For each element of a list's text, the names of the object at a path as written. A variant sorts them."""
-    items = F.from_json(listed, "array<string>")
-    return F.transform(items, lambda item: F.json_object_keys(F.get_json_object(item, path)))
+def _written_at(document: Column, path: str, data_type: str) -> Column:
+    """What a path of plain member names leads to, read straight from the text, and so in its written order."""
+    names = path.split(".")[1:]
+    for name in reversed(names):
+        data_type = f"struct<`{name}`: {data_type}>"
+    return functools.reduce(operator.getitem, names, F.from_json(document, data_type, {"maxNumLen": str(2**31 - 1)}))
+
+
+def member_orders(document: Column, list_path: str, path: str = "$") -> Column:
+    """For each element of a list in a JSON text, the names of the object at a path as written. A variant sorts them.
+
+    Strings that are too long for Spark's parser are emptied first, since only the order of the names matters here.
+    """
+    longest = reparse.LONGEST_NAME
+    shortened = F.regexp_replace(document, rf'"((?:[^"\\]|\\.){{0,{longest}}}+)"|{_STRING}', '"$1"')
+    items = _written_at(F.when(F.length(document) > longest, shortened).otherwise(document), list_path, "array<string>")
+    return F.transform(items, lambda item: F.map_keys(_written_at(item, path, "map<string,string>")))
 
 
 def names_in_order(fields: Column | str, order: Column) -> Column:

@@ -1,79 +1,119 @@
 """A second reading, in Python, of the JSON texts that Spark's parser refuses.
 
 Besides broken texts, Spark refuses valid ones: a string of over 20 million characters, a number of over a thousand
-digits and, unless the session allows it, a repeated member name. Only refused texts are sent here.
+digits and, unless the session allows it, a repeated member name. Only refused texts are sent here. They go back in
+pieces that the parser accepts, with overlong strings as plain text, and Spark's own functions put those together.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import struct
-from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StringType, VariantType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, StringType
 
-# First bytes in Parquet's variant encoding. Sizes, offsets and name ids all take their widest form, of four bytes.
-CONSTANTS = {None: b"\x00", True: b"\x04", False: b"\x08"}
-INTEGER, DOUBLE, STRING, LIST, OBJECT, NAMES = b"\x18", b"\x1c", b"\x40", b"\x1f", b"\x7e", b"\xc1"
-# The largest variant that Spark can hold.
-VARIANT_BYTES = 128 * 2**20
+# Lengths that Spark's parser is sure to accept.
+LONGEST_STRING, LONGEST_NAME, LONGEST_NUMBER = 5_000_000, 20_000, 500
+# The largest variant that Spark can hold, and the most that a value or a name takes there beyond its text.
+VARIANT_BYTES, VALUE_BYTES = 128 * 2**20, 24
+# A step builds one value of some kind, from items that are each JSON text or one of the last few values built.
+STEP = pa.struct(
+    {
+        "kind": pa.string(),
+        "string": pa.string(),
+        "names": pa.list_(pa.string()),
+        "items": pa.list_(pa.struct({"json": pa.string(), "from_end": pa.int32()})),
+        "uses": pa.int32(),
+    }
+)
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+class Number(str):
+    """A number as it is written."""
 
 
-def _indexed(header: bytes, parts: Sequence[bytes], ids: Sequence[int] = ()) -> bytes:
-    index = [len(parts), *ids, *accumulate(map(len, parts), initial=0)]
-    return b"".join([header, struct.pack(f"<{len(index)}I", *index), *parts])
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
 
-def _encoded(value: object, names: dict[str, int]) -> bytes:
-    match value:
-        case None | bool():
-            return CONSTANTS[value]
-        case int():
-            return INTEGER + struct.pack("<q", value)
-        case float():
-            return DOUBLE + struct.pack("<d", value)
-        case str():
-            content = value.encode(errors="replace")
-            return STRING + struct.pack("<I", len(content)) + content
-        case list():
-            return _indexed(LIST, [_encoded(item, names) for item in value])
-    members = sorted(value, key=lambda name: name.encode("utf-16-be", "replace"))
-    ids = [names.setdefault(name, len(names)) for name in members]
-    return _indexed(OBJECT, [_encoded(value[name], names) for name in members], ids)
+def _well_formed(text: str) -> str:
+    return text.encode(errors="replace").decode()
+
+
+class Outline:
+    """A JSON text as the ``steps`` by which Spark can build it. Only what holds an overlong text is taken apart."""
+
+    def __init__(self, text: str, number_mark: str | None):
+        self.number_mark, self.steps, self.parts = number_mark, [], 0
+        whole = self._acceptable(json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse))
+        if whole is not None:
+            self._add("whole", [whole])
+        elif len(text.encode()) + self.parts * VALUE_BYTES > VARIANT_BYTES:
+            raise ValueError("The text may be more than a variant holds")
+
+    def _add(self, kind: str, items: list[str | None], **more: object) -> None:
+        places = iter(range(-items.count(None), 0))
+        listed = [{"from_end": next(places)} if item is None else {"json": item} for item in items]
+        self.steps.append({"kind": kind, "items": listed, "uses": items.count(None), **more})
+
+    def _number(self, written: str) -> str:
+        if self.number_mark and not re.fullmatch(r"0|-?[1-9]\d{0,17}", written):
+            return f'"{self.number_mark}{written}"'
+        return written if len(written) <= LONGEST_NUMBER else repr(float(written)).replace("inf", "1e999")
+
+    def _acceptable(self, value: object) -> str | None:
+        """A value as JSON that Spark accepts. If there is none, the steps that build the value are added instead."""
+        self.parts += 1
+        if isinstance(value, Number):
+            if not self.number_mark or len(value) <= LONGEST_STRING:
+                return self._number(value)
+            value = self.number_mark + value
+        if isinstance(value, list):
+            items = [self._acceptable(item) for item in value]
+            return self._add("list", items) if None in items else f"[{','.join(items)}]"
+        if isinstance(value, dict):
+            members = {_well_formed(name): item for name, item in value.items()}
+            items = [self._acceptable(item) for item in members.values()]
+            if None in items or max(map(len, members), default=0) > LONGEST_NAME:
+                return self._add("object", items, names=list(members))
+            return f"{{{','.join(f'{json.dumps(name)}:{item}' for name, item in zip(members, items))}}}"
+        if isinstance(value, str) and len(value) > LONGEST_STRING:
+            return self._add("string", [], string=_well_formed(value))
+        return json.dumps(value)
+
+
+def _take_step(built: Column, step: Column) -> Column:
+    """Replace the last values built by the one that a step makes of them."""
+    items = F.transform(
+        step["items"], lambda item: F.coalesce(F.try_parse_json(item["json"]), F.element_at(built, item["from_end"]))
+    )
+    value = (
+        F.when(step["kind"] == "string", step["string"].cast("variant"))
+        .when(step["kind"] == "list", F.to_variant_object(items))
+        .when(step["kind"] == "object", F.to_variant_object(F.map_from_arrays(step["names"], items)))
+        .otherwise(items[0])
+    )
+    return F.concat(F.slice(built, 1, F.size(built) - step["uses"]), F.array(value))
 
 
 def as_variant(document: Column, number_mark: str | None = None) -> Column:
     """A JSON text as a variant, or null. With a mark, a number that could lose its spelling is a string after that."""
 
-    def inexact(written: str) -> str | float:
-        return number_mark + written if number_mark else float(written)
-
-    def integer(written: str) -> str | float | int:
-        return int(written) if len(written) <= 18 and written != "-0" else inexact(written)
-
-    def variant(text: str) -> dict | None:
-        names: dict[str, int] = {}
+    def steps_of(text: str) -> list[dict] | None:
         try:
-            value = _encoded(json.loads(text, parse_int=integer, parse_float=inexact, parse_constant=_refuse), names)
+            return Outline(text, number_mark).steps
         except (ValueError, RecursionError):
             return None
-        metadata = _indexed(NAMES, [name.encode(errors="replace") for name in names])
-        return {"value": value, "metadata": metadata} if max(len(value), len(metadata)) <= VARIANT_BYTES else None
 
-    def variants(texts: pa.Array) -> pa.Array:
-        return pa.array([variant(text) if text else None for text in texts.to_pylist()], to_arrow_type(VariantType()))
+    def outlines(texts: pa.Array) -> pa.Array:
+        return pa.array([steps_of(text) if text else None for text in texts.to_pylist()], pa.list_(STEP))
 
-    return F.arrow_udf(variants, VariantType())(F.make_valid_utf8(document))
+    steps = F.arrow_udf(outlines, from_arrow_type(pa.list_(STEP)))(F.make_valid_utf8(document))
+    return F.aggregate(steps, F.array(F.lit(None).cast("variant")), _take_step, lambda built: F.element_at(built, -1))
 
 
 def as_element_texts(document: Column) -> Column:

@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.names import made_distinct, safe_names
+from wardlake.functions.names import made_distinct, quoted, safe_names
+from wardlake.operators.rows import with_computed
 from wardlake.sinks.tables import DAY_FOLDERS, Table
 from wardlake.storage import Folder
 
@@ -36,6 +37,19 @@ def member_columns(table: Table) -> dict[str, str]:
     return json.loads(folder.read(COLUMNS_FILE)) if folder.has(COLUMNS_FILE) else {}
 
 
+def _values_in_order(fields: Column, names: Sequence[str]) -> Column:
+    """A map's value for each of some sorted names.
+
+    A look-up scans the whole map, so the map is instead filled up with the names that it lacks, and sorted once.
+    """
+    wanted = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    absent = F.array_except(wanted, F.map_keys(fields))
+    fillers = F.arrays_zip(absent, F.array()).cast("array<struct<key: string, value: string>>")
+    lines_up = F.size(fields) + F.size(absent) == len(names)
+    in_order = F.sort_array(F.concat(F.map_entries(fields), fillers))["value"]
+    return F.when(lines_up, in_order).otherwise(F.transform(wanted, lambda name: fields[name]))
+
+
 def widen(rows: DataFrame, table: Table, members: Sequence[str] | None = None, fields: str = "fields") -> DataFrame:
     """Replace a map column by the table's column for each member, first giving new members a column of their own.
 
@@ -49,12 +63,11 @@ def widen(rows: DataFrame, table: Table, members: Sequence[str] | None = None, f
     if any(titles):
         columns |= {name: title for name, title in zip(new, titles) if title}
         Folder(table.path).write(COLUMNS_FILE, json.dumps(columns).encode())
-    values, unnamed = F.col(fields), [name for name in members if name not in columns]
-    return rows.select(
-        *kept,
-        *(values[name].alias(columns[name]) for name in sorted(members) if name in columns),
-        F.map_filter(values, lambda name, _: name.isin(unnamed)).alias("other_fields"),
-    )
+    ordered, unnamed = sorted(members), [name for name in members if name not in columns]
+    others = F.map_filter(fields, lambda name, _: name.isin(unnamed))
+    aligned = with_computed(rows, _values=_values_in_order(F.col(fields), ordered), _others=others)
+    picked = (f"_values[{at}] as {quoted(columns[name])}" for at, name in enumerate(ordered) if name in columns)
+    return aligned.selectExpr(*map(quoted, kept), *picked, "_others as other_fields")
 
 
 def read_members(table: Table, columns: Sequence[str], members: Sequence[str]) -> DataFrame:

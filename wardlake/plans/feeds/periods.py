@@ -40,8 +40,8 @@ def result_pages(responses: DataFrame) -> DataFrame:
     )
     pages = with_document(latest(tries, ["call_id", "page_no"], NEWEST), keep_digits=True)
     pages = with_computed(pages, result=json.at("document", "$.resultado"))
-    listed = F.coalesce(*(F.get_json_object("body", path) for path in ("$.resultado.items", "$.resultado")))
-    orders = F.when(F.col("endpoint") == REGISTER_ENDPOINT, json.member_orders(listed)).alias("orders")
+    written = F.coalesce(*(json.member_orders(F.col("body"), path) for path in ("$.resultado.items", "$.resultado")))
+    orders = F.when(F.col("endpoint") == REGISTER_ENDPOINT, written).alias("orders")
     return pages.where(F.col("result").isNotNull() & ~F.is_variant_null("result")).select(
         "call_id", "page_no", "endpoint", period_label(F.col("range_start")).alias("period"), "result", orders
     )

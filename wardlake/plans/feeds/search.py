@@ -69,7 +69,7 @@ def page_hits(responses: DataFrame, default_month: date) -> DataFrame:
     )
     # Names that clash once cleaned are numbered in their written order, which takes another look at the body.
     may_clash = F.exists("source", lambda source: ~F.forall(F.map_keys(source), is_column_name))
-    orders = F.when(may_clash, json.member_orders(F.get_json_object("body", HITS), "$._source"))
+    orders = F.when(may_clash, json.member_orders(F.col("body"), HITS, "$._source"))
     listed = F.posexplode(F.arrays_zip("source", F.coalesce(orders, F.array()).alias("order")))
     hits = pages.select("response_id", "call_id", "endpoint", listed.alias("position", "hit")).select("*", "hit.*")
     source = F.col("source")
