@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
-from wardlake.plans.clinical import areas, episodes, incidents, lateness, visit_quality
-from wardlake.plans.databases import backfill, clones, csv_export, current_visits, extracts, staging, unit_history
+from wardlake.plans.clinical import areas, code_groups, episodes, incidents, lateness, visit_quality
+from wardlake.plans.databases import (
+    backfill,
+    clones,
+    compaction,
+    csv_export,
+    current_visits,
+    extracts,
+    mirrors,
+    staging,
+    unit_history,
+)
 from wardlake.plans.feeds import drive_tree, lab, periods, search, units, weather
 from wardlake.plans.files import (
     card_extracts,
@@ -13,6 +23,7 @@ from wardlake.plans.files import (
     drive,
     hospital_backups,
     inventory,
+    loose_exports,
     recipients,
     registry,
     rosters,
@@ -31,9 +42,19 @@ from wardlake.plans.gazette import (
     index,
     ledger,
 )
-from wardlake.plans.monitoring import build_logs, builds, costs, expiry, freshness, runs, usage, usage_forecast
-from wardlake.plans.warehouse import build, data_tests, source_freshness
-from wardlake.streaming import lab_results, run_states, usage_windows, visit_landing
+from wardlake.plans.monitoring import (
+    build_load,
+    build_logs,
+    builds,
+    costs,
+    expiry,
+    freshness,
+    runs,
+    usage,
+    usage_forecast,
+)
+from wardlake.plans.warehouse import build, data_tests, schedules, source_freshness
+from wardlake.streaming import lab_results, run_states, usage_baselines, usage_windows, visit_landing
 
 JOBS = {
     job.__name__: job
@@ -47,11 +68,14 @@ JOBS = {
         unit_history.unit_databases_load,
         csv_export.database_csv_export,
         clones.tables_clone,
+        mirrors.table_mirror,
         backfill.table_backfill,
         backfill.visits_backfill_resume,
         current_visits.current_visits_merge,
         staging.staging_write_modes,
         staging.staged_day_read,
+        compaction.staging_table_compact,
+        compaction.table_restore,
         # Feeds
         lab.lab_results_load,
         lab.lab_requests,
@@ -81,6 +105,8 @@ JOBS = {
         recipients.recipients_routing,
         card_extracts.lenient_csv_scan,
         registry.registry_export_load,
+        loose_exports.csv_files_scan,
+        loose_exports.archive_manifest,
         dbase.dbf_to_csv,
         dbase.dbc_to_csv,
         hospital_backups.legacy_records_load,
@@ -121,6 +147,7 @@ JOBS = {
         incidents.daily_incident_report,
         incidents.incident_list,
         incidents.incident_area_totals,
+        code_groups.code_group_totals,
         areas.people_reach_approx,
         episodes.provider_freshness_report,
         episodes.episodes_json_envelope,
@@ -138,6 +165,7 @@ JOBS = {
         costs.daily_cost_conversion,
         costs.expensive_jobs_report,
         costs.build_cost,
+        build_load.queries_by_build,
         runs.long_running_report,
         runs.run_outcomes,
         runs.run_log_append,
@@ -149,12 +177,17 @@ JOBS = {
         expiry.lake_expiry_plan,
         # Curated models
         build.warehouse_models_build,
+        schedules.area_models_build,
+        schedules.area_models_deploy,
+        schedules.tagged_models_build,
+        schedules.changed_models_rebuild,
         data_tests.warehouse_tests_run,
         source_freshness.source_freshness_check,
         # Streams
         visit_landing.stream_visits_landing,
         usage_windows.stream_usage_counts,
         usage_windows.stream_active_users,
+        usage_baselines.stream_usage_report,
         lab_results.stream_lab_results_upsert,
         run_states.stream_run_states,
     )

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -35,6 +36,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Jobs also run in any session that the caller already has."""
@@ -57,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch space that nothing else uses."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -72,6 +75,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         filesystem.delete_dir(made_here)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Release, when a block ends, all that its thread has ``stored`` during it. Its results must be written by then."""
+    with scratch_folder(spark, purpose) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, where they outlive any executor."""
     checkpoint_root(rows.sparkSession)
