@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from wardlake.llm import jobs
 from wardlake.llm.boosting import fit_forest
 from wardlake.llm.learning import labelled_sample, minimize
 from wardlake.llm.quality import score_quality, text_statistics, train_quality_model
-from wardlake.llm.toxicity import distinct_sample, ngram_slots, score_toxicity, train_toxicity_model
+from wardlake.llm.toxicity import STRETCH, NgramModel, distinct_sample, ngram_slots, score_toxicity, train_toxicity_model
 
 
 def junk(seed):
@@ -49,6 +50,48 @@ def test_trees_learn_an_interaction_that_no_single_feature_shows():
     assert np.mean((forest.probabilities(values[4000:]) > 0.5) == labels[4000:]) > 0.97
 
 
+def test_flattened_trees_score_as_walking_each_tree_does():
+    values = np.random.default_rng(2).normal(size=(500, 4))
+    forest = fit_forest(values, (values[:, 0] * values[:, 1] > 0).astype(int))
+
+    def leaf(tree, row, node=0):
+        if node >= (inner := len(forest.features[tree])):
+            return forest.leaves[tree][node - inner]
+        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree][node]] > forest.thresholds[tree][node] else 1))
+
+    margins = [forest.base + sum(leaf(tree, row) for tree in range(len(forest.leaves))) for row in values]
+    assert forest.probabilities(values) == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])
+
+
+def plain_slot(gram):
+    state = 0
+    for character in gram:
+        state = (state ^ ord(character)) * 0x9E3779B1 % 2**32
+    return state >> 10
+
+
+def plain_toxicity(text, effects, bias):
+    text = f" {text.lower()} ".replace("\n", " ")
+
+    def margin(first, last):
+        grams = {text[at : at + size] for size in (4, 6, 8) for at in range(first, last) if at + size <= len(text)}
+        return bias + sum(effects.get(slot, 0) for slot in set(map(plain_slot, grams)))
+
+    passages = [margin(start, start + 2 * STRETCH) for start in range(0, max(len(text) - STRETCH, 1), STRETCH)]
+    return 1 / (1 + math.exp(-max(margin(0, len(text)), max(passages) - math.log(len(passages)) / 4)))
+
+
+def test_passages_score_as_in_plain_python_so_clean_text_drowns_no_insult():
+    clean = prose(1, 4000)
+    effects = dict.fromkeys(ngram_slots(pa.array([clean]))[1].tolist()[::20], -0.01) | {plain_slot("zorkwa"): 9.0}
+    slots = np.array(sorted(effects))
+    model = NgramModel(slots, np.ones(len(slots)), np.array([effects[slot] for slot in slots]), -2.0)
+    texts = [clean, f"{clean} Zorkwad", f"{clean[:2396]}zorkwad{clean}", "", "İ\nb", clean[:2398], clean[:2399]]
+    scores = model.probabilities(pa.array(texts))
+    assert scores == pytest.approx([plain_toxicity(text, effects, -2.0) for text in texts])
+    assert sum(effects.values()) < 0 and scores[0] < 0.5 < min(scores[1:3])
+
+
 def test_statistics_are_those_of_each_text_alone():
     statistics = text_statistics(pa.array(["x y", "", "A b c.\nA b c.\n\nÉÉÉÉÉ #", "x y"]))
     assert all(values[1] == 0 and values[0] == values[3] for values in statistics.values())

@@ -35,7 +35,10 @@ def other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Make Spark send long texts to Python in small batches, unless the session has chosen a size itself."""
+    """Make Spark send long texts to Python in small batches, unless the session has chosen a size itself.
+
+    The setting stays, since it is read when a result is computed. Jobs call this on their session; operators never do.
+    """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
@@ -66,7 +69,6 @@ def with_results(
     def computed(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([packed(compute(part)) for part in slices(values, size)])
 
-    limit_batches(rows.sparkSession)
     # Spark would copy a projected call into every later filter on its result; a generator's output stays put.
     return rows.select(*other_columns(rows, schema.names), F.inline(F.array(computed(source))))
 

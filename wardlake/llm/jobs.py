@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm.alignment import TokenizerPair, align_tokens, link_counts, score_links
-from wardlake.llm.batches import text_or_empty, with_results
+from wardlake.llm.batches import limit_batches, text_or_empty, with_results
 from wardlake.llm.bpe import ENCODE_BYTES, Tokenizer, decoded_digests
 from wardlake.llm.extraction import composed_pages, extract_main_text, self_labelled_pages, train_extractor
 from wardlake.llm.jaccard import similar_groups
@@ -36,9 +36,14 @@ TOXICITY_THRESHOLD = 0.5
 QUERY_EVERY = 50
 
 
+def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that models may learn from: all but those of the held-out documents."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out())
+    return _input(spark, data_dir, "labels").where(~is_held_out())
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
@@ -48,7 +53,7 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, once scaled to integers."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
+    vectors = _input(spark, data_dir, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
     return top_matches(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
 
 
@@ -63,7 +68,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(written, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(on_all_cores(read_table(spark, data_dir, "documents"))).select(
+    return find_secrets(on_all_cores(_input(spark, data_dir, "documents"))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -73,14 +78,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good prose, and whether it was held out of training."""
-    docs = on_all_cores(read_table(spark, data_dir, "documents"))
+    docs = on_all_cores(_input(spark, data_dir, "documents"))
     model = train_quality_model(docs, training_labels(spark, data_dir))
     return _predictions(score_quality(docs, model), QUALITY_THRESHOLD)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model of common layouts and of those pages that mark their own article."""
-    pages = on_all_cores(read_table(spark, data_dir, "pages"))
+    pages = on_all_cores(_input(spark, data_dir, "pages"))
     model = train_extractor(composed_pages(spark).unionByName(self_labelled_pages(pages)))
     n_chars = F.length("text").cast("bigint")
     return extract_main_text(pages, model).select("page_id", "url", "text", n_chars.alias("n_chars"))
@@ -88,7 +93,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
-    planned = plan_mix(read_table(spark, data_dir, "documents"))
+    planned = plan_mix(_input(spark, data_dir, "documents"))
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
@@ -108,37 +113,37 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None
             decoded_digests(tokenizer, ids),
         ]
 
-    docs = on_all_cores(read_table(spark, data_dir, "documents")).select("doc_id", "text")
+    docs = on_all_cores(_input(spark, data_dir, "documents")).select("doc_id", "text")
     columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return with_results(docs, text_or_empty(), digests, columns, ENCODE_BYTES).drop("text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of earlier ones, and a digest of the words left."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    cut = remove_repeats(_input(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where a link is a Jaccard similarity of 0.9 or more in three-word shingles."""
-    return similar_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    return similar_groups(_input(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being abusive, and whether it was held out of training."""
-    docs = on_all_cores(read_table(spark, data_dir, "documents"))
+    docs = on_all_cores(_input(spark, data_dir, "documents"))
     model = train_toxicity_model(docs, training_labels(spark, data_dir))
     return _predictions(score_toxicity(docs, model), TOXICITY_THRESHOLD)
 
 
 def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, and whether it is the one kept, where a link is a similarity of 0.8 in pairs of words."""
-    return minhash_groups(on_all_cores(read_table(spark, data_dir, "documents")), shingle_words=2, threshold=0.8)
+    return minhash_groups(on_all_cores(_input(spark, data_dir, "documents")), shingle_words=2, threshold=0.8)
 
 
 def token_alignment(spark: SparkSession, data_dir: str, tokenizers: TokenizerPair | None = None) -> DataFrame:
     """How each document's tokens line up between two tokenizers, and how typical of the corpus its links are."""
-    docs = on_all_cores(read_table(spark, data_dir, "documents")).select("doc_id", "text")
+    docs = on_all_cores(_input(spark, data_dir, "documents")).select("doc_id", "text")
     counted = ("n_a", "n_b", "n_groups")
     aligned = align_tokens(docs, tokenizers or TokenizerPair.load(), (*counted, "groups", "links"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
@@ -149,4 +154,4 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizers: TokenizerPai
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every different opening of the conversations, with what holding it only once would save."""
-    return with_ends_digest(prefix_trie(read_table(spark, data_dir, "conversations"))).drop(*KEY)
+    return with_ends_digest(prefix_trie(_input(spark, data_dir, "conversations"))).drop(*KEY)

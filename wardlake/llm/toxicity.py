@@ -1,13 +1,15 @@
 """Scoring abusive text, with a linear model of character n-grams that are scaled by naive Bayes log-count ratios.
 
-A feature says whether a hashed n-gram occurs anywhere in the lower-cased text, so one insult weighs as much in a book
-as in a line. It is multiplied by the log of how much commoner the n-gram is under label 1 than under label 0. Logistic
-regression on those values is therefore held back least where naive Bayes is surest (Wang and Manning, 2012).
+A feature says whether a hashed n-gram occurs in the lower-cased text. It is multiplied by the log of how much commoner
+the n-gram is under label 1 than under label 0. Logistic regression on those values is therefore held back least where
+naive Bayes is surest (Wang and Manning, 2012).
+
+Enough clean text would outweigh any insult, so a text is also scored in overlapping passages that cover all of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import bounds_of, distinct
-from wardlake.llm.batches import as_lists, limit_batches, slices, text_or_empty, utf8_values, with_results
+from wardlake.llm.arrays import bounds_of, distinct, places_of
+from wardlake.llm.batches import as_lists, slices, text_or_empty, utf8_values, with_results
 from wardlake.llm.jaccard import similar_groups
 from wardlake.llm.learning import labelled_sample, minimize, prior_log_odds, sigmoid
 from wardlake.session import materialize, stored
@@ -33,10 +35,12 @@ HASH_FACTOR = np.uint32(0x9E3779B1)
 TASK_ENTRIES = 2**21
 # Multiples of this add up exactly, so a model does not depend on how its rows are dealt out to tasks.
 GRAIN = 2.0**-30
+# A passage is two neighbouring stretches of this many characters, which is about 400 words.
+STRETCH = 1200
 
 
-def _window_keys(characters: np.ndarray, owners: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
-    """The distinct n-grams that lie within one text each, as the text's number and the slot in one integer."""
+def _window_keys(characters: np.ndarray, owners: np.ndarray, parts: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+    """The distinct n-grams that lie within one text each, as the part that they start in and the slot in one integer."""
     hashes, keys = characters * HASH_FACTOR, []
     for size in range(2, max(NGRAM_SIZES) + 1):
         hashes = (hashes[:-1] ^ characters[size - 1 :]) * HASH_FACTOR
@@ -44,22 +48,34 @@ def _window_keys(characters: np.ndarray, owners: np.ndarray, wanted: np.ndarray
             slots = hashes >> np.uint32(32 - SLOT_BITS)
             within = owners[: len(slots)] == owners[size - 1 :]
             found = np.flatnonzero(within if wanted is None else within & wanted.take(slots))
-            keys.append(owners[found].astype(np.int64) << SLOT_BITS | slots[found])
+            keys.append(parts[found].astype(np.int64) << SLOT_BITS | slots[found])
     return distinct(np.concatenate(keys))
 
 
-def ngram_slots(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the hash slot of one of its n-grams, for all slots or wanted ones.
+def _lowered(texts: pa.Array) -> list[str]:
+    return [f" {text.decode(errors='replace').lower()} ".replace("\n", " ") for text in utf8_values(texts)]
+
+
+def _numbered(lengths: Sequence[int]) -> np.ndarray:
+    return np.repeat(np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))), lengths)
+
+
+def _part_slots(lowered: list[str], part_lengths: Sequence[int], wanted: np.ndarray | None) -> np.ndarray:
+    """The ``_window_keys`` of texts that are cut into parts of some lengths.
 
     Characters are hashed in overlapping windows, so a very long text needs little more memory than it takes itself.
     """
-    lowered = [f" {text.decode(errors='replace').lower()} ".replace("\n", " ") for text in utf8_values(texts)]
     characters = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
-    numbers = np.arange(len(lowered), dtype=np.min_scalar_type(len(lowered)))
-    owners = np.repeat(numbers, [len(text) for text in lowered])
+    owners, parts = _numbered([len(text) for text in lowered]), _numbered(part_lengths)
     windows = (slice(start, start + WINDOW + max(NGRAM_SIZES)) for start in range(0, len(characters), WINDOW))
-    keys = [_window_keys(characters[window], owners[window], wanted) for window in windows]
-    pairs = keys[0] if len(keys) == 1 else distinct(np.concatenate(keys))
+    keys = [_window_keys(characters[window], owners[window], parts[window], wanted) for window in windows]
+    return keys[0] if len(keys) == 1 else distinct(np.concatenate(keys))
+
+
+def ngram_slots(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and the hash slot of one of its n-grams, for all slots or wanted ones."""
+    lowered = _lowered(texts)
+    pairs = _part_slots(lowered, [len(text) for text in lowered], wanted)
     return pairs >> SLOT_BITS, pairs & (SLOTS - 1)
 
 
@@ -71,17 +87,37 @@ def _slot_mask(slots: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The slots in use in ascending order, the log-count ratio of each, and the weight of the scaled feature."""
+    """The slots in use in ascending order, the log-count ratio of each, and the weight of the scaled feature.
+
+    The highest of many passages is high by chance, so it loses ``chance_slope`` times the log of their number.
+    """
 
     slots: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
+    chance_slope: float = 0.25
+
+    def _margins(self, units: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
+        """The log odds of each of some texts or passages. A feature counts once in each, however often it is listed."""
+        pairs = distinct(units << SLOT_BITS | features)
+        return self.bias + np.bincount(pairs >> SLOT_BITS, (self.ratios * self.weights)[pairs & (SLOTS - 1)], count)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        owners, slots = ngram_slots(texts, _slot_mask(self.slots))
-        features = self.slots.searchsorted(slots)
-        return sigmoid(self.bias + np.bincount(owners, (self.ratios * self.weights)[features], len(texts)))
+        """The higher of each text's own score and that of its worst passage."""
+        lowered = _lowered(texts)
+        lengths = np.array([len(text) for text in lowered])
+        stretches = -(-lengths // STRETCH)
+        owners, places = places_of(stretches)
+        found = _part_slots(lowered, np.minimum(lengths[owners] - places * STRETCH, STRETCH), _slot_mask(self.slots))
+        stretch, features = found >> SLOT_BITS, self.slots.searchsorted(found & (SLOTS - 1))
+
+        passages = np.maximum(stretches - 1, 1)
+        firsts = bounds_of(passages)[:-1]
+        holders = [(firsts[owners] + np.clip(places - back, 0, passages[owners] - 1))[stretch] for back in (0, 1)]
+        by_passage = self._margins(np.concatenate(holders), np.tile(features, 2), passages.sum())
+        worst = np.maximum.reduceat(by_passage, firsts) - self.chance_slope * np.log(passages)
+        return sigmoid(np.maximum(self._margins(owners[stretch], features, len(texts)), worst))
 
 
 def distinct_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
@@ -137,7 +173,6 @@ def _telling_slots(sample: DataFrame, min_evidence: float) -> tuple[np.ndarray,
         columns = {"slot": parts["first"][0].as_py() + slots, "docs": seen.sum(axis=0), "ratio": toxic - clean}
         return pa.table(columns).filter(evidence >= min_evidence)
 
-    limit_batches(sample.sparkSession)
     telling = (
         sample.select(text_or_empty().alias("text"), "label")
         .mapInArrow(_count_documents, "first bigint, counts binary, totals array<bigint>")
@@ -206,8 +241,9 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: NgramModel, name: str = "score") -> DataFrame:
-    """Add the probability that the whole ``text`` has label 1. Nothing else is an input; null counts as empty.
+    """Add the probability that the ``text``, or any passage of it, has label 1. Nothing else is an input.
 
-    Every row is kept, repeats too, with its other columns; one that is already called ``name`` is replaced.
+    Null counts as empty, and a text of any length is read to its end. Every row is kept, repeats too, with its other
+    columns; one that is already called ``name`` is replaced. An empty table gives no rows.
     """
     return with_results(docs, text_or_empty(), lambda texts: [model.probabilities(texts)], f"`{name}` double")
