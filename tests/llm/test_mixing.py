@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -49,6 +50,42 @@ def test_the_sample_is_the_lowest_ranks_and_as_large_as_its_chances_add_up_to(sp
     assert {key for key, copies, _ in rows if copies} == set(expected)
 
 
+def plain_mix(sizes, uniforms, target):
+    """Each document's copies, from the best of 16 Pareto samples in each of three strata."""
+    copies, owed, left, certain = {}, target, sum(sizes.values()), target // sum(sizes.values())
+    for least, most in ((target / 4, math.inf), (target / 20, target / 4), (0, target / 20)):
+        if not (own := {key: size for key, size in sizes.items() if least < size <= most}):
+            continue
+        rate, left = min(max(owed / left, certain), 2), left - sum(own.values())
+        missing, low, high, samples = rate % 1 * sum(own.values()), 0.0, 1.0, []
+        for _ in range(80):
+            chances = {key: min(1, (low + high) / 2 * size) for key, size in own.items()}
+            short = sum(chances[key] * own[key] for key in own) < missing
+            low, high = ((low + high) / 2, high) if short else (low, (low + high) / 2)
+        for draw in range(16):
+            ranks = {key: uniforms[key][draw] / (1 - uniforms[key][draw]) * (1 / chances[key] - 1) for key in own}
+            sample = sorted(own, key=ranks.get)[: math.floor(sum(chances.values()) + (draw + 0.5) / 16)]
+            excess = sum(map(own.get, sample)) - missing
+            samples.append((max(excess - (rate - certain) * left, -excess - (2 - rate) * left, 0), abs(excess), draw, sample))
+        copies |= {key: int(rate) + (key in min(samples)[-1]) for key in own}
+        owed -= sum(copies[key] * own[key] for key in own)
+    return copies
+
+
+def test_targets_are_met_beside_very_long_documents_by_the_samples_that_plain_python_draws(spark):
+    lengths = {"a": [20_000, 4500, *range(20, 1000, 45)], "b": [20_000, *[10] * 2000], "c": [20_000, 100]}
+    targets = {"a": 15_816, "b": 46_667, "c": 20_050}
+    docs = [{"text": "w " * length, "source": source} for source, own in lengths.items() for length in own]
+    docs = [doc | {"doc_id": key} for key, doc in enumerate(docs)]
+    planned = plan_mix(frame(spark, docs), targets, sum(targets.values()) / sum(map(sum, lengths.values())))
+    uniforms = (pareto_rank(F.xxhash64(F.lit(0), "doc_id", "text"), F.lit(draw), F.lit(0.5)) for draw in range(16))
+    rows = planned.withColumn("uniforms", F.array(*uniforms)).drop("text").collect()
+    for source, target in targets.items():
+        sizes, drawn, copies = ({row.doc_id: row[name] for row in rows if row.source == source} for name in ("size", "uniforms", "copies"))
+        assert copies == plain_mix(sizes, drawn, target)
+        assert sum(sizes[key] * copies[key] for key in sizes) == pytest.approx(target, rel=0.01)
+
+
 def test_a_mix_larger_than_the_copies_allow_takes_all_that_they_do(spark):
     planned = plan_mix(frame(spark, sized("a", 3, 0) + sized("b", 2, 10)), total_share=9)
     assert Counter(row.doc_id for row in take_copies(planned).collect()) == dict.fromkeys([0, 1, 2, 10, 11], 2)

@@ -3,6 +3,9 @@
 Every document is first taken as many whole times as its source's target allows. The words still missing are drawn as
 a sample of fixed size with unequal probabilities: a document's rank is its random odds divided by its odds of
 inclusion, and the lowest ranks are taken. All the work is done on ids and sizes, so no text is shuffled for it.
+
+A sample of fixed size cannot make up for a document that is large against its target. Such documents are sampled
+first, in strata of their own, and each later stratum is asked for what is then still owed.
 """
 
 from __future__ import annotations
@@ -16,11 +19,14 @@ from wardlake.llm.batches import other_columns, text_or_empty, with_results
 from wardlake.llm.words import Words
 from wardlake.operators.joins import Measured, measured
 from wardlake.operators.ranking import with_position
+from wardlake.operators.rows import union_all
 from wardlake.session import materialize, stored
 
 ADDED = ("size", "source_size", "target", "copies")
 # Ranks are counted in this many slices per source, and only the slice that holds the last one taken is sorted.
 RANK_SLICES = 4096
+# The shares of its source's target that a document must exceed to be in the first stratum, or in the second.
+LARGE_SHARES = (1 / 4, 1 / 20)
 
 
 def _with_lots(docs: DataFrame, seed: int) -> DataFrame:
@@ -66,28 +72,45 @@ def _targets(sources: DataFrame, total_share: float, max_copies: int) -> DataFra
         words_per_weight, full_before = (total_share * words - supplied) / open_weight, full
 
 
-def _designs(sizes: DataFrame, targets: DataFrame, size_power: float) -> DataFrame:
-    """For each source: its ``whole`` copies, the words ``missing`` after those, and how to sample them.
+def _stratum() -> Column:
+    return sum((F.col("size") <= F.col("target") * share).cast("int") for share in LARGE_SHARES)
+
+
+def _goals(owed: DataFrame, lots: DataFrame, max_copies: int) -> DataFrame:
+    """A stratum's part of what each source has ``owed``: its ``whole`` copies, and the words ``missing`` after those.
+
+    ``left`` is the size of this stratum and the later ones, which could make up for a sample that is some words
+    ``over`` or ``under``. No document gets fewer copies than its source's target makes certain.
+    """
+    certain = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
+    rate = F.least(F.greatest(F.try_divide("owed", "left"), certain), F.lit(max_copies))
+    supplies = lots.groupBy("_source").agg(F.sum("size").alias("supply"))
+    later = F.col("left") - F.col("supply")
+    shares = {"missing": rate % 1 * F.col("supply"), "over": (rate - certain) * later, "under": (max_copies - rate) * later}
+    return owed.join(supplies, "_source", "left").fillna(0, "supply").withColumns({"whole": F.floor(rate)} | shares)
+
+
+def _designs(lots: DataFrame, goals: DataFrame, size_power: float) -> DataFrame:
+    """Add to each source's goal how to sample its missing words.
 
     A document's chance is ``min(1, slope * size ** size_power)``, with the slope at which the sample's expected words
     are the missing ones. Taking any size as the largest that is not certain gives a lower bound of that slope, and the
-    right size gives the slope itself. ``wanted`` is the sum of the chances.
+    right size gives the slope itself. ``expected`` is the sum of the chances.
     """
-    whole = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    goals = targets.withColumns({"whole": whole, "missing": F.col("target") - whole * F.col("source_size")})
+    sizes = lots.groupBy("_source", "size").agg(F.count("*").alias("docs"))
     by_size = Window.partitionBy("_source").orderBy("size")
     everything = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     measure = F.col("docs") * F.pow("size", F.lit(size_power))
-    certain_words = F.col("source_size") - F.sum(F.col("docs") * F.col("size")).over(by_size)
+    certain_words = F.col("supply") - F.sum(F.col("docs") * F.col("size")).over(by_size)
     certain_docs = F.sum("docs").over(everything) - F.sum("docs").over(by_size)
     slope = (F.col("missing") - certain_words) / F.sum(measure * F.col("size")).over(by_size)
     solved = (
         sizes.where(F.col("size") > 0)
         .join(goals.where(F.col("missing") > 0), "_source")
-        .select("_source", slope.alias("slope"), (slope * F.sum(measure).over(by_size) + certain_docs).alias("wanted"))
+        .withColumns({"slope": slope, "expected": slope * F.sum(measure).over(by_size) + certain_docs})
         .groupBy("_source")
-        .agg(F.max(F.struct("slope", "wanted")).alias("best"))
-        .select("_source", "best.slope", F.round("best.wanted").cast("bigint").alias("wanted"))
+        .agg(F.max(F.struct("slope", "expected")).alias("best"))
+        .select("_source", "best.*")
     )
     return goals.join(solved, "_source", "left")
 
@@ -113,12 +136,19 @@ def _reaching_wanted(steps: DataFrame, order: str) -> DataFrame:
 
 
 def _cutoffs(lots: DataFrame, designs: DataFrame, size_power: float, draws: int) -> DataFrame:
-    """For each source: the ``draw`` whose sample comes nearest to the missing words, and the last ``rank`` in it."""
+    """For each source: its best ``draw``, the last ``rank`` in that sample, and the words ``sampled``.
+
+    The draws round the expected number of documents up or down in proportion. The best is the one that leaves the
+    least that later strata cannot make up for, and then the one nearest to the missing words.
+    """
+    wanted = F.floor(F.col("expected") + (F.col("draw") + 0.5) / draws)
+    tries = designs.withColumn("draw", F.explode(F.lit(list(range(draws))))).withColumn("wanted", wanted)
     totals = F.count("*").alias("docs"), F.sum("size").alias("words")
     ranked = (
         lots.where(F.col("size") > 0)
-        .join(designs.where(F.col("wanted") > 0), "_source")
+        .join(designs.select("_source", "missing", "slope", "expected").dropna(), "_source")
         .withColumn("draw", F.explode(F.lit(list(range(draws)))))
+        .withColumn("wanted", wanted)
         .withColumn("rank", pareto_rank(F.col("_lot"), F.col("draw"), _chance(F.col("slope"), size_power)))
         .withColumn("slice", F.floor(F.col("rank") * F.least(F.lit(RANK_SLICES), F.ceil(F.sqrt("wanted")))))
     )
@@ -130,9 +160,29 @@ def _cutoffs(lots: DataFrame, designs: DataFrame, size_power: float, draws: int)
         .groupBy("_source", "draw", "wanted", "missing", "rank")
         .agg(*totals)
     )
-    outcome = F.struct(F.abs(F.col("missing") - F.col("words")), "draw", "rank")
-    best = _reaching_wanted(ranks, "rank").groupBy("_source").agg(F.min(outcome).alias("best"))
-    return best.select("_source", "best.draw", "best.rank")
+    filled = _reaching_wanted(ranks, "rank").withColumn("excess", F.col("words") - F.col("missing"))
+    empty = tries.where(F.col("wanted") == 0).withColumns({"rank": F.lit(-1.0), "excess": -F.col("missing")})
+    samples = union_all(rows.select("_source", "draw", "rank", "excess") for rows in (filled, empty))
+    sampled = F.round(F.col("missing") + F.col("excess"))
+    excess = sampled - F.col("missing")
+    lasting = F.greatest(excess - F.col("over"), -excess - F.col("under"), F.lit(0.0))
+    outcome = F.struct(lasting, F.abs(excess), "draw", "rank", sampled.alias("sampled"))
+    best = samples.join(designs, "_source").groupBy("_source").agg(F.min(outcome).alias("best"))
+    return best.select("_source", "best.draw", "best.rank", "best.sampled")
+
+
+def _plans(lots: DataFrame, targets: Measured, max_copies: int, size_power: float, draws: int) -> DataFrame:
+    """For each source and stratum: the whole copies, and the draw, slope and last rank of its sample."""
+    lots = lots.join(targets.join_side, "_source").select(*lots.columns, _stratum().alias("stratum"))
+    owed, plans = targets.rows.withColumns({"owed": F.col("target"), "left": F.col("source_size")}), []
+    for stratum in sorted(lots.agg(F.collect_set("stratum")).first()[0] or [0]):
+        own = lots.where(F.col("stratum") == stratum)
+        designs = measured(_designs(own, _goals(owed, own, max_copies), size_power))
+        plan = materialize(designs.rows.join(_cutoffs(own, designs.join_side, size_power, draws), "_source", "left"))
+        plans.append(plan.select("_source", F.lit(stratum).alias("stratum"), "whole", "slope", "draw", "rank"))
+        taken = F.col("whole") * F.col("supply") + F.zeroifnull("sampled")
+        owed = plan.withColumns({"owed": F.col("owed") - taken, "left": F.col("left") - F.col("supply")})[owed.columns]
+    return union_all(plans)
 
 
 def plan_mix(
@@ -152,10 +202,12 @@ def plan_mix(
 
     A document's chance of one more copy grows as its size to ``size_power``; with 0 all are equal. A fixed number of
     documents still varies in words, so the sample is drawn ``draws`` times, and the one nearest to the target is kept.
+    Very long documents are decided first, and the others make up for them as far as ``max_copies`` allows.
 
     Random numbers are hashes of ``seed``, ``doc_id`` and ``text``, so reruns agree however rows are partitioned. Rows
     that repeat both are numbered, and drawn one by one. A null source is a source of its own. A null or blank text has
     size 0 and gets only the whole copies. Every row is kept with its other columns; any of those four is replaced.
+    Documents that tie with the last rank of a sample are all in it. An empty table gives no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, total_share, size_power, max_copies, draws - 1) < 0:
@@ -166,15 +218,14 @@ def plan_mix(
     repeated = measured(lots.groupBy("_source", "_lot").count().where(F.col("count") > 1))
     if repeated.size_bytes:
         rows, lots = _told_apart(rows, repeated), stored(_told_apart(lots, repeated))
-    sizes = lots.groupBy("_source", "size").agg(F.count("*").alias("docs"))
     sources = lots.groupBy("_source").agg(F.sum("size").alias("source_size"))
-    targets = _targets(_weighted(sources, weights), total_share, max_copies)
-    designs = measured(_designs(sizes, targets, size_power))
-    plans = designs.rows.join(_cutoffs(lots, designs.join_side, size_power, draws), "_source", "left")
+    targets = measured(_targets(_weighted(sources, weights), total_share, max_copies))
+    plans = measured(_plans(lots, targets, max_copies, size_power, draws))
 
     own_rank = pareto_rank(F.col("_lot"), F.col("draw"), _chance(F.col("slope"), size_power))
     copies = F.col("whole") + F.when((F.col("size") > 0) & (own_rank <= F.col("rank")), 1).otherwise(0)
-    planned = rows.join(measured(plans).join_side, "_source")
+    planned = rows.join(targets.join_side, "_source").withColumn("stratum", _stratum())
+    planned = planned.join(plans.join_side, ["_source", "stratum"])
     return planned.select("row.*", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
