@@ -14,7 +14,7 @@ from tests.llm import brute_force
 from tests.llm.builders import frame, numbered, with_clashes
 from tests.support import rows_of
 from wardlake.llm.automaton import START, compile_patterns
-from wardlake.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Scanner, find_secrets, mask_secrets
+from wardlake.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, Scanner, find_secrets, mask_secrets
 
 PATTERNS = ["a(b|c)*a", "(ab?){2,3}", "(?i:A)c+|b{2,}", r"[^a]\w?c", "(a|)b."]
 
@@ -87,3 +87,8 @@ def test_masking_keeps_every_other_column(spark):
     docs = with_clashes(frame(spark, numbered(["token=madeupvalue"])), "masked", "_masked")
     (row,) = rows_of(mask_secrets(docs, mask="#").drop("secrets"))
     assert row == rows_of(docs)[0] | {"text": "#"}
+
+
+def test_one_scanner_holds_a_hundred_rules():
+    scanner = Scanner([Rule(f"kind{number}", f"k{number}_[a-z]+") for number in range(100)])
+    assert scanner.scan(pa.array(["k0_a k64_bc k99_d k100_e"])) == [[("kind0", 0, 4), ("kind64", 5, 11), ("kind99", 12, 17)]]

@@ -20,7 +20,6 @@ import numpy as np
 BARRIER = b"\xff"
 ANY_BYTE = frozenset(range(BARRIER[0]))
 START = 0
-MAX_PATTERNS = 63
 LANE_BYTES = 256
 CATEGORIES = {
     "CATEGORY_DIGIT": rb"\d",
@@ -153,7 +152,7 @@ class _Positions:
 
 def _minimized(transitions: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge the states that no input tells apart, by refining a partition until it is stable (Moore's method)."""
-    blocks, count = accepts, 0
+    blocks, count = np.unique(accepts, return_inverse=True)[1], 0
     while True:
         numbers: dict[bytes, int] = {}
         behaviours = np.column_stack([blocks, blocks[transitions]])
@@ -170,8 +169,6 @@ def compile_patterns(patterns: Sequence[str], anywhere: bool = False, backwards:
     With ``anywhere`` a match may begin at any byte, not only the first. With ``backwards`` the automaton reads reversed
     text, so that it accepts where a match starts.
     """
-    if len(patterns) > MAX_PATTERNS:
-        raise ValueError(f"One automaton holds at most {MAX_PATTERNS} patterns")
     positions = _Positions(backwards)
     wholes = [positions.add(pattern) for pattern in patterns]
     entries = sum(whole.first for whole in wholes)
@@ -191,6 +188,6 @@ def compile_patterns(patterns: Sequence[str], anywhere: bool = False, backwards:
                 subsets.append(target)
         rows.append([numbers[ahead & readable] for readable in classes])
     accepts = [sum(1 << at for at, whole in enumerate(wholes) if whole.last & (subset or 0)) for subset in subsets]
-    transitions, accepts = _minimized(np.array(rows), np.array(accepts, np.int64))
+    transitions, accepts = _minimized(np.array(rows), np.array(accepts, object))
     by_byte = transitions[:, [classes.index(readable) for readable in readers]]
     return Automaton(np.ascontiguousarray(by_byte, np.int32), accepts)

@@ -70,6 +70,7 @@ class Scanner:
         self.starts = compile_patterns(patterns, anywhere=True, backwards=True)
         self.ends = compile_patterns(patterns + [rule.confirm or rule.pattern for rule in rules])
         self._accepts, self._may_accept = self.ends.accepts.tolist(), self.ends.reachable_accepts().tolist()
+        self._opens = np.array([self.starts.accepts >> rule & 1 for rule in range(len(rules))], bool)
 
     def _longest(self, content: bytes, start: int, rule: int) -> tuple[int, bool]:
         """The end of a rule's longest match from a start, and whether that match is confirmed."""
@@ -84,11 +85,11 @@ class Scanner:
     def _byte_spans(self, content: bytes) -> list[tuple[int, int, int]]:
         """The start, rule and end of every confirmed match, in that order."""
         states = self.starts.states_after(np.frombuffer(content, np.uint8)[::-1])
-        hits = np.flatnonzero((self.starts.accepts != 0).take(states))[::-1]
-        places, starting = len(content) - 1 - hits, self.starts.accepts[states[hits]]
+        hits = np.flatnonzero(self._opens.any(axis=0).take(states))[::-1]
+        places, starting = len(content) - 1 - hits, states[hits]
         found = []
         for rule in range(len(self.kinds)):
-            starts, end = places[starting >> rule & 1 == 1], 0
+            starts, end = places[self._opens[rule].take(starting)], 0
             while (following := starts.searchsorted(end)) < len(starts):
                 start = int(starts[following])
                 end, confirmed = self._longest(content, start, rule)
