@@ -149,3 +149,22 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [0, 2, 3, 4, None]
+
+
+def test_a_family_of_templated_pages_sends_no_whole_sets_between_its_blocks(spark, monkeypatch):
+    sift, placements, generator, texts = jaccard._sifted, [], random.Random(1), []
+
+    def counting(placed, *arguments):
+        sifted = sift(placed, *arguments)
+        placements.extend([placed.selectExpr("sum(partners)").first()[0], sifted.selectExpr("explode(partners)").count()])
+        return sifted
+
+    monkeypatch.setattr(jaccard, "_sifted", counting)
+    for _ in range(400):
+        changed = generator.sample(range(200), 3)
+        texts.append(" ".join(f"x{generator.randrange(9999)}" if place in changed else f"w{place}" for place in range(200)))
+    docs = numbered([*texts, *(f"{text} more" for text in texts[:10])])
+    expected = brute_force.similar_groups(docs, 3, 0.9)
+    assert sum(row.pop("n_links") for row in expected)
+    assert_same_rows(jaccard.similar_groups(frame(spark, docs), 3, 0.9, block_shingles=2**13), expected)
+    assert placements[1] < placements[0] / 10

@@ -106,7 +106,7 @@ class Tile:
         self.sizes, self.blocks = self.rows["n_shingles"].to_numpy(), self.rows["block"].to_numpy()
         self.roots = self.rows["root"].to_numpy().copy()
 
-    def _plausible(self) -> Iterator[tuple[int, np.ndarray]]:
+    def plausible(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each row with the later ones, if any, that neither size nor sketch rules out, given the roots by then."""
         sketches = [np.frombuffer(sketch, np.uint64) for sketch in self.rows["sketch"].to_pylist()]
         widths = np.array([len(sketch) for sketch in sketches])
@@ -131,14 +131,14 @@ class Tile:
     def promising(self) -> pa.Table:
         """The rows that may have a link in this tile, judged without their texts."""
         needed = np.zeros(len(self.rows), bool)
-        for row, others in self._plausible():
+        for row, others in self.plausible():
             needed[row] = needed[others] = True
         return self.rows.filter(needed)
 
     def links(self, shingle_words: int) -> pa.Table:
         """Check pairs on their whole sets, and give each root that is now connected to a smaller one that ``root``."""
         sets = list(shingle_sets(self.rows["text"].combine_chunks(), shingle_words))
-        for row, others in self._plausible():
+        for row, others in self.plausible():
             theirs = pa.array(np.concatenate([sets[other] for other in others]))
             shared = pc.is_in(theirs, pa.array(sets[row])).to_numpy(zero_copy_only=False)
             overlaps = np.add.reduceat(shared, bounds_of(self.sizes[others])[:-1], dtype=np.int64)

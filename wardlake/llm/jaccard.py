@@ -6,7 +6,8 @@
 3. The smallest document with a shingle in its prefix *leads* that shingle. A document joins the group of each of its
    different leaders, so any two that could be linked meet, and a set travels once per group instead of per shingle.
 4. Groups are cut into bounded blocks. A task compares one block with itself or with another, and reports for each
-   document only the smallest that it is linked to. Pairs never leave a task.
+   document only the smallest that it is linked to. Pairs never leave a task. Between the blocks of a large group,
+   sketches of a few bits a shingle travel first, and whole sets only where those leave a link possible.
 5. Those links are closed into components.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import text_or_empty
+from wardlake.llm.circulant import Tile
 from wardlake.llm.components import connected_components
 from wardlake.llm.prefixes import ShingleSets, linked_pairs, smallest_reachable
 from wardlake.llm.shards import QUESTIONS, Sharding, answers_in_order, count_levels, each_shard, weight_of
@@ -32,9 +34,10 @@ BLOCK_SHINGLES = 2**18
 # Pairs cost time and memory too, so a document counts as at least this many shingles of a block.
 LEAST_WEIGHT = 2**9
 MAX_MATCHES = 8
+SKETCH_BLOCKS = 8
 SETS = """
     digest binary, doc_id bigint, copies bigint, n_shingles bigint, probes bigint, matches bigint,
-    shingles array<bigint>"""
+    shingles array<bigint>, sketch binary"""
 
 
 def _digest() -> Column:
@@ -133,7 +136,7 @@ def _compare(placed: DataFrame, candidates: DataFrame, threshold: Fraction) -> D
 
     tiled = (
         placed.select("doc_id", "leader", "earlier", "block", "partners")
-        .join(candidates, "doc_id")
+        .join(candidates.drop("sketch"), "doc_id")
         .withColumn("partner", F.explode("partners"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .withColumn("side", (F.col("block") > F.col("partner")).cast("int"))
@@ -162,7 +165,10 @@ def _own_blocks(members: DataFrame) -> DataFrame:
 
 
 def _open_tiles(members: DataFrame, known: DataFrame, block_shingles: int) -> DataFrame:
-    """Place members so that every pair meets, except within the largest component that each group is known to have."""
+    """Place members so that every pair meets, except within the largest component that each group is known to have.
+
+    A member has to meet the first few blocks, and ``partners`` is how many.
+    """
     labelled = members.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "root", F.coalesce("root", "doc_id")
     )
@@ -176,11 +182,42 @@ def _open_tiles(members: DataFrame, known: DataFrame, block_shingles: int) -> Da
     return look_up(labelled, cores.where(outside > 0), "leader", "inner").withColumns(
         {
             "block": F.when(in_core, outside + _block(inside)).otherwise(_block(outside)),
-            "partners": F.sequence(F.lit(0), F.when(in_core, outside).otherwise(outside + inside) - 1),
+            "partners": F.when(in_core, outside).otherwise(outside + inside),
         }
     )
 
 
+def _sifted(placed: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """Leave each member only the ``partners`` among which the sketches allow it a new link.
+
+    Sketches are small, so a task takes those of several blocks on each side, which cuts their copies as many times.
+    """
+
+    def sift(rows: pa.Table) -> pa.Table:
+        tile = Tile(rows, threshold)
+        own = tile.rows["own_block"].to_numpy()
+        blocks, numbers = np.unique(own, return_inverse=True)
+        needs = np.zeros((len(own), len(blocks)), bool)
+        for row, others in tile.plausible():
+            needs[row, numbers[others]] = needs[others, numbers[row]] = True
+        members, partners = np.nonzero(needs)
+        return tile.rows.select(["leader", "doc_id"]).take(members).append_column("partner", pa.array(blocks[partners]))
+
+    def wide(block: Column) -> Column:
+        return F.floor(block / SKETCH_BLOCKS)
+
+    tiled = (
+        placed.join(candidates.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        .withColumns({"own_block": F.col("block"), "block": wide(F.col("block"))})
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), wide(F.col("partners") - 1))))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select("leader", "low", "high", "block", "own_block", "doc_id", "root", "n_shingles", "sketch")
+    )
+    needed = tiled.groupBy("leader", "low", "high").applyInArrow(sift, "leader bigint, doc_id bigint, partner bigint")
+    partners = needed.groupBy("leader", "doc_id").agg(F.collect_list("partner").alias("partners"))
+    return placed.drop("partners").join(partners, ["leader", "doc_id"])
+
+
 def _components(members: DataFrame, candidates: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """The components alone need no comparison of documents that are already connected.
 
@@ -191,7 +228,8 @@ def _components(members: DataFrame, candidates: DataFrame, threshold: Fraction,
     large = members.where(F.col("blocks") > 1)
     if large.isEmpty():
         return known
-    found = _compare(_open_tiles(large, known, block_shingles), candidates, threshold)
+    placed = _sifted(stored(_open_tiles(large, known, block_shingles)), candidates, threshold)
+    found = _compare(placed, candidates, threshold)
     return connected_components(known.union(found.select("node", "root")))
 
 

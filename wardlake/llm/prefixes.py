@@ -13,6 +13,7 @@ import pyarrow as pa
 
 from wardlake.llm.arrays import bounds_of, distinct, places_of, run_starts
 from wardlake.llm.batches import as_lists
+from wardlake.llm.circulant import parity_sketch
 from wardlake.llm.shards import count_at
 from wardlake.llm.words import Words, sequence_hashes
 
@@ -39,7 +40,7 @@ class ShingleSets:
         """Order every set by the ``levels`` of its shingles' frequencies, and choose its number of matches.
 
         A shingle that no other document has is only counted. ``shingles`` lists the others, and ``probes`` is how many
-        of those are in the basic prefix. A set without probes can have no link, and lists nothing.
+        of those are in the basic prefix. A set without probes can have no link, and has no list or ``sketch``.
         """
         span = max(len(self.hashes), 1)
         members = np.sort((self.owners * 256 + levels[self.members]) * span + self.members) % span
@@ -56,11 +57,13 @@ class ShingleSets:
         starts = bounds[:-1, None]
         postings = met[np.minimum(starts + probes[:, None] + matches - 1, bounds[1:, None])] - met[starts]
         costs = postings + postings / matches * self.sizes[:, None]
+        whole_sets = np.split(self.members, np.cumsum(self.sizes)[:-1])
         return {
             "n_shingles": self.sizes,
             "probes": probes,
             "matches": costs.argmin(axis=1) + 1,
             "shingles": as_lists(self.hashes[members].view(np.int64), bounds),
+            "sketch": pa.array([parity_sketch(self.hashes[own]) if n else b"" for own, n in zip(whole_sets, probes)], "binary"),
         }
 
 
