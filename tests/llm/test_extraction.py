@@ -9,9 +9,17 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.builders import frame, with_clashes
+from tests.llm.site_pages import site_pages
 from wardlake.llm.crf import ChainModel, Chains
 from wardlake.llm.dom import Page
-from wardlake.llm.extraction import composed_pages, extract_main_text, main_texts, self_labelled_pages, train_extractor
+from wardlake.llm.extraction import (
+    block_labels,
+    composed_pages,
+    extract_main_text,
+    main_texts,
+    self_labelled_pages,
+    train_extractor,
+)
 from wardlake.llm.layouts import composed_page
 
 FIRST = "The clinic on the hill opened a second ward this week, after two years of building work."
@@ -52,6 +60,23 @@ WRAPPERS = [
     "<article class='post tag-social category-legal comments-open'>{}</article>",
     "<form><div id=content>{}</div></form>",
     "<div class=sidebar-layout><main>{}</main></div>",
+    "<div class=content-sidebar-wrap><article>{}</article></div>",
+    "<div class=content-sidebar-wrap><div>{}</div></div>",
+    "<div class='widget Blog'><div class=post>{}</div></div>",
+]
+OPENING, REST = f"<h1>A new ward</h1><p>{FIRST}</p>", f"<h2>Next</h2><ul><li>Beds</li></ul><p>{SECOND}</p><p>Yes.</p>"
+# Articles in which names mislead, and comments that have none.
+MISLEADING = [
+    *(
+        f"<article>{OPENING}<section id={name}>{REST}</section></article>"
+        for name in ("discussion", "side-effects", "legal-background", "binary-search")
+    ),
+    f"<article>{OPENING}{REST.replace('<p>', '<p class=paywall>')}</article>",
+    f"<article>{(OPENING + REST).replace('<p>', '<p class=paywall>')}</article>",
+    f"<article>{(OPENING + REST).replace('</h1>', '</h1><div class=elementor-widget-container>')}</div></article>",
+    f"<div>{(OPENING + REST).replace('</h1>', '</h1><div class=elementor-widget-container>')}</div></div>",
+    f"<article>{OPENING}{REST}<h3>Comments</h3><p>{ASIDE}</p><p>{ASIDE}</p></article>",
+    f"<main>{OPENING}{REST}<div><h3>2 thoughts on this story</h3></div><ol><li><p>{ASIDE}<li><p>{ASIDE}</ol></main>",
 ]
 
 
@@ -125,11 +150,31 @@ def test_parts_of_an_article_that_only_sound_like_furniture_stay(model, opening)
     assert main_texts(pa.array([page]), model) == [f"Start\n{FIRST}\n{SECOND}"]
 
 
+@pytest.mark.parametrize("page", MISLEADING)
+def test_a_name_is_only_evidence_and_comments_need_none(model, page):
+    assert main_texts(pa.array([f"<nav>{MENU}</nav>{page}<footer>Daily</footer>"]), model) == [ARTICLE]
+
+
+def test_a_chapter_about_comments_stays(model):
+    page = f"<article>{OPENING}<h2>Comments</h2><p>{ASIDE}</p>{REST}</article>"
+    assert main_texts(pa.array([page]), model) == [ARTICLE.replace("Next", f"Comments\n{ASIDE}\nNext")]
+
+
+def test_any_number_of_repeated_lines_is_labelled():
+    assert block_labels(["line", "advert"] * 500, ["absent", *["line"] * 500]) == [1, 0] * 500
+
+
 def test_held_out_pages_are_extracted_exactly(model):
     pages, expected = zip(*map(composed_page, range(5000, 5500)))
     assert np.mean(np.array(main_texts(pa.array(pages), model)) == np.array(expected)) >= 0.9
 
 
+def test_block_precision_and_recall_on_pages_that_the_generator_did_not_make(model):
+    pages, articles = zip(*site_pages())
+    found, wanted = set("\n".join(main_texts(pa.array(pages), model)).split("\n")), set(itertools.chain(*articles))
+    assert len(found & wanted) >= 0.85 * max(len(found), len(wanted))
+
+
 def test_pages_are_labelled_only_by_a_single_article(spark):
     pages = [{"html": html} for html in (LAYOUTS[2], LAYOUTS[2], LAYOUTS[0], LAYOUTS[3] * 2, None)]
     assert self_labelled_pages(frame(spark, pages, "pages")).collect() == [(LAYOUTS[2], ARTICLE)]

@@ -10,7 +10,8 @@ from tests.llm.brute_force import VOCABULARY, digest
 from tests.llm.builders import frame, numbered, prose, with_clashes, write_corpus
 from tests.support import assert_same_rows, rows_of
 from wardlake.llm.tables import read_table
-from wardlake.session import stored
+from wardlake.session import checkpoint_root, stored
+from wardlake.storage import Folder
 
 GOOD = [prose(seed) for seed in range(90)]
 JUNK = [f"{prose(seed, 2)}### " * 60 for seed in range(30)]
@@ -40,7 +41,21 @@ def test_every_stages_decisions_take_effect(spark, corpus):
     library = tokenizers.Tokenizer.from_file(VOCABULARY)
     assert [row["token_ids"] for row in after["tokens"]] == [library.encode(row["text"]).ids for row in after["mix"]]
     assert all(row["decoded_sha256"] == digest(library.decode(row["token_ids"])) for row in after["tokens"])
+    scratch = Folder(checkpoint_root(spark))
+    before = scratch.names()
     assert_same_rows(corpus_pipeline.run(spark, corpus), after["tokens"])
+    # Spark cleans up its own checkpoints.
+    assert {name.partition("-")[0] for name in scratch.names() if name not in before} - {"rdd"} == {"tokens"}
+
+
+# For each stage, the least and the most rows that come out for the ids 0 to 3 and for the null id.
+ODD_ROWS_OUT = {
+    "quality": ([0, 0, 2, 0, 1], [1, 1, 2, 1, 2]),
+    "near_duplicates": ([1, 1, 1, 1, 2],) * 2,
+    "secrets": ([1, 1, 2, 1, 2],) * 2,
+    "mix": ([1, 1, 2, 1, 2], [2, 2, 4, 2, 4]),
+    "tokens": ([1, 1, 2, 1, 2],) * 2,
+}
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
@@ -49,7 +64,10 @@ def test_a_stage_copes_with_odd_rows_and_keeps_clashing_columns(spark, corpus, n
     docs = with_clashes(frame(spark, rows), "row", "score", "secrets", "size", "copies", "digest")
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
     assert name == "tokens" or result.dtypes == docs.dtypes
-    assert result.select("row", "score", "secrets", "size", "copies", "digest").distinct().collect() == [("mine",) * 6]
+    found = result.select("doc_id", "row", "score", "secrets", "size", "copies", "digest").collect()
+    assert {row[1:] for row in found} == {("mine",) * 6}
+    counts = [sum(row.doc_id == key for row in found) for key in (0, 1, 2, 3, None)]
+    assert counts[0] == counts[1] and all(least <= n <= most for n, least, most in zip(counts, *ODD_ROWS_OUT[name]))
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):

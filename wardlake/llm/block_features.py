@@ -1,4 +1,8 @@
-"""What the extractor sees of a leaf block: the tags and names of its ancestors, its text, and its place in the page."""
+"""What the extractor sees of a leaf block: the tags and names of its ancestors, its text, and its place in the page.
+
+A name such as "side" is only evidence. Each kind of name is a different feature in each *setting* in which its element
+may stand, so the field learns that it means much on a small box and nothing on the wrapper of a whole article.
+"""
 
 from __future__ import annotations
 
@@ -12,13 +16,34 @@ from operator import or_
 
 import numpy as np
 
-from wardlake.llm.dom import Element, Page
-from wardlake.llm.marks import FURNITURE, LANDMARKS, MARKS
+from wardlake.llm.dom import Block, Element, Page
+from wardlake.llm.marks import FURNITURE, HEADINGS, LANDMARKS, MARKS, NAME_FORMS, NAMED_FURNITURE
 
 # Elements that gather paragraphs, as opposed to being one.
 CONTAINER_TAGS = frozenset("article aside body center div footer form header main nav td".split())
 # Headings that open the readers' part of a page.
-COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)")
+COMMENTS_HEADING = re.compile(
+    r"""(?ix) (?:(?:\d+|no|one|all|readers?'?|user)\ )? (?:comments?|replies|coment[aá]rios|commentaires|kommentare)
+            (?:\ ?\(\d+\))?:?
+        | (?:\d+|no|one)\ (?:comments?|repl(?:y|ies)|responses?|reactions?|thoughts?) (?:\ (?:on|to|for)\ .*)?
+        | (?:leave|add|post)\ a\ (?:comment|reply) | join\ the\ (?:conversation|discussion)"""
+)
+# The settings that cast doubt on a name, the first that applies counting. The element holds the title or the landmark;
+# is a chapter that takes its id from its heading; may have the word only by chance; has, with its namesakes, most of
+# the prose; is a single paragraph; or has the word as part of a longer name.
+WRAPPER, CHAPTER, EVERYDAY, BULK, PARAGRAPH, PARTIAL = SETTINGS = range(6)
+# The names that keep text out of the search for a page's title and largest container in each setting.
+STILL_TELLING = {
+    WRAPPER: 0,
+    CHAPTER: MARKS["named_advert"],
+    BULK: NAMED_FURNITURE & ~(MARKS["named_side"] | MARKS["named_gate"]),
+    EVERYDAY: 0,
+    PARAGRAPH: NAMED_FURNITURE & ~MARKS["named_gate"],
+    PARTIAL: NAMED_FURNITURE,
+}
+FIRST_NAME, NAMES = (NAMED_FURNITURE & -NAMED_FURNITURE).bit_length() - 1, NAMED_FURNITURE.bit_count()
+# A block with this much text outside links is prose.
+PROSE_CHARACTERS = 60
 
 # Every measure is cut at these values, and each of the resulting ranges is a feature.
 MEASURE_CUTS = {
@@ -31,41 +56,81 @@ MEASURE_CUTS = {
     "container_share": (0.1, 0.3, 0.6),
     "in_largest_container": (1,),
     "beside_title": (0, 1, 2),
+    "under_comments_heading": (1,),
 }
-FEATURES = len(MARKS) + sum(len(cuts) + 1 for cuts in MEASURE_CUTS.values())
-# A block has the same container as the one before it, or another.
-EDGE_KINDS = 2
+FIRST_MEASURE = len(MARKS) + len(SETTINGS) * NAMES
+FEATURE_BYTES = (FIRST_MEASURE + sum(len(cuts) + 1 for cuts in MEASURE_CUTS.values()) + 7) // 8
+# A block has the same container as the one before it, or another; and it enters furniture, leaves it, or does neither.
+EDGE_KINDS = 6
 
 
 class Outline:
-    """How a page's text is spread over its elements. Lists are indexed by an element's number."""
+    """How a page's text is spread over its elements. Lists are indexed by an element's number.
+
+    ``marks`` has the marks of an element and its ancestors that nothing casts doubt on, and ``doubted`` the other names.
+    """
 
     def __init__(self, page: Page):
         self.page, elements = page, page.elements
-        self.prose = [0.0] * len(elements)
+        self.prose, self.linked = [0.0] * len(elements), [0.0] * len(elements)
         for block in page.blocks:
             self.prose[block.element.number] += len(block.text) * (1 - block.link_share)
+            self.linked[block.element.number] += len(block.text) * block.link_share
         self.last, self.below = list(range(len(elements))), [element.marks for element in elements]
         for element in reversed(elements[1:]):
             child, parent = element.number, element.parent.number
             self.prose[parent] += self.prose[child]
+            self.linked[parent] += self.linked[child]
             self.last[parent] = max(self.last[parent], self.last[child])
             self.below[parent] |= self.below[child]
 
-        self._comment_sections = set(self._headed_as_comments())
-        self.marks, self.containers = [0], [0]
+        self._openers, self._namesakes = self._opening_blocks(), self._prose_by_name()
+        self.marks, self.doubted, self.containers = [0], [0], [0]
         for element in elements[1:]:
             parent = element.parent
-            self.marks.append(self._marks_of(element, self.marks[parent.number]))
+            marks, doubted = self._marks_of(element, self.marks[parent.number])
+            self.marks.append(marks | self.marks[parent.number])
+            self.doubted.append(doubted | self.doubted[parent.number])
             self.containers.append(parent.number if parent.tag in CONTAINER_TAGS else self.containers[parent.number])
-
-    def _headed_as_comments(self) -> Iterator[int]:
-        """The elements that follow other text and begin with a heading such as "3 comments"."""
-        for before, block in pairwise(self.page.blocks):
-            heading = self.page.elements[block.element.box]
-            if heading.marks & MARKS["heading"] and COMMENTS_HEADING.fullmatch(block.text):
-                if not self._holds(heading.parent.number, before.element.number):
-                    yield heading.parent.number
+        self.comments = set(self._under_comments_headings())
+
+    def _opening_blocks(self) -> dict[int, Block]:
+        """The first block in each element that has any."""
+        openers = {}
+        for block in self.page.blocks:
+            element = block.element
+            while element and element.number not in openers:
+                openers[element.number], element = block, element.parent
+        return openers
+
+    def _prose_by_name(self) -> Counter:
+        """The prose in the outermost elements that have each combination of names for furniture."""
+        totals, ends = Counter(), {}
+        for element in self.page.elements:
+            if (names := element.marks & NAMED_FURNITURE) and element.number > ends.get(names, 0):
+                totals[names] += self.prose[element.number]
+                ends[names] = self.last[element.number]
+        return totals
+
+    def _under_comments_headings(self) -> Iterator[int]:
+        """The places of the blocks from a heading such as "3 comments", after other text, to the end of its part.
+
+        If a heading of the same rank then opens more prose in that part, the first was only a chapter of the article.
+        """
+        blocks, elements, at = self.page.blocks, self.page.elements, 1
+        while at < len(blocks):
+            heading, end = elements[blocks[at].element.box], at + 1
+            if heading.marks & MARKS["heading"] and COMMENTS_HEADING.fullmatch(blocks[at].text):
+                part, resumed, is_chapter = heading.parent, False, False
+                while end < len(blocks) and not self._holds(part.number, blocks[end].element.number):
+                    part = part.parent
+                while end < len(blocks) and self._holds(part.number, blocks[end].element.number) and not is_chapter:
+                    block, end = blocks[end], end + 1
+                    if (box := elements[block.element.box]).tag == heading.tag and box.parent is heading.parent:
+                        resumed = not COMMENTS_HEADING.fullmatch(block.text)
+                    is_chapter = resumed and len(block.text) * (1 - block.link_share) >= PROSE_CHARACTERS
+                yield from () if is_chapter else range(at, end)
+            at = end
 
     def _wraps_article(self, element: Element, inherited: int) -> bool:
         """Whether an element holds the article or its title, which makes it no furniture whatever its name."""
@@ -77,17 +142,37 @@ class Outline:
             or (element.tag == "form" and has_most and below & (LANDMARKS | MARKS["named_content"]))
         )
 
-    def _marks_of(self, element: Element, inherited: int) -> int:
-        own = element.marks
-        if element.number in self._comment_sections:
-            own |= MARKS["named_comment"]
+    def _setting(self, element: Element, inherited: int) -> int | None:
+        """The first of the ``SETTINGS`` in which an element with a name for furniture stands. A box of links has none."""
+        marks, opener = element.marks, self._openers.get(element.number)
+        if self._wraps_article(element, inherited):
+            return WRAPPER
+        if self.linked[element.number] > self.prose[element.number] and not marks & MARKS["paragraph"]:
+            return None
+        if marks & MARKS["only_in_id"] and opener and self.page.elements[opener.element.box].marks & HEADINGS:
+            if inherited & (LANDMARKS | MARKS["named_content"]) and not COMMENTS_HEADING.fullmatch(opener.text):
+                return CHAPTER
+        if marks & MARKS["everyday_word"]:
+            return EVERYDAY
+        # Readers may well write more than the author did.
+        authored = self.prose[0] - self._namesakes[MARKS["named_comment"]]
+        if not marks & MARKS["named_comment"] and 2 * self._namesakes[marks & NAMED_FURNITURE] > authored:
+            return BULK
+        return PARAGRAPH if marks & MARKS["paragraph"] else PARTIAL if marks & MARKS["in_longer_name"] else None
+
+    def _marks_of(self, element: Element, inherited: int) -> tuple[int, int]:
+        """An element's own undoubted marks, and its other names as features."""
+        own, doubted = element.marks & ~NAME_FORMS, 0
         if own & inherited & MARKS["article"]:
             own |= MARKS["inner_article"]
+        if element.parent.tag == "article" and self.below[element.number] & MARKS["heading"]:
+            own &= ~(MARKS["header"] | MARKS["named_header"])
+        if own & NAMED_FURNITURE and (setting := self._setting(element, inherited)) is not None:
+            doubted = (own & NAMED_FURNITURE) >> FIRST_NAME << len(MARKS) + setting * NAMES
+            own &= ~NAMED_FURNITURE | STILL_TELLING[setting]
         if own & FURNITURE and self._wraps_article(element, inherited):
             own &= ~FURNITURE
-        elif element.parent.tag == "article" and self.below[element.number] & MARKS["heading"]:
-            own &= ~(MARKS["header"] | MARKS["named_header"])
-        return own | inherited
+        return own, doubted
 
     def _holds(self, outer: int, inner: int) -> bool:
         return outer <= inner <= self.last[outer]
@@ -102,12 +187,13 @@ class Outline:
             scope = self.containers[scope]
         return title, scope
 
-    def describe(self) -> tuple[list[int], list[int]]:
-        """Each block's features as a bit set, and the kind of edge that leads to it."""
+    def describe(self) -> tuple[bytes, list[int]]:
+        """The blocks' features as bit sets, end to end, and the kind of edge that leads to each."""
         blocks = self.page.blocks
         numbers = [block.element.number for block in blocks]
         containers = [self.containers[block.element.box] for block in blocks]
-        is_plain = [not self.marks[block.element.number] & FURNITURE and block.link_share < 0.5 for block in blocks]
+        in_furniture = [self.marks[number] & FURNITURE or at in self.comments for at, number in enumerate(numbers)]
+        is_plain = [not furniture and block.link_share < 0.5 for block, furniture in zip(blocks, in_furniture)]
         held = Counter()
         for block, container, plain in zip(blocks, containers, is_plain):
             held[container] += len(block.text) * plain
@@ -117,26 +203,28 @@ class Outline:
         landmarks = reduce(or_, (self.marks[number] for number in plain_numbers), 0) & LANDMARKS
 
         features = []
-        for block, number, container in zip(blocks, numbers, containers):
+        for at, (block, number, container) in enumerate(zip(blocks, numbers, containers)):
             measures = (
                 len(block.text),
                 block.link_share,
                 block.text[-1] in ".!?…。",
                 "©" in block.text,
-                self.marks[number] & FURNITURE,
+                in_furniture[at],
                 landmarks & ~self.marks[number],
                 self.prose[container] / (self.prose[0] + 1),
                 self._holds(largest, number),
                 -1 if title is None else 2 if self._holds(title[1], number) else number > title[0],
+                at in self.comments,
             )
-            bits, first = self.marks[number], len(MARKS)
+            bits, first = self.marks[number] | self.doubted[number], FIRST_MEASURE
             for measure, cuts in zip(measures, MEASURE_CUTS.values()):
                 bits |= 1 << first + bisect(cuts, measure)
                 first += len(cuts) + 1
-            features.append(bits)
-        return features, [before != after for before, after in zip([0, *containers], containers)]
+            features.append(bits.to_bytes(FEATURE_BYTES))
+        steps = pairwise([(0, 0), *zip(containers, map(bool, in_furniture))])
+        return b"".join(features), [(old != new) + 2 * ((now - was) % 3) for (old, was), (new, now) in steps]
 
 
-def feature_matrix(bit_sets: Sequence[int]) -> np.ndarray:
+def feature_matrix(bit_sets: bytes) -> np.ndarray:
     """A row of zeros and ones for each bit set."""
-    return (np.array(bit_sets, np.int64)[:, None] >> np.arange(FEATURES) & 1).astype(np.float64)
+    return np.unpackbits(np.frombuffer(bit_sets, np.uint8)).reshape(-1, 8 * FEATURE_BYTES).astype(np.float64)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
 from itertools import compress, pairwise
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import bounds_of
 from wardlake.llm.batches import text_or_empty, utf8_values, with_results
-from wardlake.llm.block_features import EDGE_KINDS, Outline, feature_matrix
+from wardlake.llm.block_features import EDGE_KINDS, FEATURE_BYTES, Outline, feature_matrix
 from wardlake.llm.crf import ChainModel, Chains, fit_chains
 from wardlake.llm.dom import Page
 from wardlake.llm.layouts import composed_page
@@ -28,11 +29,31 @@ def _pages(html: pa.Array) -> Iterator[Page]:
     return (Page(page.decode("utf-8-sig", "replace")) for page in utf8_values(html))
 
 
-def _chains(features: Sequence[int], edges: Sequence[int], lengths: Sequence[int]) -> Chains:
-    return Chains(feature_matrix(features), np.array(edges, np.int64), np.array(lengths, np.int64))
+def _chains(features: Sequence[bytes], edges: Sequence[int]) -> Chains:
+    lengths = np.array([len(page) // FEATURE_BYTES for page in features], np.int64)
+    return Chains(feature_matrix(b"".join(features)), np.array(edges, np.int64), lengths)
 
 
-def composed_pages(spark: SparkSession, count: int = 600) -> DataFrame:
+def block_labels(blocks: Sequence[str], lines: Sequence[str]) -> list[int]:
+    """Label as main text the blocks that equal some lines, in order. A line that no later block equals is passed over.
+
+    Each line takes the first block that it can. One that then stands alone moves up to the line after it, if it can.
+    """
+    places, matched = defaultdict(list), []
+    for place, text in enumerate(blocks):
+        places[text].append(place)
+    for own in (places[line] for line in lines):
+        if (at := bisect(own, matched[-1] if matched else -1)) < len(own):
+            matched.append(own[at])
+    for at in reversed(range(len(matched) - 1)):
+        if at == 0 or matched[at - 1] < matched[at] - 1:
+            own = places[blocks[matched[at]]]
+            matched[at] = own[bisect(own, matched[at + 1] - 1) - 1]
+    main = set(matched)
+    return [MAIN if place in main else BOILERPLATE for place in range(len(blocks))]
+
+
+def composed_pages(spark: SparkSession, count: int = 1000) -> DataFrame:
     """Pages in many common layouts (see ``layouts``), as ``html`` and ``main_text``."""
     return literal_rows(spark, map(composed_page, range(count)), "html string, main_text string")
 
@@ -40,15 +61,19 @@ def composed_pages(spark: SparkSession, count: int = 600) -> DataFrame:
 def self_labelled_pages(pages: DataFrame, max_pages: int = 200) -> DataFrame:
     """Of at most ``max_pages`` different pages, chosen by hash, those whose markup says which text is the article.
 
-    Such a page has one ``article`` element, and its ``main_text`` is what that holds outside named furniture.
+    Such a page has one ``article`` element, and its ``main_text`` is what that holds outside named furniture. A page
+    whose article has a name that may mislead, or that has a heading for comments, says nothing certain and is left out.
     """
 
     def declared_text(page: Page) -> str | None:
         if sum(element.tag == "article" for element in page.elements) != 1:
             return None
-        marks, telling = Outline(page).marks, FURNITURE | MARKS["article"]
-        declared = (block.text for block in page.blocks if marks[block.element.number] & telling == MARKS["article"])
-        return "\n".join(declared) or None
+        outline = Outline(page)
+        inside = [block for block in page.blocks if outline.marks[block.element.number] & MARKS["article"]]
+        declared = [block for block in inside if not outline.marks[block.element.number] & FURNITURE]
+        if outline.comments or any(outline.doubted[block.element.number] for block in declared):
+            return None
+        return "\n".join(block.text for block in declared) or None
 
     drawn = pages.select("html", F.xxhash64("html").alias("lot"))
     lots = materialize(drawn.select("lot").distinct().orderBy("lot").limit(max_pages))
@@ -59,29 +84,32 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 200) -> DataFrame:
     return labelled.where(F.col("main_text").isNotNull())
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainModel:
+def train_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int = 200) -> ChainModel:
     """Learn from at most ``max_pages`` rows, chosen by hash, of ``html`` and ``main_text`` with one block per line.
 
-    Executors reduce each page to the features and labels of its blocks, and the field is fitted to those.
+    Executors reduce each page to the features and labels of its blocks, and the field is fitted to those. Of a page
+    with more than ``max_blocks``, the sample has that many from its two ends, so that it does not outweigh the others.
     """
 
+    def sampled(values: Sequence, width: int = 1) -> Sequence:
+        half = max_blocks // 2 * width
+        return values if len(values) <= max_blocks * width else values[:half] + values[len(values) - half :]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             examples = []
             for page, main_text in zip(_pages(batch["html"]), batch["main_text"].to_pylist()):
-                labels = np.full(len(page.blocks), BOILERPLATE)
-                aligned = SequenceMatcher(None, [block.text for block in page.blocks], main_text.split("\n"))
-                for first, _, size in aligned.get_matching_blocks():
-                    labels[first : first + size] = MAIN
-                examples.append(np.column_stack([*Outline(page).describe(), labels]).astype(np.int64).ravel())
-            yield pa.record_batch({"lot": batch["lot"], "blocks": pa.array(examples, pa.list_(pa.int64()))})
+                labels = block_labels([block.text for block in page.blocks], main_text.split("\n"))
+                features, edges = Outline(page).describe()
+                examples.append((sampled(features, FEATURE_BYTES), bytes(sampled(edges)), bytes(sampled(labels))))
+            yield pa.record_batch([batch["lot"], *map(pa.array, zip(*examples))], ["lot", "features", "edges", "labels"])
 
     texts = labelled.select(text_or_empty("html").alias("html"), text_or_empty("main_text").alias("main_text"))
     sample = texts.withColumn("lot", F.xxhash64("html", "main_text")).orderBy("lot").limit(max_pages)
-    described = sample.mapInArrow(describe, "lot bigint, blocks array<bigint>")
-    blocks = described.toArrow().sort_by("lot")["blocks"].combine_chunks()
-    features, edges, labels = blocks.flatten().to_numpy().reshape(-1, 3).T
-    return fit_chains(_chains(features, edges, blocks.value_lengths().to_numpy() // 3), labels, EDGE_KINDS)
+    described = sample.mapInArrow(describe, "lot bigint, features binary, edges binary, labels binary")
+    pages = described.toArrow().sort_by("lot").to_pydict()
+    edges, labels = (np.frombuffer(b"".join(pages[name]), np.uint8) for name in ("edges", "labels"))
+    return fit_chains(_chains(pages["features"], edges), labels, EDGE_KINDS)
 
 
 def main_texts(html: pa.Array, model: ChainModel) -> list[str]:
@@ -90,10 +118,10 @@ def main_texts(html: pa.Array, model: ChainModel) -> list[str]:
     for page in _pages(html):
         page_features, page_edges = Outline(page).describe()
         texts += [block.text for block in page.blocks]
-        features += page_features
+        features.append(page_features)
         edges += page_edges
         lengths.append(len(page.blocks))
-    is_main = (model.decode(_chains(features, edges, lengths)) == MAIN).tolist()
+    is_main = (model.decode(_chains(features, edges)) == MAIN).tolist()
     return ["\n".join(compress(texts[start:end], is_main[start:end])) for start, end in pairwise(bounds_of(lengths))]
 
 
@@ -102,6 +130,6 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line feeds. A
     null or empty page, or one without an article, gives the empty text. Every row is kept, repeats too, with its other
-    columns; one named ``text`` is replaced.
+    columns; one named ``text`` is replaced. A page may be of any length, and an empty table gives no rows.
     """
     return with_results(pages, text_or_empty("html"), lambda html: [main_texts(html, model)], "text string")

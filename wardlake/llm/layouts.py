@@ -1,7 +1,8 @@
 """Labelled pages for training the extractor, made by setting filler text in the layouts that sites commonly use.
 
 A crawl's own pages can be labelled only where their markup says what the article is. These pages show the same parts
-as other sites write them: in semantic tags, in ``div`` elements with telling names, or with no hint at all.
+as other sites write them: in semantic tags, in ``div`` elements with telling names, or with no hint at all. Some
+names mislead, as they do on real sites. A block's label comes from the part that it was written for, never from a name.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 import random
 from collections.abc import Callable
 
-from wardlake.llm.marks import NAME_GROUPS
+from wardlake.llm.marks import EVERYDAY_WORDS, NAME_GROUPS
 
 FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
+COMMENTS_HEADINGS = ("Comments", "3 comments", "One reply to Lorem", "12 thoughts on Ipsum", "Leave a reply")
 
 
 class _Composer:
@@ -21,6 +23,7 @@ class _Composer:
         self.random, self.main = random.Random(seed), []
         self.style = self.random.choices(["tags", "names", "bare"], [8, 8, 4])[0]
         self.marks_article = self.style == "tags" or self.random.random() < 0.4
+        self.in_article, self.gated_share = False, self.random.choice([0] * 10 + [0.3, 0.9])
 
     def words(self, least: int, most: int) -> str:
         return " ".join(self.random.choices(FILLER, k=self.random.randint(least, most))).capitalize()
@@ -40,7 +43,14 @@ class _Composer:
         if self.style == "bare":
             return f"<div>{inner}</div>"
         tag, name = self.random.choice(["div", "div", "section"]), self.random.choice(NAME_GROUPS[names].split())
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        name = self.random.choice([name, name, name, f"{name}-{self.random.choice(FILLER)}"])
+        attribute = "class" if self.in_article or names == "named_content" else self.random.choice(["class", "id"])
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
+
+    def misnamed(self, chance: float, inner: str) -> str:
+        """Sometimes put article text in a wrapper that is named after the layout, a page builder or a paywall."""
+        name = self.random.choice(["lorem-sidebar-wrap", "widget", "lorem-widget-box", "rail-lorem", "paywall"])
+        return f'<div class="{name}">{inner}</div>' if self.random.random() < chance else inner
 
     def blurb(self, most: int = 40) -> str:
         return self.random.choice(["{}", "<p>{}</p>", '<p>{} <a href="/">More</a></p>']).format(self.prose(most))
@@ -81,6 +91,9 @@ class _Composer:
         if self.style == "tags" and self.random.random() < 0.4:
             entry = "<article><h4>{}</h4><p>{}</p></article>"
         entries = self.some(lambda: entry.format(self.words(1, 2), self.prose()), 1, self.random.choice([1, 8, 8]))
+        if self.random.random() < 0.4:
+            headed = f"<h3>{self.random.choice(COMMENTS_HEADINGS)}</h3>{entries}"
+            return f"<div>{headed}</div>" if self.in_article or self.random.random() < 0.5 else headed
         return self.box("div", "named_comment", self.heading() + entries + self.maybe(0.3, self.form))
 
     def interruption(self) -> str:
@@ -94,7 +107,15 @@ class _Composer:
     def kept(self, tag: str, text: str) -> str:
         self.main.append(text)
         linked = self.random.choices([0, len(text) // 4, len(text) * 3 // 5, len(text)], [40, 8, 2, 1])[0]
-        return f'<{tag}><a href="/">{text[:linked]}</a>{text[linked:]}</{tag}>'
+        gate = ' class="paywall"' if tag == "p" and self.random.random() < self.gated_share else ""
+        return f'<{tag}{gate}><a href="/">{text[:linked]}</a>{text[linked:]}</{tag}>'
+
+    def chapter(self) -> str:
+        """A part of the article whose own subject happens to be a word for furniture."""
+        word, tag = self.random.choice(sorted(EVERYDAY_WORDS)), self.random.choice(["section", "div"])
+        names = [f'id="{word}-lorem"', f'class="ipsum-{word}"', *[f'id="{word}"'] * 2 * self.marks_article]
+        inner = self.kept("h2", self.words(1, 3)) + self.some(lambda: self.kept("p", self.prose()), 1, 3)
+        return f"<{tag} {self.random.choice(names)}>{inner}</{tag}>"
 
     def passage(self, paragraph_tag: str) -> str:
         kinds = [
@@ -105,19 +126,22 @@ class _Composer:
             lambda: self.kept(self.random.choice(["blockquote", "pre"]), self.prose()),
             lambda: f"<div>{self.some(lambda: self.kept('p', self.prose()), 1, 3)}</div>",
             self.interruption,
+            self.chapter,
         ]
-        return self.random.choices(kinds, [22, 3, 1, 1, 1, 1, 3])[0]()
+        return self.random.choices(kinds, [22, 3, 1, 1, 1, 1, 3, 1])[0]()
 
     def title(self) -> str:
-        return self.kept(self.random.choice(["h1", "h1", "h1", "h2"]), self.prose(10))
+        return self.kept(self.random.choice(["h1", "h1", "h1", "h2", "h3"]), self.prose(10))
 
     def article(self) -> str:
-        paragraph_tag = self.random.choice(["p", "p", "p", "div"])
+        paragraph_tag, self.in_article = self.random.choice(["p", "p", "p", "div"]), True
         title = self.random.choice(["{}", "{}", "<div>{}</div>"]).format(self.maybe(0.85, self.title))
         text = self.kept(paragraph_tag, self.prose()) + self.some(lambda: self.passage(paragraph_tag), 0, 12)
-        text = self.random.choice(["{}", "{}", "<div>{}</div>"]).format(text)
+        text = self.misnamed(0.1, self.random.choice(["{}", "{}", "<div>{}</div>"]).format(text))
+        self.in_article = False
         ending = "" if self.style == "bare" else self.maybe(0.15, self.footer) + self.maybe(0.15, self.comments)
-        return self.box(self.random.choice(["article", "article", "main"]), "named_content", title + text + ending)
+        whole = self.box(self.random.choice(["article", "article", "main"]), "named_content", title + text + ending)
+        return self.misnamed(0.1, whole)
 
     def page(self) -> str:
         top = self.maybe(0.3, self.notice) + self.maybe(0.7, self.header) + self.maybe(0.7, self.menu)

@@ -30,18 +30,29 @@ NAME_GROUPS = {
     "named_side": "aside complementary popular rail recommended related side sidebar trending widget",
     "named_advert": """ad adsbygoogle adv advert advertisement advertising anuncio anzeige promo publicidad publicidade
         publicite sponsor sponsored werbung""",
-    "named_notice": "alert consent cookie dialog disclaimer gdpr modal notice notification overlay paywall popup",
+    "named_notice": "alert consent cookie dialog disclaimer gdpr modal notice notification overlay popup",
+    "named_gate": "locked metered paywall premium subscriber",
     "named_form": "login newsletter search share sharing signup social subscribe",
     "named_comment": """comentario comment commentaire discussion disqus feedback kommentar kommentare replies reply
         respond response""",
 }
-MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_GROUPS, *NAME_GROUPS, "hidden", "inner_article"])}
+# Telling words that also have everyday meanings, as in "side-effects".
+EVERYDAY_WORDS = frozenset(
+    """alert brand consent cookie dialog discussion feedback foot legal modal popular rail related response search side
+    share sharing skip social widget""".split()
+)
+# How far an element's names for furniture can be trusted: all are only part of a longer name, all are everyday words
+# in such a name, or all are in its id, which authors often make from a heading.
+FORMS = ("in_longer_name", "everyday_word", "only_in_id")
+MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_GROUPS, *NAME_GROUPS, "hidden", "inner_article", *FORMS])}
 TAG_MARKS = {tag: MARKS[group] for group, tags in TAG_GROUPS.items() for tag in tags.split()}
 NAME_MARKS = {word: MARKS[group] for group, words in NAME_GROUPS.items() for word in words.split()}
 CONTENT_MARKS = ("article", "main", "title", "heading", "paragraph", "item", "cell", "quote", "named_content")
 LANDMARKS = MARKS["article"] | MARKS["main"]
 HEADINGS = MARKS["title"] | MARKS["heading"]
-FURNITURE = sum(mark for name, mark in MARKS.items() if name not in CONTENT_MARKS)
+FURNITURE = sum(mark for name, mark in MARKS.items() if name not in (*CONTENT_MARKS, *FORMS))
+NAMED_FURNITURE = FURNITURE & sum(MARKS[name] for name in NAME_GROUPS)
+NAME_FORMS = sum(MARKS[name] for name in FORMS)
 
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -56,25 +67,33 @@ HIDING = re.compile(r"(?is)hidden=|aria-hidden=true|style=.*(?:display\s*:\s*non
 
 
 @lru_cache(maxsize=2**12)
-def _word_mark(word: str) -> int:
-    known = COMPOUND.fullmatch(word.lower())
-    return NAME_MARKS[known[1]] if known else 0
+def _name_marks(name: str) -> int:
+    """The marks of the words in one class, id or role, and the forms that hold for it."""
+    words = [COMPOUND.fullmatch(word.lower()) for word in NAME_WORD.findall(name)]
+    marks = sum({NAME_MARKS[word[1]] for word in words if word})
+    if not (all(words) or COMPOUND.fullmatch("".join(NAME_WORD.findall(name)).lower())):
+        telling = {word[1] for word in words if word and NAME_MARKS[word[1]] & FURNITURE}
+        marks |= MARKS["in_longer_name"] | MARKS["everyday_word"] * (telling <= EVERYDAY_WORDS)
+    return marks
 
 
 def own_marks(tag: str, attributes: str) -> int:
     """The marks of one element, whatever lies around it. The names of a whole page say nothing about its parts."""
-    marks, names = TAG_MARKS.get(tag, 0), [tag] if "-" in tag else []
+    marks, named = TAG_MARKS.get(tag, 0), [_name_marks(tag)] if "-" in tag else []
     for name, *written in ATTRIBUTE.findall(attributes) if attributes and tag not in ("html", "body") else ():
         name, value = name.lower(), "".join(written)
         # A heading's id is commonly made from its own words, and a longer label is a sentence.
         if name in ("class", "role", "itemprop") or (name == "id" and not marks & HEADINGS):
-            names += [one for one in value.split() if not MODIFIER.match(one)]
+            form = MARKS["only_in_id"] * (name == "id")
+            named += [_name_marks(one) | form for one in value.split() if not MODIFIER.match(one)]
         elif name == "aria-label" and value.isalpha():
-            names.append(value)
+            named.append(_name_marks(value))
         elif f"{name}-".startswith("data-ad-"):
-            marks |= MARKS["named_advert"]
+            named.append(MARKS["named_advert"])
         elif HIDING.match(f"{name}={value}"):
             marks |= MARKS["hidden"]
-    for word in NAME_WORD.findall(" ".join(names)) if names else ():
-        marks |= _word_mark(word)
-    return marks
+    forms = NAME_FORMS
+    for one in named:
+        marks |= one & ~NAME_FORMS
+        forms &= one if one & FURNITURE else NAME_FORMS
+    return marks | forms if marks & NAMED_FURNITURE else marks
