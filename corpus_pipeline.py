@@ -3,16 +3,18 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output folder>
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but the last return the
-columns that they were given.
+columns that they were given. Each reads texts of any length to their end, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.llm.batches import limit_batches
 from wardlake.llm.bpe import Tokenizer, encode_texts
 from wardlake.llm.jaccard import drop_near_duplicates
 from wardlake.llm.jobs import QUALITY_THRESHOLD, training_labels
@@ -20,16 +22,20 @@ from wardlake.llm.mixing import plan_mix, take_copies
 from wardlake.llm.quality import score_quality, train_quality_model
 from wardlake.llm.secret_scan import mask_secrets
 from wardlake.llm.tables import on_all_cores, read_table
-from wardlake.session import build_session, stored
+from wardlake.session import build_session, scratch_folder, scratch_path, scratch_scope
 
 
 def _beside_row(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's input columns, with the whole document in ``row``, where no column that it adds can replace any."""
+    limit_batches(docs.sparkSession)
     return docs.select(*inputs, F.struct("*").alias("row"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the corpus's labels, rejects. A null text is judged as empty."""
+    """Drop the documents that a classifier, trained on the corpus's labels, rejects.
+
+    A null text is judged as empty. Repeated rows are judged alike, and all stay or all go.
+    """
     corpus = on_all_cores(read_table(spark, data_dir, "documents"))
     model = train_quality_model(corpus, training_labels(spark, data_dir))
     scored = score_quality(_beside_row(on_all_cores(docs), "text"), model)
@@ -37,12 +43,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of the documents that a similarity of 0.8 in five-word shingles connects, and all in no group."""
+    """Keep the first of the documents that a similarity of 0.8 in five-word shingles connects, and all in no group.
+
+    Rows without words or without an id are in no group. Of rows that repeat both an id and a text, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask the secrets in each text and count its characters again. All rows stay; those without any are untouched."""
+    """Mask the secrets in each text and count its characters again.
+
+    All rows stay, repeats too. Those without a secret, null texts included, are untouched.
+    """
     masked = mask_secrets(_beside_row(docs, "text"))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -51,12 +63,19 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that every source, the null one included, has its share of the words."""
+    """Leave out or repeat documents so that every source, the null one included, has its share of the words.
+
+    Repeated rows are drawn one by one, and a null or blank text gets only its source's whole copies.
+    """
     return take_copies(plan_mix(_beside_row(docs, "doc_id", "text", "source")).select("row", "copies")).select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number and a digest of their decoding. A null text has none."""
+    """Replace each text by its ``token_ids``, their number and a digest of their decoding. A null text has none.
+
+    All rows stay, repeats too. Columns named ``token_ids``, ``n_tokens`` or ``decoded_sha256`` are replaced.
+    """
+    limit_batches(spark)
     encoded = encode_texts(on_all_cores(docs), Tokenizer.load(), with_digest=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
@@ -70,11 +89,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Each result is written to shared scratch space and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's ``documents``, and write the result to a new folder, by default in scratch space.
+
+    Each stage's result is written as Parquet and read back. Its working data is released as soon as it ends, and its
+    result as soon as the next stage does, so a run leaves only its output.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_path(spark, "tokens")
+    with ExitStack() as whole_run:
+        previous = ExitStack()
+        for number, (name, stage) in enumerate(STAGES, start=1):
+            current = whole_run.enter_context(ExitStack())
+            target = output if number == len(STAGES) else f"{current.enter_context(scratch_folder(spark, name))}/rows"
+            with scratch_scope(spark, name):
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(target)
+            previous.close()
+            docs, previous = spark.read.schema(result.schema).parquet(target), current
     return docs
 
 
@@ -83,4 +114,4 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the encoded documents")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    run(build_session(), arguments.data, arguments.output)
