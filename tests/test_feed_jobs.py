@@ -151,7 +151,8 @@ def test_clashing_names_keep_their_written_order_beside_overlong_values(spark, t
     responses = []
     for kind, extra in extras.items():
         item = f'{{"nome": "first", "Nome": "second", "kind": "{kind}", {extra}}}'
-        responses.append(response("search", "index", f'{{"hits": {{"total": {{"value": 1}}, "hits": [{{"_source": {item}}}]}}}}'))
+        hits = f'{{"total": {{"value": 1, "relation": "eq"}}, "hits": [{{"_source": {item}}}]}}'
+        responses.append(response("search", "index", f'{{"hits": {hits}}}'))
         responses.append(response("period", "cadastro", f'{{"resultado": [{item}]}}', "2026-01-01 00:00"))
     data_dir = write_tables(tmp_path, api_responses=responses)
     for load in (search_hits_load, period_api_load):
