@@ -20,14 +20,16 @@ SITES = [
     <div id=secondary class=widget-area><section class='widget widget_text'><h2>[s]</h2><p>[x]</section></div></div>""",
     f"""<div class=topnav>{LINKS}</div><div class=sphinxsidebar>{LINKS}</div><div class=body role=main>
     <section id=user-login><h1>[t]</h1><p>[a]<section id=error-responses><h2>[t]</h2><p>[a]<pre>[t]</pre></section>
-    <section id=cookies><h2>[t]</h2><p>[a]<ul><li>[t]<li>[t]</ul></section></section></div><div class=footer>[s]</div>""",
+    <section id=cookies><h2>[t]</h2><p>[a]<ul><li>[t]<li>[t]</ul></section></section></div>
+    <div class=footer>[s]</div>""",
     f"""<div id=onetrust-banner><p>[x]</div><header>{LINKS}</header><main><div class=grid><div class=col-8>
     <h1 class=headline>[t]</h1><div class=story__body><p>[a]<div class='dfp ad--inline'>[s]</div><p>[a]
     <blockquote>[a]</blockquote><aside><h4>[s]</h4>{LINKS}</aside><p>[a]</div></div>
     <div class='col-4 right-rail'><h3>[s]</h3>{LINKS}</div></div></main><footer><p>[x]</footer>""",
     f"""<table><tr><td colspan=2><b>[s]</b><tr><td width=150>{LINKS}<td><h2>[t]</h2><p>[a]<p>[a]<p>[a]
     <tr><td colspan=2><small>[s]</small></table>""",
-    f"""<div class=css-1a><div class=css-2b>{LINKS}</div><div class=css-3c><h1>[t]</h1><div class=css-4d><div><p>[a]</div>
+    f"""<div class=css-1a><div class=css-2b>{LINKS}</div>
+    <div class=css-3c><h1>[t]</h1><div class=css-4d><div><p>[a]</div>
     <div><p>[a]</div><div><h2>[t]</h2></div><div><p>[a]</div></div></div><div class=css-5e>{LINKS}<p>[s]</div></div>""",
     f"""<div id=content role=main><h1>[t]</h1><div id=bodyContent><p>[a]<div id=toc><h2>[s]</h2>{LINKS}</div>
     <h2 id=Popular_culture>[t]</h2><p>[a]<table><tr><th>[t]<td>[t]</table><h2 id=Legal_status>[t]</h2><p>[a]

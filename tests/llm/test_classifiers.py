@@ -14,7 +14,14 @@ from wardlake.llm import jobs
 from wardlake.llm.boosting import fit_forest
 from wardlake.llm.learning import labelled_sample, minimize
 from wardlake.llm.quality import score_quality, text_statistics, train_quality_model
-from wardlake.llm.toxicity import STRETCH, NgramModel, distinct_sample, ngram_slots, score_toxicity, train_toxicity_model
+from wardlake.llm.toxicity import (
+    STRETCH,
+    NgramModel,
+    distinct_sample,
+    ngram_slots,
+    score_toxicity,
+    train_toxicity_model,
+)
 
 
 def junk(seed):
@@ -57,7 +64,8 @@ def test_flattened_trees_score_as_walking_each_tree_does():
     def leaf(tree, row, node=0):
         if node >= (inner := len(forest.features[tree])):
             return forest.leaves[tree][node - inner]
-        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree][node]] > forest.thresholds[tree][node] else 1))
+        goes_right = row[forest.features[tree][node]] > forest.thresholds[tree][node]
+        return leaf(tree, row, 2 * node + (2 if goes_right else 1))
 
     margins = [forest.base + sum(leaf(tree, row) for tree in range(len(forest.leaves))) for row in values]
     assert forest.probabilities(values) == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])

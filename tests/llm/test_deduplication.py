@@ -156,13 +156,14 @@ def test_a_family_of_templated_pages_sends_no_whole_sets_between_its_blocks(spar
 
     def counting(placed, *arguments):
         sifted = sift(placed, *arguments)
-        placements.extend([placed.selectExpr("sum(partners)").first()[0], sifted.selectExpr("explode(partners)").count()])
+        placements.append(placed.selectExpr("sum(partners)").first()[0])
+        placements.append(sifted.selectExpr("explode(partners)").count())
         return sifted
 
     monkeypatch.setattr(jaccard, "_sifted", counting)
     for _ in range(400):
         changed = generator.sample(range(200), 3)
-        texts.append(" ".join(f"x{generator.randrange(9999)}" if place in changed else f"w{place}" for place in range(200)))
+        texts.append(" ".join(f"x{generator.randrange(9999)}" if at in changed else f"w{at}" for at in range(200)))
     docs = numbered([*texts, *(f"{text} more" for text in texts[:10])])
     expected = brute_force.similar_groups(docs, 3, 0.9)
     assert sum(row.pop("n_links") for row in expected)

@@ -78,7 +78,8 @@ def test_near_duplicate_groups(spark, sample_dir, docs):
 
 
 def test_minhash_duplicates(spark, sample_dir, docs):
-    expected = [row | {"kept": row["doc_id"] == row["component_id"]} for row in brute_force.similar_groups(docs, 2, 0.8)]
+    groups = brute_force.similar_groups(docs, 2, 0.8)
+    expected = [row | {"kept": row["doc_id"] == row["component_id"]} for row in groups]
     assert sum(row.pop("n_links") for row in expected)
     assert_same_rows(jobs.minhash_duplicates(spark, sample_dir), expected)
 

@@ -66,7 +66,8 @@ def plain_mix(sizes, uniforms, target):
             ranks = {key: uniforms[key][draw] / (1 - uniforms[key][draw]) * (1 / chances[key] - 1) for key in own}
             sample = sorted(own, key=ranks.get)[: math.floor(sum(chances.values()) + (draw + 0.5) / 16)]
             excess = sum(map(own.get, sample)) - missing
-            samples.append((max(excess - (rate - certain) * left, -excess - (2 - rate) * left, 0), abs(excess), draw, sample))
+            lasting = max(excess - (rate - certain) * left, -excess - (2 - rate) * left, 0)
+            samples.append((lasting, abs(excess), draw, sample))
         copies |= {key: int(rate) + (key in min(samples)[-1]) for key in own}
         owed -= sum(copies[key] * own[key] for key in own)
     return copies
@@ -81,7 +82,8 @@ def test_targets_are_met_beside_very_long_documents_by_the_samples_that_plain_py
     uniforms = (pareto_rank(F.xxhash64(F.lit(0), "doc_id", "text"), F.lit(draw), F.lit(0.5)) for draw in range(16))
     rows = planned.withColumn("uniforms", F.array(*uniforms)).drop("text").collect()
     for source, target in targets.items():
-        sizes, drawn, copies = ({row.doc_id: row[name] for row in rows if row.source == source} for name in ("size", "uniforms", "copies"))
+        own = [row for row in rows if row.source == source]
+        sizes, drawn, copies = ({row.doc_id: row[name] for row in own} for name in ("size", "uniforms", "copies"))
         assert copies == plain_mix(sizes, drawn, target)
         assert sum(sizes[key] * copies[key] for key in sizes) == pytest.approx(target, rel=0.01)
 

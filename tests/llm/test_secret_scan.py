@@ -91,4 +91,5 @@ def test_masking_keeps_every_other_column(spark):
 
 def test_one_scanner_holds_a_hundred_rules():
     scanner = Scanner([Rule(f"kind{number}", f"k{number}_[a-z]+") for number in range(100)])
-    assert scanner.scan(pa.array(["k0_a k64_bc k99_d k100_e"])) == [[("kind0", 0, 4), ("kind64", 5, 11), ("kind99", 12, 17)]]
+    (spans,) = scanner.scan(pa.array(["k0_a k64_bc k99_d k100_e"]))
+    assert spans == [("kind0", 0, 4), ("kind64", 5, 11), ("kind99", 12, 17)]

@@ -1,6 +1,6 @@
 """Aligning the tokens of two tokenizers, as distilling a model into one with another vocabulary needs.
 
-Tokenizer A is byte-level, and B is a SentencePiece model. Both encode a space followed by the text. The offsets at which
+Tokenizer A is byte-level, and B is a SentencePiece model. Both encode a space and then the text. The offsets at which
 both end a token cut the text into *groups*, and the two tokens that end a group are a *link*.
 """
 
@@ -72,7 +72,7 @@ class TokenizerPair:
 
 
 class Alignment:
-    """The aligned tokens of some texts, all merged as one. Each of the ``OUTPUTS`` is a method, with a value per text."""
+    """The aligned tokens of some texts, all merged as one. Each of the ``OUTPUTS`` is a method."""
 
     def __init__(self, tokenizers: TokenizerPair, texts: pa.Array, piece_steps: int = merge_path.PIECE_STEPS):
         sides = list(zip(tokenizers.cache.vocabularies, tokenizers.cache.encode(texts)))
@@ -142,7 +142,7 @@ def align_tokens(
     outputs: Sequence[str] = ("a_ids", "b_ids", "overlaps", "links"),
     piece_steps: int = merge_path.PIECE_STEPS,
 ) -> DataFrame:
-    """Encode each whole ``text``, however long, with both tokenizers, and add the chosen ``outputs``, without a shuffle.
+    """Encode each whole ``text``, however long, with both tokenizers, and add the chosen ``outputs``.
 
     - ``a_ids`` and ``b_ids``: the tokens. ``n_a``, ``n_b`` and ``n_groups`` count them and their groups.
     - ``overlaps``: each pair of tokens that share bytes, as their places, that number of bytes and their group's place.
@@ -163,7 +163,7 @@ def align_tokens(
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """Over all rows' ``links``: each ``a_id`` and ``b_id`` with its ``count``, and whether it ``is_best`` for that B id.
+    """Over all rows' ``links``: each ``a_id`` and ``b_id``, its ``count``, and whether it ``is_best`` for that B id.
 
     Tied pairs are all best. Linked tokens end together, so one is a suffix of the other: whatever the corpus, there are
     at most about as many pairs as the two vocabularies have bytes.

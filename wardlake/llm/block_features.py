@@ -67,7 +67,7 @@ EDGE_KINDS = 6
 class Outline:
     """How a page's text is spread over its elements. Lists are indexed by an element's number.
 
-    ``marks`` has the marks of an element and its ancestors that nothing casts doubt on, and ``doubted`` the other names.
+    ``marks`` has the undoubted marks of an element and its ancestors, and ``doubted`` their other names.
     """
 
     def __init__(self, page: Page):
@@ -143,7 +143,7 @@ class Outline:
         )
 
     def _setting(self, element: Element, inherited: int) -> int | None:
-        """The first of the ``SETTINGS`` in which an element with a name for furniture stands. A box of links has none."""
+        """The first of the ``SETTINGS`` in which a named element stands. A box of links has none."""
         marks, opener = element.marks, self._openers.get(element.number)
         if self._wraps_article(element, inherited):
             return WRAPPER

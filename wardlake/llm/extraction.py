@@ -102,7 +102,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int
                 labels = block_labels([block.text for block in page.blocks], main_text.split("\n"))
                 features, edges = Outline(page).describe()
                 examples.append((sampled(features, FEATURE_BYTES), bytes(sampled(edges)), bytes(sampled(labels))))
-            yield pa.record_batch([batch["lot"], *map(pa.array, zip(*examples))], ["lot", "features", "edges", "labels"])
+            columns = dict(zip(("features", "edges", "labels"), zip(*examples)))
+            yield pa.record_batch({"lot": batch["lot"]} | columns)
 
     texts = labelled.select(text_or_empty("html").alias("html"), text_or_empty("main_text").alias("main_text"))
     sample = texts.withColumn("lot", F.xxhash64("html", "main_text")).orderBy("lot").limit(max_pages)

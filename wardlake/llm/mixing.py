@@ -86,7 +86,8 @@ def _goals(owed: DataFrame, lots: DataFrame, max_copies: int) -> DataFrame:
     rate = F.least(F.greatest(F.try_divide("owed", "left"), certain), F.lit(max_copies))
     supplies = lots.groupBy("_source").agg(F.sum("size").alias("supply"))
     later = F.col("left") - F.col("supply")
-    shares = {"missing": rate % 1 * F.col("supply"), "over": (rate - certain) * later, "under": (max_copies - rate) * later}
+    shares = {"missing": rate % 1 * F.col("supply")}
+    shares |= {"over": (rate - certain) * later, "under": (max_copies - rate) * later}
     return owed.join(supplies, "_source", "left").fillna(0, "supply").withColumns({"whole": F.floor(rate)} | shares)
 
 

@@ -58,12 +58,13 @@ class ShingleSets:
         postings = met[np.minimum(starts + probes[:, None] + matches - 1, bounds[1:, None])] - met[starts]
         costs = postings + postings / matches * self.sizes[:, None]
         whole_sets = np.split(self.members, np.cumsum(self.sizes)[:-1])
+        sketches = [parity_sketch(self.hashes[own]) if count else b"" for own, count in zip(whole_sets, probes)]
         return {
             "n_shingles": self.sizes,
             "probes": probes,
             "matches": costs.argmin(axis=1) + 1,
             "shingles": as_lists(self.hashes[members].view(np.int64), bounds),
-            "sketch": pa.array([parity_sketch(self.hashes[own]) if n else b"" for own, n in zip(whole_sets, probes)], "binary"),
+            "sketch": pa.array(sketches, pa.binary()),
         }
 
 

@@ -39,8 +39,10 @@ GRAIN = 2.0**-30
 STRETCH = 1200
 
 
-def _window_keys(characters: np.ndarray, owners: np.ndarray, parts: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
-    """The distinct n-grams that lie within one text each, as the part that they start in and the slot in one integer."""
+def _window_keys(
+    characters: np.ndarray, owners: np.ndarray, parts: np.ndarray, wanted: np.ndarray | None
+) -> np.ndarray:
+    """The distinct n-grams that lie within one text each, as their first part and their slot in one integer."""
     hashes, keys = characters * HASH_FACTOR, []
     for size in range(2, max(NGRAM_SIZES) + 1):
         hashes = (hashes[:-1] ^ characters[size - 1 :]) * HASH_FACTOR

@@ -68,7 +68,7 @@ def _keyed(turns: Column, first_position: Column) -> Column:
 
 
 def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Each conversation's ``turns``, by ``segment``, with the key of the node before them and whether it ``goes_on``."""
+    """Each conversation's ``turns`` by ``segment``, the key of the node before them, and whether it ``goes_on``."""
     listed = F.collect_list(F.when(F.col("digest").isNotNull(), F.struct("turn", "digest", "n_bytes")))
     sizes = turns.groupBy("conv_id").agg(F.count("digest").alias("size"))
     long = measured(sizes.where(F.col("size") > segment_turns).drop("size"))
@@ -221,7 +221,7 @@ def prefix_trie(
 ) -> PrefixTrie:
     """Build the trie of rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Each different sequence of first turns, compared as 128-bit hashes of their roles and whole texts, is a node, and the
+    Each different sequence of first turns, compared as 128-bit hashes of roles and whole texts, is a node, and the
     conversations that start with it are its members. ``conversations`` may list ids that have no turns, and so end at
     the root. A node has its ``depth``; as ``conv_id`` its smallest member, and as ``parent_conv_id`` its parent's;
     ``n_convs`` members; ``n_children``; and, over its subtree with itself, ``n_leaves`` and ``saved_tokens``: the UTF-8
