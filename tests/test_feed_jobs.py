@@ -147,7 +147,8 @@ def test_districts_are_written_as_csv(spark, awkward_dir, run, lake):
 
 
 def test_clashing_names_keep_their_written_order_beside_overlong_values(spark, tmp_path):
-    extras = {"string": f'"big": "{"x" * 21_000_000}"', "number": f'"big": {"7" * 1500}', "name": f'"{"?" * 60_000}": 1'}
+    extras = {"string": f'"big": "{"x" * 21_000_000}"', "number": f'"big": {"7" * 1500}'}
+    extras["name"] = f'"{"?" * 60_000}": 1'
     responses = []
     for kind, extra in extras.items():
         item = f'{{"nome": "first", "Nome": "second", "kind": "{kind}", {extra}}}'

@@ -104,7 +104,8 @@ def test_a_second_reading_takes_apart_only_what_holds_overlong_text(spark, monke
     ]
     read = evaluate(spark, json.dumps(reparse.as_variant(x(), json.NUMBER_MARK)), documents)
     assert list(map(parse_json, read)) == list(map(parse_json, documents))
-    assert [step["kind"] for step in reparse.Outline('[{"a": [1]}, ["overlong"]]', None).steps] == ["string", "list", "list"]
+    steps = reparse.Outline('[{"a": [1]}, ["overlong"]]', None).steps
+    assert [step["kind"] for step in steps] == ["string", "list", "list"]
 
 
 def test_a_second_reading_accepts_only_valid_json(spark):

@@ -47,6 +47,7 @@ def test_episodes_are_totalled_under_a_supplied_table(spark, sample_dir, tmp_pat
     literal_rows(spark, ranges, GROUP_COLUMNS).write.parquet(f"{tmp_path}/groups")
     expected = Counter()
     for code, count in Counter((row["cid"] or {}).get("id") or "" for row in read_rows(sample_dir, "episodes")).items():
-        expected[next((f"{low}–{high}" for _, low, high, _ in ranges if low <= code and code[:4] <= high), "?")] += count
+        holding = (f"{low}–{high}" for _, low, high, _ in ranges if low <= code and code[:4] <= high)
+        expected[next(holding, "?")] += count
     totals = code_group_totals(spark, sample_dir, groups=f"{tmp_path}/groups")
     assert dict(totals.groupBy("code_group").sum("episodes").collect()) == expected and len(expected) > 20

@@ -94,7 +94,8 @@ def test_a_failed_release_is_reported_and_tried_again(spark, run, tmp_path):
     assert list(map(release, ("id", "absent", "absent", "id"))) == [["success"] * 2, failed, failed, []]
     reported = build_report(spark, run.path("checks")).select("model_name", "result_status", "owner")
     assert reported.collect() == [("parent", "error", "farmacia")] * 2
-    assert sorted(row.build_failed for row in build_verdicts(spark, run.path("checks")).collect()) == [False, True, True]
+    verdicts = build_verdicts(spark, run.path("checks")).collect()
+    assert sorted(row.build_failed for row in verdicts) == [False, True, True]
 
 
 def test_the_curated_models_are_built_by_tag_or_only_when_changed(spark, awkward_dir, run):

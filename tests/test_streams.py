@@ -123,8 +123,9 @@ def test_only_rows_of_forgotten_days_are_looked_up_in_the_table(
         return scans(table, partitions, schema)
 
     monkeypatch.setattr(Table, "scans", recording)
-    first, second, third = visit(1, 1, "2026-01-05 10:00"), visit(2, 1, "2026-02-09 10:00"), visit(3, 2, "2026-01-05 11:00")
+    first, second, third = visit(1, 1, "2026-01-05"), visit(2, 1, "2026-02-09"), visit(3, 2, "2026-01-05")
     for rows in ([first, first], [second], [first, third]):
-        landed = JOBS["stream_visits_landing"](spark, "", run, deliveries=deliver("visit_records", rows), memory_hours=memory_hours)
+        options = {"deliveries": deliver("visit_records", rows), "memory_hours": memory_hours}
+        landed = JOBS["stream_visits_landing"](spark, "", run, **options)
     assert sorted(row.row_id for row in landed.collect()) == [1, 2, 3] and looked_up == days_read
     assert remembered(run, "visit_versions") == (2 if days_read else 3)

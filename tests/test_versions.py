@@ -111,7 +111,8 @@ def test_compaction_leaves_the_fewest_files_and_the_same_cells(spark, run, confi
 
     def compact(**options):
         options |= {"table": "numbers", "max_rows": 10, "csv_separator": separator}
-        return [row[1:5] for row in staging_table_compact(spark, "", run.at(run.now), **options).orderBy("day").collect()]
+        days = staging_table_compact(spark, "", run.at(run.now), **options)
+        return [row[1:5] for row in days.orderBy("day").collect()]
 
     assert compact(since="2026-05-02") == [(False, 2, 2, 14), (True, 2, 1, 10)]
     assert compact() == [(True, 6, 5, 41), (False, 2, 2, 14), (False, 1, 1, 10)]
@@ -126,7 +127,8 @@ def test_compaction_keeps_columns_that_only_some_files_have(run):
         stage(table, {1: range(1)}, old="a")
         stage(table, {1: range(1, 2)}, new="b")
     compact_table(parquet)
-    assert set(parquet.read_text(["old", "new"]).collect()) == {("a", None), (None, "b")} and len(files_in(parquet)) == 1
+    assert set(parquet.read_text(["old", "new"]).collect()) == {("a", None), (None, "b")}
+    assert len(files_in(parquet)) == 1
     with pytest.raises(SPARK_ERRORS):
         compact_table(csv)
     assert len(files_in(csv)) == 2
@@ -153,7 +155,7 @@ def test_a_mirror_writes_only_what_differs_and_stays_exact(spark, run):
     copy, columns = run.table("mirrors", "test", ("part",)), "part string, inner struct<a: string>, text string"
     same = [("007", None, "x"), ("007", None, "x"), ("a/b=c %2F", ("1",), ""), (None, None, None)]
     first = [("struct", None, ""), ("times", None, "x"), ("blank", None, None), ("gone", None, "x")]
-    second = [("struct", (None,), ""), ("times", None, "x"), ("times", None, "x"), ("blank", None, ""), ("new", None, "")]
+    second = [("struct", (None,), ""), *[("times", None, "x")] * 2, ("blank", None, ""), ("new", None, "")]
 
     def sync(rows):
         source = spark.createDataFrame(rows, columns).coalesce(2).cache()

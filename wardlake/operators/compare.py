@@ -43,7 +43,7 @@ def checksum(rows: DataFrame) -> Checksum:
 
 
 def checksums_by(rows: DataFrame, partition_column: str) -> dict[str | None, Checksum]:
-    """The checksum of each partition, by its value as text. A task sends on one row for each partition that it meets."""
+    """The checksum of each partition, by its value as text. A task sends on one row for each that it meets."""
     totals = rows.groupBy(F.col(quoted(partition_column)).cast("string")).agg(*_sums(rows))
     return {value: Checksum(*sums) for value, *sums in totals.collect()}
 

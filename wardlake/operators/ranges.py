@@ -1,6 +1,6 @@
 """Joining values to the first of many ranges that holds them, with equi-joins alone.
 
-The ends of all ranges cut the line into numbered *segments*. A range is then a run of segments, which is the union of at
+The ends of all ranges cut the line into numbered *segments*. A range is a run of segments, which is the union of at
 most two aligned buckets of each power of two. Every bucket is reduced to its first range before anything is joined, and
 a segment asks the one bucket of each size that it lies in. So no pair of a value and a range is ever listed, and the
 work is the same whether the ranges are disjoint or all overlap.
@@ -35,7 +35,7 @@ def _bucket(number: Column) -> Column:
 
 
 def _first_of_buckets(ends: DataFrame) -> DataFrame:
-    """From each ``range``'s two ends, which open the segments of their numbers: the first that fills each ``bucket``."""
+    """The first ``range`` that fills each ``bucket``. An end of a range opens the ``segment`` of its number."""
     runs = ends.groupBy("range").agg(F.min("segment").alias("start"), F.max("segment").alias("stop"))
     start, stop = _at_level(F.col("start") - 1) + 1, _at_level(F.col("stop"))
     # All other buckets of this size pair up into larger ones.
@@ -54,7 +54,8 @@ def join_first_range(
     two tables may be of any size, and must not share a column name.
     """
     whole = F.struct(*map(quoted, [*order, *ranges.drop(*order).columns]))
-    two_ends = F.array(*(F.struct(at.alias("at"), F.lit(kind).alias("kind")) for at, kind in ((low, LOW), (high, HIGH))))
+    kinds = {LOW: low, HIGH: high}
+    two_ends = F.array(*(F.struct(at.alias("at"), F.lit(kind).alias("kind")) for kind, at in kinds.items()))
     ends = ranges.where(low <= high).distinct().select(whole.alias("range"), F.inline(two_ends))
     values = rows.select(value.alias("at")).dropna().distinct().withColumn("kind", F.lit(VALUE))
     points = with_position(union_all([ends, values]), [], ["at", "kind"]).withColumnRenamed("position", "overall")

@@ -45,7 +45,7 @@ def code_group_totals(
 ) -> DataFrame:
     """Each day's episodes and different codes per group of diagnosis codes.
 
-    ``groups`` is a Parquet table of any number of ranges, which may overlap: ``priority``, ``first_code``, ``last_code``
+    ``groups`` is a Parquet table of ranges, which may overlap, with ``priority``, ``first_code``, ``last_code``
     and ``title``. By default they are those of the incident report.
     """
     built_in = literal_rows(spark, ((number, *group) for number, group in enumerate(CODE_GROUPS)), GROUP_COLUMNS)

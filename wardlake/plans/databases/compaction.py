@@ -20,7 +20,8 @@ from wardlake.sinks.tables import DAY, Mode, Table
 from wardlake.sinks.versions import ConcurrentWriteError, Partitions, values_of
 
 MAX_FILE_ROWS = 500_000
-OUTCOME_COLUMNS = "partition_folder string, rewritten boolean, files_before bigint, files_after bigint, row_count bigint"
+OUTCOME_COLUMNS = """
+    partition_folder string, rewritten boolean, files_before bigint, files_after bigint, row_count bigint"""
 
 
 class Outcome(NamedTuple):

@@ -34,7 +34,7 @@ class Change(NamedTuple):
 
 
 def _held_checksums(source: DataFrame, copy: Table, column: str, verify: bool) -> dict[str | None, Checksum]:
-    """The checksums of the copy's partitions; none if its columns are not the source's, so that all are written anew."""
+    """The checksums of the copy's partitions; none if its columns differ, so that all are written anew."""
     if not copy.exists() or copy.read().drop(column).dtypes != source.drop(column).dtypes:
         return {}
     notes = copy.history.start().notes
@@ -95,7 +95,7 @@ def table_mirror(
     dataset: str = "mirrors",
     verify: bool = False,
 ) -> DataFrame:
-    """Bring the lake's copy of a partitioned table up to date, writing only what differs; log and return each partition.
+    """Bring the lake's copy of a partitioned table up to date, writing only what differs; log each partition.
 
     ``verify`` also reads the whole copy, and so repairs a partition whose files were changed by hand.
     """

@@ -80,7 +80,7 @@ def with_page(events: DataFrame) -> DataFrame:
 
 
 def count_by_page(events: DataFrame, period: str) -> DataFrame:
-    """``events`` per period, type, status and page. Parsing is the costly part, so equal parameters are counted first."""
+    """``events`` per period, type, status and page. Parsing is costly, so equal parameters are counted first."""
     alike = events.groupBy(period, "tipo_evento", "resultado", _worth_parsing().alias("parametros_adicionais")).count()
     return with_page(alike).groupBy(period, *GROUP).agg(F.sum("count").alias("events"))
 

@@ -87,7 +87,7 @@ def _stored_after(run: Run, run_no: int, results: Sequence[Result]) -> DataFrame
 
 
 def tagged_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse four scheduled builds in one new warehouse, and show what each rebuilt and what every model then holds."""
+    """Rehearse four scheduled builds in one new warehouse, and show what each rebuilt and what the models hold."""
     lake, summaries = Run.trial(spark), []
     for run_no, (time, select) in enumerate(REHEARSED_BUILDS, start=1):
         run = lake.at(time)

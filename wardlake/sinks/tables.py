@@ -207,7 +207,8 @@ class Table:
         self.write(with_day_folders(rows, day), mode, rebalance, text=True)
 
     def _load(self, paths: Sequence[str], base: str, schema: StructType | None, **options: object) -> DataFrame:
-        return self.spark.read.load(list(paths), schema=schema, basePath=base, mergeSchema=True, **self._format, **options)
+        options |= self._format | {"basePath": base, "mergeSchema": True}
+        return self.spark.read.load(list(paths), schema=schema, **options)
 
     def scans(self, partitions: Partitions, schema: StructType | None = None, **options: object) -> list[DataFrame]:
         """Read some partitions, listing no others: one scan for the table's own folder, and one for all its writes."""
@@ -244,7 +245,8 @@ class Table:
             raise FileNotFoundError(f"{self.path} has no rows{f' for {day}' if day else ''}")
         if schema is None:
             return union_all(scans)
-        return union_all([scan.select(*map(quoted, schema.names)) for scan in scans] or [empty_frame(self.spark, schema)])
+        scans = scans or [empty_frame(self.spark, schema)]
+        return union_all(scan.select(*map(quoted, schema.names)) for scan in scans)
 
     def read_text(self, columns: Sequence[str], day: date | None = None) -> DataFrame:
         """Read a staging table. For CSV, name the stored columns in their order; Spark skips those that go unused."""

@@ -75,7 +75,7 @@ def _described(error: Exception) -> str:
 
 
 def _expand(sources: DataFrame, members_of: Callable[..., Iterable[dict]], *more: str) -> DataFrame:
-    """The rows that a function gives for each source's ``file_path``, its content as a stream, and any further columns."""
+    """The rows that a function gives for each source's path, its content as a stream, and any further columns."""
 
     def members(payload: pa.BinaryScalar, source: dict) -> Iterator[dict]:
         path, location, *arguments = source.values()
@@ -206,6 +206,12 @@ def _entries_of(listed: str, first_byte: int) -> Iterator[zipfile.ZipInfo]:
         yield entry
 
 
+def _check(location: str | None, payload: bytes | None, listed: str, first_byte: int) -> list[tuple]:
+    """The first error among the members of a part, if there is any."""
+    with _opened(location, payload) as stream:
+        return [(found["error"],) for found in _damage(stream, _entries_of(listed, first_byte))]
+
+
 def zip_members(
     archives: DataFrame, suffix: str = "", take: Take = whole, refuse_parent_paths: bool = False
 ) -> DataFrame:
@@ -228,9 +234,6 @@ def zip_members(
             return [{"error": _described(error)}]
         return _damage(stream, entries) or taken(f"{path}/0", stream, entries)
 
-    def check_part(_: str, stream: BinaryIO, listed: str, first_byte: int, part_no: int) -> Iterable[dict]:
-        return (found | {"rows_before": part_no} for found in _damage(stream, _entries_of(listed, first_byte)))
-
     def of_part(path: str, stream: BinaryIO, listed: str, first_byte: int) -> Iterable[dict]:
         return taken(f"{path}/{first_byte}", stream, _entries_of(listed, first_byte))
 
@@ -240,7 +243,7 @@ def zip_members(
         return members
     parts = materialize(_parts(large, part_bytes, refuse_parent_paths).repartition(tasks))
     planned = parts.where(F.col("error").isNull())
-    damaged = _expand(planned, check_part, "entries", "first_byte", "part_no").withColumnRenamed("rows_before", "part_no")
+    damaged = fetched(planned.drop("error"), ["location", "payload", "entries", "first_byte"], _check, "error string")
     errors = union_all(rows.select("file_path", "part_no", "error").dropna() for rows in (parts, damaged))
     failed = measured(errors.groupBy("file_path").agg(F.min_by("error", "part_no").alias("error")))
     sound = planned.join(failed.join_side, "file_path", "left_anti")

@@ -70,8 +70,6 @@ class QuoteScanner:
     """
 
     def __init__(self, dialect: Dialect):
-        if len(dialect.separator.encode()) != 1:
-            raise ValueError("A file can be read by range only if its separator is a single byte")
         of_bytes = [tuple(int(next_state(dialect, state, chr(byte))) for state in State) for byte in range(256)]
         steps, effects = sorted(set(of_bytes)), [tuple(range(len(State)))]
         for effect in effects:

@@ -37,6 +37,10 @@ class Dialect:
     skip_leading_spaces: bool = False
     drop_nul: bool = False
 
+    def __post_init__(self):
+        if len(self.separator.encode()) != 1:
+            raise ValueError("A separator must be one ASCII character")
+
     @property
     def _cell(self) -> str:
         """A pattern for one cell as written. Possessive repeats keep long cells off the matcher's stack."""

@@ -154,7 +154,7 @@ def fetched(rows: DataFrame, arguments: Sequence[str], fetch: Callable[..., Iter
 
 
 class Split(NamedTuple):
-    """Files of at most ``share_bytes``, and the larger ones, if any, with the number of ``tasks`` that those are worth."""
+    """Files of at most ``share_bytes``, and any larger ones, with the number of ``tasks`` that those are worth."""
 
     small: DataFrame
     large: DataFrame | None
@@ -176,7 +176,8 @@ def split_by_size(files: DataFrame, most_bytes: int) -> Split:
     share = min(max(total // files.sparkSession.sparkContext.defaultParallelism, TASK_BYTES[0]), most_bytes)
     if largest <= share:
         return Split(files, None, share, 0)
-    return Split(files.where(size <= share), files.where(size > share), share, _tasks_for(files.sparkSession, total))
+    small = files.where((size <= share) | size.isNull())
+    return Split(small, files.where(size > share), share, _tasks_for(files.sparkSession, total))
 
 
 def in_pieces(files: DataFrame, cut: Callable[[BinaryIO], Iterable[tuple[int, bytes]]]) -> DataFrame:

@@ -51,7 +51,8 @@ def _layout(content: bytes) -> tuple[dict[str, tuple[str, slice]], int]:
     listed = [words for words in lines if len(words) >= 2]
     widths = (int(re.sub(r"[^0-9]", "", words[1].partition(",")[0]) or 0) for words in listed)
     starts = list(accumulate(widths, initial=0))
-    return {words[0]: (words[1][0].upper(), slice(*starts[at : at + 2])) for at, words in enumerate(listed)}, starts[-1] + 1
+    fields = {words[0]: (words[1][0].upper(), slice(*starts[at : at + 2])) for at, words in enumerate(listed)}
+    return fields, starts[-1] + 1
 
 
 def _field_text(raw: bytes, kind: str) -> str:
@@ -85,7 +86,7 @@ class FixedWidthReader(DataSourceReader):
         self.path_filters, self.lowest, self.highest = [], 1, 2**63
 
     def _files(self, below: str = "") -> Iterator[tuple[str, int]]:
-        """The path and size of each wanted data file that has a layout. Folders that a prefix rules out are not listed."""
+        """The path and size of each wanted file that has a layout. Folders that a prefix rules out are not listed."""
         prefixes = [one.value for one in self.path_filters if isinstance(one, datasource.StringStartsWith)]
         entries = {posixpath.join(below, entry.base_name): entry for entry in self.folder.entries(below)}
         for path, entry in sorted(entries.items()):
@@ -118,7 +119,8 @@ class FixedWidthReader(DataSourceReader):
                 block = file.read_at(len(wanted) * size, wanted.start * size)
             for index, at in zip(wanted, range(0, len(block), size)):
                 record = block[at : at + size]
-                yield path, index + 1, {name: _field_text(record[place], kind) for name, (kind, place) in fields.items()}
+                texts = {name: _field_text(record[place], kind) for name, (kind, place) in fields.items()}
+                yield path, index + 1, texts
 
 
 class FilteringReader(FixedWidthReader):

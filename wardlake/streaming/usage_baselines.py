@@ -40,7 +40,8 @@ def running_updates(events: DataFrame, memory: timedelta) -> DataFrame:
     period = F.window(ARRIVED, f"{memory.total_seconds()} seconds")
     counts = usage.with_page(arriving).groupBy(period, "slot", *GROUP).agg(F.count("*").alias("events"))
     users = arriving.select("slot", "autor_cpf", ARRIVED).dropDuplicatesWithinWatermark(["slot", "autor_cpf"])
-    return union_all([counts.select("slot", *GROUP, F.col("window.start").alias("since"), "events"), users.drop(ARRIVED)])
+    counts = counts.select("slot", *GROUP, F.col("window.start").alias("since"), "events")
+    return union_all([counts, users.drop(ARRIVED)])
 
 
 def _highest(rows: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ class UsageTables:
     def of(cls, run: Run) -> UsageTables:
         def by_day(name: str, slot: str, columns: str) -> KeyedTable:
             schema = StructType.fromDDL(f"`{slot}` bigint, {columns}")
-            return KeyedTable(run.spark, run.path("streams", STREAM, name), schema, F.floor(F.col(slot) / SLOTS_PER_DAY))
+            day = F.floor(F.col(slot) / SLOTS_PER_DAY)
+            return KeyedTable(run.spark, run.path("streams", STREAM, name), schema, day)
 
         return cls(
             by_day("counts", "slot", f"{GROUP_COLUMNS}, since timestamp, events bigint"),
@@ -87,7 +89,7 @@ class UsageTables:
         self.baselines.replace(affected, others.unionByName(renewed), batch_no)
 
     def add_users(self, newcomers: DataFrame, batch_no: int) -> None:
-        """Store who was seen, and count the users of their checks again. A sighting that is stored twice counts once."""
+        """Store who was seen, and count the users of their checks again. A sighting stored twice counts once."""
         # There is at most one slot for each half hour of the calendar.
         if not (slots := [slot for (slot,) in newcomers.select("slot").distinct().collect()]):
             return

@@ -1,6 +1,6 @@
 """Land overlapping deliveries of visit versions, each version exactly once.
 
-Spark's state store remembers the versions that arrived lately and drops their repeats. Copies of a version belong to the
+Spark's state store remembers the versions that arrived lately and drops their repeats. Copies of a version have the
 same day, so if a day's first row came lately too, whatever passes is new. Only rows of older days are looked up in the
 stored table, and a batch without any does not read it.
 """
@@ -25,7 +25,7 @@ MEMORY_HOURS = 96
 
 
 def _without_stored(batch: DataFrame, table: Table, days: Collection[str]) -> DataFrame:
-    """Drop the versions that the table has on some days. Only those days' ids are read, and only their rows shuffled."""
+    """Drop the versions that the table has on some days. Only those days' ids are read, and their rows shuffled."""
     is_old = F.coalesce(F.col(DAY).isin(*days), F.lit(None in days))
     partitions = {part: writes for part, writes in table.partitions().items() if values_of(part)[-1] in days}
     stored = union_all(scan.select("row_id") for scan in table.scans(partitions, batch.select("row_id").schema))
@@ -51,7 +51,8 @@ def append_unseen(table: Table, batch: DataFrame, stream: str, batch_no: int, me
     if old_days := stored_days.intersection(arrivals).difference(remembered):
         rows = _without_stored(rows, table, old_days)
     remembered |= {day: arrived for day, arrived in arrivals.items() if day not in stored_days}
-    table.write(rows, Mode.APPEND, notes={"stream": stream, "batch_no": batch_no, "first_arrivals": [*remembered.items()]})
+    notes = {"stream": stream, "batch_no": batch_no, "first_arrivals": list(remembered.items())}
+    table.write(rows, Mode.APPEND, notes=notes)
 
 
 def stream_visits_landing(
