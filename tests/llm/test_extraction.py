@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm.builders import frame, with_clashes
 from tests.llm.site_pages import site_pages
@@ -160,6 +163,12 @@ def test_a_chapter_about_comments_stays(model):
     assert main_texts(pa.array([page]), model) == [ARTICLE.replace("Next", f"Comments\n{ASIDE}\nNext")]
 
 
+def test_the_extractor_runs_where_the_package_is_not_installed(model):
+    task = cloudpickle.dumps((main_texts, pa.array([LAYOUTS[2]]), model))
+    script = "import pickle, sys; sys.modules['wardlake'] = None; f, *a = pickle.load(sys.stdin.buffer); print(*f(*a))"
+    assert subprocess.check_output([sys.executable, "-c", script], input=task).decode().strip() == ARTICLE
+
+
 def test_any_number_of_repeated_lines_is_labelled():
     assert block_labels(["line", "advert"] * 500, ["absent", *["line"] * 500]) == [1, 0] * 500
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 # Tags that are one mark together.
 TAG_GROUPS = {
@@ -65,9 +64,13 @@ COMPOUND = re.compile(
 MODIFIER = re.compile(r"(?:category|has|no|tag|with|without)[-_]|comments[-_](?:closed|open)\Z")
 HIDING = re.compile(r"(?is)hidden=|aria-hidden=true|style=.*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 
+REMEMBERED_NAMES = 2**12
 
-@lru_cache(maxsize=2**12)
-def _name_marks(name: str) -> int:
+# A plain dictionary travels with a task. A function under ``lru_cache`` would need the package on every executor.
+_known_names: dict[str, int] = {}
+
+
+def _read_name(name: str) -> int:
     """The marks of the words in one class, id or role, and the forms that hold for it."""
     words = [COMPOUND.fullmatch(word.lower()) for word in NAME_WORD.findall(name)]
     marks = sum({NAME_MARKS[word[1]] for word in words if word})
@@ -77,6 +80,14 @@ def _name_marks(name: str) -> int:
     return marks
 
 
+def _name_marks(name: str) -> int:
+    if (marks := _known_names.get(name)) is None:
+        if len(_known_names) >= REMEMBERED_NAMES:
+            _known_names.clear()
+        marks = _known_names[name] = _read_name(name)
+    return marks
+
+
 def own_marks(tag: str, attributes: str) -> int:
     """The marks of one element, whatever lies around it. The names of a whole page say nothing about its parts."""
     marks, named = TAG_MARKS.get(tag, 0), [_name_marks(tag)] if "-" in tag else []
