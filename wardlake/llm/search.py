@@ -1,10 +1,8 @@
-"""Exact top-k search by inner product, with no-random-access aggregation (Fagin, Lotem and Naor, 2001).
+"""Exact top-k search by inner product.
 
-Vectors and queries are cut into bounded blocks, and one task searches one block of vectors for one block of queries.
-It keeps a list per dimension, sorted by magnitude, and reads all the lists in step. What has been read of a vector
-gives part of its score; each component not yet read is no larger than its list's next entry, which bounds the rest
-from below and above. A query stops once no vector outside its best ``k`` can reach their lower bounds, and only those
-``k`` scores are then resolved. The blocks' winners are merged by a top-k that every task applies before its shuffle.
+Vectors are dealt evenly into bounded blocks, so each is shuffled once. A task sorts its block into lists once (see
+``sorted_lists``), and streams all queries past them from a table in the shared scratch space, a batch at a time. The
+blocks' winners are merged by a top-k that every task applies before its shuffle.
 """
 
 from __future__ import annotations
@@ -14,17 +12,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake import storage
 from wardlake.llm.arrays import places_of
+from wardlake.llm.sorted_lists import BlockSearch
 from wardlake.operators.rows import with_computed
-from wardlake.session import stored
+from wardlake.session import scratch_path, stored
 
-BLOCK_COMPONENTS = 2**19
-# The bounds of this many pairs of a query and a vector are held at once.
-TILE_PAIRS = 2**19
-SCORE_RANGE = (-(2**63), 2**63 - 1)
+BLOCK_COMPONENTS = 2**21
+# Blocks are made smaller to give every core one, but no smaller than this.
+LEAST_COMPONENTS = 2**16
+# Queries are read this many components at a time.
+BATCH_COMPONENTS = 2**18
+# What a vector costs at the least, in components.
+ROW_COMPONENTS = 16
 
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
@@ -34,95 +38,41 @@ def quantized(vector: Column | str, scale: int = 256) -> Column:
     return F.when(finite, F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
-class SortedLists:
-    """A block of vectors as one list per dimension, of ``rows`` and ``values`` by descending magnitude."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.rows = np.argsort(-np.abs(vectors), axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.rows, axis=0)
-
-    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Read on in all lists; yield the components read so far and, for the others, the most that they can be.
-
-        Bounds are too wide to rule anything out early on, so the first stretch is long, and each halves what is left.
-        """
-        size, dimensions = self.values.shape
-        read, unread, depth = np.zeros_like(self.values), np.ones(self.values.shape, bool), 0
-        while depth < size:
-            stretch = slice(depth, depth := size - (size - depth) // (2 if depth else 4))
-            read[self.rows[stretch], np.arange(dimensions)] = self.values[stretch]
-            unread[self.rows[stretch], np.arange(dimensions)] = False
-            yield read, unread * np.abs(self.values[min(depth, size - 1)])
-
-
-def _clamped(scores: np.ndarray) -> np.ndarray:
-    return np.clip(scores, *SCORE_RANGE) if scores.dtype == object else scores
-
-
-class _Contest:
-    """A few queries, and the vectors that may still be among the best ``k`` of each."""
-
-    def __init__(self, numbers: np.ndarray, size: int):
-        self.queries, self.rows = numbers, np.arange(size)
-
-    def narrow(self, search: BlockSearch, read: np.ndarray, unread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Drop the vectors that cannot qualify. Return, as pairs, the winners of the queries that this decides."""
-        weights, unread = search.queries[self.queries], unread[self.rows]
-        known, slack = weights @ read[self.rows].T, np.abs(weights) @ unread.T
-        lower, upper = _clamped(known - slack), _clamped(known + slack)
-        own = search.query_ids[self.queries, None] == search.ids[self.rows]
-        lower[own] = -math.inf
-        last = max(len(self.rows) - search.k, 0)
-        bar = np.partition(lower, last, axis=1)[:, last, None]
-        alive = (upper >= bar) & ~own
-        if not unread.any():
-            # Rows are in the order of their ids, so of those tied at the bar the first ones win.
-            tied = alive & (lower == bar)
-            alive &= ~tied | (tied.cumsum(axis=1) <= search.k - (alive & ~tied).sum(axis=1, keepdims=True))
-        decided = alive.sum(axis=1) <= search.k
-        query, row = np.nonzero(alive[decided])
-        winners = self.queries[decided][query], self.rows[row]
-        self.queries, self.rows = self.queries[~decided], self.rows[alive[~decided].any(axis=0)]
-        return winners
-
-
-class BlockSearch:
-    """The search of one block. Both tables have ``id`` and ``vector``."""
-
-    def __init__(self, queries: pa.Table, block: pa.Table, k: int):
-        block = block.sort_by("id")
-        self.k, self.query_ids, self.ids = k, queries["id"].to_numpy(), block["id"].to_numpy()
-        lists = pa.concat_arrays([table["vector"].combine_chunks() for table in (queries, block)])
-        owners, places = places_of(lists.value_lengths().to_numpy())
-        matrix = np.zeros((len(lists), places.max(initial=0) + 1), np.int64)
-        matrix[owners, places] = lists.flatten().to_numpy()
-        # Floating point multiplies fastest, and is exact while no sum outgrows its mantissa.
-        magnitudes = np.abs(matrix.astype(np.float64))
-        reach = max(magnitudes[: len(queries)].sum(axis=1).max(), 1) * max(magnitudes[len(queries) :].max(), 1)
-        exact = matrix.astype(np.float32 if reach < 2**23 else np.float64 if reach < 2**52 else object)
-        self.queries, self.vectors = exact[: len(queries)], exact[len(queries) :]
-
-    def winners(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of a query, the id of a vector and their score, for the best ``k`` vectors of every query."""
-        tiles = min(math.ceil(len(self.queries) * len(self.ids) / TILE_PAIRS), len(self.queries))
-        contests = (_Contest(some, len(self.ids)) for some in np.array_split(np.arange(len(self.queries)), tiles))
-        decided = []
-        for read, unread in SortedLists(self.vectors).stretches():
-            still_open = []
-            for contest in contests:
-                decided.append(contest.narrow(self, read, unread))
-                if len(contest.queries):
-                    still_open.append(contest)
-            if not (contests := still_open):
-                break
-        queries, rows = np.concatenate(decided, axis=1)
-        scores = _clamped((self.queries[queries] * self.vectors[rows]).sum(axis=1))
-        return queries, self.ids[rows], scores.astype(np.int64)
-
-
-def _blocks_needed(vectors: DataFrame, block_components: int) -> int:
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors as rows, cut to a width or padded to it with zeros."""
+    owners, places = places_of(vectors.value_lengths().to_numpy())
+    matrix, within = np.zeros((len(vectors), width), np.int64), places < width
+    matrix[owners[within], places[within]] = vectors.flatten().to_numpy()[within]
+    return matrix
+
+
+def _batches_in(table: storage.Folder, rows: int) -> Iterator[pa.RecordBatch]:
+    for name in table.names():
+        with storage.open_file(table.location(name)) as file:
+            yield from pq.ParquetFile(file).iter_batches(rows, use_threads=False)
+
+
+def _block_winners(block: pa.RecordBatch, queries: storage.Folder, k: int) -> Iterator[pa.RecordBatch]:
+    width = int(block["vector"].value_lengths().to_numpy().max(initial=1))
+    search = BlockSearch(block["id"].to_numpy(), _matrix(block["vector"], width), k)
+    for asked in _batches_in(queries, BATCH_COMPONENTS // max(width, k, ROW_COMPONENTS) + 1):
+        numbers, ids, scores = search.winners(asked["id"].to_numpy(), _matrix(asked["vector"], width))
+        query_id, variant = asked.select(["id", "variant"]).take(numbers).columns
+        yield pa.record_batch({"query_id": query_id, "variant": variant, "vec_id": ids, "score": scores})
+
+
+def _in_blocks(vectors: DataFrame, block_components: int) -> DataFrame:
+    """One block per partition. Rows are dealt in turn, so equal ones are spread like any others."""
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(1, math.ceil(rows * max(width or 0, 16) / block_components))
+    components = rows * max(width or 0, ROW_COMPONENTS)
+    for_all_cores = min(components // LEAST_COMPONENTS, vectors.sparkSession.sparkContext.defaultParallelism)
+    return vectors.repartition(max(math.ceil(components / block_components), for_all_cores, 1))
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    given = rows.select(F.col("vec_id").cast("bigint").alias("id"), F.col("vector").alias("given"))
+    named = with_computed(given, vector=F.col("given").cast("array<bigint>")).drop("given")
+    return named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def top_matches(
@@ -133,36 +83,18 @@ def top_matches(
     Both tables have ``vec_id`` and an integer ``vector`` (see ``quantized``); other columns are ignored. A vector with
     the query's own id is no candidate, and ties go to the smaller id. Rows with a null id, vector or component take no
     part. A shorter vector counts as padded with zeros. A repeated query is answered once, while every repeated vector
-    takes a rank of its own. Scores stop at the limits of a 64-bit integer.
+    takes a rank of its own. Scores stop at the limits of a 64-bit integer. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    asked = storage.Folder(scratch_path(queries.sparkSession, "queries"))
+    _usable(queries).distinct().withColumn("variant", F.xxhash64("vector")).write.parquet(asked.root)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if block := list(batches):
+            yield from _block_winners(pa.concat_batches(block), asked, k)
 
-    def usable(rows: DataFrame) -> DataFrame:
-        given = rows.select(F.col("vec_id").cast("bigint").alias("id"), F.col("vector").alias("given"))
-        named = with_computed(given, vector=F.col("given").cast("array<bigint>")).drop("given")
-        return named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-
-    def in_cells(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.hash("id", "vector"), F.lit(own_blocks)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-
-    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        none = np.zeros(0, np.int64)
-        numbers, ids, scores = BlockSearch(asked, block, k).winners() if len(asked) and len(block) else (none,) * 3
-        answered = asked.take(numbers)
-        return pa.table({"query_id": answered["id"], "variant": answered["variant"], "vec_id": ids, "score": scores})
-
-    # Equal rows share a block, and no more than k of them can be among a query's best.
-    repeat = F.row_number().over(Window.partitionBy("id", "vector").orderBy("id"))
-    vectors = stored(usable(vectors).withColumn("repeat", repeat).where(F.col("repeat") <= k).drop("repeat"))
-    queries = stored(usable(queries).distinct().withColumn("variant", F.xxhash64("vector")))
-    query_blocks, blocks = _blocks_needed(queries, block_components), _blocks_needed(vectors, block_components)
-    found = (
-        in_cells(queries, "query_block", query_blocks, "block", blocks)
-        .groupBy("query_block", "block")
-        .cogroup(in_cells(vectors, "block", blocks, "query_block", query_blocks).groupBy("query_block", "block"))
-        .applyInArrow(search, "query_id bigint, variant bigint, vec_id bigint, score bigint")
-    )
+    blocks = _in_blocks(stored(_usable(vectors)), block_components)
+    found = blocks.mapInArrow(search, "query_id bigint, variant bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
