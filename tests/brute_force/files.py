@@ -3,7 +3,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
 from tests.brute_force.common import clean_name, distinct, iso_date, lower_name, moment, trim
@@ -220,6 +220,26 @@ def fixed_width_scan(data_dir):
                 yield {"file_path": path, "record_no": number, "fields": fields}
 
 
+def record_fields_profile(data_dir):
+    cells = defaultdict(list)
+    for record in fixed_width_scan(data_dir):
+        _, unit, name = record["file_path"].split("/")
+        for field, value in record["fields"].items():
+            cells[name.removesuffix("._S"), field].append((unit, value))
+    for (table, field), found in cells.items():
+        filled = [(unit, value) for unit, value in found if trim(value)]
+        yield {
+            "source_table": table,
+            "field": field,
+            "units": len({unit for unit, _ in found}),
+            "filling_units": len({unit for unit, _ in filled}),
+            "records": len(found),
+            "blank_records": len(found) - len(filled),
+            "different_values": len({value for _, value in filled}),
+            "longest_value": max((len(value) for _, value in filled), default=0),
+        }
+
+
 def sql_dump_scan(data_dir):
     for path, payload in matching(data_dir, r"unpacked/[^/]+/hospital\.sql"):
         yield from (
@@ -315,6 +335,7 @@ JOBS = (
     registry_export_load,
     dbf_to_csv,
     fixed_width_scan,
+    record_fields_profile,
     sql_dump_scan,
     legacy_records_load,
     legacy_dump_load,

@@ -55,6 +55,7 @@ def folder_of_files(tmp_path_factory) -> Path:
         "latest_backups_load",
         "drive_files_migrate",
         "stock_position_load",
+        "record_fields_profile",
     ],
 )
 def test_real_files_give_what_a_table_of_files_gives(spark, folder_of_files, job):

@@ -25,6 +25,7 @@ from wardlake.plans.files import (
     inventory,
     loose_exports,
     recipients,
+    record_profiles,
     registry,
     rosters,
     sheets,
@@ -114,6 +115,7 @@ JOBS = {
         hospital_backups.latest_backups_load,
         hospital_backups.monthly_backups_load,
         hospital_backups.fixed_width_scan,
+        record_profiles.record_fields_profile,
         hospital_backups.sql_dump_scan,
         hospital_backups.dump_rejected_statements,
         drive.drive_files_migrate,

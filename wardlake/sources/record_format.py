@@ -3,11 +3,15 @@
     spark.dataSource.register(FixedWidthSource)
     spark.read.format("fixed_width").option("pathGlobFilter", "*/alta._S").load(folder)
 
+The options ``folders`` (directly below the path) and ``tables`` choose files too, each by names joined with ``/``.
+``depth`` takes only files that lie so many folders deep. Nothing that these rule out is opened.
+
 With the option ``pushFilters``, a query's own conditions on ``file_path`` also choose files before any is opened, and
 those on ``record_no`` choose byte ranges. It needs ``spark.sql.python.filterPushdown.enabled``, and a new ``load`` for
 each query: Spark 4.1 keeps a pushed filter for later, unfiltered queries of the same DataFrame, which then lack rows.
 
-Records are decoded in Python here, so whole loads are quicker through ``fixed_width``, which gives the same rows.
+Records go to Spark as Arrow batches, and each different value of a batch's field is decoded once, in Python. The module
+``fixed_width`` gives the same rows and decodes them in the JVM.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from datetime import datetime
 from fnmatch import fnmatchcase
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import datasource
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.types import StructType
@@ -33,6 +39,8 @@ from wardlake.sources.fixed_width import DATA_SUFFIX, LAYOUT_SUFFIX
 PARTITION_BYTES = 16 * 2**20
 # What opening a file costs, in bytes read.
 OPEN_BYTES = 2**16
+# Records are fetched and decoded about this many bytes at a time, counting their fields' names.
+BATCH_BYTES = 2**21
 PATH_TESTS = {
     datasource.EqualTo: operator.eq,
     datasource.In: lambda path, values: path in values,
@@ -44,8 +52,10 @@ PATH_TESTS = {
 LOWEST = {datasource.EqualTo: 0, datasource.GreaterThanOrEqual: 0, datasource.GreaterThan: 1}
 HIGHEST = {datasource.EqualTo: 0, datasource.LessThanOrEqual: 0, datasource.LessThan: -1}
 
+Fields = dict[str, tuple[str, slice]]
+
 
-def _layout(content: bytes) -> tuple[dict[str, tuple[str, slice]], int]:
+def _layout(content: bytes) -> tuple[Fields, int]:
     """Each field's kind and place, and the bytes in a record."""
     lines = (re.findall(f"[^{WHITE_SPACE}]+", line) for line in content.decode("latin-1").split("\n")[3:])
     listed = [words for words in lines if len(words) >= 2]
@@ -70,6 +80,29 @@ def _field_text(raw: bytes, kind: str) -> str:
     return (text.strip(WHITE_SPACE) if kind == "U" else text).replace("\0", "")
 
 
+def _field_texts(records: np.ndarray, kind: str, place: slice) -> pa.Array:
+    """One field of some records, which are the rows of an array of bytes."""
+    cells = np.ascontiguousarray(records[:, place])
+    if not cells.size:
+        return pa.repeat(_field_text(b"", kind), len(records))
+    raw = pa.Array.from_buffers(pa.binary(cells.shape[1]), len(cells), [None, pa.py_buffer(cells)]).dictionary_encode()
+    return pa.array([_field_text(value, kind) for value in raw.dictionary.to_pylist()]).take(raw.indices)
+
+
+def _record_batch(path: str, first_number: int, records: np.ndarray, fields: Fields) -> pa.RecordBatch:
+    count, width = len(records), len(fields)
+    names = pa.array(list(fields), pa.string()).take(np.tile(np.arange(width), count))
+    by_field = pa.chunked_array([_field_texts(records, *field) for field in fields.values()], pa.string())
+    by_record = by_field.combine_chunks().take(np.arange(width * count).reshape(width, count).T.ravel())
+    maps = pa.MapArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, names, by_record)
+    numbers = np.arange(first_number, first_number + count)
+    return pa.record_batch({"file_path": pa.repeat(path, count), "record_no": numbers, "fields": maps})
+
+
+def _names(listed: str) -> set[str]:
+    return set(filter(None, listed.split("/")))
+
+
 @dataclass
 class ByteRanges(InputPartition):
     """Paths, each with a start and a stop. A range has the records that begin in it."""
@@ -83,19 +116,36 @@ class FixedWidthReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str]):
         self.folder, self.glob = storage.Folder(options["path"]), options.get("pathGlobFilter", "*")
         self.partition_bytes = int(options.get("partitionBytes", PARTITION_BYTES))
+        self.folders, self.tables = _names(options.get("folders", "")), _names(options.get("tables", ""))
+        self.depth = int(options["depth"]) if "depth" in options else None
         self.path_filters, self.lowest, self.highest = [], 1, 2**63
 
+    def _may_hold(self, folder: str) -> bool:
+        prefixes = (one.value for one in self.path_filters if isinstance(one, datasource.StringStartsWith))
+        return (
+            (not self.folders or folder.partition("/")[0] in self.folders)
+            and (self.depth is None or folder.count("/") < self.depth)
+            and all(folder.startswith(prefix) or prefix.startswith(f"{folder}/") for prefix in prefixes)
+        )
+
+    def _is_wanted(self, path: str) -> bool:
+        return (
+            path.endswith(DATA_SUFFIX)
+            and self.depth in (None, path.count("/"))
+            and (not self.folders or "/" in path)
+            and (not self.tables or posixpath.basename(path).removesuffix(DATA_SUFFIX) in self.tables)
+            and fnmatchcase(path, self.glob)
+            and all(PATH_TESTS[type(one)](path, one.value) for one in self.path_filters)
+        )
+
     def _files(self, below: str = "") -> Iterator[tuple[str, int]]:
-        """The path and size of each wanted file that has a layout. Folders that a prefix rules out are not listed."""
-        prefixes = [one.value for one in self.path_filters if isinstance(one, datasource.StringStartsWith)]
+        """The path and size of each wanted file that has a layout. Folders that are ruled out are not listed."""
         entries = {posixpath.join(below, entry.base_name): entry for entry in self.folder.entries(below)}
         for path, entry in sorted(entries.items()):
-            if not entry.is_file and all(path.startswith(one) or one.startswith(f"{path}/") for one in prefixes):
+            if not entry.is_file and self._may_hold(path):
                 yield from self._files(path)
-            elif entry.is_file and path.endswith(DATA_SUFFIX) and path[: -len(DATA_SUFFIX)] + LAYOUT_SUFFIX in entries:
-                passed = (PATH_TESTS[type(one)](path, one.value) for one in self.path_filters)
-                if fnmatchcase(path, self.glob) and all(passed):
-                    yield path, entry.size
+            elif entry.is_file and self._is_wanted(path) and path.removesuffix(DATA_SUFFIX) + LAYOUT_SUFFIX in entries:
+                yield path, entry.size
 
     def partitions(self) -> list[ByteRanges]:
         planned, filled = [ByteRanges([])], 0
@@ -109,18 +159,24 @@ class FixedWidthReader(DataSourceReader):
                 filled += stop - start + OPEN_BYTES
         return planned
 
-    def read(self, partition: ByteRanges) -> Iterator[tuple]:
-        for path, start, stop in partition.ranges:
-            fields, size = _layout(self.folder.read(path.removesuffix(DATA_SUFFIX) + LAYOUT_SUFFIX))
-            wanted = range(max(-(-start // size), self.lowest - 1), min(-(-stop // size), self.highest))
-            if not wanted:
-                continue
-            with storage.open_file(self.folder.location(path)) as file:
-                block = file.read_at(len(wanted) * size, wanted.start * size)
-            for index, at in zip(wanted, range(0, len(block), size)):
-                record = block[at : at + size]
-                texts = {name: _field_text(record[place], kind) for name, (kind, place) in fields.items()}
-                yield path, index + 1, texts
+    def _read_range(self, path: str, start: int, stop: int) -> Iterator[pa.RecordBatch]:
+        fields, size = _layout(self.folder.read(path.removesuffix(DATA_SUFFIX) + LAYOUT_SUFFIX))
+        first, last = max(-(-start // size), self.lowest - 1), min(-(-stop // size), self.highest)
+        if first >= last:
+            return
+        step = BATCH_BYTES // (size + len(path) + sum(map(len, fields))) + 1
+        with storage.open_file(self.folder.location(path)) as file:
+            for index in range(first, last, step):
+                block = np.frombuffer(file.read_at(min(step, last - index) * size, index * size), np.uint8)
+                whole = len(block) // size
+                if whole:
+                    yield _record_batch(path, index + 1, block[: whole * size].reshape(whole, size), fields)
+                if len(block) % size:
+                    yield _record_batch(path, index + whole + 1, block[None, whole * size :], fields)
+
+    def read(self, partition: ByteRanges) -> Iterator[pa.RecordBatch]:
+        for byte_range in partition.ranges:
+            yield from self._read_range(*byte_range)
 
 
 class FilteringReader(FixedWidthReader):
