@@ -8,10 +8,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.support import read_rows
+from tests.support import assert_same_rows, daily_document, read_rows, rows_of
 from wardlake.operators.ranges import join_first_range
 from wardlake.operators.rows import literal_rows
-from wardlake.plans.clinical.code_groups import GROUP_COLUMNS, code_group_totals, with_code_group
+from wardlake.plans.clinical.code_groups import CODE_GROUPS, GROUP_COLUMNS, code_group_totals, with_code_group
+from wardlake.plans.clinical.incidents import daily_incident_report
+from wardlake.run import Run
 
 
 def test_thousands_of_overlapping_ranges_give_the_first_match_without_a_nested_loop(spark, executed_plans):
@@ -51,3 +53,27 @@ def test_episodes_are_totalled_under_a_supplied_table(spark, sample_dir, tmp_pat
         expected[next(holding, "?")] += count
     totals = code_group_totals(spark, sample_dir, groups=f"{tmp_path}/groups")
     assert dict(totals.groupBy("code_group").sum("episodes").collect()) == expected and len(expected) > 20
+
+
+def test_the_built_in_groups_as_a_table_give_the_same_report(spark, awkward_dir, run, lake, tmp_path):
+    listed = literal_rows(spark, ((number, *group) for number, group in enumerate(CODE_GROUPS)), GROUP_COLUMNS)
+    listed.write.parquet(f"{tmp_path}/groups")
+    other = Run(spark, f"{tmp_path}/other", run.now)
+    supplied = daily_incident_report(spark, awkward_dir, other, groups=f"{tmp_path}/groups")
+    assert_same_rows(supplied, rows_of(daily_incident_report(spark, awkward_dir, run)))
+    first, second = (daily_document(root / "reports/incidents", "2026-02-09") for root in (lake, tmp_path / "other"))
+    assert first == second != ""
+
+
+def test_a_report_follows_the_first_of_thousands_of_ranges(spark, awkward_dir, run, lake, tmp_path, executed_plans):
+    ranges = [(priority, "Y", f"Y9{priority}", "wide") for priority in range(2, 3000)]
+    ranges += [(1, "Y89", "Y89", "narrow"), (3000, "!", "~", None)]
+    literal_rows(spark, ranges, GROUP_COLUMNS).write.parquet(f"{tmp_path}/groups")
+    summary = daily_incident_report(spark, awkward_dir, run, groups=f"{tmp_path}/groups")
+    groups = dict(summary.select("code", "code_group").collect())
+    assert (groups.pop("Y891"), groups.pop("?")) == ("Y89–Y89", "?")
+    assert groups == {code: "Y–Y92" if code.startswith("Y") else "!–~" for code in groups}
+    lines = list(filter(None, daily_document(lake / "reports/incidents", "2026-02-09").splitlines()))
+    assert lines[lines.index("## Y89–Y89: narrow") + 1].startswith("### Y891")
+    assert sum(line.startswith("- ") for line in lines) == 10
+    assert not re.search("CartesianProduct|NestedLoop", "".join(executed_plans))

@@ -2,20 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.clock import TRIAL_TIME, resolve_days
+from wardlake.functions.arrays import first_case
+from wardlake.operators.joins import measured
 from wardlake.operators.ranges import join_first_range
 from wardlake.operators.rows import among, literal_rows
-from wardlake.plans.clinical.incidents import CODE_GROUPS, UNKNOWN_GROUP
 from wardlake.sources.raw import read_raw
 
+# The ICD-10 groups of external causes that the report covers: first code, last code and title.
+CODE_GROUPS = (
+    ("W20", "W49", "Exposição a forças mecânicas inanimadas"),
+    ("W50", "W64", "Exposição a forças mecânicas animadas"),
+    ("X00", "X09", "Exposição à fumaça, ao fogo e às chamas"),
+    ("X40", "X49", "Intoxicação acidental por e exposição a substâncias nocivas"),
+    ("X50", "X57", "Excesso de esforços, viagens e privações"),
+    ("X58", "X59", "Exposição acidental a outros fatores e aos não especificados"),
+    ("X60", "X84", "Lesões autoprovocadas intencionalmente"),
+    ("X85", "Y09", "Agressões"),
+    ("Y10", "Y34", "Eventos cuja intenção é indeterminada"),
+    ("Y35", "Y36", "Intervenções legais e operações de guerra"),
+    ("Y40", "Y84", "Complicações de assistência médica e cirúrgica"),
+    ("Y85", "Y89", "Sequelas de causas externas de morbidade e de mortalidade"),
+)
+UNKNOWN_GROUP = "Grupo desconhecido"
+UNKNOWN_CODE = "?"
 GROUP_COLUMNS = "priority bigint, first_code string, last_code string, title string"
 
+# Adds ``code_group`` and ``title`` to rows that have a ``code``.
+Grouping = Callable[[DataFrame], DataFrame]
+
+
+def _holds(first: str, last: str, code: Column) -> Column:
+    """A range's last code also covers its subdivisions: Y891 is in Y85–Y89."""
+    return (code >= first) & (F.substring(code, 1, len(last)) <= last)
+
+
+def with_built_in_group(rows: DataFrame) -> DataFrame:
+    """The grouping by ``CODE_GROUPS``, which are few enough to need no join."""
+    cases = [(_holds(first, last, F.col("code")), f"{first}–{last}", title) for first, last, title in CODE_GROUPS]
+    return rows.withColumns(
+        {
+            "code_group": first_case(((holds, group) for holds, group, _ in cases), UNKNOWN_CODE),
+            "title": first_case(((holds, title) for holds, _, title in cases), UNKNOWN_GROUP),
+        }
+    )
+
 
 def with_code_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add the ``code_group`` and ``title`` of the range with the lowest priority number that holds each ``code``.
@@ -28,13 +65,23 @@ def with_code_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     ranges = groups.select("priority", "first_code", "last_code", "title")
     grouped = join_first_range(rows, ranges, code, first, last, ["priority"]).withColumns(
         {
-            "code_group": F.coalesce(F.concat("first_code", F.lit("–"), "last_code"), F.lit("?")),
+            "code_group": F.coalesce(F.concat("first_code", F.lit("–"), "last_code"), F.lit(UNKNOWN_CODE)),
             "title": F.when(F.col("first_code").isNull(), UNKNOWN_GROUP).otherwise(F.col("title")),
         }
     )
     return grouped.drop("priority", "first_code", "last_code")
 
 
+def grouping_of(codes: DataFrame, groups: DataFrame) -> Grouping:
+    """The grouping by a table of ranges, for rows that have one of some codes, none of them null.
+
+    The range join is done once, for the different codes alone. ``?``, which stands for a missing code, is in no range.
+    """
+    known = codes.select("code").distinct().withColumn("code", F.nullif(F.col("code"), F.lit(UNKNOWN_CODE)))
+    placed = measured(with_code_group(known, groups).fillna(UNKNOWN_CODE, "code"))
+    return lambda rows: rows.join(placed.join_side, "code", "left")
+
+
 def code_group_totals(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.clock import TRIAL_TIME, resolve_days
-from wardlake.functions.arrays import first_case
 from wardlake.functions.dates import age_years, short_label
 from wardlake.functions.ids import person_label, shown_cpf
 from wardlake.functions.text import clean_label, has_text, or_else, unless_blank
@@ -17,27 +16,12 @@ from wardlake.operators.calendar import listed_days
 from wardlake.operators.ranking import with_position
 from wardlake.operators.rows import among, total_or, union_all
 from wardlake.plans.clinical.areas import with_area
+from wardlake.plans.clinical.code_groups import UNKNOWN_CODE, UNKNOWN_GROUP, Grouping, grouping_of, with_built_in_group
 from wardlake.run import Run
 from wardlake.session import materialize
 from wardlake.sinks.files import write_daily_documents
 from wardlake.sources.raw import read_raw
 
-# The ICD-10 groups of external causes that the report covers: first code, last code and title.
-CODE_GROUPS = (
-    ("W20", "W49", "Exposição a forças mecânicas inanimadas"),
-    ("W50", "W64", "Exposição a forças mecânicas animadas"),
-    ("X00", "X09", "Exposição à fumaça, ao fogo e às chamas"),
-    ("X40", "X49", "Intoxicação acidental por e exposição a substâncias nocivas"),
-    ("X50", "X57", "Excesso de esforços, viagens e privações"),
-    ("X58", "X59", "Exposição acidental a outros fatores e aos não especificados"),
-    ("X60", "X84", "Lesões autoprovocadas intencionalmente"),
-    ("X85", "Y09", "Agressões"),
-    ("Y10", "Y34", "Eventos cuja intenção é indeterminada"),
-    ("Y35", "Y36", "Intervenções legais e operações de guerra"),
-    ("Y40", "Y84", "Complicações de assistência médica e cirúrgica"),
-    ("Y85", "Y89", "Sequelas de causas externas de morbidade e de mortalidade"),
-)
-UNKNOWN_GROUP = "Grupo desconhecido"
 NO_DESCRIPTION = "(CID sem descrição)"
 # Record systems spell the same description with and without accents. The more of these it has, the better it is.
 ACCENTED = "çãáàéõóíú"
@@ -48,20 +32,7 @@ NO_EPISODES = "\nNenhum atendimento foi registrado neste dia."
 
 
 def _code() -> Column:
-    return or_else("cid.id", "?").alias("code")
-
-
-def _holds(first: str, last: str, code: Column) -> Column:
-    """A range's last code also covers its subdivisions: Y891 is in Y85–Y89."""
-    return (code >= first) & (F.substring(code, 1, len(last)) <= last)
-
-
-def code_group(code: Column) -> Column:
-    return first_case(((_holds(first, last, code), f"{first}–{last}") for first, last, _ in CODE_GROUPS), "?")
-
-
-def group_title(group: Column) -> Column:
-    return first_case(((group == f"{first}–{last}", title) for first, last, title in CODE_GROUPS), UNKNOWN_GROUP)
+    return or_else("cid.id", UNKNOWN_CODE).alias("code")
 
 
 def _counts() -> list[Column]:
@@ -83,13 +54,14 @@ def best_descriptions(episodes: DataFrame) -> DataFrame:
     return spellings.groupBy("data_particao", "code").agg(F.min(merit)["text"].alias("text"))
 
 
-def code_summary(episodes: DataFrame) -> DataFrame:
+def code_summary(episodes: DataFrame, grouped: Grouping = with_built_in_group) -> DataFrame:
     """Each day's counts per diagnosis code, under the code's group and its best spelt description."""
     counts = episodes.groupBy("data_particao", _code()).agg(*_counts())
-    return counts.join(best_descriptions(episodes), ["data_particao", "code"]).select(
+    return grouped(counts.join(best_descriptions(episodes), ["data_particao", "code"])).select(
         "data_particao",
         "code",
-        code_group(F.col("code")).alias("code_group"),
+        "code_group",
+        "title",
         clean_label(or_else("text", NO_DESCRIPTION)).alias("description"),
         "episodes",
         "people",
@@ -134,7 +106,7 @@ def report_headings(episodes: DataFrame, summary: DataFrame, days: Sequence[date
     day = F.col("data_particao").alias("day")
     figures = F.format_string(TOTALS, "episodes", "people", "unidentified", "codes")
     title = F.concat(F.format_string(TITLE, day.cast("string")), F.nvl2("episodes", figures, F.lit(NO_EPISODES)))
-    group = F.concat(F.lit("\n## "), "code_group", F.lit(": "), group_title(F.col("code_group")))
+    group = F.concat(F.lit("\n## "), "code_group", F.lit(": "), F.coalesce("title", F.lit(UNKNOWN_GROUP)))
     code = F.format_string("\n### %s %s (%d)", "code", "description", "episodes")
     return union_all(
         [
@@ -158,11 +130,11 @@ def patient_line(today: date) -> Column:
     )
 
 
-def write_reports(run: Run, episodes: DataFrame, summary: DataFrame, days: Sequence[date]) -> None:
+def write_reports(run: Run, episodes: DataFrame, summary: DataFrame, days: Sequence[date], grouped: Grouping) -> None:
     """Sort headings and episodes into one document per day. A heading lacks the deeper keys, so it comes first."""
     patients = episodes.select("*", F.col("data_particao").alias("day"), _code(), _sort_name())
     parts = report_headings(episodes, summary, days).unionByName(
-        patients.withColumn("code_group", code_group(F.col("code"))), allowMissingColumns=True
+        grouped(patients).drop("title"), allowMissingColumns=True
     )
     order = ["code_group", "code", F.asc_nulls_last("heading"), F.asc_nulls_last("sort_name"), "episode_id"]
     line = F.coalesce("heading", patient_line(run.today))
@@ -170,26 +142,38 @@ def write_reports(run: Run, episodes: DataFrame, summary: DataFrame, days: Seque
 
 
 def incident_report(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, days: Sequence[str | date] = ()
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    days: Sequence[str | date] = (),
+    groups: str | None = None,
 ) -> DataFrame:
     """Write the report of some days, or of every day, to ``reports/incidents``; return the counts per day and code.
 
     A report has the day's totals, then each group and code with its patients. A requested day without episodes gets a
-    notice, so that its silence is not mistaken for a failed job.
+    notice, so that its silence is not mistaken for a failed job. ``groups`` names a Parquet table of code ranges, as in
+    ``code_group_totals``, to use in place of the built-in groups.
     """
     run = run or Run.trial(spark)
     days = resolve_days(days, run.today)
     episodes = among(read_raw(spark, data_dir, "episodes"), "data_particao", days)
-    summary = materialize(code_summary(episodes))
-    write_reports(run, episodes, summary, days)
-    return summary
+    grouped = grouping_of(episodes.select(_code()), spark.read.parquet(groups)) if groups else with_built_in_group
+    summary = materialize(code_summary(episodes, grouped))
+    write_reports(run, episodes, summary, days, grouped)
+    return summary.drop("title")
 
 
 def daily_incident_report(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, days: Sequence[str | date] = ("D-1",)
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    days: Sequence[str | date] = ("D-1",),
+    groups: str | None = None,
 ) -> DataFrame:
     """The scheduled form of ``incident_report``: by default, yesterday's report."""
-    return incident_report(spark, data_dir, run, days=days)
+    return incident_report(spark, data_dir, run, days=days, groups=groups)
 
 
 def incident_list(
