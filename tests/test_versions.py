@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_tables
+from wardlake.plans.databases.clones import tables_clone
 from wardlake.plans.databases.compaction import compact_table, staging_table_compact, table_restore
 from wardlake.plans.databases.mirrors import mirror_table, table_mirror
 from wardlake.session import SPARK_ERRORS, concurrently
@@ -199,3 +200,26 @@ def test_a_mirror_refuses_values_that_a_folder_name_would_alter(spark, run, valu
 def test_the_mirror_job_finds_nothing_to_do_the_second_time(spark, awkward_dir, run):
     runs = (table_mirror(spark, awkward_dir, run.at(run.now)) for _ in range(2))
     assert [{row.action for row in report.collect()} for report in runs] == [{"added"}, {"unchanged"}]
+
+
+def test_a_second_clone_writes_only_the_changed_days_and_is_still_exact(spark, run, tmp_path):
+    copy = Table(spark, run.path("partner", "shared", "episodes"), ("data_particao",))
+
+    def clone(name, days, partition_by=("episodes=data_particao",)):
+        rows = [{"episode_id": key, "data_particao": day and date(2026, 1, day)} for key, day in enumerate(days)]
+        options = {"tables": ["episodes"], "destinations": ["partner.shared"], "partition_by": partition_by}
+        report = tables_clone(spark, write_tables(tmp_path / name, episodes=rows), run.at(run.now), **options)
+        assert report.select("row_count", "differing_rows").collect() == [(len(rows), 0)]
+        assert_same_rows(copy.read().select("episode_id", "data_particao"), rows)
+        return files_in(copy)
+
+    whole = clone("whole", [1, None, 2, 3], partition_by=())
+    first, second = clone("first", [1, None, 2, 3]), clone("second", [1, None, 2, 2, 4])
+    assert not whole & first and len(second) == 4
+    assert {Path(path).parent.name[-2:] for path in second - first} == {"02", "04"}
+
+
+@pytest.mark.parametrize("entry", ["episodes", "episode=data_particao"])
+def test_a_clone_refuses_a_partitioning_that_it_could_not_apply(spark, run, entry):
+    with pytest.raises(ValueError):
+        tables_clone(spark, "", run, partition_by=[entry])

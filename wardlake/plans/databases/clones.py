@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.compare import checksum, differing_rows
 from wardlake.operators.rows import literal_rows
+from wardlake.plans.databases.mirrors import mirror_table
 from wardlake.run import Run
 from wardlake.session import concurrently
 from wardlake.sinks.tables import Table, noted_schema
@@ -19,28 +20,40 @@ CLONE_SUFFIX = "_cloned"
 REPORT_COLUMNS = "destination string, source_table string, row_count bigint, column_count int, differing_rows bigint"
 
 
+def _whole_copy(source: DataFrame, path: str) -> DataFrame:
+    target = Table(source.sparkSession, path, folders=())
+    draft = target.draft()
+    source.write.parquet(draft.path)
+    target.publish(draft, notes=noted_schema(source.schema))
+    return target.scans(target.partitions())[0]
+
+
+def _partitioned_copy(source: DataFrame, path: str, column: str) -> DataFrame:
+    mirror_table(source, path, column)
+    return Table(source.sparkSession, path, (column,)).read()
+
+
 def clone_table(
-    run: Run, source: DataFrame, table: str, source_dataset: str, destinations: Sequence[str]
+    run: Run, source: DataFrame, table: str, source_dataset: str, destinations: Sequence[str], column: str | None = None
 ) -> list[tuple]:
     """Replace a table's copy in each ``project.dataset`` in turn, and return ``REPORT_COLUMNS`` for the final copies.
 
     Where the two datasets have the same name, the copy gets a suffix so that nobody mistakes it for the original. A
-    copy is compared row by row only if its checksum is not the source's.
+    copy is compared row by row only if its checksum is not the source's. One that is partitioned by a ``column`` keeps
+    the partitions whose noted checksums still hold, and only the others are written.
     """
-    names = {}
+    finished = {}
     for project, dataset in (destination.split(".") for destination in destinations):
         name = table + CLONE_SUFFIX if dataset == source_dataset else table
-        target = Table(run.spark, run.path(project, dataset, name), folders=())
-        draft = target.draft()
-        source.write.parquet(draft.path)
-        target.publish(draft, notes=noted_schema(source.schema))
-        names[target] = f"{dataset}.{name}"
+        path = run.path(project, dataset, name)
+        copy = _partitioned_copy(source, path, column) if column else _whole_copy(source, path)
+        finished[path] = f"{dataset}.{name}", copy
 
-    copies = [scan for target in names for scan in target.scans(target.partitions())]
+    copies = [copy for _, copy in finished.values()]
     expected, *found = concurrently(run.spark, *(functools.partial(checksum, rows) for rows in (source, *copies)))
     return [
         (name, table, stored.rows, len(copy.columns), 0 if stored == expected else differing_rows(source, copy))
-        for name, copy, stored in zip(names.values(), copies, found)
+        for (name, copy), stored in zip(finished.values(), found)
     ]
 
 
@@ -52,16 +65,21 @@ def tables_clone(
     tables: Sequence[str] = ("health_units", "episodes", "warehouse_jobs"),
     source_dataset: str = "origem",
     destinations: Sequence[str] = ("main.destino", "main.destino", "partner.origem"),
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Clone tables to each ``project.dataset`` in turn; compare every final copy with its source, and log that.
 
-    Partners get a copy of their own, with types, nulls and repeats intact, and never touch the source.
+    Partners get a copy of their own, with types, nulls and repeats intact, and never touch the source. A table that
+    ``partition_by`` names, as ``table=column``, is copied by partition, and cloning it again writes only what changed.
     """
+    columns = dict(entry.partition("=")[::2] for entry in partition_by)
+    if not (columns.keys() <= set(tables) and all(columns.values())):
+        raise ValueError("Each entry of partition_by must be table=column, for a table that is cloned")
     run = run or Run.trial(spark)
     database = open_database(spark, data_dir)
 
     def clone(table: str) -> list[tuple]:
-        return clone_table(run, database.read(table), table, source_dataset, destinations)
+        return clone_table(run, database.read(table), table, source_dataset, destinations, columns.get(table))
 
     reports = concurrently(spark, *(functools.partial(clone, table) for table in dict.fromkeys(tables)))
     return run.append(run.table("logs", "clones"), literal_rows(spark, itertools.chain(*reports), REPORT_COLUMNS))
