@@ -10,6 +10,8 @@ import pytest
 from tests.support import write_tables
 from wardlake import cli
 from wardlake.catalog import JOBS
+from wardlake.session import SPARK_ERRORS, checkpoint_root, concurrently, scratch_scope, stored
+from wardlake.storage import Folder
 
 REQUIRED_OPTIONS = {"table": "visit_records", "schema": "app", "key": "row_id"}
 
@@ -79,6 +81,33 @@ def test_rows_are_shown_only_when_the_work_is_not_kept(spark, awkward_dir, lake,
     assert "paciente_nome" in capsys.readouterr().out
 
 
+@pytest.fixture
+def new_scratch(spark):
+    """A function that lists what the test has left in the scratch space, apart from Spark's own checkpoints."""
+    folder = Folder(checkpoint_root(spark))
+    before = set(folder.names())
+    return lambda: [name for name in folder.names() if name not in before and not name.startswith("rdd-")]
+
+
+def test_a_command_leaves_only_its_output_even_if_it_fails(spark, awkward_dir, tmp_path, new_scratch):
+    command = ["lab_results_load", "--data", awkward_dir, "--output", f"{tmp_path}/results"]
+    cli.main(command)
+    with pytest.raises(SPARK_ERRORS, match="already exists"):
+        cli.main(command)
+    assert new_scratch() == [] and spark.read.parquet(f"{tmp_path}/results").count() > 0
+
+
+def test_the_units_load_releases_its_parsed_answers(spark, awkward_dir, run, new_scratch):
+    envelopes = JOBS["unit_api_load"](spark, awkward_dir, run)
+    assert new_scratch() == [] and envelopes.count() > 0
+
+
+def test_a_scope_also_releases_what_actions_beside_it_store(spark, new_scratch):
+    with scratch_scope(spark, "test"):
+        assert concurrently(spark, *[lambda: stored(spark.range(3)).count()] * 2) == [3, 3]
+    assert new_scratch() == []
+
+
 def test_every_job_explains_itself(capsys):
     for name in JOBS:
         with pytest.raises(SystemExit):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.catalog import JOBS
 from wardlake.clock import local_now
 from wardlake.run import Run
-from wardlake.session import build_session
+from wardlake.session import build_session, scratch_scope
 
 PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
@@ -72,13 +72,18 @@ def run_job(run: Run, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job. Rows hold personal data, so some are shown only if the job's work would otherwise go nowhere."""
+    """Run a job, and release its scratch data whether it succeeds or fails.
+
+    Rows hold personal data, so some are shown only if the job's work would otherwise go nowhere.
+    """
     arguments = argument_parser().parse_args(argv)
-    run = run_of(SparkSession.getActiveSession() or build_session(), arguments)
-    result = run_job(run, arguments)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    elif not (arguments.lake and "run" in inspect.signature(JOBS[arguments.job]).parameters):
-        result.show(truncate=60)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark, arguments.job):
+        run = run_of(spark, arguments)
+        result = run_job(run, arguments)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        elif not (arguments.lake and "run" in inspect.signature(JOBS[arguments.job]).parameters):
+            result.show(truncate=60)
     if arguments.strict and run.problems:
         sys.exit("Problems were logged: " + ", ".join(f"{count} in logs/{log}" for log, count in run.problems))

@@ -16,7 +16,7 @@ from wardlake.operators.calendar import each_day
 from wardlake.operators.ranking import with_position
 from wardlake.operators.rows import among, total_or, with_computed
 from wardlake.run import Run
-from wardlake.session import concurrently, materialize, stored
+from wardlake.session import concurrently, materialize, scratch_scope, stored
 from wardlake.sinks.tables import ROUTED_FOLDERS, with_route
 from wardlake.sources.raw import read_raw
 from wardlake.sources.responses import answered, read_feed, with_document
@@ -124,15 +124,16 @@ def unit_api_load(
     run = run or Run.trial(spark)
     requests = among(read_requests(spark, data_dir), "target_date", resolve_days(days, run.today))
     seen, outcomes = Observation(), request_outcomes(among(requests, "endpoint", endpoints))
-    outcomes = stored(outcomes.observe(seen, F.count_if("reread").alias("reread")).drop("reread"))
-    log, routed = outcomes.drop("elements"), with_route(envelopes(outcomes), "table_name")
-    appended, *_ = concurrently(
-        spark,
-        lambda: run.append(run.table("units", "envelopes", ROUTED_FOLDERS), routed),
-        lambda: run.append(run.table("logs", "unit_requests"), log),
-        lambda: run.deliver("unit_extraction_rates", extraction_rates(log)),
-        lambda: run.deliver("unit_request_failures", failed_requests(log)),
-    )
+    with scratch_scope(spark, "units"):
+        outcomes = stored(outcomes.observe(seen, F.count_if("reread").alias("reread")).drop("reread"))
+        log, routed = outcomes.drop("elements"), with_route(envelopes(outcomes), "table_name")
+        appended, *_ = concurrently(
+            spark,
+            lambda: run.append(run.table("units", "envelopes", ROUTED_FOLDERS), routed),
+            lambda: run.append(run.table("logs", "unit_requests"), log),
+            lambda: run.deliver("unit_extraction_rates", extraction_rates(log)),
+            lambda: run.deliver("unit_request_failures", failed_requests(log)),
+        )
     name = F.col("table_name").alias("target_table")
     return json.with_scalars(appended, "fields", F.col("data"), reread=seen.get["reread"] > 0).select(
         "response_id", "position", name, "source_ap", "source_cnes", "target_date", "fields", "data"

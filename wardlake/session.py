@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -77,7 +77,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
-    """Release, when a block ends, all that its thread has ``stored`` during it. Its results must be written by then."""
+    """Release, when a block ends, every ``scratch_path`` that it took, also in actions that it ran ``concurrently``.
+
+    Its results must be written by then.
+    """
     with scratch_folder(spark, purpose) as folder:
         outer = _scope.set(folder)
         try:
@@ -102,7 +105,7 @@ def stored(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], T], limit: int = 8) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(limit) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in pending]
 
 
