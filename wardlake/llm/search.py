@@ -12,17 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake import storage
-from wardlake.llm.arrays import places_of
 from wardlake.llm.sorted_lists import BlockSearch
 from wardlake.operators.rows import with_computed
 from wardlake.session import scratch_path, stored
 
-BLOCK_COMPONENTS = 2**21
+BLOCK_COMPONENTS = 2**20
 # Blocks are made smaller to give every core one, but no smaller than this.
 LEAST_COMPONENTS = 2**16
 # Queries are read this many components at a time.
@@ -40,9 +40,9 @@ def quantized(vector: Column | str, scale: int = 256) -> Column:
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Vectors as rows, cut to a width or padded to it with zeros."""
-    owners, places = places_of(vectors.value_lengths().to_numpy())
-    matrix, within = np.zeros((len(vectors), width), np.int64), places < width
-    matrix[owners[within], places[within]] = vectors.flatten().to_numpy()[within]
+    lengths, matrix = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), width), np.int64)
+    cut = pc.list_slice(vectors, 0, width) if lengths.max() > width else vectors
+    matrix[np.arange(width) < lengths[:, None]] = cut.flatten().to_numpy()
     return matrix
 
 

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 
 # The bounds of this many pairs of a query and a vector are held at once.
-TILE_PAIRS = 2**21
+TILE_PAIRS = 2**19
 # Listed pairs are multiplied this many components at a time.
 PRODUCT_COMPONENTS = 2**18
 # A query's first bar comes from the leaders of this many runs of vectors for each of its k places.
@@ -42,6 +42,10 @@ def _products(queries: np.ndarray, vectors: np.ndarray, pairs: np.ndarray) -> np
     return np.concatenate([np.einsum("ij,ij->i", queries[query], vectors[row]) for query, row in parts])
 
 
+def _column_squares(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", matrix, matrix, dtype=np.float64)
+
+
 def _possible_winners(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     """The rows that equal vectors with smaller ids do not already beat for every query, in the order of their ids.
 
@@ -77,8 +81,8 @@ class SortedLists:
         self.width, self.size = components.shape
         self.rows = np.argsort(-np.abs(components), axis=1)
         self.values = np.take_along_axis(components, self.rows, axis=1)
-        self._squared_norms = np.square(components, dtype=np.float64).sum(axis=0)
-        self._squares_from = np.square(self.values, dtype=np.float64).sum(axis=0)[::-1].cumsum()[::-1]
+        self._squared_norms = _column_squares(components)
+        self._squares_from = _column_squares(self.values)[::-1].cumsum()[::-1]
         self._stretches: dict[int, Stretch] = {}
 
     def _read_on(self, depth: int) -> Stretch:
@@ -87,7 +91,7 @@ class SortedLists:
         depth = np.count_nonzero(self._squares_from > left / (16 * self.width)) if left else self.size
         read = np.zeros((self.width, self.size), np.float32)
         np.put_along_axis(read, self.rows[:, :depth], self.values[:, :depth], axis=1)
-        unread = np.sqrt(np.maximum(self._squared_norms - np.square(read, dtype=np.float64).sum(axis=0), 0))
+        unread = np.sqrt(np.maximum(self._squared_norms - _column_squares(read), 0))
         unread += np.sqrt(self._squared_norms) * (self.width + 8) * 2.0**-21
         # Neighbouring ids often have like vectors. Mixing them lets each lead a run of its own, which raises the bar.
         seen = np.random.default_rng(0).permutation(np.flatnonzero(np.bincount(self.rows[:, :depth].ravel())))
@@ -136,10 +140,9 @@ class _Contest:
     def admit(self, stretch: Stretch) -> None:
         """List the candidates of each waiting query for which no vector that is still unseen can qualify."""
         upper = self.weights[self.waiting] @ stretch.known.T
-        runs = min(len(stretch.seen), RUNS_PER_PLACE * self.k)
-        length = len(stretch.seen) // runs
-        leaders = upper[:, : runs * length].reshape(-1, runs, length).argmax(axis=2) + np.arange(runs) * length
-        leading = np.stack([self.waiting.repeat(runs), stretch.seen[leaders.ravel()]])
+        length = math.ceil(len(stretch.seen) / (RUNS_PER_PLACE * self.k))
+        leaders = [upper[:, at : at + length].argmax(axis=1) + at for at in range(0, len(stretch.seen), length)]
+        leading = np.stack([np.tile(self.waiting, len(leaders)), stretch.seen[np.concatenate(leaders)]])
         bars = self._bars(leading[0], self._bounds(stretch, leading)[0])[self.waiting]
         ready = (bars > stretch.unseen_norm) | (len(stretch.seen) == len(self.ids))
         reaching = np.flatnonzero(upper >= np.where(ready, bars, math.inf)[:, None])
