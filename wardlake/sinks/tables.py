@@ -191,10 +191,15 @@ class Table:
 
         self.history.commit(change, notes or {})
 
-    def swap(self, draft: Table, rewritten: Partitions) -> None:
-        """Publish a draft in place of just the writes that it was made from, which must all still be in the table."""
+    def swap(self, draft: Table, rewritten: Partitions, relied_on: Partitions | None = None) -> None:
+        """Publish a draft in place of just the writes that it was made from, which must all still be in the table.
+
+        Partitions that it ``relied_on``, for instance to lack some rows, must not have gained a write either.
+        """
 
         def change(held: Partitions) -> Partitions:
+            if any(held.get(part, []) != writes for part, writes in (relied_on or {}).items()):
+                raise ConcurrentWriteError(f"Part of {self.path} changed after it was looked at")
             if not all(set(writes) <= set(held.get(part, ())) for part, writes in rewritten.items()):
                 raise ConcurrentWriteError(f"Part of {self.path} was replaced while it was being rewritten")
             later = {part: [write for write in held[part] if write not in rewritten[part]] for part in rewritten}

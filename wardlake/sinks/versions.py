@@ -3,7 +3,8 @@
 Every write goes to a new folder, ``_writes/_write=<id>``, that no reader knows of. It becomes part of the table when a
 small file, ``_versions/<number>.json``, names it. That is the only step that readers can see, and nothing is renamed,
 overwritten or deleted. So a writer may stop at any moment, also on an object store, and a query that is under way keeps
-the rows that it started with.
+the rows that it started with. Of several writers that want the same number one gets it, and the others apply their
+change to that writer's version.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import posixpath
 import threading
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -60,7 +62,10 @@ def values_of(partition: str) -> tuple[str | None, ...]:
 
 @dataclass(frozen=True)
 class History:
-    """The versions of the table in a folder. Threads may commit side by side; two applications must not."""
+    """The versions of the table in a folder.
+
+    Threads may commit side by side. So may applications, if the folder is on a mounted file system with hard links.
+    """
 
     folder: Folder
 
@@ -75,19 +80,24 @@ class History:
 
     def _add(self, version: Version) -> Version:
         content = json.dumps({"partitions": version.partitions, "notes": version.notes})
-        self.folder.write(f"{VERSIONS}/{version.number:012d}.json", content.encode())
+        self.folder.write(f"{VERSIONS}/{version.number:012d}.json", content.encode(), exclusive=True)
         return version
 
     def start(self) -> Version:
         """The newest version. A table that has none yet gets version 0, which holds what it has, if anything."""
-        with _one_commit_at_a_time:
+        with _one_commit_at_a_time, suppress(FileExistsError):
             return self.newest() or self._add(Version(0, {part: [HOME] for part in partitions_in(self.folder)}, {}))
+        return self.newest()
 
     def commit(self, change: Callable[[Partitions], Partitions], notes: Mapping[str, object]) -> Version:
-        """Add a version, whose partitions are a function of the newest one's."""
+        """Add a version, whose partitions are a function of the newest one's. It is asked again after a lost race."""
         with _one_commit_at_a_time:
             current = self.start()
-            return self._add(Version(current.number + 1, change(current.partitions), notes))
+            while True:
+                wanted = Version(current.number + 1, change(current.partitions), notes)
+                with suppress(FileExistsError):
+                    return self._add(wanted)
+                current = self.version(wanted.number)
 
     def restore(self, number: int) -> Version:
         """Add a version with the contents of an earlier one, unless some of its folders have been expired."""

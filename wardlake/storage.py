@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import errno
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -14,6 +16,8 @@ from pyspark.sql import SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# What a mounted file system answers if it has no hard links.
+NO_HARD_LINKS = {errno.EPERM, errno.ENOSYS, errno.ENOTSUP}
 
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -48,6 +52,26 @@ def open_content(location: str | None, payload: bytes | pa.Buffer | None) -> pa.
     return open_file(location) if location else pa.BufferReader(payload)
 
 
+def _linked(source: str, target: str) -> bool:
+    try:
+        os.link(source, target)
+    except OSError as error:
+        if error.errno not in NO_HARD_LINKS:
+            raise
+        return False
+    return True
+
+
+def _move_unless_taken(filesystem: fs.FileSystem, unfinished: str, target: str) -> None:
+    """A hard link checks and takes a name in one step. Without those, the check comes just before the move."""
+    if isinstance(filesystem, fs.LocalFileSystem) and _linked(unfinished, target):
+        filesystem.delete_file(unfinished)
+    elif filesystem.get_file_info(target).type == fs.FileType.NotFound:
+        filesystem.move(unfinished, target)
+    else:
+        raise FileExistsError(target)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on shared storage whose files are addressed by relative path. It can be sent to tasks."""
@@ -65,8 +89,11 @@ class Folder:
             return source.read()
 
     @contextmanager
-    def create(self, relative: str) -> Iterator[pa.NativeFile]:
-        """Write a file under a hidden name and rename it when complete, so that a lost task leaves no half file."""
+    def create(self, relative: str, exclusive: bool = False) -> Iterator[pa.NativeFile]:
+        """Write a file under a hidden name and rename it when complete, so that a lost task leaves no half file.
+
+        If ``exclusive``, a file that has the name by then stays as it is, and ``FileExistsError`` is raised.
+        """
         filesystem, path = locate(self.location(relative))
         parent = posixpath.dirname(path)
         filesystem.create_dir(parent)
@@ -75,13 +102,16 @@ class Folder:
         try:
             with sink:
                 yield sink
-            filesystem.move(unfinished, path)
+            if exclusive:
+                _move_unless_taken(filesystem, unfinished, path)
+            else:
+                filesystem.move(unfinished, path)
         except Exception:
             filesystem.delete_file(unfinished)
             raise
 
-    def write(self, relative: str, content: bytes) -> None:
-        with self.create(relative) as sink:
+    def write(self, relative: str, content: bytes, exclusive: bool = False) -> None:
+        with self.create(relative, exclusive) as sink:
             sink.write(content)
 
     def has(self, relative: str = "") -> bool:
@@ -91,7 +121,12 @@ class Folder:
     def entries(self, relative: str = "") -> list[fs.FileInfo]:
         """Everything directly inside a subfolder, whatever its name or size; nothing if that is absent."""
         filesystem, path = locate(self.location(relative))
-        return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        inside = fs.FileSelector(path, allow_not_found=True)
+        try:
+            return filesystem.get_file_info(inside)
+        except FileNotFoundError:
+            # Arrow raises this if another writer makes the folder while it is being looked for.
+            return filesystem.get_file_info(inside)
 
     def names(self, relative: str = "") -> list[str]:
         """The sorted names in one of the lake's own folders, without unfinished files and markers."""
