@@ -5,6 +5,7 @@ from __future__ import annotations
 from wardlake.plans.clinical import areas, code_groups, episodes, incidents, lateness, visit_quality
 from wardlake.plans.databases import (
     backfill,
+    changes,
     clones,
     compaction,
     csv_export,
@@ -77,6 +78,7 @@ JOBS = {
         staging.staged_day_read,
         compaction.staging_table_compact,
         compaction.table_restore,
+        changes.table_changes,
         # Feeds
         lab.lab_results_load,
         lab.lab_requests,
@@ -107,6 +109,7 @@ JOBS = {
         card_extracts.lenient_csv_scan,
         registry.registry_export_load,
         loose_exports.csv_files_scan,
+        loose_exports.csv_files_load,
         loose_exports.archive_manifest,
         dbase.dbf_to_csv,
         dbase.dbc_to_csv,

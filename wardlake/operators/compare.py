@@ -1,4 +1,4 @@
-"""Comparing two tables of the same schema as multisets of rows."""
+"""Comparing two tables as multisets of rows."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from wardlake.functions.names import quoted
-from wardlake.operators.rows import LOSSLESS_JSON
+from wardlake.operators.rows import LOSSLESS_JSON, union_all
 
 
 class Checksum(NamedTuple):
@@ -56,3 +56,18 @@ def differing_rows(one: DataFrame, other: DataFrame) -> int:
 
     balances = signed(one, 1).union(signed(other, -1)).groupBy("row").agg(F.sum("sign").alias("balance"))
     return balances.agg(F.zeroifnull(F.sum(F.abs("balance")))).first()[0]
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``row`` that two tables do not hold equally often, with the ``times`` that it was ``added`` or ``removed``.
+
+    A column that one table lacks is null there. Tasks add up their own repeats before the shuffle.
+    """
+    columns = union_all([old.limit(0), new.limit(0)])
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return union_all([columns, rows]).select(F.struct("*").alias("row"), F.lit(sign).alias("sign"))
+
+    balances = signed(old, -1).union(signed(new, 1)).groupBy("row").agg(F.sum("sign").alias("balance"))
+    change = F.when(F.col("balance") > 0, "added").otherwise("removed")
+    return balances.where(F.col("balance") != 0).select(change.alias("change"), F.abs("balance").alias("times"), "row")

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from datetime import date
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.names import Names, made_distinct, named_values, renamed, safe_names
+from wardlake.operators.joins import measured
+from wardlake.run import Run
+from wardlake.session import materialize
+from wardlake.sinks.by_file import DELIVERY, Contents, IfChanged, load_by_file
 from wardlake.sources.archives import zip_members
-from wardlake.sources.delimited import Dialect, csv_rows, unnamed_cells
-from wardlake.sources.files import landed_files
+from wardlake.sources.csv_exports import export_pieces
+from wardlake.sources.delimited import PIECE_BYTES, Dialect, csv_rows, unnamed_cells
+from wardlake.sources.files import chosen_files, landed_files
 
 
 def _clean_names(raw: list[str]) -> Names:
@@ -37,6 +43,47 @@ def csv_files_scan(
     return rows.select("file_path", "row_no", fields.alias("fields"), unnamed_cells().alias("unnamed_cells"))
 
 
+def export_envelopes(files: DataFrame, dialect: Dialect) -> Contents:
+    """Each row of some delivered files as one ``json`` text, beside any ``unnamed_cells`` that it has."""
+    pieces, failures = export_pieces(files, dialect, PIECE_BYTES)
+    stamped = pieces.join(measured(files.select(*DELIVERY.names)).join_side, "file_path")
+    rows = csv_rows(stamped, dialect, rename=lambda header: renamed(header, _clean_names))
+    packed = F.to_json(named_values(F.col("header"), F.col("cells"))).alias("json")
+    envelopes = rows.select(*DELIVERY.names, "member_name", "row_no", packed, unnamed_cells().alias("unnamed_cells"))
+    return Contents(envelopes, failures)
+
+
+def csv_files_load(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    table: str,
+    folder: str = "exports/",
+    files: str = "*",
+    since: str | date | None = None,
+    separator: str = ",",
+    backslash_escapes: bool = False,
+    if_changed: str = "replace",
+) -> DataFrame:
+    """Stage a folder's new and corrected CSV files and ZIP archives of them, each exactly once; log every file.
+
+    Rows go to ``exports/<table>`` as JSON envelopes, by the day in their file's path. A file that was loaded before and
+    has another size or time is handled by ``if_changed``: ``replace`` its rows, ``skip`` it, or ``fail`` the load. A
+    damaged archive never replaces good rows. The load may be repeated, and stopped at any moment.
+    """
+    run, dialect = run or Run.trial(spark), Dialect(separator, backslash_escapes)
+
+    def read(wanted: DataFrame) -> Contents:
+        rows, failures = export_envelopes(wanted, dialect)
+        return Contents(run.stamp(rows), failures)
+
+    listed = chosen_files(landed_files(spark, data_dir, folder, r"(?i).*\.(?:csv|zip)"), files, since, run.today)
+    outcomes = materialize(load_by_file(run.table("exports", table), listed, read, IfChanged(if_changed)))
+    run.log("export_files", outcomes.withColumn("table_name", F.lit(table)), F.col("action") == "failed")
+    return outcomes
+
+
 def _digest(_: str, content: BinaryIO) -> Iterator[dict]:
     yield {"payload": hashlib.file_digest(content, "sha256").digest()}
 

@@ -12,10 +12,10 @@ from wardlake.functions import paths
 from wardlake.functions.dates import month_in_stem
 from wardlake.functions.names import Names, made_distinct, named_values, renamed, safe_names
 from wardlake.run import Run
-from wardlake.session import concurrently, materialize, scratch_folder
+from wardlake.session import concurrently
 from wardlake.sinks.tables import DAY, ROUTE, ROUTED_FOLDERS, Mode, with_route
-from wardlake.sources.archives import spilled_to, zip_members
-from wardlake.sources.delimited import COMMA, csv_pieces, csv_rows, unnamed_cells
+from wardlake.sources.csv_exports import member_pieces
+from wardlake.sources.delimited import COMMA, csv_rows, unnamed_cells
 from wardlake.sources.files import chosen_files, landed_files
 
 # A larger member is inflated to scratch space, where many tasks can find its records.
@@ -33,11 +33,7 @@ def export_month(path: Column | str, default: date) -> Column:
 
 def csv_members(archives: DataFrame) -> DataFrame:
     """The archives' CSV members as pieces, and a row with an ``error`` for each archive that cannot be read."""
-    with scratch_folder(archives.sparkSession, "members") as scratch:
-        members = materialize(zip_members(archives, ".csv", spilled_to(scratch, INLINE_BYTES)).drop("rows_before"))
-        spilled = members.where(F.col("location").isNotNull())
-        pieces = csv_pieces(members.where(F.col("location").isNull()).drop("location"), COMMA)
-        return pieces if spilled.isEmpty() else pieces.unionByName(materialize(csv_pieces(spilled, COMMA)))
+    return member_pieces(archives, COMMA, INLINE_BYTES)
 
 
 def member_envelopes(members: DataFrame, month: Column) -> DataFrame:

@@ -213,9 +213,9 @@ def _check(location: str | None, payload: bytes | None, listed: str, first_byte:
 
 
 def zip_members(
-    archives: DataFrame, suffix: str = "", take: Take = whole, refuse_parent_paths: bool = False
+    archives: DataFrame, suffix: str | tuple[str, ...] = "", take: Take = whole, refuse_parent_paths: bool = False
 ) -> DataFrame:
-    """Every file in each archive whose name has a suffix.
+    """Every file in each archive whose name has a suffix, or one of several.
 
     ``refuse_parent_paths`` fails an archive that has ``..`` in a member's path. All members are checked before any is
     taken, in a large archive by all its parts side by side, so nothing that was inflated has to be held or shuffled.
