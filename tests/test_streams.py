@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -129,3 +130,34 @@ def test_only_rows_of_forgotten_days_are_looked_up_in_the_table(
         landed = JOBS["stream_visits_landing"](spark, "", run, **options)
     assert sorted(row.row_id for row in landed.collect()) == [1, 2, 3] and looked_up == days_read
     assert remembered(run, "visit_versions") == (2 if days_read else 3)
+
+
+def test_alerts_are_told_once_and_late_events_correct_or_withdraw_them(spark, tmp_path, run, deliver, monkeypatch):
+    def consultation(at, status="200"):
+        return event(at) | {"tipo_evento": "Consulta", "resultado": status}
+
+    outbox, publish = run.table("reports", "usage_notices"), Table.publish
+    first = [consultation("2026-01-05 10:05", "500"), consultation("2026-01-20 09:00", "500")]
+    late = [consultation("2026-01-05 10:10", "500"), consultation("2026-01-05 23:10")]
+    folder = deliver("usage_events", first)
+    JOBS["stream_usage_alerts"](spark, "", run.at(datetime(2026, 2, 10, 17, 30)), deliveries=folder)
+    deliver("usage_events", late)
+    for published in (False, True):
+
+        def stop(*arguments, **options):
+            if published:
+                publish(*arguments, **options)
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+            patched.setattr(Table, "publish", stop)
+            JOBS["stream_usage_alerts"](spark, "", run, deliveries=folder)
+
+    standing = JOBS["stream_usage_alerts"](spark, "", run.at(datetime(2026, 1, 1)), deliveries=folder)
+    at_once = write_tables(tmp_path / "all", usage_events=first + late)
+    assert_same_rows(standing, brute_force.expected_rows("usage_alerts", at_once))
+    assert sorted(outbox.read().where("issue > 1").select("check_at", "alert", "notice", "events").collect()) == [
+        (datetime(2026, 1, 5, 10, 30), "http_500", "corrected", 2),
+        (datetime(2026, 1, 6), "no_consultation", "withdrawn", None),
+        (datetime(2026, 2, 10, 18), "no_consultation", "raised", 0),
+    ]

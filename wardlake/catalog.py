@@ -56,7 +56,7 @@ from wardlake.plans.monitoring import (
     usage_forecast,
 )
 from wardlake.plans.warehouse import build, data_tests, schedules, source_freshness
-from wardlake.streaming import lab_results, run_states, usage_baselines, usage_windows, visit_landing
+from wardlake.streaming import lab_results, run_states, usage_baselines, usage_notices, usage_windows, visit_landing
 
 JOBS = {
     job.__name__: job
@@ -193,6 +193,7 @@ JOBS = {
         usage_windows.stream_usage_counts,
         usage_windows.stream_active_users,
         usage_baselines.stream_usage_report,
+        usage_notices.stream_usage_alerts,
         lab_results.stream_lab_results_upsert,
         run_states.stream_run_states,
     )

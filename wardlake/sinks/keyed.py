@@ -43,6 +43,10 @@ class KeyedTable:
             return -1, {}
         return int(commits[-1].removesuffix(".json")), json.loads(folder.read(f"commits/{commits[-1]}"))
 
+    def shard_folders(self) -> dict[str, str]:
+        """Where each shard now is. A shard moves whenever a merge touches it."""
+        return self._last_commit()[1]
+
     @property
     def shard(self) -> Column:
         return F.pmod(F.zeroifnull(self.locality), F.lit(self.shards)).cast("int").alias("shard")

@@ -103,6 +103,21 @@ class UsageTables:
         self.users.replace(touched, _highest(self.users.read(touched).unionByName(counted)), batch_no)
 
 
+def count_arrivals(run: Run, data_dir: str, deliveries: str | None, memory_hours: float) -> UsageTables:
+    """Take all events that have arrived since the stream last stopped into its tables."""
+    spark, tables = run.spark, UsageTables.of(run)
+
+    def add_batch(batch: DataFrame, batch_no: int) -> None:
+        with computed_once(batch) as updates:
+            counts = updates.dropna(subset="events").select(tables.counts.schema.names)
+            users = updates.where(F.col("events").isNull()).select("slot", "autor_cpf")
+            concurrently(spark, lambda: tables.add_counts(counts, batch_no), lambda: tables.add_users(users, batch_no))
+
+    events = open_stream(run, STREAM, data_dir, "usage_events", deliveries)
+    drain(run, STREAM, running_updates(events, timedelta(hours=memory_hours)), add_batch, output_mode="update")
+    return tables
+
+
 def stream_usage_report(
     spark: SparkSession,
     data_dir: str,
@@ -117,15 +132,6 @@ def stream_usage_report(
     store forgets what arrived over twice ``memory_hours`` ago, which changes no result.
     """
     run = run or Run.trial(spark)
-    tables = UsageTables.of(run)
-
-    def add_batch(batch: DataFrame, batch_no: int) -> None:
-        with computed_once(batch) as updates:
-            counts = updates.dropna(subset="events").select(tables.counts.schema.names)
-            users = updates.where(F.col("events").isNull()).select("slot", "autor_cpf")
-            concurrently(spark, lambda: tables.add_counts(counts, batch_no), lambda: tables.add_users(users, batch_no))
-
-    events = open_stream(run, STREAM, data_dir, "usage_events", deliveries)
-    drain(run, STREAM, running_updates(events, timedelta(hours=memory_hours)), add_batch, output_mode="update")
+    tables = count_arrivals(run, data_dir, deliveries, memory_hours)
     checks = usage.checks_between(midnight(HISTORY_START), run.now)
     return usage.compared_with_weeks(tables.baselines.read(), tables.users.read(), checks)
