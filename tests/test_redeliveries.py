@@ -31,7 +31,7 @@ class Sender:
 
     def __init__(self, run, folder, as_rows=True):
         self.run, self.folder, self.as_rows, self.files = run, folder, as_rows, {}
-        self.table, self.minutes = run.table("exports", "numbers"), itertools.count()
+        self.table, self.minutes = run.table("deliveries", "numbers"), itertools.count()
 
     def deliver(self, files):
         modified = f"2026-02-05 12:{next(self.minutes):02d}"

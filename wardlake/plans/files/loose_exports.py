@@ -68,9 +68,9 @@ def csv_files_load(
 ) -> DataFrame:
     """Stage a folder's new and corrected CSV files and ZIP archives of them, each exactly once; log every file.
 
-    Rows go to ``exports/<table>`` as JSON envelopes, by the day in their file's path. A file that was loaded before and
-    has another size or time is handled by ``if_changed``: ``replace`` its rows, ``skip`` it, or ``fail`` the load. A
-    damaged archive never replaces good rows. The load may be repeated, and stopped at any moment.
+    Rows go to ``deliveries/<table>`` as JSON envelopes, by the day in their file's path. A file that was loaded before
+    and has another size or time is handled by ``if_changed``: ``replace`` its rows, ``skip`` it, or ``fail`` the load.
+    A damaged archive never replaces good rows. The load may be repeated, and stopped at any moment.
     """
     run, dialect = run or Run.trial(spark), Dialect(separator, backslash_escapes)
 
@@ -79,7 +79,7 @@ def csv_files_load(
         return Contents(run.stamp(rows), failures)
 
     listed = chosen_files(landed_files(spark, data_dir, folder, r"(?i).*\.(?:csv|zip)"), files, since, run.today)
-    outcomes = materialize(load_by_file(run.table("exports", table), listed, read, IfChanged(if_changed)))
+    outcomes = materialize(load_by_file(run.table("deliveries", table), listed, read, IfChanged(if_changed)))
     run.log("export_files", outcomes.withColumn("table_name", F.lit(table)), F.col("action") == "failed")
     return outcomes
 
