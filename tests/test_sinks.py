@@ -106,6 +106,33 @@ def test_lines_are_written_in_order_across_batches(spark, lake):
     assert (lake / "d/1").read_text().split() == [str(number) for number in range(49_999, 0, -2)]
 
 
+@pytest.mark.parametrize(
+    "line_no",
+    ["id", "id * id * id", "lpad(id, 5, '0')", "1"],
+    ids=["dense", "sparse", "text", "open order"],
+)
+def test_a_large_text_file_is_sorted_by_many_tasks_and_stays_whole(spark, lake, configure, monkeypatch, line_no):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    large = spark.range(40_000).selectExpr("'b.csv' target_path", f"{line_no} line_no", "concat('é ', id) line")
+    headers = spark.createDataFrame([("a.csv", "a"), ("b.csv", "b"), ("c.csv", "")], "target_path string, line string")
+    sort, task_rows = type(large).sortWithinPartitions, []
+
+    def count_and_sort(rows, *order):
+        task_rows.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return sort(rows, *order)
+
+    monkeypatch.setattr(type(large), "sortWithinPartitions", count_and_sort)
+    write_lines(large.union(large).unionByName(headers, allowMissingColumns=True), str(lake))
+    texts = {path.name: path.read_bytes().decode() for path in lake.iterdir()}
+    header, *found = texts.pop("b.csv").splitlines(keepends=True)
+    expected = [f"é {number // 2}\n" for number in range(80_000)]
+    assert header == "b\n" and sorted(found) == sorted(expected) and (line_no == "1" or found == expected)
+    assert texts == {"a.csv": "a\n", "c.csv": "\n"}
+    assert max(task_rows) < len(expected) / 3
+    assert not [name for name in storage.Folder(checkpoint_root(spark)).names() if name.startswith("pieces")]
+
+
 def test_a_long_document_is_in_order_across_its_files(spark, lake):
     lines = spark.range(400_000).selectExpr(
         "date '2026-05-01' day", "hash(id) place", "concat(hash(id), ' ', sha1(string(id))) line"

@@ -9,7 +9,7 @@ import json
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -27,9 +27,9 @@ from wardlake.storage import Folder, open_content, open_file
 BAD_NAME_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR, errno.ENOTEMPTY}
 COPY_BYTES = 8 * 2**20
 STORED = pa.struct({"size_bytes": pa.int64(), "sha256": pa.string(), "write_error": pa.string()})
-PIECES = """
-    target_path string, member_name string, task bigint, location string, start bigint, packed_bytes bigint,
-    size_bytes bigint, crc bigint, lines bigint"""
+PIECES = "target_path string, task bigint, location string, start bigint, packed_bytes bigint, size_bytes bigint"
+MEMBER_PIECES = f"{PIECES}, crc bigint, lines bigint, member_name string"
+SCRATCH_CODEC = "zstd"
 # An empty last block, which ends a deflate stream.
 DEFLATE_END = b"\x03\x00"
 CRC_POLYNOMIAL = 0xEDB88320
@@ -94,20 +94,66 @@ def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iter
     return itertools.groupby(itertools.chain.from_iterable(map(runs, batches)), key=lambda run: run.names[0])
 
 
+def _sorted_pieces(
+    lines: DataFrame,
+    scratch: Folder,
+    pack: Callable[[Iterator[Lines], pa.NativeFile], Iterator[dict]],
+    columns: str,
+    *parts: str,
+) -> DataFrame:
+    """Sort ranges of lines side by side, into a scratch file per task, and list each file's pieces of those in order.
+
+    ``pack`` writes a task's runs of one file, and describes what it wrote by the ``columns`` from ``start`` on.
+    """
+
+    def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = uuid.uuid4().hex
+        place = {"task": TaskContext.get().partitionId(), "location": scratch.location(name)}
+        with scratch.create(name) as sink:
+            for relative, runs in _runs_by_file(batches):
+                pieces = [{"target_path": relative} | place | piece for piece in pack(runs, sink)]
+                yield pa.RecordBatch.from_pylist(pieces)
+
+    # The hash spreads lines that have the same number, and whose order is therefore open.
+    ranges = lines.repartitionByRange("target_path", *parts, "line_no", F.xxhash64("line"))
+    described = _in_order(ranges, *parts).mapInArrow(pack_range, columns)
+    # The rows only describe the pieces. Going by their size, Spark would give all files to one task.
+    dealt = described.repartition(lines.sparkSession.sparkContext.defaultParallelism, "target_path")
+    return dealt.sortWithinPartitions("target_path", "task", "start")
+
+
+def _pieces_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[dict]]]:
+    """The rows of ``_sorted_pieces``, for one file after another."""
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    return itertools.groupby(pieces, key=itemgetter("target_path"))
+
+
 def write_lines(lines: DataFrame, root: str) -> None:
     """Write one UTF-8 text file per ``target_path``, holding each ``line`` in the order of ``line_no``.
 
-    Spark sorts the lines, on disk if need be, and they are streamed to the file, so no file has to fit in memory.
+    A large file is sorted by many tasks. Its own task only joins their pieces, holding one Arrow batch's at a time.
     """
 
+    def pack(runs: Iterator[Lines], sink: pa.NativeFile) -> Iterator[dict]:
+        for run in runs:
+            start = sink.tell()
+            sink.write(pa.compress(run.content, SCRATCH_CODEC))
+            yield {"start": start, "packed_bytes": sink.tell() - start, "size_bytes": run.content.size}
+
+    def unpack(piece: dict) -> pa.Buffer:
+        with open_file(piece["location"]) as source:
+            packed = source.read_at(piece["packed_bytes"], piece["start"])
+        return pa.decompress(packed, piece["size_bytes"], SCRATCH_CODEC)
+
     def store_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for relative, runs in _runs_by_file(batches):
+        for relative, pieces in _pieces_by_file(batches):
             with Folder(root).create(relative) as sink:
-                sink.writelines(run.content for run in runs)
+                sink.writelines(map(unpack, pieces))
         yield from ()
 
-    ordered = _in_order(lines.repartition("target_path"))
-    ordered.mapInArrow(store_lines, "target_path string").write.save(format="noop", mode="append")
+    with scratch_folder(lines.sparkSession, "pieces") as scratch:
+        ordered = _sorted_pieces(lines, Folder(scratch), pack, PIECES)
+        ordered.mapInArrow(store_lines, "target_path string").write.save(format="noop", mode="append")
 
 
 def _joined_crc(first: int, second: int, second_bytes: int) -> int:
@@ -129,34 +175,19 @@ def _joined_crc(first: int, second: int, second_bytes: int) -> int:
     return first ^ second
 
 
-def _deflated_pieces(lines: DataFrame, scratch: Folder) -> DataFrame:
-    """Deflate ranges of lines side by side, into a scratch file per task, and describe each member's piece of those.
+def _deflated_pieces(runs: Iterator[Lines], sink: pa.NativeFile) -> Iterator[dict]:
+    """Deflate some runs of an archive's lines, and describe each member's piece of those.
 
     A piece ends on a byte and leaves its stream open, so a member's pieces can be joined in the order of ``task``.
     """
-
-    def deflate(runs: Iterable[Lines], sink: pa.NativeFile) -> dict:
+    for member, own in itertools.groupby(runs, key=lambda run: run.names[1]):
         packer, start, size, crc, count = zlib.compressobj(wbits=-zlib.MAX_WBITS), sink.tell(), 0, 0, 0
-        for run in runs:
+        for run in own:
             sink.write(packer.compress(run.content))
             size, crc, count = size + run.content.size, zlib.crc32(run.content, crc), count + run.lines
         sink.write(packer.flush(zlib.Z_SYNC_FLUSH))
-        return {"start": start, "packed_bytes": sink.tell() - start, "size_bytes": size, "crc": crc, "lines": count}
-
-    def deflate_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = uuid.uuid4().hex
-        place = {"task": TaskContext.get().partitionId(), "location": scratch.location(name)}
-        with scratch.create(name) as sink:
-            for relative, runs in _runs_by_file(batches):
-                pieces = [
-                    {"target_path": relative, "member_name": member} | place | deflate(own, sink)
-                    for member, own in itertools.groupby(runs, key=lambda run: run.names[1])
-                ]
-                yield pa.RecordBatch.from_pylist(pieces)
-
-    # The hash spreads lines that have the same number, and whose order is therefore open.
-    ranges = lines.repartitionByRange("target_path", "member_name", "line_no", F.xxhash64("line"))
-    return _in_order(ranges, "member_name").mapInArrow(deflate_range, PIECES)
+        piece = {"start": start, "packed_bytes": sink.tell() - start, "size_bytes": size}
+        yield piece | {"crc": crc, "lines": count, "member_name": member}
 
 
 def _write_member(sink: pa.NativeFile, name: str, pieces: Sequence[dict]) -> zipfile.ZipInfo:
@@ -194,16 +225,11 @@ def write_zipped_lines(lines: DataFrame, root: str) -> DataFrame:
                 directory.filelist.extend(entries)
 
     def store_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in batch.to_pylist())
-        for relative, own in itertools.groupby(pieces, key=itemgetter("target_path")):
+        for relative, own in _pieces_by_file(batches):
             yield pa.RecordBatch.from_pylist(list(store_archive(relative, own)))
 
-    spark = lines.sparkSession
-    with scratch_folder(spark, "pieces") as scratch:
-        # The rows only describe the pieces. Going by their size, Spark would give all archives to one task.
-        tasks = spark.sparkContext.defaultParallelism
-        dealt = _deflated_pieces(lines, Folder(scratch)).repartition(tasks, "target_path")
-        ordered = dealt.sortWithinPartitions("target_path", "member_name", "task")
+    with scratch_folder(lines.sparkSession, "pieces") as scratch:
+        ordered = _sorted_pieces(lines, Folder(scratch), _deflated_pieces, MEMBER_PIECES, "member_name")
         return materialize(ordered.mapInArrow(store_archives, "target_path string, member_name string, lines bigint"))
 
 
