@@ -11,8 +11,10 @@ from wardlake.plans.databases.backfill import table_backfill
 from wardlake.plans.databases.csv_export import database_csv_export
 from wardlake.plans.databases.current_visits import current_visits_merge
 from wardlake.plans.databases.extracts import NoRowsError, table_copy, table_window_load
+from wardlake.plans.databases.staging import staging_write_modes
 from wardlake.plans.databases.unit_history import unit_databases_load, unit_history_load
 from wardlake.plans.files.registry import registry_export_load
+from wardlake.sinks.tables import Mode, Table
 
 
 def test_window_loads_append_and_an_empty_one_writes_nothing(spark, awkward_dir, run, lake):
@@ -90,6 +92,40 @@ def test_checksums_tell_apart_what_hashes_alone_do_not(spark):
     assert checksum(spark.createDataFrame(rows, columns)) == checksum(spark.createDataFrame(rows[::-1], columns))
 
 
+def staged_counts(spark, data_dir: str) -> dict[int, dict[str, int]]:
+    """The rows of each day after each step of the write rehearsal, on which both formats must agree."""
+    formats = {"csv": {}, "parquet": {}}
+    for file_format, step, folder, count in staging_write_modes(spark, data_dir).collect():
+        formats[file_format].setdefault(step, {})[folder.rpartition("=")[2]] = count
+    assert formats["csv"] == formats["parquet"]
+    return formats["csv"]
+
+
+def test_the_write_rehearsal_does_not_count_the_same_files_again(spark, awkward_dir, executed_plans):
+    counts = staged_counts(spark, awkward_dir)
+    assert counts[3] == counts[4] == counts[5] == counts[6] != counts[2]
+    assert sum("HashAggregate" in plan and "FileScan" in plan for plan in executed_plans) == 2 * 3
+
+
+def test_the_write_rehearsal_shows_a_step_that_should_have_changed_nothing(spark, tmp_path, monkeypatch):
+    stage = Table.stage
+
+    def append_instead_of_skipping(table, rows, day, mode):
+        stage(table, rows, day, Mode.APPEND if mode is Mode.SKIP else mode)
+
+    monkeypatch.setattr(Table, "stage", append_instead_of_skipping)
+    counts = staged_counts(spark, write_tables(tmp_path / "raw", visit_records=[visit(1, 1, "2026-02-09")]))
+    assert {step: days["2026-02-09"] for step, days in counts.items()} == {2: 1, 3: 1, 4: 1, 5: 2, 6: 2}
+
+
+def test_the_write_rehearsal_counts_repeated_and_undated_rows_and_nothing_for_none(spark, tmp_path):
+    visits = [*[visit(1, 1, "2025-12-31")] * 2, {"row_id": None}]
+    counts = staged_counts(spark, write_tables(tmp_path / "odd", visit_records=visits))
+    # This month has no rows, so the third step replaces nothing either.
+    assert counts == {1: {"2025-12-31": 2}} | {step: {"2025-12-31": 4, "": 1} for step in range(2, 7)}
+    assert staged_counts(spark, write_tables(tmp_path / "empty")) == {}
+
+
 def test_a_backfill_covers_a_year_by_default_and_is_not_repeated(spark, awkward_dir, run):
     options = {"table": "visit_records", "key": "row_id", "days_per_slice": 200}
     for _ in range(2):

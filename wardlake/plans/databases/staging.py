@@ -24,7 +24,8 @@ def staging_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write visits in every mode to a CSV and a Parquet table, and count each day folder's rows after each step.
 
     The steps append last year's rows, append all rows, replace the table with this month's, replace it with nothing,
-    and offer all rows in the two modes that must leave an existing table alone.
+    and offer all rows in the two modes that must leave an existing table alone. The table's files are listed after
+    every step. No write changes a file, so their rows are read again only if the list has changed.
     """
     run = Run.trial(spark)
     visits, created = read_raw(spark, data_dir, "visit_records"), F.col("created_at")
@@ -39,7 +40,7 @@ def staging_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
 
     def rehearse(file_format: str, separator: str | None) -> DataFrame:
-        table, counts = run.table("rehearsal", file_format, csv_separator=separator), []
+        table, counts, counted = run.table("rehearsal", file_format, csv_separator=separator), [], {}
         table.history.start()
         folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in DAY_FOLDERS))
         for step, (rows, mode) in enumerate(steps, start=1):
@@ -47,8 +48,11 @@ def staging_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
                 table.stage(rows, created, mode)
             except TableExistsError as error:
                 log.error("Step %d was refused: %s", step, error)
-            stored = table.read_text([*visits.columns, *DAY_FOLDERS]).groupBy(*DAY_FOLDERS).count()
-            counts.append(materialize(stored.withColumn("step", F.lit(step))))
+            stored = table.read_text([*visits.columns, *DAY_FOLDERS])
+            files = frozenset(stored.inputFiles())
+            if files not in counted:
+                counted[files] = materialize(stored.groupBy(*DAY_FOLDERS).count())
+            counts.append(counted[files].withColumn("step", F.lit(step)))
         return union_all(counts).select(
             F.lit(file_format).alias("file_format"),
             "step",
