@@ -7,14 +7,17 @@ import pytest
 from tests.builders import at, event, visit
 from tests.support import rows_of, write_tables, written
 from wardlake.operators.compare import checksum, differing_rows
-from wardlake.plans.databases.backfill import table_backfill
+from wardlake.plans.databases.backfill import Backfill, table_backfill, visits_backfill_resume
 from wardlake.plans.databases.csv_export import database_csv_export
 from wardlake.plans.databases.current_visits import current_visits_merge
 from wardlake.plans.databases.extracts import NoRowsError, table_copy, table_window_load
 from wardlake.plans.databases.staging import staging_write_modes
 from wardlake.plans.databases.unit_history import unit_databases_load, unit_history_load
 from wardlake.plans.files.registry import registry_export_load
+from wardlake.session import checkpoint_root
 from wardlake.sinks.tables import Mode, Table
+from wardlake.sources.database import open_database
+from wardlake.storage import Folder
 
 
 def test_window_loads_append_and_an_empty_one_writes_nothing(spark, awkward_dir, run, lake):
@@ -137,6 +140,65 @@ def test_a_backfill_covers_a_year_by_default_and_is_not_repeated(spark, awkward_
         table_backfill(spark, awkward_dir, run, first="D-0", last="D-1", **options)
 
 
+def test_slices_that_are_written_side_by_side_share_one_scan_of_an_export(spark, awkward_dir, executed_plans):
+    slices = visits_backfill_resume(spark, awkward_dir).collect()
+    assert [row.finished_in_run for row in sorted(slices)] == [1] * 4 + [2] * 7
+    # Four slices, the one that is left unrecorded, and then four and three.
+    assert sum("FileScan" in plan and "created_at" in plan for plan in executed_plans) == 4
+
+
+def test_a_backfill_keeps_repeats_and_null_keys_and_skips_rows_outside_its_days(spark, tmp_path, run):
+    edges = [visit(2, 2, "2026-02-02 23:59:59.999999"), visit(3, 3, "2026-02-03"), visit(None, 4, "2026-02-07")]
+    outside = [visit(5, 5, "2026-01-31 23:59:59.999999"), visit(6, 6, "2026-02-11"), {"row_id": 7}]
+    visits = [*[visit(1, 1, "2026-02-01")] * 2, *edges, *outside]
+    options = {"table": "visit_records", "key": "row_id", "first": "2026-02-01", "days_per_slice": 2}
+    slices = table_backfill(spark, write_tables(tmp_path / "odd", visit_records=visits), run, **options)
+    assert [row[3:] for row in sorted(slices.collect())] == [(3, 2), (1, 1), (0, 0), (1, 1), (0, 0)]
+    assert written(run, "backfill", "visit_records", "id") == [("1",), ("1",), ("2",), ("3",), ("4",)]
+    slices = table_backfill(spark, write_tables(tmp_path / "empty"), **options)
+    assert [row[3:] for row in slices.collect()] == [(0, 0)] * 5
+
+
+def test_a_failed_slice_stops_no_other_and_finished_ones_are_not_written_again(spark, tmp_path, run, monkeypatch):
+    def backfill(name: str) -> list:
+        visits = [visit(day, day, f"2026-02-{day:02}", situacao=name) for day in range(5, 11)]
+        options = {"table": "visit_records", "key": "row_id", "first": "2026-02-05", "days_per_slice": 1}
+        return table_backfill(spark, write_tables(tmp_path / name, visit_records=visits), run, **options).collect()
+
+    def fail_on_two_days(self, start, *rest):
+        if start.day in (6, 8):
+            raise OSError("The storage is away")
+        write_slice(self, start, *rest)
+
+    write_slice = Backfill.write_slice
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Backfill, "write_slice", fail_on_two_days)
+        backfill("old")
+    assert [row.finished_in_run for row in sorted(backfill("new"))] == [1, 2, 1, 2, 1, 1]
+    states = dict(written(run, "backfill", "visit_records", "row_id", "situacao"))
+    assert states == {str(day): "new" if day in (6, 8) else "old" for day in range(5, 11)}
+
+
+def test_a_backfill_leaves_no_rows_in_scratch_space(spark, awkward_dir, run):
+    scratch = Folder(checkpoint_root(spark))
+    before = set(scratch.names())
+    table_backfill(spark, awkward_dir, run, table="visit_records", key="row_id", first="D-9").collect()
+    assert set(scratch.names()) <= before
+
+
+def test_a_live_database_is_asked_for_each_slice(spark, awkward_dir, run):
+    asked = []
+
+    class LiveDatabase:
+        def read(self, table, window):
+            asked.append((window.start.date(), window.end.date()))
+            return open_database(spark, awkward_dir).read(table, window)
+
+    backfill = Backfill(run, LiveDatabase(), "visit_records", "created_at", date(2026, 2, 1), run.today, 5)
+    backfill.attempt(backfill.slices)
+    assert sorted(asked) == backfill.slices and not backfill.pending()
+
+
 def test_merges_keep_unmentioned_visits_and_ignore_late_older_versions(spark, tmp_path, run):
     batches = [
         [visit(2, 1, "2026-01-02", situacao="alta", cpf="1"), visit(3, 2, "2026-01-02", situacao="aberto")],

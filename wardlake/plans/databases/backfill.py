Scan an export once for the backfill slices that run side by side

Symptom: visits_backfill_resume scanned the whole exported table for every five-day slice that it wrote.
Evidence: On 800,000 visits it scanned the source 12 times and read 10,400,011 rows; each scan read every row to keep about a tenth.
Fix: Slices that run side by side share one scan, kept in a checkpoint that is removed once they are written. Each slice is still written and recorded on its own, and live databases are read as before.
Effect: at 1 GB of input CPU 602 -> 634 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 1.70 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1973 -> 2235 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 29.82 -> 10.14 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 617 -> 648 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 1.70 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import json
+import operator
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
@@ -13,9 +16,9 @@ from pyspark.sql import functions as F
 
 from wardlake.clock import HISTORY_START, add_months, date_slices, midnight, resolve_date
 from wardlake.run import Run
-from wardlake.session import concurrently
+from wardlake.session import concurrently, materialized
 from wardlake.sinks.tables import DAY, Mode, Table
-from wardlake.sources.database import Database, TimeWindow, open_database
+from wardlake.sources.database import Database, ExportedDatabase, TimeWindow, open_database
 from wardlake.storage import Folder
 
 Slice = tuple[date, date]
@@ -51,22 +54,42 @@ class Backfill:
         done = set(self._progress.names("slices"))
         return [(start, end) for start, end in self.slices if f"{start}.json" not in done]
 
-    def write_slice(self, start: date, end: date) -> None:
-        window = TimeWindow(self.time_column, midnight(start), datetime.combine(end, time.max))
-        rows = self.source.read(self.table, window)
+    def _window(self, start: date, end: date) -> TimeWindow:
+        return TimeWindow(self.time_column, midnight(start), datetime.combine(end, time.max))
+
+    def _rows_of(self, slices: Sequence[Slice]) -> DataFrame:
+        """The rows of several slices in one scan, without those of any days between them."""
+        rows = self.source.read(self.table, self._window(min(slices)[0], max(slices)[1]))
+        return rows.where(functools.reduce(operator.or_, (self._window(*days).condition() for days in slices)))
+
+    def write_slice(self, start: date, end: date, fetched: DataFrame | None = None) -> None:
+        window = self._window(start, end)
+        rows = self.source.read(self.table, window) if fetched is None else fetched.where(window.condition())
         self.target.stage(rows, F.col(self.time_column), Mode.REPLACE_PARTITIONS, rebalance=False)
 
     def attempt(self, slices: Sequence[Slice], at_once: int = SLICES_AT_ONCE) -> None:
-        """Write and record slices, a few at a time. Attempts are numbered from 1."""
-        number = len(self._progress.names("attempts")) + 1
+        """Write and record slices, a few at a time. Attempts are numbered from 1.
+
+        A live database picks a slice's rows itself. An export may be scanned in full for them, so those few share one
+        scan. Each still has its own write, in which a task sorts the rows of only one slice.
+        """
+        spark, number = self.run.spark, len(self._progress.names("attempts")) + 1
         self._progress.write(f"attempts/{number}", self.run.id.encode())
 
-        def finish(start: date, end: date) -> None:
-            self.write_slice(start, end)
+        def finish(start: date, end: date, fetched: DataFrame | None = None) -> None:
+            self.write_slice(start, end, fetched)
             record = {"slice_start": str(start), "slice_end": str(end), "finished_in_run": number}
             self._progress.write(f"slices/{start}.json", json.dumps(record).encode())
 
-        concurrently(self.run.spark, *(functools.partial(finish, *days) for days in slices), limit=at_once)
+        def finish_together(few: Sequence[Slice]) -> None:
+            with materialized(self._rows_of(few)) if len(few) > 1 else nullcontext() as fetched:
+                concurrently(spark, *(functools.partial(finish, *days, fetched) for days in few), limit=at_once)
+
+        if isinstance(self.source, ExportedDatabase):
+            batches = itertools.batched(slices, at_once)
+            concurrently(spark, *(functools.partial(finish_together, few) for few in batches), limit=1)
+        else:
+            concurrently(spark, *(functools.partial(finish, *days) for days in slices), limit=at_once)
 
     def summary(self, key: str) -> DataFrame:
         """Each finished slice, the attempt that finished it, and the rows and distinct keys stored for its days."""

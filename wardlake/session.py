@@ -95,6 +95,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` the rows for the duration of a block, and remove the checkpoint made for it afterwards."""
+    kept = materialize(rows)
+    filesystem, made_here = storage.locate(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    try:
+        yield kept
+    finally:
+        filesystem.delete_dir(made_here)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: smaller, of known size, and later steps read only the columns they use."""
     path = scratch_path(rows.sparkSession, "rows")
